@@ -1,0 +1,57 @@
+"""Comparing a Spark result with a DuckDB one."""
+
+from __future__ import annotations
+
+import math
+from pathlib import Path
+from typing import Any
+
+import duckdb
+import pyarrow as pa
+
+from ringfence.sources.schemas import SCHEMAS
+
+
+def run_sql(folder: str, sql: str) -> pa.Table:
+    """The result of ``sql`` with the folder's tables as views."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(folder, f"{name}.parquet")
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns and, in any order, the same rows. Doubles may differ by 1e-9."""
+    assert actual.column_names == expected.column_names
+    assert [_kind(field.type) for field in actual.schema] == [_kind(field.type) for field in expected.schema]
+    assert actual.num_rows == expected.num_rows
+    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+        assert _close(found, wanted), f"{found} != {wanted}"
+
+
+def _kind(data_type: pa.DataType) -> str:
+    return f"list of {_kind(data_type.value_type)}" if pa.types.is_list(data_type) else str(data_type)
+
+
+def _sorted_rows(table: pa.Table) -> list[list]:
+    def exact_values_first(row: list) -> tuple:
+        exact = [repr(value) for value in row if not isinstance(value, float | list)]
+        return exact, _coarse(row)
+
+    return sorted((list(row.values()) for row in table.to_pylist()), key=exact_values_first)
+
+
+def _coarse(value: Any) -> str:
+    if isinstance(value, list):
+        return " ".join(map(_coarse, value))
+    return f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value)
+
+
+def _close(found: Any, wanted: Any) -> bool:
+    if isinstance(found, list) and isinstance(wanted, list):
+        return len(found) == len(wanted) and all(map(_close, found, wanted))
+    if isinstance(found, float) and isinstance(wanted, float):
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    return found == wanted
