@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +15,15 @@ from pyspark.sql.types import StructType
 
 def constant(value: Any, data_type: str) -> Column:
     """A nested value as a column. Catalyst folds it to one literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_maps(maps: Sequence[Mapping[Any, Any]], key_type: str, value_type: str) -> Column:
+    """A constant array of maps. Unlike the keys of a JSON object, theirs may have any type and length."""
+    entry_type = f"array<struct<key: {key_type}, value: {value_type}>>"
+    entries = ([{"key": key, "value": value} for key, value in one.items()] for one in maps)
+    as_maps = (F.map_from_entries(constant(one, entry_type)) for one in entries)
+    return F.array(*as_maps).cast(f"array<map<{key_type}, {value_type}>>")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -15,7 +15,8 @@ from ringfence.functions.matrices import from_matrix
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _ONE_DECIMAL = rf"^{_DECIMAL}\z"
 _ONLY_DECIMALS = rf"^{_DECIMAL}(?: {_DECIMAL})*\z"
-_ONLY_SMALL_DECIMALS = r"^(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+(?: (?!\z)|\z))++\z"
+_SMALL_DECIMAL = r"-?[0-9]{1,18}(?:\.[0-9]+)?"
+_ONLY_SMALL_DECIMALS = rf"^{_SMALL_DECIMAL}(?: {_SMALL_DECIMAL})*\z"
 
 # Texts are parsed in slices whose tokens fit the processor's cache.
 _SLICE_ROWS = 1024
@@ -31,10 +32,20 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_ONE_DECIMAL), finite(text.try_cast("double")))
 
 
-def has_bad_token(text: Column, width: int) -> Column:
-    """Whether one of the first ``width`` space-separated tokens of ``text`` is no finite decimal."""
-    tokens = F.slice(F.split(text, " "), 1, width)
-    return ~text.rlike(_ONLY_SMALL_DECIMALS) & F.exists(tokens, lambda token: to_number(token).isNull())
+def inspect_vector(text: Column, width: int) -> Column:
+    """A struct of the number of space-separated ``tokens``, and whether one of the first ``width`` is ``bad``."""
+
+    @F.arrow_udf("struct<tokens: int, bad: boolean>")
+    def inspect(texts: pa.Array) -> pa.Array:
+        tokens = pc.count_substring(texts, " ").fill_null(-1).to_numpy() + 1
+        plain = pc.match_substring_regex(texts, _ONLY_SMALL_DECIMALS).fill_null(True)
+        suspects = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
+        numbers = np.isfinite(vector_matrix(texts.take(suspects), width)).sum(axis=1)
+        bad = np.zeros(len(texts), bool)
+        bad[suspects] = numbers < np.minimum(tokens[suspects], width)
+        return pa.StructArray.from_arrays([tokens, bad], ["tokens", "bad"])
+
+    return inspect(text)
 
 
 def parse_vector(text: Column, width: int) -> Column:

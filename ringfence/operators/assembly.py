@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +14,13 @@ from ringfence.model import Manifest
 from ringfence.operators.columns import require_columns
 from ringfence.operators.encoding import encode_categories
 from ringfence.operators.filters import event_days, key_rows
-from ringfence.operators.means import finish_means, partial_totals
+from ringfence.operators.means import AS_FEATURES, finish_means, partial_totals
 from ringfence.operators.modes import consolidate_mode
 from ringfence.operators.sampling import split_train_test
 from ringfence.operators.skew import repeat_rows
-from ringfence.settings import MISSING_INPUT, DayRange, NumericLayout
+from ringfence.operators.vectors import MatrixStep
+from ringfence.scratch import materialize
+from ringfence.settings import MISSING_INPUT, NUMERIC_LAYOUT, DayRange, NumericLayout
 
 MAX_BROADCAST_KEY_HASHES = 5_000_000
 
@@ -62,53 +64,53 @@ class FeatureFeeds:
         return FeatureFeeds(change(self.numeric), change(self.categories))
 
 
-def consolidate_sessions(numeric: DataFrame, modes: DataFrame, layout: NumericLayout, how: str) -> DataFrame:
-    """Per session-day, ``n_rows`` and numeric ``means``, joined by ``how`` to its one row in ``modes``."""
+def assemble_inputs(
+    numeric: DataFrame,
+    modes: DataFrame,
+    categories: Sequence[str],
+    manifests: Sequence[Manifest],
+    how: str,
+    step: MatrixStep,
+) -> DataFrame:
+    """Per session-day, ``n_rows`` and the result of ``step`` on one unscaled input matrix per manifest.
+
+    The keyed ``numeric`` rows are joined by ``how`` to ``modes``, whose array ``categories`` holds the
+    features of that name. Its other columns are kept.
+    """
+    scalars = dict.fromkeys(name for manifest in manifests for name in manifest.numeric_layout.scalars)
+    layout = replace(NUMERIC_LAYOUT, scalars=tuple(scalars))
     # Spark sizes an array column as one element, so without the hint it could broadcast a huge side.
     joined = partial_totals(numeric, layout).join(modes.hint("merge"), "session_key", how)
-    return finish_means(joined).withColumnRenamed("features", "means")
-
+    rates = {f"rates_{at}": category_inputs(manifest, categories) for at, manifest in enumerate(manifests)}
+    encoded = joined.withColumns(rates).drop("categories")
+    return finish_means(encoded, on_inputs(step, manifests, layout, categories), list(rates))
 
-def input_vector(manifest: Manifest, layout: NumericLayout, categories: Sequence[str]) -> Column:
-    """The manifest's inputs, unscaled, from the columns ``means`` and ``categories``.
 
-    Those are arrays in the order of ``layout`` and ``categories``. A missing mean becomes -1, and so does
-    every category input of a session-day without category rows.
-    """
+def category_inputs(manifest: Manifest, categories: Sequence[str]) -> Column:
+    """The column ``categories`` as rates. Without category rows all are -1, rather than the fallback rate."""
     rates = encode_categories(F.col("categories"), categories, manifest.rates)
-    no_rates = F.array_repeat(F.lit(MISSING_INPUT), len(categories))
-    available = F.concat("means", F.coalesce(rates, no_rates))
-    positions = {name: position for position, name in enumerate((*layout.features, *categories))}
-    runs = _runs([positions[feature] for feature in manifest.features])
+    return F.coalesce(rates, F.array_repeat(F.lit(MISSING_INPUT), len(categories)))
 
-    def reorder(values: Column) -> Column:
-        return F.concat(*(F.slice(values, start + 1, length) for start, length in runs))
 
-    # Passing the array through a lambda evaluates it once, however many runs there are.
-    ordered = F.transform(F.array(available), reorder)[0]
-    return F.transform(ordered, lambda value: F.coalesce(value, F.lit(MISSING_INPUT)))
+def on_inputs(
+    step: MatrixStep, manifests: Sequence[Manifest], layout: NumericLayout, categories: Sequence[str]
+) -> MatrixStep:
+    """Make ``step`` start from the means and each manifest's rates, which it gets in order and without gaps."""
+    available = {name: position for position, name in enumerate((*layout.features, *categories))}
+    orders = [[available[feature] for feature in manifest.features] for manifest in manifests]
 
+    def compute(means: np.ndarray, *rates: np.ndarray) -> Sequence[np.ndarray]:
+        filled = np.where(np.isnan(means), MISSING_INPUT, means)
+        return step.compute(*(np.hstack([filled, own]).take(order, axis=1) for own, order in zip(rates, orders)))
 
-def _runs(positions: Sequence[int]) -> list[tuple[int, int]]:
-    """The start and length of each stretch of consecutive positions."""
-    stretches = (list(run) for _, run in groupby(enumerate(positions), lambda pair: pair[1] - pair[0]))
-    return [(stretch[0][1], len(stretch)) for stretch in stretches]
+    return MatrixStep(compute, step.schema)
 
 
-def assemble_inputs(
-    numeric: DataFrame, modes: DataFrame, categories: Sequence[str], manifest: Manifest, how: str
-) -> DataFrame:
-    """Per session-day, ``n_rows``, the columns of ``modes`` and the input vector ``features``."""
-    layout = manifest.numeric_layout
-    sessions = consolidate_sessions(numeric, modes, layout, how)
-    return sessions.withColumn("features", input_vector(manifest, layout, categories)).drop("means")
-
-
-def scoring_set(feeds: FeatureFeeds, manifest: Manifest) -> DataFrame:
-    """Every session-day of the numeric feed, with ``n_rows``, ``has_categories`` and ``features``."""
-    modes = consolidate_mode(feeds.categories, manifest.categories)
-    inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, manifest, "left")
-    return inputs.withColumn("has_categories", F.isnotnull("categories")).drop("categories")
+def scoring_set(feeds: FeatureFeeds, manifest: Manifest, step: MatrixStep = AS_FEATURES) -> DataFrame:
+    """Every session-day of the numeric feed, with ``n_rows``, ``has_categories`` and its inputs after ``step``."""
+    modes = consolidate_mode(feeds.categories, manifest.categories).withColumn("has_categories", F.lit(True))
+    inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, [manifest], "left", step)
+    return inputs.fillna(False, ["has_categories"])
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:
@@ -118,18 +120,27 @@ def tag_counts(tags: DataFrame) -> DataFrame:
     return usable.groupBy("session_key", "tag").agg(F.count("*").alias("copies"))
 
 
-def training_set(feeds: FeatureFeeds, tags: DataFrame, manifest: Manifest, only: Column | None = None) -> DataFrame:
+def training_set(
+    feeds: FeatureFeeds,
+    tags: DataFrame,
+    manifest: Manifest,
+    only: Column | None = None,
+    step: MatrixStep = AS_FEATURES,
+) -> DataFrame:
     """One row per tag row of 0 or 1 whose session-day is in both feeds; repeats and conflicts all stay.
 
-    Columns: ``session_key``, ``tag``, ``held_out``, ``features`` and ``row_id``, a hash that also tells
-    repeats apart. ``only`` is a condition on the first three that is applied before any feature is computed.
+    Columns: ``session_key``, ``tag``, ``held_out``, the inputs after ``step``, and ``row_id``, a hash that
+    also tells repeats apart. ``only`` is a condition on the first three, applied before any feature is computed.
     """
     tagged = split_train_test(tag_counts(tags))
     if only is not None:
         tagged = tagged.where(only)
-    feeds = feeds.narrowed_to(tagged)
-    labels = tagged.groupBy("session_key").agg(F.collect_list(F.struct("tag", "held_out", "copies")).alias("tags"))
+    both_tags = F.collect_list(F.struct("tag", "held_out", "copies"))
+    labels = materialize(tagged.groupBy("session_key").agg(both_tags.alias("tags")))
+
+    feeds = feeds.narrowed_to(labels)
     modes = consolidate_mode(feeds.categories, manifest.categories).join(labels.hint("merge"), "session_key")
-    inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, manifest, "inner")
-    rows = repeat_rows(inputs.select("session_key", F.inline("tags"), "features"), "copies", ["session_key"])
+    inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, [manifest], "inner", step)
+    per_tag = inputs.select("session_key", F.inline("tags"), *inputs.drop("session_key", "tags", "n_rows").columns)
+    rows = repeat_rows(per_tag, "copies", ["session_key"])
     return rows.withColumn("row_id", F.xxhash64("session_key", "tag", "copy")).drop("copy")

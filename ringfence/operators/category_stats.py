@@ -106,21 +106,22 @@ def running_count(counts: DataFrame, weight: Column, name: str) -> DataFrame:
 
 def value_statistics(counted: CategoryCounts) -> DataFrame:
     """Every category's counts, share, running share and fraud rate, plus a fallback row per feature."""
-    rows = counted.profile.rows
-    statistics = running_count(counted.counts, F.col("counts"), "covered").withColumns(
-        {
-            "is_fallback": F.lit(False),
-            "frac": F.col("counts") / rows,
-            "cumsum_frac": F.col("covered") / rows,
-            "fraud_rate": fraud_rate(),
-        }
+    spark, rows = counted.counts.sparkSession, counted.profile.rows
+    # With no rows of its own the fallback sorts last, where the running share is 1.
+    fallbacks = [(feature, UNSEEN, 0, 0, 0) for feature in counted.top_counts]
+    counts = counted.counts.union(small_table(spark, fallbacks, counted.counts.schema.toDDL()))
+    is_fallback = F.col("counts") == 0
+    return running_count(counts, F.col("counts"), "covered").select(
+        "feature",
+        "category",
+        is_fallback.alias("is_fallback"),
+        "counts",
+        "good_counts",
+        "bad_counts",
+        (F.col("counts") / rows).alias("frac"),
+        (F.col("covered") / rows).alias("cumsum_frac"),
+        F.when(is_fallback, counted.profile.prior).otherwise(fraud_rate()).alias("fraud_rate"),
     )
-    fallbacks = small_table(
-        statistics.sparkSession,
-        [(feature, UNSEEN, True, 0, 0, 0, 0.0, 1.0, counted.profile.prior) for feature in counted.top_counts],
-        STATISTICS_SCHEMA,
-    )
-    return statistics.select(*fallbacks.columns).union(fallbacks.coalesce(1))
 
 
 def trailing_rates(daily_counts: DataFrame, days: int = 7) -> DataFrame:

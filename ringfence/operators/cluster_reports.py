@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -11,27 +10,28 @@ from pyspark.sql import functions as F
 
 from ringfence.model import Calibration, Model
 from ringfence.operators.actions import event_links
-from ringfence.operators.assembly import FeatureFeeds, assemble_inputs, consolidate_sessions, input_vector
+from ringfence.operators.assembly import FeatureFeeds, assemble_inputs
 from ringfence.operators.category_stats import commonest
-from ringfence.operators.columns import derive_from_vectors, unpivot_array
+from ringfence.operators.columns import unpivot_array
 from ringfence.operators.filters import with_key_parts
 from ringfence.operators.labels import LabelFeeds, fraud_customers, reported_customers
 from ringfence.operators.modes import consolidate_mode
 from ringfence.operators.ranking import top_per_group
-from ringfence.operators.scoring import in_risky_cluster, is_high_risk, place, score
+from ringfence.operators.scoring import in_risky_cluster, is_high_risk, placement_step
 from ringfence.operators.skew import find_hot_keys, salted_join
-from ringfence.settings import CATEGORY_FEATURES, NUMERIC_LAYOUT
+from ringfence.operators.vectors import MatrixStep
+from ringfence.settings import CATEGORY_FEATURES
 
 
 def describe_clusters(feeds: FeatureFeeds, model: Model, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
     """Per cluster and feature: the category of most flagged session-days, and its lift over all traffic."""
     needed = tuple(dict.fromkeys([*features, *model.manifest.categories]))
-    modes = consolidate_mode(feeds.categories, needed)
-    scored = score(assemble_inputs(feeds.numeric, modes, needed, model.manifest, "inner"), model)
+    modes = consolidate_mode(feeds.categories, needed).withColumn("described", F.slice("categories", 1, len(features)))
+    placed = assemble_inputs(feeds.numeric, modes, needed, [model.manifest], "inner", placement_step(model))
     # Unflagged traffic counts as one more cluster, null, so each window spans one row per cluster.
-    sessions = scored.withColumn("cluster_id", F.when(F.col("flagged"), F.col("cluster_id")))
+    sessions = placed.withColumn("cluster_id", F.when(is_high_risk(model.calibration), F.col("cluster_id")))
     counts = (
-        unpivot_array(sessions, F.slice("categories", 1, len(features)), features, "category", keep=["cluster_id"])
+        unpivot_array(sessions, "described", features, "category", keep=["cluster_id"])
         .groupBy("cluster_id", "feature", "category")
         .agg(F.count("*").alias("counts"))
         .withColumn("overall", F.sum("counts").over(Window.partitionBy("feature", "category")))
@@ -80,20 +80,14 @@ def model_disagreement(feeds: FeatureFeeds, models: Sequence[Model]) -> DataFram
     """
     models = sorted(models, key=lambda model: model.version)
     categories = sorted({name for model in models for name in model.manifest.categories})
-    scalars = sorted({name for model in models for name in model.manifest.numeric_layout.scalars})
-    layout = replace(NUMERIC_LAYOUT, scalars=tuple(scalars))
-    sessions = consolidate_sessions(feeds.numeric, consolidate_mode(feeds.categories, categories), layout, "left")
-    inputs = {f"inputs_{at}": input_vector(model.manifest, layout, categories) for at, model in enumerate(models)}
-
-    def place_all(*matrices: np.ndarray) -> list[np.ndarray]:
-        return [result for matrix, model in zip(matrices, models) for result in place(matrix, model)]
-
-    placed = derive_from_vectors(
-        sessions.withColumns(inputs).select("session_key", *inputs),
-        list(inputs),
-        place_all,
-        ", ".join(f"cluster_{at} int, distance_{at} double" for at in range(len(models))),
-    )
+    steps = [placement_step(model) for model in models]
+
+    def place_all(*inputs: np.ndarray) -> list[np.ndarray]:
+        return [result for step, matrix in zip(steps, inputs) for result in step.compute(matrix)]
+
+    step = MatrixStep(place_all, ", ".join(f"cluster_{at} int, distance_{at} double" for at in range(len(models))))
+    modes = consolidate_mode(feeds.categories, categories)
+    placed = assemble_inputs(feeds.numeric, modes, categories, [model.manifest for model in models], "left", step)
     flags = [is_high_risk(model.calibration, f"cluster_{at}", f"distance_{at}") for at, model in enumerate(models)]
     verdicts = (
         F.struct(F.lit(model.version).cast("bigint").alias("model_version"), flag.alias("this"))

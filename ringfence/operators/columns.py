@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ringfence.functions.constants import constant
-from ringfence.functions.matrices import from_matrix, to_matrix
 
 
 class MissingColumnsError(ValueError):
@@ -36,10 +32,19 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
+def _as_category(feature: str) -> str:
+    return f"coalesce(cast(`{feature}` AS string), '')"
+
+
+def fill_missing_categories(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Make ``features`` text. Null becomes ``''``, which is a category like any other."""
+    require_columns(df, features, "the table of categories")
+    return df.withColumns({feature: F.expr(_as_category(feature)) for feature in features})
+
+
 def category_array(features: Sequence[str]) -> Column:
-    """The category columns as one array of text. Null becomes ``''``, which is a category like any other."""
-    values = ", ".join(f"coalesce(cast(`{feature}` AS string), '')" for feature in features)
-    return F.expr(f"array({values})").cast("array<string>")
+    """The category columns as one array of text, with ``''`` for null."""
+    return F.expr(f"array({', '.join(map(_as_category, features))})").cast("array<string>")
 
 
 def expand_array(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
@@ -54,23 +59,3 @@ def unpivot_array(
     """One row per element of ``values``, with the name of its ``feature`` and the columns in ``keep``."""
     elements = df.select(*keep, F.posexplode(values).alias("feature_index", value_name))
     return elements.withColumn("feature", constant(features, "array<string>")[F.col("feature_index")])
-
-
-def derive_from_vectors(
-    df: DataFrame, sources: Sequence[str], compute: Callable[..., Sequence[np.ndarray]], schema: str
-) -> DataFrame:
-    """Replace the array columns ``sources`` by the columns of ``schema``, one Arrow batch at a time.
-
-    ``compute`` gets one matrix per source and returns one vector or matrix per new column. The other
-    columns stay with their rows, and nothing is shuffled.
-    """
-    kept = [field for field in df.schema if field.name not in sources]
-    output = StructType(kept + StructType.fromDDL(schema).fields)
-
-    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = compute(*(to_matrix(batch[source]) for source in sources))
-            derived = [from_matrix(result) if result.ndim == 2 else pa.array(result) for result in results]
-            yield pa.record_batch([batch[field.name] for field in kept] + derived, output.names)
-
-    return df.mapInArrow(derive, output)

@@ -57,13 +57,21 @@ def train_encoder(rows: DataFrame, scaler: Scaler, settings: EncoderSettings = E
 
 
 def train_on_shards(shards: Shards, scaler: Scaler, settings: EncoderSettings) -> FittedEncoder:
-    """Train until the loss stops improving, and keep the best epoch's weights."""
+    """Train until the loss stops improving, and keep the best epoch's weights.
+
+    Min-max scaled inputs share a large positive offset, under which all embeddings start out alike and the
+    loss is flat enough to end training at once. So the network learns on centred inputs, and the shift is
+    afterwards folded into its first layer.
+    """
     if shards.n_rows == 0:
         raise ValueError("there are no rows to train the network on")
     widths = (len(scaler.lo), *settings.layer_sizes)
+    centre = shards.total(lambda matrix, _shard: matrix[:, 1:].sum(axis=0)) / shards.n_rows
+    centring = Scaler(centre, centre + scaler.span)
+
     losses: list[float] = []
     best_epoch, best_weights = 0, None
-    for epoch, (loss, weights) in enumerate(_epochs(shards, scaler, widths, settings)):
+    for epoch, (loss, weights) in enumerate(_epochs(shards, centring, widths, settings)):
         if not math.isfinite(loss):
             raise ArithmeticError(f"the training loss of epoch {epoch + 1} is {loss}")
         losses.append(loss)
@@ -71,7 +79,10 @@ def train_on_shards(shards: Shards, scaler: Scaler, settings: EncoderSettings) -
             best_epoch, best_weights = epoch, weights
         elif epoch - best_epoch >= settings.patience:
             break
-    return FittedEncoder(unflatten_layers(best_weights, widths), losses[best_epoch], tuple(losses))
+
+    first, *later = unflatten_layers(best_weights, widths)
+    uncentred = Layer(first.weights, first.bias - first.weights @ scaler.apply(centre))
+    return FittedEncoder((uncentred, *later), losses[best_epoch], tuple(losses))
 
 
 def _epochs(
@@ -116,11 +127,12 @@ def _train_shard(
     losses, history = [], []
     for epoch in epochs:
         order = np.random.default_rng([settings.seed, epoch, shard]).permutation(len(matrix))
+        learning_rate = settings.learning_rate * settings.learning_rate_decay**epoch
         epoch_loss = 0.0
         for step, batch in enumerate(np.array_split(order, n_batches), start=epoch * n_batches + 1):
             layers = unflatten_layers(state.weights, widths)
             loss, gradient = loss_gradient(inputs[batch], tags[batch], layers, settings.temperature)
-            state = _adam_step(state, flatten_layers(gradient), step, settings.learning_rate)
+            state = _adam_step(state, flatten_layers(gradient), step, learning_rate)
             epoch_loss += loss * len(batch) / len(matrix)
         losses.append(epoch_loss)
         history.append(state.weights)

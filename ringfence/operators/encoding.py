@@ -10,41 +10,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringfence.functions.constants import constant
+from ringfence.functions.constants import constant, constant_maps
 from ringfence.model import RiskRates
 from ringfence.settings import UNSEEN
 
-_LOOKUPS_TYPE = "array<struct<categories: array<string>, rates: array<double>>>"
-
 
 def encode_categories(categories: Column, features: Sequence[str], rates: RiskRates) -> Column:
     """The rate of each element of ``categories``, an array in the order of ``features``.
 
     An unlisted category gets its feature's fallback rate. A feature that has no rates gives null.
     """
-    return F.zip_with(
-        categories,
-        _lookups(features, rates),
-        lambda category, lookup: lookup["rates"][F.array_position(lookup["categories"], category)],
-    )
+    fallbacks = [rates[feature][UNSEEN].r if feature in rates else None for feature in features]
+    listed = _listed_rates(categories, features, rates)
+    return F.zip_with(listed, constant(fallbacks, "array<double>"), lambda rate, fallback: F.coalesce(rate, fallback))
 
 
 def unlisted_categories(categories: Column, features: Sequence[str], rates: RiskRates) -> Column:
     """``categories`` with only the elements left that get the fallback rate; the others are null."""
-    return F.zip_with(
-        categories,
-        _lookups(features, rates),
-        lambda category, lookup: F.when(~F.array_contains(lookup["categories"], category), category),
-    )
+    listed = _listed_rates(categories, features, rates)
+    return F.zip_with(categories, listed, lambda category, rate: F.when(rate.isNull(), category))
 
 
-def _lookups(features: Sequence[str], rates: RiskRates) -> Column:
-    """Per feature, its listed categories, commonest first so that searches end early, and their rates.
+def _listed_rates(categories: Column, features: Sequence[str], rates: RiskRates) -> Column:
+    def lookup(feature: str) -> dict[str, float]:
+        # Spark searches a map from its start, so the commonest categories come first.
+        entries = sorted(rates.get(feature, {}).items(), key=lambda entry: -entry[1].f)
+        return {category: rate.r for category, rate in entries if category != UNSEEN}
 
-    Rate 0 is the fallback, because ``array_position`` counts from 1 and gives 0 when it finds nothing.
-    """
-    lookups = {}
-    for feature, entries in rates.items():
-        listed = sorted(entries.keys() - {UNSEEN}, key=lambda category: (-entries[category].f, category))
-        lookups[feature] = {"categories": listed, "rates": [entries[category].r for category in (UNSEEN, *listed)]}
-    return constant([lookups.get(feature) for feature in features], _LOOKUPS_TYPE)
+    maps = constant_maps([lookup(feature) for feature in features], "string", "double")
+    return F.zip_with(categories, maps, lambda category, by_category: by_category[category])

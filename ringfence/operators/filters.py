@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.keys import key_day, key_session, session_key, to_day
+from ringfence.functions.keys import ISO_DAY_LENGTH, key_day, key_session, session_key, to_day
 from ringfence.settings import DayRange
 
 # Texts that upstream systems write in place of a customer id. Labelling and enforcement each exclude
@@ -63,7 +63,8 @@ def key_rows(feed: DataFrame, days: DayRange | None = None) -> DataFrame:
     if days is not None:
         feed = feed.where(event_days(days))
     usable = feed.where(F.isnotnull("sessionid") & has_day())
-    return usable.withColumn("session_key", session_key(F.col("sessionid"), to_day(F.col("event_time"))))
+    checked_day = F.col("event_time").substr(1, ISO_DAY_LENGTH)
+    return usable.withColumn("session_key", session_key(F.col("sessionid"), checked_day))
 
 
 def with_key_parts(df: DataFrame) -> DataFrame:

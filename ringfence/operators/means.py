@@ -14,13 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ringfence.functions.matrices import from_matrix, group_sums, pack_rows, to_matrix, unpack_rows
 from ringfence.functions.numbers import vector_matrix
 from ringfence.operators.columns import require_columns
+from ringfence.operators.vectors import MatrixStep
 from ringfence.settings import NUMERIC_LAYOUT, NumericLayout
 
+AS_FEATURES = MatrixStep(lambda vectors: [vectors], "features array<double>")
+
 
 def consolidate_mean(
     keyed: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT, with_counts: bool = False
@@ -30,7 +32,7 @@ def consolidate_mean(
     A mean is null if it has no value. ``with_counts`` adds ``value_counts``, the number of values behind
     each mean, which :func:`merge_means` needs.
     """
-    return finish_means(partial_totals(keyed, layout), with_counts)
+    return finish_means(partial_totals(keyed, layout), AS_FEATURES, with_counts=with_counts)
 
 
 def partial_totals(keyed: DataFrame, layout: NumericLayout) -> DataFrame:
@@ -54,26 +56,32 @@ def partial_totals(keyed: DataFrame, layout: NumericLayout) -> DataFrame:
     return needed.mapInArrow(add_up, "session_key string, totals binary")
 
 
-def finish_means(partials: DataFrame, with_counts: bool = False) -> DataFrame:
-    """Merge :func:`partial_totals` into means.
+def finish_means(
+    partials: DataFrame, step: MatrixStep, sources: Sequence[str] = (), with_counts: bool = False
+) -> DataFrame:
+    """Merge :func:`partial_totals` into ``n_rows`` and means, and apply ``step`` to the means and ``sources``.
 
     Further columns must be constant per key and are kept. Joining them to the partials, rather than to
-    the result, lets the join and the merge share one shuffle.
+    the result, lets the join and the merge share one shuffle; passing a step spares the means a trip
+    through the JVM.
     """
-    kept = partials.drop("totals").schema
-    added = "n_rows bigint, features array<double>" + (", value_counts array<bigint>" if with_counts else "")
+    counted = {"n_rows": F.lit(None).cast("bigint")}
+    if with_counts:
+        counted["value_counts"] = F.lit(None).cast("array<bigint>")
+    output = step.output_schema(partials.drop("totals", *sources).withColumns(counted).schema)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, totals in _merge_sorted(batches):
             sums, counts = np.hsplit(totals[:, 1:], 2)
             with np.errstate(invalid="ignore"):
                 means = sums / counts
-            rows = rows.append_column("n_rows", pa.array(totals[:, 0].astype(np.int64)))
-            rows = rows.append_column("features", from_matrix(means))
-            yield rows.append_column("value_counts", from_matrix(counts.astype(np.int64))) if with_counts else rows
+            columns = [*rows.drop_columns(sources).columns, pa.array(totals[:, 0].astype(np.int64))]
+            if with_counts:
+                columns.append(from_matrix(counts.astype(np.int64)))
+            results = step.columns(means, *(to_matrix(rows[source]) for source in sources))
+            yield pa.record_batch(columns + results, output.names)
 
-    ordered = partials.repartition("session_key").sortWithinPartitions("session_key")
-    return ordered.mapInArrow(finish, StructType(kept.fields + StructType.fromDDL(added).fields))
+    return partials.repartition("session_key").sortWithinPartitions("session_key").mapInArrow(finish, output)
 
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.operators.category_stats import commonest
@@ -12,6 +12,29 @@ from ringfence.operators.columns import category_array, require_columns
 from ringfence.operators.skew import find_hot_keys
 from ringfence.settings import CATEGORY_FEATURES
 
+# The mode at each position over `rows`, an array of equally long arrays. Two rows either agree or tie.
+# Among more, the first longest run of the sorted values wins.
+_COLUMN_MODES = """
+CASE size(rows)
+    WHEN 1 THEN rows[0]
+    WHEN 2 THEN zip_with(rows[0], rows[1], (one, other) -> least(one, other))
+    ELSE transform(rows[0], (initial, position) -> CASE
+        WHEN forall(rows, row -> row[position] = initial) THEN initial
+        ELSE aggregate(
+            sort_array(transform(rows, row -> row[position])),
+            struct('' AS value, 0 AS run, '' AS best, 0 AS best_run),
+            (seen, value) -> CASE
+                WHEN value <> seen.value AND seen.run > 0
+                    THEN struct(value, 1 AS run, seen.best, seen.best_run)
+                WHEN seen.run < seen.best_run
+                    THEN struct(value, seen.run + 1 AS run, seen.best, seen.best_run)
+                ELSE struct(value, seen.run + 1 AS run, value AS best, seen.run + 1 AS best_run)
+            END
+        ).best
+    END)
+END
+"""
+
 
 def consolidate_mode(keyed: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
     """Per ``session_key``: ``categories``, the commonest value of each of ``features``.
@@ -20,56 +43,39 @@ def consolidate_mode(keyed: DataFrame, features: Sequence[str] = CATEGORY_FEATUR
     which are gathered and decided in place. The rows of a hot one are never gathered: its values are
     counted across the cluster. Spark's own ``mode`` would hold all of them in one task's memory.
     """
-    require_columns(keyed, features, "the category feed")
-    rows = keyed.select("session_key", category_array(features).alias("categories"))
+    rows = category_rows(keyed, features)
     if not features:
         return rows.distinct()
     hot = find_hot_keys(keyed, "session_key")
     if not hot.complete:
-        return _counted_modes(rows)
+        return counted_modes(count_session_values(rows))
     if hot.pieces:
         is_hot = hot.contains("session_key")
-        rows = rows.where(~is_hot).union(_counted_modes(rows.where(is_hot)))
+        rows = rows.where(~is_hot).union(counted_modes(count_session_values(rows.where(is_hot))))
+    return gathered_modes(rows).drop("rows")
 
+
+def category_rows(keyed: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each row's ``session_key`` and its ``features`` as the array ``categories``."""
+    require_columns(keyed, features, "the category feed")
+    return keyed.select("session_key", category_array(features).alias("categories"))
+
+
+def gathered_modes(rows: DataFrame) -> DataFrame:
+    """For session-days of bounded size: their ``rows`` in one array, and the winning ``categories``."""
     gathered = rows.groupBy("session_key").agg(F.collect_list("categories").alias("rows"))
-    return gathered.select("session_key", _column_modes(F.col("rows")).alias("categories"))
+    return gathered.withColumn("categories", F.expr(_COLUMN_MODES))
 
 
 def count_session_values(rows: DataFrame) -> DataFrame:
-    """How often each value of the array ``categories`` occurs, per ``session_key`` and position."""
+    """How often each ``category`` occurs per ``session_key`` and ``position``."""
     values = rows.select("session_key", F.posexplode("categories").alias("position", "category"))
     return values.groupBy("session_key", "position", "category").agg(F.count("*").alias("counts"))
 
 
-def winners_by_session(counts: DataFrame) -> DataFrame:
-    """Per ``session_key``, the winning ``categories`` of :func:`count_session_values` and their ``counts``."""
-    winners = counts.groupBy("session_key", "position").agg(
-        commonest(F.col("counts"), F.col("category")).alias("winner")
-    )
+def counted_modes(counts: DataFrame) -> DataFrame:
+    """For session-days of any size: the winning ``categories`` among :func:`count_session_values`."""
+    winner = commonest(F.col("counts"), F.col("category"))["category"]
     in_order = F.sort_array(F.collect_list(F.struct("position", "winner")))["winner"]
-    return winners.groupBy("session_key").agg(
-        in_order["category"].alias("categories"), in_order["counts"].alias("counts")
-    )
-
-
-def _counted_modes(rows: DataFrame) -> DataFrame:
-    return winners_by_session(count_session_values(rows)).drop("counts")
-
-
-def _column_modes(rows: Column) -> Column:
-    """The mode of each position over a short array of equally long arrays."""
-    columns = F.transform(rows[0], lambda _, position: F.transform(rows, lambda row: row[position]))
-    return (
-        F.when(F.size(rows) == 1, rows[0])
-        .when(F.size(rows) == 2, F.zip_with(rows[0], rows[1], lambda one, other: F.least(one, other)))
-        .otherwise(F.transform(columns, _array_mode))
-    )
-
-
-def _array_mode(values: Column) -> Column:
-    def rivals_then_value(value: Column) -> Column:
-        return F.struct(F.size(F.array_remove(values, value)).alias("rivals"), value.alias("value"))
-
-    contested = F.array_min(F.transform(F.array_distinct(values), rivals_then_value))["value"]
-    first_has_majority = 2 * F.size(F.array_remove(values, values[0])) < F.size(values)
-    return F.when(first_has_majority, values[0]).otherwise(contested)
+    winners = counts.groupBy("session_key", "position").agg(winner.alias("winner"))
+    return winners.groupBy("session_key").agg(in_order.alias("categories"))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ringfence.functions.matrices import to_matrix
-from ringfence.operators.columns import derive_from_vectors
 from ringfence.operators.ranking import top_per_group
+from ringfence.operators.vectors import MatrixStep, apply_step
 from ringfence.scratch import materialize
 
 MAX_PIVOTS = 50_000
@@ -76,7 +76,7 @@ def _with_cell(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
         chunks = np.array_split(points, math.ceil(len(points) * len(pivots) / _MATRIX_CELLS))
         return [points, np.concatenate([_squared_distances(chunk, pivots).argmin(axis=1) for chunk in chunks])]
 
-    return derive_from_vectors(rows, ["embedding"], locate, "embedding array<double>, cell bigint")
+    return apply_step(rows, ["embedding"], MatrixStep(locate, "embedding array<double>, cell bigint"))
 
 
 def _other_cells(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,32 +12,32 @@ from ringfence.functions.matrices import nearest_centre
 from ringfence.functions.network import forward
 from ringfence.model import Calibration, Layer, Model, Scaler
 from ringfence.operators.assembly import FeatureFeeds, scoring_set
-from ringfence.operators.columns import derive_from_vectors
 from ringfence.operators.filters import with_key_parts
+from ringfence.operators.vectors import MatrixStep, apply_step
 
 _ASSIGNMENT = "cluster_id int, distance double"
 
 
+def embedding_step(scaler: Scaler, layers: Sequence[Layer]) -> MatrixStep:
+    """From unscaled inputs to ``embedding``, the network's unnormalised output."""
+    return MatrixStep(lambda inputs: [forward(scaler.apply(inputs), layers)], "embedding array<double>")
+
+
+def placement_step(model: Model) -> MatrixStep:
+    """From unscaled inputs to the nearest ``cluster_id`` and the ``distance`` to it."""
+    scaler, layers, centroids = model.scaler, model.layers, model.centroids
+    return MatrixStep(lambda inputs: nearest_centre(forward(scaler.apply(inputs), layers), centroids), _ASSIGNMENT)
+
+
 def embed(rows: DataFrame, scaler: Scaler, layers: Sequence[Layer]) -> DataFrame:
-    """Replace the unscaled ``features`` by ``embedding``, the network's unnormalised output."""
-    return derive_from_vectors(
-        rows, ["features"], lambda inputs: [forward(scaler.apply(inputs), layers)], "embedding array<double>"
-    )
+    """Replace the unscaled ``features`` by ``embedding``."""
+    return apply_step(rows, ["features"], embedding_step(scaler, layers))
 
 
 def nearest_cluster(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add the ``cluster_id`` of the centroid nearest to ``embedding``, and the ``distance`` to it."""
-    return derive_from_vectors(
-        rows,
-        ["embedding"],
-        lambda points: [points, *nearest_centre(points, centroids)],
-        f"embedding array<double>, {_ASSIGNMENT}",
-    )
-
-
-def place(inputs: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest cluster and the distance to it for a matrix of unscaled inputs."""
-    return nearest_centre(forward(model.scaler.apply(inputs), model.layers), model.centroids)
+    step = MatrixStep(lambda points: [points, *nearest_centre(points, centroids)], f"embedding array<double>, {_ASSIGNMENT}")
+    return apply_step(rows, ["embedding"], step)
 
 
 def in_risky_cluster(calibration: Calibration, cluster: str = "cluster_id") -> Column:
@@ -52,12 +52,17 @@ def is_high_risk(calibration: Calibration, cluster: str = "cluster_id", distance
     return in_risky_cluster(calibration, cluster) & (F.col(distance) <= calibration.distance_limit)
 
 
-def score(rows: DataFrame, model: Model) -> DataFrame:
-    """Replace the unscaled ``features`` by ``cluster_id``, ``distance`` and ``flagged``."""
-    placed = derive_from_vectors(rows, ["features"], lambda inputs: place(inputs, model), _ASSIGNMENT)
-    return placed.withColumn("flagged", is_high_risk(model.calibration))
+def with_decision(placed: DataFrame, calibration: Calibration) -> DataFrame:
+    """Add ``flagged``, ``sessionid`` and ``session_date`` to session-days that have been placed in clusters."""
+    return with_key_parts(placed.withColumn("flagged", is_high_risk(calibration)))
 
 
 def score_sessions(feeds: FeatureFeeds, model: Model) -> DataFrame:
-    """Score every session-day of the numeric feed; each row also has ``sessionid`` and ``session_date``."""
-    return with_key_parts(score(scoring_set(feeds, model.manifest), model))
+    """Every session-day of the numeric feed with its cluster, distance and decision."""
+    return with_decision(scoring_set(feeds, model.manifest, placement_step(model)), model.calibration)
+
+
+def session_embeddings(feeds: FeatureFeeds, model: Model) -> DataFrame:
+    """The ``session_key`` and ``embedding`` of every session-day of the numeric feed."""
+    step = embedding_step(model.scaler, model.layers)
+    return scoring_set(feeds, model.manifest, step).select("session_key", "embedding")

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.constants import small_table
-from ringfence.operators.columns import category_array, require_columns, unpivot_array
+from ringfence.operators.columns import fill_missing_categories
 from ringfence.operators.filters import ALL_PLACEHOLDERS, filter_date_range, real_customer
 from ringfence.settings import CATEGORY_FEATURES, DayRange, VocabularyRules
 
 SKETCH_BITS = 14
 """2**14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%."""
 
+TRACKED_VALUES = 1_500
+FREQUENCY_ERROR = 3.5 / 2048
+"""Tracking 1,500 values takes 2,048 counters, which bounds a count's error by this share of all rows."""
+
 QUANTILE_ACCURACY = 2_000
 """A quantile's rank is off by at most one part in this many."""
 
@@ -55,45 +59,38 @@ def trailing_distincts(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 def feature_cardinality(events: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
     """Per feature: all rows, the rows that are null or ``''``, and an estimate of its distinct categories."""
-    require_columns(events, features, "the sign-up events")
-    category = F.col("category")
-    return (
-        unpivot_array(events, category_array(features), features, "category")
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(category == "").alias("n_blank"),
-            F.hll_sketch_estimate(_distinct_sketch(category)).alias("categories"),
-        )
-    )
+    measures = f"""count(*) AS n_rows, count_if({{value}} = '') AS n_blank,
+        hll_sketch_estimate(hll_sketch_agg(xxhash64({{value}}), {SKETCH_BITS})) AS categories"""
+    return _per_feature(events, features, measures).where(F.col("n_rows") > 0)
 
 
 def frequent_values(
     events: DataFrame, features: Sequence[str] = CATEGORY_FEATURES, share: float = VocabularyRules.min_top_share
 ) -> DataFrame:
-    """The categories that hold at least ``share`` of the rows, with their counts.
+    """The categories that hold ``share`` of the rows or very nearly so, with estimated counts.
 
-    A first pass keeps a fixed number of counters per feature (Karp et al. 2003), which cannot miss such a
-    category. A second pass counts only those candidates, so rare values are never grouped or shuffled.
+    Each feature has a fixed number of counters (Misra and Gries 1982), so rare values are never grouped or
+    shuffled. No category that reaches the share is missed.
     """
-    require_columns(events, features, "the sign-up events")
-    filled = events.selectExpr(*(f"coalesce(cast(`{name}` AS string), '') AS `{name}`" for name in features))
-    survivors = filled.freqItems(list(features), support=0.9 * share).first()
-    candidates = small_table(
-        events.sparkSession,
-        [(index, category) for index, categories in enumerate(survivors) for category in categories],
-        "feature_index int, category string",
-    )
+    if share <= 2 * FREQUENCY_ERROR:
+        raise ValueError(f"a share of {share} is within the sketch's error")
+    threshold = share - FREQUENCY_ERROR
+    most = math.ceil(1 / (threshold - FREQUENCY_ERROR))
+    measures = f"count(*) AS total_rows, approx_top_k({{value}}, {most}, {max(most, TRACKED_VALUES)}) AS top"
     return (
-        unpivot_array(events, category_array(features), features, "category")
-        .join(F.broadcast(candidates), ["feature_index", "category"], "semi")
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("est_count"))
-        .withColumn("total_rows", F.lit(events.count()).cast("bigint"))
-        .where(F.col("est_count") / F.col("total_rows") >= share)
+        _per_feature(events, features, measures)
+        .select("feature", F.inline("top").alias("category", "est_count"), "total_rows")
+        .where(F.col("est_count") >= threshold * F.col("total_rows"))
     )
 
 
+def _per_feature(events: DataFrame, features: Sequence[str], measures: str) -> DataFrame:
+    """One row per feature with the SQL aggregates ``measures`` of its ``{value}``, all from one scan."""
+    summaries = (f"struct('{name}' AS feature, {measures.format(value=f'`{name}`')})" for name in features)
+    totals = fill_missing_categories(events, features).selectExpr(f"array({', '.join(summaries)}) AS summaries")
+    return totals.select(F.inline("summaries"))
+
+
 def distance_quantiles(scored: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per cluster: its session-days, and an estimate of each distance percentile as ``p<percentile>``."""
     estimates = F.percentile_approx("distance", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)

@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.functions.constants import constant
+from ringfence.functions.constants import constant_maps
 from ringfence.scratch import materialize
 
-HOT_KEY_ROWS = 1_000
+HOT_KEY_ROWS = 4_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 200_000
 COPIES_PER_PIECE = 500
-_PROBE_FRACTION = 0.01
+_PROBE_FRACTION = 0.005
 
 
 def spread_width(spark: SparkSession) -> int:
@@ -46,15 +46,14 @@ class HotKeys:
 
     def pieces_of(self, key: str) -> Column:
         """Into how many pieces the rows of ``key`` are split: 1 unless it is hot."""
-        entries = [{"hash": value, "pieces": count} for value, count in self.pieces.items()]
-        by_hash = F.map_from_entries(constant(entries, "array<struct<hash: bigint, pieces: int>>"))
+        by_hash = constant_maps([self.pieces], "bigint", "int")[0]
         return F.when(self.contains(key), by_hash[F.xxhash64(key)]).otherwise(1)
 
 
 def find_hot_keys(df: DataFrame, *keys: str) -> HotKeys:
     """The values that have about ``HOT_KEY_ROWS`` rows or more in any of the columns ``keys``.
 
-    Only those columns are read, and only one row in a hundred is shuffled.
+    Only those columns are read, and only one row in two hundred is shuffled.
     """
     heaviest = (
         df.select(*keys)

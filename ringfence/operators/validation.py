@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.keys import fingerprint
-from ringfence.functions.numbers import finite, has_bad_token
+from ringfence.functions.numbers import finite, inspect_vector
 from ringfence.operators.assembly import tag_counts
 from ringfence.operators.filters import has_day
 from ringfence.settings import NUMERIC_LAYOUT, NumericLayout
@@ -16,14 +16,14 @@ from ringfence.settings import NUMERIC_LAYOUT, NumericLayout
 
 def numeric_defects(numeric: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT) -> DataFrame:
     """:func:`count_defects`, plus rows with a malformed vector or a measurement that is not finite."""
-    text = F.col(layout.vector)
-    tokens = F.when(text != "", F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1)
+    present = F.col(layout.vector) != ""
+    vector = inspect_vector(F.col(layout.vector), layout.vector_width)
     scalars = F.array(*layout.scalars)
     problems = {
-        "vec_missing": text.isNull() | (text == ""),
-        "vec_short": tokens < layout.vector_width,
-        "vec_long": tokens > layout.vector_width,
-        "vec_bad_token": (text != "") & has_bad_token(text, layout.vector_width),
+        "vec_missing": ~present.eqNullSafe(True),
+        "vec_short": present & (vector["tokens"] < layout.vector_width),
+        "vec_long": present & (vector["tokens"] > layout.vector_width),
+        "vec_bad_token": present & vector["bad"],
         "not_finite": F.exists(scalars, lambda value: value.isNotNull() & finite(value).isNull()),
     }
     return count_defects(numeric, problems)

@@ -19,7 +19,7 @@ from ringfence.operators.assembly import assemble_inputs
 from ringfence.operators.columns import category_array, expand_array, require_columns
 from ringfence.operators.filters import filter_date_range, with_key_parts
 from ringfence.operators.modes import consolidate_mode
-from ringfence.operators.scoring import score
+from ringfence.operators.scoring import placement_step, with_decision
 from ringfence.scratch import materialize
 from ringfence.settings import DayRange, yesterday
 from ringfence.sources.csv_outputs import ActionLists
@@ -77,8 +77,9 @@ def _score_days(tables: Tables, model: Model, folder: str, days: DayRange) -> No
     audited = [name for name in tables["category_feed"].columns if name not in FEED_KEYS]
     snapshot = write_audit_snapshot(feeds.categories, audited, f"{folder}/audit", days)
     modes = snapshot.select("session_key", category_array(audited).alias("categories"))
-    scored = with_key_parts(score(assemble_inputs(feeds.numeric, modes, audited, model.manifest, "left"), model))
-    scored = replace_days(scored.select(*_SCORES), f"{folder}/scores", "session_date", days)
+    placed = assemble_inputs(feeds.numeric, modes, audited, [model.manifest], "left", placement_step(model))
+    decided = with_decision(placed, model.calibration).select(*_SCORES)
+    scored = replace_days(decided, f"{folder}/scores", "session_date", days)
 
     # The lists are computed in full before any earlier ones are replaced.
     candidates = materialize(mark_actioned(candidates_by_day(links, scored), actions))

@@ -17,8 +17,10 @@ from ringfence.operators.assembly import training_set
 from ringfence.operators.calibration import calibrate, confusion, purity_by_cluster
 from ringfence.operators.clustering import fit_centroids
 from ringfence.operators.encoder import labelled_shards, train_encoder, train_on_shards
+from ringfence.operators.means import AS_FEATURES
 from ringfence.operators.scaling import fit_minmax
-from ringfence.operators.scoring import embed, nearest_cluster, score
+from ringfence.operators.scoring import embed, nearest_cluster, placement_step
+from ringfence.operators.vectors import MatrixStep
 from ringfence.scratch import materialize
 from ringfence.session import run_concurrently
 from ringfence.settings import NUMERIC_LAYOUT, ClusterSettings, EncoderSettings
@@ -38,14 +40,16 @@ _TRIAL_SCHEMA = (
 )
 
 
-def tagged_inputs(tables: Tables, manifest: Manifest, only: Column | None = None) -> DataFrame:
+def tagged_inputs(
+    tables: Tables, manifest: Manifest, only: Column | None = None, step: MatrixStep = AS_FEATURES
+) -> DataFrame:
     """The :func:`~ringfence.operators.assembly.training_set` of the tables' feeds and tags."""
-    return training_set(tables.feature_feeds(), tables["training_tags"], manifest, only)
+    return training_set(tables.feature_feeds(), tables["training_tags"], manifest, only, step)
 
 
 def held_out_scores(tables: Tables, model: Model) -> DataFrame:
-    """The held-out tagged rows, scored by ``model``."""
-    return score(tagged_inputs(tables, model.manifest, F.col("held_out")), model)
+    """The held-out tagged rows, each with its cluster and distance under ``model``."""
+    return tagged_inputs(tables, model.manifest, F.col("held_out"), placement_step(model))
 
 
 def run_training(

@@ -1,6 +1,6 @@
 """Ready-made queries: each takes a session and the folder of input tables, and returns a DataFrame.
 
-Those that store something do so in a new folder below ``spark.checkpoint.dir``; to keep outputs, call the
-jobs in :mod:`ringfence.plans` and :mod:`ringfence.streaming` with a folder of your own. Each ``*_sql``
-module restates its neighbour's queries in DuckDB SQL, and the tests compare the two.
+Those that store something take a ``folder``. Without one they use a new folder below
+``spark.checkpoint.dir``; given the same one again, they replace, resume or merge as their job does.
+Each ``*_sql`` module restates its neighbour's queries in DuckDB SQL, and the tests compare the two.
 """

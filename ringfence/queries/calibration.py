@@ -55,11 +55,13 @@ def flag_by_cluster_radius(spark: SparkSession, sf_dir: str, *, day: date = RUN_
     return compared.select("session_key", "cluster_id", "distance", "radius", "within_radius", "within_limit")
 
 
-def recalibrate_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def recalibrate_model(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Copy the saved models to a store, add a recalibrated version, and return its clusters and limit."""
-    tables, store = Tables(spark, sf_dir), ModelStore(spark, scratch_folder(spark, "models"))
+    folder = folder or scratch_folder(spark, "models")
+    tables, store = Tables(spark, sf_dir), ModelStore(spark, folder)
     for earlier in all_models(tables["model_store"]):
-        store.save(earlier)
+        if earlier.version not in store.versions():
+            store.save(earlier)
     model = run_recalibration(tables, store.folder)
     held_out_rows = sum(tag["in_risky"] + tag["not_in_risky"] for tag in store.report(model.version)["held_out"])
     return small_table(

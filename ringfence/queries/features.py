@@ -28,16 +28,18 @@ def consolidate_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     return means.select("session_key", "sessionid", "session_date", "n_rows", "features")
 
 
-def consolidate_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
+def consolidate_categories(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """One row per session-day with its commonest categories, stored as the audit snapshot and read back."""
+    folder = folder or scratch_folder(spark, "audit")
     rows = key_rows(Tables(spark, sf_dir)["category_feed"])
-    return write_audit_snapshot(rows, CATEGORY_FEATURES, scratch_folder(spark, "audit"))
+    return write_audit_snapshot(rows, CATEGORY_FEATURES, folder)
 
 
-def merge_late_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def merge_late_features(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Store the on-time numeric means, merge the archived late files into them, and return the table."""
+    folder = folder or scratch_folder(spark, "means")
     tables = Tables(spark, sf_dir)
-    means = means_table(spark, scratch_folder(spark, "means"))
+    means = means_table(spark, folder)
     store_on_time_means(means, key_rows(tables["numeric_feed"]))
     merge_numeric_files(means, Delivery.from_archive(tables["feed_lines"], NUMERIC_FILES))
     return means.read().select("session_key", "n_rows", "late_rows", "features")
@@ -50,22 +52,24 @@ def assemble_scoring_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inputs.select("session_key", "has_categories", "features")
 
 
-def assemble_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+def assemble_training_set(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Tags joined with the current model's unscaled inputs and split 75/25; the feature order is stored."""
+    folder = folder or scratch_folder(spark, "training-set")
     tables = Tables(spark, sf_dir)
     manifest = tables.current_model().manifest
-    write_json(spark, f"{scratch_folder(spark, 'training-set')}/features.json", manifest.features)
+    write_json(spark, f"{folder}/features.json", manifest.features)
     return tagged_inputs(tables, manifest).drop("row_id")
 
 
-def fit_scaler(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fit_scaler(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Each input's range over the tagged rows that are not held out, stored in feature order."""
+    folder = folder or scratch_folder(spark, "scaler")
     tables = Tables(spark, sf_dir)
     manifest = tables.current_model().manifest
     scaler = fit_minmax(tagged_inputs(tables, manifest, ~F.col("held_out")))
     ranges = zip(manifest.features, range(len(manifest.features)), scaler.lo, scaler.hi) if scaler else []
     fitted = small_table(spark, ranges, "feature string, feature_index int, lo double, hi double")
-    write_json(spark, f"{scratch_folder(spark, 'scaler')}/ranges.json", [row.asDict() for row in fitted.collect()])
+    write_json(spark, f"{folder}/ranges.json", [row.asDict() for row in fitted.collect()])
     return fitted
 
 

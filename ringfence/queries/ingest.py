@@ -15,43 +15,54 @@ from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, TAG_FILE
 from ringfence.sources.tables import Tables
 
 
-def load_category_files(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
+def load_category_files(
+    spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None
+) -> DataFrame:
     """Load the day's archived category files, whose headers differ, into a keyed table; bad lines are skipped."""
-    return _replay_delivery(spark, sf_dir, CATEGORY_FILES, day)
+    return _replay_delivery(spark, sf_dir, CATEGORY_FILES, day, folder)
 
 
-def load_numeric_files(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
+def load_numeric_files(
+    spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None
+) -> DataFrame:
     """Load the day's archived numeric files into a typed table, with the vector text as 128 numbers."""
-    rows = _replay_delivery(spark, sf_dir, NUMERIC_FILES, day)
+    rows = _replay_delivery(spark, sf_dir, NUMERIC_FILES, day, folder)
     return rows.select("session_key", *NUMERIC_LAYOUT.scalars, NUMERIC_LAYOUT.vector)
 
 
-def load_tag_files(spark: SparkSession, sf_dir: str, *, day: date = LAST_TAGGED_DAY) -> DataFrame:
+def load_tag_files(
+    spark: SparkSession, sf_dir: str, *, day: date = LAST_TAGGED_DAY, folder: str | None = None
+) -> DataFrame:
     """Load the day's archived tag files into a keyed table; a tag that is no whole number becomes null."""
-    return _replay_delivery(spark, sf_dir, TAG_FILES, day)
+    return _replay_delivery(spark, sf_dir, TAG_FILES, day, folder)
 
 
-def audit_feed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def audit_feed_files(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Account for every line of every archived file, and quarantine the malformed ones."""
-    return audit_deliveries(Tables(spark, sf_dir)["feed_lines"], scratch_folder(spark, "quarantine"))
+    folder = folder or scratch_folder(spark, "quarantine")
+    return audit_deliveries(Tables(spark, sf_dir)["feed_lines"], folder)
 
 
-def validate_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def validate_feeds(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Count each kind of defect in the feature feeds and tags, and quarantine rows without a key."""
-    return check_feeds(Tables(spark, sf_dir), scratch_folder(spark, "quarantine"))
+    folder = folder or scratch_folder(spark, "quarantine")
+    return check_feeds(Tables(spark, sf_dir), folder)
 
 
-def extract_session_links(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
+def extract_session_links(
+    spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None
+) -> DataFrame:
     """The day's distinct session-to-customer links, pulled from the events as a catalog table."""
+    folder = folder or scratch_folder(spark, "links")
     name = f"signup_events_{uuid.uuid4().hex}"
     Tables(spark, sf_dir)["signup_events"].createTempView(name)
     try:
-        return extract_links(spark, name, DayRange.single(day), scratch_folder(spark, "links")).drop("session_date")
+        return extract_links(spark, name, DayRange.single(day), folder).drop("session_date")
     finally:
         spark.catalog.dropTempView(name)
 
 
-def _replay_delivery(spark: SparkSession, sf_dir: str, feed: Feed, day: date) -> DataFrame:
-    folder = scratch_folder(spark, "delivery")
+def _replay_delivery(spark: SparkSession, sf_dir: str, feed: Feed, day: date, folder: str | None) -> DataFrame:
+    folder = folder or scratch_folder(spark, "delivery")
     restore_files(Tables(spark, sf_dir)["feed_lines"], feed, day, f"{folder}/files")
     return load_delivery(spark, f"{folder}/files", feed, day, f"{folder}/table").drop("session_date")

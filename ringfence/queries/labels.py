@@ -55,10 +55,13 @@ def label_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report_delays(tables["signup_events"], tables["customer_reports"])
 
 
-def merge_late_labels(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+def merge_late_labels(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
     """Store the labels as of the window's close, upsert the reports that came later, and return the table."""
+    folder = folder or scratch_folder(spark, "labels")
     tables = Tables(spark, sf_dir)
-    labels = customer_labels_table(spark, scratch_folder(spark, "labels"))
+    labels = customer_labels_table(spark, folder)
     store_labels_at_close(labels, tables["signup_events"], tables.label_feeds(), window)
     merge_late_reports(labels, tables["customer_reports"], window)
     return labels.read()

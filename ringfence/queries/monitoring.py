@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.operators.assembly import scoring_set, tag_counts
+from ringfence.operators.assembly import tag_counts
 from ringfence.operators.cluster_reports import (
     backtest,
     describe_clusters,
@@ -16,7 +16,7 @@ from ringfence.operators.cluster_reports import (
     volume_by_day,
 )
 from ringfence.operators.neighbours import nearest_neighbours
-from ringfence.operators.scoring import embed, is_high_risk, nearest_cluster, score_sessions
+from ringfence.operators.scoring import is_high_risk, nearest_cluster, score_sessions, session_embeddings
 from ringfence.operators.sketches import (
     daily_sketches,
     distance_quantiles,
@@ -25,7 +25,7 @@ from ringfence.operators.sketches import (
     trailing_distincts,
 )
 from ringfence.queries.defaults import RUN_DAY
-from ringfence.scratch import scratch_folder
+from ringfence.scratch import materialize, scratch_folder
 from ringfence.settings import DayRange
 from ringfence.sources.day_tables import replace_days
 from ringfence.sources.model_store import all_models
@@ -67,19 +67,20 @@ def nearest_risky_sessions(spark: SparkSession, sf_dir: str, *, day: date = RUN_
     """For each flagged session of the day, the five most similar session-days that were tagged as fraud."""
     tables = Tables(spark, sf_dir)
     model = tables.current_model()
-    todays = embed(scoring_set(tables.feature_feeds(DayRange.single(day)), model.manifest), model.scaler, model.layers)
+    todays = session_embeddings(tables.feature_feeds(DayRange.single(day)), model)
     flagged = nearest_cluster(todays, model.centroids).where(is_high_risk(model.calibration))
 
-    confirmed = tag_counts(tables["training_tags"]).where(F.col("tag") == 1)
-    known = embed(scoring_set(tables.feature_feeds().narrowed_to(confirmed), model.manifest), model.scaler, model.layers)
+    confirmed = materialize(tag_counts(tables["training_tags"]).where(F.col("tag") == 1))
+    known = session_embeddings(tables.feature_feeds().narrowed_to(confirmed), model)
     neighbours = nearest_neighbours(flagged, known.join(confirmed, "session_key", "semi"))
     return neighbours.select("session_key", "neighbour_rank", "neighbour_key", "distance")
 
 
-def approx_daily_distincts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_daily_distincts(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Distinct sessions and customers per day and trailing week, estimated from stored daily sketches."""
+    folder = folder or scratch_folder(spark, "sketches")
     sketches = daily_sketches(Tables(spark, sf_dir)["signup_events"])
-    return trailing_distincts(replace_days(sketches, scratch_folder(spark, "sketches"), "event_date"))
+    return trailing_distincts(replace_days(sketches, folder, "event_date"))
 
 
 def approx_feature_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """DuckDB definitions of those queries in :mod:`ringfence.queries.monitoring` that have one right answer."""
 
 from ringfence.queries.shared_sql import (
-    EACH_CATEGORY,
     LINKS,
     MODEL_PARTS,
     SCORED,
@@ -85,10 +84,3 @@ SELECT session_date, count(*) AS session_days, count(*) FILTER (is_flagged) AS f
 FROM outcomes
 GROUP BY session_date
 """
-
-FREQUENT_VALUES = f"""
-SELECT feature, category, count(*) AS est_count, (SELECT count(*) FROM signup_events) AS total_rows
-FROM (SELECT {EACH_CATEGORY} FROM signup_events)
-GROUP BY feature, category
-HAVING 50 * est_count >= total_rows
-"""

@@ -23,9 +23,12 @@ from ringfence.sources.risk_files import read_risk_table, write_risk_table
 from ringfence.sources.tables import Tables
 
 
-def build_risk_table(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+def build_risk_table(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
     """Run the risk table job: the count and fraud rate of every category worth encoding."""
-    return run_risk_table(Tables(spark, sf_dir), window, scratch_folder(spark, "risk-table"))
+    folder = folder or scratch_folder(spark, "risk-table")
+    return run_risk_table(Tables(spark, sf_dir), window, folder)
 
 
 def sampled_risk_table(
@@ -35,9 +38,11 @@ def sampled_risk_table(
     return risk_table(count_window(Tables(spark, sf_dir), window, sample_size=size))
 
 
-def value_stats(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+def value_stats(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
     """Counts, shares and fraud rate of every category, stored as CSV per feature and read back."""
-    folder = scratch_folder(spark, "value-stats")
+    folder = folder or scratch_folder(spark, "value-stats")
     write_value_stats(value_statistics(count_window(Tables(spark, sf_dir), window)), folder)
     return read_value_stats(spark, folder)
 
@@ -55,15 +60,21 @@ def select_vocabulary(spark: SparkSession, sf_dir: str, *, window: DayRange = LA
     return vocabulary.select("feature", "category", "count_rank", *SELECTION_RULES)
 
 
-def rolling_risk_rates(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+def rolling_risk_rates(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
     """Stored daily counts per category with trailing seven-day fraud rates, to see which are heating up."""
-    daily = store_daily_counts(Tables(spark, sf_dir), window, scratch_folder(spark, "daily-counts"))
+    folder = folder or scratch_folder(spark, "daily-counts")
+    daily = store_daily_counts(Tables(spark, sf_dir), window, folder)
     return trailing_rates(daily.drop("good_counts"))
 
 
-def risk_encode(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+def risk_encode(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
     """Each session-day's categories as fraud rates, from a fresh risk table handed over as JSON files."""
-    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "risk-table")
+    folder = folder or scratch_folder(spark, "risk-table")
+    tables = Tables(spark, sf_dir)
     write_risk_table(risk_table(count_window(tables, window)), folder)
     rates = encode_categories(F.col("categories"), CATEGORY_FEATURES, read_risk_table(spark, folder))
     encoded = consolidate_mode(key_rows(tables["category_feed"])).select("session_key", rates.alias("rates"))

@@ -15,8 +15,8 @@ from ringfence.operators.actions import (
     mark_actioned,
     stage_counts,
 )
-from ringfence.operators.assembly import FeatureFeeds, scoring_set
-from ringfence.operators.scoring import embed, in_risky_cluster, score_sessions
+from ringfence.operators.assembly import FeatureFeeds
+from ringfence.operators.scoring import in_risky_cluster, score_sessions, session_embeddings
 from ringfence.plans.late_data import merge_actions, rescore_touched, store_on_time_scores
 from ringfence.plans.scoring import run_backfill, run_scoring
 from ringfence.queries.defaults import RUN_DAY, SCORED_DAYS
@@ -32,9 +32,7 @@ _ASSIGNMENT = ("session_key", "sessionid", "session_date", "cluster_id", "distan
 def embed_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The embedding of every session-day in the numeric feed."""
     tables = Tables(spark, sf_dir)
-    model = tables.current_model()
-    inputs = scoring_set(tables.feature_feeds(), model.manifest).select("session_key", "features")
-    return embed(inputs, model.scaler, model.layers)
+    return session_embeddings(tables.feature_feeds(), tables.current_model())
 
 
 def assign_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,36 +70,44 @@ def scoring_funnel(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) ->
     return stage_counts(scored, mark_actioned(candidates, tables.actions(DayRange(day))))
 
 
-def score_day(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
+def score_day(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None) -> DataFrame:
     """Run the scoring job: the customers of the day's flagged sessions who have not been actioned yet."""
+    folder = folder or scratch_folder(spark, "scoring")
     tables = Tables(spark, sf_dir)
-    return run_scoring(tables, tables.current_model(), scratch_folder(spark, "scoring"), day).select("customerid")
+    return run_scoring(tables, tables.current_model(), folder, day).select("customerid")
 
 
-def backfill_action_lists(spark: SparkSession, sf_dir: str, *, days: DayRange = SCORED_DAYS) -> DataFrame:
+def backfill_action_lists(
+    spark: SparkSession, sf_dir: str, *, days: DayRange = SCORED_DAYS, folder: str | None = None
+) -> DataFrame:
     """Deliver the action list of each of ``days`` and read them all back."""
+    folder = folder or scratch_folder(spark, "backfill")
     tables = Tables(spark, sf_dir)
-    return run_backfill(tables, tables.current_model(), scratch_folder(spark, "backfill"), days)
+    return run_backfill(tables, tables.current_model(), folder, days)
 
 
-def rescore_late_rows(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
+def rescore_late_rows(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None) -> DataFrame:
     """Store the day's on-time scores, rescore what the archived late files touch, and show both decisions."""
+    folder = folder or scratch_folder(spark, "scores")
     tables = Tables(spark, sf_dir)
     model, on_time = tables.current_model(), tables.feature_feeds(DayRange.single(day))
     numeric, categories = (
         parse_delivery(Delivery.from_archive(tables["feed_lines"], feed, day), feed)
         for feed in (NUMERIC_FILES, CATEGORY_FILES)
     )
-    scores = scores_table(spark, scratch_folder(spark, "scores"))
+    scores = scores_table(spark, folder)
     store_on_time_scores(scores, on_time, model)
     rescore_touched(scores, on_time, FeatureFeeds(numeric, categories), model)
     return scores.read().drop("session_date")
 
 
-def merge_action_ledger(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
+def merge_action_ledger(
+    spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None
+) -> DataFrame:
     """Start a ledger of actioned customers from the actions before ``day``, upsert the rest, and return it."""
+    folder = folder or scratch_folder(spark, "ledger")
     actions = Tables(spark, sf_dir).actions()
-    ledger = action_ledger(spark, scratch_folder(spark, "ledger"))
+    ledger = action_ledger(spark, folder)
     merge_actions(ledger, actions.where(F.col("action_date") < day))
     merge_actions(ledger, actions.where(F.col("action_date") >= day))
     return ledger.read().drop("action_dates")

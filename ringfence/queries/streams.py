@@ -23,55 +23,63 @@ from ringfence.streaming.labels import start_session_labels, start_value_counts
 from ringfence.streaming.sessions import start_means, start_modes, start_scoring
 
 
-def stream_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Key the category stream into a table by day and a quarantine, and count what each received."""
-    folder = scratch_folder(spark, "ingest")
+    folder = folder or scratch_folder(spark, "ingest")
     for query in start_ingest(Tables(spark, sf_dir).stream("category_feed"), folder):
         query.awaitTermination()
     return ingest_counts(spark, folder)
 
 
-def stream_session_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_session_means(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Each session-day's numeric means, kept up to date from the numeric stream."""
-    folder = scratch_folder(spark, "means")
+    folder = folder or scratch_folder(spark, "means")
     start_means(Tables(spark, sf_dir).stream("numeric_feed"), folder).awaitTermination()
     return means_table(spark, folder).read().select("session_key", "n_rows", "features")
 
 
-def stream_session_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_session_modes(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Each session-day's commonest categories, kept up to date from the category stream."""
-    folder = scratch_folder(spark, "modes")
+    folder = folder or scratch_folder(spark, "modes")
     start_modes(Tables(spark, sf_dir).stream("category_feed"), folder).awaitTermination()
-    return modes_table(spark, folder).read().drop("session_date", "counts")
+    return modes_table(spark, folder).read().drop("session_date", "rows")
 
 
-def stream_flag_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_flag_sessions(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """The session-days that stand flagged after all rows of both feature streams."""
-    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "scores")
+    folder = folder or scratch_folder(spark, "scores")
+    tables = Tables(spark, sf_dir)
     numeric, categories = tables.stream("numeric_feed"), tables.stream("category_feed")
     start_scoring(numeric, categories, tables.current_model(), folder).awaitTermination()
     flagged = scores_table(spark, folder).read().where("flagged")
     return flagged.select("session_key", "session_date", "cluster_id", "distance")
 
 
-def stream_value_counts(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+def stream_value_counts(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
     """Counts and fraud rates per category from the event stream, counting repeated events once."""
-    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "category-counts")
+    folder = folder or scratch_folder(spark, "category-counts")
+    tables = Tables(spark, sf_dir)
     start_value_counts(tables.stream("signup_events"), tables.label_feeds(), window, folder).awaitTermination()
     return category_counts_table(spark, folder).read()
 
 
-def stream_session_labels(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+def stream_session_labels(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
     """Each session's label, from the event stream and the stream of session reports."""
-    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "session-labels")
+    folder = folder or scratch_folder(spark, "session-labels")
+    tables = Tables(spark, sf_dir)
     events, reports = tables.stream("signup_events"), tables.stream("session_reports")
     start_session_labels(events, reports, window, folder).awaitTermination()
     return session_labels_table(spark, folder).read()
 
 
-def stream_action_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_action_list(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Each not yet actioned customer of a flagged session, once per day, from the event stream."""
-    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "emitted-actions")
+    folder = folder or scratch_folder(spark, "emitted-actions")
+    tables = Tables(spark, sf_dir)
     scored = score_sessions(tables.feature_feeds(), tables.current_model())
     start_action_list(tables.stream("signup_events"), scored, tables.actions(), folder).awaitTermination()
     return emitted_actions_table(spark, folder).read()

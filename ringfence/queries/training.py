@@ -20,7 +20,7 @@ from ringfence.operators.clustering import (
 from ringfence.operators.contrastive import batch_losses, batch_similarities
 from ringfence.operators.encoder import train_encoder
 from ringfence.operators.scaling import fit_minmax
-from ringfence.operators.scoring import embed, in_risky_cluster
+from ringfence.operators.scoring import embed, embedding_step, in_risky_cluster
 from ringfence.operators.shards import sharded
 from ringfence.operators.vocabulary import risk_table
 from ringfence.plans.retraining import run_retraining
@@ -40,9 +40,12 @@ _ENCODED_ROWS = (
 )
 
 
-def train_model(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+def train_model(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
     """Run the training job on the window's risk table, and show where the saved model puts each tagged row."""
-    tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "training")
+    folder = folder or scratch_folder(spark, "training")
+    tables = Tables(spark, sf_dir)
     write_risk_table(risk_table(count_window(tables, window)), f"{folder}/risk_table")
     placed = run_training(tables, f"{folder}/risk_table", f"{folder}/models")
     model = ModelStore(spark, f"{folder}/models").load()
@@ -60,14 +63,16 @@ def train_model(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WI
 
 
 def retrain_and_score(
-    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, day: date = RUN_DAY
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, day: date = RUN_DAY, folder: str | None = None
 ) -> DataFrame:
     """Run risk table, training and scoring in turn; one row per session-day of ``day`` with its decision."""
-    return run_retraining(Tables(spark, sf_dir), window, scratch_folder(spark, "retraining"), day)
+    folder = folder or scratch_folder(spark, "retraining")
+    return run_retraining(Tables(spark, sf_dir), window, folder, day)
 
 
-def fit_encoder(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fit_encoder(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Train a new network on the current model's inputs, store its weights and losses, and embed every row."""
+    folder = folder or scratch_folder(spark, "encoder")
     tables = Tables(spark, sf_dir)
     rows = materialize(tagged_inputs(tables, tables.current_model().manifest))
     training = rows.where(~F.col("held_out"))
@@ -76,7 +81,7 @@ def fit_encoder(spark: SparkSession, sf_dir: str) -> DataFrame:
         return small_table(spark, [], _ENCODED_ROWS)
     encoder = train_encoder(training, scaler)
     layers = [{"weights": layer.weights.tolist(), "bias": layer.bias.tolist()} for layer in encoder.layers]
-    write_json(spark, f"{scratch_folder(spark, 'encoder')}/encoder.json", {"layers": layers, "epoch_losses": encoder.losses})
+    write_json(spark, f"{folder}/encoder.json", {"layers": layers, "epoch_losses": encoder.losses})
     summary = {"epochs_run": len(encoder.losses), "first_loss": encoder.losses[0], "best_loss": encoder.best_loss}
     embedded = embed(rows.drop("row_id"), scaler, encoder.layers)
     return embedded.withColumns({name: F.lit(value) for name, value in summary.items()})
@@ -100,12 +105,15 @@ def contrastive_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batch_losses(_embedded(tables, tables.current_model()))
 
 
-def fit_risk_clusters(spark: SparkSession, sf_dir: str, *, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
+def fit_risk_clusters(
+    spark: SparkSession, sf_dir: str, *, settings: ClusterSettings = ClusterSettings(), folder: str | None = None
+) -> DataFrame:
     """Cluster the risky training rows anew and store the centroids; one row per cluster with points."""
+    folder = folder or scratch_folder(spark, "clusters")
     tables = Tables(spark, sf_dir)
     points = _risky_points(tables, tables.current_model())
     centroids = fit_centroids(points, settings.count, settings.seed)
-    write_json(spark, f"{scratch_folder(spark, 'clusters')}/centroids.json", centroids.tolist())
+    write_json(spark, f"{folder}/centroids.json", centroids.tolist())
     with sharded(points, F.col("embedding")) as shards:
         totals = cluster_totals(shards, centroids)
     return small_table(
@@ -150,7 +158,7 @@ def choose_cluster_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _embedded(tables: Tables, model: Model, only: Column | None = None) -> DataFrame:
-    return embed(tagged_inputs(tables, model.manifest, only), model.scaler, model.layers)
+    return tagged_inputs(tables, model.manifest, only, embedding_step(model.scaler, model.layers))
 
 
 def _risky_points(tables: Tables, model: Model) -> DataFrame:

@@ -90,12 +90,13 @@ class VocabularyRules:
 class EncoderSettings:
     """The embedding network's ReLU layer sizes and how it is trained.
 
-    Training ends after ``max_epochs``, or after ``patience`` epochs in a row that fail to beat the best
-    loss by more than ``min_improvement``.
+    The learning rate is multiplied by its decay after every epoch. Training ends after ``max_epochs``, or
+    after ``patience`` epochs in a row that fail to beat the best loss by more than ``min_improvement``.
     """
 
     layer_sizes: tuple[int, ...] = (64, 16)
-    learning_rate: float = 0.003
+    learning_rate: float = 0.01
+    learning_rate_decay: float = 0.9
     temperature: float = 0.2
     batch_size: int = 516
     max_epochs: int = 100

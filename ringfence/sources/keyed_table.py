@@ -76,14 +76,15 @@ class KeyedTable:
         return unchanged.select(*self.columns).union(newest.select(*self.columns))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows with the keys of the materialized table ``wanted``. Only its days are read."""
+        """The current rows that match ``wanted`` in the key columns it has. Only its days are read."""
         if not self.revisions():
             return self.read()
         n_keys, *day_sets = wanted.agg(F.count("*"), *map(F.collect_set, self._partitions)).first()
-        rows, keys = self.read(), wanted.select(*self.keys)
+        rows, keys = self.read(), wanted.select(*(key for key in self.keys if key in wanted.columns))
         for column, days in zip(self._partitions, day_sets):
             rows = rows.where(F.col(column).isin(days))
-        return rows.join(keys.hint("broadcast" if n_keys <= MAX_BROADCAST_ROWS else "merge"), self.keys, "semi")
+        strategy = "broadcast" if n_keys <= MAX_BROADCAST_ROWS else "merge"
+        return rows.join(keys.hint(strategy), keys.columns, "semi").select(*self.columns)
 
     def attached(self, name: str, schema: str) -> DataFrame:
         """The rows of the side table ``name`` over all revisions."""

@@ -22,11 +22,17 @@ def means_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def modes_table(spark: SparkSession, folder: str, features: Sequence[str] = CATEGORY_FEATURES) -> KeyedTable:
-    """Each session-day's commonest categories, and in ``counts`` how often each occurred."""
-    columns = {"n_rows": "bigint", **dict.fromkeys(features, "string"), "counts": "array<bigint>"}
+    """Each session-day's commonest categories and, unless it is a large one, the ``rows`` behind them."""
+    columns = {"n_rows": "bigint", **dict.fromkeys(features, "string"), "rows": "array<array<string>>"}
     return _per_session_day(spark, folder, as_ddl(columns))
 
 
+def session_value_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """For large session-days, how often each category occurred at each feature's position."""
+    schema = "session_key string, session_date date, position int, category string, counts bigint"
+    return KeyedTable(spark, folder, schema, ["session_key", "position", "category"], "session_date")
+
+
 def scores_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each session-day's score. ``was_flagged`` is the decision before late rows came, if there was one."""
     return _per_session_day(spark, folder, "cluster_id int, distance double, flagged boolean, was_flagged boolean")

@@ -45,7 +45,7 @@ def start_value_counts(
         )
 
     eligible = filter_eligible(events, window).select(*EVENT_IDS, *features)
-    return upsert_batches(_first_sightings(eligible), table, updated_counts, interval)
+    return upsert_batches(_first_sightings(eligible), table, updated_counts, interval, stateful=True)
 
 
 def start_session_labels(
@@ -66,7 +66,8 @@ def start_session_labels(
         .agg(F.count("event_ts").alias("n_events"), *flags, F.min("report_ts").alias("first_report_ts"))
     )
     table = session_labels_table(events.sparkSession, folder)
-    return upsert_batches(sessions, table, lambda changed, _: changed.where(F.col("n_events") > 0), interval)
+    with_events = sessions.where(F.col("n_events") > 0)
+    return upsert_batches(with_events, table, lambda changed, _number: changed, interval, stateful=True)
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:

@@ -1,31 +1,38 @@
-"""Session-day features and scores that are revised as more rows arrive."""
+"""Session-day features and scores that are revised as more rows arrive.
+
+The output tables hold what is needed to merge in further rows, so they are the only state. A batch reads
+and writes just the session-days that it touches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringfence.model import Model
-from ringfence.operators.assembly import input_vector
+from ringfence.operators.assembly import category_inputs, on_inputs
 from ringfence.operators.columns import category_array, expand_array, require_columns
 from ringfence.operators.filters import key_rows, with_key_parts
 from ringfence.operators.means import consolidate_mean, merge_means
-from ringfence.operators.modes import count_session_values, winners_by_session
-from ringfence.operators.scoring import score
+from ringfence.operators.modes import category_rows, count_session_values, counted_modes, gathered_modes
+from ringfence.operators.scoring import placement_step, with_decision
+from ringfence.operators.skew import HOT_KEY_ROWS, broadcast_or_salted_join
+from ringfence.operators.vectors import apply_step
 from ringfence.scratch import materialize
 from ringfence.settings import CATEGORY_FEATURES, NUMERIC_LAYOUT, NumericLayout
 from ringfence.sources.keyed_table import KeyedTable
-from ringfence.sources.stores import means_table, modes_table, scores_table
+from ringfence.sources.stores import means_table, modes_table, scores_table, session_value_counts_table
 from ringfence.streaming.sinks import upsert_batches
 
 
 def start_means(numeric: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the means table at ``folder`` up to date. The table holds the counts, so it is the only state."""
+    """Keep the means table at ``folder`` up to date."""
     table = means_table(numeric.sparkSession, folder)
-    return upsert_batches(key_rows(numeric), table, lambda rows, _: _updated_means(table, rows, NUMERIC_LAYOUT), interval)
+    return upsert_batches(key_rows(numeric), table, partial(_updated_means, table, NUMERIC_LAYOUT), interval)
 
 
 def start_modes(
@@ -33,8 +40,8 @@ def start_modes(
 ) -> StreamingQuery:
     """Keep the modes table at ``folder`` up to date; a later row can overturn an earlier winner."""
     table = modes_table(categories.sparkSession, folder, features)
-    counts = _running_value_counts(categories, features)
-    return upsert_batches(counts, table, lambda changed, _: _updated_modes(table, changed, features), interval)
+    rows = category_rows(key_rows(categories), features)
+    return upsert_batches(rows, table, partial(_updated_modes, table, features), interval)
 
 
 def start_scoring(
@@ -48,54 +55,47 @@ def start_scoring(
     means, modes = means_table(spark, f"{folder}/means"), modes_table(spark, f"{folder}/modes", features)
     require_columns(numeric, [*layout.scalars, layout.vector], "the numeric feed")
     measurements = key_rows(numeric).select("session_key", *layout.scalars, layout.vector)
-    changes = measurements.unionByName(_running_value_counts(categories, features), allowMissingColumns=True)
+    rows = measurements.unionByName(category_rows(key_rows(categories), features), allowMissingColumns=True)
+    placement = on_inputs(placement_step(model), [model.manifest], layout, features)
 
     def updated_scores(batch: DataFrame, number: int) -> DataFrame:
-        means.upsert(_updated_means(means, batch.where(F.isnull("position")), layout), number)
-        modes.upsert(_updated_modes(modes, batch.where(F.isnotnull("position")), features), number)
+        is_numeric = F.isnull("categories")
+        means.upsert(_updated_means(means, layout, batch.where(is_numeric), number), number)
+        modes.upsert(_updated_modes(modes, features, batch.where(~is_numeric), number), number)
         touched = materialize(with_key_parts(batch.select("session_key").distinct()))
-        current_modes = modes.lookup(touched).select("session_key", category_array(features).alias("categories"))
-        sessions = (
-            means.lookup(touched)
-            .withColumnRenamed("features", "means")
-            .join(current_modes.hint("merge"), "session_key", "left")
-            .select("session_key", "session_date", input_vector(model.manifest, layout, features).alias("features"))
-        )
-        return score(sessions, model)
+        winners = modes.lookup(touched).select("session_key", category_array(features).alias("categories"))
+        sessions = means.lookup(touched).join(winners.hint("merge"), "session_key", "left")
+        inputs = sessions.select("session_key", "features", category_inputs(model.manifest, features).alias("rates"))
+        return with_decision(apply_step(inputs, ["features", "rates"], placement), model.calibration)
 
-    return upsert_batches(changes, scores_table(spark, folder), updated_scores, interval)
+    return upsert_batches(rows, scores_table(spark, folder), updated_scores, interval)
 
 
-def _updated_means(table: KeyedTable, rows: DataFrame, layout: NumericLayout) -> DataFrame:
-    added = materialize(with_key_parts(consolidate_mean(rows, layout, with_counts=True)))
-    return merge_means(added, table.lookup(added).drop("session_date"))
+def _updated_means(table: KeyedTable, layout: NumericLayout, batch: DataFrame, _number: int) -> DataFrame:
+    stored = table.lookup(with_key_parts(batch.select("session_key").distinct()))
+    return with_key_parts(merge_means(consolidate_mean(batch, layout, with_counts=True), stored))
 
 
-def _running_value_counts(categories: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The stream's state: one small count per session-day, feature and value, so a hot session is spread.
+def _updated_modes(table: KeyedTable, features: Sequence[str], batch: DataFrame, number: int) -> DataFrame:
+    """A small session-day keeps its rows. Once it outgrows that, they become counts in a table of their own."""
+    arrivals = materialize(with_key_parts(batch.groupBy("session_key").agg(F.count("*").alias("n_rows"))))
+    stored = table.lookup(arrivals)
+    sizes = arrivals.unionByName(stored, allowMissingColumns=True).groupBy("session_key", "session_date")
+    large = materialize(sizes.agg(F.sum("n_rows").alias("n_rows")).where(F.col("n_rows") > HOT_KEY_ROWS))
+    rows = batch.select("session_key", "categories").union(stored.select("session_key", F.explode("rows")))
+    if large.isEmpty():
+        return expand_array(_small_modes(rows), "categories", features)
 
-    An extra last position holds the same value in every row, which makes its count the row count.
-    """
-    require_columns(categories, features, "the category feed")
-    values = F.concat(category_array(features), F.array(F.lit("")))
-    return count_session_values(key_rows(categories).select("session_key", values.alias("categories")))
-
-
-def _updated_modes(table: KeyedTable, changed_counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Counts only grow, so the winner is the stored one or the best of the values that just changed."""
-    challengers = materialize(with_key_parts(winners_by_session(changed_counts)))
-    holders = table.lookup(challengers).select(
-        "session_key", _standings(F.col("counts"), category_array(features)).alias("holders")
-    )
-    challenge = F.slice(_standings(F.col("counts"), F.col("categories")), 1, len(features))
-    winners = F.zip_with(challenge, F.coalesce("holders", challenge), lambda one, other: F.least(one, other))
-    decided = challengers.join(holders.hint("merge"), "session_key", "left").select(
-        "session_key", "session_date", F.element_at("counts", -1).alias("n_rows"), winners.alias("winners")
-    )
-    unpacked = {"categories": F.col("winners.category"), "counts": F.transform("winners.negated", lambda count: -count)}
-    return expand_array(decided.withColumns(unpacked), "categories", features)
-
-
-def _standings(counts: Column, categories: Column) -> Column:
-    """Pairs that sort the commoner category first, and the smaller one on ties."""
-    return F.zip_with(counts, categories, lambda count, name: F.struct((-count).alias("negated"), name.alias("category")))
+    marked = broadcast_or_salted_join(rows, large, "session_key", "left", ["categories"])
+    counts = session_value_counts_table(table.spark, f"{table.folder}/large_sessions")
+    added = materialize(with_key_parts(count_session_values(marked.where(F.isnotnull("n_rows")))))
+    totals = added.unionByName(counts.lookup(added), allowMissingColumns=True).groupBy(*counts.keys)
+    counts.upsert(totals.agg(F.sum("counts").alias("counts")), number)
+
+    large_modes = counted_modes(counts.lookup(large)).join(large, "session_key")
+    decided = _small_modes(marked.where(F.isnull("n_rows"))).unionByName(large_modes, allowMissingColumns=True)
+    return expand_array(decided, "categories", features)
+
+
+def _small_modes(rows: DataFrame) -> DataFrame:
+    return with_key_parts(gathered_modes(rows)).withColumn("n_rows", F.size("rows"))

@@ -35,15 +35,17 @@ def upsert_batches(
     table: KeyedTable,
     updated_rows: Callable[[DataFrame, int], DataFrame],
     interval: str | None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Upsert ``updated_rows(batch, number)`` into ``table``, as the revision of that number.
 
-    The stream must be the table's only writer.
+    The stream must be the table's only writer. A ``stateful`` stream commits its state by running a batch,
+    so each of its batches, even a replayed one, is run exactly once however often it is read.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        # A batch runs exactly once, even a replayed one, because running it is what commits its state.
-        batch = materialize(batch)
+        if stateful:
+            batch = materialize(batch)
         if not table.has_revision(number):
             table.upsert(updated_rows(batch, number), number)
 

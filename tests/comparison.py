@@ -1,13 +1,16 @@
-"""Comparing a Spark result with a DuckDB one."""
+"""Helpers for looking at results: comparing with DuckDB, listing rows and files, reading plans."""
 
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from ringfence.sources.schemas import SCHEMAS
 
@@ -55,3 +58,27 @@ def _close(found: Any, wanted: Any) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of ``df``, or of those ``columns``, as tuples in a fixed order."""
+    return sorted((tuple(row) for row in df.select(*columns or "*").collect()), key=_nulls_first)
+
+
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, repr(value) if isinstance(value, list) else value) for value in row]
+
+
+def files_below(folder: Path) -> dict[str, int]:
+    """Every file below ``folder`` with its modification time, to tell whether anything was touched."""
+    found = {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert found, f"{folder} holds no files"
+    return found
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run ``df`` and return the physical plan that it ended up with."""
+    df.collect()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
