@@ -1,23 +1,61 @@
-"""Helpers for looking at results: comparing with DuckDB, listing rows and files, reading plans."""
+"""What several test modules need: comparing with DuckDB, listing rows and files, stopping a job."""
 
 from __future__ import annotations
 
+import importlib
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from ringfence.queries.catalog import QUERIES
+from ringfence.sources.files import mark_complete
 from ringfence.sources.schemas import SCHEMAS
 
+DEFINITIONS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+"""The SQL definition of each query that has one."""
+
+
+def run_ahead(request: pytest.FixtureRequest, job: Callable[..., Any], *parameters: str) -> dict[tuple, Future]:
+    """Run ``job`` side by side on the ``parameters`` of every selected test that uses the calling fixture.
+
+    Jobs on tiny tables mostly wait for Spark's scheduler, so together they finish several times sooner.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = dict.fromkeys(tuple(item.callspec.params[name] for name in parameters) for item in users)
+    with ThreadPoolExecutor(8) as pool:
+        return {case: pool.submit(job, *case) for case in cases}
+
+
+def stop_once_before_completing(monkeypatch: pytest.MonkeyPatch, module: ModuleType, folder_ending: str) -> None:
+    """Make ``module`` fail the first time that it is about to mark each such folder complete."""
+    stopped = set()
+
+    def mark_or_stop(spark: SparkSession, folder: str) -> None:
+        if folder.endswith(folder_ending) and folder not in stopped:
+            stopped.add(folder)
+            raise InterruptedError(folder)
+        mark_complete(spark, folder)
+
+    monkeypatch.setattr(module, "mark_complete", mark_or_stop)
+
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of ``sql`` with the folder's tables as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             if path.exists():

@@ -9,7 +9,7 @@ from ringfence.operators import neighbours
 from ringfence.operators.neighbours import nearest_neighbours
 from ringfence.queries import monitoring
 from ringfence.queries.shared_sql import EACH_CATEGORY, RUN_DAY, SCORED, keyed
-from tests.comparison import run_sql
+from tests.helpers import run_sql
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])

@@ -17,7 +17,7 @@ from ringfence.queries.features import assemble_training_set, consolidate_numeri
 from ringfence.queries.features_sql import ASSEMBLE_TRAINING_SET, CONSOLIDATE_NUMERIC
 from ringfence.settings import NumericLayout
 from tests.awkward import ODD_TEXTS
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql
 
 LAYOUT = NumericLayout(scalars=("x",), vector_width=3)
 MANIFEST = Manifest(("vec_1", "device", "x"), {"device": {"tv": Rate(9, 0.75), "unseen": Rate(0, 0.25)}})

@@ -24,22 +24,20 @@ from ringfence.queries.shared_sql import ACTIONS, LINKS
 from ringfence.settings import ClusterSettings, EncoderSettings, yesterday
 from ringfence.sources import csv_outputs, model_store
 from ringfence.sources.deliveries import NUMERIC_FILES, Delivery
-from ringfence.sources.files import IncompleteOutputError, mark_complete
+from ringfence.sources.files import IncompleteOutputError
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.stores import means_table
 from ringfence.sources.tables import Tables
 from tests.awkward import awkward_tables, write_tables
-from tests.comparison import assert_same_rows, files_below, rows_of, run_sql
-from tests.test_sql_definitions import DEFINITIONS
-
-
-def stop_before_completing(monkeypatch, module, folder_ending):
-    def mark_or_stop(spark, folder):
-        if folder.endswith(folder_ending):
-            raise InterruptedError(folder)
-        mark_complete(spark, folder)
-
-    monkeypatch.setattr(module, "mark_complete", mark_or_stop)
+from tests.helpers import (
+    DEFINITIONS,
+    assert_same_rows,
+    files_below,
+    rows_of,
+    run_ahead,
+    run_sql,
+    stop_once_before_completing,
+)
 
 
 def csv_parts(folder):
@@ -88,8 +86,8 @@ def test_scoring_names_a_missing_feature_before_writing_anything(spark, awkward_
 def test_a_stopped_backfill_redoes_only_the_incomplete_days(spark, awkward_dir, tmp_path, monkeypatch):
     tables = Tables(spark, awkward_dir)
     model = tables.current_model()
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_completing(patch, csv_outputs, "2023-04-07")
+    stop_once_before_completing(monkeypatch, csv_outputs, "2023-04-07")
+    with pytest.raises(InterruptedError):
         run_backfill(tables, model, str(tmp_path), SCORED_DAYS)
     with pytest.raises(IncompleteOutputError, match="2023-04-07"):
         action_lists(spark, str(tmp_path)).read([date(2023, 4, 7)])
@@ -104,8 +102,8 @@ def test_retraining_resumes_after_a_half_written_model(spark, sample_dir, tmp_pa
     def retrain():
         return QUERIES["retrain_and_score"](spark, sample_dir, folder=str(tmp_path)).collect()
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_completing(patch, model_store, "version=1")
+    stop_once_before_completing(monkeypatch, model_store, "version=1")
+    with pytest.raises(InterruptedError):
         retrain()
     risk_files = files_below(tmp_path / "risk_table")
     decisions = retrain()
@@ -160,13 +158,22 @@ def test_recalibration_changes_only_the_calibration(spark, sample_dir, tmp_path)
     assert rows_of(spark.read.parquet(str(tmp_path / "version=3")), *parts) == rows_of(stored, *parts)
 
 
+@pytest.fixture(scope="module")
+def second_merges(request, spark, awkward_dir, tmp_path_factory):
+    def merge_twice(name):
+        folder = tmp_path_factory.mktemp(name)
+        QUERIES[name](spark, awkward_dir, folder=str(folder))
+        files_before = files_below(folder)
+        return QUERIES[name](spark, awkward_dir, folder=str(folder)).toArrow(), files_before, files_below(folder)
+
+    return run_ahead(request, merge_twice, "name")
+
+
 @pytest.mark.parametrize("name", ["merge_late_features", "merge_late_labels", "merge_action_ledger", "rescore_late_rows"])
-def test_merging_the_same_data_again_changes_nothing(spark, awkward_dir, tmp_path, name):
-    QUERIES[name](spark, awkward_dir, folder=str(tmp_path))
-    written = files_below(tmp_path)
-    again = QUERIES[name](spark, awkward_dir, folder=str(tmp_path))
-    assert_same_rows(again.toArrow(), run_sql(awkward_dir, DEFINITIONS[name]))
-    assert files_below(tmp_path).items() >= written.items()
+def test_merging_the_same_data_again_changes_nothing(second_merges, awkward_dir, name):
+    table, files_before, files_after = second_merges[name,].result()
+    assert_same_rows(table, run_sql(awkward_dir, DEFINITIONS[name]))
+    assert files_after.items() >= files_before.items()
 
 
 def test_late_files_may_come_in_overlapping_lots(spark, awkward_dir, tmp_path):

@@ -20,7 +20,7 @@ from ringfence.scratch import materialize
 from ringfence.settings import ClusterSettings, EncoderSettings
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.tables import Tables
-from tests.comparison import rows_of, run_sql
+from tests.helpers import rows_of, run_sql
 
 
 def squared_distances(points, others):

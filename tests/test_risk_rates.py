@@ -21,7 +21,7 @@ from ringfence.settings import DayRange, VocabularyRules
 from ringfence.sources.files import IncompleteOutputError
 from ringfence.sources.risk_files import read_risk_table, write_risk_table
 from ringfence.sources.tables import Tables
-from tests.comparison import assert_same_rows, files_below, rows_of, run_sql
+from tests.helpers import assert_same_rows, files_below, rows_of, run_sql
 
 RULES = VocabularyRules(top_by_count=1, top_by_rate=3)
 

@@ -20,8 +20,7 @@ from ringfence.queries.catalog import QUERIES
 from ringfence.queries.shared_sql import CATEGORY_COLUMNS, ELIGIBLE
 from ringfence.session import run_concurrently
 from ringfence.sources import keyed_table
-from tests.comparison import assert_same_rows, final_plan, rows_of, run_sql
-from tests.test_sql_definitions import DEFINITIONS
+from tests.helpers import DEFINITIONS, assert_same_rows, final_plan, rows_of, run_sql
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -48,12 +47,10 @@ def test_results_hold_when_every_key_is_hot_and_nothing_fits_a_broadcast(spark,
     names = (
         "label_sessions value_stats select_vocabulary merge_late_labels linked_account_groups load_category_files "
         "audit_feed_files resolve_customers backtest_flags cluster_radius contrastive_loss merge_action_ledger"
-    )
-
-    def compare(name):
-        assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(awkward_dir, DEFINITIONS[name]))
-
-    run_concurrently(spark, compare, names.split())
+    ).split()
+    results = run_concurrently(spark, lambda name: QUERIES[name](spark, awkward_dir).toArrow(), names)
+    for name, result in zip(names, results):
+        assert_same_rows(result, run_sql(awkward_dir, DEFINITIONS[name]))
 
 
 def test_running_totals_continue_across_ranges(spark, as_if_large):

@@ -23,7 +23,7 @@ from ringfence.sources.keyed_table import KeyedTable
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.tables import Tables
 from ringfence.sources.warehouse import JdbcSource
-from tests.comparison import files_below, rows_of
+from tests.helpers import files_below, rows_of
 
 DAY_1, DAY_2, DAY_3 = (date(2023, 4, day) for day in (1, 2, 3))
 

@@ -1,25 +1,22 @@
 """Every query with a SQL definition gives that result: on the sample, on awkward tables and on empty ones."""
 
-import importlib
-
 import pytest
 
 from ringfence.queries.catalog import QUERIES
-from ringfence.session import run_concurrently
-from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import DEFINITIONS, assert_same_rows, run_ahead, run_sql
 
-DEFINITIONS = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
 
+@pytest.fixture(scope="module")
+def both_results(request, spark, folders):
+    def run_both(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow(), run_sql(folders[tables], DEFINITIONS[name])
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql_definition(spark, sample_dir, awkward_dir, empty_dir, name):
-    def compare(folder):
-        expected = run_sql(folder, DEFINITIONS[name])
-        assert expected.num_rows > 0 or folder == empty_dir, f"{folder} leaves nothing to compare"
-        assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+    return run_ahead(request, run_both, "name", "tables")
 
-    run_concurrently(spark, compare, [sample_dir, awkward_dir, empty_dir])
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_matches_its_sql_definition(both_results, name, tables):
+    actual, expected = both_results[name, tables].result()
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(actual, expected)

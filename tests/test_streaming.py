@@ -11,9 +11,7 @@ from ringfence.sources.stores import means_table
 from ringfence.sources.tables import Tables
 from ringfence.streaming import sessions
 from tests.awkward import awkward_tables, write_table, write_tables
-from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.test_jobs import stop_before_completing
-from tests.test_sql_definitions import DEFINITIONS
+from tests.helpers import DEFINITIONS, assert_same_rows, rows_of, run_ahead, run_sql, stop_once_before_completing
 
 STREAMED_TABLES = {
     "stream_feed_ingest": ["category_feed"],
@@ -34,31 +32,38 @@ def forget_last_commit(folder):
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_survives_stops_and_any_arrival_order(spark, tmp_path, monkeypatch, configure, name):
-    configure("spark.sql.shuffle.partitions", "3")
-    # So that session-days outgrow their stored rows between two lots.
-    monkeypatch.setattr(sessions, "HOT_KEY_ROWS", 3)
-    tables, streamed = awkward_tables(), STREAMED_TABLES[name]
-    inputs, outputs = tmp_path / "tables", tmp_path / "out"
-    write_tables(inputs, {table: rows for table, rows in tables.items() if table not in streamed})
-    for table in streamed:
-        random.Random(0).shuffle(tables[table])
-
-    def deliver_and_run(lot):
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    def run_in_lots(name):
+        tables, streamed, folder = awkward_tables(), STREAMED_TABLES[name], tmp_path_factory.mktemp(name)
+        write_tables(folder, {table: rows for table, rows in tables.items() if table not in streamed})
         for table in streamed:
-            write_table(inputs / f"{table}.parquet" / f"lot{lot}.parquet", table, tables[table][lot::3])
-        return QUERIES[name](spark, str(inputs), folder=str(outputs))
-
-    deliver_and_run(0)
-    forget_last_commit(outputs)
-    if name == "stream_feed_ingest":
-        deliver_and_run(1)
-    else:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            stop_before_completing(patch, keyed_table, "out/revision=1")
+            random.Random(0).shuffle(tables[table])
+
+        def deliver_and_run(lot):
+            for table in streamed:
+                write_table(folder / f"{table}.parquet" / f"lot{lot}.parquet", table, tables[table][lot::3])
+            return QUERIES[name](spark, str(folder), folder=str(folder / "out"))
+
+        deliver_and_run(0)
+        forget_last_commit(folder / "out")
+        if name == "stream_feed_ingest":
             deliver_and_run(1)
-    assert_same_rows(deliver_and_run(2).toArrow(), run_sql(str(inputs), DEFINITIONS[name]))
+        else:
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                deliver_and_run(1)
+        return deliver_and_run(2).toArrow(), run_sql(str(folder), DEFINITIONS[name])
+
+    with pytest.MonkeyPatch.context() as patch:
+        # So that session-days outgrow their stored rows between two lots.
+        patch.setattr(sessions, "HOT_KEY_ROWS", 3)
+        stop_once_before_completing(patch, keyed_table, "out/revision=1")
+        return run_ahead(request, run_in_lots, "name")
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_stream_survives_stops_and_any_arrival_order(interrupted_runs, name):
+    assert_same_rows(*interrupted_runs[name,].result())
 
 
 def test_a_flag_is_withdrawn_when_later_rows_move_the_session(spark, tmp_path):
