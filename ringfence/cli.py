@@ -19,14 +19,16 @@ from ringfence.plans.training import run_recalibration, run_training
 from ringfence.queries.catalog import QUERIES
 from ringfence.session import build_session
 from ringfence.settings import CATEGORY_FEATURES, DayRange, yesterday
-from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, TAG_FILES
+from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, SCORING_FEEDS, TAG_FILES, TRAINING_FEEDS
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.tables import Tables
+from ringfence.sources.warehouse import read_sql_source
 
 _FEEDS = {"numeric": NUMERIC_FILES, "categories": CATEGORY_FILES, "tags": TAG_FILES}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "tables": {"help": "folder of the input tables"},
+    "warehouse": {"nargs": "+", "metavar": "INPUT=TABLE", "help": "inputs to take from Spark's catalog instead"},
     "out": {"help": "folder for the job's outputs"},
     "day": {**_DAY, "help": "the day to handle; a job's default is yesterday"},
     "first-day": {**_DAY, "help": "first day of the range"},
@@ -35,7 +37,7 @@ _OPTIONS = {
     "sample-size": {"type": int, "help": "use a uniform sample of this many events; by default all"},
     "risk-table": {"help": "folder that the risk-table job wrote"},
     "models": {"help": "folder of model versions; scoring otherwise uses the table model_store"},
-    "files": {"help": "folder that holds the delivered day folders"},
+    "files": {"help": "folder of delivered CSV day folders, to read the feeds from"},
     "feed": {"choices": list(_FEEDS), "help": "which feed's files to load"},
     "events-table": {"help": "name of the sign-up events in Spark's catalog"},
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -45,32 +47,38 @@ _OPTIONS = {
 
 def _risk_table(spark: SparkSession, args: Namespace) -> None:
     """Build the table of fraud rates per category."""
-    run_risk_table(Tables(spark, args.tables), _days(args), args.out, args.features, sample_size=args.sample_size)
+    run_risk_table(_tables(spark, args), _days(args), args.out, args.features, sample_size=args.sample_size)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model and save it as a new version."""
-    run_training(Tables(spark, args.tables), args.risk_table, args.models)
+    tables = _tables(spark, args)
+    if args.files:
+        tables = tables.with_deliveries(args.files, TRAINING_FEEDS, _days(args))
+    run_training(tables, args.risk_table, args.models)
 
 
 def _recalibrate(spark: SparkSession, args: Namespace) -> None:
     """Choose the newest model's risky clusters and distance limit anew."""
-    run_recalibration(Tables(spark, args.tables), args.models)
+    run_recalibration(_tables(spark, args), args.models)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score one day and deliver its list of customers."""
-    run_scoring(Tables(spark, args.tables), _model(spark, args), args.out, args.day)
+    tables, day = _tables(spark, args), args.day or yesterday()
+    if args.files:
+        tables = tables.with_deliveries(args.files, SCORING_FEEDS, DayRange.single(day))
+    run_scoring(tables, _model(spark, args), args.out, day)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Deliver the lists that a range of days still lacks."""
-    run_backfill(Tables(spark, args.tables), _model(spark, args), args.out, _days(args))
+    run_backfill(_tables(spark, args), _model(spark, args), args.out, _days(args))
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Build a risk table from a range of days, train and score, resuming where a run stopped."""
-    run_retraining(Tables(spark, args.tables), _days(args), args.out, args.day)
+    run_retraining(_tables(spark, args), _days(args), args.out, args.day)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -101,12 +109,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 # Each command's function, its required options and its optional ones.
 _COMMANDS = {
-    "risk-table": (_risk_table, ["tables", "first-day", "last-day", "out"], ["features", "sample-size"]),
-    "train": (_train, ["tables", "risk-table", "models"], []),
-    "recalibrate": (_recalibrate, ["tables", "models"], []),
-    "score": (_score, ["tables", "out"], ["models", "day"]),
-    "backfill": (_backfill, ["tables", "first-day", "last-day", "out"], ["models"]),
-    "retrain": (_retrain, ["tables", "first-day", "last-day", "out"], ["day"]),
+    "risk-table": (_risk_table, ["tables", "first-day", "last-day", "out"], ["warehouse", "features", "sample-size"]),
+    "train": (_train, ["tables", "risk-table", "models"], ["warehouse", "files", "first-day", "last-day"]),
+    "recalibrate": (_recalibrate, ["tables", "models"], ["warehouse"]),
+    "score": (_score, ["tables", "out"], ["warehouse", "files", "models", "day"]),
+    "backfill": (_backfill, ["tables", "first-day", "last-day", "out"], ["warehouse", "models"]),
+    "retrain": (_retrain, ["tables", "first-day", "last-day", "out"], ["warehouse", "day"]),
     "load": (_load, ["files", "feed", "out"], ["day"]),
     "links": (_links, ["events-table", "first-day", "last-day", "out"], []),
     "query": (_query, ["name", "tables"], ["out", "result", "day", "first-day", "last-day"]),
@@ -129,6 +137,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(f"ringfence {args.command}"), args)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    in_catalog = (entry.split("=", 1) for entry in args.warehouse or [])
+    return Tables(spark, args.tables, {name: read_sql_source(spark, table) for name, table in in_catalog})
+
+
 def _days(args: Namespace) -> DayRange:
     if not (args.first_day and args.last_day):
         raise SystemExit("give both --first-day and --last-day")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringfence.functions.keys import digest_fraction
 from ringfence.model import Calibration
 from ringfence.operators.ranking import running_total, with_sort_range
 from ringfence.scratch import materialize
@@ -20,11 +21,13 @@ def weighted_purity(positives: Column, negatives: Column, settings: ClusterSetti
     return F.try_divide(positives, positives + settings.negative_weight * negatives)
 
 
-def purity_by_cluster(held_out: DataFrame, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
+def purity_by_cluster(
+    held_out: DataFrame, settings: ClusterSettings = ClusterSettings(), by: Sequence[str] = ()
+) -> DataFrame:
     """Per cluster with rows: ``positives``, ``negatives``, ``purity``, ``is_risky`` and ``max_distance``."""
     positives, negatives = F.count_if(F.col("tag") == 1), F.count_if(F.col("tag") == 0)
     purity = weighted_purity(positives, negatives, settings)
-    return held_out.groupBy("cluster_id").agg(
+    return held_out.groupBy(*by, "cluster_id").agg(
         positives.alias("positives"),
         negatives.alias("negatives"),
         purity.alias("purity"),
@@ -54,6 +57,34 @@ def confusion(purity: DataFrame) -> DataFrame:
     )
 
 
+def cross_validate(held_out: DataFrame, folds: int = 4, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
+    """Per fold of session-days: what the clusters and the limit chosen on the other folds flag in it.
+
+    :func:`confusion` counts the very rows that chose the clusters, so it flatters them; this does not.
+    """
+    own_fold = (digest_fraction(F.md5("session_key")) * folds).cast("int")
+    rows = materialize(held_out.select("tag", "cluster_id", "distance", own_fold.alias("fold")))
+    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
+    risky = purity_by_cluster(rows.withColumn("fold", other_folds), settings, by=["fold"]).where("is_risky")
+    # There is one row per fold and cluster.
+    limits = risky.select("fold", "cluster_id", F.max("max_distance").over(Window.partitionBy("fold")).alias("limit"))
+
+    flagged, is_positive = F.col("distance") <= F.col("limit"), F.col("tag") == 1
+    caught, false_alarms = F.count_if(flagged & is_positive), F.count_if(flagged & ~is_positive)
+    return (
+        rows.join(F.broadcast(limits), ["fold", "cluster_id"], "left")
+        .groupBy("fold")
+        .agg(
+            F.count_if(is_positive).alias("positives"),
+            F.count_if(~is_positive).alias("negatives"),
+            caught.alias("caught"),
+            false_alarms.alias("false_alarms"),
+            weighted_purity(caught, false_alarms, settings).alias("weighted_precision"),
+            F.try_divide(caught, F.count_if(is_positive)).alias("recall"),
+        )
+    )
+
+
 def threshold_sweep(
     purity: DataFrame, percentages: Sequence[int] = SWEEP_PERCENTAGES, settings: ClusterSettings = ClusterSettings()
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.matrices import to_matrix
+from ringfence.operators.skew import spread_width
 
 MIN_SHARD_ROWS = 1_000
 MAX_SHARD_ROWS = 32_000
@@ -72,7 +73,7 @@ def sharded(rows: DataFrame, vector: Column) -> Iterator[Shards]:
     packed = (
         rows.withColumns({"shard": F.pmod("row_id", F.lit(count)).cast("int"), "vector": vector})
         .select("shard", "row_id", "vector")
-        .repartitionById(count, "shard")
+        .repartitionById(min(count, spread_width(rows.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(_pack, _SHARD_SCHEMA)
         .persist()

@@ -18,7 +18,7 @@ from ringfence.scratch import materialize
 HOT_KEY_ROWS = 4_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 200_000
-COPIES_PER_PIECE = 500
+MIN_COPIES_PER_PIECE = 100
 _PROBE_FRACTION = 0.005
 
 
@@ -109,7 +109,8 @@ def repeat_rows(df: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame:
 
     Large counts are cut into pieces and shuffled first, so no task expands a hot row alone.
     """
-    first = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_PIECE)))
-    last = F.least(F.col("_first") + COPIES_PER_PIECE, F.col(copies)) - 1
+    piece_size = F.greatest(F.ceil(F.sqrt(copies)), F.lit(MIN_COPIES_PER_PIECE))
+    first = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, piece_size))
+    last = F.least(F.col("_first") + piece_size, F.col(copies)) - 1
     pieces = df.withColumn("_first", first).repartition(*keys, "_first")
     return pieces.withColumn("copy", F.explode(F.sequence("_first", last))).drop("_first", copies)

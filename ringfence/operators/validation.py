@@ -1,19 +1,42 @@
-"""Defects in the feature feeds and the tags."""
+"""Checks of the input tables: their size, and the defects in the feature feeds and the tags."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.keys import fingerprint
+from ringfence.functions.keys import fingerprint, to_day
 from ringfence.functions.numbers import finite, inspect_vector
 from ringfence.operators.assembly import tag_counts
 from ringfence.operators.filters import has_day
 from ringfence.settings import NUMERIC_LAYOUT, NumericLayout
 
 
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: its rows, distinct sessions and customers, and first and last day; null for what it lacks."""
+
+    def profile(name: str, table: DataFrame) -> DataFrame:
+        def distinct(*spellings: str) -> Column:
+            present = [column for column in spellings if column in table.columns]
+            return F.count_distinct(present[0]) if present else F.lit(None).cast("bigint")
+
+        times = [F.to_date(column) for column, kind in table.dtypes if kind in ("date", "timestamp_ntz")]
+        day = to_day(F.col("event_time")) if "event_time" in table.columns else F.coalesce(*times, F.lit(None).cast("date"))
+        return table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            distinct("sessionid").alias("sessions"),
+            distinct("customerid", "customer_id").alias("customers"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+        )
+
+    return reduce(DataFrame.union, (profile(name, table) for name, table in tables.items()))
+
+
 def numeric_defects(numeric: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT) -> DataFrame:
     """:func:`count_defects`, plus rows with a malformed vector or a measurement that is not finite."""
     present = F.col(layout.vector) != ""

@@ -16,7 +16,7 @@ from ringfence.operators.validation import count_defects, numeric_defects, tag_d
 from ringfence.session import run_concurrently
 from ringfence.settings import NUMERIC_LAYOUT, DayRange
 from ringfence.sources.day_tables import replace_days
-from ringfence.sources.deliveries import Delivery, Feed, classify_lines, parse_delivery
+from ringfence.sources.deliveries import Feed, classify_lines, read_dated_feed
 from ringfence.sources.schemas import SCHEMAS
 from ringfence.sources.tables import Tables
 from ringfence.sources.warehouse import JdbcSource, read_sql_source
@@ -29,7 +29,7 @@ _FEED_CHECKS = {"numeric_feed": numeric_defects, "category_feed": count_defects,
 def load_delivery(spark: SparkSession, root: str, feed: Feed, day: date, folder: str) -> DataFrame:
     """Replace ``day`` in the table at ``folder`` by the typed rows of that day's files, and return them."""
     days = DayRange.single(day)
-    rows = parse_delivery(Delivery.from_files(spark, root, feed, days), feed)
+    rows = read_dated_feed(spark, root, feed, days)
     vector = NUMERIC_LAYOUT.vector
     if vector in rows.columns:
         rows = rows.withColumn(vector, parse_vector(F.col(vector), NUMERIC_LAYOUT.vector_width))
@@ -40,13 +40,14 @@ def load_delivery(spark: SparkSession, root: str, feed: Feed, day: date, folder:
 def audit_deliveries(feed_lines: DataFrame, quarantine_folder: str) -> DataFrame:
     """Count each archived file's lines by kind; the counts are null for a file without a usable header.
 
-    Broken and over-long lines, and all lines of unusable files, replace the quarantine with their reason.
+    Broken and over-long lines, and all lines of unusable files, go to ``<quarantine_folder>/rejected_lines``
+    with their reason.
     """
     lines = classify_lines(feed_lines)
     kind, header_ok = F.col("kind"), F.col("header_ok")
     rejected = lines.select("file_path", "line_no", "line_text", F.coalesce(kind, F.lit("unusable_header")).alias("reason"))
     rejected = rejected.where(F.col("reason").isin("broken", "long", "unusable_header"))
-    rejected.write.mode("overwrite").parquet(quarantine_folder)
+    rejected.write.mode("overwrite").parquet(f"{quarantine_folder}/rejected_lines")
 
     by_kind = lines.groupBy("file_path", "header_ok", "kind").agg(F.count_if(F.col("line_no") != 1).alias("lines"))
     totals = {name: F.sum(F.when(kind == name, F.col("lines")).otherwise(0)) for name in LINE_KINDS}
@@ -59,14 +60,14 @@ def audit_deliveries(feed_lines: DataFrame, quarantine_folder: str) -> DataFrame
 def check_feeds(tables: Tables, quarantine_folder: str) -> DataFrame:
     """Count each kind of defect in the two feature feeds and the tags.
 
-    Rows that belong to no session-day replace ``<quarantine_folder>/<feed>``, with their reason.
+    Rows that belong to no session-day go to ``<quarantine_folder>/keyless_<feed>`` with their reason.
     """
     for name in _FEED_CHECKS:
         require_columns(tables[name], SCHEMAS[name], name)
 
     def check(name: str) -> DataFrame:
         keyless = tables[name].withColumn("reason", key_problem()).where(F.isnotnull("reason"))
-        keyless.write.mode("overwrite").parquet(f"{quarantine_folder}/{name}")
+        keyless.write.mode("overwrite").parquet(f"{quarantine_folder}/keyless_{name}")
         return _FEED_CHECKS[name](tables[name]).select(F.lit(name).alias("feed"), "*")
 
     return reduce(DataFrame.union, run_concurrently(tables.spark, check, _FEED_CHECKS))

@@ -45,7 +45,7 @@ def run_risk_table(
     leak the training labels.
     """
     counted = count_window(tables, window, features, sample_size)
-    write_value_stats(value_statistics(counted), f"{folder}/value_stats")
+    write_value_stats(value_statistics(counted), folder)
     table = risk_table(counted, rules)
     write_risk_table(table, folder)
     write_json(tables.spark, f"{folder}/report.json", {"window": asdict(window), **asdict(counted.profile)})

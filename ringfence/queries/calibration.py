@@ -10,6 +10,7 @@ from ringfence.functions.constants import small_table
 from ringfence.operators.calibration import (
     compare_radius_and_limit,
     confusion,
+    cross_validate,
     purity_by_cluster,
     radius_by_cluster,
     threshold_sweep,
@@ -41,6 +42,12 @@ def confusion_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return confusion(cluster_purity(spark, sf_dir))
 
 
+def cross_validate_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The precision and recall to expect from a calibration, measured on rows that had no part in it."""
+    tables = Tables(spark, sf_dir)
+    return cross_validate(held_out_scores(tables, tables.current_model()))
+
+
 def purity_threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The precision, recall and distance limit that each of five purity thresholds would give."""
     return threshold_sweep(cluster_purity(spark, sf_dir))

@@ -3,7 +3,9 @@
 from ringfence.queries.shared_sql import RUN_DAY, SCORED, TAGGED
 
 _CLUSTERS = f"""{SCORED}, {TAGGED},
-held_out_rows AS (SELECT tag, cluster_id, distance FROM tagged JOIN scores USING (session_key) WHERE held_out),
+held_out_rows AS (
+    SELECT session_key, tag, cluster_id, distance FROM tagged JOIN scores USING (session_key) WHERE held_out
+),
 clusters AS (
     SELECT cluster_id, count(*) FILTER (tag = 1) AS positives, count(*) FILTER (tag = 0) AS negatives,
         positives / (positives + 6 * negatives) AS purity, positives > 594 * negatives AS is_risky,
@@ -31,6 +33,23 @@ FROM held_out_rows JOIN clusters USING (cluster_id)
 GROUP BY tag
 """
 
+CROSS_VALIDATE_CLUSTERS = f"""
+WITH RECURSIVE {_CLUSTERS},
+folded AS (SELECT *, ('0x' || left(md5(session_key), 1))::INT // 4 AS fold FROM held_out_rows),
+chosen AS (
+    SELECT tested AS fold, cluster_id, max(max(distance)) OVER (PARTITION BY tested) AS distance_limit
+    FROM folded JOIN range(4) folds(tested) ON fold <> tested
+    GROUP BY tested, cluster_id
+    HAVING sum(tag) > 594 * sum(1 - tag)
+)
+SELECT folded.fold, count(*) FILTER (tag = 1) AS positives, count(*) FILTER (tag = 0) AS negatives,
+    count(*) FILTER (tag = 1 AND distance <= distance_limit) AS caught,
+    count(*) FILTER (tag = 0 AND distance <= distance_limit) AS false_alarms,
+    caught / nullif(caught + 6 * false_alarms, 0) AS weighted_precision, caught / nullif(positives, 0) AS recall
+FROM folded LEFT JOIN chosen USING (fold, cluster_id)
+GROUP BY folded.fold
+"""
+
 PURITY_THRESHOLD_SWEEP = f"""
 WITH RECURSIVE {_CLUSTERS},
 selections AS (

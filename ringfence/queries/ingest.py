@@ -7,11 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringfence.operators.validation import profile_tables
 from ringfence.plans.ingest import audit_deliveries, check_feeds, extract_links, load_delivery
 from ringfence.queries.defaults import LAST_TAGGED_DAY, RUN_DAY
 from ringfence.scratch import scratch_folder
 from ringfence.settings import NUMERIC_LAYOUT, DayRange
 from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, TAG_FILES, Feed, restore_files
+from ringfence.sources.schemas import SCHEMAS
 from ringfence.sources.tables import Tables
 
 
@@ -49,6 +51,12 @@ def validate_feeds(spark: SparkSession, sf_dir: str, *, folder: str | None = Non
     return check_feeds(Tables(spark, sf_dir), folder)
 
 
+def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, sessions, customers and days in each table of events or reports, to see what has arrived."""
+    tables = Tables(spark, sf_dir)
+    return profile_tables({name: tables[name] for name in SCHEMAS if name not in ("feed_lines", "model_store")})
+
+
 def extract_session_links(
     spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None
 ) -> DataFrame:

@@ -85,6 +85,25 @@ VALIDATE_FEEDS = "\nUNION ALL\n".join(
     }.items()
 )
 
+_PROFILED_COLUMNS = {
+    "signup_events": ("count(DISTINCT sessionid)", "count(DISTINCT customerid)", "event_ts::DATE"),
+    "numeric_feed": ("count(DISTINCT sessionid)", "NULL", EVENT_DAY),
+    "category_feed": ("count(DISTINCT sessionid)", "NULL", EVENT_DAY),
+    "training_tags": ("count(DISTINCT sessionid)", "NULL", EVENT_DAY),
+    "customer_status": ("NULL", "count(DISTINCT customer_id)", "NULL::DATE"),
+    "customer_reports": ("NULL", "count(DISTINCT customer_id)", "report_date"),
+    "session_reports": ("count(DISTINCT sessionid)", "NULL", "report_ts::DATE"),
+    "detections": ("NULL", "count(DISTINCT customerid)", "detection_date"),
+    "risk_alerts": ("NULL", "count(DISTINCT customer_id)", "alert_date"),
+    "enforcements": ("NULL", "count(DISTINCT customerid)", "last_updated::DATE"),
+}
+
+TABLE_PROFILE = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS n_rows, {sessions} AS sessions, {customers} AS customers,
+    min({day}) AS first_day, max({day}) AS last_day FROM {table}"""
+    for table, (sessions, customers, day) in _PROFILED_COLUMNS.items()
+)
+
 EXTRACT_SESSION_LINKS = f"""
 WITH {LINKS} SELECT session_key, sessionid, customerid FROM links WHERE run_date = {RUN_DAY}
 """

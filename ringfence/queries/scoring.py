@@ -15,14 +15,15 @@ from ringfence.operators.actions import (
     mark_actioned,
     stage_counts,
 )
-from ringfence.operators.assembly import FeatureFeeds
+from ringfence.operators.assembly import FeatureFeeds, scoring_set
+from ringfence.operators.reasons import flag_reasons
 from ringfence.operators.scoring import in_risky_cluster, score_sessions, session_embeddings
 from ringfence.plans.late_data import merge_actions, rescore_touched, store_on_time_scores
 from ringfence.plans.scoring import run_backfill, run_scoring
 from ringfence.queries.defaults import RUN_DAY, SCORED_DAYS
 from ringfence.scratch import materialize, scratch_folder
 from ringfence.settings import DayRange
-from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, Delivery, parse_delivery
+from ringfence.sources.deliveries import SCORING_FEEDS, Delivery, parse_delivery, restore_files
 from ringfence.sources.stores import action_ledger, scores_table
 from ringfence.sources.tables import Tables
 
@@ -46,6 +47,13 @@ def flag_sessions(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> D
     return _scored_day(Tables(spark, sf_dir), day).where("flagged").select(*_ASSIGNMENT)
 
 
+def explain_flags(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
+    """For each of the day's flagged sessions, the three inputs that do most to hold it in its cluster."""
+    tables = Tables(spark, sf_dir)
+    model = tables.current_model()
+    return flag_reasons(materialize(scoring_set(tables.feature_feeds(DayRange.single(day)), model.manifest)), model)
+
+
 def resolve_customers(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
     """The customers of the day's flagged sessions, with the score that is the evidence against them."""
     tables = Tables(spark, sf_dir)
@@ -77,6 +85,18 @@ def score_day(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder:
     return run_scoring(tables, tables.current_model(), folder, day).select("customerid")
 
 
+def score_delivered_files(
+    spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None
+) -> DataFrame:
+    """Run the scoring job straight from the day's archived CSV files instead of from the feed tables."""
+    folder = folder or scratch_folder(spark, "scoring")
+    tables = Tables(spark, sf_dir)
+    for feed in SCORING_FEEDS:
+        restore_files(tables["feed_lines"], feed, day, f"{folder}/files")
+    delivered = tables.with_deliveries(f"{folder}/files", SCORING_FEEDS, DayRange.single(day))
+    return run_scoring(delivered, tables.current_model(), folder, day).select("customerid")
+
+
 def backfill_action_lists(
     spark: SparkSession, sf_dir: str, *, days: DayRange = SCORED_DAYS, folder: str | None = None
 ) -> DataFrame:
@@ -91,13 +111,10 @@ def rescore_late_rows(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY,
     folder = folder or scratch_folder(spark, "scores")
     tables = Tables(spark, sf_dir)
     model, on_time = tables.current_model(), tables.feature_feeds(DayRange.single(day))
-    numeric, categories = (
-        parse_delivery(Delivery.from_archive(tables["feed_lines"], feed, day), feed)
-        for feed in (NUMERIC_FILES, CATEGORY_FILES)
-    )
+    late = (parse_delivery(Delivery.from_archive(tables["feed_lines"], feed, day), feed) for feed in SCORING_FEEDS)
     scores = scores_table(spark, folder)
     store_on_time_scores(scores, on_time, model)
-    rescore_touched(scores, on_time, FeatureFeeds(numeric, categories), model)
+    rescore_touched(scores, on_time, FeatureFeeds(*late), model)
     return scores.read().drop("session_date")
 
 

@@ -40,6 +40,11 @@ WITH RECURSIVE {CANDIDATES}
 SELECT customerid FROM candidates WHERE run_date = {RUN_DAY} AND detection_date IS NULL
 """
 
+SCORE_DELIVERED_FILES = f"""
+WITH {SPLIT_LINES}, numeric_feed AS ({late_numeric_rows("2023-04-09")}), category_feed AS ({LATE_CATEGORY_ROWS})
+FROM ({SCORE_DAY})
+"""
+
 BACKFILL_ACTION_LISTS = f"""
 WITH RECURSIVE {CANDIDATES}
 SELECT run_date, customerid FROM candidates

@@ -15,6 +15,7 @@ from ringfence.sources.files import IncompleteOutputError, is_complete, mark_com
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -22,16 +23,15 @@ _DIALECT = {
 
 
 def write_value_stats(statistics: DataFrame, folder: str) -> None:
-    """Replace ``folder`` by the statistics, in one subfolder per feature."""
-    statistics.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT).partitionBy(
-        "feature"
-    ).csv(folder)
+    """Write the statistics to ``<folder>/value_stats``, one subfolder per feature, in place of earlier ones."""
+    writer = statistics.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT)
+    writer.partitionBy("feature").csv(f"{folder}/value_stats")
 
 
 def read_value_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Read the statistics back. A category is always text, also if it is empty or looks like a null."""
     reader = spark.read.schema(STATISTICS_SCHEMA).options(multiLine=True, **_DIALECT)
-    statistics = reader.csv(folder).fillna("", ["category"])
+    statistics = reader.csv(f"{folder}/value_stats").fillna("", ["category"])
     return statistics.select("feature", *statistics.drop("feature").columns)
 
 

@@ -19,12 +19,13 @@ from ringfence.functions.keys import ISO_DAY, ISO_DAY_LENGTH
 from ringfence.functions.numbers import to_number
 from ringfence.operators.columns import expand_array
 from ringfence.operators.filters import key_rows
-from ringfence.operators.skew import broadcast_or_salted_join
+from ringfence.operators.skew import broadcast_or_salted_join, spread_width
 from ringfence.settings import DayRange
 from ringfence.sources.files import exists
 from ringfence.sources.schemas import FEED_KEYS, SCHEMAS
 
-LINES_PER_RESTORED_FILE = 10_000
+MIN_RESTORED_LINES, MAX_RESTORED_LINES = 2_000, 200_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,9 @@ NUMERIC_FILES = Feed("num_feat_daily_", "numeric_feed")
 CATEGORY_FILES = Feed("cat_feat_daily_", "category_feed")
 TAG_FILES = Feed("training_tags_", "training_tags")
 
+SCORING_FEEDS = (NUMERIC_FILES, CATEGORY_FILES)
+TRAINING_FEEDS = (Feed("num_feat_training_", "numeric_feed"), Feed("cat_feat_training_", "category_feed"), TAG_FILES)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -121,6 +125,11 @@ def parse_delivery(delivery: Delivery, feed: Feed) -> DataFrame:
     return key_rows(cast_features(rows, schema))
 
 
+def read_dated_feed(spark: SparkSession, root: str, feed: Feed, days: DayRange) -> DataFrame:
+    """The rows of the files that were delivered below ``root`` for ``days``; see :func:`parse_delivery`."""
+    return parse_delivery(Delivery.from_files(spark, root, feed, days), feed)
+
+
 def cast_features(rows: DataFrame, schema: dict[str, str]) -> DataFrame:
     """Give text columns their declared types. Text that is no number of that type becomes null."""
 
@@ -137,12 +146,16 @@ def restore_files(feed_lines: DataFrame, feed: Feed, day: date, root: str) -> No
     A long file becomes several that each start with its header, so that no task writes it alone.
     """
     delivery = Delivery.from_archive(feed_lines, feed, day)
-    records = delivery.records.withColumn("piece", F.floor(F.col("line_no") / LINES_PER_RESTORED_FILE))
+    even_share = delivery.records.count() // spread_width(feed_lines.sparkSession)
+    piece_lines = min(max(even_share, MIN_RESTORED_LINES), MAX_RESTORED_LINES)
+    records = delivery.records.withColumn("piece", F.floor(F.col("line_no") / piece_lines))
+    # Readers drop one byte order mark from a file's start, so one that was archived as text is doubled.
+    header = F.regexp_replace(F.coalesce("line_text", F.lit("")), f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
     headers = (
         records.select("file_path", "piece")
         .distinct()
         .join(delivery.headers.drop("line_no"), "file_path", "left")
-        .fillna("", ["line_text"])
+        .withColumn("line_text", header)
     )
     folder = feed.folder_name(day)
     name = F.concat_ws(".", F.url_encode(F.substr("file_path", F.lit(len(folder) + 2))), "piece")

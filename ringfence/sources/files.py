@@ -72,10 +72,3 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` was marked by :func:`mark_complete`."""
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
-
-
-def complete_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """The numbers of the complete subfolders ``<name>=<number>``, ascending."""
-    parts = (child.partition("=") for child in child_names(spark, folder))
-    numbers = [int(number) for prefix, _, number in parts if prefix == name]
-    return sorted(number for number in numbers if is_complete(spark, f"{folder}/{name}={number}"))

@@ -1,18 +1,20 @@
 """Upserts on plain Parquet.
 
 Rewriting a table for every batch of changes would cost as much as the table. Instead each upsert writes
-only its changed rows, to a numbered folder, and reading takes the newest row of each key::
+only its changed rows, to the next numbered folder, and reading takes the newest row of each key::
 
-    <folder>/revision=0/   the first rows
-    <folder>/revision=1/   rows that were added or changed later
-    <folder>/snapshot=1/   optional: the table as of revision 1, written by ``compact``
+    <folder>/revision=0/    the first rows
+    <folder>/revision=1/    rows that were added or changed later
+    <folder>/folded=0-15/   the newest rows of sixteen revisions, read in their place
 
-A folder counts only once it is marked complete and is never touched again, so a job can stop anywhere.
-There must be one writer at a time.
+Sixteen folds are folded again in turn, so a stream that runs for months still reads few folders. A folder
+counts only once it is marked complete and is never touched again, so a job can stop anywhere. There must
+be one writer at a time.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -23,7 +25,9 @@ from pyspark.sql.types import StructType
 from ringfence.functions.constants import small_table
 from ringfence.operators.ranking import top_per_group
 from ringfence.operators.skew import MAX_BROADCAST_ROWS
-from ringfence.sources.files import complete_numbers, exists, is_complete, mark_complete
+from ringfence.sources.files import exists, is_complete, mark_complete
+
+FOLD_SIZE = 16
 
 
 class KeyedTable:
@@ -39,74 +43,81 @@ class KeyedTable:
         self._partitions = [day_column] if day_column else []
         self.keys = [*self._partitions, *keys]
 
-    def revisions(self) -> list[int]:
-        """The complete revisions, ascending."""
-        return complete_numbers(self.spark, self.folder, "revision")
-
     def has_revision(self, revision: int) -> bool:
         """Whether ``revision`` is complete."""
-        return is_complete(self.spark, self._revision_folder(revision))
+        return is_complete(self.spark, self._folder_of(revision, revision + 1))
+
+    def next_revision(self) -> int:
+        """The number of complete revisions. They have no gaps, so it is found without listing them."""
+        bound = 1
+        while self.has_revision(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, bound - 1, key=lambda at: not self.has_revision(at))
 
     def upsert(
         self, rows: DataFrame, revision: int | None = None, attachments: Mapping[str, DataFrame] | None = None
     ) -> None:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys.
 
-        Columns bind by name, and one that ``rows`` lacks is null.
-        A stream passes its batch number as ``revision``, so that a replayed batch changes nothing.
-        ``attachments`` are side tables that become visible together with the rows.
+        Columns bind by name, and one that ``rows`` lacks is null. A stream passes its batch number as
+        ``revision``, so that a replayed batch changes nothing. ``attachments`` are side tables that become
+        visible together with the rows.
         """
-        if revision is None:
-            revision = max(self.revisions(), default=-1) + 1
-        if not self.has_revision(revision):
-            self._write(rows, self._revision_folder(revision), attachments or {})
+        due = self.next_revision()
+        if revision is not None and revision < due:
+            return
+        if revision is not None and revision > due:
+            raise ValueError(f"{self.folder} lacks revision {due}, so it cannot take revision {revision}")
+        end = due + 1
+        self._write(rows, self._folder_of(due, end), attachments or {})
+        if (start := _fold_start(end)) < due:
+            self._write(self._newest_rows(start, end), self._folder_of(start, end), {})
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the files."""
-        folders = self._live_folders()
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        oldest = self._scan(folders[0])
-        if len(folders) == 1:
-            return oldest
-        later = (self._scan(folder).withColumn("_order", F.lit(order)) for order, folder in enumerate(folders[1:]))
-        changes = reduce(DataFrame.union, later)
-        newest = top_per_group(changes, self.keys, [F.desc("_order")], 1, "_rank")
-        unchanged = oldest.join(changes.select(*self.keys), self.keys, "anti")
-        return unchanged.select(*self.columns).union(newest.select(*self.columns))
+        end = self.next_revision()
+        return self._newest_rows(0, end) if end else small_table(self.spark, [], self.schema)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the key columns it has. Only its days are read."""
-        if not self.revisions():
-            return self.read()
+        rows = self.read()
+        if not self.has_revision(0):
+            return rows
         n_keys, *day_sets = wanted.agg(F.count("*"), *map(F.collect_set, self._partitions)).first()
-        rows, keys = self.read(), wanted.select(*(key for key in self.keys if key in wanted.columns))
         for column, days in zip(self._partitions, day_sets):
-            rows = rows.where(F.col(column).isin(days))
+            rows = rows.where(F.col(column).isin([F.lit(day.isoformat()).cast("date") for day in days]))
+        keys = wanted.select(*(key for key in self.keys if key in wanted.columns))
         strategy = "broadcast" if n_keys <= MAX_BROADCAST_ROWS else "merge"
         return rows.join(keys.hint(strategy), keys.columns, "semi").select(*self.columns)
 
     def attached(self, name: str, schema: str) -> DataFrame:
         """The rows of the side table ``name`` over all revisions."""
-        folders = (f"{self._revision_folder(revision)}/_attached/{name}" for revision in self.revisions())
+        folders = (f"{self._folder_of(at, at + 1)}/_attached/{name}" for at in range(self.next_revision()))
         present = [folder for folder in folders if exists(self.spark, folder)]
         return self.spark.read.schema(schema).parquet(*present) if present else small_table(self.spark, [], schema)
 
-    def compact(self) -> None:
-        """Fold all revisions into one snapshot, so that reads no longer open them. Nothing is removed."""
-        if len(self._live_folders()) > 1:
-            self._write(self.read(), f"{self.folder}/snapshot={self.revisions()[-1]}", {})
-
-    def _revision_folder(self, revision: int) -> str:
-        return f"{self.folder}/revision={revision}"
-
-    def _live_folders(self) -> list[str]:
-        snapshots = complete_numbers(self.spark, self.folder, "snapshot")[-1:]
-        later = [revision for revision in self.revisions() if not snapshots or revision > snapshots[0]]
-        return [f"{self.folder}/snapshot={number}" for number in snapshots] + list(map(self._revision_folder, later))
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder).select(*self.columns)
+    def _folder_of(self, start: int, end: int) -> str:
+        return f"{self.folder}/revision={start}" if end - start == 1 else f"{self.folder}/folded={start}-{end - 1}"
+
+    def _newest_rows(self, start: int, end: int) -> DataFrame:
+        """Each key's newest row among the revisions from ``start`` up to ``end``."""
+        parts = []
+        while end > start:
+            first = _fold_start(end)
+            if not is_complete(self.spark, self._folder_of(first, end)):
+                first = end - 1
+            part = self.spark.read.schema(self.schema).parquet(self._folder_of(first, end))
+            parts.append(part.select(*self.columns, F.lit(first).alias("_revision")))
+            end = first
+
+        *later, oldest = parts
+        if not later:
+            return oldest.select(*self.columns)
+        # The oldest part is by far the largest, so it is only filtered, never ranked.
+        changes = reduce(DataFrame.union, later)
+        unchanged = oldest.join(changes.select(*self.keys), self.keys, "anti")
+        changed = top_per_group(changes, self.keys, [F.desc("_revision")], 1, "_rank") if later[1:] else changes
+        return unchanged.select(*self.columns).union(changed.select(*self.columns))
 
     def _write(self, rows: DataFrame, folder: str, attachments: Mapping[str, DataFrame]) -> None:
         writer = rows.to(StructType.fromDDL(self.schema)).write.option("partitionOverwriteMode", "static")
@@ -114,3 +125,11 @@ class KeyedTable:
         for name, attachment in attachments.items():
             attachment.write.parquet(f"{folder}/_attached/{name}")
         mark_complete(self.spark, folder)
+
+
+def _fold_start(end: int) -> int:
+    """Where the widest run of revisions starts that is due to be folded once there are ``end`` of them."""
+    span = 1
+    while end % (span * FOLD_SIZE) == 0:
+        span *= FOLD_SIZE
+    return end - span

@@ -12,7 +12,7 @@ from ringfence.functions.constants import small_table
 from ringfence.model import Calibration, Layer, Manifest, Model, Scaler, flatten_rates, nest_rates
 from ringfence.sources.files import (
     IncompleteOutputError,
-    complete_numbers,
+    child_names,
     is_complete,
     mark_complete,
     read_json,
@@ -45,7 +45,9 @@ class ModelStore:
 
     def versions(self) -> list[int]:
         """The complete versions, ascending."""
-        return complete_numbers(self.spark, self.folder, "version")
+        names = (name.partition("=") for name in child_names(self.spark, self.folder))
+        numbers = sorted(int(number) for prefix, _, number in names if prefix == "version")
+        return [number for number in numbers if is_complete(self.spark, self._version_folder(number))]
 
     def next_version(self) -> int:
         """The number for a new version. A half-written one does not count and will be written over."""

@@ -1,44 +1,58 @@
-"""The input tables, stored as Parquet side by side in one folder."""
+"""The input tables of the jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringfence.model import Model
 from ringfence.operators.actions import union_action_feeds
 from ringfence.operators.assembly import FeatureFeeds
 from ringfence.operators.columns import normalize_columns, require_columns
 from ringfence.operators.labels import LabelFeeds
+from ringfence.scratch import materialize
 from ringfence.session import run_concurrently
+from ringfence.settings import DayRange
+from ringfence.sources.deliveries import Feed, read_dated_feed
 from ringfence.sources.files import is_folder
-from ringfence.sources.model_store import newest_model
+from ringfence.sources.model_store import MODEL_SCHEMA, newest_model
 from ringfence.sources.schemas import FEATURE_COLUMNS, SCHEMAS, as_ddl
-from ringfence.settings import DayRange
 
 FILES_PER_BATCH = 10_000
 
 
 class Tables:
-    """Reads ``<folder>/<name>.parquet``, a file or a folder of files, against its declared schema."""
+    """Reads ``<folder>/<name>.parquet``, a file or a folder of files, against its declared schema.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Tables that live elsewhere, such as in a warehouse, are passed in ``given`` and cast to that schema.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, given: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = spark
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
+        for name, table in (given or {}).items():
+            types = _checked_types(name, table).items()
+            self._opened[name] = table.select(*(F.col(column).cast(to).alias(column) for column, to in types))
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table ``name``. Undeclared columns are kept, so that further features can be used.
-
-        A declared schema alone would read an absent column as nulls, so the stored names are checked first.
-        """
+        """The table ``name``."""
         if name not in self._opened:
-            declared, path = SCHEMAS[name], self._path(name)
-            stored = normalize_columns(self.spark.read.parquet(path))
-            require_columns(stored, [column for column in declared if column not in FEATURE_COLUMNS], name)
-            types = {column: declared.get(column, stored_type) for column, stored_type in stored.dtypes}
-            self._opened[name] = self.spark.read.schema(as_ddl(types)).parquet(path)
+            # A declared schema alone would read an absent column as nulls, so the stored one is checked first.
+            types = _checked_types(name, self.spark.read.parquet(self._path(name)))
+            self._opened[name] = self.spark.read.schema(as_ddl(types)).parquet(self._path(name))
         return self._opened[name]
 
+    def with_deliveries(self, root: str, feeds: Iterable[Feed], days: DayRange) -> Tables:
+        """These tables with ``feeds`` taken straight from the CSV files below ``root``, parsed once."""
+
+        def parsed(feed: Feed) -> tuple[str, DataFrame]:
+            return feed.table, materialize(read_dated_feed(self.spark, root, feed, days).select(*SCHEMAS[feed.table]))
+
+        return Tables(self.spark, self.folder, self._opened | dict(run_concurrently(self.spark, parsed, feeds)))
+
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it."""
         path = self._path(name)
@@ -61,10 +75,17 @@ class Tables:
 
     def current_model(self) -> Model:
         """The model with the greatest version in the table ``model_store``."""
-        return newest_model(self.spark.read.schema(as_ddl(SCHEMAS["model_store"])).parquet(self._path("model_store")))
+        return newest_model(self.spark.read.schema(MODEL_SCHEMA).parquet(self._path("model_store")))
 
     def _several(self, *names: str) -> list[DataFrame]:
         return run_concurrently(self.spark, self.__getitem__, names)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def _checked_types(name: str, table: DataFrame) -> dict[str, str]:
+    """The table's columns with their declared types. Undeclared ones are kept, so further features can be used."""
+    declared, table = SCHEMAS[name], normalize_columns(table)
+    require_columns(table, [column for column in declared if column not in FEATURE_COLUMNS], name)
+    return {column: declared.get(column, stored_type) for column, stored_type in table.dtypes}

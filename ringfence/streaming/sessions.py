@@ -83,11 +83,13 @@ def _updated_modes(table: KeyedTable, features: Sequence[str], batch: DataFrame,
     sizes = arrivals.unionByName(stored, allowMissingColumns=True).groupBy("session_key", "session_date")
     large = materialize(sizes.agg(F.sum("n_rows").alias("n_rows")).where(F.col("n_rows") > HOT_KEY_ROWS))
     rows = batch.select("session_key", "categories").union(stored.select("session_key", F.explode("rows")))
+    counts = session_value_counts_table(table.spark, f"{table.folder}/large_sessions")
     if large.isEmpty():
+        # An empty revision keeps the counts in step with the batches.
+        counts.upsert(large, number)
         return expand_array(_small_modes(rows), "categories", features)
 
     marked = broadcast_or_salted_join(rows, large, "session_key", "left", ["categories"])
-    counts = session_value_counts_table(table.spark, f"{table.folder}/large_sessions")
     added = materialize(with_key_parts(count_session_values(marked.where(F.isnotnull("n_rows")))))
     totals = added.unionByName(counts.lookup(added), allowMissingColumns=True).groupBy(*counts.keys)
     counts.upsert(totals.agg(F.sum("counts").alias("counts")), number)

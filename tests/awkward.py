@@ -20,18 +20,18 @@ Rows = list[dict]
 
 ODD_TEXTS = [
     *["", " ", "NA", "null", "unseen", "7", "007", "a", "A", " a ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"'],
-    *["#note", "tab\tbed", "line\nbreak", "line\r\nend\r", "é", "é", "￮", "😀", "x" * 9000],
+    *["#note", "tab\tbed", "line\nbreak", "line\r\nend\r", "\u00e9", "e\u0301", "\uffee", "\U0001f600", "x" * 9000],
 ]
-SESSIONS = [None, "", " s1", "S1", "s1-2023-04-09", "s,\n😀", *["stuck"] * 12, *(f"s{number}" for number in range(40))]
+SESSIONS = [None, "", " s1", "S1", "s1-2023-04-09", "s,\n\U0001f600", *["stuck"] * 12, *(f"s{number}" for number in range(40))]
 CUSTOMER_NUMBERS = [None, 0, -5, 2**53, 2**53 + 1, *range(1, 45)]
 CUSTOMERS = [*["NULL", "0"] * 4, *ODD_TEXTS[:-1], *(number and str(number) for number in CUSTOMER_NUMBERS if number != 0)]
 EVENT_TIMES = [
-    *[None, "", "NaT", "2023-02-30", "2023-4-9", " 2023-04-09", "0000-01-01", "２０２３-04-09"],
+    *[None, "", "NaT", "2023-02-30", "2023-4-9", " 2023-04-09", "0000-01-01", "\uff12\uff10\uff12\uff13-04-09"],
     *["2023-04-09", "2023-04-09T23:59:59.999", "2023-04-09 junk", "2023-04-099", "2023-04-10 00:00:00"] * 2,
     *["2023-04-06 10:00:00", "2023-04-07"] * 5,
-    "2024-02-29",
+    *["2024-02-29", "0001-01-01 00:00:00", "1582-10-10", "9999-12-31"],
 ]
-BAD_TOKENS = ["", "nan", "inf", "-Infinity", "0,5", "1e999", "0x10", "1d", "1f", "\t1", "1 ", "٣", "1e", ".", "+"]
+BAD_TOKENS = ["", "nan", "inf", "-Infinity", "0,5", "1e999", "0x10", "1d", "1f", "\t1", "1\u2028", "\u0663", "1e", ".", "+"]
 GOOD_TOKENS = ["0", "0.25", "+.5", "1.", "-1.5", "25E-2", "007", "-0.0"]
 MEASUREMENTS = [None, math.nan, math.inf, -math.inf, -0.0, -3.0, 0.5, 1.0, 2.25, 4.0, 7.5]
 MOMENTS = [
@@ -57,7 +57,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
-def awkward_tables(seed: int = 1) -> dict[str, Rows]:
+def awkward_tables(seed: int = 15) -> dict[str, Rows]:
     """All input tables. Values are drawn from short lists, so ties, repeats and boundaries abound."""
     draw = random.Random(seed)
 
@@ -148,11 +148,12 @@ def _feed_lines(draw: random.Random, categories: Mapping[str, Sequence], vectors
         names = list(choices)
         files = {
             "plain.csv": (names, ",".join(names)),
-            "_reversed é.csv": (names[::-1], ",".join(f'"{name.upper()}"' for name in names[::-1])),
+            "_reversed \u00e9.csv": (names[::-1], ",".join(f'"{name.upper()}"' for name in names[::-1])),
             "nested/.partial=1.csv": (["note", *names[:5]], ",".join(["note", *names[:5]])),
             "no-key.csv": (names[1:], ",".join(names[1:])),
             "twice.csv": ([*names, "sessionid"], ",".join([*names, "SessionId"])),
             "broken-header.csv": (names, ",".join(names) + '"'),
+            "marked.csv": (names, "\ufeff" + ",".join(names)),
             "headless.csv": (names, None),
         }
         lines.append({"file_path": f"{folder}/header-only.csv", "line_no": 1, "line_text": ",".join(names)})

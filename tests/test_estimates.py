@@ -1,4 +1,4 @@
-"""Sketches and the neighbour search, against exact answers."""
+"""Sketches, the neighbour search and the reasons for flags, against answers worked out the slow way."""
 
 import math
 
@@ -7,9 +7,10 @@ import pytest
 
 from ringfence.operators import neighbours
 from ringfence.operators.neighbours import nearest_neighbours
-from ringfence.queries import monitoring
+from ringfence.queries import monitoring, scoring
 from ringfence.queries.shared_sql import EACH_CATEGORY, RUN_DAY, SCORED, keyed
-from tests.helpers import run_sql
+from ringfence.sources.tables import Tables
+from tests.helpers import DEFINITIONS, run_sql
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -67,6 +68,30 @@ def test_distance_quantiles_are_close_in_rank(spark, folder):
             assert low - 1e-9 <= estimate <= high + 1e-9
 
 
+def test_the_reasons_for_a_flag_are_the_inputs_that_move_it_most(spark, folder):
+    model = Tables(spark, folder).current_model()
+    sql = f"SELECT session_key, features FROM ({DEFINITIONS['assemble_scoring_set']}) WHERE session_key LIKE '%2023-04-09'"
+    inputs = dict(exact_rows(folder, sql))
+    typical = np.mean(list(inputs.values()), axis=0) if inputs else []
+
+    def distance(values, cluster):
+        values = (np.array(values) - model.scaler.lo) / model.scaler.span
+        for weights, bias in model.layers:
+            values = np.maximum(weights @ values + bias, 0)
+        return np.linalg.norm(values - model.centroids[cluster])
+
+    reasons, flagged = scoring.explain_flags(spark, folder).collect(), exact_rows(folder, DEFINITIONS["flag_sessions"])
+    assert len(reasons) == 3 * len(flagged)
+    for key, _, _, cluster, own_distance in flagged:
+        gains = {
+            feature: distance([*inputs[key][:at], typical[at], *inputs[key][at + 1 :]], cluster) - own_distance
+            for at, feature in enumerate(model.manifest.features)
+        }
+        found = sorted(row for row in reasons if row.session_key == key)
+        assert [row.distance_gain for row in found] == pytest.approx(sorted(gains.values())[:-4:-1], abs=1e-9)
+        assert [row.distance_gain for row in found] == pytest.approx([gains[row.feature] for row in found], abs=1e-9)
+
+
 def share_of_true_neighbours(found, queries, cases):
     """Checks the shape of a search result, and gives the share of it that an exact search would allow."""
     by_query = {key: sorted(row for row in found if row.session_key == key) for key in queries}

@@ -2,8 +2,10 @@
 
 import gzip
 import math
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +18,7 @@ from ringfence.plans.ingest import extract_links, load_delivery
 from ringfence.queries.ingest import audit_feed_files, validate_feeds
 from ringfence.scratch import checkpoint_folder
 from ringfence.settings import DayRange
+from ringfence.sources import keyed_table
 from ringfence.sources.day_tables import replace_days
 from ringfence.sources.deliveries import TAG_FILES
 from ringfence.sources.files import IncompleteOutputError
@@ -23,7 +26,7 @@ from ringfence.sources.keyed_table import KeyedTable
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.tables import Tables
 from ringfence.sources.warehouse import JdbcSource
-from tests.helpers import files_below, rows_of
+from tests.helpers import files_below, rows_of, stop_once_before_completing
 
 DAY_1, DAY_2, DAY_3 = (date(2023, 4, day) for day in (1, 2, 3))
 
@@ -49,7 +52,7 @@ def test_delivered_files_bind_by_header_also_when_split_or_compressed(spark, tmp
     folder = tmp_path / "files" / "training_tags_2023-04-01.csv"
     folder.mkdir(parents=True)
     (folder / "long.csv").write_text("sessionid,event_time,tag\n" + "".join(f"s{at},2023-04-01,1\n" for at in range(900)))
-    (folder / "windows.csv").write_bytes('﻿TAG,Event_Time,SessionId\r\n0,2023-04-01,"a,b"\r\n'.encode())
+    (folder / "windows.csv").write_bytes('\ufeffTAG,Event_Time,SessionId\r\n0,2023-04-01,"a,b"\r\n'.encode())
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b"event_time,sessionid\n2023-04-01,z\n2023-04-02,other day\n"))
     (folder / "empty.csv").write_text("")
 
@@ -64,7 +67,7 @@ def test_delivered_files_bind_by_header_also_when_split_or_compressed(spark, tmp
 
 def test_the_line_quarantine_holds_what_the_audit_counts(spark, sample_dir, tmp_path):
     files = audit_feed_files(spark, sample_dir, folder=str(tmp_path)).collect()
-    assert dict(spark.read.parquet(str(tmp_path)).groupBy("reason").count().collect()) == {
+    assert dict(spark.read.parquet(str(tmp_path / "rejected_lines")).groupBy("reason").count().collect()) == {
         "broken": sum(file.broken_lines for file in files if file.header_ok),
         "long": sum(file.long_lines for file in files if file.header_ok),
         "unusable_header": sum(file.data_lines + 1 for file in files if not file.header_ok),
@@ -74,7 +77,7 @@ def test_the_line_quarantine_holds_what_the_audit_counts(spark, sample_dir, tmp_
 def test_rows_without_a_key_are_quarantined_with_the_reason(spark, awkward_dir, tmp_path):
     defects = {(row.feed, row.problem): row.bad_rows for row in validate_feeds(spark, awkward_dir, folder=str(tmp_path)).collect()}
     for feed in ("numeric_feed", "category_feed", "training_tags"):
-        reasons = dict(spark.read.parquet(str(tmp_path / feed)).groupBy("reason").count().collect())
+        reasons = dict(spark.read.parquet(str(tmp_path / f"keyless_{feed}")).groupBy("reason").count().collect())
         assert reasons["no_sessionid"] == defects[feed, "no_sessionid"]
         assert defects[feed, "no_day"] - reasons["no_sessionid"] <= reasons["no_day"] <= defects[feed, "no_day"]
 
@@ -114,15 +117,26 @@ def upsert(table, rows, revision=None):
     table.upsert(table.spark.createDataFrame(rows, table.schema), revision)
 
 
-def test_the_newest_row_of_a_key_wins_before_and_after_compaction(table):
+def test_the_newest_row_of_a_key_wins(table):
+    upsert(table, [])
     upsert(table, [("c", DAY_2, 3)])
-    expected = [("a", DAY_1, 1), ("a", DAY_2, 2), ("b", DAY_2, 1), ("c", DAY_2, 3)]
-    assert rows_of(table.read()) == expected
-    table.compact()
-    assert rows_of(table.read()) == expected and all("snapshot=2" in path for path in table.read().inputFiles())
-    upsert(table, [("c", DAY_2, 4)])
-    wanted = table.spark.createDataFrame([("a", DAY_2), ("c", DAY_2), ("z", DAY_3)], "key string, day date")
-    assert rows_of(table.lookup(wanted)) == [("a", DAY_2, 2), ("c", DAY_2, 4)]
+    assert rows_of(table.read()) == [("a", DAY_1, 1), ("a", DAY_2, 2), ("b", DAY_2, 1), ("c", DAY_2, 3)]
+    wanted = table.spark.createDataFrame([("a", DAY_2), ("c", DAY_2), ("z", date.min)], "key string, day date")
+    assert rows_of(table.lookup(wanted)) == [("a", DAY_2, 2), ("c", DAY_2, 3)]
+    with pytest.raises(ValueError, match="lacks revision 4"):
+        upsert(table, [], revision=5)
+
+
+def test_folds_are_read_in_place_of_their_revisions_unless_one_was_interrupted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_SIZE", 2)
+    stop_once_before_completing(monkeypatch, keyed_table, "folded=4-5")
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for revision in range(7):
+        with suppress(InterruptedError):
+            upsert(table, [(revision, revision), (revision + 1, revision)])
+    assert rows_of(table.read()) == [*((key, key) for key in range(7)), (7, 6)]
+    read = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert read == {"folded=0-3", "revision=4", "revision=5", "revision=6"}
 
 
 def test_a_replayed_or_half_written_revision_changes_nothing(spark, table):
