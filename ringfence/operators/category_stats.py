@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringfence.functions.constants import small_table
-from ringfence.operators.columns import category_array, require_columns, unpivot_array
+from ringfence.operators.columns import category_array, feature_name, require_columns, unpivot_array
 from ringfence.operators.labels import EVENT_IDS
 from ringfence.operators.ranking import running_total, with_sort_range
 from ringfence.scratch import materialize
@@ -86,12 +86,14 @@ def count_categories(labelled: DataFrame, features: Sequence[str]) -> CategoryCo
 def _count(labelled: DataFrame, values: Column, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     return (
         unpivot_array(labelled, values, features, "category", keep=[*by, "tag"])
-        .groupBy(*by, "feature", "category")
+        .groupBy(*by, "feature_index", "category")
         .agg(
+            feature_name(features).alias("feature"),
             F.count("*").alias("counts"),
             F.count_if(F.col("tag") == 0).alias("good_counts"),
             F.count_if(F.col("tag") == 1).alias("bad_counts"),
         )
+        .select(*by, "feature", "category", "counts", "good_counts", "bad_counts")
     )
 
 

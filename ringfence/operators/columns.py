@@ -56,6 +56,11 @@ def expand_array(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
 def unpivot_array(
     df: DataFrame, values: Column | str, features: Sequence[str], value_name: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per element of ``values``, with the name of its ``feature`` and the columns in ``keep``."""
+    """One row per element of ``values``, with its ``feature_index``, ``feature`` and the columns in ``keep``."""
     elements = df.select(*keep, F.posexplode(values).alias("feature_index", value_name))
-    return elements.withColumn("feature", constant(features, "array<string>")[F.col("feature_index")])
+    return elements.withColumn("feature", feature_name(features))
+
+
+def feature_name(features: Sequence[str]) -> Column:
+    """The name at ``feature_index``. Grouping by the index and naming afterwards is the cheaper order."""
+    return constant(features, "array<string>")[F.col("feature_index")]

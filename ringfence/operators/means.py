@@ -8,12 +8,13 @@ session-day crosses the shuffle as one row per batch, and neither phase holds mo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringfence.functions.matrices import from_matrix, group_sums, pack_rows, to_matrix, unpack_rows
 from ringfence.functions.numbers import vector_matrix
@@ -65,10 +66,8 @@ def finish_means(
     the result, lets the join and the merge share one shuffle; passing a step spares the means a trip
     through the JVM.
     """
-    counted = {"n_rows": F.lit(None).cast("bigint")}
-    if with_counts:
-        counted["value_counts"] = F.lit(None).cast("array<bigint>")
-    output = step.output_schema(partials.drop("totals", *sources).withColumns(counted).schema)
+    counted = StructType.fromDDL("n_rows bigint, value_counts array<bigint>" if with_counts else "n_rows bigint")
+    output = step.output_schema(StructType([*partials.drop("totals", *sources).schema, *counted]))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, totals in _merge_sorted(batches):
@@ -81,22 +80,25 @@ def finish_means(
             results = step.columns(means, *(to_matrix(rows[source]) for source in sources))
             yield pa.record_batch(columns + results, output.names)
 
-    return partials.repartition("session_key").sortWithinPartitions("session_key").mapInArrow(finish, output)
+    # The window obliges Spark to keep a key's partials together. A repartition would not: Spark drops it
+    # as redundant after a join, and may then split that join's skewed partitions.
+    so_far = Window.partitionBy("session_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grouped = partials.withColumn("opens_key", F.count("*").over(so_far) == 1)
+    return grouped.mapInArrow(finish, output)
 
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """One row and its summed totals per key. A batch's last key waits, as the next batch may continue it."""
     open_row = open_totals = None
     for batch in batches:
-        keys = batch["session_key"].dictionary_encode()
-        groups = keys.indices.to_numpy()
-        totals = group_sums(unpack_rows(batch["totals"]), groups, len(keys.dictionary))
-        rows = batch.drop_columns("totals").take(np.flatnonzero(np.diff(groups, prepend=-1)))
-        if open_row is not None:
-            if open_row["session_key"][0] == rows["session_key"][0]:
-                totals[:1] += open_totals
-            else:
-                yield open_row, open_totals
+        opens_key = batch["opens_key"].to_numpy(zero_copy_only=False)
+        groups = np.cumsum(opens_key) - opens_key[0]
+        totals = group_sums(unpack_rows(batch["totals"]), groups, groups[-1] + 1)
+        rows = batch.drop_columns(["totals", "opens_key"]).take(np.flatnonzero(np.diff(groups, prepend=-1)))
+        if not opens_key[0]:
+            totals[:1] += open_totals
+        elif open_row is not None:
+            yield open_row, open_totals
         last = len(rows) - 1
         if last > 0:
             yield rows.slice(0, last), totals[:last]

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ringfence.functions.constants import small_table
 from ringfence.functions.matrices import to_matrix
 from ringfence.operators.ranking import top_per_group
 from ringfence.operators.vectors import MatrixStep, apply_step
@@ -40,7 +41,7 @@ def nearest_neighbours(queries: DataFrame, cases: DataFrame, count: int = 5, rea
     cases = materialize(cases.drop("copy"))
     n_cases = cases.count()
     if n_cases == 0:
-        return _best(queries.sparkSession.createDataFrame([], _MATCHES), count)
+        return _best(small_table(queries.sparkSession, [], _MATCHES), count)
 
     pivots = _choose_pivots(cases, n_cases)
     cases = materialize(_with_cell(cases, pivots))
@@ -100,9 +101,11 @@ def _search(probes: DataFrame, cases: DataFrame, count: int) -> DataFrame:
         F.ceil(F.count_if("is_probe") / BLOCK_ROWS).alias("probe_blocks"),
         F.ceil(F.count_if(~F.col("is_probe")) / BLOCK_ROWS).alias("case_blocks"),
     )
+    # There is at most one row per pivot.
     grid = F.broadcast(grid.where((F.col("probe_blocks") > 0) & (F.col("case_blocks") > 0)))
 
     def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        # Both sides descend from the grid, and only fresh aliases let the cogroup tell their columns apart.
         return (
             rows.join(grid, "cell")
             .withColumn(f"{own}_block", F.pmod(F.xxhash64("session_key"), f"{own}_blocks"))

@@ -36,7 +36,8 @@ def embed(rows: DataFrame, scaler: Scaler, layers: Sequence[Layer]) -> DataFrame
 
 def nearest_cluster(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add the ``cluster_id`` of the centroid nearest to ``embedding``, and the ``distance`` to it."""
-    step = MatrixStep(lambda points: [points, *nearest_centre(points, centroids)], f"embedding array<double>, {_ASSIGNMENT}")
+    schema = f"embedding array<double>, {_ASSIGNMENT}"
+    step = MatrixStep(lambda points: [points, *nearest_centre(points, centroids)], schema)
     return apply_step(rows, ["embedding"], step)
 
 

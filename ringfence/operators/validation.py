@@ -24,7 +24,9 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             return F.count_distinct(present[0]) if present else F.lit(None).cast("bigint")
 
         times = [F.to_date(column) for column, kind in table.dtypes if kind in ("date", "timestamp_ntz")]
-        day = to_day(F.col("event_time")) if "event_time" in table.columns else F.coalesce(*times, F.lit(None).cast("date"))
+        if "event_time" in table.columns:
+            times = [to_day(F.col("event_time"))]
+        day = times[0] if times else F.lit(None).cast("date")
         return table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
@@ -54,16 +56,15 @@ def numeric_defects(numeric: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT)
 
 def tag_defects(tags: DataFrame) -> DataFrame:
     """:func:`count_defects`, plus rows whose tag is unusable or contradicted on the same session-day."""
-    by_row = count_defects(tags, {"bad_tag": F.isnull("tag") | ~F.col("tag").isin(0, 1), "conflicting_tag": F.lit(False)})
+    by_row = count_defects(tags, {"bad_tag": F.isnull("tag") | ~F.col("tag").isin(0, 1)})
     conflicts = (
         tag_counts(tags)
         .groupBy("session_key")
         .agg(F.count("*").alias("tags"), F.sum("copies").alias("bad_rows"))
         .where(F.col("tags") > 1)
-        .select(F.lit("conflicting_tag").alias("problem"), "bad_rows", F.lit(0).alias("total_rows"))
+        .agg(F.lit("conflicting_tag"), F.zeroifnull(F.sum("bad_rows")), F.lit(tags.count()))
     )
-    both = by_row.unionByName(conflicts).groupBy("problem")
-    return both.agg(F.sum("bad_rows").alias("bad_rows"), F.sum("total_rows").alias("total_rows"))
+    return by_row.union(conflicts)
 
 
 def count_defects(feed: DataFrame, problems: Mapping[str, Column] | None = None) -> DataFrame:
@@ -82,4 +83,5 @@ def count_defects(feed: DataFrame, problems: Mapping[str, Column] | None = None)
     totals = distinct_rows.agg(
         *(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in {**counted, "total_rows": copies}.items())
     )
-    return totals.unpivot("total_rows", list(counted), "problem", "bad_rows").select("problem", "bad_rows", "total_rows")
+    by_problem = totals.unpivot("total_rows", list(counted), "problem", "bad_rows")
+    return by_problem.select("problem", "bad_rows", "total_rows")

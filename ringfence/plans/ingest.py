@@ -45,7 +45,8 @@ def audit_deliveries(feed_lines: DataFrame, quarantine_folder: str) -> DataFrame
     """
     lines = classify_lines(feed_lines)
     kind, header_ok = F.col("kind"), F.col("header_ok")
-    rejected = lines.select("file_path", "line_no", "line_text", F.coalesce(kind, F.lit("unusable_header")).alias("reason"))
+    reason = F.coalesce(kind, F.lit("unusable_header"))
+    rejected = lines.select("file_path", "line_no", "line_text", reason.alias("reason"))
     rejected = rejected.where(F.col("reason").isin("broken", "long", "unusable_header"))
     rejected.write.mode("overwrite").parquet(f"{quarantine_folder}/rejected_lines")
 

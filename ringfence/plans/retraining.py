@@ -37,7 +37,8 @@ def run_retraining(
     the one that did not. Returns the day's session-days with their scores and the customers still open.
     """
     spark, day = tables.spark, day or yesterday()
-    risk_folder, models, scoring_folder = f"{folder}/risk_table", ModelStore(spark, f"{folder}/models"), f"{folder}/scoring"
+    risk_folder, scoring_folder = f"{folder}/risk_table", f"{folder}/scoring"
+    models = ModelStore(spark, f"{folder}/models")
 
     if not is_complete(spark, risk_folder):
         run_risk_table(tables, window, risk_folder)

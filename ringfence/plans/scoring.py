@@ -29,7 +29,13 @@ from ringfence.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_SCORES = {"session_key": "string", "session_date": "date", "cluster_id": "int", "distance": "double", "flagged": "boolean"}
+_SCORES = {
+    "session_key": "string",
+    "session_date": "date",
+    "cluster_id": "int",
+    "distance": "double",
+    "flagged": "boolean",
+}
 
 
 def run_scoring(tables: Tables, model: Model, folder: str, day: date | None = None) -> DataFrame:

@@ -118,7 +118,8 @@ def parse_delivery(delivery: Delivery, feed: Feed) -> DataFrame:
         return F.transform(in_order, lambda field: F.when(~field.isin("", '""'), unquote(field)))
 
     # A generator yields no row for a rejected line, and keeps later filters from splitting the line again.
-    accepted = F.filter(F.array(split_fields(F.col("line_text"))), lambda fields: F.array_size(fields) <= F.col("width"))
+    split = F.array(split_fields(F.col("line_text")))
+    accepted = F.filter(split, lambda fields: F.array_size(fields) <= F.col("width"))
     values = lines.select("file_path", F.explode(F.transform(accepted, declared_values)).alias("values"))
     folder_day = F.col("file_path").substr(len(feed.prefix) + 1, ISO_DAY_LENGTH)
     rows = expand_array(values, "values", list(schema)).where(F.col("event_time").startswith(folder_day))
@@ -166,7 +167,7 @@ def restore_files(feed_lines: DataFrame, feed: Feed, day: date, root: str) -> No
         .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
         .select("file", "line_text")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
         .partitionBy("file")
         .text(f"{root}/{folder}")
     )
@@ -178,7 +179,8 @@ def classify_lines(feed_lines: DataFrame) -> DataFrame:
     That is 'header', 'empty', 'broken', 'long', 'short' or 'complete'; null in a file that is not usable.
     """
     line = F.col("line_text")
-    widths = feed_lines.where(F.col("line_no") == 1).select("file_path", F.array_size(header_names(line)).alias("width"))
+    headers = feed_lines.where(F.col("line_no") == 1)
+    widths = headers.select("file_path", F.array_size(header_names(line)).alias("width"))
     lines = broadcast_or_salted_join(feed_lines, widths, "file_path", "left", ["line_no"])
     surplus = F.signum(F.array_size(split_fields(line)) - F.col("width")).cast("int")
     by_width = F.coalesce(F.get(F.lit(["short", "complete", "long"]), surplus + 1), F.lit("broken"))

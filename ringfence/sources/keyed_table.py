@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from ringfence.functions.constants import small_table
 from ringfence.operators.ranking import top_per_group
 from ringfence.operators.skew import MAX_BROADCAST_ROWS
-from ringfence.sources.files import exists, is_complete, mark_complete
+from ringfence.sources.files import IncompleteOutputError, exists, is_complete, mark_complete
 
 FOLD_SIZE = 16
 
@@ -78,6 +78,12 @@ class KeyedTable:
         end = self.next_revision()
         return self._newest_rows(0, end) if end else small_table(self.spark, [], self.schema)
 
+    def changes(self, revision: int) -> DataFrame:
+        """The rows that the complete ``revision`` added or changed."""
+        if not self.has_revision(revision):
+            raise IncompleteOutputError(f"no complete revision {revision} in {self.folder}")
+        return self._scan(revision, revision + 1)
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the key columns it has. Only its days are read."""
         rows = self.read()
@@ -99,6 +105,9 @@ class KeyedTable:
     def _folder_of(self, start: int, end: int) -> str:
         return f"{self.folder}/revision={start}" if end - start == 1 else f"{self.folder}/folded={start}-{end - 1}"
 
+    def _scan(self, start: int, end: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder_of(start, end)).select(*self.columns)
+
     def _newest_rows(self, start: int, end: int) -> DataFrame:
         """Each key's newest row among the revisions from ``start`` up to ``end``."""
         parts = []
@@ -106,8 +115,7 @@ class KeyedTable:
             first = _fold_start(end)
             if not is_complete(self.spark, self._folder_of(first, end)):
                 first = end - 1
-            part = self.spark.read.schema(self.schema).parquet(self._folder_of(first, end))
-            parts.append(part.select(*self.columns, F.lit(first).alias("_revision")))
+            parts.append(self._scan(first, end).withColumn("_revision", F.lit(first)))
             end = first
 
         *later, oldest = parts

@@ -12,7 +12,8 @@ from ringfence.sources.schemas import as_ddl
 
 
 def _per_session_day(spark: SparkSession, folder: str, columns: str) -> KeyedTable:
-    return KeyedTable(spark, folder, f"session_key string, session_date date, {columns}", ["session_key"], "session_date")
+    schema = f"session_key string, session_date date, {columns}"
+    return KeyedTable(spark, folder, schema, ["session_key"], "session_date")
 
 
 def means_table(spark: SparkSession, folder: str) -> KeyedTable:

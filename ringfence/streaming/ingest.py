@@ -18,7 +18,10 @@ def start_ingest(feed: DataFrame, folder: str, interval: str | None = None) -> l
     """
     stored = key_rows(feed).withColumn("session_date", key_day(F.col("session_key")))
     keyless = feed.withColumn("reason", key_problem()).where(F.isnotnull("reason"))
-    writers = {f"{folder}/stored": stored.writeStream.partitionBy("session_date"), f"{folder}/quarantine": keyless.writeStream}
+    writers = {
+        f"{folder}/stored": stored.writeStream.partitionBy("session_date"),
+        f"{folder}/quarantine": keyless.writeStream,
+    }
     return [
         start(feed.sparkSession, writer.format("parquet").option("path", path), path, interval)
         for path, writer in writers.items()

@@ -61,8 +61,11 @@ def start_scoring(
     def updated_scores(batch: DataFrame, number: int) -> DataFrame:
         is_numeric = F.isnull("categories")
         means.upsert(_updated_means(means, layout, batch.where(is_numeric), number), number)
-        modes.upsert(_updated_modes(modes, features, batch.where(~is_numeric), number), number)
-        touched = materialize(with_key_parts(batch.select("session_key").distinct()))
+        category_batch = materialize(batch.where(~is_numeric).select("session_key", "categories"))
+        modes.upsert(_updated_modes(modes, features, category_batch, number), number)
+
+        changed_keys = (table.changes(number).select(*table.keys) for table in (means, modes))
+        touched = materialize(DataFrame.union(*changed_keys).distinct())
         winners = modes.lookup(touched).select("session_key", category_array(features).alias("categories"))
         sessions = means.lookup(touched).join(winners.hint("merge"), "session_key", "left")
         inputs = sessions.select("session_key", "features", category_inputs(model.manifest, features).alias("rates"))

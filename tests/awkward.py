@@ -22,16 +22,19 @@ ODD_TEXTS = [
     *["", " ", "NA", "null", "unseen", "7", "007", "a", "A", " a ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"'],
     *["#note", "tab\tbed", "line\nbreak", "line\r\nend\r", "\u00e9", "e\u0301", "\uffee", "\U0001f600", "x" * 9000],
 ]
-SESSIONS = [None, "", " s1", "S1", "s1-2023-04-09", "s,\n\U0001f600", *["stuck"] * 12, *(f"s{number}" for number in range(40))]
+SESSIONS = [None, "", " s1", "S1", "s1-2023-04-09", "s,\n\U0001f600", *["stuck"] * 12, *(f"s{n}" for n in range(40))]
 CUSTOMER_NUMBERS = [None, 0, -5, 2**53, 2**53 + 1, *range(1, 45)]
-CUSTOMERS = [*["NULL", "0"] * 4, *ODD_TEXTS[:-1], *(number and str(number) for number in CUSTOMER_NUMBERS if number != 0)]
+CUSTOMERS = [*["NULL", "0"] * 4, *ODD_TEXTS[:-1], None, *(str(number) for number in CUSTOMER_NUMBERS if number)]
 EVENT_TIMES = [
     *[None, "", "NaT", "2023-02-30", "2023-4-9", " 2023-04-09", "0000-01-01", "\uff12\uff10\uff12\uff13-04-09"],
     *["2023-04-09", "2023-04-09T23:59:59.999", "2023-04-09 junk", "2023-04-099", "2023-04-10 00:00:00"] * 2,
     *["2023-04-06 10:00:00", "2023-04-07"] * 5,
     *["2024-02-29", "0001-01-01 00:00:00", "1582-10-10", "9999-12-31"],
 ]
-BAD_TOKENS = ["", "nan", "inf", "-Infinity", "0,5", "1e999", "0x10", "1d", "1f", "\t1", "1\u2028", "\u0663", "1e", ".", "+"]
+BAD_TOKENS = [
+    *["", "nan", "inf", "-Infinity", "0,5", "1e999", "0x10", "1d", "1f"],
+    *["\t1", "1 ", "٣", "1e", ".", "+"],
+]
 GOOD_TOKENS = ["0", "0.25", "+.5", "1.", "-1.5", "25E-2", "007", "-0.0"]
 MEASUREMENTS = [None, math.nan, math.inf, -math.inf, -0.0, -3.0, 0.5, 1.0, 2.25, 4.0, 7.5]
 MOMENTS = [
@@ -72,10 +75,13 @@ def awkward_tables(seed: int = 15) -> dict[str, Rows]:
     categories["cat_feat4"] = [None]
     keys = {"sessionid": SESSIONS, "event_time": EVENT_TIMES}
     vectors = [None, "", " ", *(_vector(draw) for _ in range(40))]
-    events = {"customerid": CUSTOMERS, "event_ts": MOMENTS, "challengetype": [None, "pass", *["Pass"] * 6], **categories}
+    outcomes = [None, "pass", *["Pass"] * 6]
+    events = table(
+        900, sessionid=SESSIONS, customerid=CUSTOMERS, event_ts=MOMENTS, challengetype=outcomes, **categories
+    )
     chain = [{"sessionid": f"chain{step // 2}", "customerid": f"link{(step + 1) // 2}"} for step in range(60)]
     return {
-        "signup_events": table(900, sessionid=SESSIONS, **events) + chain + [{"sessionid": "own", "customerid": "lone"}],
+        "signup_events": [*events, *chain, {"sessionid": "own", "customerid": "lone"}],
         "numeric_feed": table(500, **keys, vec=vectors, **dict.fromkeys(NUMERIC_LAYOUT.scalars, MEASUREMENTS)),
         "category_feed": table(500, **keys, **categories),
         "training_tags": table(220, **keys, tag=[None, -1, 0, *[1] * 6]),
@@ -83,7 +89,9 @@ def awkward_tables(seed: int = 15) -> dict[str, Rows]:
         "customer_reports": table(25, customer_id=CUSTOMER_NUMBERS, report_date=DAYS),
         "session_reports": table(40, sessionid=SESSIONS, report_ts=MOMENTS, feed=[None, "A", "a", "a", "b", "b"]),
         "detections": table(40, customerid=CUSTOMERS, detection_date=DAYS, feed=[None, "rules", "manual"]),
-        "risk_alerts": table(40, customer_id=CUSTOMER_NUMBERS, alert_date=DAYS, risk_level=[None, "CRITICAL", "critical"]),
+        "risk_alerts": table(
+            40, customer_id=CUSTOMER_NUMBERS, alert_date=DAYS, risk_level=[None, "CRITICAL", "critical"]
+        ),
         "enforcements": table(40, customerid=CUSTOMER_NUMBERS, last_updated=MOMENTS, status=["Enforced", "ENFORCED"]),
         "feed_lines": _feed_lines(draw, categories, vectors),
         "model_store": [
@@ -96,7 +104,8 @@ def awkward_tables(seed: int = 15) -> dict[str, Rows]:
 
 def _vector(draw: random.Random) -> str:
     tokens = draw.choice([GOOD_TOKENS, GOOD_TOKENS * 9 + BAD_TOKENS])
-    return " ".join(draw.choices(tokens, k=draw.choice([1, 127, 128, 128, 128, 129]))) + draw.choice(["", "", " ", " x"])
+    text = " ".join(draw.choices(tokens, k=draw.choice([1, 127, 128, 128, 128, 129])))
+    return text + draw.choice(["", "", " ", " x"])
 
 
 def _model(draw: random.Random, version: int, sizes: Sequence[int], n_categories: int, limit: float | None) -> dict:
@@ -113,7 +122,10 @@ def _model(draw: random.Random, version: int, sizes: Sequence[int], n_categories
             for category in sorted({"unseen", *draw.sample(ODD_TEXTS, 15)})
         ],
         "layers": [
-            {"weights": [[draw.gauss(0, n_in**-0.5) for _ in range(n_in)] for _ in range(n_out)], "bias": [0.75] * n_out}
+            {
+                "weights": [[draw.gauss(0, n_in**-0.5) for _ in range(n_in)] for _ in range(n_out)],
+                "bias": [0.75] * n_out,
+            }
             for n_in, n_out in zip(widths, widths[1:])
         ],
         "centroids": centroids + centroids[:3],
@@ -160,5 +172,5 @@ def _feed_lines(draw: random.Random, categories: Mapping[str, Sequence], vectors
         for name, (columns, header) in files.items():
             texts = [header, ",".join(columns), *(record(columns, choices) for _ in range(40))]
             numbered = ((1 + 700 * at, text) for at, text in enumerate(texts + texts[-3:]) if text is not None)
-            lines += [{"file_path": f"{folder}/{name}", "line_no": number, "line_text": text} for number, text in numbered]
+            lines += [{"file_path": f"{folder}/{name}", "line_no": at, "line_text": text} for at, text in numbered]
     return lines

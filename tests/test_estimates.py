@@ -70,7 +70,8 @@ def test_distance_quantiles_are_close_in_rank(spark, folder):
 
 def test_the_reasons_for_a_flag_are_the_inputs_that_move_it_most(spark, folder):
     model = Tables(spark, folder).current_model()
-    sql = f"SELECT session_key, features FROM ({DEFINITIONS['assemble_scoring_set']}) WHERE session_key LIKE '%2023-04-09'"
+    vectors = DEFINITIONS["assemble_scoring_set"]
+    sql = f"SELECT session_key, features FROM ({vectors}) WHERE session_key LIKE '%2023-04-09'"
     inputs = dict(exact_rows(folder, sql))
     typical = np.mean(list(inputs.values()), axis=0) if inputs else []
 
@@ -102,7 +103,8 @@ def share_of_true_neighbours(found, queries, cases):
         rows, wanted = sorted(by_query[key], key=lambda row: row.neighbour_rank), sorted(true.values())[:5]
         assert [row.neighbour_rank for row in rows] == list(range(1, len(wanted) + 1))
         assert len({row.neighbour_key for row in rows}) == len(rows)
-        assert [row.distance for row in rows] == pytest.approx(sorted(true[row.neighbour_key] for row in rows), abs=1e-9)
+        distances = sorted(true[row.neighbour_key] for row in rows)
+        assert [row.distance for row in rows] == pytest.approx(distances, abs=1e-9)
         close_enough += [row.distance <= wanted[-1] + 1e-9 for row in rows]
     return np.mean(close_enough) if close_enough else 1.0
 
@@ -126,5 +128,6 @@ def test_full_reach_is_exact_also_with_tiled_cells_and_piles_of_equal_points(spa
     random = np.random.default_rng(0)
     points = {f"p{at}": [1.0, 1.0, 1.0] if at % 3 == 0 else random.normal(size=3).tolist() for at in range(660)}
     cases, queries = dict(list(points.items())[:n_cases]), dict(list(points.items())[::11])
-    tables = (spark.createDataFrame(side.items(), "session_key string, embedding array<double>") for side in (queries, cases))
+    schema = "session_key string, embedding array<double>"
+    tables = (spark.createDataFrame(side.items(), schema) for side in (queries, cases))
     assert share_of_true_neighbours(nearest_neighbours(*tables, reach=1.0).collect(), queries, cases) == 1.0

@@ -65,7 +65,8 @@ def test_modes_match_plain_counting_for_small_and_hot_sessions(spark, monkeypatc
         for key, size in sizes.items()
     }
     keyed = spark.createDataFrame(
-        [(key, *row) for key, rows in sessions.items() for row in rows], "session_key string, a string, b string, c string"
+        [(key, *row) for key, rows in sessions.items() for row in rows],
+        "session_key string, a string, b string, c string",
     )
 
     def mode(column):
@@ -118,6 +119,7 @@ def test_the_training_set_is_the_same_when_tags_are_too_many_to_broadcast(spark,
 
 
 def test_scaling_neither_clips_nor_divides_by_zero(spark):
-    rows = spark.createDataFrame([([-1.0, 5.0],), ([1.0, 5.0],), ([3.0, 5.0],), ([7.0, 7.0],)], "features array<double>")
+    vectors = [[-1.0, 5.0], [1.0, 5.0], [3.0, 5.0], [7.0, 7.0]]
+    rows = spark.createDataFrame(zip(vectors), "features array<double>")
     scaled = apply_minmax(rows, fit_minmax(rows.where(F.col("features")[0] < 7)))
     assert [row.features for row in scaled.collect()] == [[0.0, 0.0], [0.5, 0.0], [1.0, 0.0], [2.0, 2.0]]

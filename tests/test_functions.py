@@ -23,7 +23,7 @@ from tests.awkward import BAD_TOKENS, GOOD_TOKENS, ODD_TEXTS
 
 
 def evaluate(spark, expression, texts):
-    return [row[0] for row in spark.createDataFrame([(text,) for text in texts], "x string").select(expression).collect()]
+    return [row[0] for row in spark.createDataFrame(zip(texts), "x string").select(expression).collect()]
 
 
 def test_a_day_is_a_real_date_in_the_first_ten_characters(spark):
@@ -37,7 +37,8 @@ def test_a_day_is_a_real_date_in_the_first_ten_characters(spark):
 
 
 def test_other_notations_need_a_pattern(spark):
-    assert evaluate(spark, to_day(F.col("x"), "MM/dd/yyyy HH:mm"), ["04/09/2023 23:59", "x"]) == [date(2023, 4, 9), None]
+    day = to_day(F.col("x"), "MM/dd/yyyy HH:mm")
+    assert evaluate(spark, day, ["04/09/2023 23:59", "x"]) == [date(2023, 4, 9), None]
 
 
 def test_a_session_key_can_be_taken_apart_again(spark):

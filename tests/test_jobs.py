@@ -169,7 +169,9 @@ def second_merges(request, spark, awkward_dir, tmp_path_factory):
     return run_ahead(request, merge_twice, "name")
 
 
-@pytest.mark.parametrize("name", ["merge_late_features", "merge_late_labels", "merge_action_ledger", "rescore_late_rows"])
+@pytest.mark.parametrize(
+    "name", ["merge_late_features", "merge_late_labels", "merge_action_ledger", "rescore_late_rows"]
+)
 def test_merging_the_same_data_again_changes_nothing(second_merges, awkward_dir, name):
     table, files_before, files_after = second_merges[name,].result()
     assert_same_rows(table, run_sql(awkward_dir, DEFINITIONS[name]))
@@ -180,7 +182,8 @@ def test_late_files_may_come_in_overlapping_lots(spark, awkward_dir, tmp_path):
     tables, means = Tables(spark, awkward_dir), means_table(spark, str(tmp_path))
     store_on_time_means(means, key_rows(tables["numeric_feed"]))
     for pattern in ("reversed", "reversed|partial", "."):
-        merge_numeric_files(means, Delivery.from_archive(tables["feed_lines"].where(F.col("file_path").rlike(pattern)), NUMERIC_FILES))
+        lot = tables["feed_lines"].where(F.col("file_path").rlike(pattern))
+        merge_numeric_files(means, Delivery.from_archive(lot, NUMERIC_FILES))
     expected = run_sql(awkward_dir, DEFINITIONS["merge_late_features"])
     assert_same_rows(means.read().select(*expected.column_names).toArrow(), expected)
     assert [path.parent.name for path in tmp_path.glob("*/session_date=2023-04-06")] == ["revision=0"]

@@ -44,7 +44,9 @@ def error_after_one_more_step(points, centroids):
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def folder_and_points(request):
     folder = request.getfixturevalue(request.param)
-    sql = f"WITH RECURSIVE {SCORED}, {TAGGED} FROM tagged JOIN scores USING (session_key) WHERE tag = 1 AND NOT held_out"
+    sql = f"""
+    WITH RECURSIVE {SCORED}, {TAGGED} FROM tagged JOIN scores USING (session_key) WHERE tag = 1 AND NOT held_out
+    """
     return folder, np.array(run_sql(folder, sql)["embedding"].to_pylist())
 
 
@@ -52,7 +54,9 @@ def folder_and_points(request):
 def planted(spark):
     """A training set whose risky rows differ from the good ones in one of six features."""
     random = np.random.default_rng(0)
-    rows = [(at, at % 2, at % 8 < 2, (random.normal(size=6) + [6 * (at % 2), 0, 0, 0, 0, 0]).tolist()) for at in range(3000)]
+    features = random.normal(size=(3000, 6))
+    features[1::2, 0] += 6
+    rows = [(at, at % 2, at % 8 < 2, vector) for at, vector in enumerate(features.tolist())]
     df = spark.createDataFrame(rows, "id bigint, tag int, held_out boolean, features array<double>")
     return materialize(df.withColumn("row_id", F.xxhash64("id")))
 
@@ -91,7 +95,8 @@ def test_a_trained_model_is_consistent_with_its_own_rows(spark, large_dir, tmp_p
     store = ModelStore(spark, str(tmp_path / "models"))
     squared = squared_distances(np.stack(rows.embedding), store.load().centroids)
     np.testing.assert_array_equal(rows.cluster_id, squared.argmin(axis=1))
-    np.testing.assert_allclose(rows.distance, np.linalg.norm(np.stack(rows.embedding) - np.stack(rows.centroid), axis=1))
+    offsets = np.stack(rows.embedding) - np.stack(rows.centroid)
+    np.testing.assert_allclose(rows.distance, np.linalg.norm(offsets, axis=1))
 
     held_out = rows[rows.held_out]
     clusters = held_out.groupby("cluster_id").tag
@@ -125,7 +130,8 @@ def test_refined_centroids_equal_twenty_plain_iterations(spark, folder_and_point
     moved = training.refine_centroids(spark, folder).toPandas()
     np.testing.assert_allclose(np.stack(moved.centroid), expected, atol=1e-9)
     np.testing.assert_allclose(moved.moved_by, np.linalg.norm(expected - start, axis=1), atol=1e-9)
-    np.testing.assert_array_equal(moved.n_rows, np.bincount(squared_distances(points, expected).argmin(axis=1), minlength=len(start)))
+    nearest = squared_distances(points, expected).argmin(axis=1)
+    np.testing.assert_array_equal(moved.n_rows, np.bincount(nearest, minlength=len(start)))
 
 
 def test_the_cluster_count_is_chosen_by_the_silhouette_over_all_pairs(spark, folder_and_points):

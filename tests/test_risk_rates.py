@@ -28,7 +28,8 @@ RULES = VocabularyRules(top_by_count=1, top_by_rate=3)
 
 def counted_values(spark, values_and_tags):
     rows = [(f"s{at}", "c", value, tag) for at, (value, tag) in enumerate(values_and_tags)]
-    return count_categories(spark.createDataFrame(rows, "sessionid string, customerid string, x string, tag int"), ["x"])
+    labelled = spark.createDataFrame(rows, "sessionid string, customerid string, x string, tag int")
+    return count_categories(labelled, ["x"])
 
 
 @pytest.fixture(scope="module")
@@ -134,7 +135,8 @@ def test_a_sample_limits_the_events_and_a_large_one_is_everything(spark, sample_
 
 def test_daily_counts_of_other_days_are_left_alone(spark, awkward_dir, tmp_path):
     tables, again = Tables(spark, awkward_dir), DayRange.single(date(2023, 3, 9))
-    first = store_daily_counts(tables, LABEL_WINDOW, str(tmp_path), ["cat_feat5"]).where(F.col("event_date") == again.first)
+    month = store_daily_counts(tables, LABEL_WINDOW, str(tmp_path), ["cat_feat5"])
+    first = month.where(F.col("event_date") == again.first)
     expected, other_day = rows_of(first, "category", "counts"), files_below(tmp_path / "event_date=2023-03-08")
     assert rows_of(store_daily_counts(tables, again, str(tmp_path), ["cat_feat5"]), "category", "counts") == expected
     assert files_below(tmp_path / "event_date=2023-03-08") == other_day

@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ringfence.model import Manifest
 from ringfence.operators import sampling, shards, skew
 from ringfence.operators.accounts import connected_components
+from ringfence.operators.assembly import FeatureFeeds, scoring_set
 from ringfence.operators.contrastive import form_batches
 from ringfence.operators.ranking import running_total, with_sort_range
 from ringfence.operators.sampling import sample_n
@@ -53,11 +55,23 @@ def test_results_hold_when_every_key_is_hot_and_nothing_fits_a_broadcast(spark,
         assert_same_rows(result, run_sql(awkward_dir, DEFINITIONS[name]))
 
 
+def test_adaptive_skew_handling_never_splits_a_session_day(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    rows = spark.range(0, 40, numPartitions=4).selectExpr(
+        "if(id < 40, 'stuck', 'other') AS sessionid", "'2023-04-01' AS event_time", "double(id) AS x", "'' AS vec"
+    )
+    inputs = scoring_set(FeatureFeeds.from_raw(rows, rows), Manifest(("x",), {}))
+    assert rows_of(inputs, "n_rows", "features") == [(40, [19.5])]
+
+
 def test_running_totals_continue_across_ranges(spark, as_if_large):
     rows = spark.range(2000).select((F.col("id") % 10 == 0).alias("group"), "id", (F.col("id") % 7).alias("weight"))
     ranges = with_sort_range(rows, ["group", F.desc("id")])
     assert ranges.select("sort_range").distinct().count() == 8
-    totals = dict(running_total(ranges, ["group"], [F.desc("id")], F.col("weight"), "total").select("id", "total").collect())
+    summed = running_total(ranges, ["group"], [F.desc("id")], F.col("weight"), "total")
+    totals = dict(summed.select("id", "total").collect())
     for ids in (range(1990, -1, -10), [at for at in range(1999, -1, -1) if at % 10]):
         assert [totals[at] for at in ids] == list(accumulate(at % 7 for at in ids))
 
@@ -89,7 +103,8 @@ def test_a_sample_is_exact_uniform_and_independent_of_order(spark, monkeypatch,
 
 
 def test_a_sample_larger_than_the_table_is_the_table(spark, awkward_dir):
-    expected = run_sql(awkward_dir, f"WITH {ELIGIBLE} SELECT sessionid, customerid, event_ts, {CATEGORY_COLUMNS} FROM eligible")
+    sql = f"WITH {ELIGIBLE} SELECT sessionid, customerid, event_ts, {CATEGORY_COLUMNS} FROM eligible"
+    expected = run_sql(awkward_dir, sql)
     assert_same_rows(QUERIES["sample_eligible_events"](spark, awkward_dir).toArrow(), expected)
 
 
@@ -97,7 +112,8 @@ def test_components_of_a_long_chain_and_a_star_through_many_levels(spark):
     names = [str(number) for number in random.Random(0).sample(range(10_000), 400)]
     groups = [names[:200], names[200:398], names[398:]]
     edges = [*zip(groups[0], groups[0][1:]), *((groups[1][0], leaf) for leaf in groups[1]), tuple(groups[2])]
-    components = dict(connected_components(spark.createDataFrame(edges, "a string, b string"), max_local_edges=20).collect())
+    graph = spark.createDataFrame(edges, "a string, b string")
+    components = dict(connected_components(graph, max_local_edges=20).collect())
     assert len(components) == 400
     for group in groups:
         (label,) = {components[name] for name in group}

@@ -32,7 +32,8 @@ DAY_1, DAY_2, DAY_3 = (date(2023, 4, day) for day in (1, 2, 3))
 
 
 def test_a_table_may_have_other_case_and_further_columns_but_needs_its_keys(spark, tmp_path):
-    tags = spark.createDataFrame([("s", "2023-04-01", 1, 0.5)], "SessionId string, Event_Time string, TAG int, weight double")
+    schema = "SessionId string, Event_Time string, TAG int, weight double"
+    tags = spark.createDataFrame([("s", "2023-04-01", 1, 0.5)], schema)
     tags.write.parquet(str(tmp_path / "whole" / "training_tags.parquet"))
     tags.drop("TAG").write.parquet(str(tmp_path / "untagged" / "training_tags.parquet"))
     found = Tables(spark, str(tmp_path / "whole"))["training_tags"].first()
@@ -51,13 +52,14 @@ def test_delivered_files_bind_by_header_also_when_split_or_compressed(spark, tmp
     configure("spark.sql.files.maxPartitionBytes", "4096")
     folder = tmp_path / "files" / "training_tags_2023-04-01.csv"
     folder.mkdir(parents=True)
-    (folder / "long.csv").write_text("sessionid,event_time,tag\n" + "".join(f"s{at},2023-04-01,1\n" for at in range(900)))
+    many = [f"s{at}" for at in range(900)]
+    (folder / "long.csv").write_text("sessionid,event_time,tag\n" + "".join(f"{name},2023-04-01,1\n" for name in many))
     (folder / "windows.csv").write_bytes('\ufeffTAG,Event_Time,SessionId\r\n0,2023-04-01,"a,b"\r\n'.encode())
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b"event_time,sessionid\n2023-04-01,z\n2023-04-02,other day\n"))
     (folder / "empty.csv").write_text("")
 
     loaded = load_delivery(spark, str(tmp_path / "files"), TAG_FILES, DAY_1, str(tmp_path / "table"))
-    assert rows_of(loaded, "sessionid", "tag") == sorted([("a,b", 0), ("z", None), *((f"s{at}", 1) for at in range(900))])
+    assert rows_of(loaded, "sessionid", "tag") == sorted([("a,b", 0), ("z", None), *((name, 1) for name in many)])
 
     (folder / "long.csv").write_text("sessionid,event_time,tag\n")
     assert load_delivery(spark, str(tmp_path / "files"), TAG_FILES, DAY_1, str(tmp_path / "table")).count() == 2
@@ -75,7 +77,8 @@ def test_the_line_quarantine_holds_what_the_audit_counts(spark, sample_dir, tmp_
 
 
 def test_rows_without_a_key_are_quarantined_with_the_reason(spark, awkward_dir, tmp_path):
-    defects = {(row.feed, row.problem): row.bad_rows for row in validate_feeds(spark, awkward_dir, folder=str(tmp_path)).collect()}
+    counted = validate_feeds(spark, awkward_dir, folder=str(tmp_path)).collect()
+    defects = {(row.feed, row.problem): row.bad_rows for row in counted}
     for feed in ("numeric_feed", "category_feed", "training_tags"):
         reasons = dict(spark.read.parquet(str(tmp_path / f"keyless_{feed}")).groupBy("reason").count().collect())
         assert reasons["no_sessionid"] == defects[feed, "no_sessionid"]
@@ -90,7 +93,8 @@ def test_links_come_through_jdbc_in_slices(spark, tmp_path):
     events = spark.createDataFrame(rows, "ID int, SESSIONID string, CUSTOMERID string, EVENT_TS timestamp_ntz")
     events.write.option("createTableColumnTypes", "SESSIONID VARCHAR(9), CUSTOMERID VARCHAR(9)").jdbc(url, "events")
 
-    links = extract_links(spark, "events", DayRange.single(DAY_2), str(tmp_path / "links"), JdbcSource(url, "ID", 5, 15, 3))
+    source = JdbcSource(url, partition_column="ID", lower_bound=5, upper_bound=15, partitions=3)
+    links = extract_links(spark, "events", DayRange.single(DAY_2), str(tmp_path / "links"), source)
     assert rows_of(links, "session_key", "customerid") == [(f"s{at}-2023-04-02", "1") for at in range(3)]
 
 

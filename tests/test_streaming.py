@@ -81,7 +81,8 @@ def test_a_flag_is_withdrawn_when_later_rows_move_the_session(spark, tmp_path):
 
     def flags_after(lot, category_rows):
         write_table(tmp_path / "category_feed.parquet" / f"lot{lot}.parquet", "category_feed", category_rows)
-        return rows_of(QUERIES["stream_flag_sessions"](spark, str(tmp_path), folder=str(tmp_path / "out")), "session_key")
+        flags = QUERIES["stream_flag_sessions"](spark, str(tmp_path), folder=str(tmp_path / "out"))
+        return rows_of(flags, "session_key")
 
     assert flags_after(0, []) == [("s-2023-04-09",)]
     assert flags_after(1, [row]) == []
