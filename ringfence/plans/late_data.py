@@ -56,8 +56,9 @@ def rescore_touched(table: KeyedTable, on_time: FeatureFeeds, late: FeatureFeeds
     keys = late.numeric.select("session_key").union(late.categories.select("session_key"))
     touched = materialize(with_key_parts(keys.distinct()))
     scored = score_sessions(on_time.narrowed_to(touched).union(late), model).join(touched, "session_key", "semi")
-    first_decisions = table.lookup(touched).select("session_key", "was_flagged")
-    table.upsert(scored.join(first_decisions, "session_key", "left"))
+    score = F.struct("cluster_id", "distance", "flagged")
+    stored = table.lookup(touched).select("session_key", "was_flagged", score.alias("stored_score"))
+    table.upsert(scored.join(stored, "session_key", "left").where(~score.eqNullSafe(F.col("stored_score"))))
 
 
 def store_labels_at_close(table: KeyedTable, events: DataFrame, feeds: LabelFeeds, window: DayRange) -> None:

@@ -15,7 +15,7 @@ from ringfence.plans.late_data import merge_numeric_files, store_on_time_means
 from ringfence.plans.scoring import write_audit_snapshot
 from ringfence.plans.training import tagged_inputs
 from ringfence.scratch import materialize, scratch_folder
-from ringfence.settings import CATEGORY_FEATURES
+from ringfence.settings import CATEGORY_FEATURES, DayRange
 from ringfence.sources.deliveries import NUMERIC_FILES, Delivery
 from ringfence.sources.files import write_json
 from ringfence.sources.stores import means_table
@@ -28,11 +28,13 @@ def consolidate_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     return means.select("session_key", "sessionid", "session_date", "n_rows", "features")
 
 
-def consolidate_categories(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+def consolidate_categories(
+    spark: SparkSession, sf_dir: str, *, days: DayRange | None = None, folder: str | None = None
+) -> DataFrame:
     """One row per session-day with its commonest categories, stored as the audit snapshot and read back."""
     folder = folder or scratch_folder(spark, "audit")
-    rows = key_rows(Tables(spark, sf_dir)["category_feed"])
-    return write_audit_snapshot(rows, CATEGORY_FEATURES, folder)
+    rows = key_rows(Tables(spark, sf_dir)["category_feed"], days)
+    return write_audit_snapshot(rows, CATEGORY_FEATURES, folder, days)
 
 
 def merge_late_features(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:

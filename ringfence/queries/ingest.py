@@ -58,14 +58,14 @@ def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extract_session_links(
-    spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None
+    spark: SparkSession, sf_dir: str, *, days: DayRange = DayRange.single(RUN_DAY), folder: str | None = None
 ) -> DataFrame:
-    """The day's distinct session-to-customer links, pulled from the events as a catalog table."""
+    """The distinct session-to-customer links of ``days``, pulled from the events as a catalog table."""
     folder = folder or scratch_folder(spark, "links")
     name = f"signup_events_{uuid.uuid4().hex}"
     Tables(spark, sf_dir)["signup_events"].createTempView(name)
     try:
-        return extract_links(spark, name, DayRange.single(day), folder).drop("session_date")
+        return extract_links(spark, name, days, folder).drop("session_date")
     finally:
         spark.catalog.dropTempView(name)
 

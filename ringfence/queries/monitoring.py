@@ -76,10 +76,15 @@ def nearest_risky_sessions(spark: SparkSession, sf_dir: str, *, day: date = RUN_
     return neighbours.select("session_key", "neighbour_rank", "neighbour_key", "distance")
 
 
-def approx_daily_distincts(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Distinct sessions and customers per day and trailing week, estimated from stored daily sketches."""
+def approx_daily_distincts(
+    spark: SparkSession, sf_dir: str, *, days: DayRange | None = None, folder: str | None = None
+) -> DataFrame:
+    """Distinct sessions and customers per day and trailing week, estimated from stored daily sketches.
+
+    Only ``days`` are sketched anew, by default all; the figures cover every day stored in ``folder``.
+    """
     folder = folder or scratch_folder(spark, "sketches")
-    sketches = daily_sketches(Tables(spark, sf_dir)["signup_events"])
+    sketches = daily_sketches(Tables(spark, sf_dir)["signup_events"], days)
     return trailing_distincts(replace_days(sketches, folder, "event_date"))
 
 

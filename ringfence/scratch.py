@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a single-process session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and (in_use is None or f"{urlparse(named).path.rstrip('/')}/" not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ringfence-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ringfence-"))
     return context.getCheckpointDir()
 
 

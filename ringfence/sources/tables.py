@@ -17,7 +17,7 @@ from ringfence.session import run_concurrently
 from ringfence.settings import DayRange
 from ringfence.sources.deliveries import Feed, read_dated_feed
 from ringfence.sources.files import is_folder
-from ringfence.sources.model_store import MODEL_SCHEMA, newest_model
+from ringfence.sources.model_store import newest_model
 from ringfence.sources.schemas import FEATURE_COLUMNS, SCHEMAS, as_ddl
 
 FILES_PER_BATCH = 10_000
@@ -75,7 +75,7 @@ class Tables:
 
     def current_model(self) -> Model:
         """The model with the greatest version in the table ``model_store``."""
-        return newest_model(self.spark.read.schema(MODEL_SCHEMA).parquet(self._path("model_store")))
+        return newest_model(self["model_store"])
 
     def _several(self, *names: str) -> list[DataFrame]:
         return run_concurrently(self.spark, self.__getitem__, names)

@@ -189,6 +189,30 @@ def test_late_files_may_come_in_overlapping_lots(spark, awkward_dir, tmp_path):
     assert [path.parent.name for path in tmp_path.glob("*/session_date=2023-04-06")] == ["revision=0"]
 
 
+def test_a_model_is_trained_straight_from_csv_files_with_events_from_the_catalog(spark, awkward_dir, tmp_path):
+    files, rates, models = (str(tmp_path / name) for name in ("files", "rates", "models"))
+    lines = {
+        "num_feat_training_": ("vec", [f"{at % 2} {at % 7}" for at in range(60)]),
+        "cat_feat_training_": ("cat_feat1", ["a", "NA"] * 30),
+        "training_tags_": ("tag", ["0", "1"] * 30),
+    }
+    for prefix, (column, values) in lines.items():
+        folder = tmp_path / "files" / f"{prefix}2023-04-01.csv"
+        folder.mkdir(parents=True)
+        records = "".join(f"s{at},2023-04-01,{value}\n" for at, value in enumerate(values))
+        (folder / "part.csv").write_text(f"sessionid,event_time,{column}\n{records}")
+
+    Tables(spark, awkward_dir)["signup_events"].where("cat_feat1 = 'a'").createOrReplaceTempView("some_events")
+    march = ["--first-day", "2023-03-01", "--last-day", "2023-03-31", "--warehouse", "signup_events=some_events"]
+    main(["risk-table", "--tables", awkward_dir, "--out", rates, *march, "--features", "cat_feat1"])
+    april = ["--first-day", "2023-04-01", "--last-day", "2023-04-02", "--files", files]
+    main(["train", "--tables", awkward_dir, "--risk-table", rates, "--models", models, *april])
+
+    store = ModelStore(spark, models)
+    assert store.load().manifest.rates["cat_feat1"].keys() == {"a", "unseen"}
+    assert 0 < sum(tag["in_risky"] + tag["not_in_risky"] for tag in store.report(1)["held_out"]) < 30
+
+
 def test_a_query_runs_from_the_command_line_with_its_own_day(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
     main(["query", "--name", "flag_sessions", "--tables", awkward_dir, "--day", "2023-04-07", "--result", result])
