@@ -122,7 +122,8 @@ def _train_shard(
     shard: int,
 ) -> np.ndarray:
     """Each epoch's loss, each epoch's weights and the final moments, all times the shard's row count."""
-    tags, inputs = matrix[:, 0], scaler.apply(matrix[:, 1:])
+    # Gradients need only single precision; the weights that they move keep double.
+    tags, inputs = matrix[:, 0], scaler.apply(matrix[:, 1:]).astype(np.float32)
     n_batches = math.ceil(len(matrix) / settings.batch_size)
     losses, history = [], []
     for epoch in epochs:
@@ -130,7 +131,7 @@ def _train_shard(
         learning_rate = settings.learning_rate * settings.learning_rate_decay**epoch
         epoch_loss = 0.0
         for step, batch in enumerate(np.array_split(order, n_batches), start=epoch * n_batches + 1):
-            layers = unflatten_layers(state.weights, widths)
+            layers = unflatten_layers(state.weights.astype(np.float32), widths)
             loss, gradient = loss_gradient(inputs[batch], tags[batch], layers, settings.temperature)
             state = _adam_step(state, flatten_layers(gradient), step, learning_rate)
             epoch_loss += loss * len(batch) / len(matrix)

@@ -1,8 +1,8 @@
-"""Nearest-neighbour search between two tables of embeddings that may both be large.
+"""Exact nearest-neighbour search between two tables of embeddings that may both be large.
 
 About the square root of the number of cases serve as pivots, and every case belongs to the cell of its
 nearest pivot. A query first searches its own cell, which tells how far its last neighbour can be, and
-then every other cell whose border is close enough to matter. No number of cells or candidates is capped.
+then every other cell whose border is no farther than that. No cell beyond can hold a nearer case.
 """
 
 from __future__ import annotations
@@ -29,12 +29,10 @@ _TILE = ("cell", "probe_block", "case_block")
 _MATCHES = "session_key string, neighbour_key string, distance double"
 
 
-def nearest_neighbours(queries: DataFrame, cases: DataFrame, count: int = 5, reach: float = 0.5) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, cases: DataFrame, count: int = 5) -> DataFrame:
     """For each query, ``count`` other cases with their true ``distance`` and ``neighbour_rank``.
 
-    Both tables have a unique ``session_key`` and an ``embedding``. A cell is searched if its border lies
-    within ``reach`` times the distance of the last neighbour found in the query's own cell. A reach of 1
-    is exact; the default searches far fewer cells and rarely misses a neighbour.
+    Both tables have a unique ``session_key`` and an ``embedding``.
     """
     # Of many cases in the very same place a query can use only ``count``, plus one in case it is among them.
     cases = top_per_group(cases.select("session_key", "embedding"), ["embedding"], ["session_key"], count + 1, "copy")
@@ -49,7 +47,7 @@ def nearest_neighbours(queries: DataFrame, cases: DataFrame, count: int = 5, rea
     at_home = materialize(_best(_search(queries, cases, count), count))
 
     last = at_home.where(F.col("neighbour_rank") == count).select("session_key", "distance")
-    radius = F.coalesce(F.col("distance") * reach, F.lit(math.inf))
+    radius = F.coalesce("distance", F.lit(math.inf))
     bounded = queries.join(last, "session_key", "left").select(*queries.columns, radius.alias("radius"))
     probes = materialize(bounded.mapInArrow(partial(_other_cells, pivots), queries.schema))
     return _best(at_home.drop("neighbour_rank").union(_search(probes, cases, count)), count)

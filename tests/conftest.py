@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from ringfence.queries.catalog import QUERIES
 from ringfence.session import build_session
 from tests.awkward import awkward_tables, write_tables
+from tests.helpers import run_ahead
 
 
 @pytest.fixture(scope="session")
@@ -59,9 +63,26 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture(scope="session")
-def folders(sample_dir: str, awkward_dir: str, empty_dir: str) -> dict[str, str]:
-    """The three sets of tables that every query should cope with."""
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+def folders(sample_dir: str, large_dir: str, awkward_dir: str, empty_dir: str) -> dict[str, str]:
+    """Each set of tables by the name that ``for_query`` knows it under."""
+    return {"sample": sample_dir, "large": large_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="session")
+def query_runs(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]) -> dict[tuple, Future]:
+    return run_ahead(request, lambda name, tables: QUERIES[name](spark, folders[tables]).toArrow(), "name", "tables")
+
+
+@pytest.fixture
+def result(query_runs: dict[tuple, Future], name: str, tables: str) -> pa.Table:
+    """In a test marked ``for_query``: what the query returned."""
+    return query_runs[name, tables].result()
+
+
+@pytest.fixture
+def folder(folders: dict[str, str], tables: str) -> str:
+    """In a test marked ``for_query``: where the query's tables are."""
+    return folders[tables]
 
 
 @pytest.fixture

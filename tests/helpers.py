@@ -15,7 +15,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ringfence.queries.catalog import QUERIES
 from ringfence.sources.files import mark_complete
@@ -29,6 +29,16 @@ DEFINITIONS = {
 """The SQL definition of each query that has one."""
 
 
+def for_query(name: str, *table_sets: str) -> pytest.MarkDecorator:
+    """Run a test once per set of tables, with the fixtures ``result`` and ``folder``."""
+    return pytest.mark.parametrize(("name", "tables"), [(name, tables) for tables in table_sets])
+
+
+def as_rows(table: pa.Table) -> list[Row]:
+    """The rows of an Arrow table, in its order."""
+    return [Row(**values) for values in table.to_pylist()]
+
+
 def run_ahead(request: pytest.FixtureRequest, job: Callable[..., Any], *parameters: str) -> dict[tuple, Future]:
     """Run ``job`` side by side on the ``parameters`` of every selected test that uses the calling fixture.
 

@@ -7,22 +7,19 @@ import pytest
 
 from ringfence.operators import neighbours
 from ringfence.operators.neighbours import nearest_neighbours
-from ringfence.queries import monitoring, scoring
 from ringfence.queries.shared_sql import EACH_CATEGORY, RUN_DAY, SCORED, keyed
 from ringfence.sources.tables import Tables
-from tests.helpers import DEFINITIONS, run_sql
+from tests.helpers import DEFINITIONS, as_rows, for_query, run_sql
 
-
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+TABLE_SETS = ("sample", "awkward", "empty")
 
 
 def exact_rows(folder, sql):
     return sorted(tuple(row.values()) for row in run_sql(folder, sql).to_pylist())
 
 
-def test_daily_and_weekly_distinct_counts_are_close(spark, folder):
+@for_query("approx_daily_distincts", *TABLE_SETS)
+def test_daily_and_weekly_distinct_counts_are_close(result, folder):
     sql = """
     WITH e AS (
         SELECT event_ts::DATE AS day, sessionid AS s, nullif(nullif(customerid, '0'), 'NULL') AS c FROM signup_events
@@ -32,35 +29,38 @@ def test_daily_and_weekly_distinct_counts_are_close(spark, folder):
     FROM (SELECT DISTINCT day FROM e) d JOIN e ON e.day BETWEEN d.day - 6 AND d.day
     GROUP BY d.day
     """
-    estimates = sorted(monitoring.approx_daily_distincts(spark, folder).collect())
+    estimates = sorted(as_rows(result))
     for found, exact in zip(estimates, exact_rows(folder, sql), strict=True):
         assert found[:2] == exact[:2] and found[2:] == pytest.approx(exact[2:], rel=0.03, abs=0.5)
 
 
-def test_feature_cardinalities_are_close(spark, folder):
+@for_query("approx_feature_cardinality", *TABLE_SETS)
+def test_feature_cardinalities_are_close(result, folder):
     sql = f"""
     SELECT feature, count(*), count(*) FILTER (category = ''), count(DISTINCT category)
     FROM (SELECT {EACH_CATEGORY} FROM signup_events) GROUP BY feature
     """
-    estimates = sorted(monitoring.approx_feature_cardinality(spark, folder).collect())
+    estimates = sorted(as_rows(result))
     for found, exact in zip(estimates, exact_rows(folder, sql), strict=True):
         assert found[:3] == exact[:3] and found[3] == pytest.approx(exact[3], rel=0.03, abs=0.5)
 
 
-def test_frequent_values_are_all_found_and_rare_ones_never(spark, folder):
+@for_query("approx_frequent_values", *TABLE_SETS)
+def test_frequent_values_are_all_found_and_rare_ones_never(result, folder):
     sql = f"SELECT feature, category, count(*) FROM (SELECT {EACH_CATEGORY} FROM signup_events) GROUP BY ALL"
     exact = {(feature, category): count for feature, category, count in exact_rows(folder, sql)}
     ((total,),) = exact_rows(folder, "SELECT count(*) FROM signup_events")
-    found = {(row.feature, row.category): row for row in monitoring.approx_frequent_values(spark, folder).collect()}
+    found = {(row.feature, row.category): row for row in as_rows(result)}
     assert found.keys() >= {value for value, count in exact.items() if count >= 0.02 * total}
     for value, row in found.items():
         assert exact[value] >= 0.016 * total and abs(row.est_count - exact[value]) <= 0.002 * total
         assert row.total_rows == total
 
 
-def test_distance_quantiles_are_close_in_rank(spark, folder):
+@for_query("approx_distance_quantiles", *TABLE_SETS)
+def test_distance_quantiles_are_close_in_rank(result, folder):
     sql = f"WITH RECURSIVE {SCORED} SELECT cluster_id, list(distance ORDER BY distance) FROM scores GROUP BY ALL"
-    estimates = sorted(monitoring.approx_distance_quantiles(spark, folder).collect())
+    estimates = sorted(as_rows(result))
     for found, (cluster, distances) in zip(estimates, exact_rows(folder, sql), strict=True):
         assert found[:2] == (cluster, len(distances))
         for share, estimate in zip((0.5, 0.9, 0.99), found[2:]):
@@ -68,7 +68,8 @@ def test_distance_quantiles_are_close_in_rank(spark, folder):
             assert low - 1e-9 <= estimate <= high + 1e-9
 
 
-def test_the_reasons_for_a_flag_are_the_inputs_that_move_it_most(spark, folder):
+@for_query("explain_flags", *TABLE_SETS)
+def test_the_reasons_for_a_flag_are_the_inputs_that_move_it_most(spark, result, folder):
     model = Tables(spark, folder).current_model()
     vectors = DEFINITIONS["assemble_scoring_set"]
     sql = f"SELECT session_key, features FROM ({vectors}) WHERE session_key LIKE '%2023-04-09'"
@@ -81,7 +82,7 @@ def test_the_reasons_for_a_flag_are_the_inputs_that_move_it_most(spark, folder):
             values = np.maximum(weights @ values + bias, 0)
         return np.linalg.norm(values - model.centroids[cluster])
 
-    reasons, flagged = scoring.explain_flags(spark, folder).collect(), exact_rows(folder, DEFINITIONS["flag_sessions"])
+    reasons, flagged = as_rows(result), exact_rows(folder, DEFINITIONS["flag_sessions"])
     assert len(reasons) == 3 * len(flagged)
     for key, _, _, cluster, own_distance in flagged:
         gains = {
@@ -93,23 +94,19 @@ def test_the_reasons_for_a_flag_are_the_inputs_that_move_it_most(spark, folder):
         assert [row.distance_gain for row in found] == pytest.approx([gains[row.feature] for row in found], abs=1e-9)
 
 
-def share_of_true_neighbours(found, queries, cases):
-    """Checks the shape of a search result, and gives the share of it that an exact search would allow."""
-    by_query = {key: sorted(row for row in found if row.session_key == key) for key in queries}
-    assert sum(map(len, by_query.values())) == len(found)
-    close_enough = []
+def assert_true_neighbours(found, queries, cases):
+    assert {row.session_key for row in found} <= queries.keys()
     for key, point in queries.items():
         true = {other: np.linalg.norm(np.subtract(point, place)) for other, place in cases.items() if other != key}
-        rows, wanted = sorted(by_query[key], key=lambda row: row.neighbour_rank), sorted(true.values())[:5]
-        assert [row.neighbour_rank for row in rows] == list(range(1, len(wanted) + 1))
+        rows = sorted((row for row in found if row.session_key == key), key=lambda row: row.neighbour_rank)
+        assert [row.distance for row in rows] == pytest.approx(sorted(true.values())[:5], abs=1e-9)
+        assert [row.distance for row in rows] == pytest.approx([true[row.neighbour_key] for row in rows], abs=1e-9)
+        assert [row.neighbour_rank for row in rows] == list(range(1, len(rows) + 1))
         assert len({row.neighbour_key for row in rows}) == len(rows)
-        distances = sorted(true[row.neighbour_key] for row in rows)
-        assert [row.distance for row in rows] == pytest.approx(distances, abs=1e-9)
-        close_enough += [row.distance <= wanted[-1] + 1e-9 for row in rows]
-    return np.mean(close_enough) if close_enough else 1.0
 
 
-def test_flagged_sessions_get_their_nearest_known_cases(spark, folder):
+@for_query("nearest_risky_sessions", *TABLE_SETS)
+def test_flagged_sessions_get_their_nearest_known_cases(result, folder):
     sql = f"""
     WITH RECURSIVE {SCORED}
     SELECT session_key, embedding, flagged AND session_date = {RUN_DAY} AS asks,
@@ -119,15 +116,15 @@ def test_flagged_sessions_get_their_nearest_known_cases(spark, folder):
     sessions = exact_rows(folder, sql)
     queries = {key: embedding for key, embedding, asks, _ in sessions if asks}
     cases = {key: embedding for key, embedding, _, known in sessions if known}
-    assert share_of_true_neighbours(monitoring.nearest_risky_sessions(spark, folder).collect(), queries, cases) > 0.97
+    assert_true_neighbours(as_rows(result), queries, cases)
 
 
 @pytest.mark.parametrize("n_cases", [3, 600])
-def test_full_reach_is_exact_also_with_tiled_cells_and_piles_of_equal_points(spark, monkeypatch, n_cases):
+def test_the_search_is_exact_also_with_tiled_cells_and_piles_of_equal_points(spark, monkeypatch, n_cases):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 25)
     random = np.random.default_rng(0)
     points = {f"p{at}": [1.0, 1.0, 1.0] if at % 3 == 0 else random.normal(size=3).tolist() for at in range(660)}
     cases, queries = dict(list(points.items())[:n_cases]), dict(list(points.items())[::11])
     schema = "session_key string, embedding array<double>"
     tables = (spark.createDataFrame(side.items(), schema) for side in (queries, cases))
-    assert share_of_true_neighbours(nearest_neighbours(*tables, reach=1.0).collect(), queries, cases) == 1.0
+    assert_true_neighbours(nearest_neighbours(*tables).collect(), queries, cases)

@@ -98,9 +98,9 @@ def test_a_stopped_backfill_redoes_only_the_incomplete_days(spark, awkward_dir,
     assert files_below(tmp_path / "action_lists" / "run_date=2023-04-06") == finished
 
 
-def test_retraining_resumes_after_a_half_written_model(spark, sample_dir, tmp_path, monkeypatch):
+def test_retraining_resumes_after_a_half_written_model(spark, awkward_dir, tmp_path, monkeypatch):
     def retrain():
-        return QUERIES["retrain_and_score"](spark, sample_dir, folder=str(tmp_path)).collect()
+        return QUERIES["retrain_and_score"](spark, awkward_dir, folder=str(tmp_path)).collect()
 
     stop_once_before_completing(monkeypatch, model_store, "version=1")
     with pytest.raises(InterruptedError):
@@ -113,7 +113,7 @@ def test_retraining_resumes_after_a_half_written_model(spark, sample_dir, tmp_pa
     WITH {LINKS}, {ACTIONS} SELECT session_key, customerid FROM links
     WHERE run_date = '{RUN_DAY}' AND customerid NOT IN (SELECT customerid FROM actions WHERE action_date >= run_date)
     """
-    links = run_sql(sample_dir, open_links).to_pandas()
+    links = run_sql(awkward_dir, open_links).to_pandas()
     for row in decisions:
         assert row.flagged == (row.is_risky and row.distance <= row.distance_limit)
         assert row.open_customers == (links.session_key == row.session_key).sum()
@@ -141,12 +141,13 @@ def test_held_out_rows_shape_neither_scaler_nor_network_nor_centroids(spark, tmp
     store = ModelStore(spark, str(tmp_path / "models"))
     for folder in folders:
         settings = (EncoderSettings(max_epochs=5), ClusterSettings(count=3))
-        run_training(Tables(spark, folder), str(tmp_path / "rates"), store.folder, *settings)
+        placed = run_training(Tables(spark, folder), str(tmp_path / "rates"), store.folder, *settings)
     one, other = store.load(1), store.load(2)
     np.testing.assert_array_equal(one.scaler.hi, other.scaler.hi)
     np.testing.assert_array_equal(flatten_layers(one.layers), flatten_layers(other.layers))
     np.testing.assert_array_equal(one.centroids, other.centroids)
     assert one.calibration != other.calibration
+    assert store.report(2)["held_out"] == [{"tag": 1, "in_risky": placed.where("held_out").count(), "not_in_risky": 0}]
 
 
 def test_recalibration_changes_only_the_calibration(spark, sample_dir, tmp_path):

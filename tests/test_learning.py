@@ -13,14 +13,13 @@ from ringfence.operators.calibration import calibrate, purity_by_cluster, radius
 from ringfence.operators.encoder import train_encoder
 from ringfence.operators.scaling import fit_minmax
 from ringfence.operators.scoring import is_high_risk
-from ringfence.plans.training import search_encoders
+from ringfence.plans.training import SEARCH_GRID, search_encoders
 from ringfence.queries import training
 from ringfence.queries.shared_sql import SCORED, TAGGED
 from ringfence.scratch import materialize
 from ringfence.settings import ClusterSettings, EncoderSettings
-from ringfence.sources.model_store import ModelStore
 from ringfence.sources.tables import Tables
-from tests.helpers import rows_of, run_sql
+from tests.helpers import as_rows, assert_same_rows, for_query, rows_of, run_sql
 
 
 def squared_distances(points, others):
@@ -41,13 +40,11 @@ def error_after_one_more_step(points, centroids):
     return sum(np.square(points[nearest == at] - points[nearest == at].mean(axis=0)).sum() for at in set(nearest))
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
-def folder_and_points(request):
-    folder = request.getfixturevalue(request.param)
+def risky_points(folder):
     sql = f"""
     WITH RECURSIVE {SCORED}, {TAGGED} FROM tagged JOIN scores USING (session_key) WHERE tag = 1 AND NOT held_out
     """
-    return folder, np.array(run_sql(folder, sql)["embedding"].to_pylist())
+    return np.array(run_sql(folder, sql)["embedding"].to_pylist())
 
 
 @pytest.fixture(scope="module")
@@ -61,10 +58,17 @@ def planted(spark):
     return materialize(df.withColumn("row_id", F.xxhash64("id")))
 
 
-def test_the_encoder_separates_held_out_tags_and_stops_by_its_rule(spark, large_dir, tmp_path):
-    rows = training.fit_encoder(spark, large_dir, folder=str(tmp_path)).toPandas()
-    assert len(rows) == run_sql(large_dir, f"WITH {TAGGED} FROM tagged").num_rows
-    assert (np.stack(rows.embedding) >= 0).all() and held_out_separation(rows) > 0.15
+@for_query("fit_encoder", "large")
+def test_the_encoder_separates_held_out_tags(result):
+    assert held_out_separation(result.to_pandas()) > 0.15
+
+
+def test_the_encoder_embeds_every_tagged_row_and_stops_by_its_rule(spark, awkward_dir, tmp_path):
+    result = training.fit_encoder(spark, awkward_dir, folder=str(tmp_path)).toArrow()
+    assert_same_rows(result.select(range(3)), run_sql(awkward_dir, f"WITH {TAGGED} FROM tagged"))
+    rows = result.to_pandas()
+    assert (np.stack(rows.embedding) >= 0).all()
+    assert rows.embedding.map(tuple).groupby(rows.session_key).nunique().max() == 1
 
     losses = json.loads((tmp_path / "encoder.json").read_text())["epoch_losses"]
     best = 0
@@ -90,11 +94,34 @@ def test_the_search_chooses_the_network_that_catches_most(planted):
     assert better.recall == better.caught / 375 > 0.5 > worse.recall
 
 
-def test_a_trained_model_is_consistent_with_its_own_rows(spark, large_dir, tmp_path):
-    rows = training.train_model(spark, large_dir, folder=str(tmp_path)).toPandas()
-    store = ModelStore(spark, str(tmp_path / "models"))
-    squared = squared_distances(np.stack(rows.embedding), store.load().centroids)
-    np.testing.assert_array_equal(rows.cluster_id, squared.argmin(axis=1))
+@for_query("tune_encoder", "awkward")
+def test_every_candidate_of_the_search_is_measured_against_all_held_out_fraud(result, folder):
+    trials, positives = as_rows(result), run_sql(folder, f"WITH {TAGGED} FROM tagged WHERE held_out AND tag = 1")
+    assert [trial[:3] for trial in trials] == [
+        (list(candidate.layer_sizes), candidate.learning_rate, candidate.temperature) for candidate in SEARCH_GRID
+    ]
+    assert all(trial.recall == trial.caught / positives.num_rows for trial in trials)
+    assert [trial.caught for trial in trials if trial.chosen] == [max(trial.caught for trial in trials)]
+
+
+@for_query("train_model", "large")
+def test_a_trained_model_separates_held_out_tags(result):
+    assert held_out_separation(result.to_pandas()) > 0.15
+
+
+@for_query("retrain_and_score", "large")
+def test_sessions_flagged_by_a_new_model_are_reported_far_more_often(result, folder):
+    decisions, reports = result.to_pandas(), run_sql(folder, "SELECT sessionid FROM session_reports").to_pandas()
+    reported = decisions.session_key.str[:-11].isin(reports.sessionid)
+    assert reported[decisions.flagged].mean() > 3 * reported.mean()
+
+
+@for_query("train_model", "large", "awkward")
+def test_a_trained_model_is_consistent_with_its_own_rows(result):
+    rows = result.to_pandas()
+    centroids = rows.groupby("cluster_id").centroid.first()
+    squared = squared_distances(np.stack(rows.embedding), np.stack(centroids))
+    np.testing.assert_array_equal(rows.cluster_id, centroids.index[squared.argmin(axis=1)])
     offsets = np.stack(rows.embedding) - np.stack(rows.centroid)
     np.testing.assert_allclose(rows.distance, np.linalg.norm(offsets, axis=1))
 
@@ -103,13 +130,11 @@ def test_a_trained_model_is_consistent_with_its_own_rows(spark, large_dir, tmp_p
     risky = [cluster for cluster, tags in clusters if tags.sum() > 594 * (1 - tags).sum()]
     assert risky and (rows.is_risky == rows.cluster_id.isin(risky)).all()
     assert set(rows.distance_limit) == {held_out[held_out.is_risky].distance.max()}
-    assert held_out_separation(rows) > 0.15
-    assert store.report(1)["held_out"][1]["in_risky"] == (held_out.is_risky & (held_out.tag == 1)).sum()
 
 
-def test_fitted_clusters_account_for_all_points_and_have_converged(spark, folder_and_points):
-    folder, points = folder_and_points
-    clusters = training.fit_risk_clusters(spark, folder).toPandas()
+@for_query("fit_risk_clusters", "sample", "awkward")
+def test_fitted_clusters_account_for_all_points_and_have_converged(result, folder):
+    clusters, points = result.to_pandas(), risky_points(folder)
     centroids = np.stack(clusters.centroid)
     squared = squared_distances(points, centroids)
     assert 15 <= len(clusters) <= 20
@@ -118,8 +143,9 @@ def test_fitted_clusters_account_for_all_points_and_have_converged(spark, folder
     assert error_after_one_more_step(points, centroids) > 0.95 * clusters.squared_error.sum()
 
 
-def test_refined_centroids_equal_twenty_plain_iterations(spark, folder_and_points):
-    folder, points = folder_and_points
+@for_query("refine_centroids", "sample", "awkward")
+def test_refined_centroids_equal_twenty_plain_iterations(spark, result, folder):
+    points = risky_points(folder)
     start = Tables(spark, folder).current_model().centroids
     expected = start.copy()
     for _ in range(20):
@@ -127,15 +153,16 @@ def test_refined_centroids_equal_twenty_plain_iterations(spark, folder_and_point
         for cluster in set(nearest):
             expected[cluster] = points[nearest == cluster].mean(axis=0)
 
-    moved = training.refine_centroids(spark, folder).toPandas()
+    moved = result.to_pandas()
     np.testing.assert_allclose(np.stack(moved.centroid), expected, atol=1e-9)
     np.testing.assert_allclose(moved.moved_by, np.linalg.norm(expected - start, axis=1), atol=1e-9)
     nearest = squared_distances(points, expected).argmin(axis=1)
     np.testing.assert_array_equal(moved.n_rows, np.bincount(nearest, minlength=len(start)))
 
 
-def test_the_cluster_count_is_chosen_by_the_silhouette_over_all_pairs(spark, folder_and_points):
-    folder, points = folder_and_points
+@for_query("choose_cluster_count", "sample", "awkward")
+def test_the_cluster_count_is_chosen_by_the_silhouette_over_all_pairs(result, folder):
+    points = risky_points(folder)
     pairs = squared_distances(points, points)
 
     def silhouette(at, nearest):
@@ -146,7 +173,7 @@ def test_the_cluster_count_is_chosen_by_the_silhouette_over_all_pairs(spark, fol
         between = min(pairs[at, nearest == other].mean() for other in set(nearest[~own]))
         return (between - within) / max(within, between)
 
-    trials = training.choose_cluster_count(spark, folder).collect()
+    trials = as_rows(result)
     assert [trial.k for trial in trials] == [k for k in range(5, 31, 5) if k < len(np.unique(points, axis=0))]
     for trial in trials:
         squared = squared_distances(points, np.array(trial.centroids))

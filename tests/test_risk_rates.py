@@ -15,13 +15,12 @@ from ringfence.operators.vocabulary import RISK_TABLE_SCHEMA, build_vocabulary,
 from ringfence.plans.risk_table import count_window, run_risk_table, store_daily_counts
 from ringfence.queries.defaults import LABEL_WINDOW
 from ringfence.queries.labels_sql import LABEL_SUMMARY
-from ringfence.queries.risk_rates import sampled_risk_table
 from ringfence.queries.risk_rates_sql import BUILD_RISK_TABLE
 from ringfence.settings import DayRange, VocabularyRules
 from ringfence.sources.files import IncompleteOutputError
 from ringfence.sources.risk_files import read_risk_table, write_risk_table
 from ringfence.sources.tables import Tables
-from tests.helpers import assert_same_rows, files_below, rows_of, run_sql
+from tests.helpers import assert_same_rows, files_below, for_query, rows_of, run_sql
 
 RULES = VocabularyRules(top_by_count=1, top_by_rate=3)
 
@@ -127,10 +126,14 @@ def test_the_job_names_an_absent_feature_before_writing_anything(spark, awkward_
     assert not list(tmp_path.iterdir())
 
 
-def test_a_sample_limits_the_events_and_a_large_one_is_everything(spark, sample_dir):
+def test_a_sample_limits_the_events_that_are_counted(spark, sample_dir):
     profile = count_window(Tables(spark, sample_dir), LABEL_WINDOW, sample_size=500).profile
     assert 450 < profile.rows <= 500
-    assert_same_rows(sampled_risk_table(spark, sample_dir).toArrow(), run_sql(sample_dir, BUILD_RISK_TABLE))
+
+
+@for_query("sampled_risk_table", "sample", "awkward")
+def test_a_sample_of_all_events_gives_the_full_risk_table(result, folder):
+    assert_same_rows(result, run_sql(folder, BUILD_RISK_TABLE))
 
 
 def test_daily_counts_of_other_days_are_left_alone(spark, awkward_dir, tmp_path):

@@ -82,13 +82,15 @@ def test_a_run_of_repeats_is_cut_across_batches(spark):
     assert rows_of(batches.groupBy("batch_id").sum("copies")) == [*((batch, 5) for batch in range(6)), (6, 2)]
 
 
-def test_shard_results_are_added_through_a_tree(spark, monkeypatch):
+def test_shards_add_up_through_a_tree_also_after_their_cache_is_lost(spark, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 20)
     monkeypatch.setattr(shards, "FAN_IN", 3)
     rows = spark.range(200).select(F.xxhash64("id").alias("row_id"), F.array(F.col("id") * 1.0, F.lit(1.0)).alias("v"))
     with shards.sharded(rows, F.col("v")) as packed:
         assert packed.count == 10
-        np.testing.assert_array_equal(packed.total(lambda matrix, _: matrix.sum(axis=0)), [19_900, 200])
+        for _ in range(2):
+            np.testing.assert_array_equal(packed.total(lambda matrix, _: matrix.sum(axis=0)), [19_900, 200])
+            spark.catalog.clearCache()
 
 
 @pytest.mark.parametrize("max_broadcast", [10_000, 0], ids=["broadcast", "shuffled"])

@@ -2,21 +2,17 @@
 
 import pytest
 
-from ringfence.queries.catalog import QUERIES
 from tests.helpers import DEFINITIONS, assert_same_rows, run_ahead, run_sql
 
 
 @pytest.fixture(scope="module")
-def both_results(request, spark, folders):
-    def run_both(name, tables):
-        return QUERIES[name](spark, folders[tables]).toArrow(), run_sql(folders[tables], DEFINITIONS[name])
-
-    return run_ahead(request, run_both, "name", "tables")
+def sql_runs(request, folders):
+    return run_ahead(request, lambda name, tables: run_sql(folders[tables], DEFINITIONS[name]), "name", "tables")
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql_definition(both_results, name, tables):
-    actual, expected = both_results[name, tables].result()
+def test_query_matches_its_sql_definition(result, sql_runs, name, tables):
+    expected = sql_runs[name, tables].result()
     assert expected.num_rows > 0 or tables == "empty"
-    assert_same_rows(actual, expected)
+    assert_same_rows(result, expected)
