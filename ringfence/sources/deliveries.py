@@ -6,6 +6,7 @@ files on storage and the archive table ``feed_lines``, which keeps late deliveri
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 from datetime import date
@@ -24,6 +25,8 @@ from ringfence.settings import DayRange
 from ringfence.sources.files import exists
 from ringfence.sources.schemas import FEED_KEYS, SCHEMAS
 
+log = logging.getLogger(__name__)
+
 MIN_RESTORED_LINES, MAX_RESTORED_LINES = 2_000, 200_000
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -40,6 +43,7 @@ class Feed:
         return f"{self.prefix}{day}.csv"
 
 
+# The folder prefixes under which the feeds are delivered.
 NUMERIC_FILES = Feed("num_feat_daily_", "numeric_feed")
 CATEGORY_FILES = Feed("cat_feat_daily_", "category_feed")
 TAG_FILES = Feed("training_tags_", "training_tags")
@@ -76,6 +80,8 @@ class Delivery:
         delivered = [folder for folder in folders if exists(spark, folder)]
         if not delivered:
             raise FileNotFoundError(f"nothing was delivered to {', '.join(folders)}")
+        if absent := sorted(set(folders) - set(delivered)):
+            log.warning("nothing was delivered to %s", ", ".join(absent))
         relative = F.regexp_extract("_metadata.file_path", rf"^.*/({re.escape(feed.prefix)}{ISO_DAY}\.csv/.*)", 1)
         lines = spark.read.text(delivered, recursiveFileLookup=True).select(
             relative.alias("file_path"),
@@ -182,6 +188,7 @@ def classify_lines(feed_lines: DataFrame) -> DataFrame:
     headers = feed_lines.where(F.col("line_no") == 1)
     widths = headers.select("file_path", F.array_size(header_names(line)).alias("width"))
     lines = broadcast_or_salted_join(feed_lines, widths, "file_path", "left", ["line_no"])
+    # Indexing by the sign, rather than comparing three times, splits each line only once.
     surplus = F.signum(F.array_size(split_fields(line)) - F.col("width")).cast("int")
     by_width = F.coalesce(F.get(F.lit(["short", "complete", "long"]), surplus + 1), F.lit("broken"))
     kind = F.when(F.col("line_no") == 1, "header").when(line == "", "empty").otherwise(by_width)

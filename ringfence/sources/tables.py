@@ -14,13 +14,14 @@ from ringfence.operators.columns import normalize_columns, require_columns
 from ringfence.operators.labels import LabelFeeds
 from ringfence.scratch import materialize
 from ringfence.session import run_concurrently
-from ringfence.settings import DayRange
+from ringfence.settings import NUMERIC_LAYOUT, DayRange
 from ringfence.sources.deliveries import Feed, read_dated_feed
 from ringfence.sources.files import is_folder
 from ringfence.sources.model_store import newest_model
 from ringfence.sources.schemas import FEATURE_COLUMNS, SCHEMAS, as_ddl
 
 FILES_PER_BATCH = 10_000
+_LOADED_VECTOR = (NUMERIC_LAYOUT.vector, "array<double>")
 
 
 class Tables:
@@ -35,14 +36,14 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
         for name, table in (given or {}).items():
             types = _checked_types(name, table).items()
-            self._opened[name] = table.select(*(F.col(column).cast(to).alias(column) for column, to in types))
+            typed = table.select(*(F.col(column).cast(to).alias(column) for column, to in types))
+            self._opened[name] = _as_delivered(typed)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table ``name``."""
         if name not in self._opened:
-            # A declared schema alone would read an absent column as nulls, so the stored one is checked first.
-            types = _checked_types(name, self.spark.read.parquet(self._path(name)))
-            self._opened[name] = self.spark.read.schema(as_ddl(types)).parquet(self._path(name))
+            reader = self.spark.read.schema(self._schema(name))
+            self._opened[name] = _as_delivered(reader.parquet(self._path(name)))
         return self._opened[name]
 
     def with_deliveries(self, root: str, feeds: Iterable[Feed], days: DayRange) -> Tables:
@@ -58,8 +59,8 @@ class Tables:
         path = self._path(name)
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         watched = path if is_folder(self.spark, path) else f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(self[name].schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(watched)
+        reader = self.spark.readStream.schema(self._schema(name))
+        return _as_delivered(reader.option("maxFilesPerTrigger", files_per_batch).parquet(watched))
 
     def feature_feeds(self, days: DayRange | None = None) -> FeatureFeeds:
         """The keyed numeric and category rows of ``days``, or of every day."""
@@ -80,6 +81,10 @@ class Tables:
     def _several(self, *names: str) -> list[DataFrame]:
         return run_concurrently(self.spark, self.__getitem__, names)
 
+    def _schema(self, name: str) -> str:
+        # A declared schema alone would read an absent column as nulls, so the stored one is checked first.
+        return as_ddl(_checked_types(name, self.spark.read.parquet(self._path(name))))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -88,4 +93,15 @@ def _checked_types(name: str, table: DataFrame) -> dict[str, str]:
     """The table's columns with their declared types. Undeclared ones are kept, so further features can be used."""
     declared, table = SCHEMAS[name], normalize_columns(table)
     require_columns(table, [column for column in declared if column not in FEATURE_COLUMNS], name)
-    return {column: declared.get(column, stored_type) for column, stored_type in table.dtypes}
+    return {
+        column: stored_type if (column, stored_type) == _LOADED_VECTOR else declared.get(column, stored_type)
+        for column, stored_type in table.dtypes
+    }
+
+
+def _as_delivered(table: DataFrame) -> DataFrame:
+    """Undo what the loading jobs add to a feed, so that their tables can be inputs too."""
+    if _LOADED_VECTOR in table.dtypes:
+        numbers = F.col(NUMERIC_LAYOUT.vector).cast("array<string>")
+        table = table.withColumn(NUMERIC_LAYOUT.vector, F.array_join(numbers, " ", ""))
+    return table.drop("session_key", "session_date")

@@ -1,7 +1,7 @@
 """Session-day features and scores that are revised as more rows arrive.
 
 The output tables hold what is needed to merge in further rows, so they are the only state. A batch reads
-and writes just the session-days that it touches.
+the stored days that it touches and writes only the session-days that it changes.
 """
 
 from __future__ import annotations

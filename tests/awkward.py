@@ -33,7 +33,7 @@ EVENT_TIMES = [
 ]
 BAD_TOKENS = [
     *["", "nan", "inf", "-Infinity", "0,5", "1e999", "0x10", "1d", "1f"],
-    *["\t1", "1 ", "٣", "1e", ".", "+"],
+    *["\t1", "1\u2028", "\u0663", "1e", ".", "+"],
 ]
 GOOD_TOKENS = ["0", "0.25", "+.5", "1.", "-1.5", "25E-2", "007", "-0.0"]
 MEASUREMENTS = [None, math.nan, math.inf, -math.inf, -0.0, -3.0, 0.5, 1.0, 2.25, 4.0, 7.5]

@@ -23,7 +23,7 @@ from ringfence.queries.defaults import RUN_DAY, SCORED_DAYS
 from ringfence.queries.shared_sql import ACTIONS, LINKS
 from ringfence.settings import ClusterSettings, EncoderSettings, yesterday
 from ringfence.sources import csv_outputs, model_store
-from ringfence.sources.deliveries import NUMERIC_FILES, Delivery
+from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, Delivery, restore_files
 from ringfence.sources.files import IncompleteOutputError
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.stores import means_table
@@ -214,6 +214,17 @@ def test_a_model_is_trained_straight_from_csv_files_with_events_from_the_catalog
     assert 0 < sum(tag["in_risky"] + tag["not_in_risky"] for tag in store.report(1)["held_out"]) < 30
 
 
+def test_loaded_tables_score_like_the_files_they_came_from(spark, awkward_dir, tmp_path):
+    feeds = {"numeric": NUMERIC_FILES, "categories": CATEGORY_FILES}
+    tables = write_tables(tmp_path, {name: rows for name, rows in awkward_tables().items() if "_feed" not in name})
+    for option, feed in feeds.items():
+        restore_files(Tables(spark, tables)["feed_lines"], feed, RUN_DAY, f"{tables}/files")
+        out = f"{tables}/{feed.table}.parquet"
+        main(["load", "--files", f"{tables}/files", "--feed", option, "--day", str(RUN_DAY), "--out", out])
+    expected = run_sql(awkward_dir, DEFINITIONS["score_delivered_files"])
+    assert_same_rows(QUERIES["score_day"](spark, tables).toArrow(), expected)
+
+
 def test_a_query_runs_from_the_command_line_with_its_own_day(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
     main(["query", "--name", "flag_sessions", "--tables", awkward_dir, "--day", "2023-04-07", "--result", result])
