@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.operators.filters import ALL_PLACEHOLDERS, real_customer
+from ringfence.operators.graph import connected_components
 from ringfence.operators.labels import fraud_customers
 from ringfence.operators.skew import find_hot_keys, salted_join
 from ringfence.scratch import materialize
 
-MAX_EDGES_IN_ONE_TASK = 100_000
-
 
 def account_groups(events: DataFrame, customer_status: DataFrame) -> DataFrame:
     """Per customer: the group's smallest id as ``group_id``, its size and its known fraud customers."""
@@ -40,58 +38,3 @@ def account_groups(events: DataFrame, customer_status: DataFrame) -> DataFrame:
     )
     grouped = salted_join(members, groups, "component", "inner", find_hot_keys(members, "component"), ["customerid"])
     return grouped.select("customerid", "group_id", "group_size", "fraud_customers")
-
-
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
-    """For each ``vertex`` joined to another by the edges ``a``-``b``, one of its ``component``'s vertices.
-
-    Each level merges every vertex into the neighbour with the lowest hash (Bögeholz et al. 2020). That
-    removes a constant share of the vertices whatever the graph's shape, so even a long chain needs only
-    logarithmically many levels. Once ``max_local_edges`` or fewer are left, one task finishes them.
-    """
-    edges = materialize(_simple(edges))
-    levels = []
-    while not levels or edges.count() > max_local_edges:
-        merged = materialize(_lowest_neighbours(edges, seed=len(levels)))
-        edges = materialize(_contract(edges, merged))
-        levels.append(merged)
-
-    components = edges.groupBy().applyInArrow(_union_find, "vertex string, component string")
-    for merged in reversed(levels):
-        hot = find_hot_keys(merged, "into")
-        resolved = salted_join(merged, components.toDF("into", "component"), "into", "left", hot, ["vertex"])
-        components = materialize(resolved.select("vertex", F.coalesce("component", "into").alias("component")))
-    return components
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    between_two = edges.where(F.col("a") != F.col("b"))
-    return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("a", "b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ends).alias("lower_end"))
-    return offers.groupBy("vertex").agg(F.min("lower_end")["id"].alias("into"))
-
-
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    hot = find_hot_keys(edges, "a", "b")
-    for end in ("a", "b"):
-        edges = salted_join(edges, merged.toDF(end, f"new_{end}"), end, "inner", hot, ["a", "b"])
-    return _simple(edges.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-
-def _union_find(edges: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
-
-    def root(vertex: str) -> str:
-        while parents.setdefault(vertex, vertex) != vertex:
-            parents[vertex] = parents[parents[vertex]]
-            vertex = parents[vertex]
-        return vertex
-
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        parents[root(a)] = root(b)
-    vertices = list(parents)
-    return pa.table({"vertex": vertices, "component": [root(vertex) for vertex in vertices]})

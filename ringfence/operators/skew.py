@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringfence.functions.constants import constant_maps
@@ -20,6 +20,7 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 200_000
 MIN_COPIES_PER_PIECE = 100
 _PROBE_FRACTION = 0.005
+_ABOVE_ANY_COUNT = 1 << 60
 
 
 def spread_width(spark: SparkSession) -> int:
@@ -55,10 +56,18 @@ def find_hot_keys(df: DataFrame, *keys: str) -> HotKeys:
 
     Only those columns are read, and only one row in two hundred is shuffled.
     """
+    return hot_keys_in_probe(probe(df.select(*keys)), *keys)
+
+
+def probe(df: DataFrame) -> DataFrame:
+    """The share of ``df`` that is searched for hot keys."""
+    return df.sample(_PROBE_FRACTION, seed=0)
+
+
+def hot_keys_in_probe(probed: DataFrame, *keys: str) -> HotKeys:
+    """Like :func:`find_hot_keys`, for costly keys that were derived from a :func:`probe` only."""
     heaviest = (
-        df.select(*keys)
-        .sample(_PROBE_FRACTION, seed=0)
-        .select(F.explode(F.array(*map(F.xxhash64, keys))).alias("hash"))
+        probed.select(F.explode(F.array(*map(F.xxhash64, keys))).alias("hash"))
         .groupBy("hash")
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= HOT_KEY_ROWS * _PROBE_FRACTION)
@@ -66,7 +75,7 @@ def find_hot_keys(df: DataFrame, *keys: str) -> HotKeys:
         .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
-    width = spread_width(df.sparkSession)
+    width = spread_width(probed.sparkSession)
     pieces = {row.hash: min(row.hits, width) for row in heaviest[:MAX_HOT_KEYS]}
     return HotKeys(pieces, complete=len(heaviest) <= MAX_HOT_KEYS)
 
@@ -104,6 +113,17 @@ def broadcast_or_salted_join(
     return salted_join(rows.distinct() if distinct else rows, lookup.hint("merge"), key, how, hot, spread_by)
 
 
+def with_frequency(df: DataFrame, key: str, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``frequency``, the number of rows with the same ``key``, in one shuffle.
+
+    A hot key's rows are spread by ``spread_by`` and not counted. They all get the same number, above any real
+    count, which is enough to tell that a key recurs and to put keys in order from rare to common.
+    """
+    is_hot = hot.contains(key)
+    counted = F.count("*").over(Window.partitionBy(key, F.when(is_hot, F.hash(*spread_by))))
+    return df.withColumn("frequency", F.when(is_hot, hot.pieces_of(key) + _ABOVE_ANY_COUNT).otherwise(counted))
+
+
 def repeat_rows(df: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, numbering the repeats from 0 in ``copy``.
 

@@ -37,3 +37,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, and cut its lineage."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and have Spark drop the shuffle files that led to the result.
+
+    Otherwise they stay until a garbage collection, and a job of several large steps needs disk for all at once.
+    """
+    result = materialize(df)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return result
+
+
+def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as compressed Parquet, from which narrow columns can be read alone."""
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ringfence.model import Manifest
 from ringfence.operators import sampling, shards, skew
-from ringfence.operators.accounts import connected_components
+from ringfence.operators.graph import connected_components
 from ringfence.operators.assembly import FeatureFeeds, scoring_set
 from ringfence.operators.contrastive import form_batches
 from ringfence.operators.ranking import running_total, with_sort_range
