@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.llm.frames import bind, with_fields
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
+OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 # A full stop, question or exclamation mark that ends a word; or a Chinese, Devanagari or Arabic one anywhere.
@@ -22,7 +23,7 @@ SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？।؟۔]"""
 # Markup characters, and doubled exclamation or question marks.
 NOISE = rf"{SYMBOL}|[!?][!?]"
 # What stands between the entries of a menu or a breadcrumb trail.
-MENU_SEPARATORS = (" | ", " > ", " › ", " · ", " • ")
+MENU_SEPARATOR = "[|>›·•](?<= .) "
 # Phrases of legal footers, consent banners and page furniture, in lower case.
 BOILERPLATE_PHRASES = (
     "all rights reserved",
@@ -40,7 +41,8 @@ BOILERPLATE_PHRASES = (
 )
 RULES = ("navigation", "boilerplate", "punctuation")
 WINDOW_WORDS = 3
-POSITION_MASK = (1 << 32) - 1
+POSITION_MASK = (1 << 31) - 1
+HASH_MASK = (1 << 63) - 1 - POSITION_MASK
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class LineRules:
     max_separators_per_word: float = 0.2
     max_noise_per_word: float = 0.5
     boilerplate: tuple[str, ...] = BOILERPLATE_PHRASES
-    max_boilerplate_words: int = 30
+    max_boilerplate_bytes: int = 200
     max_lost_share: float = 0.4
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -65,7 +67,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     * boilerplate: it is short and holds a stock phrase;
     * punctuation: no sentence ends in it, or it is riddled with symbols or doubled marks.
 
-    Lines without a word stay. ``lost_share`` is the share of the text's characters in removed lines.
+    Lines without a word stay. ``lost_share`` is the share of the text's bytes in removed lines.
 
     The measures describe the text as it came: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with
     a word that equal an earlier one) and ``n_repeat_words`` (words in a run of three that occurs twice or more).
@@ -85,58 +87,58 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 def _measure(text: Column, rules: LineRules) -> Column:
     def judge(line: Column) -> Column:
-        return bind(
-            F.regexp_extract_all(line, F.lit(WORD), 0),
-            lambda words: F.struct(
-                line.alias("text"), words.alias("words"), _failed_rule(line, F.size(words), rules).alias("failed")
-            ),
-        )
+        return F.struct(line.alias("text"), _failed_rule(line, rules).alias("failed"))
 
+    # Splitting at one plain character is several times faster than matching each word.
+    spaced = reduce(lambda result, other: F.replace(result, F.lit(other), F.lit(" ")), OTHER_WHITE_SPACE, text)
     return bind(
         F.transform(F.split(text, "\n"), judge),
-        lambda lines: bind(F.flatten(lines["words"]), lambda words: _summarise(text, lines, words)),
+        lambda lines: bind(F.split(spaced, " "), lambda pieces: _summarise(text, lines, pieces)),
     )
 
 
-def _failed_rule(line: Column, n_words: Column, rules: LineRules) -> Column:
+def _failed_rule(line: Column, rules: LineRules) -> Column:
     """The name of the first rule that ``line`` fails, or null."""
-    separators = sum(_occurrences(line, separator) for separator in MENU_SEPARATORS)
+
+    def too_many(marks: Column, per_word: float) -> Column:
+        return (marks > 0) & (marks > per_word * F.regexp_count(line, F.lit(WORD)))
+
     phrases = F.lit(list(rules.boilerplate)).cast("array<string>")
     has_phrase = bind(F.lower(line), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
-    is_noisy = F.regexp_count(line, F.lit(NOISE)) > rules.max_noise_per_word * n_words
+    has_sentence = line.endswith(".") | line.rlike(SENTENCE_END)
     return (
-        F.when(n_words == 0, F.lit(None))
-        .when(separators > rules.max_separators_per_word * n_words, "navigation")
-        .when((n_words <= rules.max_boilerplate_words) & has_phrase, "boilerplate")
-        .when(~line.rlike(SENTENCE_END) | is_noisy, "punctuation")
+        F.when(~line.rlike(WORD), F.lit(None))
+        .when(too_many(F.regexp_count(line, F.lit(MENU_SEPARATOR)), rules.max_separators_per_word), "navigation")
+        .when((F.octet_length(line) <= rules.max_boilerplate_bytes) & has_phrase, "boilerplate")
+        .when(~has_sentence | too_many(F.regexp_count(line, F.lit(NOISE)), rules.max_noise_per_word), "punctuation")
     )
 
 
-def _summarise(text: Column, lines: Column, words: Column) -> Column:
+def _summarise(text: Column, lines: Column, pieces: Column) -> Column:
+    """The measures of ``text``, given its judged ``lines`` and the ``pieces`` between its white space characters."""
+
     def failing(rule: str) -> Column:
         return F.size(F.filter(lines["failed"], lambda failed: failed == rule))
 
-    worded = F.filter(lines, lambda line: F.size(line["words"]) > 0)["text"]
+    def with_words(words: Column, worded_lines: Column) -> Column:
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(text) - (F.size(pieces) - 1),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "n_dup_lines": bind(worded_lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
+            "n_repeat_words": _repeated_words(words),
+            **{f"n_{rule}_lines": failing(rule) for rule in RULES},
+        }
+        return F.struct(
+            *(count.cast("long").alias(name) for name, count in counts.items()),
+            F.array_join(passed, "\n").alias("clean_text"),
+            (F.octet_length(F.array_join(removed, "")) / F.greatest(F.octet_length(text), F.lit(1))).alias("lost_share"),
+        )
+
     passed = F.filter(lines, lambda line: line["failed"].isNull())["text"]
     removed = F.filter(lines, lambda line: line["failed"].isNotNull())["text"]
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(text) - sum(_occurrences(text, space) for space in WHITE_SPACE),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
-        "n_repeat_words": _repeated_words(words),
-        **{f"n_{rule}_lines": failing(rule) for rule in RULES},
-    }
-    return F.struct(
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        F.array_join(passed, "\n").alias("clean_text"),
-        (F.length(F.array_join(removed, "")) / F.greatest(F.length(text), F.lit(1))).alias("lost_share"),
-    )
-
-
-def _occurrences(text: Column, part: str) -> Column:
-    missing = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))
-    return (missing / len(part.encode())).cast("long")
+    with_a_word = F.filter(lines["text"], lambda line: line.rlike(WORD))
+    return bind(F.array_remove(pieces, ""), lambda words: with_words(words, with_a_word))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -146,27 +148,25 @@ def _repeated_words(words: Column) -> Column:
     Sorting those by their words then settles them exactly.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
-
     def spell(code: Column) -> Column:
         start = code.bitwiseAND(POSITION_MASK).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    codes = F.transform(first_words, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
-    suspects = _with_equal_key(codes, lambda code: F.shiftright(code, 32))
-    repeats = _with_equal_key(F.transform(suspects, spell), lambda suspect: suspect["words"])
-    covered = F.transform(repeats["start"], lambda start: F.sequence(start, start + (WINDOW_WORDS - 1)))
+        return F.struct(F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ").alias("words"), start.alias("start"))
+
+    n_windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, first + 1, n_windows) for first in range(WINDOW_WORDS)))
+    codes = F.transform(windows, lambda window, start: F.xxhash64(window).bitwiseAND(HASH_MASK).bitwiseOR(start))
+    suspects = _with_like_neighbour(codes, lambda one, other: one.bitwiseXOR(other) <= POSITION_MASK)
+    spelt = F.transform(F.array_distinct(suspects), spell)
+    starts = F.array_distinct(_with_like_neighbour(spelt, lambda one, other: one["words"] == other["words"])["start"])
+    covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(WINDOW_WORDS))))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_equal_key(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their ``key``, by which they must sort first, with another."""
-    return bind(
-        F.sort_array(items),
-        lambda ordered: F.filter(
-            ordered,
-            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
-        ),
-    )
+def _with_like_neighbour(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The items that are ``alike`` with the one before or after them when sorted; twice if with both."""
+
+    def neighbours(ordered: Column) -> Column:
+        return F.arrays_zip(ordered.alias("one"), F.slice(ordered, 2, F.size(ordered)).alias("other"))
+
+    pairs = F.filter(bind(F.sort_array(items), neighbours), lambda pair: alike(pair["one"], pair["other"]))
+    return bind(pairs, lambda found: F.concat(found["one"], found["other"]))
