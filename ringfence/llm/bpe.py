@@ -75,7 +75,8 @@ class BytePairCodec:
         ids, suffix = model["vocab"] | self._special, model["end_of_word_suffix"] or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
 
-        self._normalizer = Tokenizer.from_file(tokenizer_file).normalizer if description["normalizer"] else None
+        library = Tokenizer.from_file(tokenizer_file)
+        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._word = regex.compile(_word_pattern(description))
         self._byte_ids = np.array([ids[letter] for letter in alphabet], TOKEN_ID)
         self._last_byte_ids = np.array([ids[letter + suffix] for letter in alphabet], TOKEN_ID)
@@ -126,7 +127,7 @@ class BytePairCodec:
         if self._normalizer is not None:
             strings = map(self._normalizer.normalize_str, strings)
         words, counts = [], []
-        for found in map(self._word.findall, strings):
+        for found in map(self._split, strings):
             words += found
             counts.append(len(found))
 
@@ -142,6 +143,12 @@ class BytePairCodec:
             encoded = pc.if_else(pc.equal(chunks, token), np.array(number, TOKEN_ID).tobytes(), encoded)
         return encoded
 
+    def _split(self, chunk: str) -> list[str]:
+        if chunk.lstrip().isprintable():
+            return self._word.findall(chunk)
+        # Whether a recently assigned character is a letter depends on the library's own Unicode tables.
+        return [chunk[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(chunk)]
+
 
 def _preceded_by(data: np.ndarray, positions: np.ndarray, ending: bytes) -> np.ndarray:
     positions = positions[positions >= len(ending)]
