@@ -129,6 +129,7 @@ def _threshold(ranked: DataFrame, labels: DataFrame, drop_share: float | None) -
     below, mistakes = (np.cumsum([0, *histogram[name].to_numpy()]) for name in ("documents", "votes"))
     quantiles = below / below[-1]
     if drop_share is None:
-        best = cuts[mistakes == mistakes.min()]
-        drop_share = quantiles[np.abs(cuts - (best[0] + best[-1]) / 2).argmin()]
+        # Of the quantiles that misjudge the fewest labelled documents, take the one in the widest gap.
+        gaps = np.concatenate([[0], np.diff(strengths), [0]])
+        drop_share = quantiles[np.lexsort([-gaps, mistakes])[0]]
     return float(cuts[np.abs(quantiles - drop_share).argmin()])
