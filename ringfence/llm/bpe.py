@@ -105,7 +105,8 @@ class BytePairCodec:
         tokens = list_array(self._spellings.take(np.delete(ids, unknown)), offsets - np.searchsorted(unknown, offsets))
         if not self._restores_bytes:
             return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        joined = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _chunk_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut where no word can span: between texts, around special tokens, and where ASCII white space begins."""

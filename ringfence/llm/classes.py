@@ -18,6 +18,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
 def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component_id``: the smallest ``first_id`` that the ``links`` ``a``-``b`` lead to."""
     components = connected_components(links).withColumnRenamed("vertex", "node")
-    members = materialize(nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    joined = nodes.join(components, "node", "left")
+    members = materialize(joined.withColumn("component", F.coalesce("component", "node")))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup_join(members, smallest, "component", "node").drop("component")

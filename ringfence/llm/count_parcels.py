@@ -10,7 +10,7 @@ from ringfence.llm.arrays import positions_by_value
 
 
 def pack_parcels(table: np.ndarray, shards: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """Split the columns of ``table``, non-negative integers, by their ``shards``; return those and a parcel for each."""
+    """Split the columns of the integer ``table`` by their ``shards``; return those shards and a parcel for each."""
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = {shard: _pack(table.take(at, axis=1), compressor) for shard, at in positions_by_value(shards)}
     return list(parcels), list(parcels.values())

@@ -112,8 +112,9 @@ def _index(vectors: DataFrame, min_cosine: float, cell_size: int) -> tuple[DataF
 
     schema = ", ".join(["cell long", *(f"{name} binary" for name in CELL_ARRAYS)])
     cells = settle(map_groups(placed, ["cell"], _store_cell, schema)).select("cell", F.struct(*CELL_ARRAYS))
-    cell_pairs = pairs.join(cells.toDF("a", "left").hint("merge"), "a").join(cells.toDF("b", "right").hint("merge"), "b")
-    return rows.select("vec_id", "digest"), points, cell_pairs
+    for end, side in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(cells.toDF(end, side).hint("merge"), end)
+    return rows.select("vec_id", "digest"), points, pairs
 
 
 def _unit(vector: Column) -> Column:

@@ -82,7 +82,11 @@ def map_batches(df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Colu
 
 
 def map_groups(
-    df: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, rows: int = 1
+    df: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    rows: int = 1,
 ) -> DataFrame:
     """The rows that ``compute`` yields for each group of ``df`` by integer ``keys``. Groups must be of bounded size.
 

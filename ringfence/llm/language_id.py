@@ -58,7 +58,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
 
     schema = "band long, counts binary"
     counts = np.zeros((len(languages) * BANDS, (1 << BUCKET_BITS) // BANDS))
-    for band, content in map_tasks(map_tasks(labelled, count, schema).repartition("band"), _add_bands, schema).collect():
+    by_band = map_tasks(labelled, count, schema).repartition("band")
+    for band, content in map_tasks(by_band, _add_bands, schema).collect():
         counts[band] = np.frombuffer(content, np.int64)
     return _smooth(languages, counts.reshape(len(languages), 1 << BUCKET_BITS))
 

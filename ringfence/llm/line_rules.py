@@ -132,11 +132,11 @@ def _summarise(text: Column, lines: Column, pieces: Column) -> Column:
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
             F.array_join(passed, "\n").alias("clean_text"),
-            (F.octet_length(F.array_join(removed, "")) / F.greatest(F.octet_length(text), F.lit(1))).alias("lost_share"),
+            F.zeroifnull(F.try_divide(F.octet_length(removed), F.octet_length(text))).alias("lost_share"),
         )
 
     passed = F.filter(lines, lambda line: line["failed"].isNull())["text"]
-    removed = F.filter(lines, lambda line: line["failed"].isNotNull())["text"]
+    removed = F.array_join(F.filter(lines, lambda line: line["failed"].isNotNull())["text"], "")
     with_a_word = F.filter(lines["text"], lambda line: line.rlike(WORD))
     return bind(F.array_remove(pieces, ""), lambda words: with_words(words, with_a_word))
 

@@ -15,7 +15,7 @@ MAX_SHORT_WORD = 128
 
 
 class MergeTable:
-    """A tokenizer's merges; row ``rank`` of ``merges`` holds the ids of the left part, the right part and the result."""
+    """A tokenizer's ``merges`` in order of rank, each the ids of the left part, the right part and the result."""
 
     def __init__(self, merges: np.ndarray) -> None:
         self._pairs = pd.Index(merges[:, 0] << 32 | merges[:, 1])

@@ -26,7 +26,7 @@ from ringfence.llm.arrays import binary_array
 from ringfence.llm.classes import lookup_join, with_component_id
 from ringfence.llm.frames import ROW_KEY, Columns, annotate, map_batches, map_groups, row_key
 from ringfence.llm.signatures import Similarity, colliding_pairs, confirmed_links, set_digests, shingle_sets, signatures
-from ringfence.operators.skew import hot_keys_in_probe, probe, with_frequency
+from ringfence.operators.skew import find_hot_keys, hot_keys_in_probe, probe, salted_join, with_frequency
 from ringfence.scratch import settle
 
 TILE = ["posting", "low", "high"]
@@ -131,7 +131,8 @@ def _links_to_hubs(entries: DataFrame, probes: DataFrame, similarity: Similarity
     offers = lookup_join(entries.select("posting", "node"), central, "posting", "node")
     hubs = settle(offers.groupBy("node").agg(F.min("central")["node"].alias("hub")).where("hub != node"))
     contents = probes.select("node", "postings", "shingles")
-    pairs = lookup_join(hubs, contents.toDF("hub", "hub_postings", "hub_shingles"), "hub", "node").join(contents, "node")
+    of_hubs = contents.toDF("hub", "hub_postings", "hub_shingles")
+    pairs = salted_join(hubs.join(contents, "node"), of_hubs, "hub", "inner", find_hot_keys(hubs, "hub"), ["node"])
     colliding = pairs.where(F.size(F.array_intersect("postings", "hub_postings")) >= similarity.min_collisions)
     return map_batches(colliding.select("node", "hub", "shingles", "hub_shingles"), confirm, "a long, b long")
 

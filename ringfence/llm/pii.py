@@ -51,7 +51,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     mentions = collect_mentions(docs)
     values, _ = score_graph(mentions, bootstrap)
     found = lookup_join(mentions.drop("patterns"), values, "value", "version")
-    span = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "end", "confidence")
+    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
+    span = F.struct("start", rank, "kind", "end", "confidence")
     ordered = F.transform(F.sort_array(F.collect_set(span)), lambda one: one.dropFields("rank"))
     spans = found.groupBy(*ROW_KEY).agg(ordered.alias("spans"))
     return attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))

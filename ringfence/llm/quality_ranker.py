@@ -122,7 +122,8 @@ def _threshold(ranked: DataFrame, labels: DataFrame, drop_share: float | None) -
     clipped = F.greatest(F.least("strength", F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
     votes = labels.groupBy("doc_id").agg(F.sum(2 * F.col("quality") - 1).alias("vote"))
     bins = ranked.join(votes, "doc_id", "left").groupBy(F.rint(clipped * BINS_PER_UNIT).alias("bin"))
-    histogram = bins.agg(F.count("*").alias("documents"), F.sum("vote").alias("votes")).fillna(0).toArrow().sort_by("bin")
+    totals = bins.agg(F.count("*").alias("documents"), F.zeroifnull(F.sum("vote")).alias("votes"))
+    histogram = totals.toArrow().sort_by("bin")
 
     strengths = histogram["bin"].to_numpy() / BINS_PER_UNIT
     cuts = np.concatenate([strengths[:1] - 1, (strengths[1:] + strengths[:-1]) / 2, strengths[-1:] + 1])

@@ -82,7 +82,7 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """Finds repeated windows in pieces: ``data`` that starts at ``origin`` of a text and stands for ``copies`` places."""
+    """Finds repeated windows in pieces: ``data`` from ``origin`` on in a text, standing for ``copies`` places."""
 
     window: int
     collection_size: int

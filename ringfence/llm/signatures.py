@@ -122,7 +122,8 @@ def confirmed_links(tile: pa.RecordBatch, similarity: Similarity, needed: int) -
         others = others[classes[others] != classes[row]]
         in_row = np.zeros(len(distinct), bool)
         in_row[codes[offsets[row] : offsets[row + 1]]] = True
-        common = segment_sums(in_row[codes[ranges(offsets[others], sizes[others])]], offsets_of(sizes[others]), np.int64)
+        theirs = codes[ranges(offsets[others], sizes[others])]
+        common = segment_sums(in_row[theirs], offsets_of(sizes[others]), np.int64)
         linked = others[similarity.is_met(common, sizes[row], sizes[others])]
         joined, firsts = np.unique(classes[linked], return_index=True)
         classes[np.isin(classes, joined)] = classes[row]

@@ -75,9 +75,8 @@ def _split(points: DataFrame, large: DataFrame, cell_size: int) -> DataFrame:
 
 
 def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
-    for side in "ab":
-        children = cells.select(F.col("parent").alias(side), F.struct("cell", "centre", "radius").alias(f"{side}_child"))
-        pairs = pairs.join(children, side)
+    children = cells.select("parent", F.struct("cell", "centre", "radius"))
+    pairs = pairs.join(children.toDF("a", "a_child"), "a").join(children.toDF("b", "b_child"), "b")
     one, other = F.col("a_child"), F.col("b_child")
     squares = F.zip_with(one["centre"], other["centre"], lambda x, y: (x - y) * (x - y))
     apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -26,7 +26,7 @@ def unique_windows(fragments: pa.RecordBatch, window: int, folder: str) -> tuple
     data, offsets = binary_values(fragments["data"])
     is_unique = np.zeros(len(data), bool)
     is_unique[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
-    is_unique[_matching_windows(data, offsets, fragments["anchor_at"].to_numpy(), window, folder)] = False
+    is_unique[_matches(data, offsets, fragments["anchor_at"].to_numpy(), window, folder)] = False
     is_unique &= np.repeat(fragments["copies"].to_numpy() == 1, np.diff(offsets))
 
     runs = run_offsets(is_unique)
@@ -35,7 +35,7 @@ def unique_windows(fragments: pa.RecordBatch, window: int, folder: str) -> tuple
     return rows, firsts - offsets[rows], stops - offsets[rows]
 
 
-def _matching_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, window: int, folder: str) -> np.ndarray:
+def _matches(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, window: int, folder: str) -> np.ndarray:
     """Where in ``data`` the windows start that equal another."""
     width = min(SYMBOL_BYTES, (window + 1) // 2)
     symbol_at = eight_bytes(data) & LOW_BYTE_MASKS[width]
@@ -56,7 +56,8 @@ def _matching_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray
     starts = positions[suffixes] - lead
     fits = (starts >= offsets[rows[suffixes]]) & (starts + window <= offsets[rows[suffixes] + 1])
     starts, kinds = starts[fits], (groups * width + lead)[fits]
-    ends = [symbol_at[starts + at] for at in (0, (core - 1) * width + min(width, window - core * width), window - width)]
+    # Less than one symbol comes before the shared ones, and less than two after them.
+    ends = [symbol_at[starts + at] for at in (0, max(0, window - 2 * width), window - width)]
     return starts[_has_twin([kinds, *ends])]
 
 

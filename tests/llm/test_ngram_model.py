@@ -100,7 +100,7 @@ def test_a_model_of_nothing_scores_everything_zero(spark):
 @pytest.mark.parametrize("stored_bytes", [4, 8])
 def test_a_hash_array_finds_what_was_stored_and_nothing_else(tmp_path, size, stored_bytes):
     rng = np.random.default_rng(size)
-    stored, absent = np.sort(rng.integers(2**64, size=size, dtype=np.uint64)), rng.integers(2**64, size=99, dtype=np.uint64)
+    stored, absent = (np.sort(rng.integers(2**64, size=count, dtype=np.uint64)) for count in (size, 99))
     values = rng.integers(1, 40, (2, size))
     write_shard(str(tmp_path), 0, stored, values, stored_bytes)
     found = ShardedHashArray(str(tmp_path), 2).lookup(np.concatenate([stored, absent]), np.zeros(size + 99, int))

@@ -33,7 +33,7 @@ TEXTS = {
 
 
 def table(spark, rows):
-    full = [(doc_id, text, {2: "bb", 3: None}.get(doc_id, "aa"), None, text and len(text) or None) for doc_id, text in rows]
+    full = [(doc_id, text, {2: "bb", 3: None}.get(doc_id, "aa"), None, len(text or "")) for doc_id, text in rows]
     return small_table(spark, full, SCHEMA).withColumns({name: F.lit("junk") for name in CLASHING})
 
 

@@ -105,5 +105,6 @@ def test_the_classifiers_are_right_on_held_out_documents(results, docs, sample_d
     scored, identified = results[queries.quality_scores], results[queries.document_languages]
     assert all(row.held_out == (remainder(row, 3) == 1) for row in scored)
     assert all(row.held_out == (remainder(row, 5) == 0) for row in identified)
-    assert np.mean([row.predicted == quality[row.doc_id] for row in scored if row.held_out and row.doc_id in quality]) > 0.97
+    judged = [row for row in scored if row.held_out and row.doc_id in quality]
+    assert np.mean([row.predicted == quality[row.doc_id] for row in judged]) > 0.97
     assert np.mean([row.lang_pred == doc["lang"] for row, doc in zip(identified, docs) if row.held_out]) > 0.98

@@ -31,7 +31,7 @@ def test_the_arrays_equal_those_from_sorting_all_suffixes(work_folder, strings):
     data, offsets = binary_values(pa.array(strings))
     with private_folder(work_folder) as (files, folder):
         starts, shared = suffix_and_lcp_arrays(data, offsets, files, folder)
-    expected = sorted((string[at:], offset + at) for string, offset in zip(strings, offsets) for at in range(len(string)))
+    expected = sorted((one[at:], offset + at) for one, offset in zip(strings, offsets) for at in range(len(one)))
     suffixes = [suffix for suffix, _ in expected]
     assert starts.tolist() == [start for _, start in expected]
     assert shared.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]

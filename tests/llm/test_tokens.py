@@ -44,7 +44,7 @@ def assert_same_as_library(codecs, texts):
     ids, offsets = codec.encode(pa.array(texts, pa.string()))
     expected = [ids_of(library, text) for text in texts]
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
-    assert codec.decode(ids, offsets).to_pylist() == [library.decode(one, skip_special_tokens=False) for one in expected]
+    assert codec.decode(ids, offsets).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
 @settings(deadline=None, max_examples=300, derandomize=True)
@@ -60,7 +60,8 @@ def test_every_character_of_the_first_planes_is_classed_as_by_the_library(codecs
 
 def test_long_words_merge_like_short_ones(codecs):
     run_on = prose(1, 3_000).replace(" ", "").replace(".", "").replace("\n", "")
-    assert_same_as_library(codecs, [*(run_on[:size] for size in (127, 128, 129, 20_000)), "a" * 1_001, "=" * 777, " " * 300])
+    prefixes = [run_on[:size] for size in (127, 128, 129, 20_000)]
+    assert_same_as_library(codecs, [*prefixes, "a" * 1_001, "=" * 777, " " * 300])
 
 
 def test_documents_make_a_round_trip(spark, file, codecs):
@@ -127,5 +128,6 @@ def test_packing_places_every_token_once_and_like_with_like(spark):
 def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
     rows = [(size, 0, size, 1, np.ones(size, TOKEN_ID).tobytes()) for size in (3, 4)]
     pieces = small_table(spark, rows, "sequence_id long, offset long, length long, doc_id long, token_ids binary")
-    found = [np.frombuffer(row.token_ids, TOKEN_ID).tolist() for row in sorted(assemble_sequences(pieces, 8, 9).collect())]
+    sequences = sorted(assemble_sequences(pieces, sequence_length=8, pad_id=9).collect())
+    found = [np.frombuffer(row.token_ids, TOKEN_ID).tolist() for row in sequences]
     assert found == [[1, 1, 1, 9, 9, 9, 9, 9], [1, 1, 1, 1]]
