@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ringfence.functions.constants import small_table
 from ringfence.functions.matrices import group_sums, nearest_centre, squared_distances
 from ringfence.operators.shards import Shards, shard_count, sharded
-from ringfence.operators.skew import spread_width
 from ringfence.session import run_concurrently
 from ringfence.settings import ClusterSettings
 
@@ -50,13 +49,12 @@ class ClusterTotals:
 def fit_centroids(points: DataFrame, count: int, seed: int) -> np.ndarray:
     """Up to ``count`` k-means centroids of ``embedding``, sorted; fewer if the points are fewer.
 
-    ``points`` is materialized and has a ``row_id``, by which it is laid out so that a rerun starts alike.
+    ``points`` is materialized and has a ``row_id``, by which it is laid out so that it starts alike on any cluster.
     """
     n_rows = points.count()
     if n_rows == 0:
         return np.empty((0, 0))
-    n_partitions = min(shard_count(n_rows), spread_width(points.sparkSession))
-    laid_out = points.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
+    laid_out = points.repartition(shard_count(n_rows), "row_id").sortWithinPartitions("row_id")
     vectors = laid_out.select(array_to_vector("embedding").alias("features"))
     return np.unique(KMeans(k=count, seed=seed).fit(vectors).clusterCenters(), axis=0)
 

@@ -1,7 +1,8 @@
 """Data-parallel training of the embedding network.
 
-The loss only couples rows of one batch, so every shard runs Adam on its own batches, and the shards'
-weights and moments are then averaged by row count (McMahan et al. 2017). Every row is used in every epoch.
+The loss only couples rows of one batch, so in an epoch every shard runs Adam over its own batches. The shards'
+weights and moments are then averaged by row count (McMahan et al. 2017). Every row is used in every epoch, and
+this schedule is the same at every size. An epoch's loss is that of its averaged weights on fixed batches.
 """
 
 from __future__ import annotations
@@ -25,10 +26,6 @@ from ringfence.settings import EncoderSettings
 # Adam's decay rates and guard against division by zero (Kingma and Ba 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-# Shards too small for this many steps per epoch run a few epochs between two averagings.
-_STEPS_PER_AVERAGING = 32
-_MAX_EPOCHS_PER_AVERAGING = 5
-
 
 @dataclass(frozen=True, eq=False)
 class FittedEncoder:
@@ -88,18 +85,17 @@ def train_on_shards(shards: Shards, scaler: Scaler, settings: EncoderSettings) -
 def _epochs(
     shards: Shards, scaler: Scaler, widths: Sequence[int], settings: EncoderSettings
 ) -> Iterator[tuple[float, np.ndarray]]:
-    """Each epoch's loss and weights, both averaged over the shards. Spark only runs as far as is read."""
+    """Each epoch's loss and averaged weights. Spark only runs as far as is read.
+
+    One pass measures the weights of the epoch before and trains the next.
+    """
     weights = _initial_weights(widths, settings.seed)
     state = _Optimiser(weights, np.zeros_like(weights), np.zeros_like(weights))
-    steps_per_epoch = math.ceil(shards.n_rows / shards.count / settings.batch_size)
-    stride = min(math.ceil(_STEPS_PER_AVERAGING / steps_per_epoch), _MAX_EPOCHS_PER_AVERAGING)
-    for first in range(0, settings.max_epochs, stride):
-        epochs = range(first, min(first + stride, settings.max_epochs))
-        averaged = shards.total(partial(_train_shard, state, epochs, scaler, widths, settings)) / shards.n_rows
-        losses, vectors = np.split(averaged, [len(epochs)])
-        *history, gradient_mean, gradient_square = vectors.reshape(-1, len(weights))
-        yield from zip(losses.tolist(), history)
-        state = _Optimiser(history[-1], gradient_mean, gradient_square)
+    for epoch in range(settings.max_epochs + 1):
+        averaged = shards.total(partial(_train_shard, state, epoch, scaler, widths, settings)) / shards.n_rows
+        if epoch > 0:
+            yield float(averaged[0]), state.weights
+        state = _Optimiser(*averaged[1:].reshape(len(state), -1))
 
 
 def _initial_weights(widths: Sequence[int], seed: int) -> np.ndarray:
@@ -114,30 +110,30 @@ def _initial_weights(widths: Sequence[int], seed: int) -> np.ndarray:
 
 def _train_shard(
     state: _Optimiser,
-    epochs: range,
+    epoch: int,
     scaler: Scaler,
     widths: Sequence[int],
     settings: EncoderSettings,
     matrix: np.ndarray,
     shard: int,
 ) -> np.ndarray:
-    """Each epoch's loss, each epoch's weights and the final moments, all times the shard's row count."""
+    """The loss of ``state`` and the state after one more epoch, all times the shard's row count."""
     # Gradients need only single precision; the weights that they move keep double.
     tags, inputs = matrix[:, 0], scaler.apply(matrix[:, 1:]).astype(np.float32)
     n_batches = math.ceil(len(matrix) / settings.batch_size)
-    losses, history = [], []
-    for epoch in epochs:
-        order = np.random.default_rng([settings.seed, epoch, shard]).permutation(len(matrix))
-        learning_rate = settings.learning_rate * settings.learning_rate_decay**epoch
-        epoch_loss = 0.0
-        for step, batch in enumerate(np.array_split(order, n_batches), start=epoch * n_batches + 1):
-            layers = unflatten_layers(state.weights.astype(np.float32), widths)
-            loss, gradient = loss_gradient(inputs[batch], tags[batch], layers, settings.temperature)
-            state = _adam_step(state, flatten_layers(gradient), step, learning_rate)
-            epoch_loss += loss * len(batch) / len(matrix)
-        losses.append(epoch_loss)
-        history.append(state.weights)
-    return len(matrix) * np.concatenate([losses, *history, state.gradient_mean, state.gradient_square])
+
+    def measure(weights: np.ndarray, batch: np.ndarray) -> tuple[float, list[Layer]]:
+        layers = unflatten_layers(weights.astype(np.float32), widths)
+        return loss_gradient(inputs[batch], tags[batch], layers, settings.temperature)
+
+    fixed_batches = np.array_split(np.arange(len(matrix)), n_batches)
+    total_loss = sum(measure(state.weights, batch)[0] * len(batch) for batch in fixed_batches)
+
+    order = np.random.default_rng([settings.seed, epoch, shard]).permutation(len(matrix))
+    learning_rate = settings.learning_rate * settings.learning_rate_decay**epoch
+    for step, batch in enumerate(np.array_split(order, n_batches), start=epoch * n_batches + 1):
+        state = _adam_step(state, flatten_layers(measure(state.weights, batch)[1]), step, learning_rate)
+    return np.concatenate([[total_loss], len(matrix) * np.concatenate(state)])
 
 
 def _adam_step(state: _Optimiser, gradient: np.ndarray, step: int, learning_rate: float) -> _Optimiser:

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from ringfence.functions.matrices import to_matrix
 from ringfence.operators.skew import spread_width
 
-MIN_SHARD_ROWS = 1_000
 MAX_SHARD_ROWS = 32_000
-PREFERRED_SHARDS = 8
+SPARE_SHARDS = 2
 FAN_IN = 32
 
 _SHARD_SCHEMA = "shard bigint, n_rows bigint, values binary"
@@ -58,8 +57,8 @@ class Shards:
 
 
 def shard_count(n_rows: int) -> int:
-    """Several shards as soon as each is worth a task, and as many more as keep them within the bound."""
-    return max(1, min(n_rows // MIN_SHARD_ROWS, PREFERRED_SHARDS), math.ceil(n_rows / MAX_SHARD_ROWS))
+    """One shard per ``MAX_SHARD_ROWS`` rows and two more, so that a small table is split just like a large one."""
+    return math.ceil(n_rows / MAX_SHARD_ROWS) + SPARE_SHARDS
 
 
 @contextmanager
