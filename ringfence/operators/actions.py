@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.keys import session_key
 from ringfence.operators.filters import ENFORCEMENT_PLACEHOLDERS, filter_date_range, real_customer
-from ringfence.operators.skew import broadcast_or_salted_join
+from ringfence.operators.skew import NO_HOT_KEYS, CountedLookup, broadcast_or_salted_join
 from ringfence.settings import DayRange
 
 
@@ -63,9 +63,10 @@ def candidates_by_day(links: DataFrame, scored: DataFrame) -> DataFrame:
 
 def mark_actioned(candidates: DataFrame, actions: DataFrame) -> DataFrame:
     """Add ``actioned``: whether the customer has an action on or after the row's ``run_date``."""
-    latest = actions.groupBy("customerid").agg(F.max("action_date").alias("last_action"))
-    actioned = F.coalesce(F.col("last_action") >= F.col("run_date"), F.lit(False))
-    return candidates.join(latest, "customerid", "left").select(*candidates.columns, actioned.alias("actioned"))
+    counted = CountedLookup.of(candidates)
+    marked = counted.rows.join(latest_actions(_history_of(counted, actions)), "customerid", "left")
+    actioned = F.coalesce(F.col("action_date") >= F.col("run_date"), F.lit(False))
+    return marked.select(*candidates.columns, actioned.alias("actioned"))
 
 
 def suppress_actioned(candidates: DataFrame, actions: DataFrame) -> DataFrame:
@@ -73,10 +74,24 @@ def suppress_actioned(candidates: DataFrame, actions: DataFrame) -> DataFrame:
     return mark_actioned(candidates, actions).where(~F.col("actioned")).drop("actioned")
 
 
+def latest_actions(actions: DataFrame) -> DataFrame:
+    """Each customer's last action, which is all that suppression needs."""
+    return actions.groupBy("customerid").agg(F.max("action_date").alias("action_date"))
+
+
 def earliest_action(candidates: DataFrame, actions: DataFrame) -> DataFrame:
     """For each candidate among ``actions``, the first action's day as ``detection_date``."""
-    earliest = actions.groupBy("customerid").agg(F.min("action_date").alias("detection_date"))
-    return earliest.join(candidates, "customerid", "semi")
+    history = _history_of(CountedLookup.of(candidates.select("customerid")), actions)
+    return history.groupBy("customerid").agg(F.min("action_date").alias("detection_date"))
+
+
+def _history_of(candidates: CountedLookup, actions: DataFrame) -> DataFrame:
+    """The candidates' own actions, picked out before the history is grouped.
+
+    Where that takes a shuffle, repeats are dropped first, which leaves any customer at most one row per day.
+    """
+    history = actions if candidates.is_small else actions.distinct()
+    return candidates.join_to(history, "customerid", "semi", NO_HOT_KEYS, [])
 
 
 def stage_counts(scored: DataFrame, marked_candidates: DataFrame) -> DataFrame:

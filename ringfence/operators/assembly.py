@@ -13,7 +13,7 @@ from ringfence.functions.keys import key_day
 from ringfence.model import Manifest
 from ringfence.operators.columns import require_columns
 from ringfence.operators.encoding import encode_categories
-from ringfence.operators.filters import event_days, key_rows
+from ringfence.operators.filters import filter_event_days, key_rows
 from ringfence.operators.means import AS_FEATURES, finish_means, partial_totals
 from ringfence.operators.modes import consolidate_mode
 from ringfence.operators.sampling import split_train_test
@@ -47,7 +47,7 @@ class FeatureFeeds:
         n_keys, first, last = wanted.agg(F.count("*"), F.min(day), F.max(day)).first()
         if n_keys == 0:
             return self._each(lambda feed: feed.limit(0))
-        feeds = self._each(lambda feed: feed.where(event_days(DayRange(first, last))))
+        feeds = self._each(lambda feed: filter_event_days(feed, DayRange(first, last)))
         if n_keys > MAX_BROADCAST_KEY_HASHES:
             return feeds
         hashes = F.broadcast(wanted.select(F.xxhash64("session_key").alias("_wanted")))
@@ -142,5 +142,6 @@ def training_set(
     modes = consolidate_mode(feeds.categories, manifest.categories).join(labels.hint("merge"), "session_key")
     inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, [manifest], "inner", step)
     per_tag = inputs.select("session_key", F.inline("tags"), *inputs.drop("session_key", "tags", "n_rows").columns)
-    rows = repeat_rows(per_tag, "copies", ["session_key"])
+    most = labels.agg(F.max(F.array_max("tags.copies"))).first()[0] or 0
+    rows = repeat_rows(per_tag, "copies", ["session_key"], most)
     return rows.withColumn("row_id", F.xxhash64("session_key", "tag", "copy")).drop("copy")

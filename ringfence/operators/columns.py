@@ -32,8 +32,13 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
+def quoted(name: str) -> str:
+    """``name`` as Spark takes it literally, whatever characters a file's header has put in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _as_category(feature: str) -> str:
-    return f"coalesce(cast(`{feature}` AS string), '')"
+    return f"coalesce(cast({quoted(feature)} AS string), '')"
 
 
 def fill_missing_categories(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -49,7 +54,7 @@ def category_array(features: Sequence[str]) -> Column:
 
 def expand_array(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Replace an array column by one column per element, null where the array is too short."""
-    elements = (f"get(`{column}`, {position}) AS `{name}`" for position, name in enumerate(names))
+    elements = (f"get(`{column}`, {position}) AS {quoted(name)}" for position, name in enumerate(names))
     return df.selectExpr("*", *elements).drop(column)
 
 

@@ -28,7 +28,7 @@ def filter_date_range(df: DataFrame, column: str, days: DayRange | None) -> Data
     if days is None:
         return df.where(F.col(column).isNotNull())
     started = df.where(F.col(column) >= days.first)
-    return started if days.last is None else started.where(F.col(column) < days.day_after)
+    return started if days.last in (None, date.max) else started.where(F.col(column) < days.day_after)
 
 
 def filter_eligible(events: DataFrame, window: DayRange) -> DataFrame:
@@ -47,21 +47,22 @@ def key_problem() -> Column:
     return F.when(F.isnull("sessionid"), "no_sessionid").when(~has_day(), "no_day")
 
 
-def event_days(days: DayRange) -> Column:
-    """Whether the text ``event_time``, if it has a day at all, has one of ``days``.
+def filter_event_days(feed: DataFrame, days: DayRange) -> DataFrame:
+    """The rows whose text ``event_time``, if it has a day at all, has one of ``days``.
 
-    ISO dates sort as text, and a comparison of the raw text lets Parquet skip other days' row groups.
+    A feed that is stored by ``session_date`` has its other days' folders skipped. In any other, ISO dates sort as
+    text, and a comparison of the raw text lets Parquet skip other days' row groups.
     """
-    started = F.col("event_time") >= days.first.isoformat()
-    if days.last is None or days.last == date.max:
-        return started
-    return started & (F.col("event_time") < days.day_after.isoformat())
+    if ("session_date", "date") in feed.dtypes:
+        feed = filter_date_range(feed, "session_date", days)
+    started = feed.where(F.col("event_time") >= days.first.isoformat())
+    return started if days.last in (None, date.max) else started.where(F.col("event_time") < days.day_after.isoformat())
 
 
 def key_rows(feed: DataFrame, days: DayRange | None = None) -> DataFrame:
     """Add ``session_key`` to the rows of a feed, keeping those that have one on one of ``days``."""
     if days is not None:
-        feed = feed.where(event_days(days))
+        feed = filter_event_days(feed, days)
     usable = feed.where(F.isnotnull("sessionid") & has_day())
     checked_day = F.col("event_time").substr(1, ISO_DAY_LENGTH)
     return usable.withColumn("session_key", session_key(F.col("sessionid"), checked_day))

@@ -9,11 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.functions.keys import fingerprint
 from ringfence.operators.columns import require_columns
 from ringfence.operators.filters import filter_date_range, filter_eligible
 from ringfence.operators.sampling import sample_n
-from ringfence.operators.skew import HotKeys, find_hot_keys, salted_join
+from ringfence.operators.skew import NO_HOT_KEYS, CountedLookup, HotKeys, find_hot_keys
 from ringfence.scratch import materialize
+from ringfence.session import run_concurrently
 from ringfence.settings import CATEGORY_FEATURES, DayRange
 
 EVENT_IDS = ("sessionid", "customerid")
@@ -43,41 +45,38 @@ def reported_customers(customer_reports: DataFrame) -> DataFrame:
     return customer_reports.select(F.col("customer_id").cast("string").alias("customerid"), "report_date")
 
 
-def flag_members(
-    rows: DataFrame, key: str, members: Mapping[str, DataFrame], hot: HotKeys, spread_by: Sequence[str]
-) -> DataFrame:
-    """Add one 0/1 column per entry of ``members``: whether the row's ``key`` occurs in that table.
-
-    The tables are first folded to one row per key, so there is one join and it multiplies no row.
-    """
-    listed = (table.select(key, F.lit(flag).alias("flag")) for flag, table in members.items())
-    flags = (F.max((F.col("flag") == flag).cast("int")).alias(flag) for flag in members)
-    lookup = reduce(DataFrame.union, listed).groupBy(key).agg(*flags)
-    return salted_join(rows, lookup, key, "left", hot, spread_by).fillna(0, list(members))
-
-
-def attach_labels(
-    rows: DataFrame, feeds: LabelFeeds, window: DayRange, hot: HotKeys, late_reports: bool = True
-) -> DataFrame:
-    """Add a 0/1 flag per fraud feed, and ``tag`` for any of them.
+def fold_feeds(feeds: LabelFeeds, window: DayRange, late_reports: bool = True) -> dict[str, CountedLookup]:
+    """For each of ``EVENT_IDS``, one row per reported id with a 0/1 flag per fraud feed, so joins multiply no row.
 
     ``tag1``: the customer was reported in the window or, with ``late_reports``, at any time after it.
     ``tag3``: the customer's account has the state 'Fraud'.
     ``tag2`` and ``tag4``: the session was reported within the window, by feed 'b' and 'a'.
     """
     report_days = DayRange(window.first) if late_reports else window
-    by_customer = {
-        "tag1": filter_date_range(reported_customers(feeds.customer_reports), "report_date", report_days),
-        "tag3": fraud_customers(feeds.customer_status),
-    }
     reports = filter_date_range(feeds.session_reports, "report_ts", window)
-    by_session = {flag: reports.where(F.col("feed") == feed) for flag, feed in SESSION_FEEDS.items()}
+    members = {
+        "sessionid": {flag: reports.where(F.col("feed") == feed) for flag, feed in SESSION_FEEDS.items()},
+        "customerid": {
+            "tag1": filter_date_range(reported_customers(feeds.customer_reports), "report_date", report_days),
+            "tag3": fraud_customers(feeds.customer_status),
+        },
+    }
+
+    def fold(key: str) -> CountedLookup:
+        listed = (table.select(key, F.lit(flag).alias("flag")) for flag, table in members[key].items())
+        flags = (F.max((F.col("flag") == flag).cast("int")).alias(flag) for flag in members[key])
+        return CountedLookup.of(reduce(DataFrame.union, listed).groupBy(key).agg(*flags))
+
+    return dict(zip(members, run_concurrently(reports.sparkSession, fold, members)))
+
 
+def attach_labels(rows: DataFrame, flags: Mapping[str, CountedLookup], hot: HotKeys) -> DataFrame:
+    """Add the ``flags`` of :func:`fold_feeds` to a table or a stream, and ``tag`` for any of them."""
     # Hashing the row up front lets Spark drop unused feature columns before the joins.
     flagged = rows.withColumn("_spread", F.hash(F.struct("*")))
-    flagged = flag_members(flagged, "customerid", by_customer, hot, ["_spread"])
-    flagged = flag_members(flagged, "sessionid", by_session, hot, ["_spread"])
-    return flagged.select(*rows.columns, *FEED_FLAGS, F.greatest(*FEED_FLAGS).alias("tag"))
+    for key, lookup in flags.items():
+        flagged = lookup.join_to(flagged, key, "left", hot, ["_spread"])
+    return flagged.fillna(0, list(FEED_FLAGS)).select(*rows.columns, *FEED_FLAGS, F.greatest(*FEED_FLAGS).alias("tag"))
 
 
 def label_events(
@@ -98,5 +97,11 @@ def label_events(
     eligible = filter_eligible(events, window).select(*EVENT_IDS, *columns)
     if sample_size is not None:
         eligible = materialize(sample_n(eligible, sample_size))
-    hot = find_hot_keys(eligible, *EVENT_IDS)
-    return attach_labels(eligible.distinct(), feeds, window, hot, late_reports)
+    flags = fold_feeds(feeds, window, late_reports)
+    if all(lookup.is_small for lookup in flags.values()):
+        return attach_labels(eligible.distinct(), flags, NO_HOT_KEYS)
+
+    # Only the ids go through the two joins. The wide rows are shuffled once, to be made distinct and labelled.
+    marked = eligible.withColumn("_row", fingerprint(eligible.columns))
+    labels = attach_labels(marked.select("_row", *EVENT_IDS).distinct(), flags, find_hot_keys(eligible, *EVENT_IDS))
+    return marked.dropDuplicates(["_row"]).join(labels.drop(*EVENT_IDS).hint("merge"), "_row").drop("_row")

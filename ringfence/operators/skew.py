@@ -51,6 +51,9 @@ class HotKeys:
         return F.when(self.contains(key), by_hash[F.xxhash64(key)]).otherwise(1)
 
 
+NO_HOT_KEYS = HotKeys({})
+
+
 def find_hot_keys(df: DataFrame, *keys: str) -> HotKeys:
     """The values that have about ``HOT_KEY_ROWS`` rows or more in any of the columns ``keys``.
 
@@ -96,6 +99,26 @@ def salted_join(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class CountedLookup:
+    """A narrow table that has been computed and counted once, to be joined to any number of tables or batches."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, lookup: DataFrame) -> CountedLookup:
+        """Compute ``lookup`` now."""
+        lookup = materialize(lookup)
+        return cls(lookup, lookup.count() <= MAX_BROADCAST_ROWS)
+
+    def join_to(self, rows: DataFrame, key: str, how: str, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:
+        """Join by broadcast if the lookup is small, else by :func:`salted_join`. ``rows`` may be a stream."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), key, how)
+        return salted_join(rows, self.rows.hint("merge"), key, how, hot, spread_by)
+
+
 def broadcast_or_salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str], distinct: bool = False
 ) -> DataFrame:
@@ -105,12 +128,11 @@ def broadcast_or_salted_join(
     ``distinct``, copies of a row count once: they are dropped after a broadcast join, which has already
     shed most rows, but before a salted one, which could not spread them.
     """
-    lookup = materialize(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        joined = rows.join(F.broadcast(lookup), key, how)
+    counted = CountedLookup.of(lookup)
+    if counted.is_small:
+        joined = counted.join_to(rows, key, how, NO_HOT_KEYS, spread_by)
         return joined.distinct() if distinct else joined
-    hot = find_hot_keys(rows, key)
-    return salted_join(rows.distinct() if distinct else rows, lookup.hint("merge"), key, how, hot, spread_by)
+    return counted.join_to(rows.distinct() if distinct else rows, key, how, find_hot_keys(rows, key), spread_by)
 
 
 def with_frequency(df: DataFrame, key: str, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:
@@ -124,13 +146,16 @@ def with_frequency(df: DataFrame, key: str, hot: HotKeys, spread_by: Sequence[st
     return df.withColumn("frequency", F.when(is_hot, hot.pieces_of(key) + _ABOVE_ANY_COUNT).otherwise(counted))
 
 
-def repeat_rows(df: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame:
+def repeat_rows(df: DataFrame, copies: str, keys: Sequence[str], most: int) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, numbering the repeats from 0 in ``copy``.
 
-    Large counts are cut into pieces and shuffled first, so no task expands a hot row alone.
+    If ``most``, the greatest count, is large, counts are cut into pieces and shuffled first, so that no task
+    expands a hot row alone. Otherwise the rows stay where they are.
     """
     piece_size = F.greatest(F.ceil(F.sqrt(copies)), F.lit(MIN_COPIES_PER_PIECE))
     first = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, piece_size))
     last = F.least(F.col("_first") + piece_size, F.col(copies)) - 1
-    pieces = df.withColumn("_first", first).repartition(*keys, "_first")
+    pieces = df.withColumn("_first", first)
+    if most > MIN_COPIES_PER_PIECE:
+        pieces = pieces.repartition(*keys, "_first")
     return pieces.withColumn("copy", F.explode(F.sequence("_first", last))).drop("_first", copies)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringfence.model import Model
 from ringfence.operators.actions import union_action_feeds
 from ringfence.operators.assembly import FeatureFeeds
-from ringfence.operators.columns import normalize_columns, require_columns
+from ringfence.operators.columns import normalize_columns, quoted, require_columns
 from ringfence.operators.labels import LabelFeeds
 from ringfence.scratch import materialize
 from ringfence.session import run_concurrently
@@ -36,21 +36,19 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
         for name, table in (given or {}).items():
             types = _checked_types(name, table).items()
-            typed = table.select(*(F.col(column).cast(to).alias(column) for column, to in types))
-            self._opened[name] = _as_delivered(typed)
+            typed = table.select(*(F.col(quoted(column)).cast(to).alias(column) for column, to in types))
+            self._opened[name] = typed
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table ``name``."""
-        if name not in self._opened:
-            reader = self.spark.read.schema(self._schema(name))
-            self._opened[name] = _as_delivered(reader.parquet(self._path(name)))
-        return self._opened[name]
+        return self._with_stored_day(name).drop("session_date")
 
     def with_deliveries(self, root: str, feeds: Iterable[Feed], days: DayRange) -> Tables:
         """These tables with ``feeds`` taken straight from the CSV files below ``root``, parsed once."""
 
         def parsed(feed: Feed) -> tuple[str, DataFrame]:
-            return feed.table, materialize(read_dated_feed(self.spark, root, feed, days).select(*SCHEMAS[feed.table]))
+            rows = read_dated_feed(self.spark, root, feed, days)
+            return feed.table, materialize(rows.drop("file_path", "session_key"))
 
         return Tables(self.spark, self.folder, self._opened | dict(run_concurrently(self.spark, parsed, feeds)))
 
@@ -59,12 +57,13 @@ class Tables:
         path = self._path(name)
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         watched = path if is_folder(self.spark, path) else f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(self._schema(name))
-        return _as_delivered(reader.option("maxFilesPerTrigger", files_per_batch).parquet(watched))
+        reader = self.spark.readStream.schema(self._open(name).schema)
+        return _as_delivered(reader.option("maxFilesPerTrigger", files_per_batch).parquet(watched)).drop("session_date")
 
     def feature_feeds(self, days: DayRange | None = None) -> FeatureFeeds:
         """The keyed numeric and category rows of ``days``, or of every day."""
-        return FeatureFeeds.from_raw(*self._several("numeric_feed", "category_feed"), days)
+        feeds = run_concurrently(self.spark, self._with_stored_day, ["numeric_feed", "category_feed"])
+        return FeatureFeeds.from_raw(*feeds, days)
 
     def label_feeds(self) -> LabelFeeds:
         """The tables that report fraud."""
@@ -81,9 +80,19 @@ class Tables:
     def _several(self, *names: str) -> list[DataFrame]:
         return run_concurrently(self.spark, self.__getitem__, names)
 
-    def _schema(self, name: str) -> str:
+    def _with_stored_day(self, name: str) -> DataFrame:
+        """The table, with the column ``session_date`` if it is stored by that, so that filters can skip days."""
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return _as_delivered(self._opened[name])
+
+    def _open(self, name: str) -> DataFrame:
         # A declared schema alone would read an absent column as nulls, so the stored one is checked first.
-        return as_ddl(_checked_types(name, self.spark.read.parquet(self._path(name))))
+        stored = self.spark.read.parquet(self._path(name))
+        types = _checked_types(name, stored)
+        if dict(stored.dtypes) == types:
+            return stored
+        return self.spark.read.schema(as_ddl(types)).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -104,4 +113,4 @@ def _as_delivered(table: DataFrame) -> DataFrame:
     if _LOADED_VECTOR in table.dtypes:
         numbers = F.col(NUMERIC_LAYOUT.vector).cast("array<string>")
         table = table.withColumn(NUMERIC_LAYOUT.vector, F.array_join(numbers, " ", ""))
-    return table.drop("session_key", "session_date")
+    return table.drop("session_key")
