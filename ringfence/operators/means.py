@@ -3,7 +3,7 @@
 The vector text makes this the costliest step of every job. As 136 Spark aggregates it is too wide for
 whole-stage code generation and several times slower, so tasks parse and add up Arrow batches instead,
 in the usual two phases: partial totals before the shuffle, a merge of sorted partials after it. A hot
-session-day crosses the shuffle as one row per batch, and neither phase holds more than one batch.
+session-day crosses the shuffle as one row per task, and neither phase holds much more than one batch.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from pyspark.sql.types import StructType
 
 from ringfence.functions.matrices import from_matrix, group_sums, pack_rows, to_matrix, unpack_rows
 from ringfence.functions.numbers import vector_matrix
-from ringfence.operators.columns import require_columns
+from ringfence.operators.columns import quoted, require_columns
 from ringfence.operators.vectors import MatrixStep
 from ringfence.settings import NUMERIC_LAYOUT, NumericLayout
 
 AS_FEATURES = MatrixStep(lambda vectors: [vectors], "features array<double>")
+MEAN_PARTS = ("n_rows", "features", "value_counts")
+_HELD_KEYS = 100
 
 
 def consolidate_mean(
@@ -31,30 +33,48 @@ def consolidate_mean(
     """Per ``session_key``: ``n_rows`` and ``features``, the means that skip missing values.
 
     A mean is null if it has no value. ``with_counts`` adds ``value_counts``, the number of values behind
-    each mean, which :func:`merge_means` needs.
+    each mean, which :func:`pooled_means` needs.
     """
     return finish_means(partial_totals(keyed, layout), AS_FEATURES, with_counts=with_counts)
 
 
-def partial_totals(keyed: DataFrame, layout: NumericLayout) -> DataFrame:
-    """Per batch and ``session_key``, the packed ``totals``: row count, sums, then counts of values."""
+def running_means(keyed: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT) -> DataFrame:
+    """:func:`consolidate_mean` for a stream. Built-in sums merge the partials, so Spark keeps them as its state."""
+    width = len(layout.features)
+    sums = F.expr(f"array({', '.join(f'sum(totals[{at}])' for at in range(1 + 2 * width))})")
+    totals = partial_totals(keyed, layout, packed=False).groupBy("session_key").agg(sums.alias("totals"))
+    halves = F.slice("totals", 2, width), F.slice("totals", 2 + width, width)
+    means = F.zip_with(*halves, lambda total, count: F.try_divide(total, count))
+    return totals.select("session_key", F.col("totals")[0].cast("bigint").alias("n_rows"), means.alias("features"))
+
+
+def partial_totals(keyed: DataFrame, layout: NumericLayout, packed: bool = True) -> DataFrame:
+    """A few rows per ``session_key`` with ``totals``: row count, sums, then counts of values, as bytes or an array.
+
+    The heaviest keys of a batch are held back and added to the next one, so they leave each task only once.
+    """
     require_columns(keyed, [*layout.scalars, layout.vector], "the numeric feed")
-    width = layout.vector_width
+    width, as_column = layout.vector_width, pack_rows if packed else from_matrix
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_keys, held = pa.array([], pa.string()), np.empty((0, 1 + 2 * len(layout.features)))
         for batch in batches:
             values = np.hstack([to_matrix(batch["scalars"]), vector_matrix(batch["vector"], width)])
             present = np.isfinite(values)
             values[~present] = 0.0
-            keys = batch["session_key"].dictionary_encode()
-            groups, n_groups = keys.indices.to_numpy(), len(keys.dictionary)
-            rows = np.bincount(groups)[:, None]
+            keys = pa.concat_arrays([held_keys, batch["session_key"]]).dictionary_encode()
+            groups, n_groups = keys.indices.to_numpy()[len(held) :], len(keys.dictionary)
+            rows = np.bincount(groups, minlength=n_groups)[:, None]
             totals = np.hstack([rows, group_sums(values, groups, n_groups), group_sums(present, groups, n_groups)])
-            yield pa.record_batch({"session_key": keys.dictionary, "totals": pack_rows(totals)})
+            totals[: len(held)] += held
+            heavy, light = np.split(np.argsort(-totals[:, 0], kind="stable"), [_HELD_KEYS])
+            held_keys, held = keys.dictionary.take(heavy), totals[heavy]
+            yield pa.record_batch({"session_key": keys.dictionary.take(light), "totals": as_column(totals[light])})
+        yield pa.record_batch({"session_key": held_keys, "totals": as_column(held)})
 
-    scalars = F.array(*layout.scalars).cast("array<double>")
+    scalars = F.array(*map(quoted, layout.scalars)).cast("array<double>")
     needed = keyed.select("session_key", scalars.alias("scalars"), F.col(layout.vector).alias("vector"))
-    return needed.mapInArrow(add_up, "session_key string, totals binary")
+    return needed.mapInArrow(add_up, f"session_key string, totals {'binary' if packed else 'array<double>'}")
 
 
 def finish_means(
@@ -107,26 +127,19 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
         yield open_row, open_totals
 
 
-def merge_means(added: DataFrame, stored: DataFrame) -> DataFrame:
-    """The session-days of ``added``, with the means over their rows there and in ``stored`` together.
+def pooled_means(added: Column, stored: Column) -> Column:
+    """The means over the rows behind two structs of ``MEAN_PARTS``, as another. ``stored`` may be null."""
 
-    Both come from :func:`consolidate_mean` with counts. Other columns of either side are kept.
-    """
-    parts = ("n_rows", "features", "value_counts")
-    joined = added.join(
-        stored.withColumnsRenamed({part: f"old_{part}" for part in parts}).hint("merge"), "session_key", "left"
-    )
-
-    def pooled(cell: Column) -> Column:
-        old, new = cell["old_value_counts"], cell["value_counts"]
-        both = F.try_divide(cell["old_features"] * old + cell["features"] * new, old + new)
+    def pool(cell: Column) -> Column:
+        total = cell["old_features"] * cell["old_value_counts"] + cell["features"] * cell["value_counts"]
+        both = F.try_divide(total, cell["old_value_counts"] + cell["value_counts"])
         return F.coalesce(both, cell["old_features"], cell["features"])
 
-    means = F.transform(F.arrays_zip("features", "value_counts", "old_features", "old_value_counts"), pooled)
-    counts = F.zip_with("value_counts", "old_value_counts", lambda new, old: new + old)
-    merged = {
-        "n_rows": F.col("n_rows") + F.zeroifnull("old_n_rows"),
-        "features": F.coalesce(means, "features"),
-        "value_counts": F.coalesce(counts, "value_counts"),
-    }
-    return joined.withColumns(merged).drop(*(f"old_{part}" for part in parts))
+    sides = {"": added, "old_": stored}
+    cells = F.arrays_zip(*(side[part].alias(age + part) for age, side in sides.items() for part in MEAN_PARTS[1:]))
+    pooled = F.struct(
+        (added["n_rows"] + stored["n_rows"]).alias("n_rows"),
+        F.transform(cells, pool).alias("features"),
+        F.zip_with(added["value_counts"], stored["value_counts"], lambda new, old: new + old).alias("value_counts"),
+    )
+    return F.when(stored.isNull(), added).otherwise(pooled)

@@ -5,14 +5,14 @@ Each writes only the rows that change, and running it again on the same data cha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.model import Model
 from ringfence.operators.assembly import FeatureFeeds
 from ringfence.operators.filters import filter_date_range, with_key_parts
 from ringfence.operators.labels import LabelFeeds, label_events, reported_customers
-from ringfence.operators.means import consolidate_mean, merge_means
+from ringfence.operators.means import MEAN_PARTS, consolidate_mean, pooled_means
 from ringfence.operators.scoring import score_sessions
 from ringfence.operators.skew import broadcast_or_salted_join
 from ringfence.scratch import materialize
@@ -21,12 +21,21 @@ from ringfence.sources.deliveries import NUMERIC_FILES, Delivery, parse_delivery
 from ringfence.sources.keyed_table import KeyedTable
 
 _MERGED_FILES = "merged_files"
+_SAME_DISTANCE = 1e-12
 
 
 def store_on_time_means(table: KeyedTable, numeric: DataFrame) -> None:
-    """Start a means table from keyed numeric rows, unless it has been started."""
-    means = with_key_parts(consolidate_mean(numeric, with_counts=True))
-    table.upsert(means.withColumn("late_rows", F.lit(0)), revision=0)
+    """Bring a means table up to date with all keyed on-time rows so far, keeping what late files have added.
+
+    Only the session-days whose number of rows has changed are consolidated again. Counting, unlike a list of
+    merged files, stays right when the feed's files are rewritten or compacted.
+    """
+    if table.has_revision(0):
+        merged = table.read().select("session_key", (F.col("n_rows") - F.col("late_rows")).alias("count"))
+        changed = numeric.groupBy("session_key").count().join(merged, ["session_key", "count"], "anti")
+        numeric = broadcast_or_salted_join(numeric, changed, "session_key", "semi", numeric.columns)
+    means = _beside_stored(table, numeric)
+    table.upsert(_means_rows(means, pooled_means(F.col("added"), F.col("late")), F.col("late")))
 
 
 def merge_numeric_files(table: KeyedTable, delivery: Delivery) -> None:
@@ -39,15 +48,19 @@ def merge_numeric_files(table: KeyedTable, delivery: Delivery) -> None:
     if headers.isEmpty():
         return
     rows = parse_delivery(Delivery(headers, delivery.records), NUMERIC_FILES)
-    late = materialize(with_key_parts(consolidate_mean(rows, with_counts=True)).withColumn("added", F.col("n_rows")))
-    updated = merge_means(late, table.lookup(late).drop("session_date"))
-    updated = updated.withColumn("late_rows", F.zeroifnull("late_rows") + F.col("added"))
+    means, added = _beside_stored(table, rows), F.col("added")
+    updated = _means_rows(means, pooled_means(added, F.col("stored")), pooled_means(added, F.col("late")))
     table.upsert(updated, attachments={_MERGED_FILES: headers.select("file_path")})
 
 
 def store_on_time_scores(table: KeyedTable, feeds: FeatureFeeds, model: Model) -> None:
-    """Start a scores table from the on-time rows, unless it has been started."""
-    table.upsert(score_sessions(feeds, model).withColumn("was_flagged", F.col("flagged")), revision=0)
+    """Score the on-time rows of any days, and store each score that is new or differs from the last on-time one."""
+    scored = materialize(score_sessions(feeds, model))
+    stored = table.lookup(scored).select("session_key", "was_flagged", "on_time_distance")
+    moved = F.abs(F.col("distance") - F.col("on_time_distance")) > _SAME_DISTANCE
+    decided_anew = ~F.col("flagged").eqNullSafe(F.col("was_flagged"))
+    changed = scored.join(stored, "session_key", "left").where(moved | decided_anew)
+    table.upsert(changed.withColumns({"was_flagged": F.col("flagged"), "on_time_distance": F.col("distance")}))
 
 
 def rescore_touched(table: KeyedTable, on_time: FeatureFeeds, late: FeatureFeeds, model: Model) -> None:
@@ -57,14 +70,16 @@ def rescore_touched(table: KeyedTable, on_time: FeatureFeeds, late: FeatureFeeds
     touched = materialize(with_key_parts(keys.distinct()))
     scored = score_sessions(on_time.narrowed_to(touched).union(late), model).join(touched, "session_key", "semi")
     score = F.struct("cluster_id", "distance", "flagged")
-    stored = table.lookup(touched).select("session_key", "was_flagged", score.alias("stored_score"))
+    stored = table.lookup(touched).select("session_key", "was_flagged", "on_time_distance", score.alias("stored_score"))
     table.upsert(scored.join(stored, "session_key", "left").where(~score.eqNullSafe(F.col("stored_score"))))
 
 
 def store_labels_at_close(table: KeyedTable, events: DataFrame, feeds: LabelFeeds, window: DayRange) -> None:
-    """Start a customer labels table from what was reported within ``window``, unless it has been started."""
+    """Store the labels that ``window``'s own reports give, where they are new to its table or have risen."""
     labelled = label_events(events.where(F.isnotnull("sessionid")), feeds, window, [], late_reports=False)
-    table.upsert(labelled.withColumn("tag_at_close", F.col("tag")), revision=0)
+    compared = labelled.join(table.read().select(*table.keys, "tag_at_close"), table.keys, "left")
+    changed = compared.where(F.isnull("tag_at_close") | (F.col("tag") > F.col("tag_at_close")))
+    table.upsert(changed.withColumn("tag_at_close", F.col("tag")))
 
 
 def merge_late_reports(table: KeyedTable, customer_reports: DataFrame, window: DayRange) -> None:
@@ -92,3 +107,18 @@ def merge_actions(ledger: KeyedTable, actions: DataFrame) -> None:
             dates.alias("action_dates"),
         )
     )
+
+
+def _beside_stored(table: KeyedTable, numeric: DataFrame) -> DataFrame:
+    """The means of ``numeric`` as ``added``, beside any that are ``stored`` and the ``late`` part of those."""
+    parts = F.struct(*MEAN_PARTS)
+    added = with_key_parts(consolidate_mean(numeric, with_counts=True)).select(*table.keys, parts.alias("added"))
+    if table.has_revision(0):
+        added = materialize(added)
+    stored = table.lookup(added).select("session_key", parts.alias("stored"), "late")
+    return added.join(stored.hint("merge"), "session_key", "left")
+
+
+def _means_rows(means: DataFrame, whole: Column, late: Column) -> DataFrame:
+    rows = means.select("session_key", "session_date", whole.alias("whole"), late.alias("late"))
+    return rows.select("session_key", "session_date", "whole.*", "late", F.zeroifnull("late.n_rows").alias("late_rows"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.operators.category_stats import CategoryCounts, count_categories, value_counts, value_statistics
-from ringfence.operators.labels import label_events
-from ringfence.operators.vocabulary import risk_table
+from ringfence.operators.filters import filter_date_range, filter_eligible
+from ringfence.operators.labels import EVENT_IDS, label_events
+from ringfence.operators.vocabulary import feature_screen, risk_table
 from ringfence.settings import CATEGORY_FEATURES, DayRange, VocabularyRules
 from ringfence.sources.csv_outputs import write_value_stats
 from ringfence.sources.day_tables import replace_days
@@ -30,6 +31,12 @@ def count_window(
     return count_categories(labelled, features)
 
 
+def screen_window(tables: Tables, window: DayRange) -> DataFrame:
+    """Which features a risk table of ``window`` would keep. That takes no labels."""
+    events = filter_eligible(tables["signup_events"], window).select(*EVENT_IDS, *CATEGORY_FEATURES)
+    return feature_screen(value_counts(events.distinct().withColumn("tag", F.lit(None)), CATEGORY_FEATURES))
+
+
 def run_risk_table(
     tables: Tables,
     window: DayRange,
@@ -54,9 +61,21 @@ def run_risk_table(
 
 
 def store_daily_counts(
-    tables: Tables, window: DayRange, folder: str, features: Sequence[str] = CATEGORY_FEATURES
+    tables: Tables,
+    days: DayRange,
+    folder: str,
+    features: Sequence[str] = CATEGORY_FEATURES,
+    window: DayRange | None = None,
 ) -> DataFrame:
-    """Replace the window's days in the table of category counts per ``event_date``, and return them."""
-    events = tables["signup_events"].withColumn("event_date", F.to_date("event_ts"))
-    labelled = label_events(events, tables.label_feeds(), window, ["event_date", *features])
-    return replace_days(value_counts(labelled, features, by=["event_date"]), folder, "event_date", window)
+    """Replace ``days`` in the table of category counts per ``event_date``, and return them.
+
+    Events are labelled by the reports of ``window``, by default the whole months of ``days``. A day therefore gets
+    the same counts alone as with the rest of its month.
+    """
+    window = window or days.whole_months()
+    if days.first < window.first or days.day_after > window.day_after:
+        raise ValueError(f"the days to count must lie in the labelling window, {window.first} to {window.last}")
+    events = filter_date_range(tables["signup_events"], "event_ts", days)
+    dated = events.withColumn("event_date", F.to_date("event_ts"))
+    labelled = label_events(dated, tables.label_feeds(), window, ["event_date", *features])
+    return replace_days(value_counts(labelled, features, by=["event_date"]), folder, "event_date", days)

@@ -61,7 +61,7 @@ def merge_late_labels(
     """Store the labels as of the window's close, upsert the reports that came later, and return the table."""
     folder = folder or scratch_folder(spark, "labels")
     tables = Tables(spark, sf_dir)
-    labels = customer_labels_table(spark, folder)
+    labels = customer_labels_table(spark, folder, window)
     store_labels_at_close(labels, tables["signup_events"], tables.label_feeds(), window)
     merge_late_reports(labels, tables["customer_reports"], window)
     return labels.read()

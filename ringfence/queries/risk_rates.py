@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.operators.category_stats import trailing_rates, value_counts, value_statistics
+from ringfence.operators.category_stats import trailing_rates, value_statistics
 from ringfence.operators.columns import expand_array
 from ringfence.operators.drift import rate_auc, rate_changes
 from ringfence.operators.encoding import encode_categories
-from ringfence.operators.filters import filter_eligible, key_rows
-from ringfence.operators.labels import EVENT_IDS
+from ringfence.operators.filters import filter_date_range, key_rows
 from ringfence.operators.modes import consolidate_mode
 from ringfence.operators.sampling import SAMPLE_ROWS
-from ringfence.operators.vocabulary import SELECTION_RULES, feature_screen, ranked_vocabulary, risk_table
-from ringfence.plans.risk_table import count_window, run_risk_table, store_daily_counts
+from ringfence.operators.vocabulary import SELECTION_RULES, ranked_vocabulary, risk_table
+from ringfence.plans.risk_table import count_window, run_risk_table, screen_window, store_daily_counts
 from ringfence.queries.defaults import LABEL_WINDOW
 from ringfence.scratch import scratch_folder
 from ringfence.settings import CATEGORY_FEATURES, DayRange
@@ -49,9 +50,7 @@ def value_stats(
 
 def screen_features(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
     """Which features are too scattered to encode, because even their commonest category is rare."""
-    eligible = filter_eligible(Tables(spark, sf_dir)["signup_events"], window)
-    unlabelled = eligible.select(*EVENT_IDS, *CATEGORY_FEATURES).distinct().withColumn("tag", F.lit(None))
-    return feature_screen(value_counts(unlabelled, CATEGORY_FEATURES))
+    return screen_window(Tables(spark, sf_dir), window)
 
 
 def select_vocabulary(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
@@ -63,10 +62,16 @@ def select_vocabulary(spark: SparkSession, sf_dir: str, *, window: DayRange = LA
 def rolling_risk_rates(
     spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
 ) -> DataFrame:
-    """Stored daily counts per category with trailing seven-day fraud rates, to see which are heating up."""
+    """Stored daily counts per category with trailing seven-day fraud rates, to see which are heating up.
+
+    Only the days of ``window`` are counted anew and returned. They are labelled by the reports of their whole
+    months, and their trailing figures take in the earlier days stored in ``folder``.
+    """
     folder = folder or scratch_folder(spark, "daily-counts")
-    daily = store_daily_counts(Tables(spark, sf_dir), window, folder)
-    return trailing_rates(daily.drop("good_counts"))
+    stored = spark.read.schema(store_daily_counts(Tables(spark, sf_dir), window, folder).schema).parquet(folder)
+    week_back = filter_date_range(stored, "event_date", DayRange(window.first - timedelta(days=6), window.last))
+    daily = week_back.select("event_date", "feature", "category", "counts", "bad_counts")
+    return filter_date_range(trailing_rates(daily), "event_date", window)
 
 
 def risk_encode(

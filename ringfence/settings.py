@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from calendar import monthrange
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
+from typing import Any
 
 UNSEEN = "unseen"
 """The category whose rate stands in for every category that a risk table does not list."""
@@ -40,6 +43,11 @@ class DayRange:
             raise ValueError(f"the range from {self.first} needs a last day")
         return self.last + timedelta(days=1)
 
+    def whole_months(self) -> DayRange:
+        """The calendar months that the range touches."""
+        last = self.day_after - timedelta(days=1)
+        return DayRange(self.first.replace(day=1), last.replace(day=monthrange(last.year, last.month)[1]))
+
     def days(self) -> list[date]:
         """Every day of the range, in order."""
         return [self.first + timedelta(days=offset) for offset in range((self.day_after - self.first).days)]
@@ -117,3 +125,22 @@ class ClusterSettings:
     seed: int = 42
     negative_weight: int = 6
     min_purity: float = 0.99
+
+
+@dataclass(frozen=True)
+class JobSettings:
+    """The settings of the risk table and training jobs, by section."""
+
+    vocabulary: VocabularyRules = VocabularyRules()
+    encoder: EncoderSettings = EncoderSettings()
+    clusters: ClusterSettings = ClusterSettings()
+
+    def changed(self, changes: Mapping[str, Mapping[str, Any]]) -> JobSettings:
+        """These settings with some values replaced, as in ``{"clusters": {"count": 12}}``."""
+        sections = {}
+        for section, values in changes.items():
+            if unknown := values.keys() - asdict(self).get(section, {}).keys():
+                raise ValueError(f"unknown settings in '{section}': {', '.join(sorted(unknown))}")
+            frozen = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+            sections[section] = replace(getattr(self, section), **frozen)
+        return replace(self, **sections)

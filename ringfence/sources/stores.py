@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from ringfence.settings import CATEGORY_FEATURES
+from ringfence.settings import CATEGORY_FEATURES, DayRange
 from ringfence.sources.keyed_table import KeyedTable
 from ringfence.sources.schemas import as_ddl
 
@@ -17,32 +17,26 @@ def _per_session_day(spark: SparkSession, folder: str, columns: str) -> KeyedTab
 
 
 def means_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Each session-day's numeric means, with the counts that let more rows be merged in."""
-    columns = "n_rows bigint, late_rows bigint, features array<double>, value_counts array<bigint>"
-    return _per_session_day(spark, folder, columns)
+    """Each session-day's numeric means. Merges also keep the counts behind them, and the share of ``late`` rows."""
+    parts = "n_rows bigint, features array<double>, value_counts array<bigint>"
+    return _per_session_day(spark, folder, f"{parts}, late_rows bigint, late struct<{parts}>")
 
 
 def modes_table(spark: SparkSession, folder: str, features: Sequence[str] = CATEGORY_FEATURES) -> KeyedTable:
-    """Each session-day's commonest categories and, unless it is a large one, the ``rows`` behind them."""
-    columns = {"n_rows": "bigint", **dict.fromkeys(features, "string"), "rows": "array<array<string>>"}
-    return _per_session_day(spark, folder, as_ddl(columns))
-
-
-def session_value_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """For large session-days, how often each category occurred at each feature's position."""
-    schema = "session_key string, session_date date, position int, category string, counts bigint"
-    return KeyedTable(spark, folder, schema, ["session_key", "position", "category"], "session_date")
+    """Each session-day's commonest categories."""
+    return _per_session_day(spark, folder, as_ddl({"n_rows": "bigint", **dict.fromkeys(features, "string")}))
 
 
 def scores_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Each session-day's score. ``was_flagged`` is the decision before late rows came, if there was one."""
-    return _per_session_day(spark, folder, "cluster_id int, distance double, flagged boolean, was_flagged boolean")
+    """Each session-day's score, and the decision and distance from its on-time rows alone, if there are any."""
+    columns = "cluster_id int, distance double, flagged boolean, was_flagged boolean, on_time_distance double"
+    return _per_session_day(spark, folder, columns)
 
 
-def customer_labels_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The label of each session and customer, at the close of the month and now."""
+def customer_labels_table(spark: SparkSession, folder: str, window: DayRange) -> KeyedTable:
+    """The label of each session and customer, at the close of ``window`` and now. Each window has its own part."""
     schema = "sessionid string, customerid string, tag_at_close int, tag int, relabelled_on date"
-    return KeyedTable(spark, folder, schema, ["sessionid", "customerid"])
+    return KeyedTable(spark, f"{folder}/window={window.first}_{window.last}", schema, ["sessionid", "customerid"])
 
 
 def session_labels_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -10,7 +10,7 @@ from ringfence.model import Manifest, Rate
 from ringfence.operators import assembly, skew
 from ringfence.operators.assembly import FeatureFeeds, scoring_set, training_set
 from ringfence.operators.columns import MissingColumnsError
-from ringfence.operators.means import consolidate_mean, merge_means
+from ringfence.operators.means import MEAN_PARTS, consolidate_mean, pooled_means
 from ringfence.operators.modes import consolidate_mode
 from ringfence.operators.scaling import apply_minmax, fit_minmax
 from ringfence.queries.features import assemble_training_set, consolidate_numeric
@@ -51,8 +51,10 @@ def test_means_do_not_depend_on_where_batches_end(spark, awkward_dir, configure,
 def test_merged_means_weigh_every_row_the_same(spark):
     early = [("k", 1.0, "1"), ("k", 2.0, "2"), ("k", None, "3"), ("untouched", 1.0, None)]
     late = [("k", 6.0, "x 8"), ("fresh", 5.0, None)]
-    merged = merge_means(means_of(spark, late), means_of(spark, early))
-    assert rows_of(merged) == rows_of(means_of(spark, early[:3] + late))
+    added, stored = (means_of(spark, rows).select("session_key", F.struct(*MEAN_PARTS)) for rows in (late, early))
+    both = added.toDF("session_key", "added").join(stored.toDF("session_key", "stored"), "session_key", "left")
+    merged = both.withColumn("pooled", pooled_means(F.col("added"), F.col("stored")))
+    assert rows_of(merged, "session_key", "pooled.*") == rows_of(means_of(spark, early[:3] + late))
 
 
 @pytest.mark.parametrize("max_hot_keys", [skew.MAX_HOT_KEYS, 1], ids=["hot keys listed", "too many to list"])

@@ -13,6 +13,7 @@ from ringfence.operators.columns import MissingColumnsError, category_array
 from ringfence.operators.encoding import encode_categories
 from ringfence.operators.vocabulary import RISK_TABLE_SCHEMA, build_vocabulary, feature_screen, risk_table
 from ringfence.plans.risk_table import count_window, run_risk_table, store_daily_counts
+from ringfence.queries import risk_rates
 from ringfence.queries.defaults import LABEL_WINDOW
 from ringfence.queries.labels_sql import LABEL_SUMMARY
 from ringfence.queries.risk_rates_sql import BUILD_RISK_TABLE
@@ -143,3 +144,11 @@ def test_daily_counts_of_other_days_are_left_alone(spark, awkward_dir, tmp_path)
     expected, other_day = rows_of(first, "category", "counts"), files_below(tmp_path / "event_date=2023-03-08")
     assert rows_of(store_daily_counts(tables, again, str(tmp_path), ["cat_feat5"]), "category", "counts") == expected
     assert files_below(tmp_path / "event_date=2023-03-08") == other_day
+
+
+def test_a_day_run_again_keeps_its_labels_and_its_trailing_week(spark, sample_dir, tmp_path):
+    last_day = DayRange.single(LABEL_WINDOW.last)
+    month = risk_rates.rolling_risk_rates(spark, sample_dir, folder=str(tmp_path))
+    expected = month.where(F.col("event_date") == last_day.first).toArrow()
+    again = risk_rates.rolling_risk_rates(spark, sample_dir, window=last_day, folder=str(tmp_path))
+    assert_same_rows(again.toArrow(), expected)
