@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringfence.operators.actions import event_links
+from ringfence.operators.filters import filter_eligible
+from ringfence.operators.labels import EVENT_IDS
 from ringfence.operators.scoring import score_sessions
+from ringfence.operators.skew import find_hot_keys
 from ringfence.queries.defaults import LABEL_WINDOW
 from ringfence.scratch import scratch_folder
 from ringfence.settings import DayRange
@@ -61,7 +65,8 @@ def stream_value_counts(
     """Counts and fraud rates per category from the event stream, counting repeated events once."""
     folder = folder or scratch_folder(spark, "category-counts")
     tables = Tables(spark, sf_dir)
-    start_value_counts(tables.stream("signup_events"), tables.label_feeds(), window, folder).awaitTermination()
+    hot = find_hot_keys(filter_eligible(tables["signup_events"], window), *EVENT_IDS)
+    start_value_counts(tables.stream("signup_events"), tables.label_feeds(), window, hot, folder).awaitTermination()
     return category_counts_table(spark, folder).read()
 
 
@@ -81,5 +86,6 @@ def stream_action_list(spark: SparkSession, sf_dir: str, *, folder: str | None =
     folder = folder or scratch_folder(spark, "emitted-actions")
     tables = Tables(spark, sf_dir)
     scored = score_sessions(tables.feature_feeds(), tables.current_model())
-    start_action_list(tables.stream("signup_events"), scored, tables.actions(), folder).awaitTermination()
+    hot = find_hot_keys(event_links(tables["signup_events"]), "session_key")
+    start_action_list(tables.stream("signup_events"), scored, tables.actions(), hot, folder).awaitTermination()
     return emitted_actions_table(spark, folder).read()

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringfence.operators.actions import candidates_by_day, event_links, suppress_actioned
+from ringfence.operators.actions import event_links, latest_actions, suppress_actioned
+from ringfence.operators.skew import CountedLookup, HotKeys
 from ringfence.scratch import materialize
 from ringfence.sources.stores import emitted_actions_table
+from ringfence.streaming.repeats import first_sightings
 from ringfence.streaming.sinks import upsert_batches
 
 
 def start_action_list(
-    events: DataFrame, scored: DataFrame, actions: DataFrame, folder: str, interval: str | None = None
+    events: DataFrame, scored: DataFrame, actions: DataFrame, hot: HotKeys, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each not yet actioned customer of a flagged session-day to ``folder``, once per day.
 
-    ``scored`` and ``actions`` are fixed tables. What has been put forward is looked up in the output's own
-    days, so every revision of it holds only new rows and the stream needs no other state.
+    ``scored`` and ``actions`` are fixed tables, folded once at the start. Who has been seen on which day is Spark's
+    state. If the flagged session-days are too many to broadcast, the ``hot`` ones among their keys are salted.
     """
+    flagged = CountedLookup.of(scored.where("flagged").select("session_key"))
+    latest = materialize(latest_actions(actions))
+    links = flagged.join_to(event_links(events), "session_key", "semi", hot, ["customerid"])
+    candidates = first_sightings(links.select(F.col("session_date").alias("run_date"), "customerid"))
     table = emitted_actions_table(events.sparkSession, folder)
-    flagged = materialize(scored.where("flagged").select("session_key", "flagged"))
-
-    def new_customers(links: DataFrame, _number: int) -> DataFrame:
-        due = materialize(suppress_actioned(candidates_by_day(links, flagged), actions))
-        return due.join(table.lookup(due), table.keys, "anti")
-
-    return upsert_batches(event_links(events), table, new_customers, interval)
+    return upsert_batches(candidates, table, interval, lambda new: suppress_actioned(new, latest))

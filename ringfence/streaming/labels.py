@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringfence.functions.keys import fingerprint
-from ringfence.operators.category_stats import value_counts
+from ringfence.operators.category_stats import fraud_rate, value_counts
 from ringfence.operators.columns import require_columns
 from ringfence.operators.filters import filter_date_range, filter_eligible
-from ringfence.operators.labels import EVENT_IDS, SESSION_FEEDS, LabelFeeds, attach_labels
-from ringfence.operators.skew import find_hot_keys
-from ringfence.scratch import materialize
+from ringfence.operators.labels import EVENT_IDS, SESSION_FEEDS, LabelFeeds, attach_labels, fold_feeds
+from ringfence.operators.skew import HotKeys
 from ringfence.settings import CATEGORY_FEATURES, DayRange
 from ringfence.sources.stores import category_counts_table, session_labels_table
+from ringfence.streaming.repeats import first_sightings
 from ringfence.streaming.sinks import upsert_batches
 
 
@@ -26,26 +23,21 @@ def start_value_counts(
     events: DataFrame,
     feeds: LabelFeeds,
     window: DayRange,
+    hot: HotKeys,
     folder: str,
     features: Sequence[str] = CATEGORY_FEATURES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the category counts table at ``folder`` up to date, counting equal events once however far apart."""
+    """Keep the category counts table at ``folder`` up to date, counting equal events once however far apart.
+
+    The fraud feeds are folded once, at the start. If they are too large to broadcast, the ``hot`` session and
+    customer ids are salted; a stream cannot be probed, so find them in the events that have arrived so far.
+    """
     require_columns(events, features, "the sign-up events")
+    new_events = first_sightings(filter_eligible(events, window).select(*EVENT_IDS, *features))
+    counts = value_counts(attach_labels(new_events, fold_feeds(feeds, window), hot), features)
     table = category_counts_table(events.sparkSession, folder)
-
-    def updated_counts(new_events: DataFrame, _number: int) -> DataFrame:
-        labelled = attach_labels(new_events, feeds, window, find_hot_keys(new_events, *EVENT_IDS))
-        added = materialize(value_counts(labelled, features))
-        counts, bad_counts = F.sum("counts"), F.sum("bad_counts")
-        return (
-            added.unionByName(table.lookup(added), allowMissingColumns=True)
-            .groupBy("feature", "category")
-            .agg(counts.alias("counts"), bad_counts.alias("bad_counts"), (bad_counts / counts).alias("fraud_rate"))
-        )
-
-    eligible = filter_eligible(events, window).select(*EVENT_IDS, *features)
-    return upsert_batches(_first_sightings(eligible), table, updated_counts, interval, stateful=True)
+    return upsert_batches(counts.withColumn("fraud_rate", fraud_rate()), table, interval)
 
 
 def start_session_labels(
@@ -67,21 +59,4 @@ def start_session_labels(
     )
     table = session_labels_table(events.sparkSession, folder)
     with_events = sessions.where(F.col("n_events") > 0)
-    return upsert_batches(with_events, table, lambda changed, _number: changed, interval, stateful=True)
-
-
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. The state holds only its fingerprint.
-
-    Streaming deduplication has no step before its shuffle, so each task first thins out the copies it
-    holds; a flood of one row then does not land on a single task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_struct_array(batch["_row"]).append_column("index", pa.array(np.arange(len(batch))))
-            firsts = rows.group_by(["high", "low"], use_threads=False).aggregate([("index", "min")])
-            yield batch.take(firsts["index_min"].combine_chunks())
-
-    marked = stream.withColumn("_row", fingerprint(stream.columns))
-    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["_row"]).drop("_row")
+    return upsert_batches(with_events, table, interval)

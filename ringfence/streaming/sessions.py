@@ -1,47 +1,44 @@
 """Session-day features and scores that are revised as more rows arrive.
 
-The output tables hold what is needed to merge in further rows, so they are the only state. A batch reads
-the stored days that it touches and writes only the session-days that it changes.
+Running sums and counts live in Spark's state store, so a batch reads and writes only the keys that it brings. Each
+task adds up its rows before the shuffle, and categories are counted per value, which spreads a hot session-day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringfence.model import Model
 from ringfence.operators.assembly import category_inputs, on_inputs
-from ringfence.operators.columns import category_array, expand_array, require_columns
+from ringfence.operators.category_stats import commonest
+from ringfence.operators.columns import expand_array
 from ringfence.operators.filters import key_rows, with_key_parts
-from ringfence.operators.means import consolidate_mean, merge_means
-from ringfence.operators.modes import category_rows, count_session_values, counted_modes, gathered_modes
+from ringfence.operators.means import running_means
+from ringfence.operators.modes import category_rows, count_session_values
 from ringfence.operators.scoring import placement_step, with_decision
-from ringfence.operators.skew import HOT_KEY_ROWS, broadcast_or_salted_join
 from ringfence.operators.vectors import apply_step
-from ringfence.scratch import materialize
-from ringfence.settings import CATEGORY_FEATURES, NUMERIC_LAYOUT, NumericLayout
-from ringfence.sources.keyed_table import KeyedTable
-from ringfence.sources.stores import means_table, modes_table, scores_table, session_value_counts_table
+from ringfence.settings import CATEGORY_FEATURES
+from ringfence.sources.stores import means_table, modes_table, scores_table
 from ringfence.streaming.sinks import upsert_batches
 
 
 def start_means(numeric: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the means table at ``folder`` up to date."""
-    table = means_table(numeric.sparkSession, folder)
-    return upsert_batches(key_rows(numeric), table, partial(_updated_means, table, NUMERIC_LAYOUT), interval)
+    means = with_key_parts(running_means(key_rows(numeric)))
+    return upsert_batches(means, means_table(numeric.sparkSession, folder), interval)
 
 
 def start_modes(
     categories: DataFrame, folder: str, features: Sequence[str] = CATEGORY_FEATURES, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the modes table at ``folder`` up to date; a later row can overturn an earlier winner."""
-    table = modes_table(categories.sparkSession, folder, features)
-    rows = category_rows(key_rows(categories), features)
-    return upsert_batches(rows, table, partial(_updated_modes, table, features), interval)
+    sessions = _running_counts(categories, features).groupBy("session_key")
+    modes = expand_array(sessions.agg(F.max("counts").alias("n_rows"), _winners(features)), "categories", features)
+    return upsert_batches(with_key_parts(modes), modes_table(categories.sparkSession, folder, features), interval)
 
 
 def start_scoring(
@@ -49,58 +46,31 @@ def start_scoring(
 ) -> StreamingQuery:
     """Keep the scores table at ``folder`` up to date from both feeds, withdrawing flags that no longer hold.
 
-    One query reads both streams, so each batch updates means, modes and scores in that order.
+    Both feeds' changes meet in one state per session-day, which holds its newest means and its winners so far.
     """
-    spark, layout, features = numeric.sparkSession, model.manifest.numeric_layout, model.manifest.categories
-    means, modes = means_table(spark, f"{folder}/means"), modes_table(spark, f"{folder}/modes", features)
-    require_columns(numeric, [*layout.scalars, layout.vector], "the numeric feed")
-    measurements = key_rows(numeric).select("session_key", *layout.scalars, layout.vector)
-    rows = measurements.unionByName(category_rows(key_rows(categories), features), allowMissingColumns=True)
+    layout, features = model.manifest.numeric_layout, model.manifest.categories
+    by_age = F.struct("n_rows", "features").alias("means")
+    means = running_means(key_rows(numeric), layout).select("session_key", by_age)
+    changes = means.unionByName(_running_counts(categories, features), allowMissingColumns=True)
+    sessions = changes.groupBy("session_key").agg(F.max("means")["features"].alias("features"), _winners(features))
     placement = on_inputs(placement_step(model), [model.manifest], layout, features)
 
-    def updated_scores(batch: DataFrame, number: int) -> DataFrame:
-        is_numeric = F.isnull("categories")
-        means.upsert(_updated_means(means, layout, batch.where(is_numeric), number), number)
-        category_batch = materialize(batch.where(~is_numeric).select("session_key", "categories"))
-        modes.upsert(_updated_modes(modes, features, category_batch, number), number)
-
-        changed_keys = (table.changes(number).select(*table.keys) for table in (means, modes))
-        touched = materialize(DataFrame.union(*changed_keys).distinct())
-        winners = modes.lookup(touched).select("session_key", category_array(features).alias("categories"))
-        sessions = means.lookup(touched).join(winners.hint("merge"), "session_key", "left")
-        inputs = sessions.select("session_key", "features", category_inputs(model.manifest, features).alias("rates"))
+    def score(changed: DataFrame) -> DataFrame:
+        rates = category_inputs(model.manifest, features).alias("rates")
+        inputs = changed.where(F.isnotnull("features")).select("session_key", "features", rates)
         return with_decision(apply_step(inputs, ["features", "rates"], placement), model.calibration)
 
-    return upsert_batches(rows, scores_table(spark, folder), updated_scores, interval)
-
-
-def _updated_means(table: KeyedTable, layout: NumericLayout, batch: DataFrame, _number: int) -> DataFrame:
-    stored = table.lookup(with_key_parts(batch.select("session_key").distinct()))
-    return with_key_parts(merge_means(consolidate_mean(batch, layout, with_counts=True), stored))
+    return upsert_batches(sessions, scores_table(numeric.sparkSession, folder), interval, score)
 
 
-def _updated_modes(table: KeyedTable, features: Sequence[str], batch: DataFrame, number: int) -> DataFrame:
-    """A small session-day keeps its rows. Once it outgrows that, they become counts in a table of their own."""
-    arrivals = materialize(with_key_parts(batch.groupBy("session_key").agg(F.count("*").alias("n_rows"))))
-    stored = table.lookup(arrivals)
-    sizes = arrivals.unionByName(stored, allowMissingColumns=True).groupBy("session_key", "session_date")
-    large = materialize(sizes.agg(F.sum("n_rows").alias("n_rows")).where(F.col("n_rows") > HOT_KEY_ROWS))
-    rows = batch.select("session_key", "categories").union(stored.select("session_key", F.explode("rows")))
-    counts = session_value_counts_table(table.spark, f"{table.folder}/large_sessions")
-    if large.isEmpty():
-        # An empty revision keeps the counts in step with the batches.
-        counts.upsert(large, number)
-        return expand_array(_small_modes(rows), "categories", features)
-
-    marked = broadcast_or_salted_join(rows, large, "session_key", "left", ["categories"])
-    added = materialize(with_key_parts(count_session_values(marked.where(F.isnotnull("n_rows")))))
-    totals = added.unionByName(counts.lookup(added), allowMissingColumns=True).groupBy(*counts.keys)
-    counts.upsert(totals.agg(F.sum("counts").alias("counts")), number)
-
-    large_modes = counted_modes(counts.lookup(large)).join(large, "session_key")
-    decided = _small_modes(marked.where(F.isnull("n_rows"))).unionByName(large_modes, allowMissingColumns=True)
-    return expand_array(decided, "categories", features)
+def _running_counts(categories: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each value's count so far. A constant in one more position counts the session-day's rows."""
+    rows = category_rows(key_rows(categories), features)
+    return count_session_values(rows.withColumn("categories", F.array_append("categories", "")))
 
 
-def _small_modes(rows: DataFrame) -> DataFrame:
-    return with_key_parts(gathered_modes(rows)).withColumn("n_rows", F.size("rows"))
+def _winners(features: Sequence[str]) -> Column:
+    """Aggregate: the commonest ``categories``. Counts only rise, so the best of all their revisions is the best now."""
+    at_position = (F.when(F.col("position") == position, F.col("category")) for position in range(len(features)))
+    winners = F.array(*(commonest(F.col("counts"), category)["category"] for category in at_position))
+    return F.when(F.isnotnull(F.max("counts")), winners.cast("array<string>")).alias("categories")

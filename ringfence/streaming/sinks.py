@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +11,53 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ringfence.scratch import materialize
 from ringfence.sources.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAM_DEFAULTS = {
+    # State never expires, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Spark guards against chained state because a watermark could drop rows in between, and because a later step
+    # sees every revision of an earlier one's rows. There is no watermark here, and later steps keep only the greatest.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+_STARTING = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a stream whose progress is kept inside its output ``folder``, so the two cannot drift apart.
 
-    State never expires, so unless the session names a store it is kept in RocksDB rather than on the heap.
+    A stream copies the session's settings as it starts. Defaults that the session lacks are set for just that moment.
     """
     writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _STARTING:
+        lacking = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in lacking:
+            spark.conf.set(name, _STREAM_DEFAULTS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in lacking:
+                spark.conf.unset(name)
 
 
 def upsert_batches(
     changes: DataFrame,
     table: KeyedTable,
-    updated_rows: Callable[[DataFrame, int], DataFrame],
     interval: str | None,
-    stateful: bool = False,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Upsert ``updated_rows(batch, number)`` into ``table``, as the revision of that number.
+    """Upsert each batch of the stateful stream ``changes`` into ``table``, as the revision of the batch's number.
 
-    The stream must be the table's only writer. A ``stateful`` stream commits its state by running a batch,
-    so each of its batches, even a replayed one, is run exactly once however often it is read.
+    The stream must be the table's only writer, and does not read it. State is committed by running a batch, so each
+    one, even a replayed one, is run exactly once, however often ``finish`` reads it on the way to the table.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        if stateful:
-            batch = materialize(batch)
-        if not table.has_revision(number):
-            table.upsert(updated_rows(batch, number), number)
+        if table.has_revision(number):
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(finish(materialize(batch)) if finish else batch, number)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch)
     return start(changes.sparkSession, writer, table.folder, interval)

@@ -54,15 +54,18 @@ def interrupted_runs(request, spark, tmp_path_factory):
                 deliver_and_run(1)
         return deliver_and_run(2).toArrow(), run_sql(str(folder), DEFINITIONS[name])
 
+    def scan_outside_batches(table, start, end, scan=keyed_table.KeyedTable._scan):
+        assert spark.sparkContext.getLocalProperty("sql.streaming.queryId") is None, "a batch read stored output"
+        return scan(table, start, end)
+
     with pytest.MonkeyPatch.context() as patch:
-        # So that session-days outgrow their stored rows between two lots.
-        patch.setattr(sessions, "HOT_KEY_ROWS", 3)
+        patch.setattr(keyed_table.KeyedTable, "_scan", scan_outside_batches)
         stop_once_before_completing(patch, keyed_table, "out/revision=1")
         return run_ahead(request, run_in_lots, "name")
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_survives_stops_and_any_arrival_order(interrupted_runs, name):
+def test_a_stream_survives_stops_and_any_arrival_order_without_reading_its_output(interrupted_runs, name):
     assert_same_rows(*interrupted_runs[name,].result())
 
 
