@@ -6,11 +6,13 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from ringfence.model import Model
+from ringfence.plans.delivered_training import run_delivered_training
 from ringfence.plans.ingest import extract_links, load_delivery
 from ringfence.plans.retraining import run_retraining
 from ringfence.plans.risk_table import run_risk_table
@@ -18,8 +20,9 @@ from ringfence.plans.scoring import run_backfill, run_scoring
 from ringfence.plans.training import run_recalibration, run_training
 from ringfence.queries.catalog import QUERIES
 from ringfence.session import build_session
-from ringfence.settings import CATEGORY_FEATURES, DayRange, yesterday
-from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, SCORING_FEEDS, TAG_FILES, TRAINING_FEEDS
+from ringfence.settings import CATEGORY_FEATURES, DayRange, JobSettings, yesterday
+from ringfence.sources.choices import read_feature_list, read_settings
+from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, SCORING_FEEDS, TAG_FILES
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.tables import Tables
 from ringfence.sources.warehouse import read_sql_source
@@ -42,20 +45,28 @@ _OPTIONS = {
     "events-table": {"help": "name of the sign-up events in Spark's catalog"},
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "result": {"help": "new folder for the result as Parquet; by default its first rows are shown"},
+    "feature-list": {"help": "JSON file that declares the inputs for --files; by default all that the files bring"},
+    "settings": {"nargs": "+", "default": (), "metavar": "FILE", "help": "JSON files of settings, as tuning saves"},
 }
+_DEFAULT_SETTINGS = asdict(JobSettings())
 
 
 def _risk_table(spark: SparkSession, args: Namespace) -> None:
     """Build the table of fraud rates per category."""
-    run_risk_table(_tables(spark, args), _days(args), args.out, args.features, sample_size=args.sample_size)
+    rules = _settings(spark, args).vocabulary
+    run_risk_table(_tables(spark, args), _days(args), args.out, args.features, rules, args.sample_size)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model and save it as a new version."""
-    tables = _tables(spark, args)
+    settings = _settings(spark, args)
     if args.files:
-        tables = tables.with_deliveries(args.files, TRAINING_FEEDS, _days(args))
-    run_training(tables, args.risk_table, args.models)
+        features = read_feature_list(spark, args.feature_list) if args.feature_list else None
+        run_delivered_training(spark, args.files, _days(args), args.risk_table, args.models, settings, features)
+    elif args.feature_list or not args.tables:
+        raise SystemExit("give --tables, or --files with or without --feature-list")
+    else:
+        run_training(_tables(spark, args), args.risk_table, args.models, settings.encoder, settings.clusters)
 
 
 def _recalibrate(spark: SparkSession, args: Namespace) -> None:
@@ -65,10 +76,11 @@ def _recalibrate(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score one day and deliver its list of customers."""
-    tables, day = _tables(spark, args), args.day or yesterday()
+    tables, model, day = _tables(spark, args), _model(spark, args), args.day or yesterday()
     if args.files:
-        tables = tables.with_deliveries(args.files, SCORING_FEEDS, DayRange.single(day))
-    run_scoring(tables, _model(spark, args), args.out, day)
+        feeds = (feed.for_model(model.manifest) for feed in SCORING_FEEDS)
+        tables = tables.with_deliveries(args.files, feeds, DayRange.single(day))
+    run_scoring(tables, model, args.out, day)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +90,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Build a risk table from a range of days, train and score, resuming where a run stopped."""
-    run_retraining(_tables(spark, args), _days(args), args.out, args.day)
+    tables, settings = _tables(spark, args), _settings(spark, args)
+    run_retraining(tables, _days(args), args.out, args.day, settings.encoder, settings.clusters, settings.vocabulary)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +123,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 # Each command's function, its required options and its optional ones.
 _COMMANDS = {
     "risk-table": (_risk_table, ["tables", "first-day", "last-day", "out"], ["warehouse", "features", "sample-size"]),
-    "train": (_train, ["tables", "risk-table", "models"], ["warehouse", "files", "first-day", "last-day"]),
+    "train": (
+        _train,
+        ["risk-table", "models"],
+        ["tables", "warehouse", "files", "first-day", "last-day", "feature-list"],
+    ),
     "recalibrate": (_recalibrate, ["tables", "models"], ["warehouse"]),
     "score": (_score, ["tables", "out"], ["warehouse", "files", "models", "day"]),
     "backfill": (_backfill, ["tables", "first-day", "last-day", "out"], ["warehouse", "models"]),
@@ -119,6 +136,8 @@ _COMMANDS = {
     "links": (_links, ["events-table", "first-day", "last-day", "out"], []),
     "query": (_query, ["name", "tables"], ["out", "result", "day", "first-day", "last-day"]),
 }
+# The sections of the settings that a command takes. Each of their values has an option, such as --clusters-count.
+_SECTIONS = {"risk-table": ["vocabulary"], "train": ["encoder", "clusters"], "retrain": list(_DEFAULT_SETTINGS)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -130,6 +149,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(run=run)
         for option in required + optional:
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
+        if name in _SECTIONS:
+            _add_settings(command, _SECTIONS[name])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -137,6 +158,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(f"ringfence {args.command}"), args)
 
 
+def _add_settings(command: ArgumentParser, sections: Sequence[str]) -> None:
+    command.add_argument("--settings", **_OPTIONS["settings"])
+    for section in sections:
+        group = command.add_argument_group(f"{section} settings")
+        for name, default in _DEFAULT_SETTINGS[section].items():
+            kind = {"type": int, "nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+            group.add_argument(f"--{section}-{name.replace('_', '-')}", metavar="N", help=f"default {default}", **kind)
+
+
+def _settings(spark: SparkSession, args: Namespace) -> JobSettings:
+    """The defaults, changed by the files of ``--settings`` and then by single options."""
+    given = {}
+    for section in _SECTIONS[args.command]:
+        options = {name: getattr(args, f"{section}_{name}") for name in _DEFAULT_SETTINGS[section]}
+        given[section] = {name: value for name, value in options.items() if value is not None}
+    return read_settings(spark, *args.settings).changed(given)
+
+
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
     in_catalog = (entry.split("=", 1) for entry in args.warehouse or [])
     return Tables(spark, args.tables, {name: read_sql_source(spark, table) for name, table in in_catalog})

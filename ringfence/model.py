@@ -10,6 +10,15 @@ import numpy as np
 
 from ringfence.settings import NUMERIC_LAYOUT, UNSEEN, NumericLayout
 
+NUMERIC, CATEGORY = "numeric", "category"
+
+
+class Feature(NamedTuple):
+    """A possible input of a model. Its ``kind`` is ``NUMERIC`` or ``CATEGORY``."""
+
+    kind: str
+    name: str
+
 
 class Rate(NamedTuple):
     """A category's row count ``f`` and fraud rate ``r``."""

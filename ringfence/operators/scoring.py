@@ -34,6 +34,17 @@ def embed(rows: DataFrame, scaler: Scaler, layers: Sequence[Layer]) -> DataFrame
     return apply_step(rows, ["features"], embedding_step(scaler, layers))
 
 
+def embed_and_place(rows: DataFrame, scaler: Scaler, layers: Sequence[Layer], centroids: np.ndarray) -> DataFrame:
+    """Add ``embedding``, ``cluster_id`` and ``distance`` to rows with unscaled ``features``, in one pass."""
+
+    def compute(inputs: np.ndarray) -> list[np.ndarray]:
+        points = forward(scaler.apply(inputs), layers)
+        return [inputs, points, *nearest_centre(points, centroids)]
+
+    schema = f"features array<double>, embedding array<double>, {_ASSIGNMENT}"
+    return apply_step(rows, ["features"], MatrixStep(compute, schema))
+
+
 def nearest_cluster(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add the ``cluster_id`` of the centroid nearest to ``embedding``, and the ``distance`` to it."""
     schema = f"embedding array<double>, {_ASSIGNMENT}"

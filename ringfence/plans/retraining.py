@@ -15,7 +15,7 @@ from ringfence.operators.skew import find_hot_keys, salted_join
 from ringfence.plans.risk_table import run_risk_table
 from ringfence.plans.scoring import action_lists, run_scoring, stored_scores
 from ringfence.plans.training import run_training
-from ringfence.settings import ClusterSettings, DayRange, EncoderSettings, yesterday
+from ringfence.settings import ClusterSettings, DayRange, EncoderSettings, VocabularyRules, yesterday
 from ringfence.sources.files import is_complete, mark_complete
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.tables import Tables
@@ -30,6 +30,7 @@ def run_retraining(
     day: date | None = None,
     encoder_settings: EncoderSettings = EncoderSettings(),
     cluster_settings: ClusterSettings = ClusterSettings(),
+    rules: VocabularyRules = VocabularyRules(),
 ) -> DataFrame:
     """Build the risk table of ``window``, train a model with it and score ``day``, yesterday by default.
 
@@ -41,7 +42,7 @@ def run_retraining(
     models = ModelStore(spark, f"{folder}/models")
 
     if not is_complete(spark, risk_folder):
-        run_risk_table(tables, window, risk_folder)
+        run_risk_table(tables, window, risk_folder, rules=rules)
         mark_complete(spark, risk_folder)
     if not models.versions():
         run_training(tables, risk_folder, models.folder, encoder_settings, cluster_settings)

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from ringfence.functions.constants import small_table
 from ringfence.model import Layer, Manifest, Model, Scaler
 from ringfence.operators.assembly import training_set
-from ringfence.operators.calibration import calibrate, confusion, purity_by_cluster
+from ringfence.operators.calibration import calibrate, confusion, cross_validate, purity_by_cluster
 from ringfence.operators.clustering import fit_centroids
 from ringfence.operators.encoder import labelled_shards, train_encoder, train_on_shards
 from ringfence.operators.means import AS_FEATURES
 from ringfence.operators.scaling import fit_minmax
-from ringfence.operators.scoring import embed, nearest_cluster, placement_step
+from ringfence.operators.scoring import embed, embed_and_place, placement_step
 from ringfence.operators.vectors import MatrixStep
 from ringfence.scratch import materialize
 from ringfence.session import run_concurrently
 from ringfence.settings import NUMERIC_LAYOUT, ClusterSettings, EncoderSettings
+from ringfence.sources.choices import write_settings
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.risk_files import read_risk_table
 from ringfence.sources.tables import Tables
@@ -34,12 +35,16 @@ SEARCH_GRID = tuple(
     EncoderSettings(layer_sizes=sizes, learning_rate=rate, temperature=temperature)
     for sizes, rate, temperature in product([(32, 16), (64, 32, 16)], [0.003, 0.01], [0.1, 0.2])
 )
-_TRIAL_SCHEMA = (
+TRIAL_SCHEMA = (
     "layer_sizes array<int>, learning_rate double, temperature double, epochs_run int, best_loss double, "
     "risky_clusters int, caught bigint, false_alarms bigint, recall double, chosen boolean"
 )
 
 
+class NothingTaggedError(ValueError):
+    """There are no rows to train on."""
+
+
 def tagged_inputs(
     tables: Tables, manifest: Manifest, only: Column | None = None, step: MatrixStep = AS_FEATURES
 ) -> DataFrame:
@@ -60,19 +65,31 @@ def run_training(
     cluster_settings: ClusterSettings = ClusterSettings(),
     numeric_features: Sequence[str] = NUMERIC_LAYOUT.features,
 ) -> DataFrame:
-    """Train a model on the numeric features and those of the saved risk table, and save it as a new version.
+    """Train on the tables' numeric features and those of the saved risk table; see :func:`train_and_save`."""
+    rates = read_risk_table(tables.spark, risk_folder)
+    manifest = Manifest((*numeric_features, *rates), rates)
+    return train_and_save(tagged_inputs(tables, manifest), manifest, model_folder, encoder_settings, cluster_settings)
+
+
+def train_and_save(
+    rows: DataFrame,
+    manifest: Manifest,
+    model_folder: str,
+    encoder_settings: EncoderSettings,
+    cluster_settings: ClusterSettings,
+) -> DataFrame:
+    """Train a model on the training set ``rows``, whose inputs ``manifest`` describes, and save it as a new version.
 
     Scaler, network and centroids see only rows that are not held out; the held-out rows then choose the
     risky clusters and the distance limit. Returns every tagged row as the reloaded model places it.
     """
-    rates = read_risk_table(tables.spark, risk_folder)
-    manifest = Manifest((*numeric_features, *rates), rates)
-    rows = materialize(tagged_inputs(tables, manifest))
+    rows = materialize(rows)
     training, scaler = _training_side(rows)
     encoder = train_encoder(training, scaler, encoder_settings)
-    centroids, purity = _cluster(rows, scaler, encoder.layers, cluster_settings)
+    centroids, held_out = _cluster(rows, scaler, encoder.layers, cluster_settings)
+    purity = materialize(purity_by_cluster(held_out, cluster_settings))
 
-    store = ModelStore(tables.spark, model_folder)
+    store = ModelStore(rows.sparkSession, model_folder)
     model = Model(store.next_version(), manifest, scaler, encoder.layers, centroids, calibrate(purity))
     report = {
         "held_out": [row.asDict() for row in sorted(confusion(purity).collect())],
@@ -83,7 +100,7 @@ def run_training(
     log.info("model version %d: %s; held-out rows: %s", model.version, model.calibration, report["held_out"])
 
     saved = store.load(model.version)
-    return nearest_cluster(embed(rows, saved.scaler, saved.layers), saved.centroids)
+    return embed_and_place(rows, saved.scaler, saved.layers, saved.centroids)
 
 
 def run_recalibration(tables: Tables, model_folder: str, settings: ClusterSettings = ClusterSettings()) -> Model:
@@ -97,53 +114,59 @@ def run_recalibration(tables: Tables, model_folder: str, settings: ClusterSettin
 
 
 def search_encoders(
-    rows: DataFrame, candidates: Sequence[EncoderSettings] = SEARCH_GRID, settings: ClusterSettings = ClusterSettings()
+    rows: DataFrame,
+    candidates: Sequence[EncoderSettings] = SEARCH_GRID,
+    settings: ClusterSettings = ClusterSettings(),
+    folder: str | None = None,
 ) -> DataFrame:
     """Train and cluster with each candidate on the materialized training set ``rows``; one row each.
 
-    ``caught`` and ``false_alarms`` are the risky and the good held-out rows in its risky clusters. The
-    candidate that catches most is ``chosen``; fewer false alarms and then the given order break ties.
+    ``caught`` and ``false_alarms`` are the risky and the good held-out rows that it flags, each by clusters
+    and a limit chosen on other held-out rows. The candidate that catches most is ``chosen`` and, given a
+    ``folder``, saved there for training to use. Fewer false alarms and then the given order break ties.
     """
     training, scaler = _training_side(rows)
     with labelled_shards(training) as shards:
 
         def trial(candidate: EncoderSettings) -> dict:
             encoder = train_on_shards(shards, scaler, candidate)
-            clusters = _cluster(rows, scaler, encoder.layers, settings)[1].collect()
-            risky = [cluster for cluster in clusters if cluster.is_risky]
-            caught, positives = (sum(cluster.positives for cluster in group) for group in (risky, clusters))
+            held_out = materialize(_cluster(rows, scaler, encoder.layers, settings)[1])
+            totals = map(F.sum, ("caught", "false_alarms", "positives"))
+            caught, false_alarms, positives = cross_validate(held_out, settings=settings).agg(*totals).fillna(0).first()
             return {
                 "layer_sizes": list(candidate.layer_sizes),
                 "learning_rate": candidate.learning_rate,
                 "temperature": candidate.temperature,
                 "epochs_run": len(encoder.losses),
                 "best_loss": encoder.best_loss,
-                "risky_clusters": len(risky),
+                "risky_clusters": len(calibrate(purity_by_cluster(held_out, settings)).risky_clusters),
                 "caught": caught,
-                "false_alarms": sum(cluster.negatives for cluster in risky),
+                "false_alarms": false_alarms,
                 "recall": caught / positives if positives else None,
             }
 
         trials = run_concurrently(rows.sparkSession, trial, candidates)
     best = max(trials, key=lambda result: (result["caught"], -result["false_alarms"]))
-    return small_table(rows.sparkSession, [(*result.values(), result is best) for result in trials], _TRIAL_SCHEMA)
+    if folder is not None:
+        write_settings(rows.sparkSession, folder, "encoder", asdict(candidates[trials.index(best)]))
+    return small_table(rows.sparkSession, [(*result.values(), result is best) for result in trials], TRIAL_SCHEMA)
 
 
 def _training_side(rows: DataFrame) -> tuple[DataFrame, Scaler]:
     training = rows.where(~F.col("held_out"))
     scaler = fit_minmax(training)
     if scaler is None:
-        raise ValueError("no tagged session-day on the training side is in both feature feeds")
+        raise NothingTaggedError("no tagged session-day on the training side is in both feature feeds")
     return training, scaler
 
 
 def _cluster(
     rows: DataFrame, scaler: Scaler, layers: Sequence[Layer], settings: ClusterSettings
 ) -> tuple[np.ndarray, DataFrame]:
-    """The centroids of the risky training rows, and their clusters' purity on the held-out rows."""
+    """The centroids of the risky training rows, and the tag, cluster and distance of each held-out row."""
     risky = materialize(embed(rows.where(~F.col("held_out") & (F.col("tag") == 1)), scaler, layers))
     centroids = fit_centroids(risky, settings.count, settings.seed)
     if len(centroids) == 0:
         raise ValueError("no session-day on the training side is tagged as risky")
-    held_out = nearest_cluster(embed(rows.where("held_out"), scaler, layers), centroids)
-    return centroids, materialize(purity_by_cluster(held_out, settings))
+    held_out = embed_and_place(rows.where("held_out"), scaler, layers, centroids)
+    return centroids, held_out.select("session_key", "tag", "cluster_id", "distance")

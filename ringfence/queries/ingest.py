@@ -54,7 +54,7 @@ def validate_feeds(spark: SparkSession, sf_dir: str, *, folder: str | None = Non
 def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, sessions, customers and days in each table of events or reports, to see what has arrived."""
     tables = Tables(spark, sf_dir)
-    return profile_tables({name: tables[name] for name in SCHEMAS if name not in ("feed_lines", "model_store")})
+    return profile_tables({name: tables[name] for name in SCHEMAS if not name.endswith(("_lines", "_store"))})
 
 
 def extract_session_links(

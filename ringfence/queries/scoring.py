@@ -91,10 +91,12 @@ def score_delivered_files(
     """Run the scoring job straight from the day's archived CSV files instead of from the feed tables."""
     folder = folder or scratch_folder(spark, "scoring")
     tables = Tables(spark, sf_dir)
-    for feed in SCORING_FEEDS:
+    model = tables.current_model()
+    feeds = [feed.for_model(model.manifest) for feed in SCORING_FEEDS]
+    for feed in feeds:
         restore_files(tables["feed_lines"], feed, day, f"{folder}/files")
-    delivered = tables.with_deliveries(f"{folder}/files", SCORING_FEEDS, DayRange.single(day))
-    return run_scoring(delivered, tables.current_model(), folder, day).select("customerid")
+    delivered = tables.with_deliveries(f"{folder}/files", feeds, DayRange.single(day))
+    return run_scoring(delivered, model, folder, day).select("customerid")
 
 
 def backfill_action_lists(
@@ -111,11 +113,12 @@ def rescore_late_rows(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY,
     folder = folder or scratch_folder(spark, "scores")
     tables = Tables(spark, sf_dir)
     model, on_time = tables.current_model(), tables.feature_feeds(DayRange.single(day))
-    late = (parse_delivery(Delivery.from_archive(tables["feed_lines"], feed, day), feed) for feed in SCORING_FEEDS)
+    feeds = (feed.for_model(model.manifest) for feed in SCORING_FEEDS)
+    late = (parse_delivery(Delivery.from_archive(tables["feed_lines"], feed, day), feed) for feed in feeds)
     scores = scores_table(spark, folder)
     store_on_time_scores(scores, on_time, model)
     rescore_touched(scores, on_time, FeatureFeeds(*late), model)
-    return scores.read().drop("session_date")
+    return scores.read().where(F.col("session_date") == day).drop("session_date", "on_time_distance")
 
 
 def merge_action_ledger(

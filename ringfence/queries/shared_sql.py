@@ -203,14 +203,17 @@ candidates AS (
     GROUP BY ALL
 )"""
 
-SPLIT_LINES = """
+
+def split_lines(archive: str) -> str:
+    """The tables ``split_lines``, with each line's fields unless it is broken, and ``headers``, the usable ones."""
+    return f"""
 split_lines AS (
     SELECT *,
         CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+') THEN [
             CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
             FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)
         ] END AS fields
-    FROM feed_lines
+    FROM {archive}
 ),
 headers AS (
     FROM (SELECT file_path, [lower(f) FOR f IN fields] AS header FROM split_lines WHERE line_no = 1)
@@ -218,6 +221,9 @@ headers AS (
 )"""
 
 
+SPLIT_LINES = split_lines("feed_lines")
+
+
 def delivered_rows(prefix: str, day_pattern: str, columns: str) -> str:
     """A query for the text ``columns`` of the usable lines in the folders ``<prefix><day>.csv``."""
     names = ["sessionid", "event_time", *columns.split(", ")]

@@ -23,12 +23,21 @@ from ringfence.operators.scaling import fit_minmax
 from ringfence.operators.scoring import embed, embedding_step, in_risky_cluster
 from ringfence.operators.shards import sharded
 from ringfence.operators.vocabulary import risk_table
+from ringfence.plans.delivered_training import (
+    FEATURE_FEEDS,
+    model_inputs,
+    open_delivery,
+    profile_features,
+    run_delivered_training,
+)
 from ringfence.plans.retraining import run_retraining
-from ringfence.plans.risk_table import count_window
-from ringfence.plans.training import run_training, search_encoders, tagged_inputs
+from ringfence.plans.risk_table import count_window, screen_window
+from ringfence.plans.training import TRIAL_SCHEMA, NothingTaggedError, run_training, search_encoders, tagged_inputs
 from ringfence.queries.defaults import LABEL_WINDOW, RUN_DAY
 from ringfence.scratch import materialize, scratch_folder
-from ringfence.settings import ClusterSettings, DayRange
+from ringfence.settings import ClusterSettings, DayRange, JobSettings
+from ringfence.sources.choices import write_feature_list, write_settings
+from ringfence.sources.deliveries import TRAINING_FEEDS, restore_archive
 from ringfence.sources.files import write_json
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.risk_files import write_risk_table
@@ -38,6 +47,13 @@ _ENCODED_ROWS = (
     "session_key string, tag int, held_out boolean, embedding array<double>, "
     "epochs_run int, first_loss double, best_loss double"
 )
+_PLACED_ROWS = (
+    "session_key string, tag int, held_out boolean, features array<double>, embedding array<double>, "
+    "cluster_id int, centroid array<double>, distance double, is_risky boolean, distance_limit double"
+)
+_FEATURE_LIST = (
+    "kind string, feature string, feature_index int, n_files bigint, first_day date, n_rows bigint, filled_rows bigint"
+)
 
 
 def train_model(
@@ -47,19 +63,49 @@ def train_model(
     folder = folder or scratch_folder(spark, "training")
     tables = Tables(spark, sf_dir)
     write_risk_table(risk_table(count_window(tables, window)), f"{folder}/risk_table")
-    placed = run_training(tables, f"{folder}/risk_table", f"{folder}/models")
-    model = ModelStore(spark, f"{folder}/models").load()
-    return placed.select(
-        "session_key",
-        "tag",
-        "held_out",
-        "embedding",
-        "cluster_id",
-        constant(model.centroids.tolist(), "array<array<double>>")[F.col("cluster_id")].alias("centroid"),
-        "distance",
-        in_risky_cluster(model.calibration).alias("is_risky"),
-        F.lit(model.calibration.distance_limit).cast("double").alias("distance_limit"),
+    try:
+        placed = run_training(tables, f"{folder}/risk_table", f"{folder}/models")
+    except NothingTaggedError:
+        return small_table(spark, [], _PLACED_ROWS).drop("features")
+    return _with_calibration(placed, f"{folder}/models").drop("features")
+
+
+def train_delivered_files(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    window: DayRange = LABEL_WINDOW,
+    settings: JobSettings = JobSettings(),
+    folder: str | None = None,
+) -> DataFrame:
+    """Train straight from the archived training files, on the features they bring, and place each tagged line."""
+    folder = folder or scratch_folder(spark, "training")
+    tables, files, rates, models = Tables(spark, sf_dir), f"{folder}/files", f"{folder}/risk_table", f"{folder}/models"
+    ranges = restore_archive(tables["training_lines"], TRAINING_FEEDS, files).values()
+    if len(ranges) < len(TRAINING_FEEDS):
+        return small_table(spark, [], _PLACED_ROWS)
+    days = DayRange(min(own.first for own in ranges), max(own.last for own in ranges))
+    write_risk_table(risk_table(count_window(tables, window)), rates)
+    try:
+        return _with_calibration(run_delivered_training(spark, files, days, rates, models, settings), models)
+    except NothingTaggedError:
+        return small_table(spark, [], _PLACED_ROWS)
+
+
+def derive_feature_list(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
+) -> DataFrame:
+    """Every feature in the archived training files: since when, how well filled, and its place among the inputs."""
+    folder = folder or scratch_folder(spark, "feature-list")
+    tables, files = Tables(spark, sf_dir), f"{folder}/files"
+    days = restore_archive(tables["training_lines"], FEATURE_FEEDS.values(), files)
+    profiles = profile_features(
+        {kind: open_delivery(spark, files, feed, days[feed]) for kind, feed in FEATURE_FEEDS.items() if feed in days}
     )
+    inputs = model_inputs(profiles, {row.feature for row in screen_window(tables, window).where("kept").collect()})
+    write_feature_list(spark, folder, inputs)
+    places = {feature: place for place, feature in enumerate(inputs)}
+    return small_table(spark, [(*feature, places.get(feature), *facts) for feature, *facts in profiles], _FEATURE_LIST)
 
 
 def retrain_and_score(
@@ -87,10 +133,14 @@ def fit_encoder(spark: SparkSession, sf_dir: str, *, folder: str | None = None)
     return embedded.withColumns({name: F.lit(value) for name, value in summary.items()})
 
 
-def tune_encoder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Try layer sizes, learning rates and temperatures; choose the one whose clusters catch most held-out fraud."""
+def tune_encoder(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Try layer sizes, learning rates and temperatures, and save those whose clusters catch most held-out fraud."""
+    folder = folder or scratch_folder(spark, "tuning")
     tables = Tables(spark, sf_dir)
-    return search_encoders(materialize(tagged_inputs(tables, tables.current_model().manifest)))
+    try:
+        return search_encoders(materialize(tagged_inputs(tables, tables.current_model().manifest)), folder=folder)
+    except NothingTaggedError:
+        return small_table(spark, [], TRIAL_SCHEMA)
 
 
 def batch_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -151,10 +201,30 @@ def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def choose_cluster_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cluster the risky training rows into 5 to 30 clusters and pick the count by silhouette."""
+def choose_cluster_count(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Cluster the risky training rows into 5 to 30 clusters, and save the count with the best silhouette."""
+    folder = folder or scratch_folder(spark, "tuning")
     tables = Tables(spark, sf_dir)
-    return compare_cluster_counts(_risky_points(tables, tables.current_model()))
+    trials = compare_cluster_counts(_risky_points(tables, tables.current_model()))
+    if best := trials.where("chosen").first():
+        write_settings(spark, folder, "clusters", {"count": best.k})
+    return trials
+
+
+def _with_calibration(placed: DataFrame, model_folder: str) -> DataFrame:
+    model = ModelStore(placed.sparkSession, model_folder).load()
+    return placed.select(
+        "session_key",
+        "tag",
+        "held_out",
+        "features",
+        "embedding",
+        "cluster_id",
+        constant(model.centroids.tolist(), "array<array<double>>")[F.col("cluster_id")].alias("centroid"),
+        "distance",
+        in_risky_cluster(model.calibration).alias("is_risky"),
+        F.lit(model.calibration.distance_limit).cast("double").alias("distance_limit"),
+    )
 
 
 def _embedded(tables: Tables, model: Model, only: Column | None = None) -> DataFrame:

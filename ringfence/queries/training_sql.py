@@ -1,6 +1,6 @@
 """DuckDB definitions of those queries in :mod:`ringfence.queries.training` that have one right answer."""
 
-from ringfence.queries.shared_sql import SCORED, TAGGED
+from ringfence.queries.shared_sql import CATEGORY_COUNTS, SCORED, TAGGED, as_number, split_lines
 
 _BATCH_PAIRS = f"""{SCORED}, {TAGGED},
 batched AS (
@@ -56,3 +56,62 @@ SELECT cluster_id, count(*) AS n_rows, avg(coalesce((b - a) / nullif(greatest(a,
 FROM points LEFT JOIN point_scores USING (point)
 GROUP BY cluster_id
 """
+
+TRAINING_FILES = f"""{split_lines("training_lines")},
+files AS (
+    FROM (
+        SELECT file_path, header,
+            regexp_extract(file_path, '^([a-z_]+)([0-9]{{4}}-[0-9][0-9]-[0-9][0-9])[.]csv/', ['prefix', 'day'])
+                AS folder
+        FROM headers
+    )
+    WHERE try_cast(folder.day AS DATE) >= DATE '0001-01-01'
+),
+kept AS (
+    SELECT file_path, folder, header, fields,
+        nullif(fields[list_position(header, 'sessionid')], '') || '-' || folder.day AS session_key
+    FROM split_lines JOIN files USING (file_path)
+    WHERE line_no <> 1 AND len(fields) <= len(header) AND session_key IS NOT NULL
+        AND starts_with(fields[list_position(header, 'event_time')], folder.day)
+)"""
+
+DERIVE_FEATURE_LIST = f"""
+WITH {TRAINING_FILES}, {CATEGORY_COUNTS},
+kinds(prefix, kind) AS (VALUES ('num_feat_training_', 'numeric'), ('cat_feat_training_', 'category')),
+brought AS (
+    SELECT *, coalesce('vec_' || token, name) AS feature
+    FROM (
+        SELECT *, unnest(CASE WHEN kind = 'numeric' AND name = 'vec' THEN range(128) ELSE [NULL] END) AS token
+        FROM (
+            SELECT kind, file_path, folder, unnest(header) AS name, generate_subscripts(header, 1) AS place
+            FROM files JOIN kinds ON kinds.prefix = folder.prefix
+        )
+        WHERE name NOT IN ('', 'sessionid', 'event_time', 'tag')
+            AND NOT (kind = 'numeric' AND name IN ['vec_' || i FOR i IN range(128)])
+    )
+),
+filled AS (
+    SELECT kind, feature, count(*) FILTER (if(kind = 'numeric', {as_number("cell")} IS NOT NULL, cell <> '')) AS filled
+    FROM (
+        SELECT kind, feature, if(token IS NULL, fields[place], split_part(fields[place], ' ', token + 1)) AS cell
+        FROM brought JOIN kept USING (file_path)
+    )
+    GROUP BY ALL
+),
+features AS (
+    SELECT kind, feature, token, folder.prefix, count(*) AS n_files, min(folder.day)::DATE AS first_day,
+        coalesce(max(filled), 0) AS filled_rows
+    FROM brought LEFT JOIN filled USING (kind, feature)
+    GROUP BY ALL
+),
+inputs AS (
+    SELECT kind, feature, (row_number() OVER (ORDER BY kind DESC, token NULLS FIRST, feature) - 1)::INT AS feature_index
+    FROM features
+    WHERE if(kind = 'numeric', filled_rows > 0, feature IN (
+        SELECT feature FROM category_counts GROUP BY feature HAVING 50 * max(counts) >= sum(counts)
+    ))
+)
+SELECT kind, feature, feature_index, n_files, first_day,
+    (SELECT count(*) FROM kept WHERE kept.folder.prefix = features.prefix) AS n_rows, filled_rows
+FROM features LEFT JOIN inputs USING (kind, feature)
+"""

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.constants import constant
 from ringfence.functions.csv_text import split_fields, unquote
-from ringfence.functions.keys import ISO_DAY, ISO_DAY_LENGTH
+from ringfence.functions.keys import ISO_DAY, ISO_DAY_LENGTH, to_day
 from ringfence.functions.numbers import to_number
-from ringfence.operators.columns import expand_array
+from ringfence.model import Manifest
+from ringfence.operators.columns import expand_array, quoted
 from ringfence.operators.filters import key_rows
 from ringfence.operators.skew import broadcast_or_salted_join, spread_width
+from ringfence.session import run_concurrently
 from ringfence.settings import DayRange
-from ringfence.sources.files import exists
+from ringfence.sources.files import child_names
 from ringfence.sources.schemas import FEED_KEYS, SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -33,10 +36,24 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 @dataclass(frozen=True)
 class Feed:
-    """A daily delivery: how its folders are named, and the table whose schema its files have."""
+    """A daily delivery: how its folders are named, and the table whose columns its files have, besides ``added``."""
 
     prefix: str
     table: str
+    added: tuple[tuple[str, str], ...] = ()
+
+    @property
+    def schema(self) -> dict[str, str]:
+        """The columns that are read from the files, with their types."""
+        return SCHEMAS[self.table] | dict(self.added)
+
+    def for_model(self, manifest: Manifest) -> Feed:
+        """This feed with any further columns that are inputs of the model."""
+        inputs = {
+            "numeric_feed": dict.fromkeys(manifest.numeric_layout.scalars, "double"),
+            "category_feed": dict.fromkeys(manifest.categories, "string"),
+        }
+        return replace(self, added=tuple(inputs.get(self.table, {}).items()))
 
     def folder_name(self, day: date) -> str:
         """The name of the folder that holds the files of ``day``."""
@@ -46,10 +63,12 @@ class Feed:
 # The folder prefixes under which the feeds are delivered.
 NUMERIC_FILES = Feed("num_feat_daily_", "numeric_feed")
 CATEGORY_FILES = Feed("cat_feat_daily_", "category_feed")
+NUMERIC_TRAINING_FILES = Feed("num_feat_training_", "numeric_feed")
+CATEGORY_TRAINING_FILES = Feed("cat_feat_training_", "category_feed")
 TAG_FILES = Feed("training_tags_", "training_tags")
 
 SCORING_FEEDS = (NUMERIC_FILES, CATEGORY_FILES)
-TRAINING_FEEDS = (Feed("num_feat_training_", "numeric_feed"), Feed("cat_feat_training_", "category_feed"), TAG_FILES)
+TRAINING_FEEDS = (NUMERIC_TRAINING_FILES, CATEGORY_TRAINING_FILES, TAG_FILES)
 
 
 @dataclass(frozen=True)
@@ -77,7 +96,7 @@ class Delivery:
     def from_files(cls, spark: SparkSession, root: str, feed: Feed, days: DayRange) -> Delivery:
         """The files of ``feed`` for ``days`` below ``root``; at least one of those days must have a folder."""
         folders = [f"{root}/{feed.folder_name(day)}" for day in days.days()]
-        delivered = [folder for folder in folders if exists(spark, folder)]
+        delivered = sorted({f"{root}/{name}" for name in child_names(spark, root)}.intersection(folders))
         if not delivered:
             raise FileNotFoundError(f"nothing was delivered to {', '.join(folders)}")
         if absent := sorted(set(folders) - set(delivered)):
@@ -94,6 +113,10 @@ class Delivery:
         # Headers may stay among the records: read as data they have no day, so they never give a row.
         return cls(headers, lines)
 
+    def usable_headers(self) -> DataFrame:
+        """The ``file_path`` and the column ``names`` of each file that can be read."""
+        return self.headers.select("file_path", header_names(F.col("line_text")).alias("names")).dropna()
+
 
 def header_names(line: Column) -> Column:
     """The lower-cased column names of a header; null if it is broken, lacks a key or repeats a name."""
@@ -109,14 +132,16 @@ def parse_delivery(delivery: Delivery, feed: Feed) -> DataFrame:
     ignored. Short lines are padded, and empty fields are null. Skipped are files without a usable header,
     broken and over-long lines, and rows without a session id or from another day than their folder's.
     """
-    schema = SCHEMAS[feed.table]
-    names = F.col("names")
-    positions = F.transform(constant(list(schema), "array<string>"), lambda name: F.array_position(names, name) - 1)
-    layouts = (
-        delivery.headers.select("file_path", header_names(F.col("line_text")).alias("names"))
-        .where(names.isNotNull())
-        .select("file_path", F.size(names).alias("width"), positions.cast("array<int>").alias("positions"))
-    )
+    columns = [name for name in feed.schema if name not in FEED_KEYS]
+    rows = cast_features(expand_array(kept_lines(delivery, feed, columns), "_values", columns), feed.schema)
+    return rows.select("file_path", *map(quoted, feed.schema), "session_key")
+
+
+def kept_lines(delivery: Delivery, feed: Feed, columns: Sequence[str]) -> DataFrame:
+    """The rows of :func:`parse_delivery` with their file and keys, and the text of ``columns`` as ``_values``."""
+    names, wanted = F.col("names"), constant([*columns, *FEED_KEYS], "array<string>")
+    positions = F.transform(wanted, lambda name: F.array_position(names, name) - 1).cast("array<int>")
+    layouts = delivery.usable_headers().select("file_path", F.size(names).alias("width"), positions.alias("positions"))
     lines = broadcast_or_salted_join(delivery.records, layouts, "file_path", "inner", delivery.records.columns)
 
     def declared_values(fields: Column) -> Column:
@@ -126,10 +151,10 @@ def parse_delivery(delivery: Delivery, feed: Feed) -> DataFrame:
     # A generator yields no row for a rejected line, and keeps later filters from splitting the line again.
     split = F.array(split_fields(F.col("line_text")))
     accepted = F.filter(split, lambda fields: F.array_size(fields) <= F.col("width"))
-    values = lines.select("file_path", F.explode(F.transform(accepted, declared_values)).alias("values"))
+    values = lines.select("file_path", F.explode(F.transform(accepted, declared_values)).alias("_values"))
     folder_day = F.col("file_path").substr(len(feed.prefix) + 1, ISO_DAY_LENGTH)
-    rows = expand_array(values, "values", list(schema)).where(F.col("event_time").startswith(folder_day))
-    return key_rows(cast_features(rows, schema))
+    keys = {name: F.get("_values", at) for at, name in enumerate(FEED_KEYS, len(columns))}
+    return key_rows(values.withColumns(keys).where(F.col("event_time").startswith(folder_day)))
 
 
 def read_dated_feed(spark: SparkSession, root: str, feed: Feed, days: DayRange) -> DataFrame:
@@ -141,7 +166,7 @@ def cast_features(rows: DataFrame, schema: dict[str, str]) -> DataFrame:
     """Give text columns their declared types. Text that is no number of that type becomes null."""
 
     def typed(name: str) -> Column:
-        number = to_number(F.col(name))
+        number = to_number(F.col(quoted(name)))
         return number if schema[name] == "double" else F.when(number % 1 == 0, number.try_cast(schema[name]))
 
     return rows.withColumns({name: typed(name) for name in schema if schema[name] != "string"})
@@ -160,6 +185,7 @@ def restore_files(feed_lines: DataFrame, feed: Feed, day: date, root: str) -> No
     header = F.regexp_replace(F.coalesce("line_text", F.lit("")), f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
     headers = (
         records.select("file_path", "piece")
+        .union(delivery.headers.select("file_path", F.lit(0)))
         .distinct()
         .join(delivery.headers.drop("line_no"), "file_path", "left")
         .withColumn("line_text", header)
@@ -179,6 +205,22 @@ def restore_files(feed_lines: DataFrame, feed: Feed, day: date, root: str) -> No
     )
 
 
+def restore_archive(lines: DataFrame, feeds: Iterable[Feed], root: str) -> dict[Feed, DayRange]:
+    """:func:`restore_files` for every archived day of ``feeds``. Returns the range of days of each that has any."""
+    folders = lines.select(F.substring_index("file_path", "/", 1).alias("name")).where(F.col("file_path").contains("/"))
+    day = to_day(F.right("name", F.lit(ISO_DAY_LENGTH + len(".csv"))))
+    dated = folders.distinct().select("name", day.alias("day")).dropna().collect()
+    archived = {feed: [row.day for row in dated if row.name == feed.folder_name(row.day)] for feed in feeds}
+    every = [(feed, day) for feed, days in archived.items() for day in days]
+    run_concurrently(lines.sparkSession, lambda folder: restore_files(lines, *folder, root), every)
+    return {feed: DayRange(min(days), max(days)) for feed, days in archived.items() if days}
+
+
+def original_file(path: Column) -> Column:
+    """The same value for all pieces that :func:`restore_files` made of one file; any other path as it is."""
+    return F.regexp_replace(path, r"(/file=[^/]*)\.-?[0-9]+/part-[^/]*$", "$1")
+
+
 def classify_lines(feed_lines: DataFrame) -> DataFrame:
     """Add ``header_ok`` for each archived line's file, and the line's ``kind``.
 

@@ -7,6 +7,7 @@ from ringfence.settings import CATEGORY_FEATURES, NUMERIC_LAYOUT
 FEED_KEYS = {"sessionid": "string", "event_time": "string"}
 _CATEGORIES = dict.fromkeys(CATEGORY_FEATURES, "string")
 _MEASUREMENTS = {NUMERIC_LAYOUT.vector: "string", **dict.fromkeys(NUMERIC_LAYOUT.scalars, "double")}
+_ARCHIVED_LINES = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
 
 FEATURE_COLUMNS = frozenset(_CATEGORIES | _MEASUREMENTS)
 """Columns that only the jobs which use them require, since models differ in their features."""
@@ -28,7 +29,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "detections": {"customerid": "string", "detection_date": "date", "feed": "string"},
     "risk_alerts": {"customer_id": "bigint", "alert_date": "date", "risk_level": "string"},
     "enforcements": {"customerid": "bigint", "last_updated": "timestamp_ntz", "status": "string"},
-    "feed_lines": {"file_path": "string", "line_no": "bigint", "line_text": "string"},
+    "feed_lines": _ARCHIVED_LINES,
+    "training_lines": _ARCHIVED_LINES,
     "model_store": {
         "model_version": "bigint",
         "features": "array<struct<feature: string, lo: double, hi: double>>",

@@ -93,12 +93,13 @@ def awkward_tables(seed: int = 15) -> dict[str, Rows]:
             40, customer_id=CUSTOMER_NUMBERS, alert_date=DAYS, risk_level=[None, "CRITICAL", "critical"]
         ),
         "enforcements": table(40, customerid=CUSTOMER_NUMBERS, last_updated=MOMENTS, status=["Enforced", "ENFORCED"]),
-        "feed_lines": _feed_lines(draw, categories, vectors),
+        "feed_lines": _archived_lines(draw, _late_folders(categories, vectors)),
         "model_store": [
             _model(draw, version=10, sizes=(6, 5, 4), n_categories=9, limit=1.6),
             _model(draw, version=2, sizes=(3,), n_categories=0, limit=9.0),
             _model(draw, version=9, sizes=(4, 2), n_categories=27, limit=None),
         ],
+        "training_lines": _archived_lines(draw, _training_folders(categories, vectors)),
     }
 
 
@@ -134,7 +135,33 @@ def _model(draw: random.Random, version: int, sizes: Sequence[int], n_categories
     }
 
 
-def _feed_lines(draw: random.Random, categories: Mapping[str, Sequence], vectors: Sequence) -> Rows:
+def _late_folders(categories: Mapping[str, Sequence], vectors: Sequence) -> dict[str, Mapping]:
+    numbers = dict.fromkeys(NUMERIC_LAYOUT.scalars, GOOD_TOKENS * 2 + BAD_TOKENS) | {"vec": vectors}
+    return {
+        "cat_feat_daily_2023-04-09.csv": categories,
+        "cat_feat_daily_2023-04-09.csv.old": categories,
+        "num_feat_daily_2023-04-09.csv": numbers,
+        "num_feat_daily_2023-04-07.csv": numbers,
+        "num_feat_daily_2023-02-30.csv": numbers,
+        "training_tags_2023-04-07.csv": {"tag": ["0", "1", "1.0", "-1", "0.5", "yes", " 1", "1e20", None]},
+    }
+
+
+def _training_folders(categories: Mapping[str, Sequence], vectors: Sequence) -> dict[str, Mapping]:
+    on_the_day = {"event_time": ["2023-04-07", "2023-04-07T01:02:03.5", "2023-04-07 23:59:59", "2023-04-08", None]}
+    numbers = dict.fromkeys(["num_feat1", "z.odd `name", " num_feat1", "vec_3", "tag", ""], GOOD_TOKENS + BAD_TOKENS)
+    traits = dict(list(categories.items())[:4]) | {"cat_feat28": ["x", None]}
+    return {
+        "num_feat_training_2023-04-07.csv": on_the_day | numbers | {"vec": vectors},
+        "num_feat_training_2023-04-09.csv": {"num_feat9": GOOD_TOKENS, "never": ["text", None]},
+        "num_feat_training_2023-04-07.csv.old": on_the_day | {"stale": GOOD_TOKENS},
+        "num_feat_training_2023-02-30.csv": {"undated": GOOD_TOKENS},
+        "cat_feat_training_2023-04-07.csv": on_the_day | traits,
+        "training_tags_2023-04-07.csv": on_the_day | {"tag": ["0", "0.0", "1", "1.0", "-1", "0.5", None]},
+    }
+
+
+def _archived_lines(draw: random.Random, folders: Mapping[str, Mapping[str, Sequence]]) -> Rows:
     def field(text: str | None) -> str:
         text = (text or "").replace("\r", "").replace("\n", "")
         needs_quotes = "," in text or '"' in text or draw.random() < 0.1
@@ -145,15 +172,6 @@ def _feed_lines(draw: random.Random, categories: Mapping[str, Sequence], vectors
         damaged = [[], fields[:-2], [*fields, ""], [*fields[:-1], 'a"b'], ['"open', *fields[1:]], ['"a"b', *fields[1:]]]
         return ",".join(draw.choice(damaged) if draw.random() < 0.25 else fields)
 
-    numbers = dict.fromkeys(NUMERIC_LAYOUT.scalars, GOOD_TOKENS * 2 + BAD_TOKENS) | {"vec": vectors}
-    folders = {
-        "cat_feat_daily_2023-04-09.csv": categories,
-        "cat_feat_daily_2023-04-09.csv.old": categories,
-        "num_feat_daily_2023-04-09.csv": numbers,
-        "num_feat_daily_2023-04-07.csv": numbers,
-        "num_feat_daily_2023-02-30.csv": numbers,
-        "training_tags_2023-04-07.csv": {"tag": ["0", "1", "1.0", "-1", "0.5", "yes", " 1", "1e20", None]},
-    }
     lines = []
     for folder, own in folders.items():
         choices = {"sessionid": [*SESSIONS, *["late"] * 5], "event_time": EVENT_TIMES, **own}

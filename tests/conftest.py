@@ -16,6 +16,12 @@ from tests.awkward import awkward_tables, write_tables
 from tests.helpers import run_ahead
 
 
+def _test_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session(
@@ -40,13 +46,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 12,000 sign-up events with their feeds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Ten times the sample: enough held-out rows to judge what a model has learnt."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _test_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

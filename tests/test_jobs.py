@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import json
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -21,18 +22,19 @@ from ringfence.plans.training import run_training
 from ringfence.queries.catalog import QUERIES
 from ringfence.queries.defaults import RUN_DAY, SCORED_DAYS
 from ringfence.queries.shared_sql import ACTIONS, LINKS
-from ringfence.settings import ClusterSettings, EncoderSettings, yesterday
+from ringfence.settings import ClusterSettings, DayRange, EncoderSettings, yesterday
 from ringfence.sources import csv_outputs, model_store
 from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, Delivery, restore_files
 from ringfence.sources.files import IncompleteOutputError
 from ringfence.sources.model_store import ModelStore
 from ringfence.sources.stores import means_table
 from ringfence.sources.tables import Tables
-from tests.awkward import awkward_tables, write_tables
+from tests.awkward import awkward_tables, write_table, write_tables
 from tests.helpers import (
     DEFINITIONS,
     assert_same_rows,
     files_below,
+    final_plan,
     rows_of,
     run_ahead,
     run_sql,
@@ -179,6 +181,34 @@ def test_merging_the_same_data_again_changes_nothing(second_merges, awkward_dir,
     assert files_after.items() >= files_before.items()
 
 
+SECOND_RUNS = {
+    "another day": ("rescore_late_rows", {"day": date(2023, 4, 7)}, None),
+    "another window": ("merge_late_labels", {"window": DayRange(date(2023, 4, 1), date(2023, 4, 10))}, None),
+    "more rows to merge": ("merge_late_features", {}, "numeric_feed"),
+    "more rows to score": ("rescore_late_rows", {}, "numeric_feed"),
+    "more events to label": ("merge_late_labels", {}, "signup_events"),
+}
+
+
+@pytest.fixture(scope="module")
+def second_runs(request, spark, tmp_path_factory):
+    def run_after_another(case):
+        name, first_options, growing = SECOND_RUNS[case]
+        tables, folder = awkward_tables(), tmp_path_factory.mktemp(name)
+        write_tables(folder, {table: rows[::4] if table == growing else rows for table, rows in tables.items()})
+        assert not QUERIES[name](spark, str(folder), folder=str(folder / "out"), **first_options).isEmpty()
+        if growing:
+            write_table(folder / f"{growing}.parquet", growing, tables[growing])
+        return QUERIES[name](spark, str(folder), folder=str(folder / "out")).toArrow()
+
+    return run_ahead(request, run_after_another, "case")
+
+
+@pytest.mark.parametrize("case", SECOND_RUNS)
+def test_a_second_run_in_one_folder_equals_a_fresh_one(second_runs, awkward_dir, case):
+    assert_same_rows(second_runs[case,].result(), run_sql(awkward_dir, DEFINITIONS[SECOND_RUNS[case][0]]))
+
+
 def test_late_files_may_come_in_overlapping_lots(spark, awkward_dir, tmp_path):
     tables, means = Tables(spark, awkward_dir), means_table(spark, str(tmp_path))
     store_on_time_means(means, key_rows(tables["numeric_feed"]))
@@ -223,6 +253,8 @@ def test_loaded_tables_score_like_the_files_they_came_from(spark, awkward_dir, t
         main(["load", "--files", f"{tables}/files", "--feed", option, "--day", str(RUN_DAY), "--out", out])
     expected = run_sql(awkward_dir, DEFINITIONS["score_delivered_files"])
     assert_same_rows(QUERIES["score_day"](spark, tables).toArrow(), expected)
+    plan = final_plan(QUERIES["flag_sessions"](spark, tables))
+    assert len(re.findall(r"PartitionFilters: \[[^]]*session_date#\d+ >= 2023-04-09", plan)) == 2
 
 
 def test_a_query_runs_from_the_command_line_with_its_own_day(spark, awkward_dir, tmp_path):

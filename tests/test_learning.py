@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ringfence.functions.network import flatten_layers
+from ringfence.functions.network import flatten_layers, forward, npairs_loss
 from ringfence.model import Calibration
+from ringfence.operators import shards
 from ringfence.operators.calibration import calibrate, purity_by_cluster, radius_by_cluster
+from ringfence.operators.clustering import fit_centroids
 from ringfence.operators.encoder import train_encoder
 from ringfence.operators.scaling import fit_minmax
-from ringfence.operators.scoring import is_high_risk
-from ringfence.plans.training import SEARCH_GRID, search_encoders
+from ringfence.operators.scoring import embed, is_high_risk
+from ringfence.plans.training import SEARCH_GRID, run_training, search_encoders
 from ringfence.queries import training
 from ringfence.queries.shared_sql import SCORED, TAGGED
 from ringfence.scratch import materialize
@@ -55,7 +57,7 @@ def planted(spark):
     features[1::2, 0] += 6
     rows = [(at, at % 2, at % 8 < 2, vector) for at, vector in enumerate(features.tolist())]
     df = spark.createDataFrame(rows, "id bigint, tag int, held_out boolean, features array<double>")
-    return materialize(df.withColumn("row_id", F.xxhash64("id")))
+    return materialize(df.withColumns({"row_id": F.xxhash64("id"), "session_key": F.col("id").cast("string")}))
 
 
 @for_query("fit_encoder", "large")
@@ -86,6 +88,30 @@ def test_training_on_several_shards_does_not_depend_on_the_partitioning(planted)
     np.testing.assert_array_equal(flatten_layers(one.layers), flatten_layers(other.layers))
 
 
+def test_forty_shards_learn_too_and_the_best_loss_is_that_of_the_saved_weights(planted, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 60)
+    rows = planted.where("NOT held_out")
+    scaler, table = fit_minmax(rows), rows.toPandas()
+    encoder = train_encoder(rows, scaler, EncoderSettings(layer_sizes=(8, 4), max_epochs=12, learning_rate=0.02))
+    assert shards.shard_count(len(table)) == 40
+    assert held_out_separation(embed(planted, scaler, encoder.layers).toPandas()) > 0.04
+
+    def total_loss(shard):
+        embeddings = forward(scaler.apply(np.stack(shard.features)), encoder.layers)
+        return len(shard) * npairs_loss(embeddings, shard.tag.to_numpy(), 0.2)[0]
+
+    saved_loss = sum(total_loss(shard) for _, shard in table.groupby(table.row_id % 40)) / len(table)
+    assert encoder.losses[0] > encoder.best_loss == pytest.approx(saved_loss, abs=1e-4)
+
+
+def test_centroids_do_not_depend_on_the_cluster_settings(planted, monkeypatch, configure):
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 300)
+    points = planted.withColumnRenamed("features", "embedding")
+    with_eight_partitions = fit_centroids(points, 4, seed=1)
+    configure("spark.sql.shuffle.partitions", "1")
+    np.testing.assert_allclose(fit_centroids(points, 4, seed=1), with_eight_partitions)
+
+
 def test_the_search_chooses_the_network_that_catches_most(planted):
     able = EncoderSettings(layer_sizes=(16, 8), learning_rate=0.02, max_epochs=15)
     untrained = replace(able, layer_sizes=(1,), learning_rate=0.0)
@@ -133,7 +159,7 @@ def test_a_trained_model_is_consistent_with_its_own_rows(result):
 
 
 @for_query("fit_risk_clusters", "sample", "awkward")
-def test_fitted_clusters_account_for_all_points_and_have_converged(result, folder):
+def test_fitted_clusters_account_for_all_points_and_have_converged(spark, result, folder):
     clusters, points = result.to_pandas(), risky_points(folder)
     centroids = np.stack(clusters.centroid)
     squared = squared_distances(points, centroids)
@@ -141,6 +167,8 @@ def test_fitted_clusters_account_for_all_points_and_have_converged(result, folde
     np.testing.assert_array_equal(clusters.n_rows, np.bincount(squared.argmin(axis=1)))
     assert clusters.squared_error.sum() == pytest.approx(squared.min(axis=1).sum())
     assert error_after_one_more_step(points, centroids) > 0.95 * clusters.squared_error.sum()
+    stored = Tables(spark, folder).current_model().centroids
+    assert clusters.squared_error.sum() <= 2 * squared_distances(points, stored).min(axis=1).sum()
 
 
 @for_query("refine_centroids", "sample", "awkward")
@@ -184,12 +212,13 @@ def test_the_cluster_count_is_chosen_by_the_silhouette_over_all_pairs(result, fo
     assert [trial for trial in trials if trial.chosen] == [max(trials, key=lambda trial: trial.silhouette)]
 
 
-def test_without_tags_there_is_nothing_to_fit(spark, empty_dir):
-    for query in (training.fit_encoder, training.fit_risk_clusters, training.choose_cluster_count):
-        assert query(spark, empty_dir).isEmpty()
+def test_without_tags_there_is_nothing_to_fit(spark, empty_dir, tmp_path):
+    fits = training.fit_encoder, training.fit_risk_clusters, training.choose_cluster_count, training.tune_encoder
+    for query in (*fits, training.train_model, training.train_delivered_files):
+        assert query(spark, empty_dir, folder=str(tmp_path)).isEmpty()
     assert set(rows_of(training.refine_centroids(spark, empty_dir), "n_rows", "moved_by")) == {(0, 0.0)}
     with pytest.raises(ValueError, match="no tagged session-day"):
-        training.train_model(spark, empty_dir)
+        run_training(Tables(spark, empty_dir), str(tmp_path / "risk_table"), str(tmp_path / "models"))
 
 
 def held_out_rows(spark, clusters):
