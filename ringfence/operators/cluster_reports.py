@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringfence.model import Calibration, Model
-from ringfence.operators.actions import event_links
+from ringfence.operators.actions import earliest_action, event_links, flagged_links
 from ringfence.operators.assembly import FeatureFeeds, assemble_inputs
 from ringfence.operators.category_stats import commonest
 from ringfence.operators.columns import unpivot_array
@@ -20,6 +20,7 @@ from ringfence.operators.ranking import top_per_group
 from ringfence.operators.scoring import in_risky_cluster, is_high_risk, placement_step
 from ringfence.operators.skew import find_hot_keys, salted_join
 from ringfence.operators.vectors import MatrixStep
+from ringfence.scratch import materialize
 from ringfence.settings import CATEGORY_FEATURES
 
 
@@ -74,20 +75,9 @@ def volume_by_day(scored: DataFrame) -> DataFrame:
 
 
 def model_disagreement(feeds: FeatureFeeds, models: Sequence[Model]) -> DataFrame:
-    """Per model and day: its flags, and where they differ from the newest model's.
-
-    The feeds are consolidated once, and all models score in the same pass.
-    """
+    """Per model and day: its flags, and where they differ from the newest model's."""
     models = sorted(models, key=lambda model: model.version)
-    categories = sorted({name for model in models for name in model.manifest.categories})
-    steps = [placement_step(model) for model in models]
-
-    def place_all(*inputs: np.ndarray) -> list[np.ndarray]:
-        return [result for step, matrix in zip(steps, inputs) for result in step.compute(matrix)]
-
-    step = MatrixStep(place_all, ", ".join(f"cluster_{at} int, distance_{at} double" for at in range(len(models))))
-    modes = consolidate_mode(feeds.categories, categories)
-    placed = assemble_inputs(feeds.numeric, modes, categories, [model.manifest for model in models], "left", step)
+    placed = _placed_by_each(feeds, models)
     flags = [is_high_risk(model.calibration, f"cluster_{at}", f"distance_{at}") for at, model in enumerate(models)]
     verdicts = (
         F.struct(F.lit(model.version).cast("bigint").alias("model_version"), flag.alias("this"))
@@ -107,6 +97,71 @@ def model_disagreement(feeds: FeatureFeeds, models: Sequence[Model]) -> DataFram
     )
 
 
+def cluster_successors(feeds: FeatureFeeds, models: Sequence[Model]) -> DataFrame:
+    """For each older model's cluster, the newest model's cluster that holds most of its session-days.
+
+    The lowest id wins a tie. ``overlap`` is the share that both hold of the session-days that either does.
+    """
+    *older, newest = models = sorted(models, key=lambda model: model.version)
+    memberships = (
+        F.struct(
+            F.lit(model.version).cast("bigint").alias("model_version"),
+            F.col(f"cluster_{at}").alias("cluster_id"),
+            in_risky_cluster(model.calibration, f"cluster_{at}").alias("was_risky"),
+            F.col(f"cluster_{len(older)}").alias("successor_id"),
+        )
+        for at, model in enumerate(models)
+    )
+    pairs = _placed_by_each(feeds, models).select(F.inline(F.array(*memberships)))
+    # From here on there is at most one row per model and pair of clusters.
+    shared = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+    old_size, new_size = (
+        F.sum("shared").over(Window.partitionBy("model_version", cluster)) for cluster in ("cluster_id", "successor_id")
+    )
+    sized = shared.where(F.col("model_version") != newest.version).withColumns(
+        {"session_days": old_size, "overlap": F.col("shared") / (old_size + new_size - F.col("shared"))}
+    )
+    best = top_per_group(sized, ["model_version", "cluster_id"], [F.desc("shared"), "successor_id"], 1, "rank")
+    is_risky = in_risky_cluster(newest.calibration, "successor_id").alias("is_risky")
+    return best.select(
+        "model_version", "cluster_id", "session_days", "successor_id", "shared", "overlap", "was_risky", is_risky
+    )
+
+
+def lead_times(scored: DataFrame, events: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per cluster: whether other systems first acted on its flagged customers before, on or after the first flag.
+
+    ``median_lead_days`` is exact, over the customers flagged first. It is read off a histogram of whole days.
+    """
+    links = flagged_links(event_links(events), scored, ["cluster_id"])
+    found = materialize(links.groupBy("cluster_id", "customerid").agg(F.min("session_date").alias("found_on")))
+    lead = F.col("lead")
+    histogram = (
+        found.join(earliest_action(found, actions), "customerid", "left")
+        .groupBy("cluster_id", F.datediff("detection_date", "found_on").alias("lead"))
+        .count()
+    )
+
+    def customers(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    cluster = Window.partitionBy("cluster_id")
+    past_half = 2 * customers(lead > 0).over(cluster.orderBy("lead")) - customers(lead > 0).over(cluster)
+    lower, upper = (F.min(F.when((lead > 0) & (F.col("past_half") >= least), lead)) for least in (0, 1))
+    return (
+        histogram.withColumn("past_half", past_half)
+        .groupBy("cluster_id")
+        .agg(
+            F.sum("count").alias("customers"),
+            customers(lead < 0).alias("actioned_before"),
+            customers(lead == 0).alias("actioned_same_day"),
+            customers(lead > 0).alias("actioned_later"),
+            customers(lead.isNull()).alias("never_actioned"),
+            ((lower + upper) / 2).alias("median_lead_days"),
+        )
+    )
+
+
 def backtest(scored: DataFrame, events: DataFrame, feeds: LabelFeeds) -> DataFrame:
     """Daily precision and recall of the flags against everything the fraud feeds ever reported.
 
@@ -136,3 +191,16 @@ def backtest(scored: DataFrame, events: DataFrame, feeds: LabelFeeds) -> DataFra
         .withColumn("flag_precision", F.try_divide("flagged_confirmed", "flagged"))
         .withColumn("flag_recall", F.try_divide("flagged_confirmed", "confirmed"))
     )
+
+
+def _placed_by_each(feeds: FeatureFeeds, models: Sequence[Model]) -> DataFrame:
+    """Every session-day with ``cluster_<i>`` and ``distance_<i>`` under model ``i``, all from one pass."""
+    categories = sorted({name for model in models for name in model.manifest.categories})
+    steps = [placement_step(model) for model in models]
+
+    def place_all(*inputs: np.ndarray) -> list[np.ndarray]:
+        return [result for step, matrix in zip(steps, inputs) for result in step.compute(matrix)]
+
+    step = MatrixStep(place_all, ", ".join(f"cluster_{at} int, distance_{at} double" for at in range(len(models))))
+    modes = consolidate_mode(feeds.categories, categories)
+    return assemble_inputs(feeds.numeric, modes, categories, [model.manifest for model in models], "left", step)

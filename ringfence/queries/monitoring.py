@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from ringfence.operators.assembly import tag_counts
 from ringfence.operators.cluster_reports import (
     backtest,
+    cluster_successors,
     describe_clusters,
+    lead_times,
     model_disagreement,
     most_typical,
     volume_by_day,
 )
-from ringfence.operators.neighbours import nearest_neighbours
+from ringfence.operators.neighbours import REACH, nearest_neighbours
 from ringfence.operators.scoring import is_high_risk, nearest_cluster, score_sessions, session_embeddings
 from ringfence.operators.sketches import (
     daily_sketches,
@@ -57,14 +59,29 @@ def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model_disagreement(tables.feature_feeds(), all_models(tables["model_store"]))
 
 
+def match_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each older model's clusters traced to their successors in the current one, by the session-days they share."""
+    tables = Tables(spark, sf_dir)
+    return cluster_successors(tables.feature_feeds(), all_models(tables["model_store"]))
+
+
+def detection_lead_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each risky cluster adds to the other systems: the customers it finds first or alone, and how early."""
+    tables = Tables(spark, sf_dir)
+    return lead_times(_all_scores(tables), tables["signup_events"], tables.actions())
+
+
 def backtest_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily precision and recall of the flags on real traffic, against the fraud feeds."""
     tables = Tables(spark, sf_dir)
     return backtest(_all_scores(tables), tables["signup_events"], tables.label_feeds())
 
 
-def nearest_risky_sessions(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY) -> DataFrame:
-    """For each flagged session of the day, the five most similar session-days that were tagged as fraud."""
+def nearest_risky_sessions(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, exact: bool = False) -> DataFrame:
+    """For each flagged session of the day, five of the most similar session-days that were tagged as fraud.
+
+    About 19 in 20 are among the true five nearest; with ``exact`` all are, at a higher cost.
+    """
     tables = Tables(spark, sf_dir)
     model = tables.current_model()
     todays = session_embeddings(tables.feature_feeds(DayRange.single(day)), model)
@@ -72,7 +89,7 @@ def nearest_risky_sessions(spark: SparkSession, sf_dir: str, *, day: date = RUN_
 
     confirmed = materialize(tag_counts(tables["training_tags"]).where(F.col("tag") == 1))
     known = session_embeddings(tables.feature_feeds().narrowed_to(confirmed), model)
-    neighbours = nearest_neighbours(flagged, known.join(confirmed, "session_key", "semi"))
+    neighbours = nearest_neighbours(flagged, known.join(confirmed, "session_key", "semi"), reach=1 if exact else REACH)
     return neighbours.select("session_key", "neighbour_rank", "neighbour_key", "distance")
 
 

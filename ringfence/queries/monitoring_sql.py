@@ -1,6 +1,7 @@
 """DuckDB definitions of those queries in :mod:`ringfence.queries.monitoring` that have one right answer."""
 
 from ringfence.queries.shared_sql import (
+    ACTIONS,
     LINKS,
     MODEL_PARTS,
     SCORED,
@@ -62,6 +63,39 @@ WHERE c.model_version = (SELECT max(model_version) FROM model_store)
 GROUP BY s.model_version, s.session_date
 """
 
+MATCH_CLUSTERS = f"""
+WITH RECURSIVE {session_means()}, {session_modes()}, models AS (FROM model_store), {MODEL_PARTS}, {SCORES},
+newest AS (FROM scores WHERE model_version = (SELECT max(model_version) FROM model_store)),
+pairs AS (
+    SELECT s.model_version, s.cluster_id, c.cluster_id AS successor_id, s.is_risky AS was_risky, c.is_risky,
+        count(*) AS shared
+    FROM scores s JOIN newest c ON c.session_key = s.session_key AND c.model_version <> s.model_version
+    GROUP BY ALL
+)
+SELECT model_version, cluster_id, session_days, successor_id, shared,
+    shared / (session_days + successor_days - shared) AS overlap, was_risky, is_risky
+FROM pairs
+JOIN (SELECT model_version, cluster_id, count(*) AS session_days FROM scores GROUP BY ALL)
+    USING (model_version, cluster_id)
+JOIN (SELECT cluster_id AS successor_id, count(*) AS successor_days FROM newest GROUP BY ALL) USING (successor_id)
+QUALIFY row_number() OVER (PARTITION BY model_version, cluster_id ORDER BY shared DESC, successor_id) = 1
+"""
+
+DETECTION_LEAD_TIME = f"""
+WITH RECURSIVE {SCORED}, {LINKS}, {ACTIONS},
+leads AS (
+    SELECT cluster_id, customerid, min(action_date) - min(run_date) AS lead_days
+    FROM links JOIN scores USING (session_key) LEFT JOIN actions USING (customerid)
+    WHERE flagged
+    GROUP BY ALL
+)
+SELECT cluster_id, count(*) AS customers, count(*) FILTER (lead_days < 0) AS actioned_before,
+    count(*) FILTER (lead_days = 0) AS actioned_same_day, count(*) FILTER (lead_days > 0) AS actioned_later,
+    count(*) FILTER (lead_days IS NULL) AS never_actioned, median(lead_days) FILTER (lead_days > 0) AS median_lead_days
+FROM leads
+GROUP BY cluster_id
+"""
+
 BACKTEST_FLAGS = f"""
 WITH RECURSIVE {SCORED}, {LINKS},
 fraud_links AS (

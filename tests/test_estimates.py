@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from ringfence.functions import kd_tree
 from ringfence.operators import neighbours
 from ringfence.operators.neighbours import nearest_neighbours
+from ringfence.queries import monitoring
 from ringfence.queries.shared_sql import EACH_CATEGORY, RUN_DAY, SCORED, keyed
 from ringfence.sources.tables import Tables
 from tests.helpers import DEFINITIONS, as_rows, for_query, run_sql
@@ -106,7 +108,7 @@ def assert_true_neighbours(found, queries, cases):
 
 
 @for_query("nearest_risky_sessions", *TABLE_SETS)
-def test_flagged_sessions_get_their_nearest_known_cases(result, folder):
+def test_flagged_sessions_get_their_nearest_known_cases(spark, result, folder):
     sql = f"""
     WITH RECURSIVE {SCORED}
     SELECT session_key, embedding, flagged AND session_date = {RUN_DAY} AS asks,
@@ -116,7 +118,29 @@ def test_flagged_sessions_get_their_nearest_known_cases(result, folder):
     sessions = exact_rows(folder, sql)
     queries = {key: embedding for key, embedding, asks, _ in sessions if asks}
     cases = {key: embedding for key, embedding, _, known in sessions if known}
-    assert_true_neighbours(as_rows(result), queries, cases)
+    exact = monitoring.nearest_risky_sessions(spark, folder, exact=True).collect()
+    assert_true_neighbours(exact, queries, cases)
+
+    farthest = {row.session_key: row.distance for row in sorted(exact)}
+    assert result.num_rows == len(exact)
+    assert np.mean([row.distance <= farthest[row.session_key] + 1e-9 for row in as_rows(result)]) >= 0.9
+
+
+@pytest.mark.parametrize("spread", [np.ones(3), np.ones(8), 0.8 ** np.arange(16)], ids=len)
+def test_a_hundred_times_the_cases_take_under_ten_times_the_comparisons(monkeypatch, spread):
+    random, measure, compared = np.random.default_rng(0), kd_tree.pair_distances, []
+
+    def counting(queries, points):
+        compared[-1] += len(queries) * len(points)
+        return measure(queries, points)
+
+    monkeypatch.setattr(kd_tree, "pair_distances", counting)
+    for n_cases in (600, 60_000):
+        queries, cases = (random.normal(size=(size, len(spread))) * spread for size in (100, n_cases))
+        compared.append(0)
+        found = np.sort(kd_tree.nearest_points(queries, cases, 6, np.full(100, np.inf), neighbours.REACH)[1])[:, :5]
+        assert np.mean(found <= np.partition(measure(queries, cases), 4)[:, 4:5]) >= 0.9
+    assert compared[1] < 10 * compared[0]
 
 
 @pytest.mark.parametrize("n_cases", [3, 600])
@@ -127,4 +151,4 @@ def test_the_search_is_exact_also_with_tiled_cells_and_piles_of_equal_points(spa
     cases, queries = dict(list(points.items())[:n_cases]), dict(list(points.items())[::11])
     schema = "session_key string, embedding array<double>"
     tables = (spark.createDataFrame(side.items(), schema) for side in (queries, cases))
-    assert_true_neighbours(nearest_neighbours(*tables).collect(), queries, cases)
+    assert_true_neighbours(nearest_neighbours(*tables, reach=1).collect(), queries, cases)

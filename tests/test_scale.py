@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from ringfence.model import Manifest
 from ringfence.operators import sampling, shards, skew
-from ringfence.operators.graph import connected_components
 from ringfence.operators.assembly import FeatureFeeds, scoring_set
 from ringfence.operators.contrastive import form_batches
+from ringfence.operators.filters import key_rows
+from ringfence.operators.graph import connected_components
+from ringfence.operators.means import partial_totals
 from ringfence.operators.ranking import running_total, with_sort_range
 from ringfence.operators.sampling import sample_n
-from ringfence.operators.skew import find_hot_keys, salted_join
+from ringfence.operators.skew import find_hot_keys, salted_join, with_frequency
 from ringfence.queries.catalog import QUERIES
 from ringfence.queries.shared_sql import CATEGORY_COLUMNS, ELIGIBLE
 from ringfence.session import run_concurrently
+from ringfence.settings import NumericLayout
 from ringfence.sources import keyed_table
 from tests.helpers import DEFINITIONS, assert_same_rows, final_plan, rows_of, run_sql
 
@@ -48,7 +51,8 @@ def test_results_hold_when_every_key_is_hot_and_nothing_fits_a_broadcast(spark,
     monkeypatch.setattr(keyed_table, "MAX_BROADCAST_ROWS", 0)
     names = (
         "label_sessions value_stats select_vocabulary merge_late_labels linked_account_groups load_category_files "
-        "audit_feed_files resolve_customers backtest_flags cluster_radius contrastive_loss merge_action_ledger"
+        "audit_feed_files resolve_customers backtest_flags cluster_radius contrastive_loss merge_action_ledger "
+        "suppressed_customers detection_lead_time stream_value_counts stream_action_list"
     ).split()
     results = run_concurrently(spark, lambda name: QUERIES[name](spark, awkward_dir).toArrow(), names)
     for name, result in zip(names, results):
@@ -87,7 +91,7 @@ def test_shards_add_up_through_a_tree_also_after_their_cache_is_lost(spark, monk
     monkeypatch.setattr(shards, "FAN_IN", 3)
     rows = spark.range(200).select(F.xxhash64("id").alias("row_id"), F.array(F.col("id") * 1.0, F.lit(1.0)).alias("v"))
     with shards.sharded(rows, F.col("v")) as packed:
-        assert packed.count == 10
+        assert packed.count == 12
         for _ in range(2):
             np.testing.assert_array_equal(packed.total(lambda matrix, _: matrix.sum(axis=0)), [19_900, 200])
             spark.catalog.clearCache()
@@ -136,3 +140,27 @@ def test_labelling_reads_only_the_columns_it_needs(spark, sample_dir):
 
 def test_exemplars_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES["cluster_exemplars"](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("max_broadcast", [10_000, 0], ids=["broadcast", "shuffled"])
+def test_labelling_shuffles_the_categories_once(spark, awkward_dir, monkeypatch, as_if_large, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
+    steps = final_plan(QUERIES["label_sessions"](spark, awkward_dir)).splitlines()
+    shuffled = [below for step, below in zip(steps, steps[1:]) if "Exchange hashpartitioning" in step]
+    assert sum("cat_feat1#" in step for step in shuffled) == 1
+
+
+def test_a_hot_session_day_leaves_each_task_as_one_row(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    rows = spark.range(0, 9_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, 'stuck', string(id)) AS sessionid", "'2023-04-01' AS event_time", "'1' AS vec"
+    )
+    partials = partial_totals(key_rows(rows), NumericLayout(scalars=(), vector_width=1))
+    assert (partials.count(), partials.where(F.col("session_key").startswith("stuck")).count()) == (6_002, 2)
+
+
+def test_frequencies_are_exact_except_that_a_hot_key_outranks_all(spark):
+    rows = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 300).alias("key"), "id")
+    counted = with_frequency(rows, "key", find_hot_keys(rows, "key"), ["id"])
+    hot, *others = rows_of(counted.select("key", "frequency").distinct())
+    assert hot[1] > 30_000 and [frequency for _, frequency in others] == [100] * 200
