@@ -1,26 +1,83 @@
-"""Tables of counts, packed into one binary value per destination so that Spark shuffles bytes instead of rows."""
+"""A shuffle for tables of counts, which travel packed into binary parcels so that Spark moves bytes instead of rows.
+
+A table is a matrix of integers with one column per record. It reaches its shards in two steps, first by volume and
+then, within the receiving task, by shard. Neither step has many destinations, so parcels stay large.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringfence.llm.arrays import positions_by_value
+from ringfence.llm.frames import Columns, map_tasks, whole_groups
+
+Shards = Iterable[tuple[int, np.ndarray]]
+PARCELS = "volume long, parcel binary"
+RECORDS_PER_SPLIT = 1 << 18
+
+
+@dataclass(frozen=True)
+class Route:
+    """How tables of ``height`` rows are sent: ``shards_of(table)`` gives the shard of each column."""
+
+    height: int
+    shards_of: Callable[[np.ndarray], np.ndarray]
+    shards_per_volume: int
+
+    def address(self, table: np.ndarray) -> tuple[list[int], list[bytes]]:
+        """``table`` as the columns of ``PARCELS``."""
+        return pack_parcels(table, self.shards_of(table) // self.shards_per_volume)
+
+
+def deliver(
+    parcels: DataFrame, route: Route, volumes: range, receive: Callable[[int, Shards], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """The rows that ``receive`` yields for each of ``volumes``, even an empty one, given its shards' tables in turn."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            blank = batch["volume"].filter(batch["parcel"].is_null()).to_numpy()
+            yield [blank * route.shards_per_volume, pa.nulls(len(blank))]
+            for table in unpack_parcels(batch["parcel"], route.height, RECORDS_PER_SPLIT):
+                yield pack_parcels(table, route.shards_of(table))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        groups = whole_groups(batches, ["shard"])
+        shards = ((group["shard"][0].as_py(), *unpack_parcels(group["parcel"], route.height)) for group in groups)
+        for volume, own in groupby(shards, lambda shard: shard[0] // route.shards_per_volume):
+            yield from receive(volume, own)
+
+    blanks = parcels.sparkSession.range(volumes.start, volumes.stop, numPartitions=1).select("id", F.lit(None))
+    by_shard = map_tasks(parcels.union(blanks).repartition("volume"), split, "shard long, parcel binary")
+    return map_tasks(by_shard.sortWithinPartitions("shard"), gather, schema)
 
 
-def pack_parcels(table: np.ndarray, shards: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """Split the columns of the integer ``table`` by their ``shards``; return those shards and a parcel for each."""
+def pack_parcels(table: np.ndarray, destinations: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """Split the columns of ``table`` by their ``destinations``; return those and a parcel for each."""
     compressor = zstandard.ZstdCompressor(level=1)
-    parcels = {shard: _pack(table.take(at, axis=1), compressor) for shard, at in positions_by_value(shards)}
+    parcels = {to: _pack(table.take(at, axis=1), compressor) for to, at in positions_by_value(destinations)}
     return list(parcels), list(parcels.values())
 
 
-def unpack_parcels(parcels: pa.Array, height: int) -> np.ndarray:
-    """The columns of all ``parcels`` as one table of ``height`` rows. A null parcel is empty."""
-    decompressor = zstandard.ZstdDecompressor()
-    tables = (_unpack(parcel, height, decompressor) for parcel in parcels.drop_null().to_pylist())
-    return np.concatenate([np.empty((height, 0), np.int64), *tables], axis=1)
+def unpack_parcels(parcels: pa.Array, height: int, records: float = np.inf) -> Iterator[np.ndarray]:
+    """The columns of all ``parcels`` as one table, or as several of about so many ``records``. Nulls are empty."""
+    decompressor, empty = zstandard.ZstdDecompressor(), np.empty((height, 0), np.int64)
+    tables, size = [empty], 0
+    for parcel in parcels.drop_null():
+        if size >= records:
+            yield np.hstack(tables)
+            tables, size = [empty], 0
+        tables.append(_unpack(parcel.as_py(), height, decompressor))
+        size += tables[-1].shape[1]
+    yield np.hstack(tables)
 
 
 def _pack(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

@@ -95,7 +95,7 @@ def map_groups(
     """
 
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for groups in _whole_groups(batches, keys, rows):
+        for groups in whole_groups(batches, keys, rows):
             yield from compute(groups)
 
     return map_tasks(df.repartition(*keys).sortWithinPartitions(*keys), by_group, schema)
@@ -121,7 +121,8 @@ def map_tasks(
     return df.mapInArrow(in_batches, schema)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], rows: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut ``batches`` that are sorted by ``keys`` anew, into as many whole groups at a time as fit in ``rows``."""
     unfinished = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*unfinished, batch])

@@ -1,84 +1,113 @@
-"""Sorted hash arrays: read-only maps from 64-bit hashes to a few integers, searched where they lie on disk."""
+"""Sorted hash arrays: read-only maps from 64-bit hashes to a few integers, searched where they lie on disk.
+
+An array is sorted in shards that fit a task's memory. Consecutive shards share a file, their volume, so that a large
+array is still a modest number of files to map and to search.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from ringfence.llm.arrays import hash_rows, offsets_of, positions_by_value
-from ringfence.llm.task_files import memory_map, publish
+from ringfence.llm.task_files import memory_map, publishing
 
 HASHES_PER_SLOT = 16
+# What the end of a volume says of each shard: two sizes, and the byte at which each of its sections starts.
+_INDEX = np.dtype([(name, "<i8") for name in ("bits", "code_bytes", "directory", "stored", "codes", "values")])
+# A volume starts with the directory of an empty shard, to which an index entry of zeros leads.
+_EMPTY_DIRECTORY = bytes(8)
 
 
-def write_shard(folder: str, shard: int, hashes: np.ndarray, values: np.ndarray, stored_bytes: int = 4) -> None:
-    """Store distinct ``hashes``, given in ascending order, each with its column of ``values``.
+class HashArray:
+    """The array below ``folder``, which maps a hash to ``width`` integers.
 
-    A directory leads from the leading bits of a hash to a slot of at most about ``HASHES_PER_SLOT`` entries, so only
-    the next ``stored_bytes`` of each hash are kept. With 4, an absent hash is mistaken for a stored one less than once
-    in 250 million lookups; with 8, never. Each distinct column of values is stored once.
+    A shard's directory leads from the leading bits of a hash to a slot of at most about ``HASHES_PER_SLOT`` entries,
+    so only the next ``stored_bytes`` of each hash are kept. With 4, an absent hash is mistaken for a stored one less
+    than once in 250 million lookups; with 8, never. Each distinct column of values is stored once per shard.
     """
-    bits = max(1, (len(hashes) // HASHES_PER_SLOT).bit_length())
-    slots, stored = _split(hashes, bits, stored_bytes)
-    directory = offsets_of(np.bincount(slots, minlength=1 << bits)).astype("<u4")
-    codes, examples = _distinct(hash_rows(values, len(hashes)))
-    codes = codes.astype(np.min_scalar_type(len(examples)))
-    header = np.array([len(hashes), bits, stored_bytes, codes.itemsize, len(values), len(examples)], "<i8")
-    sections = header, values[:, examples].astype("<i8"), stored, directory, codes
-    publish(f"{folder}/{shard}", b"".join(section.tobytes() for section in sections))
-
 
-class ShardedHashArray:
-    """Looks hashes up in the shards below ``folder``, each of which is memory-mapped when first needed."""
+    def __init__(self, folder: str, shards_per_volume: int, width: int, stored_bytes: int = 4) -> None:
+        self._folder, self._shards_per_volume = folder, shards_per_volume
+        self._width, self._stored = width, np.dtype(f"<u{stored_bytes}")
+        self._mapped: dict[int, np.ndarray] = {}
 
-    def __init__(self, folder: str, width: int) -> None:
-        self._folder, self._width = folder, width
-        self._shards: dict[int, _Shard] = {}
+    @contextmanager
+    def writing(self, volume: int) -> Iterator[VolumeWriter]:
+        """A writer for the shards of ``volume``, which appears whole when the block ends."""
+        with publishing(f"{self._folder}/{volume}") as stream:
+            stream.write(_EMPTY_DIRECTORY)
+            index = np.zeros(self._shards_per_volume, _INDEX)
+            yield VolumeWriter(stream, index, self._stored)
+            stream.write(index.tobytes())
 
     def lookup(self, hashes: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """One column of values for each of ``hashes``, from the shard given for it; zeros if it is absent."""
         codes, examples = _distinct(hashes)
-        hashes = hashes[examples]
+        hashes, (volumes, shards) = hashes[examples], np.divmod(shards[examples], self._shards_per_volume)
         values = np.zeros((self._width, len(hashes)), np.int64)
-        for shard, positions in positions_by_value(shards[examples]):
-            if shard not in self._shards:
-                self._shards[shard] = _Shard(memory_map(f"{self._folder}/{shard}"))
-            found, columns = self._shards[shard].search(hashes[positions])
+        for volume, positions in positions_by_value(volumes):
+            if volume not in self._mapped:
+                self._mapped[volume] = np.frombuffer(memory_map(f"{self._folder}/{volume}"), np.uint8)
+            found, columns = self._search(self._mapped[volume], hashes[positions], shards[positions])
             values[:, positions[found]] = columns
         return values.take(codes, axis=1)
 
-
-class _Shard:
-    def __init__(self, content: pa.Buffer) -> None:
-        reader = pa.BufferReader(content)
-
-        def section(dtype: str, count: int) -> np.ndarray:
-            return np.frombuffer(reader.read_buffer(count * np.dtype(dtype).itemsize), dtype)
-
-        size, self._bits, stored_bytes, code_bytes, width, n_columns = section("<i8", 6).tolist()
-        self._columns = section("<i8", width * n_columns).reshape(width, n_columns)
-        self._stored = section(f"<u{stored_bytes}", size)
-        self._directory = section("<u4", (1 << self._bits) + 1)
-        self._codes = section(f"<u{code_bytes}", size)
-
-    def search(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, volume: np.ndarray, hashes: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bisect the slots of all ``hashes`` in step; return the positions of those found, and their values."""
-        slots, wanted = _split(hashes, self._bits, self._stored.itemsize)
-        at = self._directory[slots].astype(np.int64)
-        remaining = self._directory[slots + 1] - at
+        index = volume[-self._shards_per_volume * _INDEX.itemsize :].view(_INDEX)
+        words, stored = volume.view("<u4"), volume.view(self._stored)
+        slots, wanted = _split(hashes, index["bits"][shards].view(np.uint64), self._stored)
+        slots += (index["directory"] // words.itemsize)[shards]
+        starts = words[slots].astype(np.int64)
+        remaining = words[slots + 1] - starts
+
         sought = np.flatnonzero(remaining)
-        at, remaining, wanted = at[sought], remaining[sought], wanted[sought]
+        first = (index["stored"] // stored.itemsize)[shards[sought]]
+        at, remaining, wanted = first + starts[sought], remaining[sought], wanted[sought]
         for _ in range(int(remaining.max(initial=1) - 1).bit_length()):
             half = remaining >> 1
             remaining -= half
-            at += half * (self._stored[at + half] <= wanted)
-        found = self._stored[at] == wanted
-        return sought[found], self._columns.take(self._codes[at[found]], axis=1)
-
-
-def _split(hashes: np.ndarray, bits: int, stored_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> 64 - bits).astype(np.int64), (hashes << bits >> 64 - 8 * stored_bytes).astype(f"<u{stored_bytes}")
+            at += half * (stored[at + half] <= wanted)
+        found = stored[at] == wanted
+
+        shards, entries = shards[sought[found]], (at - first)[found]
+        code_bytes = index["code_bytes"][shards]
+        byte = index["codes"][shards] + entries * code_bytes
+        codes = (words[byte >> 2] >> 8 * (byte & 3)) & ((1 << 8 * code_bytes) - 1)
+        cells = (index["values"] // 8)[shards] + codes * self._width
+        return sought[found], volume.view("<i8")[cells + np.arange(self._width)[:, None]]
+
+
+class VolumeWriter:
+    """Appends shards to a volume; any that it is not given stay empty."""
+
+    def __init__(self, stream: pa.NativeFile, index: np.ndarray, stored: np.dtype) -> None:
+        self._stream, self._index, self._stored = stream, index, stored
+
+    def add(self, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
+        """Store distinct ``hashes``, given in ascending order, each with its column of ``values``."""
+        bits = (len(hashes) // HASHES_PER_SLOT).bit_length()
+        slots, stored = _split(hashes, np.uint64(bits), self._stored)
+        directory = offsets_of(np.bincount(slots, minlength=1 << bits)).astype("<u4")
+        codes, examples = _distinct(hash_rows(values, len(hashes)))
+        codes = codes.astype(np.min_scalar_type(len(examples)))
+        sections = directory, stored, codes, values.T[examples].astype("<i8")
+        self._index[shard % len(self._index)] = (bits, codes.itemsize, *map(self._append, sections))
+
+    def _append(self, section: np.ndarray) -> int:
+        start = self._stream.tell()
+        self._stream.write(section.tobytes() + bytes(-section.nbytes % 8))
+        return start
+
+
+def _split(hashes: np.ndarray, bits: np.ndarray, stored: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The leading ``bits`` of each hash, which are its slot, and those after them that are stored."""
+    return (hashes >> 64 - bits).view(np.int64), (hashes << bits >> 64 - 8 * stored.itemsize).astype(stored)
 
 
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,8 +8,8 @@ totals is collected.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.llm.arrays import sum_by_key
-from ringfence.llm.count_parcels import pack_parcels, unpack_parcels
-from ringfence.llm.frames import Columns, map_batches, map_groups
-from ringfence.llm.hash_arrays import ShardedHashArray, write_shard
+from ringfence.llm.count_parcels import PARCELS, Route, Shards, deliver
+from ringfence.llm.frames import Columns, map_batches
+from ringfence.llm.hash_arrays import VolumeWriter
 from ringfence.llm.ngram_model import (
     FIRST_WORD_ID,
     MODEL_BLOCK_BYTES,
@@ -33,7 +33,6 @@ from ringfence.llm.texts import text_blocks
 from ringfence.scratch import scratch_folder, settle
 from ringfence.sources.files import exists
 
-PARCELS = "shard long, parcel binary"
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 FREQUENT_COUNT = 100_000
 
@@ -54,15 +53,15 @@ def train_ngram_model(
         raise FileExistsError(f"{folder} exists; workers may have mapped its files, so train into a new folder")
 
     texts = docs.select("text")
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
-    layout, train_tokens, vocabulary_size = _store_words(texts, folder, Layout(math.ceil(size / shard_bytes)))
+    size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 1
+    layout, train_tokens, vocabulary_size = _store_words(texts, Layout.with_shards(folder, size / shard_bytes))
 
-    parcels, discounts = _count_longest(texts, folder, layout, order), []
+    parcels, discounts = _count_longest(texts, layout, order), []
     for n in range(order, 0, -1):
-        parcels, spectrum = _store_order(parcels, folder, layout, n)
+        parcels, spectrum = _store_order(parcels, layout, n)
         discounts.insert(0, estimate_discounts(spectrum))
-    model = NgramModel(folder, layout, discounts, train_tokens, vocabulary_size)
-    model.save()
+    model = NgramModel(layout, discounts, train_tokens, vocabulary_size)
+    model.save(spark)
     return model
 
 
@@ -76,42 +75,33 @@ def estimate_discounts(spectrum: list[int]) -> list[float]:
     return list(FALLBACK_DISCOUNTS)
 
 
-def _for_each_shard(
-    parcels: DataFrame, shards: range, height: int, store: Callable[[int, np.ndarray], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Run ``store`` now on the table that each of ``shards`` receives, also if it is empty, and keep what it yields."""
-    blanks = parcels.sparkSession.range(shards.start, shards.stop, numPartitions=1).select("id", F.lit(None))
-
-    def unpack_and_store(group: pa.RecordBatch) -> Iterable[Columns]:
-        return store(group["shard"][0].as_py(), unpack_parcels(group["parcel"], height))
-
-    return settle(map_groups(parcels.union(blanks), ["shard"], unpack_and_store, schema))
-
-
-def _store_words(texts: DataFrame, folder: str, layout: Layout) -> tuple[Layout, int, int]:
+def _store_words(texts: DataFrame, layout: Layout) -> tuple[Layout, int, int]:
     """Store each word's id and count; return the finished layout and the numbers of tokens and of distinct ones."""
+    route = Route(2, lambda table: layout.shard_of(table[0]), layout.shards_per_volume)
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         for block in text_blocks(batch["text"], MODEL_BLOCK_BYTES):
             hashes, counts = np.unique(token_hashes(batch["text"][block])[0], return_counts=True)
-            yield pack_parcels(np.stack([hashes.view(np.int64), counts]), layout.shard_of(hashes))
-
-    def store(shard: int, table: np.ndarray) -> Iterator[Columns]:
-        hashes = table[0].view(np.uint64)
-        at, counts = sum_by_key(hashes, table[1])
-        # Interleaving the shards' ranks gives common words small ids without a global sort.
-        ids = FIRST_WORD_ID + shard + layout.shards * np.argsort(np.argsort(-counts, kind="stable"))
-        write_shard(f"{folder}/words", shard, hashes[at], np.stack([ids, counts]), stored_bytes=8)
-        yield [[counts.sum()], [len(counts)], [ids[counts >= FREQUENT_COUNT].max(initial=START_ID)]]
+            yield route.address(np.stack([hashes.view(np.int64), counts]))
+
+    def store(volume: int, shards: Shards) -> Iterator[Columns]:
+        with layout.words().writing(volume) as words:
+            for shard, table in shards:
+                hashes = table[0].view(np.uint64)
+                at, counts = sum_by_key(hashes, table[1])
+                # Interleaving the shards' ranks gives common words small ids without a global sort.
+                ids = FIRST_WORD_ID + shard + layout.shards * np.argsort(np.argsort(-counts, kind="stable"))
+                words.add(shard, hashes[at], np.stack([ids, counts]))
+                yield [[counts.sum()], [len(counts)], [ids[counts >= FREQUENT_COUNT].max(initial=START_ID)]]
 
     schema = "tokens long, words long, last_frequent long"
-    stored = _for_each_shard(map_batches(texts, count, PARCELS), range(layout.shards), 2, store, schema)
+    stored = settle(deliver(map_batches(texts, count, PARCELS), route, range(layout.volumes), store, schema))
     tokens, words, last_frequent = stored.agg(F.sum("tokens"), F.sum("words"), F.max("last_frequent")).first()
-    return Layout(layout.shards, last_frequent + 1), tokens, words
+    return replace(layout, frequent_below=last_frequent + 1), tokens, words
 
 
-def _count_longest(texts: DataFrame, folder: str, layout: Layout, order: int) -> DataFrame:
-    words = ShardedHashArray(f"{folder}/words", 2)
+def _count_longest(texts: DataFrame, layout: Layout, order: int) -> DataFrame:
+    words = layout.words()
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         for block in text_blocks(batch["text"], MODEL_BLOCK_BYTES):
@@ -122,20 +112,29 @@ def _count_longest(texts: DataFrame, folder: str, layout: Layout, order: int) ->
     return map_batches(texts, count, PARCELS)
 
 
+def _ngram_route(layout: Layout, n: int) -> Route:
+    """For tables of ``n`` rows of word ids and one of counts."""
+    return Route(n + 1, lambda table: layout.place_ngrams(table[:n])[1], layout.shards_per_volume)
+
+
+def _context_route(layout: Layout, n: int) -> Route:
+    """For tables of the contexts of n-grams above their tallies."""
+    return Route(n + 3, lambda table: layout.place_contexts(table[: n - 1])[1], layout.shards_per_volume)
+
+
 def _combine(ngrams: np.ndarray, counts: np.ndarray, layout: Layout) -> tuple[list[int], list[bytes]]:
-    """Add up the counts of equal n-grams and address them to their shards."""
-    hashes, shards = layout.place_ngrams(ngrams)
-    at, counts = sum_by_key(hashes, counts)
-    return pack_parcels(np.vstack([ngrams.take(at, axis=1), counts]), shards[at])
+    """Add up the counts of equal n-grams and address them to their volumes."""
+    at, counts = sum_by_key(layout.place_ngrams(ngrams)[0], counts)
+    return _ngram_route(layout, len(ngrams)).address(np.vstack([ngrams.take(at, axis=1), counts]))
 
 
-def _store_order(parcels: DataFrame, folder: str, layout: Layout, n: int) -> tuple[DataFrame, list[int]]:
+def _store_order(parcels: DataFrame, layout: Layout, n: int) -> tuple[DataFrame, list[int]]:
     """Store the n-grams and their contexts; return the next order's parcels and how often counts 1 to 4 occur."""
 
-    def message(kind: str, shards: list[int], contents: list[bytes]) -> Columns:
-        return [[kind] * len(shards), shards, contents, [None] * len(shards)]
+    def message(kind: str, volumes: list[int], contents: list[bytes]) -> Columns:
+        return [[kind] * len(volumes), volumes, contents, [None] * len(volumes)]
 
-    def store(shard: int, table: np.ndarray) -> Iterator[Columns]:
+    def store_shard(shard: int, table: np.ndarray, ngrams: VolumeWriter, contexts: VolumeWriter) -> Iterator[Columns]:
         hashes = layout.place_ngrams(table[:n])[0]
         at, counts = sum_by_key(hashes, table[n])
         if n > 1:
@@ -143,30 +142,35 @@ def _store_order(parcels: DataFrame, folder: str, layout: Layout, n: int) -> tup
             is_shorter = table[1, at] == START_ID
             yield message("suffixes", *_combine(table[1:n].take(at, axis=1), np.where(is_shorter, counts, 1), layout))
             at, counts = at[~is_shorter], counts[~is_shorter]
-        write_shard(f"{folder}/ngrams-{n}", shard, hashes[at], counts[None])
-        yield [["spectrum"], [shard], [None], [np.bincount(counts[counts <= 4], minlength=5)[1:]]]
-
-        tallies = np.stack([counts, counts == 1, counts == 2, counts > 2])
-        yield message("contexts", *_store_contexts(folder, layout, shard, table[: n - 1].take(at, axis=1), tallies))
-
-    def store_frequent(shard: int, table: np.ndarray) -> Iterator[Columns]:
-        yield _store_contexts(folder, layout, shard, table[: n - 1], table[n - 1 :])
-
-    sent = _for_each_shard(parcels, range(layout.shards), n + 1, store, f"kind string, {PARCELS}, spectrum array<long>")
-    contexts, suffixes = (sent.where(sent.kind == kind).select("shard", "parcel") for kind in ("contexts", "suffixes"))
-    _for_each_shard(contexts, range(layout.shards, 2 * layout.shards), n + 3, store_frequent, PARCELS)
+        ngrams.add(shard, hashes[at], counts[None])
+        yield [["spectrum"], [None], [None], [np.bincount(counts[counts <= 4], minlength=5)[1:]]]
+
+        tallied = np.vstack([table[: n - 1].take(at, axis=1), counts, counts == 1, counts == 2, counts > 2])
+        yield message("contexts", *_store_contexts(contexts, shard, tallied, layout, n))
+
+    def store(volume: int, shards: Shards) -> Iterator[Columns]:
+        with layout.ngrams(n).writing(volume) as ngrams, layout.contexts(n).writing(volume) as contexts:
+            for shard, table in shards:
+                yield from store_shard(shard, table, ngrams, contexts)
+
+    def store_frequent(volume: int, shards: Shards) -> Iterator[Columns]:
+        with layout.contexts(n).writing(volume) as contexts:
+            for shard, table in shards:
+                yield _store_contexts(contexts, shard, table, layout, n)
+
+    schema, second_set = f"kind string, {PARCELS}, spectrum array<long>", range(layout.volumes, 2 * layout.volumes)
+    sent = settle(deliver(parcels, _ngram_route(layout, n), range(layout.volumes), store, schema))
+    frequent, suffixes = (sent.where(sent.kind == kind).select("volume", "parcel") for kind in ("contexts", "suffixes"))
+    settle(deliver(frequent, _context_route(layout, n), second_set, store_frequent, PARCELS))
     return suffixes, list(sent.agg(*(F.sum(sent.spectrum[count]) for count in range(4))).first())
 
 
 def _store_contexts(
-    folder: str, layout: Layout, shard: int, contexts: np.ndarray, tallies: np.ndarray
+    writer: VolumeWriter, shard: int, table: np.ndarray, layout: Layout, n: int
 ) -> tuple[list[int], list[bytes]]:
-    """Add up ``tallies`` by context, store those that belong in ``shard``, and address the others to theirs.
-
-    A context's tallies are the total count of its n-grams and how many of them have count 1, 2, and 3 or more.
-    """
-    hashes, shards = layout.place_contexts(contexts)
-    at, tallies = sum_by_key(hashes, tallies)
+    """Add up the tallies of equal contexts, store those that belong in ``shard``, and address the others to theirs."""
+    hashes, shards = layout.place_contexts(table[: n - 1])
+    at, tallies = sum_by_key(hashes, table[n - 1 :])
     own = shards[at] == shard
-    write_shard(f"{folder}/contexts-{len(contexts) + 1}", shard, hashes[at[own]], tallies[:, own])
-    return pack_parcels(np.vstack([contexts[:, at[~own]], tallies[:, ~own]]), shards[at[~own]])
+    writer.add(shard, hashes[at[own]], tallies[:, own])
+    return _context_route(layout, n).address(np.vstack([table[: n - 1, at[~own]], tallies[:, ~own]]))

@@ -8,6 +8,7 @@ A text's tokens are its words, split at ASCII white space with A to Z in lower c
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.llm.arrays import hash_rows, mix, owners, segment_sums
 from ringfence.llm.frames import Columns, annotate
-from ringfence.llm.hash_arrays import ShardedHashArray
+from ringfence.llm.hash_arrays import HashArray
 from ringfence.llm.texts import split_words
 from ringfence.sources.files import read_json, write_json
 
@@ -30,16 +31,41 @@ SCORES = "n_tokens long, n_known long, base_score double, score double, perplexi
 
 @dataclass(frozen=True)
 class Layout:
-    """Which of ``shards`` files holds a word, an n-gram or a context. Sequences are columns of word ids.
+    """A model's arrays, and the shard that holds a word, an n-gram or a context. Sequences are columns of word ids.
 
     An n-gram lies with its context, the words before its last, so that the context's totals need no shuffle. A context
     of nothing but frequent words, with ids under ``frequent_below``, could fill a shard alone. Its n-grams are spread
     by their own hashes instead, and its totals are kept in a second set of shards.
     """
 
-    shards: int
+    folder: str
+    volumes: int
+    shards_per_volume: int
     frequent_below: int = FIRST_WORD_ID
 
+    @classmethod
+    def with_shards(cls, folder: str, at_least: float) -> Layout:
+        """Both the number of volumes and their size grow with the square root of the number of shards."""
+        shards_per_volume = math.ceil(math.sqrt(at_least / 8))
+        return cls(folder, math.ceil(at_least / shards_per_volume), shards_per_volume)
+
+    @property
+    def shards(self) -> int:
+        """The number of shards in a set."""
+        return self.volumes * self.shards_per_volume
+
+    def words(self) -> HashArray:
+        """Each word's id and count."""
+        return HashArray(f"{self.folder}/words", self.shards_per_volume, 2, stored_bytes=8)
+
+    def ngrams(self, n: int) -> HashArray:
+        """Each n-gram's count; below the highest order, that of the distinct words before it."""
+        return HashArray(f"{self.folder}/ngrams-{n}", self.shards_per_volume, 1)
+
+    def contexts(self, n: int) -> HashArray:
+        """Each context's tallies: the total count of its n-grams, and how many have count 1, 2, and 3 or more."""
+        return HashArray(f"{self.folder}/contexts-{n}", self.shards_per_volume, 4)
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """Spread ``hashes`` evenly, whatever their order within a shard."""
         return (mix(hashes) % self.shards).astype(np.int64)
@@ -67,21 +93,20 @@ class NgramModel:
     ``discounts[n - 1]`` is what is taken off an n-gram's count of 1, of 2, and of 3 or more.
     """
 
-    folder: str
     layout: Layout
     discounts: list[list[float]]
     train_tokens: int
     vocabulary_size: int
 
-    def save(self) -> None:
+    def save(self, spark: SparkSession) -> None:
         """Finish the model's folder, so that :meth:`load` can open it."""
-        write_json(SparkSession.active(), f"{self.folder}/model.json", asdict(self))
+        write_json(spark, f"{self.layout.folder}/model.json", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         """Open a model that was trained earlier."""
         stored = read_json(spark, f"{folder}/model.json")
-        return cls(**{**stored, "folder": folder, "layout": Layout(**stored["layout"])})
+        return cls(**stored | {"layout": Layout(**stored["layout"] | {"folder": folder})})
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -112,9 +137,9 @@ class _Scorer:
     def __init__(self, model: NgramModel) -> None:
         orders = range(1, len(model.discounts) + 1)
         self._model = model
-        self._words = ShardedHashArray(f"{model.folder}/words", 2)
-        self._ngrams = {n: ShardedHashArray(f"{model.folder}/ngrams-{n}", 1) for n in orders}
-        self._contexts = {n: ShardedHashArray(f"{model.folder}/contexts-{n}", 4) for n in orders}
+        self._words = model.layout.words()
+        self._ngrams = {n: model.layout.ngrams(n) for n in orders}
+        self._contexts = {n: model.layout.contexts(n) for n in orders}
 
     def __call__(self, texts: pa.Array) -> Columns:
         model, outcomes = self._model, self._model.vocabulary_size + 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 
+FETCH_BYTES = 16 << 20
+
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The file system that holds ``uri``, and the path within it."""
@@ -21,13 +24,14 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri)
 
 
-def publish(uri: str, content: bytes | pa.Buffer) -> None:
-    """Write a file that is never seen half written, even if a task dies or runs twice."""
+@contextmanager
+def publishing(uri: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that is never seen half written, even if a task dies or runs twice."""
     files, path = locate(uri)
     files.create_dir(os.path.dirname(path))
     draft = f"{path}.{uuid.uuid4().hex}"
     with files.open_output_stream(draft) as stream:
-        stream.write(content)
+        yield stream
     files.move(draft, path)
 
 
@@ -40,8 +44,8 @@ def memory_map(uri: str) -> pa.Buffer:
     if not isinstance(files, LocalFileSystem):
         fetched = os.path.join(SparkFiles.getRootDirectory(), hashlib.sha256(uri.encode()).hexdigest())
         if not os.path.exists(fetched):
-            with files.open_input_file(path) as stream:
-                publish(fetched, stream.read_buffer())
+            with files.open_input_file(path) as source, publishing(fetched) as copy:
+                shutil.copyfileobj(source, copy, FETCH_BYTES)
         path = fetched
     with pa.memory_map(path) as mapped:
         return mapped.read_buffer()

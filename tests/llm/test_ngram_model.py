@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
-from ringfence.llm import ngram_counts
+from ringfence.llm import ngram_counts, task_files
 from ringfence.llm.count_parcels import pack_parcels, unpack_parcels
-from ringfence.llm.hash_arrays import ShardedHashArray, write_shard
+from ringfence.llm.hash_arrays import HashArray
 from ringfence.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_ngram_model
 from ringfence.llm.ngram_model import NgramModel, score_documents
 from tests.llm.corpus import documents, prose, with_odd_rows, words
@@ -66,7 +67,7 @@ def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([100, 0, 20, 10]) == estimate_discounts([100, 1, 50, 1]) == list(FALLBACK_DISCOUNTS)
 
 
-@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 1 << 22), (3, 40_000), (4, 200_000)])
+@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 1 << 22), (3, 10_000), (4, 200_000)])
 def test_scores_equal_the_definition(spark, tmp_path, monkeypatch, order, shard_bytes):
     monkeypatch.setattr(ngram_counts, "FREQUENT_COUNT", 500)
     folder, plain = str(tmp_path / "model"), PlainModel([text for _, text in TRAINING], order)
@@ -102,8 +103,11 @@ def test_a_hash_array_finds_what_was_stored_and_nothing_else(tmp_path, size, sto
     rng = np.random.default_rng(size)
     stored, absent = (np.sort(rng.integers(2**64, size=count, dtype=np.uint64)) for count in (size, 99))
     values = rng.integers(1, 40, (2, size))
-    write_shard(str(tmp_path), 0, stored, values, stored_bytes)
-    found = ShardedHashArray(str(tmp_path), 2).lookup(np.concatenate([stored, absent]), np.zeros(size + 99, int))
+    array, shards = HashArray(str(tmp_path), 3, 2, stored_bytes), 4 + np.arange(size) % 2
+    with array.writing(1) as volume:
+        for shard in (4, 5):
+            volume.add(shard, stored[shards == shard], values[:, shards == shard])
+    found = array.lookup(np.concatenate([stored, absent]), np.concatenate([shards, 3 + np.arange(99) % 3]))
     assert np.array_equal(found, np.hstack([values, np.zeros((2, 99))]))
 
 
@@ -111,4 +115,13 @@ def test_parcels_restore_their_tables():
     table = np.array([[0, 255, 256, 7], [-1, 2**62, 0, 1], [1, 1, 1, 1]])
     shards, parcels = pack_parcels(table, np.array([300, 2, 300, 2]))
     assert shards == [2, 300]
-    assert np.array_equal(unpack_parcels(pa.array([*parcels, None]), 3), table[:, [1, 3, 0, 2]])
+    assert np.array_equal(*unpack_parcels(pa.array([*parcels, None]), 3), table[:, [1, 3, 0, 2]])
+
+
+def test_a_file_in_a_remote_store_is_fetched_to_be_mapped(spark, tmp_path, monkeypatch):
+    uri, locate = f"store://{tmp_path.name}/array", task_files.locate
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem()), "model/array"
+    monkeypatch.setattr(task_files, "locate", lambda wanted: store if wanted == uri else locate(wanted))
+    with task_files.publishing(uri) as stream:
+        stream.write(b"content")
+    assert task_files.memory_map(uri) == b"content"
