@@ -45,11 +45,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_decoded: bool =
     or empty text has no tokens. Rows are encoded one by one, whatever their ids, and columns named like the new ones
     are replaced. Only the submitting process needs to see ``tokenizer_file``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(BytePairCodec(tokenizer_file))
+    codec = BytePairCodec(tokenizer_file)
 
     def encode(texts: pa.Array) -> Columns:
-        ids, offsets = shared.value.encode(texts)
-        decoded = [shared.value.decode(ids, offsets)] if with_decoded else []
+        ids, offsets = codec.encode(texts)
+        decoded = [codec.decode(ids, offsets)] if with_decoded else []
         return [binary_array(ids, offsets), np.diff(offsets), *decoded]
 
     schema = "token_ids binary, n_tokens long" + (", decoded string" if with_decoded else "")
@@ -58,10 +58,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_decoded: bool =
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``. Special tokens are spelt out, unknown ids skipped, null is empty."""
-    shared = encoded.sparkSession.sparkContext.broadcast(BytePairCodec(tokenizer_file))
-    return annotate(
-        encoded, lambda ids: [shared.value.decode(*binary_values(ids, TOKEN_ID))], "decoded string", "token_ids"
-    )
+    codec = BytePairCodec(tokenizer_file)
+    return annotate(encoded, lambda ids: [codec.decode(*binary_values(ids, TOKEN_ID))], "decoded string", "token_ids")
 
 
 class BytePairCodec:

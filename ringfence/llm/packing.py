@@ -84,10 +84,10 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(BytePairCodec(tokenizer_file))
+    codec = BytePairCodec(tokenizer_file)
 
     def encode(texts: pa.Array) -> Columns:
-        ids, offsets = shared.value.encode(texts)
+        ids, offsets = codec.encode(texts)
         keys = hilbert_keys(_grid_cells(ids, offsets), AXIS_BITS)
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         return [binary_array(ids, offsets), np.diff(offsets), keys]
