@@ -123,7 +123,7 @@ def test_flagged_sessions_get_their_nearest_known_cases(spark, result, folder):
 
     farthest = {row.session_key: row.distance for row in sorted(exact)}
     assert result.num_rows == len(exact)
-    assert np.mean([row.distance <= farthest[row.session_key] + 1e-9 for row in as_rows(result)]) >= 0.9
+    assert sum(row.distance <= farthest[row.session_key] + 1e-9 for row in as_rows(result)) >= 0.9 * len(exact)
 
 
 @pytest.mark.parametrize("spread", [np.ones(3), np.ones(8), 0.8 ** np.arange(16)], ids=len)
