@@ -35,7 +35,7 @@ def store_on_time_means(table: KeyedTable, numeric: DataFrame) -> None:
         changed = numeric.groupBy("session_key").count().join(merged, ["session_key", "count"], "anti")
         numeric = broadcast_or_salted_join(numeric, changed, "session_key", "semi", numeric.columns)
     means = _beside_stored(table, numeric)
-    table.upsert(_means_rows(means, pooled_means(F.col("added"), F.col("late")), F.col("late")))
+    _upsert_if_any(table, _means_rows(means, pooled_means(F.col("added"), F.col("late")), F.col("late")))
 
 
 def merge_numeric_files(table: KeyedTable, delivery: Delivery) -> None:
@@ -60,7 +60,7 @@ def store_on_time_scores(table: KeyedTable, feeds: FeatureFeeds, model: Model) -
     moved = F.abs(F.col("distance") - F.col("on_time_distance")) > _SAME_DISTANCE
     decided_anew = ~F.col("flagged").eqNullSafe(F.col("was_flagged"))
     changed = scored.join(stored, "session_key", "left").where(moved | decided_anew)
-    table.upsert(changed.withColumns({"was_flagged": F.col("flagged"), "on_time_distance": F.col("distance")}))
+    _upsert_if_any(table, changed.withColumns({"was_flagged": F.col("flagged"), "on_time_distance": F.col("distance")}))
 
 
 def rescore_touched(table: KeyedTable, on_time: FeatureFeeds, late: FeatureFeeds, model: Model) -> None:
@@ -71,7 +71,7 @@ def rescore_touched(table: KeyedTable, on_time: FeatureFeeds, late: FeatureFeeds
     scored = score_sessions(on_time.narrowed_to(touched).union(late), model).join(touched, "session_key", "semi")
     score = F.struct("cluster_id", "distance", "flagged")
     stored = table.lookup(touched).select("session_key", "was_flagged", "on_time_distance", score.alias("stored_score"))
-    table.upsert(scored.join(stored, "session_key", "left").where(~score.eqNullSafe(F.col("stored_score"))))
+    _upsert_if_any(table, scored.join(stored, "session_key", "left").where(~score.eqNullSafe(F.col("stored_score"))))
 
 
 def store_labels_at_close(table: KeyedTable, events: DataFrame, feeds: LabelFeeds, window: DayRange) -> None:
@@ -79,7 +79,7 @@ def store_labels_at_close(table: KeyedTable, events: DataFrame, feeds: LabelFeed
     labelled = label_events(events.where(F.isnotnull("sessionid")), feeds, window, [], late_reports=False)
     compared = labelled.join(table.read().select(*table.keys, "tag_at_close"), table.keys, "left")
     changed = compared.where(F.isnull("tag_at_close") | (F.col("tag") > F.col("tag_at_close")))
-    table.upsert(changed.withColumn("tag_at_close", F.col("tag")))
+    _upsert_if_any(table, changed.withColumn("tag_at_close", F.col("tag")))
 
 
 def merge_late_reports(table: KeyedTable, customer_reports: DataFrame, window: DayRange) -> None:
@@ -89,7 +89,7 @@ def merge_late_reports(table: KeyedTable, customer_reports: DataFrame, window: D
     good_at_close = table.read().where(F.col("tag_at_close") == 0)
     reported = broadcast_or_salted_join(good_at_close, first_reports, "customerid", "inner", ["sessionid"])
     changed = reported.where(F.isnull("relabelled_on") | (F.col("reported_on") < F.col("relabelled_on")))
-    table.upsert(changed.withColumns({"tag": F.lit(1), "relabelled_on": F.col("reported_on")}))
+    _upsert_if_any(table, changed.withColumns({"tag": F.lit(1), "relabelled_on": F.col("reported_on")}))
 
 
 def merge_actions(ledger: KeyedTable, actions: DataFrame) -> None:
@@ -98,15 +98,20 @@ def merge_actions(ledger: KeyedTable, actions: DataFrame) -> None:
     known = F.coalesce("action_dates", F.array().cast("array<date>"))
     dates = F.array_sort(F.array_union(known, "added"))
     entries = added.join(ledger.lookup(added), "customerid", "left").where(F.size(dates) > F.size(known))
-    ledger.upsert(
-        entries.select(
-            "customerid",
-            F.array_min(dates).alias("first_action"),
-            F.array_max(dates).alias("last_action"),
-            F.size(dates).alias("action_days"),
-            dates.alias("action_dates"),
-        )
+    updated = entries.select(
+        "customerid",
+        F.array_min(dates).alias("first_action"),
+        F.array_max(dates).alias("last_action"),
+        F.size(dates).alias("action_days"),
+        dates.alias("action_dates"),
     )
+    _upsert_if_any(ledger, updated)
+
+
+def _upsert_if_any(table: KeyedTable, rows: DataFrame) -> None:
+    """Upsert ``rows``, but give a table that has been started no empty revision."""
+    if not table.has_revision(0) or not (rows := materialize(rows)).isEmpty():
+        table.upsert(rows)
 
 
 def _beside_stored(table: KeyedTable, numeric: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def second_merges(request, spark, awkward_dir, tmp_path_factory):
 def test_merging_the_same_data_again_changes_nothing(second_merges, awkward_dir, name):
     table, files_before, files_after = second_merges[name,].result()
     assert_same_rows(table, run_sql(awkward_dir, DEFINITIONS[name]))
-    assert files_after.items() >= files_before.items()
+    assert files_after == files_before
 
 
 SECOND_RUNS = {
