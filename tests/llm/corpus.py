@@ -6,10 +6,12 @@ import random
 import re
 from collections.abc import Hashable, Iterable, Sequence
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.functions.constants import small_table
+from ringfence.operators import skew
 
 SYLLABLES = {
     "aa": ("ka", "ki", "ku", "ta", "to", "na", "mi", "ro"),
@@ -50,6 +52,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: Sequence[str
     return table.withColumns({name: F.lit("junk") for name in clashing})
 
 
+def treat_common_keys_as_hot(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make a small table take the salted paths of a large, skewed one."""
+    monkeypatch.setattr(skew, "_PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 60)
+
+
 def words(text: str | None, lower: bool = True) -> list[bytes]:
     """The words of ``text``; bytes are split and lower-cased by the rules of ASCII."""
     data = (text or "").encode()

@@ -10,7 +10,7 @@ from ringfence.functions.constants import small_table
 from ringfence.llm.cover_tree import SLACK, build_cover_tree, chord, close_pairs
 from ringfence.llm.embedding_dedup import embedding_classes, similar_pairs
 from ringfence.llm.vector_cells import split_into_cells
-from tests.llm.corpus import components, smallest_id
+from tests.llm.corpus import components, smallest_id, treat_common_keys_as_hot
 
 SCHEMA = "vec_id long, embedding array<double>, label int, unit string, cell string"
 UNUSABLE = [None, [], [0.0, 0.0, 0.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [1.0, -math.inf, 1.0]]
@@ -47,8 +47,10 @@ def test_the_traversal_finds_exactly_the_close_pairs(dimensions, min_cosine):
         assert np.array_equal(close_pairs(one, other, min_cosine), one.points @ other.points.T >= min_cosine)
 
 
-@pytest.mark.parametrize("cell_size", [2048, 20])
-def test_classes_equal_those_from_all_pairs(spark, cell_size):
+@pytest.mark.parametrize("cell_size", [2048, 20], ids=["plain", "crowded"])
+def test_classes_equal_those_from_all_pairs(spark, monkeypatch, cell_size):
+    if cell_size < 2048:
+        treat_common_keys_as_hot(monkeypatch)
     vectors = [(vector.tolist(), int(at % 5 == 0)) for at, vector in enumerate(3 * unit_vectors(2, 250, 3))]
     vectors += [vectors[3]] * 30 + [([1e200, 2e200, 0.0], 7), ([1e-200, 2e-200, -0.0], 7), ([1.0, 2.0], 7)]
     vectors += [(vector, 0) for vector in UNUSABLE * 2] + [(vectors[3][0], None)] * 2

@@ -9,7 +9,7 @@ import pytest
 
 from ringfence.llm.minhash import drop_near_duplicates, near_duplicate_classes
 from ringfence.llm.signatures import Similarity, shingle_sets, signatures
-from tests.llm.corpus import components, documents, prose, smallest_id, with_odd_rows, words
+from tests.llm.corpus import components, documents, prose, smallest_id, treat_common_keys_as_hot, with_odd_rows, words
 
 
 def shingles(text):
@@ -50,8 +50,10 @@ def expected_rows(rows, percent):
         yield doc_id, len(one), component_id, doc_id == component_id
 
 
-@pytest.mark.parametrize("block_nodes", [256, 7])
-def test_classes_equal_those_from_all_pairs(spark, block_nodes):
+@pytest.mark.parametrize("block_nodes", [256, 7], ids=["plain", "crowded"])
+def test_classes_equal_those_from_all_pairs(spark, monkeypatch, block_nodes):
+    if block_nodes < 256:
+        treat_common_keys_as_hot(monkeypatch)
     docs = documents(spark, ROWS, ["kept", "node", "digest", "version"])
     found = near_duplicate_classes(docs, Similarity(percent=85), block_nodes).collect()
     assert Counter(map(tuple, found)) == Counter(expected_rows(ROWS, 85))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringfence.llm.mentions import IDENTIFIER, find_mentions
 from ringfence.llm.pii import Bootstrap, find_personal_data, masked_text
-from tests.llm.corpus import documents, prose, with_odd_rows
+from tests.llm.corpus import documents, prose, treat_common_keys_as_hot, with_odd_rows
 
 PIECES = [*"a@.-_+ (é²٣\n07", "255", "256", "1.2.3", "x@y.z", "4111 1111 1111 1111", "+1 (555) 01", "000000"]
 
@@ -50,7 +50,7 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - started < 20
 
 
-def test_patterns_find_new_values_which_teach_further_patterns(spark):
+def test_patterns_find_new_values_which_teach_further_patterns(spark, monkeypatch):
     keys = [f"KX-{number}" for number in range(48_210, 48_216)]
     texts = [
         "é😀 mail a@example.org, host 10.0.0.255, not 10.0.0.256; card 4111-1111-1111-1111 and +4222222222222.",
@@ -77,6 +77,7 @@ def test_patterns_find_new_values_which_teach_further_patterns(spark):
     assert changed[f"Reach me at {keys[0]}"] == "Reach me at [IDENTIFIER]"
     assert changed["My handle zz_99887766."] == "My handle [IDENTIFIER]."
     assert changed.keys() == {text for text in texts if not text.startswith(("Order", "Invoice 5"))}
+    treat_common_keys_as_hot(monkeypatch)
     assert changed.keys() - masked(Bootstrap(rounds=1)).keys() == {"My handle zz_99887766."}
 
 

@@ -17,7 +17,7 @@ from ringfence.llm.collection_bwt import suffix_and_lcp_arrays
 from ringfence.llm.repeats import remove_repeats
 from ringfence.llm.task_files import private_folder
 from ringfence.llm.window_matches import unique_windows
-from tests.llm.corpus import documents, prose, with_odd_rows
+from tests.llm.corpus import documents, prose, treat_common_keys_as_hot, with_odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -69,9 +69,11 @@ def expected_rows(rows, window):
         yield doc_id, len(data), sum(marks), len(spans), spans, b"".join(gaps), kept_text
 
 
-@pytest.mark.parametrize(("window", "collection_size"), [(200, 999), (50, 3)])
+@pytest.mark.parametrize(("window", "collection_size"), [(200, 999), (50, 3)], ids=["plain", "crowded"])
 def test_removal_equals_counting_every_window(spark, monkeypatch, window, collection_size):
     monkeypatch.setattr(repeats, "PIECE_BYTES", 1_000)
+    if collection_size < 999:
+        treat_common_keys_as_hot(monkeypatch)
     passage, long = prose(1, 60), prose(2, 4_000)
     exact, short = prose(3, 60)[:window], prose(4, 60)[: window - 1]
     rows = with_odd_rows(
