@@ -135,6 +135,12 @@ def test_a_trained_model_separates_held_out_tags(result):
     assert held_out_separation(result.to_pandas()) > 0.15
 
 
+@for_query("train_delivered_files", "large")
+def test_a_model_trained_from_files_separates_held_out_tags_and_trusts_a_cluster(result):
+    rows = result.to_pandas()
+    assert held_out_separation(rows) > 0.04 and rows.is_risky.any()
+
+
 @for_query("retrain_and_score", "large")
 def test_sessions_flagged_by_a_new_model_are_reported_far_more_often(result, folder):
     decisions, reports = result.to_pandas(), run_sql(folder, "SELECT sessionid FROM session_reports").to_pandas()
