@@ -30,7 +30,6 @@ from ringfence.operators.skew import find_hot_keys, hot_keys_in_probe, probe, sa
 from ringfence.scratch import settle
 
 TILE = ["posting", "low", "high"]
-MEMBER = ["node", "label", "block", "rank"]
 BLOCK_NODES = 256
 SHINGLES_PER_NODE = 2_000
 
@@ -122,8 +121,8 @@ def _links_to_hubs(entries: DataFrame, probes: DataFrame, similarity: Similarity
 
     def confirm(pairs: pa.RecordBatch) -> Iterator[Columns]:
         linked = []
-        for one, other in zip(pairs["shingles"], pairs["hub_shingles"]):
-            one, other = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+        for both in zip(pairs["shingles"], pairs["hub_shingles"]):
+            one, other = (np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in both)
             linked.append(similarity.is_met(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other)))
         yield [pairs[name].filter(pa.array(linked, pa.bool_())) for name in ("node", "hub")]
 
@@ -164,26 +163,25 @@ def _tiles(entries: DataFrame, stars: DataFrame, block_nodes: int) -> DataFrame:
     partners = F.sequence(F.lit(0), rest_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks")) - 1)
     dealt = members.withColumn("block", block).withColumn("partner", F.explode(partners))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return dealt.select("posting", low, high, *MEMBER)
+    return dealt.select("posting", low, high, "node", "label", "block", "rank")
 
 
 def _links_in_tiles(tiles: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
     """Count collisions in each tile; then fetch the full sets of the members that had enough, and confirm."""
-    needed = similarity.min_collisions
+    needed, columns = similarity.min_collisions, tiles.columns
 
     def screen(tile: pa.RecordBatch) -> Iterator[Columns]:
         collides = np.zeros(len(tile), bool)
         for row, others in colliding_pairs(tile, similarity.coordinates, needed):
             collides[row] = collides[others] = True
         if collides.any():
-            yield tile.select(tiles_columns).filter(collides).columns
+            yield tile.select(columns).filter(collides).columns
 
     def confirm(tile: pa.RecordBatch) -> Iterator[Columns]:
         if links := list(confirmed_links(tile, similarity, needed)):
             yield list(tile["node"].to_numpy()[np.transpose(links)])
 
-    tiles_columns = [*TILE, *MEMBER]
-    schema = ", ".join(f"{name} long" for name in tiles_columns)
+    schema = ", ".join(f"{name} long" for name in columns)
     colliding = settle(map_groups(tiles.join(probes.select("node", "postings"), "node"), TILE, screen, schema))
     with_sets = colliding.join(probes.select("node", "postings", "shingles"), "node")
     return settle(map_groups(with_sets, TILE, confirm, "a long, b long"))
