@@ -54,7 +54,8 @@ def test_merged_means_weigh_every_row_the_same(spark):
     added, stored = (means_of(spark, rows).select("session_key", F.struct(*MEAN_PARTS)) for rows in (late, early))
     both = added.toDF("session_key", "added").join(stored.toDF("session_key", "stored"), "session_key", "left")
     merged = both.withColumn("pooled", pooled_means(F.col("added"), F.col("stored")))
-    assert rows_of(merged, "session_key", "pooled.*") == rows_of(means_of(spark, early[:3] + late))
+    at_once = means_of(spark, early[:3] + late)
+    assert rows_of(merged, "session_key", "pooled.*") == rows_of(at_once, "session_key", *MEAN_PARTS)
 
 
 @pytest.mark.parametrize("max_hot_keys", [skew.MAX_HOT_KEYS, 1], ids=["hot keys listed", "too many to list"])
