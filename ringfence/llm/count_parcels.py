@@ -6,9 +6,9 @@ then, within the receiving task, by shard. Neither step has many destinations, s
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.llm.arrays import positions_by_value
-from ringfence.llm.frames import Columns, map_tasks, whole_groups
+from ringfence.llm.frames import Columns, map_groups
 
 Shards = Iterable[tuple[int, np.ndarray]]
 PARCELS = "volume long, parcel binary"
@@ -42,22 +42,17 @@ def deliver(
 ) -> DataFrame:
     """The rows that ``receive`` yields for each of ``volumes``, even an empty one, given its shards' tables in turn."""
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            blank = batch["volume"].filter(batch["parcel"].is_null()).to_numpy()
-            yield [blank * route.shards_per_volume, pa.nulls(len(blank))]
-            for table in unpack_parcels(batch["parcel"], route.height, RECORDS_PER_SPLIT):
-                yield pack_parcels(table, route.shards_of(table))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        groups = whole_groups(batches, ["shard"])
-        shards = ((group["shard"][0].as_py(), *unpack_parcels(group["parcel"], route.height)) for group in groups)
-        for volume, own in groupby(shards, lambda shard: shard[0] // route.shards_per_volume):
-            yield from receive(volume, own)
+    def by_shard(arrived: pa.RecordBatch) -> Iterable[Columns]:
+        # The volume stays compressed; only one shard at a time is unpacked in full.
+        sorted_out = defaultdict(list)
+        for table in unpack_parcels(arrived["parcel"].drop_null().to_pylist(), route.height, RECORDS_PER_SPLIT):
+            for shard, parcel in zip(*pack_parcels(table, route.shards_of(table))):
+                sorted_out[shard].append(parcel)
+        shards = ((shard, *unpack_parcels(sorted_out.pop(shard), route.height)) for shard in sorted(sorted_out))
+        return receive(arrived["volume"][0].as_py(), shards)
 
     blanks = parcels.sparkSession.range(volumes.start, volumes.stop, numPartitions=1).select("id", F.lit(None))
-    by_shard = map_tasks(parcels.union(blanks).repartition("volume"), split, "shard long, parcel binary")
-    return map_tasks(by_shard.sortWithinPartitions("shard"), gather, schema)
+    return map_groups(parcels.union(blanks), ["volume"], by_shard, schema)
 
 
 def pack_parcels(table: np.ndarray, destinations: np.ndarray) -> tuple[list[int], list[bytes]]:
@@ -67,15 +62,15 @@ def pack_parcels(table: np.ndarray, destinations: np.ndarray) -> tuple[list[int]
     return list(parcels), list(parcels.values())
 
 
-def unpack_parcels(parcels: pa.Array, height: int, records: float = np.inf) -> Iterator[np.ndarray]:
-    """The columns of all ``parcels`` as one table, or as several of about so many ``records``. Nulls are empty."""
+def unpack_parcels(parcels: Iterable[bytes], height: int, records: float = np.inf) -> Iterator[np.ndarray]:
+    """The columns of all ``parcels`` as one table, or as several of about so many ``records``."""
     decompressor, empty = zstandard.ZstdDecompressor(), np.empty((height, 0), np.int64)
     tables, size = [empty], 0
-    for parcel in parcels.drop_null():
+    for parcel in parcels:
         if size >= records:
             yield np.hstack(tables)
             tables, size = [empty], 0
-        tables.append(_unpack(parcel.as_py(), height, decompressor))
+        tables.append(_unpack(parcel, height, decompressor))
         size += tables[-1].shape[1]
     yield np.hstack(tables)
 

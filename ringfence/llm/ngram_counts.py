@@ -92,12 +92,12 @@ def _store_words(texts: DataFrame, layout: Layout) -> tuple[Layout, int, int]:
                 # Interleaving the shards' ranks gives common words small ids without a global sort.
                 ids = FIRST_WORD_ID + shard + layout.shards * np.argsort(np.argsort(-counts, kind="stable"))
                 words.add(shard, hashes[at], np.stack([ids, counts]))
-                yield [[counts.sum()], [len(counts)], [ids[counts >= FREQUENT_COUNT].max(initial=START_ID)]]
+                yield [[counts.sum()], [len(counts)], [ids[counts >= FREQUENT_COUNT].max(initial=0)]]
 
     schema = "tokens long, words long, last_frequent long"
     stored = settle(deliver(map_batches(texts, count, PARCELS), route, range(layout.volumes), store, schema))
-    tokens, words, last_frequent = stored.agg(F.sum("tokens"), F.sum("words"), F.max("last_frequent")).first()
-    return replace(layout, frequent_below=last_frequent + 1), tokens, words
+    tokens, words, last_frequent = stored.agg(F.sum("tokens"), F.sum("words"), F.max("last_frequent")).fillna(0).first()
+    return replace(layout, frequent_below=max(last_frequent, START_ID) + 1), tokens, words
 
 
 def _count_longest(texts: DataFrame, layout: Layout, order: int) -> DataFrame:

@@ -25,6 +25,7 @@ END_HASH = 0
 START_ID = 1
 FIRST_WORD_ID = 2
 UNIGRAM_SMOOTHING = 0.1
+MAX_SHARDS_PER_VOLUME = 32
 MODEL_BLOCK_BYTES = 4 << 20
 SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
@@ -45,8 +46,8 @@ class Layout:
 
     @classmethod
     def with_shards(cls, folder: str, at_least: float) -> Layout:
-        """Both the number of volumes and their size grow with the square root of the number of shards."""
-        shards_per_volume = math.ceil(math.sqrt(at_least / 8))
+        """Volumes grow in number and size with the square root of the shards, up to the size that a task can hold."""
+        shards_per_volume = min(math.ceil(math.sqrt(at_least / 8)), MAX_SHARDS_PER_VOLUME)
         return cls(folder, math.ceil(at_least / shards_per_volume), shards_per_volume)
 
     @property

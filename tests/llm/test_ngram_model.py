@@ -4,7 +4,6 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
@@ -115,7 +114,7 @@ def test_parcels_restore_their_tables():
     table = np.array([[0, 255, 256, 7], [-1, 2**62, 0, 1], [1, 1, 1, 1]])
     shards, parcels = pack_parcels(table, np.array([300, 2, 300, 2]))
     assert shards == [2, 300]
-    assert np.array_equal(*unpack_parcels(pa.array([*parcels, None]), 3), table[:, [1, 3, 0, 2]])
+    assert np.array_equal(*unpack_parcels(parcels, 3), table[:, [1, 3, 0, 2]])
 
 
 def test_a_file_in_a_remote_store_is_fetched_to_be_mapped(spark, tmp_path, monkeypatch):
