@@ -22,12 +22,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def hash_rows(columns: Sequence[np.ndarray], size: int) -> np.ndarray:
-    """One hash for each of ``size`` rows of integer ``columns``; the order of the columns matters."""
-    hashes = np.zeros(size, np.uint64)
-    for column in columns:
-        hashes = mix(hashes ^ column.astype(np.uint64, copy=False))
-    return hashes
+def hash_columns(table: np.ndarray) -> np.ndarray:
+    """One hash for each column of a ``table`` of 64-bit integers."""
+    total = np.zeros(table.shape[1], np.uint64)
+    for row, multiplier in zip(table, mix(np.arange(len(table))) | np.uint64(1)):
+        total += row.view(np.uint64) * multiplier
+    return mix(total)
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The positions of ``hashes`` in ascending order. Sorting with the position in the low bits beats ``argsort``."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    nearly = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return nearly.take(np.argsort(hashes.take(nearly), kind="stable"))
+
+
+def distinct_columns(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of ``table`` that differ in their hash, and for each of its columns the number of its equal."""
+    hashes = hash_columns(table)
+    order = hash_order(hashes)
+    runs = run_offsets(hashes.take(order))
+    codes = np.empty_like(order)
+    codes[order] = owners(runs)
+    return table.take(order[runs[:-1]], axis=1), codes
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -63,11 +80,11 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = N
     return sums
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key in ascending order, one position that holds it and the sum of its ``values``."""
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    return order[runs[:-1]], segment_sums(values.take(order, axis=-1), runs, np.int64)
+def sum_by_hash(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct hash in ascending order, one position that holds it and the sum of its ``counts``."""
+    order = hash_order(hashes)
+    lasts = run_offsets(hashes.take(order))[1:] - 1
+    return order[lasts], np.diff(counts.take(order, axis=-1).cumsum(axis=-1).take(lasts, axis=-1), prepend=0)
 
 
 def positions_by_value(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -80,12 +80,17 @@ def _pack(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     widths = [max(1, (int(largest).bit_length() + 7) // 8) for largest in table.view(np.uint64).max(axis=1)]
     stream, pieces = compressor.compressobj(sum(widths) * table.shape[1]), [bytes(widths)]
     for row, width in zip(table, widths):
-        for plane in row.view(np.uint8).reshape(-1, 8).T[:width]:
-            pieces += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for byte in range(width):
+            plane = row.view(np.uint8)[byte::8].copy()
+            pieces += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*pieces, stream.flush()])
 
 
 def _unpack(parcel: bytes, height: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
     widths = parcel[:height]
-    planes = iter(np.frombuffer(decompressor.decompress(parcel[height:]), np.uint8).reshape(sum(widths), -1))
-    return np.stack([sum(next(planes).astype(np.int64) << 8 * byte for byte in range(width)) for width in widths])
+    planes = np.frombuffer(decompressor.decompress(parcel[height:]), np.uint8).reshape(sum(widths), -1)
+    table = np.zeros((height, planes.shape[1]), "<i8")
+    places = ((row, byte) for row, width in zip(table, widths) for byte in range(width))
+    for plane, (row, byte) in zip(planes, places):
+        row.view(np.uint8)[byte::8] = plane
+    return table

@@ -10,10 +10,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from ringfence.llm.arrays import hash_rows, offsets_of, positions_by_value
+from ringfence.llm.arrays import distinct_columns, offsets_of, positions_by_value
 from ringfence.llm.task_files import memory_map, publishing
 
 HASHES_PER_SLOT = 16
@@ -47,15 +46,15 @@ class HashArray:
 
     def lookup(self, hashes: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """One column of values for each of ``hashes``, from the shard given for it; zeros if it is absent."""
-        codes, examples = _distinct(hashes)
-        hashes, (volumes, shards) = hashes[examples], np.divmod(shards[examples], self._shards_per_volume)
         values = np.zeros((self._width, len(hashes)), np.int64)
-        for volume, positions in positions_by_value(volumes):
+        for volume, positions in positions_by_value(shards // self._shards_per_volume):
             if volume not in self._mapped:
                 self._mapped[volume] = np.frombuffer(memory_map(f"{self._folder}/{volume}"), np.uint8)
-            found, columns = self._search(self._mapped[volume], hashes[positions], shards[positions])
-            values[:, positions[found]] = columns
-        return values.take(codes, axis=1)
+            within = shards[positions] - volume * self._shards_per_volume
+            found, rows = self._search(self._mapped[volume], hashes[positions], within)
+            for row, own in zip(values, rows):
+                row[positions[found]] = own
+        return values
 
     def _search(self, volume: np.ndarray, hashes: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bisect the slots of all ``hashes`` in step; return the positions of those found, and their values."""
@@ -94,9 +93,9 @@ class VolumeWriter:
         bits = (len(hashes) // HASHES_PER_SLOT).bit_length()
         slots, stored = _split(hashes, np.uint64(bits), self._stored)
         directory = offsets_of(np.bincount(slots, minlength=1 << bits)).astype("<u4")
-        codes, examples = _distinct(hash_rows(values, len(hashes)))
-        codes = codes.astype(np.min_scalar_type(len(examples)))
-        sections = directory, stored, codes, values.T[examples].astype("<i8")
+        values, codes = distinct_columns(values)
+        codes = codes.astype(np.min_scalar_type(values.shape[1]))
+        sections = directory, stored, codes, values.T.astype("<i8")
         self._index[shard % len(self._index)] = (bits, codes.itemsize, *map(self._append, sections))
 
     def _append(self, section: np.ndarray) -> int:
@@ -108,11 +107,3 @@ class VolumeWriter:
 def _split(hashes: np.ndarray, bits: np.ndarray, stored: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The leading ``bits`` of each hash, which are its slot, and those after them that are stored."""
     return (hashes >> 64 - bits).view(np.int64), (hashes << bits >> 64 - 8 * stored.itemsize).astype(stored)
-
-
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each hash that equal ones share, and for each number a position that has it."""
-    codes, distinct = pd.factorize(hashes)
-    examples = np.empty(len(distinct), np.int64)
-    examples[codes] = np.arange(len(hashes))
-    return codes, examples

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.llm.arrays import sum_by_key
+from ringfence.llm.arrays import hash_columns, sum_by_hash
 from ringfence.llm.count_parcels import PARCELS, Route, Shards, deliver
 from ringfence.llm.frames import Columns, map_batches
 from ringfence.llm.hash_arrays import VolumeWriter
@@ -88,7 +88,7 @@ def _store_words(texts: DataFrame, layout: Layout) -> tuple[Layout, int, int]:
         with layout.words().writing(volume) as words:
             for shard, table in shards:
                 hashes = table[0].view(np.uint64)
-                at, counts = sum_by_key(hashes, table[1])
+                at, counts = sum_by_hash(hashes, table[1])
                 # Interleaving the shards' ranks gives common words small ids without a global sort.
                 ids = FIRST_WORD_ID + shard + layout.shards * np.argsort(np.argsort(-counts, kind="stable"))
                 words.add(shard, hashes[at], np.stack([ids, counts]))
@@ -124,7 +124,7 @@ def _context_route(layout: Layout, n: int) -> Route:
 
 def _combine(ngrams: np.ndarray, counts: np.ndarray, layout: Layout) -> tuple[list[int], list[bytes]]:
     """Add up the counts of equal n-grams and address them to their volumes."""
-    at, counts = sum_by_key(layout.place_ngrams(ngrams)[0], counts)
+    at, counts = sum_by_hash(hash_columns(ngrams), counts)
     return _ngram_route(layout, len(ngrams)).address(np.vstack([ngrams.take(at, axis=1), counts]))
 
 
@@ -135,8 +135,8 @@ def _store_order(parcels: DataFrame, layout: Layout, n: int) -> tuple[DataFrame,
         return [[kind] * len(volumes), volumes, contents, [None] * len(volumes)]
 
     def store_shard(shard: int, table: np.ndarray, ngrams: VolumeWriter, contexts: VolumeWriter) -> Iterator[Columns]:
-        hashes = layout.place_ngrams(table[:n])[0]
-        at, counts = sum_by_key(hashes, table[n])
+        hashes = hash_columns(table[:n])
+        at, counts = sum_by_hash(hashes, table[n])
         if n > 1:
             # With two start marks it is really a shorter n-gram. Nothing can precede that, so it keeps its raw count.
             is_shorter = table[1, at] == START_ID
@@ -170,7 +170,7 @@ def _store_contexts(
 ) -> tuple[list[int], list[bytes]]:
     """Add up the tallies of equal contexts, store those that belong in ``shard``, and address the others to theirs."""
     hashes, shards = layout.place_contexts(table[: n - 1])
-    at, tallies = sum_by_key(hashes, table[n - 1 :])
+    at, tallies = sum_by_hash(hashes, table[n - 1 :])
     own = shards[at] == shard
     writer.add(shard, hashes[at[own]], tallies[:, own])
     return _context_route(layout, n).address(np.vstack([table[: n - 1, at[~own]], tallies[:, ~own]]))

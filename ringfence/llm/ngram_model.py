@@ -9,13 +9,14 @@ A text's tokens are its words, split at ASCII white space with A to Z in lower c
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ringfence.llm.arrays import hash_rows, mix, owners, segment_sums
+from ringfence.llm.arrays import GOLDEN, distinct_columns, hash_columns, owners, segment_sums
 from ringfence.llm.frames import Columns, annotate
 from ringfence.llm.hash_arrays import HashArray
 from ringfence.llm.texts import split_words
@@ -69,7 +70,7 @@ class Layout:
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """Spread ``hashes`` evenly, whatever their order within a shard."""
-        return (mix(hashes) % self.shards).astype(np.int64)
+        return ((hashes.view(np.uint64) * GOLDEN >> 32) * self.shards >> 32).view(np.int64)
 
     def is_frequent(self, contexts: np.ndarray) -> np.ndarray:
         """Whether each context has only frequent words, as the empty one does."""
@@ -77,13 +78,12 @@ class Layout:
 
     def place_ngrams(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash and the shard of each n-gram."""
-        context_hashes = hash_rows(ngrams[:-1], ngrams.shape[1])
-        hashes = mix(context_hashes ^ ngrams[-1].astype(np.uint64))
-        return hashes, self.shard_of(np.where(self.is_frequent(ngrams[:-1]), hashes, context_hashes))
+        hashes, contexts = hash_columns(ngrams), ngrams[:-1]
+        return hashes, self.shard_of(np.where(self.is_frequent(contexts), hashes, hash_columns(contexts)))
 
     def place_contexts(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash and the shard of each context."""
-        hashes = hash_rows(contexts, contexts.shape[1])
+        hashes = hash_columns(contexts)
         return hashes, self.shard_of(hashes) + self.shards * self.is_frequent(contexts)
 
 
@@ -143,26 +143,37 @@ class _Scorer:
         self._contexts = {n: model.layout.contexts(n) for n in orders}
 
     def __call__(self, texts: pa.Array) -> Columns:
-        model, outcomes = self._model, self._model.vocabulary_size + 1
+        model = self._model
         hashes, offsets = token_hashes(texts)
-        ids, counts = self._words.lookup(hashes, model.layout.shard_of(hashes))
-        base = (counts + UNIGRAM_SMOOTHING) / (model.train_tokens + UNIGRAM_SMOOTHING * outcomes)
-
-        longest = ngrams_of(ids, offsets, len(model.discounts))
-        probability = np.full(len(ids), 1 / outcomes)
-        for n in self._ngrams:
-            probability = self._interpolate(longest[-n:], probability)
+        ids, counts = _once_each(self._id_and_count, hashes[None])
+        base = (counts + UNIGRAM_SMOOTHING) / (model.train_tokens + UNIGRAM_SMOOTHING * (model.vocabulary_size + 1))
+        probability = self._probability(ngrams_of(ids, offsets, len(model.discounts)))
 
         n_tokens, n_known = np.diff(offsets), segment_sums(counts > 0, offsets, np.int64)
         base_score, score = segment_sums(np.log10(base), offsets), segment_sums(np.log10(probability), offsets)
         return [n_tokens, n_known, base_score, score, 10 ** (-score / n_tokens)]
 
-    def _interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Discount the counts of ``ngrams``, and share what their contexts save by the ``lower`` order's odds."""
-        n, layout = len(ngrams), self._model.layout
-        discounts = np.array([0, *self._model.discounts[n - 1]])
-        (counts,) = self._ngrams[n].lookup(*layout.place_ngrams(ngrams))
-        totals, *followers = self._contexts[n].lookup(*layout.place_contexts(ngrams[:-1]))
-        saved = sum(discount * number for discount, number in zip(discounts[1:], followers))
-        mass = counts - discounts[np.minimum(counts, 3)] + saved * lower
-        return np.divide(mass, totals, out=lower, where=totals > 0)
+    def _id_and_count(self, hashes: np.ndarray) -> np.ndarray:
+        return self._words.lookup(hashes[0], self._model.layout.shard_of(hashes[0]))
+
+    def _probability(self, ngrams: np.ndarray) -> np.ndarray:
+        """Discount the counts of ``ngrams``, and share what their contexts save by the odds of the order below."""
+        n = len(ngrams)
+        if n == 0:
+            return np.full(ngrams.shape[1], 1 / (self._model.vocabulary_size + 1))
+        lower = _once_each(self._probability, ngrams[1:])
+        totals, saved = _once_each(self._total_and_saved, ngrams[:-1])
+        (counts,) = self._ngrams[n].lookup(*self._model.layout.place_ngrams(ngrams))
+        discounted = counts - np.array([0, *self._model.discounts[n - 1]])[np.minimum(counts, 3)]
+        return np.divide(discounted + saved * lower, totals, out=lower, where=totals > 0)
+
+    def _total_and_saved(self, contexts: np.ndarray) -> np.ndarray:
+        totals, *followers = self._contexts[len(contexts) + 1].lookup(*self._model.layout.place_contexts(contexts))
+        discounts = self._model.discounts[len(contexts)]
+        return np.stack([totals, sum(discount * number for discount, number in zip(discounts, followers))])
+
+
+def _once_each(compute: Callable[[np.ndarray], np.ndarray], table: np.ndarray) -> np.ndarray:
+    """``compute(table)``, worked out only once for equal columns."""
+    distinct, codes = distinct_columns(table)
+    return compute(distinct).take(codes, axis=-1)

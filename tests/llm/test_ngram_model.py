@@ -8,6 +8,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from ringfence.llm import ngram_counts, task_files
+from ringfence.llm.arrays import hash_order
 from ringfence.llm.count_parcels import pack_parcels, unpack_parcels
 from ringfence.llm.hash_arrays import HashArray
 from ringfence.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_ngram_model
@@ -110,6 +111,11 @@ def test_a_hash_array_finds_what_was_stored_and_nothing_else(tmp_path, size, sto
     assert np.array_equal(found, np.hstack([values, np.zeros((2, 99))]))
 
 
+def test_hashes_that_differ_only_in_their_last_bits_are_ordered_too():
+    hashes = np.array([7, 2**63 + 1, 3, 2**63, 7, 0], np.uint64)
+    assert hash_order(hashes).tolist() == [5, 2, 0, 4, 3, 1]
+
+
 def test_parcels_restore_their_tables():
     table = np.array([[0, 255, 256, 7], [-1, 2**62, 0, 1], [1, 1, 1, 1]])
     shards, parcels = pack_parcels(table, np.array([300, 2, 300, 2]))
