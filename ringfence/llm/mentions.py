@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import regex
 
-IDENTIFIER = "identifier"
+IDENTIFIER, LOOKALIKE = "identifier", "lookalike"
 CONTEXT_CHARACTERS = 48
 
 # The formats of the seed entities. The look-behinds change no match; they keep a long run from being retried at
@@ -24,6 +24,8 @@ KINDS = (*SEED_FORMATS, IDENTIFIER)
 
 _FROM_DIGIT = regex.compile(r"[0-9][\p{L}0-9]*+(?:[-_./][\p{L}0-9]++)*+")
 _BACK_TO_TOKEN_START = regex.compile(r"(?r)(?:\p{L}++[-_./]?)*+")
+# A number as long as a card's that is no seed has failed the checksum.
+_CARD_LENGTH = regex.compile(r"[0-9](?:-?[0-9]){11,18}")
 # Decimals, version numbers, dates and ranges of years identify nobody.
 _IMPERSONAL = regex.compile(r"v?\d+(?:\.\d+)+|\d{4}[-/]\d\d?[-/]\d\d?(?:T\d\d)?|\d\d?[-/]\d\d?[-/]\d{2,4}|\d{4}-\d{4}")
 _CONTEXT_WORD = regex.compile(r"[\p{L}0-9]+")
@@ -73,7 +75,7 @@ def _identifier_spans(text: str) -> Iterator[tuple[int, int, str]]:
         token = text[start : match.end()]
         is_long = len(token) >= (6 if sum(map(str.isdigit, token)) >= 4 else 12)
         if is_long and not _IMPERSONAL.fullmatch(token):
-            yield start, match.end(), IDENTIFIER
+            yield start, match.end(), LOOKALIKE if _CARD_LENGTH.fullmatch(token) else IDENTIFIER
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:

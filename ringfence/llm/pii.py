@@ -3,7 +3,8 @@
 E-mail and IP addresses, card numbers and phone numbers are the seeds. The words around them give lexical patterns such
 as ``reach me at _``. Patterns and the identifier-like values that fill them form a bipartite graph, on which
 confidence flows back and forth: a pattern is as good as the values it finds, and a value is nearly as good as its best
-trusted pattern. Values found in one round vouch for further patterns in the next.
+trusted pattern. Values found in one round vouch for further patterns in the next. A number that only looks like a
+card's is a negative example: it counts against its patterns and is never marked.
 
 Only mentions are shuffled while learning. A pair of pattern and value counts once, so copies of a text prove nothing.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ringfence.llm.classes import lookup_join
 from ringfence.llm.frames import ROW_KEY, Columns, attach, map_batches, row_key
-from ringfence.llm.mentions import IDENTIFIER, KINDS, find_mentions
+from ringfence.llm.mentions import KINDS, LOOKALIKE, SEED_FORMATS, find_mentions
 from ringfence.llm.texts import text_blocks
 from ringfence.operators.skew import find_hot_keys, salted_join
 from ringfence.scratch import settle
@@ -50,7 +51,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """
     mentions = collect_mentions(docs)
     values, _ = score_graph(mentions, bootstrap)
-    found = lookup_join(mentions.drop("patterns"), values, "value", "version")
+    found = lookup_join(mentions.where(F.col("kind") != LOOKALIKE), values, "value", "version")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     span = F.struct("start", rank, "kind", "end", "confidence")
     ordered = F.transform(F.sort_array(F.collect_set(span)), lambda one: one.dropFields("rank"))
@@ -85,8 +86,9 @@ def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tupl
     """The known ``value`` and the trusted ``pattern`` rows after all rounds, each with its ``confidence``."""
     if bootstrap.rounds < 1:
         raise ValueError("rounds must be at least 1")
-    seeds = mentions.where(F.col("kind") != IDENTIFIER).select("value", F.lit(1.0).alias("confidence")).distinct()
-    edges = settle(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
+    kind, pattern = F.col("kind"), F.explode("patterns").alias("pattern")
+    seeds = mentions.where(kind.isin(*SEED_FORMATS)).select("value", F.lit(1.0).alias("confidence")).distinct()
+    edges = settle(mentions.select("value", (kind == LOOKALIKE).alias("negative"), pattern).distinct())
     hot = find_hot_keys(edges, "value", "pattern")
 
     values = seeds = settle(seeds)
@@ -98,7 +100,7 @@ def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tupl
         trusted = (F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence)
         patterns = scored.where(trusted)
 
-        offers = salted_join(edges, patterns, "pattern", "inner", hot, ["value"])
+        offers = salted_join(edges.where(~F.col("negative")), patterns, "pattern", "inner", hot, ["value"])
         offers = offers.select("value", F.col("confidence") * bootstrap.decay)
         values = settle(seeds.union(offers).groupBy("value").agg(F.max("confidence").alias("confidence")))
     return values, patterns

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ringfence.llm.mentions import IDENTIFIER, find_mentions
+from ringfence.llm.mentions import SEED_FORMATS, find_mentions
 from ringfence.llm.pii import Bootstrap, find_personal_data, masked_text
 from tests.llm.corpus import documents, prose, treat_common_keys_as_hot, with_odd_rows
 
@@ -39,7 +39,7 @@ def plain_seeds(text):
 @settings(deadline=None, max_examples=1_000)
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_seeds_are_the_valid_matches_of_the_plain_patterns(text):
-    found = [mention[:3] for mention in find_mentions(text) if mention.kind != IDENTIFIER]
+    found = [mention[:3] for mention in find_mentions(text) if mention.kind in SEED_FORMATS]
     assert sorted(found) == sorted(plain_seeds(text))
 
 
@@ -62,6 +62,7 @@ def test_patterns_find_new_values_which_teach_further_patterns(spark, monkeypatc
         *(f"Order {number} shipped in 1999-2004, reach me at 2020-01-02" for number in range(700_100, 700_110)),
         *["Invoice b@example.org"] * 20,
         "Invoice 55443322",
+        "Order by card, or reach me at 4111111111111112",
     ]
     rows = with_odd_rows(texts)
     docs = documents(spark, rows, ["spans", "value", "finding"])
