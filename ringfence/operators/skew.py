@@ -6,6 +6,7 @@ only decides where rows are processed; it never changes a result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -146,11 +147,11 @@ def with_frequency(df: DataFrame, key: str, hot: HotKeys, spread_by: Sequence[st
     return df.withColumn("frequency", F.when(is_hot, hot.pieces_of(key) + _ABOVE_ANY_COUNT).otherwise(counted))
 
 
-def repeat_rows(df: DataFrame, copies: str, keys: Sequence[str], most: int) -> DataFrame:
+def repeat_rows(df: DataFrame, copies: str, keys: Sequence[str], most: float = math.inf) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, numbering the repeats from 0 in ``copy``.
 
-    If ``most``, the greatest count, is large, counts are cut into pieces and shuffled first, so that no task
-    expands a hot row alone. Otherwise the rows stay where they are.
+    Large counts are cut into pieces and shuffled first, so no task expands a hot row alone. If ``most``, the
+    greatest count, is known to be small, the rows stay where they are.
     """
     piece_size = F.greatest(F.ceil(F.sqrt(copies)), F.lit(MIN_COPIES_PER_PIECE))
     first = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, piece_size))
