@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ringfence.llm.arrays import ranges
+from ringfence.llm.arrays import positions_by_value, ranges
 
 # A distance derived from a cosine may be off by about 1e-8. Bounds leave this much room, so that a pair near the
 # threshold is always decided by its own cosine.
@@ -33,6 +33,10 @@ class CoverTree(NamedTuple):
         counts = self.first_child[nodes + 1] - self.first_child[nodes]
         return ranges(np.where(counts > 0, self.first_child[nodes], nodes), np.maximum(counts, 1))
 
+    def covered(self, nodes: np.ndarray) -> np.ndarray:
+        """The positions of the points under each of ``nodes``, one node after another."""
+        return ranges(self.start[nodes], self.size[nodes])
+
 
 def chord(cosine: np.ndarray | float) -> np.ndarray | float:
     """The distance between unit vectors with this cosine."""
@@ -69,20 +73,22 @@ def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np.ndar
     close = np.zeros((len(left.points), len(right.points)), bool)
     pending = [(root, root)]
     while pending:
-        node, opposite = pending.pop()
-        ours, theirs = left.one_level_down(node), right.one_level_down(opposite)
+        nodes, opposite = pending.pop()
+        ours, theirs = left.one_level_down(nodes), right.one_level_down(opposite)
         cosines = left.points[left.start[ours]] @ right.points[right.start[theirs]].T
-        gaps = chord(cosines) - right.radius[theirs]
-        near = gaps <= (reach + SLACK + left.radius[ours])[:, None]
-        for row in np.flatnonzero(near.any(axis=1)):
-            child, others, cosine = ours[row], theirs[near[row]], cosines[row, near[row]]
-            both_points = (right.size[others] == 1) & (left.size[child] == 1)
-            within = chord(cosine) + left.radius[child] + right.radius[others] <= reach - SLACK
-            accepted = others[np.where(both_points, cosine >= min_cosine, within)]
-            points = slice(left.start[child], left.start[child] + left.size[child])
-            close[points, ranges(right.start[accepted], right.size[accepted])] = True
-            if (undecided := ~both_points & ~within).any():
-                pending.append((ours[row : row + 1], others[undecided]))
+        rows, columns = np.nonzero(chord(cosines) - right.radius[theirs] <= reach + SLACK + left.radius[ours, None])
+        ours, theirs, cosines = ours[rows], theirs[columns], cosines[rows, columns]
+
+        both_points = (left.size[ours] == 1) & (right.size[theirs] == 1)
+        within = chord(cosines) + left.radius[ours] + right.radius[theirs] <= reach - SLACK
+        accepted = np.where(both_points, cosines >= min_cosine, within)
+        opposite = np.repeat(theirs[accepted], left.size[ours[accepted]])
+        close[np.repeat(left.covered(ours[accepted]), right.size[opposite]), right.covered(opposite)] = True
+
+        # Each ball goes on with the nodes that are still open for it. Single points go on together.
+        ours, theirs = ours[~both_points & ~within], theirs[~both_points & ~within]
+        for _, pairs in positions_by_value(np.where(left.size[ours] == 1, 0, ours)):
+            pending.append((np.unique(ours[pairs]), np.unique(theirs[pairs])))
     return close
 
 
