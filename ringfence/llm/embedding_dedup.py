@@ -2,7 +2,7 @@
 
 Vectors of the same direction become one point. Each label's points are split into cells of bounded size
 (:mod:`ringfence.llm.vector_cells`), so a label that holds a third of the table is spread like any other. Every cell's
-cover tree is built once, and a task traverses the two trees of each pair of cells that was not pruned.
+cover tree is built once. A task gets a tile of a few cells, and traverses the two trees of each pair not pruned.
 
 No pair is missed. How much is pruned depends on the data: vectors that fill many dimensions evenly defeat any exact
 index, and a label's work then grows with the square of its size, although it stays evenly spread.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ringfence.functions.matrices import to_matrix
 from ringfence.llm.classes import lookup_join, with_component_id
 from ringfence.llm.cover_tree import CoverTree, build_cover_tree, chord, close_pairs
-from ringfence.llm.frames import Columns, bind, map_batches, map_groups
-from ringfence.llm.vector_cells import split_into_cells
+from ringfence.llm.frames import Columns, bind, map_groups
+from ringfence.llm.vector_cells import deal_to_tiles, split_into_cells
 from ringfence.scratch import settle
 
 CELL_SIZE = 2048
@@ -46,15 +46,15 @@ def embedding_classes(vectors: DataFrame, min_cosine: float = 0.93, cell_size: i
     than any other. Other columns are ignored, an empty table gives an empty result, and ``cell_size`` changes nothing.
     """
 
-    def summarise(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for left, right, close in _traverse(batch, min_cosine):
+    def summarise(tile: pa.RecordBatch) -> Iterator[Columns]:
+        for left, right, close in _traverse(tile, min_cosine):
             left_roots, right_roots = _roots(close)
             yield _linked_points(left, close, right["copies"], left["node"][left_roots])
             if left is not right:
                 yield _linked_points(right, close.T, left["copies"], left["node"][right_roots])
 
-    rows, points, cell_pairs = _index(vectors, min_cosine, cell_size)
-    found = settle(map_batches(cell_pairs, summarise, "node long, near long, root long"))
+    rows, points, tiles = _index(vectors, min_cosine, cell_size)
+    found = settle(map_groups(tiles, ["tile"], summarise, "node long, near long, root long"))
     counts = found.groupBy("node").agg((F.sum("near") - 1).alias("n_links"))
     nodes = points.select("node", "first_id", "digest").join(counts, "node")
     classes = with_component_id(nodes, found.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -77,13 +77,13 @@ def similar_pairs(
     the smallest id that has the same label and direction.
     """
 
-    def list_pairs(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for left, right, close in _traverse(batch, min_cosine):
+    def list_pairs(tile: pa.RecordBatch) -> Iterator[Columns]:
+        for left, right, close in _traverse(tile, min_cosine):
             ours, theirs = np.nonzero(np.triu(close, 1) if left is right else close)
             yield [left["node"][ours], right["node"][theirs]]
 
-    rows, points, cell_pairs = _index(vectors, min_cosine, cell_size)
-    pairs = map_batches(cell_pairs, list_pairs, "one long, other long")
+    rows, points, tiles = _index(vectors, min_cosine, cell_size)
+    pairs = map_groups(tiles, ["tile"], list_pairs, "one long, other long")
     for end in ("one", "other"):
         pairs = pairs.join(points.select("node", "first_id").toDF(end, f"{end}_id"), end)
     representatives = points.select("digest", F.col("first_id").alias("representative"))
@@ -94,7 +94,7 @@ def similar_pairs(
 
 
 def _index(vectors: DataFrame, min_cosine: float, cell_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each row's ``digest``, one point per digest, and the stored cells ``left`` and ``right`` to traverse."""
+    """Each row's ``digest``, one point per digest, and each ``tile``'s stored cells with their ``partners``."""
     if not -1 <= min_cosine < 1 or cell_size < 1:
         raise ValueError("min_cosine must be at least -1 and below 1, and cell_size positive")
     directions = vectors.select("vec_id", "label", _unit(F.col("embedding").cast("array<double>")).alias("unit"))
@@ -111,10 +111,8 @@ def _index(vectors: DataFrame, min_cosine: float, cell_size: int) -> tuple[DataF
     placed, pairs = split_into_cells(points.drop("digest", "first_id"), float(chord(min_cosine)), cell_size)
 
     schema = ", ".join(["cell long", *(f"{name} binary" for name in CELL_ARRAYS)])
-    cells = settle(map_groups(placed, ["cell"], _store_cell, schema)).select("cell", F.struct(*CELL_ARRAYS))
-    for end, side in (("a", "left"), ("b", "right")):
-        pairs = pairs.join(cells.toDF(end, side).hint("merge"), end)
-    return rows.select("vec_id", "digest"), points, pairs
+    cells = map_groups(placed, ["cell"], _store_cell, schema)
+    return rows.select("vec_id", "digest"), points, deal_to_tiles(pairs).join(cells.hint("merge"), "cell")
 
 
 def _unit(vector: Column) -> Column:
@@ -139,20 +137,20 @@ def _store_cell(cell: pa.RecordBatch) -> Iterator[Columns]:
     yield [cell["cell"][:1], *([arrays[name].astype(dtype).tobytes()] for name, dtype in CELL_ARRAYS.items())]
 
 
-def _load_cell(stored: pa.StructScalar) -> tuple[dict[str, np.ndarray], CoverTree]:
-    arrays = {name: np.frombuffer(stored[name].as_py(), dtype) for name, dtype in CELL_ARRAYS.items()}
+def _load_cell(tile: pa.RecordBatch, row: int) -> tuple[dict[str, np.ndarray], CoverTree]:
+    arrays = {name: np.frombuffer(tile[name][row].as_py(), dtype) for name, dtype in CELL_ARRAYS.items()}
     arrays["points"] = arrays["points"].reshape(len(arrays["node"]), -1)
     return arrays, CoverTree(*(arrays[name] for name in CoverTree._fields))
 
 
-def _traverse(cell_pairs: pa.RecordBatch, min_cosine: float) -> Iterator[tuple[dict, dict, np.ndarray]]:
+def _traverse(tile: pa.RecordBatch, min_cosine: float) -> Iterator[tuple[dict, dict, np.ndarray]]:
     """The arrays of both cells of each pair, the same object if it is one cell, and which of their points are close."""
-    for a, b, *stored in zip(*cell_pairs.select(["a", "b", "left", "right"]).columns):
-        (left, left_tree), (right, right_tree) = map(_load_cell, stored)
-        close = close_pairs(left_tree, right_tree, min_cosine)
-        if a == b:
-            yield left, left, close | close.T | np.eye(len(close), dtype=bool)
-        else:
+    cells = {cell: _load_cell(tile, row) for row, cell in enumerate(tile["cell"].to_pylist())}
+    for (left, left_tree), partners in zip(cells.values(), tile["partners"].to_pylist()):
+        for right, right_tree in map(cells.get, partners):
+            close = close_pairs(left_tree, right_tree, min_cosine)
+            if left is right:
+                close = close | close.T | np.eye(len(close), dtype=bool)
             yield left, right, close
 
 

@@ -2,7 +2,8 @@
 
 This is the top of a dual-tree traversal, run as joins. Each level splits the cells that are still too large around a
 few of their own points, replaces every pair of cells by the pairs of their children, and prunes those whose centres
-are further apart than both covering radii and the reach together.
+are further apart than both covering radii and the reach together. The pairs that remain are dealt to tiles, so that a
+cell travels once to each block of its partners rather than once to each partner.
 """
 
 from __future__ import annotations
@@ -22,18 +23,19 @@ from ringfence.operators.ranking import top_per_group
 from ringfence.scratch import settle
 
 MAX_CHILDREN = 16
+BLOCK_CELLS = 8
 SPHERE_DIAMETER = 2.0
 
 
 def split_into_cells(points: DataFrame, reach: float, cell_size: int) -> tuple[DataFrame, DataFrame]:
     """Split each ``cell`` of distinct ``unit`` vectors, named by ``node``, until none has more than ``cell_size``.
 
-    Returns the points with their final cells, and the pairs of cells ``a``, ``b`` from one group that may hold points
-    within ``reach`` of each other. Every such pair is there once, and every cell is paired with itself.
+    Returns the points with their final cells, and the pairs of cells ``a``, ``b`` from one ``group`` that may hold
+    points within ``reach`` of each other. Every such pair is there once, and every cell is paired with itself.
     """
     points = points.withColumns({"parent": F.col("cell"), "distance": F.lit(SPHERE_DIAMETER)})
     cells = settle(_describe(points))
-    pairs = cells.select(F.col("cell").alias("a"), F.col("cell").alias("b"))
+    pairs = cells.select(*(F.col("cell").alias(name) for name in ("group", "a", "b")))
     while not (large := cells.where(F.col("size") > cell_size).select("cell", "size")).isEmpty():
         points = settle(_split(points, large, cell_size))
         cells = settle(_describe(points))
@@ -41,6 +43,21 @@ def split_into_cells(points: DataFrame, reach: float, cell_size: int) -> tuple[D
     return points.drop("parent", "distance"), pairs
 
 
+def deal_to_tiles(pairs: DataFrame) -> DataFrame:
+    """One row for each ``cell`` that a ``tile`` needs, with the ``partners`` to compare it with there.
+
+    A group's cells are hashed to blocks of about ``BLOCK_CELLS``, and a tile takes the ``pairs`` between two blocks.
+    Each pair is listed once, under its cell ``a``.
+    """
+    a, b = F.col("a"), F.col("b")
+    n_blocks = pairs.where(a == b).groupBy("group").agg(F.ceil(F.count("*") / BLOCK_CELLS).alias("n_blocks"))
+    blocks = [F.pmod(F.xxhash64(end), "n_blocks") for end in (a, b)]
+    tile = F.xxhash64("group", F.least(*blocks), F.greatest(*blocks)).alias("tile")
+    cell = F.explode(F.array_distinct(F.array(a, b))).alias("cell")
+    ends = lookup_join(pairs, n_blocks, "group", "a").select(tile, cell, a, b)
+    return ends.groupBy("tile", "cell").agg(F.collect_list(F.when(F.col("cell") == a, b)).alias("partners"))
+
+
 def _describe(points: DataFrame) -> DataFrame:
     return points.groupBy("cell", "parent").agg(
         F.count("*").alias("size"), F.min_by("unit", "distance").alias("centre"), F.max("distance").alias("radius")
@@ -82,4 +99,4 @@ def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     once = (F.col("a") != F.col("b")) | (one["cell"] <= other["cell"])
     touching = pairs.where(once & (apart <= one["radius"] + other["radius"] + (reach + SLACK)))
-    return touching.select(one["cell"].alias("a"), other["cell"].alias("b"))
+    return touching.select("group", one["cell"].alias("a"), other["cell"].alias("b"))

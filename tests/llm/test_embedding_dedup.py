@@ -9,7 +9,7 @@ import pytest
 from ringfence.functions.constants import small_table
 from ringfence.llm.cover_tree import SLACK, build_cover_tree, chord, close_pairs
 from ringfence.llm.embedding_dedup import embedding_classes, similar_pairs
-from ringfence.llm.vector_cells import split_into_cells
+from ringfence.llm.vector_cells import BLOCK_CELLS, deal_to_tiles, split_into_cells
 from tests.llm.corpus import components, smallest_id, treat_common_keys_as_hot
 
 SCHEMA = "vec_id long, embedding array<double>, label int, unit string, cell string"
@@ -86,5 +86,16 @@ def test_a_large_group_is_split_and_distant_cells_are_not_paired(spark):
     assert len(sizes) <= pairs.count() < len(sizes) ** 2 / 4
 
 
+def test_tiles_hold_each_pair_once_and_a_cell_travels_once_per_block(spark):
+    n_cells = 10 * BLOCK_CELLS
+    pairs = [(0, a, b) for b in range(n_cells) for a in range(b + 1)] + [(1, -1, -1)]
+    dealt = deal_to_tiles(small_table(spark, pairs, "group long, a long, b long")).collect()
+    present = {(row.tile, row.cell) for row in dealt}
+    assert sorted((row.cell, b) for row in dealt for b in row.partners) == sorted(pair[1:] for pair in pairs)
+    assert all((row.tile, b) in present for row in dealt for b in row.partners)
+    assert max(Counter(row.cell for row in dealt).values()) <= n_cells / BLOCK_CELLS
+    assert max(Counter(row.tile for row in dealt).values()) <= 4 * BLOCK_CELLS
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert embedding_classes(table(spark, [])).isEmpty()
