@@ -27,7 +27,8 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "ringfence tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, for which the quick compiler alone is faster.
