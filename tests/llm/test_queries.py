@@ -7,9 +7,10 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from ringfence.llm import queries
+from ringfence.llm import frames, queries
 from ringfence.llm.bpe import TOKEN_ID
 from ringfence.session import run_concurrently
 from tests.llm.corpus import words
@@ -36,8 +37,12 @@ def docs(sample_dir):
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
+    return run_all(spark, sample_dir)
+
+
+def run_all(spark, folder):
     every = (*PER_DOCUMENT, queries.packed_sequences, queries.near_duplicate_embeddings)
-    return dict(zip(every, run_concurrently(spark, lambda query: sorted(query(spark, sample_dir).collect()), every)))
+    return dict(zip(every, run_concurrently(spark, lambda query: sorted(query(spark, folder).collect()), every)))
 
 
 def remainder(row, divisor):
@@ -51,6 +56,20 @@ def test_every_row_has_a_result(results, docs, sample_dir):
     assert [row.vec_id for row in results[queries.near_duplicate_embeddings]] == sorted(vectors)
 
 
+def test_tasks_that_die_halfway_and_run_again_change_no_result(spark, results, sample_dir, tmp_path, monkeypatch):
+    def die_before_the_first_output(columns, fields, as_batch=frames._record_batch):
+        task = TaskContext.get()
+        if task.attemptNumber() == 0:
+            (tmp_path / str(task.stageId())).touch()
+            raise InterruptedError
+        return as_batch(columns, fields)
+
+    monkeypatch.setattr(frames, "_record_batch", die_before_the_first_output)
+    retried = run_all(spark, sample_dir)
+    assert len(list(tmp_path.iterdir())) >= len(results)
+    assert [query.__name__ for query in results if retried[query] != results[query]] == []
+
+
 def test_the_language_model_beats_word_frequencies_on_held_out_texts(results, docs):
     rows = results[queries.perplexity_scores]
     assert all(row.held_out == (remainder(row, 10) == 0) for row in rows)
