@@ -37,30 +37,24 @@ def npairs_loss(embeddings: np.ndarray, tags: np.ndarray, temperature: float) ->
     ``exp(s)`` over the batch, minus the mean ``s`` over the rows with its tag. Both include the row itself.
     """
     units, lengths = l2_normalize(embeddings)
-    tag_means = np.empty_like(units)
-    for tag in np.unique(tags):
-        tag_means[tags == tag] = units[tags == tag].mean(axis=0)
-
-    # Shifting by the largest possible similarity keeps exp from overflowing and the matrix symmetric.
-    affinity = (units / temperature) @ units.T
-    affinity -= 1.0 / temperature
-    np.exp(affinity, out=affinity)
-    totals = affinity.sum(axis=1, keepdims=True)
-    loss = np.log(totals).mean() + (1.0 - (units * tag_means).sum(axis=1).mean()) / temperature
-
+    loss, tag_means, affinity, totals = _loss_terms(units, tags, temperature)
     repulsion = affinity @ units / totals + affinity @ (units / totals)
     by_units = (repulsion - 2.0 * tag_means) / (temperature * len(units))
     radial = (by_units * units).sum(axis=1, keepdims=True) * (lengths > MIN_LENGTH)
-    return float(loss), (by_units - radial * units) / lengths
+    return loss, (by_units - radial * units) / lengths
+
+
+def network_loss(inputs: np.ndarray, tags: np.ndarray, layers: Sequence[Layer], temperature: float) -> float:
+    """The loss of :func:`loss_gradient`, without the work for the gradient."""
+    units, _ = l2_normalize(_activations(inputs, layers)[-1])
+    return _loss_terms(units, tags, temperature)[0]
 
 
 def loss_gradient(
     inputs: np.ndarray, tags: np.ndarray, layers: Sequence[Layer], temperature: float
 ) -> tuple[float, list[Layer]]:
     """The batch's loss under ``layers`` and its gradient by every weight and bias."""
-    activations = [inputs]
-    for weights, bias in layers:
-        activations.append(np.maximum(activations[-1] @ weights.T + bias, 0.0))
+    activations = _activations(inputs, layers)
     loss, error = npairs_loss(activations[-1], tags, temperature)
 
     gradient = []
@@ -84,3 +78,27 @@ def unflatten_layers(vector: np.ndarray, widths: Sequence[int]) -> tuple[Layer,
         weights, bias, vector = np.split(vector, [n_outputs * n_inputs, n_outputs * (n_inputs + 1)])
         layers.append(Layer(weights.reshape(n_outputs, n_inputs), bias))
     return tuple(layers)
+
+
+def _activations(inputs: np.ndarray, layers: Sequence[Layer]) -> list[np.ndarray]:
+    activations = [inputs]
+    for weights, bias in layers:
+        activations.append(np.maximum(activations[-1] @ weights.T + bias, 0.0))
+    return activations
+
+
+def _loss_terms(
+    units: np.ndarray, tags: np.ndarray, temperature: float
+) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """The N-pairs loss, each row's mean over its tag, the affinities of all pairs, and their total per row."""
+    tag_means = np.empty_like(units)
+    for tag in np.unique(tags):
+        tag_means[tags == tag] = units[tags == tag].mean(axis=0)
+
+    # Shifting by the largest possible similarity keeps exp from overflowing and the matrix symmetric.
+    affinity = (units / temperature) @ units.T
+    affinity -= 1.0 / temperature
+    np.exp(affinity, out=affinity)
+    totals = affinity.sum(axis=1, keepdims=True)
+    loss = np.log(totals).mean() + (1.0 - (units * tag_means).sum(axis=1).mean()) / temperature
+    return float(loss), tag_means, affinity, totals

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.network import flatten_layers, loss_gradient, unflatten_layers
+from ringfence.functions.network import flatten_layers, loss_gradient, network_loss, unflatten_layers
 from ringfence.model import Layer, Scaler
 from ringfence.operators.shards import Shards, sharded
 from ringfence.settings import EncoderSettings
@@ -122,17 +122,18 @@ def _train_shard(
     tags, inputs = matrix[:, 0], scaler.apply(matrix[:, 1:]).astype(np.float32)
     n_batches = math.ceil(len(matrix) / settings.batch_size)
 
-    def measure(weights: np.ndarray, batch: np.ndarray) -> tuple[float, list[Layer]]:
-        layers = unflatten_layers(weights.astype(np.float32), widths)
-        return loss_gradient(inputs[batch], tags[batch], layers, settings.temperature)
-
-    fixed_batches = np.array_split(np.arange(len(matrix)), n_batches)
-    total_loss = sum(measure(state.weights, batch)[0] * len(batch) for batch in fixed_batches)
+    layers = unflatten_layers(state.weights.astype(np.float32), widths)
+    total_loss = sum(
+        network_loss(inputs[batch], tags[batch], layers, settings.temperature) * len(batch)
+        for batch in np.array_split(np.arange(len(matrix)), n_batches)
+    )
 
     order = np.random.default_rng([settings.seed, epoch, shard]).permutation(len(matrix))
     learning_rate = settings.learning_rate * settings.learning_rate_decay**epoch
     for step, batch in enumerate(np.array_split(order, n_batches), start=epoch * n_batches + 1):
-        state = _adam_step(state, flatten_layers(measure(state.weights, batch)[1]), step, learning_rate)
+        layers = unflatten_layers(state.weights.astype(np.float32), widths)
+        _, gradient = loss_gradient(inputs[batch], tags[batch], layers, settings.temperature)
+        state = _adam_step(state, flatten_layers(gradient), step, learning_rate)
     return np.concatenate([[total_loss], len(matrix) * np.concatenate(state)])
 
 

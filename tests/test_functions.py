@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from ringfence.functions.csv_text import split_fields, unquote
 from ringfence.functions.keys import fingerprint, key_day, key_session, session_key, to_day
 from ringfence.functions.matrices import nearest_centre, pack_rows, unpack_rows
-from ringfence.functions.network import flatten_layers, forward, loss_gradient, npairs_loss, unflatten_layers
+from ringfence.functions.network import (
+    flatten_layers,
+    forward,
+    loss_gradient,
+    network_loss,
+    npairs_loss,
+    unflatten_layers,
+)
 from ringfence.functions.numbers import parse_vector, to_number, vector_matrix
 from ringfence.operators.columns import expand_array, normalize_columns
 from tests.awkward import BAD_TOKENS, GOOD_TOKENS, ODD_TEXTS
@@ -122,6 +129,7 @@ def test_the_gradient_matches_finite_differences():
     expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
     _, gradient = loss_gradient(inputs, tags, unflatten_layers(weights, widths), 0.2)
     np.testing.assert_allclose(flatten_layers(gradient), expected, atol=1e-6)
+    assert network_loss(inputs, tags, unflatten_layers(weights, widths), 0.2) == pytest.approx(loss(weights))
 
 
 def test_an_embedding_does_not_depend_on_its_batch():
