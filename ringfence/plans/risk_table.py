@@ -13,6 +13,7 @@ from ringfence.operators.category_stats import CategoryCounts, count_categories,
 from ringfence.operators.filters import filter_date_range, filter_eligible
 from ringfence.operators.labels import EVENT_IDS, label_events
 from ringfence.operators.vocabulary import feature_screen, risk_table
+from ringfence.session import run_together
 from ringfence.settings import CATEGORY_FEATURES, DayRange, VocabularyRules
 from ringfence.sources.csv_outputs import write_value_stats
 from ringfence.sources.day_tables import replace_days
@@ -52,8 +53,9 @@ def run_risk_table(
     leak the training labels.
     """
     counted = count_window(tables, window, features, sample_size)
-    table = risk_table(counted, rules)
-    write_value_stats(value_statistics(counted), folder)
+    table, _ = run_together(
+        tables.spark, lambda: risk_table(counted, rules), lambda: write_value_stats(value_statistics(counted), folder)
+    )
     write_risk_table(table, folder)
     write_json(tables.spark, f"{folder}/report.json", {"window": asdict(window), **asdict(counted.profile)})
     log.info("risk table of %s to %s: %s", window.first, window.last, counted.profile)

@@ -35,3 +35,8 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of different ``jobs`` that do not depend on each other; see :func:`run_concurrently`."""
+    return run_concurrently(spark, lambda job: job(), jobs)
