@@ -16,6 +16,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch then commits only the keys that it changed; whole snapshots are uploaded in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark guards against chained state because a watermark could drop rows in between, and because a later step
     # sees every revision of an earlier one's rows. There is no watermark here, and later steps keep only the greatest.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
