@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringfence.functions.constants import small_table
-from ringfence.operators.skew import spread_width
+from ringfence.operators.skew import shuffle_partitions, spread_width
 from ringfence.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -53,5 +53,7 @@ def running_total(ranges: DataFrame, group: Sequence[str], order: Order, weight:
 
     before = F.broadcast(small_table(ranges.sparkSession, offsets, totals.schema.toDDL()))
     within = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranges.withColumn(name, F.sum(weight).over(within)).join(before, cell)
+    # Hashing as many ranges as there are partitions would give some tasks several and leave a third idle.
+    dealt = ranges.repartitionById(shuffle_partitions(ranges.sparkSession), "sort_range")
+    summed = dealt.withColumn(name, F.sum(weight).over(within)).join(before, cell)
     return summed.withColumn(name, F.col(name) + F.col("_before")).drop("_before", "sort_range")

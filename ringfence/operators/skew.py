@@ -24,9 +24,14 @@ _PROBE_FRACTION = 0.005
 _ABOVE_ANY_COUNT = 1 << 60
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_width(spark: SparkSession) -> int:
     """Enough pieces that hashing them loads all shuffle partitions about evenly."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 8 * shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)

@@ -70,6 +70,13 @@ def test_adaptive_skew_handling_never_splits_a_session_day(spark, configure):
     assert rows_of(inputs, "n_rows", "features") == [(40, [19.5])]
 
 
+def test_each_task_sums_one_range(spark, as_if_large):
+    ranges = with_sort_range(spark.range(8_000).withColumn("group", F.col("id") % 2), ["group", "id"])
+    summed = running_total(ranges.withColumn("range", F.col("sort_range")), ["group"], ["id"], F.lit(1), "total")
+    placed = summed.select("range", F.spark_partition_id().alias("task"), "total").collect()
+    assert {(row.range, row.task) for row in placed} == {(number, number) for number in range(8)}
+
+
 def test_running_totals_continue_across_ranges(spark, as_if_large):
     rows = spark.range(2000).select((F.col("id") % 10 == 0).alias("group"), "id", (F.col("id") % 7).alias("weight"))
     ranges = with_sort_range(rows, ["group", F.desc("id")])
