@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from ringfence.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialize` ``df``, and take ``aggregates`` of its rows on their way out instead of in a second job."""
+    observation = Observation()
+    named = (aggregate.alias(f"measure_{number}") for number, aggregate in enumerate(aggregates))
+    return materialize(df.observe(observation, *named)), list(observation.get.values())
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, and have Spark drop the shuffle files that led to the result.
 
@@ -49,8 +60,29 @@ def settle(df: DataFrame) -> DataFrame:
     return result
 
 
-def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+def scratch_table(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as compressed Parquet, from which narrow columns can be read alone."""
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path, compression="zstd")
+    return _stored(df, scratch_folder(df.sparkSession, purpose), partition_by)
+
+
+class RollingTable:
+    """The state of an iterative job, as a :func:`scratch_table` of which only the newest generation takes up space."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._own_folder: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store ``state``, which may derive from the last generation, and then remove that one."""
+        spark, superseded = state.sparkSession, self._own_folder
+        self._own_folder = scratch_folder(spark, self._purpose)
+        stored = _stored(state, self._own_folder)
+        if superseded:
+            file_system, location = locate(spark, superseded)
+            file_system.delete(location, True)
+        return stored
+
+
+def _stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
