@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.llm.bpe import encode_documents
+from ringfence.llm.centroid_clusters import KMeans, cluster_embeddings
 from ringfence.llm.embedding_dedup import embedding_classes
 from ringfence.llm.language_id import identify_languages, train_language_model
 from ringfence.llm.line_rules import RULES, clean_lines
+from ringfence.llm.main_text import extract_main_text
 from ringfence.llm.mentions import IDENTIFIER, SEED_FORMATS
 from ringfence.llm.minhash import near_duplicate_classes
 from ringfence.llm.ngram_counts import train_ngram_model
@@ -106,6 +108,24 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", F.size("languages").alias("n_languages"))
 
 
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster of 40 after five rounds of exact k-means, with the inertia and a digest of the centroid."""
+    settings = KMeans(clusters=40, dimensions=64, rounds=5, scale=256, seed=2)
+    found = cluster_embeddings(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), settings)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return found.members.join(F.broadcast(clusters), "cluster").select(*found.members.columns, *clusters.columns[1:])
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet")).select("page_id", "url", "text", "n_chars")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):

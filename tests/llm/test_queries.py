@@ -1,8 +1,10 @@
 """The queries on the sample tables: their digests, their splits and what the models do on held-out rows."""
 
+import re
 import zlib
 from collections import Counter
 from hashlib import sha256
+from html import unescape
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,9 +14,14 @@ from tokenizers import Tokenizer
 
 from ringfence.llm import frames, queries
 from ringfence.llm.bpe import TOKEN_ID
+from ringfence.llm.centroid_clusters import KMeans
+from ringfence.llm.spelling import group_spellings, letter_runs
 from ringfence.session import run_concurrently
+from tests.llm import test_spelling
 from tests.llm.corpus import words
+from tests.llm.test_centroid_clusters import plain_rounds
 from tests.llm.test_line_rules import measures
+from tests.llm.test_main_text import kept
 from tests.llm.test_pii import plain_seeds
 from tests.llm.test_repeats import expected_rows
 
@@ -40,8 +47,13 @@ def results(spark, sample_dir):
     return run_all(spark, sample_dir)
 
 
+def document_spellings(spark, folder):
+    return group_spellings(letter_runs(spark.read.parquet(f"{folder}/documents.parquet")))
+
+
 def run_all(spark, folder):
-    every = (*PER_DOCUMENT, queries.packed_sequences, queries.near_duplicate_embeddings)
+    of_other_tables = queries.near_duplicate_embeddings, queries.embedding_clusters, queries.page_texts
+    every = (*PER_DOCUMENT, queries.packed_sequences, document_spellings, *of_other_tables)
     return dict(zip(every, run_concurrently(spark, lambda query: sorted(query(spark, folder).collect()), every)))
 
 
@@ -127,3 +139,28 @@ def test_the_classifiers_are_right_on_held_out_documents(results, docs, sample_d
     judged = [row for row in scored if row.held_out and row.doc_id in quality]
     assert np.mean([row.predicted == quality[row.doc_id] for row in judged]) > 0.97
     assert np.mean([row.lang_pred == doc["lang"] for row, doc in zip(identified, docs) if row.held_out]) > 0.98
+
+
+def test_embedding_clusters_equal_plain_rounds(results, sample_dir):
+    rows = [(row["vec_id"], row["embedding"]) for row in pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()]
+    members, centroids = plain_rounds(rows, KMeans(clusters=40, dimensions=64, rounds=5, seed=2))
+    inertias = [sum(distance for _, own, distance in members if own == cluster) for cluster in range(40)]
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = sorted((*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in members)
+    assert results[queries.embedding_clusters] == expected
+
+
+def test_page_texts_are_the_articles_and_the_rules_find_them_without_any_telling_markup(results, sample_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet").sort_by("page_id").to_pylist()
+    unaided = []
+    for row, page in zip(results[queries.page_texts], pages, strict=True):
+        lines = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        paragraphs = [" ".join(unescape(line).split()) for line in lines if line.strip()]
+        assert row == (page["page_id"], page["url"], "\n\n".join(paragraphs), len(row.text))
+        unaided.append(kept(re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page["html"])) == paragraphs)
+    assert np.mean(unaided) > 0.95
+
+
+def test_the_spellings_of_the_documents_equal_those_from_all_edits(results, docs):
+    runs = (run.encode().lower().decode() for doc in docs for run in re.findall("[A-Za-zÀ-ÿ]+", doc["text"]))
+    assert results[document_spellings] == test_spelling.expected_rows(Counter(runs))
