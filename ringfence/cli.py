@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -14,13 +14,15 @@ from pyspark.sql import SparkSession
 from ringfence.model import Model
 from ringfence.plans.delivered_training import run_delivered_training
 from ringfence.plans.ingest import extract_links, load_delivery
+from ringfence.plans.restatement import run_restatement
 from ringfence.plans.retraining import run_retraining
 from ringfence.plans.risk_table import run_risk_table
 from ringfence.plans.scoring import run_backfill, run_scoring
 from ringfence.plans.training import run_recalibration, run_training
+from ringfence.plans.training_export import run_export
 from ringfence.queries.catalog import QUERIES
 from ringfence.session import build_session
-from ringfence.settings import CATEGORY_FEATURES, DayRange, JobSettings, yesterday
+from ringfence.settings import CATEGORY_FEATURES, ClusterSettings, DayRange, JobSettings, yesterday
 from ringfence.sources.choices import read_feature_list, read_settings
 from ringfence.sources.deliveries import CATEGORY_FILES, NUMERIC_FILES, SCORING_FEEDS, TAG_FILES
 from ringfence.sources.model_store import ModelStore
@@ -42,6 +44,9 @@ _OPTIONS = {
     "models": {"help": "folder of model versions; scoring otherwise uses the table model_store"},
     "files": {"help": "folder of delivered CSV day folders, to read the feeds from"},
     "feed": {"choices": list(_FEEDS), "help": "which feed's files to load"},
+    "multiline": {"action": "store_true", "help": "quoted values in the files may hold line breaks"},
+    "buckets": {"type": int, "help": "also store the session-days in this many buckets, the same for both feeds"},
+    "good-one-in": {"type": int, "default": ClusterSettings.negative_weight, "help": "keep one good session-day in N"},
     "events-table": {"help": "name of the sign-up events in Spark's catalog"},
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "result": {"help": "new folder for the result as Parquet; by default its first rows are shown"},
@@ -62,7 +67,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     settings = _settings(spark, args)
     if args.files:
         features = read_feature_list(spark, args.feature_list) if args.feature_list else None
-        run_delivered_training(spark, args.files, _days(args), args.risk_table, args.models, settings, features)
+        folders = args.risk_table, args.models
+        run_delivered_training(spark, args.files, _days(args), *folders, settings, features, args.multiline)
     elif args.feature_list or not args.tables:
         raise SystemExit("give --tables, or --files with or without --feature-list")
     else:
@@ -70,15 +76,17 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 
 def _recalibrate(spark: SparkSession, args: Namespace) -> None:
-    """Choose the newest model's risky clusters and distance limit anew."""
-    run_recalibration(_tables(spark, args), args.models)
+    """Choose the newest model's risky clusters and distance limit anew, by default with its own settings."""
+    store = ModelStore(spark, args.models)
+    settings = _settings(spark, args, store.settings(store.load().version))
+    run_recalibration(_tables(spark, args), args.models, settings.clusters)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score one day and deliver its list of customers."""
     tables, model, day = _tables(spark, args), _model(spark, args), args.day or yesterday()
     if args.files:
-        feeds = (feed.for_model(model.manifest) for feed in SCORING_FEEDS)
+        feeds = (replace(feed.for_model(model.manifest), multiline=args.multiline) for feed in SCORING_FEEDS)
         tables = tables.with_deliveries(args.files, feeds, DayRange.single(day))
     run_scoring(tables, model, args.out, day)
 
@@ -88,6 +96,17 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     run_backfill(_tables(spark, args), _model(spark, args), args.out, _days(args))
 
 
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Bring the results of a range of days in line with corrected feeds, and count who is added or withdrawn."""
+    changes = run_restatement(_tables(spark, args), _model(spark, args), args.out, _days(args))
+    changes.groupBy("change_kind").count().show()
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Tag the session-days of a range of days and deliver them as training files."""
+    run_export(_tables(spark, args), _days(args), args.out, args.good_one_in).groupBy("tag").count().show()
+
+
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Build a risk table from a range of days, train and score, resuming where a run stopped."""
     tables, settings = _tables(spark, args), _settings(spark, args)
@@ -96,7 +115,8 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load one day's CSV files into a table by day."""
-    load_delivery(spark, args.files, _FEEDS[args.feed], args.day or yesterday(), args.out)
+    feed = replace(_FEEDS[args.feed], multiline=args.multiline)
+    load_delivery(spark, args.files, feed, args.day or yesterday(), args.out, args.buckets)
 
 
 def _links(spark: SparkSession, args: Namespace) -> None:
@@ -126,18 +146,25 @@ _COMMANDS = {
     "train": (
         _train,
         ["risk-table", "models"],
-        ["tables", "warehouse", "files", "first-day", "last-day", "feature-list"],
+        ["tables", "warehouse", "files", "multiline", "first-day", "last-day", "feature-list"],
     ),
     "recalibrate": (_recalibrate, ["tables", "models"], ["warehouse"]),
-    "score": (_score, ["tables", "out"], ["warehouse", "files", "models", "day"]),
+    "score": (_score, ["tables", "out"], ["warehouse", "files", "multiline", "models", "day"]),
     "backfill": (_backfill, ["tables", "first-day", "last-day", "out"], ["warehouse", "models"]),
+    "restate": (_restate, ["tables", "first-day", "last-day", "out"], ["warehouse", "models"]),
+    "export": (_export, ["tables", "first-day", "last-day", "out"], ["warehouse", "good-one-in"]),
     "retrain": (_retrain, ["tables", "first-day", "last-day", "out"], ["warehouse", "day"]),
-    "load": (_load, ["files", "feed", "out"], ["day"]),
+    "load": (_load, ["files", "feed", "out"], ["day", "multiline", "buckets"]),
     "links": (_links, ["events-table", "first-day", "last-day", "out"], []),
     "query": (_query, ["name", "tables"], ["out", "result", "day", "first-day", "last-day"]),
 }
 # The sections of the settings that a command takes. Each of their values has an option, such as --clusters-count.
-_SECTIONS = {"risk-table": ["vocabulary"], "train": ["encoder", "clusters"], "retrain": list(_DEFAULT_SETTINGS)}
+_SECTIONS = {
+    "risk-table": ["vocabulary"],
+    "train": ["encoder", "clusters"],
+    "recalibrate": ["clusters"],
+    "retrain": list(_DEFAULT_SETTINGS),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -167,13 +194,13 @@ def _add_settings(command: ArgumentParser, sections: Sequence[str]) -> None:
             group.add_argument(f"--{section}-{name.replace('_', '-')}", metavar="N", help=f"default {default}", **kind)
 
 
-def _settings(spark: SparkSession, args: Namespace) -> JobSettings:
-    """The defaults, changed by the files of ``--settings`` and then by single options."""
+def _settings(spark: SparkSession, args: Namespace, base: JobSettings = JobSettings()) -> JobSettings:
+    """The ``base`` settings, changed by the files of ``--settings`` and then by single options."""
     given = {}
     for section in _SECTIONS[args.command]:
         options = {name: getattr(args, f"{section}_{name}") for name in _DEFAULT_SETTINGS[section]}
         given[section] = {name: value for name, value in options.items() if value is not None}
-    return read_settings(spark, *args.settings).changed(given)
+    return read_settings(spark, *args.settings, base=base).changed(given)
 
 
 def _tables(spark: SparkSession, args: Namespace) -> Tables:

@@ -88,10 +88,10 @@ def earliest_action(candidates: DataFrame, actions: DataFrame) -> DataFrame:
 def _history_of(candidates: CountedLookup, actions: DataFrame) -> DataFrame:
     """The candidates' own actions, picked out before the history is grouped.
 
-    Where that takes a shuffle, repeats are dropped first, which leaves any customer at most one row per day.
+    Where that takes a shuffle, only the actions that pass the candidates' Bloom filter enter it, and without their
+    repeats, which leaves any customer at most one row per day.
     """
-    history = actions if candidates.is_small else actions.distinct()
-    return candidates.join_to(history, "customerid", "semi", NO_HOT_KEYS, [])
+    return candidates.join_to(actions, "customerid", "semi", NO_HOT_KEYS, [], thin=True)
 
 
 def stage_counts(scored: DataFrame, marked_candidates: DataFrame) -> DataFrame:

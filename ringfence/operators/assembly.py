@@ -11,47 +11,70 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.keys import key_day
 from ringfence.model import Manifest
-from ringfence.operators.columns import require_columns
+from ringfence.operators.bloom import BloomFilter
+from ringfence.operators.columns import category_array, quoted, require_columns
 from ringfence.operators.encoding import encode_categories
 from ringfence.operators.filters import filter_event_days, key_rows
 from ringfence.operators.means import AS_FEATURES, finish_means, partial_totals
 from ringfence.operators.modes import consolidate_mode
 from ringfence.operators.sampling import split_train_test
 from ringfence.operators.skew import repeat_rows
-from ringfence.operators.vectors import MatrixStep
-from ringfence.scratch import materialize
+from ringfence.operators.vectors import MatrixStep, apply_step
+from ringfence.scratch import measured
 from ringfence.settings import MISSING_INPUT, NUMERIC_LAYOUT, DayRange, NumericLayout
 
-MAX_BROADCAST_KEY_HASHES = 5_000_000
+
+@dataclass(frozen=True)
+class StoredSessions:
+    """Both feeds with one row per ``session_key`` and a column per feature; the vector's ``means`` are an array."""
+
+    means: DataFrame
+    modes: DataFrame
+
+    def covers(self, manifest: Manifest) -> bool:
+        """Whether every input of the model is here."""
+        scalars, categories = set(manifest.numeric_layout.scalars), set(manifest.categories)
+        return scalars.issubset(self.means.columns) and categories.issubset(self.modes.columns)
+
+    def joined(self, manifest: Manifest) -> DataFrame:
+        """Each session-day with means, as :func:`inputs_of_sessions` takes it. Equal buckets spare the shuffle."""
+        layout = manifest.numeric_layout
+        features = F.concat(F.array(*map(quoted, layout.scalars)).cast("array<double>"), layout.vector)
+        means = self.means.select("session_key", "n_rows", features.alias("features"))
+        modes = self.modes.select("session_key", category_array(manifest.categories).alias("categories"))
+        return means.join(modes.hint("merge"), "session_key", "left")
 
 
 @dataclass(frozen=True)
 class FeatureFeeds:
-    """The rows of the numeric and the category feed, each with its ``session_key``."""
+    """The rows of the numeric and the category feed, each with its ``session_key``, and any stored ``sessions``."""
 
     numeric: DataFrame
     categories: DataFrame
+    sessions: StoredSessions | None = None
 
     @classmethod
     def from_raw(cls, numeric: DataFrame, categories: DataFrame, days: DayRange | None = None) -> FeatureFeeds:
         """Key both feeds and keep ``days``, or every day if None."""
         return cls(key_rows(numeric, days), key_rows(categories, days))
 
-    def narrowed_to(self, wanted: DataFrame) -> FeatureFeeds:
-        """Cheaply shed rows whose ``session_key`` is not in ``wanted``, before they are parsed.
+    def require(self, manifest: Manifest) -> None:
+        """Fail before any work is done unless the feeds have every input of the model."""
+        layout = manifest.numeric_layout
+        require_columns(self.numeric, [*layout.scalars, layout.vector], "the numeric feed")
+        require_columns(self.categories, manifest.categories, "the category feed")
+
+    def narrowed_to(self, wanted: DataFrame, extent: Sequence | None = None) -> FeatureFeeds:
+        """Cheaply shed rows whose ``session_key`` is not in ``wanted``, before they are parsed or shuffled.
 
-        Other days are always skipped, and other keys too if the wanted ones are few enough to broadcast
-        as hashes. Unwanted rows may remain, so an exact join has to follow.
+        Other days are skipped, and other keys fail a Bloom filter. A few unwanted session-days remain, so an exact
+        join has to follow. ``extent`` is the result of :func:`key_extent` on ``wanted``, if that is known already.
         """
-        day = key_day(F.col("session_key"))
-        n_keys, first, last = wanted.agg(F.count("*"), F.min(day), F.max(day)).first()
+        n_keys, first, last = extent or wanted.agg(*key_extent()).first()
         if n_keys == 0:
             return self._each(lambda feed: feed.limit(0))
-        feeds = self._each(lambda feed: filter_event_days(feed, DayRange(first, last)))
-        if n_keys > MAX_BROADCAST_KEY_HASHES:
-            return feeds
-        hashes = F.broadcast(wanted.select(F.xxhash64("session_key").alias("_wanted")))
-        return feeds._each(lambda feed: feed.join(hashes, F.xxhash64("session_key") == F.col("_wanted"), "semi"))
+        keys = BloomFilter.of(wanted, "session_key", n_keys).computed()
+        return self._each(lambda feed: keys.sift(filter_event_days(feed, DayRange(first, last)), "session_key"))
 
     def union(self, other: FeatureFeeds) -> FeatureFeeds:
         """The rows of both, matched by column name. Repeats stay, and a column that one lacks is null there."""
@@ -64,6 +87,12 @@ class FeatureFeeds:
         return FeatureFeeds(change(self.numeric), change(self.categories))
 
 
+def key_extent() -> list[Column]:
+    """Aggregates: the number of rows, and the first and the last day of their ``session_key``."""
+    day = key_day(F.col("session_key"))
+    return [F.count("*"), F.min(day), F.max(day)]
+
+
 def assemble_inputs(
     numeric: DataFrame,
     modes: DataFrame,
@@ -86,6 +115,15 @@ def assemble_inputs(
     return finish_means(encoded, on_inputs(step, manifests, layout, categories), list(rates))
 
 
+def inputs_of_sessions(
+    sessions: DataFrame, layout: NumericLayout, categories: Sequence[str], manifest: Manifest, step: MatrixStep
+) -> DataFrame:
+    """Replace the ``features`` and ``categories`` of session-days, either may be null, by the result of ``step``."""
+    no_means = F.array_repeat(F.lit(MISSING_INPUT), len(layout.features))
+    sources = {"features": F.coalesce("features", no_means), "categories": category_inputs(manifest, categories)}
+    return apply_step(sessions.withColumns(sources), list(sources), on_inputs(step, [manifest], layout, categories))
+
+
 def category_inputs(manifest: Manifest, categories: Sequence[str]) -> Column:
     """The column ``categories`` as rates. Without category rows all are -1, rather than the fallback rate."""
     rates = encode_categories(F.col("categories"), categories, manifest.rates)
@@ -108,6 +146,9 @@ def on_inputs(
 
 def scoring_set(feeds: FeatureFeeds, manifest: Manifest, step: MatrixStep = AS_FEATURES) -> DataFrame:
     """Every session-day of the numeric feed, with ``n_rows``, ``has_categories`` and its inputs after ``step``."""
+    if feeds.sessions and feeds.sessions.covers(manifest):
+        sessions = feeds.sessions.joined(manifest).withColumn("has_categories", F.isnotnull("categories"))
+        return inputs_of_sessions(sessions, manifest.numeric_layout, manifest.categories, manifest, step)
     modes = consolidate_mode(feeds.categories, manifest.categories).withColumn("has_categories", F.lit(True))
     inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, [manifest], "left", step)
     return inputs.fillna(False, ["has_categories"])
@@ -136,12 +177,12 @@ def training_set(
     if only is not None:
         tagged = tagged.where(only)
     both_tags = F.collect_list(F.struct("tag", "held_out", "copies"))
-    labels = materialize(tagged.groupBy("session_key").agg(both_tags.alias("tags")))
+    labels = tagged.groupBy("session_key").agg(both_tags.alias("tags"))
+    labels, (most, *extent) = measured(labels, F.max(F.array_max("tags.copies")), *key_extent())
 
-    feeds = feeds.narrowed_to(labels)
+    feeds = feeds.narrowed_to(labels, extent)
     modes = consolidate_mode(feeds.categories, manifest.categories).join(labels.hint("merge"), "session_key")
     inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, [manifest], "inner", step)
     per_tag = inputs.select("session_key", F.inline("tags"), *inputs.drop("session_key", "tags", "n_rows").columns)
-    most = labels.agg(F.max(F.array_max("tags.copies"))).first()[0] or 0
-    rows = repeat_rows(per_tag, "copies", ["session_key"], most)
+    rows = repeat_rows(per_tag, "copies", ["session_key"], most or 0)
     return rows.withColumn("row_id", F.xxhash64("session_key", "tag", "copy")).drop("copy")

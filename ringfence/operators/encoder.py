@@ -7,8 +7,9 @@ this schedule is the same at every size. An epoch's loss is that of its averaged
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,7 @@ from ringfence.functions.network import flatten_layers, loss_gradient, network_l
 from ringfence.model import Layer, Scaler
 from ringfence.operators.shards import Shards, sharded
 from ringfence.settings import EncoderSettings
+from ringfence.sources.snapshots import Snapshots
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
@@ -42,60 +44,92 @@ class _Optimiser(NamedTuple):
     gradient_square: np.ndarray
 
 
+class _Progress(NamedTuple):
+    """All that training has to remember after ``passes`` over the rows. The first pass measures no loss yet."""
+
+    passes: int
+    optimiser: np.ndarray
+    losses: np.ndarray
+    best_epoch: int
+    best_weights: np.ndarray
+
+    def is_finished(self, settings: EncoderSettings) -> bool:
+        since_best = len(self.losses) - 1 - self.best_epoch
+        return len(self.losses) >= settings.max_epochs or since_best >= max(settings.patience, 1)
+
+
 def labelled_shards(rows: DataFrame) -> AbstractContextManager[Shards]:
     """Shards of ``tag`` followed by the unscaled ``features``, for :func:`train_on_shards`."""
     return sharded(rows, F.concat(F.array(F.col("tag").cast("double")), "features"))
 
 
-def train_encoder(rows: DataFrame, scaler: Scaler, settings: EncoderSettings = EncoderSettings()) -> FittedEncoder:
+def train_encoder(
+    rows: DataFrame, scaler: Scaler, settings: EncoderSettings = EncoderSettings(), progress_folder: str | None = None
+) -> FittedEncoder:
     """Train a new network on materialized rows with ``row_id``, ``tag`` and unscaled ``features``."""
     with labelled_shards(rows) as shards:
-        return train_on_shards(shards, scaler, settings)
+        return train_on_shards(shards, scaler, settings, progress_folder)
 
 
-def train_on_shards(shards: Shards, scaler: Scaler, settings: EncoderSettings) -> FittedEncoder:
+def train_on_shards(
+    shards: Shards, scaler: Scaler, settings: EncoderSettings, progress_folder: str | None = None
+) -> FittedEncoder:
     """Train until the loss stops improving, and keep the best epoch's weights.
 
     Min-max scaled inputs share a large positive offset, under which all embeddings start out alike and the
     loss is flat enough to end training at once. So the network learns on centred inputs, and the shift is
     afterwards folded into its first layer.
+
+    With a ``progress_folder``, the weights, Adam's moments and the losses are stored after every epoch. A fit of the
+    same rows with the same settings goes on from there and ends as an unbroken one would; any other starts afresh.
     """
     if shards.n_rows == 0:
         raise ValueError("there are no rows to train the network on")
     widths = (len(scaler.lo), *settings.layer_sizes)
-    centre = shards.total(lambda matrix, _shard: matrix[:, 1:].sum(axis=0)) / shards.n_rows
+    sums, sketch = shards.total(_column_sums).reshape(2, -1)
+    centre = sums[1:] / shards.n_rows
     centring = Scaler(centre, centre + scaler.span)
 
-    losses: list[float] = []
-    best_epoch, best_weights = 0, None
-    for epoch, (loss, weights) in enumerate(_epochs(shards, centring, widths, settings)):
-        if not math.isfinite(loss):
-            raise ArithmeticError(f"the training loss of epoch {epoch + 1} is {loss}")
-        losses.append(loss)
-        if epoch == 0 or loss < losses[best_epoch] - settings.min_improvement:
-            best_epoch, best_weights = epoch, weights
-        elif epoch - best_epoch >= settings.patience:
-            break
-
-    first, *later = unflatten_layers(best_weights, widths)
-    uncentred = Layer(first.weights, first.bias - first.weights @ scaler.apply(centre))
-    return FittedEncoder((uncentred, *later), losses[best_epoch], tuple(losses))
-
-
-def _epochs(
-    shards: Shards, scaler: Scaler, widths: Sequence[int], settings: EncoderSettings
-) -> Iterator[tuple[float, np.ndarray]]:
-    """Each epoch's loss and averaged weights. Spark only runs as far as is read.
+    folder = progress_folder and f"{progress_folder}/fit={_fit_name(shards, sketch, scaler, settings)}"
+    with Snapshots(shards.packed.sparkSession, folder) as snapshots:
+        weights = _initial_weights(widths, settings.seed)
+        progress = _Progress(0, np.outer([1, 0, 0], weights), np.empty(0), 0, weights)
+        progress = progress._replace(**snapshots.newest() or {})
+        while not progress.is_finished(settings):
+            progress = _next_pass(progress, shards, centring, widths, settings)
+            snapshots.save(progress.passes, progress._asdict())
 
-    One pass measures the weights of the epoch before and trains the next.
-    """
-    weights = _initial_weights(widths, settings.seed)
-    state = _Optimiser(weights, np.zeros_like(weights), np.zeros_like(weights))
-    for epoch in range(settings.max_epochs + 1):
-        averaged = shards.total(partial(_train_shard, state, epoch, scaler, widths, settings)) / shards.n_rows
-        if epoch > 0:
-            yield float(averaged[0]), state.weights
-        state = _Optimiser(*averaged[1:].reshape(len(state), -1))
+    first, *later = unflatten_layers(progress.best_weights, widths)
+    uncentred = Layer(first.weights, first.bias - first.weights @ scaler.apply(centre))
+    losses = tuple(progress.losses.tolist())
+    return FittedEncoder((uncentred, *later), losses[progress.best_epoch], losses)
+
+
+def _column_sums(matrix: np.ndarray, shard: int) -> np.ndarray:
+    """The plain sums, and sums under random row weights, which change whenever values change or swap rows."""
+    return np.concatenate([matrix.sum(axis=0), np.random.default_rng(shard).standard_normal(len(matrix)) @ matrix])
+
+
+def _fit_name(shards: Shards, sketch: np.ndarray, scaler: Scaler, settings: EncoderSettings) -> str:
+    """A hash of what a fit depends on. Single precision hides the last bits, in which recomputed means may differ."""
+    numbers = np.concatenate([sketch, scaler.span]).astype(np.float32).tolist()
+    return hashlib.sha256(repr((shards.count, shards.n_rows, numbers, settings)).encode()).hexdigest()[:32]
+
+
+def _next_pass(
+    progress: _Progress, shards: Shards, scaler: Scaler, widths: Sequence[int], settings: EncoderSettings
+) -> _Progress:
+    """One pass, which measures the weights of the epoch before and trains the next."""
+    state, passes = _Optimiser(*progress.optimiser), int(progress.passes)
+    averaged = shards.total(partial(_train_shard, state, passes, scaler, widths, settings)) / shards.n_rows
+    loss, progress = averaged[0], progress._replace(passes=passes + 1, optimiser=averaged[1:].reshape(len(state), -1))
+    if passes == 0:
+        return progress
+    if not math.isfinite(loss):
+        raise ArithmeticError(f"the training loss of epoch {passes} is {loss}")
+    if passes == 1 or loss < progress.losses[progress.best_epoch] - settings.min_improvement:
+        progress = progress._replace(best_epoch=passes - 1, best_weights=state.weights)
+    return progress._replace(losses=np.append(progress.losses, loss))
 
 
 def _initial_weights(widths: Sequence[int], seed: int) -> np.ndarray:

@@ -1,17 +1,22 @@
 """Target encoding: categories become fraud rates.
 
-A risk table has a bounded number of entries per feature, so it is part of the plan and needs no join.
+A model's risk table has a few dozen entries per feature, so it is part of the plan and needs no join. Rates for any
+number of categories stay a table, which :func:`join_rates` applies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.constants import constant, constant_maps
+from ringfence.functions.keys import fingerprint
 from ringfence.model import RiskRates
+from ringfence.operators.columns import quoted
+from ringfence.operators.skew import MAX_BROADCAST_ROWS, broadcast_or_salted_join
+from ringfence.scratch import materialize, measured
 from ringfence.settings import UNSEEN
 
 
@@ -31,6 +36,47 @@ def unlisted_categories(categories: Column, features: Sequence[str], rates: Risk
     return F.zip_with(categories, listed, lambda category, rate: F.when(rate.isNull(), category))
 
 
+def join_rates(sessions: DataFrame, features: Sequence[str], rates: DataFrame) -> DataFrame:
+    """Per ``session_key``, a column for each of ``features`` with the rate of its element of ``categories``.
+
+    ``rates`` has a count ``f`` and a rate ``r`` per ``feature`` and ``category``, and may be of any size. ``UNSEEN`` is
+    the fallback, and a feature without one gives null for what is not listed.
+
+    The commonest categories, which would be the hot keys of a shuffle, are broadcast. Only values that are not among
+    them go on to be joined with the rest.
+    """
+    position = (F.array_position(constant(features, "array<string>"), F.col("feature")) - 1).cast("int")
+    entry = fingerprint(["position", "category"]).alias("entry")
+    placed = rates.withColumn("position", position).where(F.col("position") >= 0)
+    narrow = placed.select(entry, "position", (F.col("category") == UNSEEN).alias("is_fallback"), "f", "r")
+    listed, (n_entries, n_rows) = measured(narrow, F.count("*"), F.sum("f"))
+    all_fit = n_entries <= MAX_BROADCAST_ROWS
+    # Fewer than the limit can each have more than that share of the rows.
+    is_common = F.lit(True) if all_fit else F.col("f") * MAX_BROADCAST_ROWS > n_rows
+
+    cells = (
+        (sessions if all_fit else materialize(sessions))
+        .select("session_key", F.posexplode("categories").alias("position", "category"))
+        .select("session_key", "position", entry)
+        .join(F.broadcast(listed.where(is_common).select("entry", "r")), "entry", "left")
+    )
+    fallbacks = listed.where("is_fallback").select("position", F.col("r").alias("fallback"))
+    rated = cells.join(F.broadcast(fallbacks), "position", "left").withColumn("r", F.coalesce("r", "fallback"))
+    encoded = _by_feature(rated, features)
+    if all_fit:
+        return encoded
+    rare, open_cells = listed.where(~is_common).select("entry", "r"), cells.where(F.isnull("r")).drop("r")
+    found = _by_feature(broadcast_or_salted_join(open_cells, rare, "entry", "inner", ["session_key"]), features)
+    both = encoded.alias("common").join(found.alias("rare"), "session_key", "left")
+    rate_of = (F.coalesce(f"rare.{quoted(name)}", f"common.{quoted(name)}").alias(name) for name in features)
+    return both.select("session_key", *rate_of)
+
+
+def _by_feature(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    columns = (F.expr(f"max(if(position = {at}, r, NULL))").alias(name) for at, name in enumerate(features))
+    return cells.groupBy("session_key").agg(*columns)
+
+
 def _listed_rates(categories: Column, features: Sequence[str], rates: RiskRates) -> Column:
     def lookup(feature: str) -> dict[str, float]:
         # Spark searches a map from its start, so the commonest categories come first.

@@ -12,19 +12,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringfence.functions.matrices import from_matrix, group_sums, pack_rows, to_matrix, unpack_rows
 from ringfence.functions.numbers import vector_matrix
-from ringfence.operators.columns import quoted, require_columns
+from ringfence.operators.columns import expand_array, quoted, require_columns
 from ringfence.operators.vectors import MatrixStep
 from ringfence.settings import NUMERIC_LAYOUT, NumericLayout
 
 AS_FEATURES = MatrixStep(lambda vectors: [vectors], "features array<double>")
 MEAN_PARTS = ("n_rows", "features", "value_counts")
-_HELD_KEYS = 100
+_HEAVY_ROWS, _MAX_HELD_KEYS = 20, 100
 
 
 def consolidate_mean(
@@ -38,28 +40,43 @@ def consolidate_mean(
     return finish_means(partial_totals(keyed, layout), AS_FEATURES, with_counts=with_counts)
 
 
-def running_means(keyed: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT) -> DataFrame:
-    """:func:`consolidate_mean` for a stream. Built-in sums merge the partials, so Spark keeps them as its state."""
-    width = len(layout.features)
-    sums = F.expr(f"array({', '.join(f'sum(totals[{at}])' for at in range(1 + 2 * width))})")
-    totals = partial_totals(keyed, layout, packed=False).groupBy("session_key").agg(sums.alias("totals"))
-    halves = F.slice("totals", 2, width), F.slice("totals", 2 + width, width)
-    means = F.zip_with(*halves, lambda total, count: F.try_divide(total, count))
-    return totals.select("session_key", F.col("totals")[0].cast("bigint").alias("n_rows"), means.alias("features"))
+def mean_columns(keyed: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT) -> DataFrame:
+    """:func:`consolidate_mean` with the feed's own columns: one per plain number, and an array for the vector."""
+    vector = F.slice("features", len(layout.scalars) + 1, layout.vector_width)
+    return expand_array(consolidate_mean(keyed, layout).withColumn(layout.vector, vector), "features", layout.scalars)
+
+
+def running_means(partials: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT) -> DataFrame:
+    """The ``MEAN_PARTS`` so far of a stream of unpacked :func:`partial_totals`, per value of its other columns.
+
+    The partials are added as vectors, so Spark's state holds one packed value per key.
+    """
+    keys, width = partials.drop("totals").columns, len(layout.features)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("totals"))))
+    # Each task has added up its rows already, so Spark's own partial aggregation is left until after the shuffle.
+    totals = partials.repartition(*keys).groupBy(*keys).agg(total.alias("totals"))
+    # The vectors are summed as running means, which can leave a count a hair off a whole number.
+    counts = F.transform(F.slice("totals", 2 + width, width), lambda count: F.rint(count).cast("bigint"))
+    means = F.zip_with(F.slice("totals", 2, width), "value_counts", lambda total, count: F.try_divide(total, count))
+    parts = {"n_rows": F.rint(F.col("totals")[0]).cast("bigint"), "value_counts": counts}
+    return totals.withColumns(parts).withColumn("features", means).select(*keys, *MEAN_PARTS)
 
 
 def partial_totals(keyed: DataFrame, layout: NumericLayout, packed: bool = True) -> DataFrame:
     """A few rows per ``session_key`` with ``totals``: row count, sums, then counts of values, as bytes or an array.
 
-    The heaviest keys of a batch are held back and added to the next one, so they leave each task only once.
+    The heaviest keys of a batch are held back and added to the next one, so they leave each task only once. The vector
+    is text, or an array of full width as the loading jobs store it.
     """
     require_columns(keyed, [*layout.scalars, layout.vector], "the numeric feed")
     width, as_column = layout.vector_width, pack_rows if packed else from_matrix
+    is_parsed = (layout.vector, "array<double>") in keyed.dtypes
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_keys, held = pa.array([], pa.string()), np.empty((0, 1 + 2 * len(layout.features)))
         for batch in batches:
-            values = np.hstack([to_matrix(batch["scalars"]), vector_matrix(batch["vector"], width)])
+            vector = to_matrix(batch["vector"]) if is_parsed else vector_matrix(batch["vector"], width)
+            values = np.hstack([to_matrix(batch["scalars"]), vector])
             present = np.isfinite(values)
             values[~present] = 0.0
             keys = pa.concat_arrays([held_keys, batch["session_key"]]).dictionary_encode()
@@ -67,9 +84,12 @@ def partial_totals(keyed: DataFrame, layout: NumericLayout, packed: bool = True)
             rows = np.bincount(groups, minlength=n_groups)[:, None]
             totals = np.hstack([rows, group_sums(values, groups, n_groups), group_sums(present, groups, n_groups)])
             totals[: len(held)] += held
-            heavy, light = np.split(np.argsort(-totals[:, 0], kind="stable"), [_HELD_KEYS])
+            heavy = np.flatnonzero(totals[:, 0] >= _HEAVY_ROWS)
+            heavy = np.sort(heavy[np.argsort(-totals[heavy, 0], kind="stable")[:_MAX_HELD_KEYS]])
             held_keys, held = keys.dictionary.take(heavy), totals[heavy]
-            yield pa.record_batch({"session_key": keys.dictionary.take(light), "totals": as_column(totals[light])})
+            for light in map(slice, [0, *heavy + 1], [*heavy, n_groups]):
+                if light.start < light.stop:
+                    yield pa.record_batch({"session_key": keys.dictionary[light], "totals": as_column(totals[light])})
         yield pa.record_batch({"session_key": held_keys, "totals": as_column(held)})
 
     scalars = F.array(*map(quoted, layout.scalars)).cast("array<double>")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.operators.category_stats import commonest
-from ringfence.operators.columns import category_array, require_columns
+from ringfence.operators.columns import category_array, expand_array, require_columns
 from ringfence.operators.skew import find_hot_keys
 from ringfence.settings import CATEGORY_FEATURES
 
@@ -55,6 +55,11 @@ def consolidate_mode(keyed: DataFrame, features: Sequence[str] = CATEGORY_FEATUR
     return gathered_modes(rows).drop("rows")
 
 
+def mode_columns(keyed: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
+    """:func:`consolidate_mode` with one column per feature."""
+    return expand_array(consolidate_mode(keyed, features), "categories", features)
+
+
 def category_rows(keyed: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each row's ``session_key`` and its ``features`` as the array ``categories``."""
     require_columns(keyed, features, "the category feed")

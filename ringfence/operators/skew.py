@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringfence.functions.constants import constant_maps
-from ringfence.scratch import materialize
+from ringfence.operators.bloom import BloomFilter
+from ringfence.scratch import measured
 
 HOT_KEY_ROWS = 4_000
 MAX_HOT_KEYS = 10_000
@@ -110,25 +111,38 @@ class CountedLookup:
     """A narrow table that has been computed and counted once, to be joined to any number of tables or batches."""
 
     rows: DataFrame
-    is_small: bool
+    n_rows: int
 
     @classmethod
     def of(cls, lookup: DataFrame) -> CountedLookup:
         """Compute ``lookup`` now."""
-        lookup = materialize(lookup)
-        return cls(lookup, lookup.count() <= MAX_BROADCAST_ROWS)
-
-    def join_to(self, rows: DataFrame, key: str, how: str, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:
-        """Join by broadcast if the lookup is small, else by :func:`salted_join`. ``rows`` may be a stream."""
+        rows, (n_rows,) = measured(lookup, F.count("*"))
+        return cls(rows, n_rows)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_rows <= MAX_BROADCAST_ROWS
+
+    def join_to(
+        self, rows: DataFrame, key: str, how: str, hot: HotKeys, spread_by: Sequence[str], thin: bool = False
+    ) -> DataFrame:
+        """Join by broadcast if the lookup is small, else by :func:`salted_join`. ``rows`` may be a stream.
+
+        Where rows without a match are not wanted, a Bloom filter keeps nearly all of them out of the shuffle. With
+        ``thin``, so are repeats of a row, which no salt could spread.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), key, how)
-        return salted_join(rows, self.rows.hint("merge"), key, how, hot, spread_by)
+        if how in ("inner", "semi"):
+            rows = BloomFilter.of(self.rows, key, self.n_rows).computed().sift(rows, key)
+        return salted_join(rows.distinct() if thin else rows, self.rows.hint("merge"), key, how, hot, spread_by)
 
 
 def broadcast_or_salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str], distinct: bool = False
 ) -> DataFrame:
-    """Count the narrow table ``lookup``; broadcast it if it is small, else use :func:`salted_join`.
+    """Count the narrow table ``lookup`` and join it as :meth:`CountedLookup.join_to` does.
 
     This is for lookups that are usually tiny although Spark estimates them from a huge input. With
     ``distinct``, copies of a row count once: they are dropped after a broadcast join, which has already
@@ -138,7 +152,7 @@ def broadcast_or_salted_join(
     if counted.is_small:
         joined = counted.join_to(rows, key, how, NO_HOT_KEYS, spread_by)
         return joined.distinct() if distinct else joined
-    return counted.join_to(rows.distinct() if distinct else rows, key, how, find_hot_keys(rows, key), spread_by)
+    return counted.join_to(rows, key, how, find_hot_keys(rows, key), spread_by, thin=distinct)
 
 
 def with_frequency(df: DataFrame, key: str, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:

@@ -85,3 +85,17 @@ def risk_table(counted: CategoryCounts, rules: VocabularyRules = VocabularyRules
     features = {row.feature for row in listed}
     fallbacks = [(feature, UNSEEN, True, 0, counted.profile.prior) for feature in sorted(features)]
     return small_table(counted.counts.sparkSession, listed + fallbacks, RISK_TABLE_SCHEMA)
+
+
+def smoothed_rates(counted: CategoryCounts, prior_weight: float = 5) -> DataFrame:
+    """The count ``f`` and a rate ``r`` of every category, however many there are, and a fallback for each feature.
+
+    Instead of being left out, rare categories are drawn towards the prior, which counts as ``prior_weight`` rows of
+    each. The fallback takes the place of a real category named like it.
+    """
+    prior = counted.profile.prior
+    rate = (F.col("bad_counts") + prior_weight * prior) / (F.col("counts") + prior_weight)
+    listed = counted.counts.where(F.col("category") != UNSEEN).select("feature", "category", "counts", rate)
+    fallbacks = [(feature, UNSEEN, 0, prior) for feature in counted.top_counts]
+    schema = "feature string, category string, f bigint, r double"
+    return small_table(listed.sparkSession, fallbacks, schema).union(listed)

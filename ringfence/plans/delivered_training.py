@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -55,14 +56,17 @@ def run_delivered_training(
     model_folder: str,
     settings: JobSettings = JobSettings(),
     features: Sequence[Feature] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Train on the numeric, category and tag files of ``days`` below ``root``, and save the model as a new version.
 
     Unless ``features`` are declared, they are the files' :func:`model_inputs`. The list is also written beside the
-    versions. Returns the rows of :func:`~ringfence.plans.training.train_and_save`.
+    versions. With ``multiline``, quoted values may hold line breaks. Returns the rows of
+    :func:`~ringfence.plans.training.train_and_save`.
     """
     rates = read_risk_table(spark, risk_folder)
-    opened = run_concurrently(spark, lambda feed: open_delivery(spark, root, feed, days), TRAINING_FEEDS)
+    feeds = (replace(feed, multiline=multiline) for feed in TRAINING_FEEDS)
+    opened = run_concurrently(spark, lambda feed: open_delivery(spark, root, feed, days), feeds)
     deliveries = dict(zip(TRAINING_FEEDS, opened))
     if "tag" not in _columns(deliveries[TAG_FILES], TAG_FILES):
         raise MissingColumnsError(f"no tag file below {root} has the column tag")

@@ -12,11 +12,15 @@ from ringfence.functions.numbers import parse_vector
 from ringfence.operators.actions import event_links
 from ringfence.operators.columns import require_columns
 from ringfence.operators.filters import key_problem
+from ringfence.operators.means import mean_columns
+from ringfence.operators.modes import mode_columns
 from ringfence.operators.validation import count_defects, numeric_defects, tag_defects
 from ringfence.session import run_concurrently
 from ringfence.settings import NUMERIC_LAYOUT, DayRange
-from ringfence.sources.day_tables import replace_days
+from ringfence.sources.bucketed import write_sessions
+from ringfence.sources.day_tables import empty_day, replace_days
 from ringfence.sources.deliveries import Feed, classify_lines, read_dated_feed
+from ringfence.sources.files import exists
 from ringfence.sources.schemas import SCHEMAS
 from ringfence.sources.tables import Tables
 from ringfence.sources.warehouse import JdbcSource, read_sql_source
@@ -24,17 +28,31 @@ from ringfence.sources.warehouse import JdbcSource, read_sql_source
 LINE_KINDS = ("empty", "broken", "long", "short", "complete")
 
 _FEED_CHECKS = {"numeric_feed": numeric_defects, "category_feed": count_defects, "training_tags": tag_defects}
+_CONSOLIDATIONS = {"numeric_feed": mean_columns, "category_feed": mode_columns}
 
 
-def load_delivery(spark: SparkSession, root: str, feed: Feed, day: date, folder: str) -> DataFrame:
-    """Replace ``day`` in the table at ``folder`` by the typed rows of that day's files, and return them."""
+def load_delivery(
+    spark: SparkSession, root: str, feed: Feed, day: date, folder: str, buckets: int | None = None
+) -> DataFrame:
+    """Replace ``day`` in the table at ``folder`` by the typed rows of that day's files, and return them.
+
+    With ``buckets``, a feature feed's session-days are also consolidated and stored by session. If both feeds have the
+    same number of them, every later scoring of the day, by any model, needs no shuffle.
+    """
+    if buckets is not None and feed.table not in _CONSOLIDATIONS:
+        raise ValueError(f"only the feature feeds are stored in buckets, not {feed.table}")
     days = DayRange.single(day)
     rows = read_dated_feed(spark, root, feed, days)
     vector = NUMERIC_LAYOUT.vector
     if vector in rows.columns:
         rows = rows.withColumn(vector, parse_vector(F.col(vector), NUMERIC_LAYOUT.vector_width))
     keyed = rows.select("session_key", *SCHEMAS[feed.table], F.lit(day).alias("session_date"))
-    return replace_days(keyed, folder, "session_date", days)
+    loaded = replace_days(keyed, folder, "session_date", days)
+    if not exists(spark, f"{folder}/session_date={day}"):
+        empty_day(keyed, folder, "session_date", day)
+    if buckets is not None:
+        write_sessions(_CONSOLIDATIONS[feed.table](loaded), folder, day, buckets)
+    return loaded
 
 
 def audit_deliveries(feed_lines: DataFrame, quarantine_folder: str) -> DataFrame:

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from ringfence.model import Model
 from ringfence.operators.assembly import FeatureFeeds
+from ringfence.operators.bloom import BloomFilter
+from ringfence.operators.changes import Changes, checksums
+from ringfence.operators.columns import require_columns
 from ringfence.operators.filters import filter_date_range, with_key_parts
 from ringfence.operators.labels import LabelFeeds, label_events, reported_customers
 from ringfence.operators.means import MEAN_PARTS, consolidate_mean, pooled_means
 from ringfence.operators.scoring import score_sessions
 from ringfence.operators.skew import broadcast_or_salted_join
 from ringfence.scratch import materialize
-from ringfence.settings import DayRange
+from ringfence.settings import NUMERIC_LAYOUT, DayRange
 from ringfence.sources.deliveries import NUMERIC_FILES, Delivery, parse_delivery
 from ringfence.sources.keyed_table import KeyedTable
 
@@ -25,17 +28,27 @@ _SAME_DISTANCE = 1e-12
 
 
 def store_on_time_means(table: KeyedTable, numeric: DataFrame) -> None:
-    """Bring a means table up to date with all keyed on-time rows so far, keeping what late files have added.
+    """Make a means table match all keyed on-time rows as they now are, keeping what late files have added.
 
-    Only the session-days whose number of rows has changed are consolidated again. Counting, unlike a list of
-    merged files, stays right when the feed's files are rewritten or compacted.
+    Only the session-days whose rows differ, in number or in any value, are consolidated again. One whose on-time rows
+    have gone keeps just its late ones, or is removed. Checksums, unlike a list of merged files, stay right when the
+    feed's files are rewritten or compacted.
     """
+    measurements = [*NUMERIC_LAYOUT.scalars, NUMERIC_LAYOUT.vector]
+    require_columns(numeric, measurements, "the numeric feed")
+    on_time = table.read().where(F.col("n_rows") > F.col("late_rows"))
+    current = checksums([numeric.select("session_key", *measurements)], "session_key")
+    changes = Changes.between(on_time, current, "session_key")
     if table.has_revision(0):
-        merged = table.read().select("session_key", (F.col("n_rows") - F.col("late_rows")).alias("count"))
-        changed = numeric.groupBy("session_key").count().join(merged, ["session_key", "count"], "anti")
-        numeric = broadcast_or_salted_join(numeric, changed, "session_key", "semi", numeric.columns)
-    means = _beside_stored(table, numeric)
-    _upsert_if_any(table, _means_rows(means, pooled_means(F.col("added"), F.col("late")), F.col("late")))
+        if not changes:
+            return
+        numeric = BloomFilter.of(changes.changed, "session_key", changes.n_changed).sift(numeric, "session_key")
+
+    means, late = _beside_stored(table, numeric).drop("checksum").join(changes.changed, "session_key"), F.col("late")
+    left = table.lookup(with_key_parts(changes.vanished)).withColumn("checksum", F.lit(None))
+    updated = _means_rows(means, pooled_means(F.col("added"), late), late)
+    only_late = _means_rows(left.where(late.isNotNull()), late, late)
+    table.upsert(updated.union(only_late), removed=left.where(late.isNull()))
 
 
 def merge_numeric_files(table: KeyedTable, delivery: Delivery) -> None:
@@ -53,14 +66,20 @@ def merge_numeric_files(table: KeyedTable, delivery: Delivery) -> None:
     table.upsert(updated, attachments={_MERGED_FILES: headers.select("file_path")})
 
 
-def store_on_time_scores(table: KeyedTable, feeds: FeatureFeeds, model: Model) -> None:
-    """Score the on-time rows of any days, and store each score that is new or differs from the last on-time one."""
-    scored = materialize(score_sessions(feeds, model))
-    stored = table.lookup(scored).select("session_key", "was_flagged", "on_time_distance")
+def store_on_time_scores(table: KeyedTable, feeds: FeatureFeeds, model: Model, days: DayRange | None = None) -> None:
+    """Score the on-time ``feeds`` of ``days``, or of all days, and store each score that is new or has changed.
+
+    A session-day that no longer has on-time rows is removed; if it has late ones, :func:`rescore_touched` adds it anew.
+    """
+    scored = score_sessions(feeds, model)
+    on_time = filter_date_range(table.read(), "session_date", days).where(F.isnotnull("on_time_distance"))
+    stored = on_time.select(*table.keys, "was_flagged", "on_time_distance")
     moved = F.abs(F.col("distance") - F.col("on_time_distance")) > _SAME_DISTANCE
     decided_anew = ~F.col("flagged").eqNullSafe(F.col("was_flagged"))
-    changed = scored.join(stored, "session_key", "left").where(moved | decided_anew)
-    _upsert_if_any(table, changed.withColumns({"was_flagged": F.col("flagged"), "on_time_distance": F.col("distance")}))
+    changes = materialize(scored.join(stored, table.keys, "full").where(moved | decided_anew))
+    if not table.has_revision(0) or not changes.isEmpty():
+        renewed = changes.withColumns({"was_flagged": F.col("flagged"), "on_time_distance": F.col("distance")})
+        table.upsert(renewed.where(F.isnotnull("flagged")), removed=changes.where(F.isnull("flagged")))
 
 
 def rescore_touched(table: KeyedTable, on_time: FeatureFeeds, late: FeatureFeeds, model: Model) -> None:
@@ -120,10 +139,11 @@ def _beside_stored(table: KeyedTable, numeric: DataFrame) -> DataFrame:
     added = with_key_parts(consolidate_mean(numeric, with_counts=True)).select(*table.keys, parts.alias("added"))
     if table.has_revision(0):
         added = materialize(added)
-    stored = table.lookup(added).select("session_key", parts.alias("stored"), "late")
+    stored = table.lookup(added).select("session_key", parts.alias("stored"), "late", "checksum")
     return added.join(stored.hint("merge"), "session_key", "left")
 
 
 def _means_rows(means: DataFrame, whole: Column, late: Column) -> DataFrame:
-    rows = means.select("session_key", "session_date", whole.alias("whole"), late.alias("late"))
-    return rows.select("session_key", "session_date", "whole.*", "late", F.zeroifnull("late.n_rows").alias("late_rows"))
+    kept = "session_key", "session_date", "checksum"
+    rows = means.select(*kept, whole.alias("whole"), late.alias("late"))
+    return rows.select(*kept, "whole.*", "late", F.zeroifnull("late.n_rows").alias("late_rows"))

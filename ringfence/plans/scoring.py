@@ -13,13 +13,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.functions.keys import key_day
 from ringfence.model import Model
 from ringfence.operators.actions import candidates_by_day, event_links, mark_actioned
 from ringfence.operators.assembly import assemble_inputs
-from ringfence.operators.columns import category_array, expand_array, require_columns
-from ringfence.operators.filters import filter_date_range, with_key_parts
-from ringfence.operators.modes import consolidate_mode
-from ringfence.operators.scoring import placement_step, with_decision
+from ringfence.operators.columns import category_array, quoted
+from ringfence.operators.filters import filter_date_range
+from ringfence.operators.modes import mode_columns
+from ringfence.operators.scoring import placement_step, score_sessions, with_decision
+from ringfence.operators.tallies import DailyTally, Reports
 from ringfence.scratch import materialize
 from ringfence.settings import DayRange, yesterday
 from ringfence.sources.csv_outputs import ActionLists
@@ -29,7 +31,7 @@ from ringfence.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_SCORES = {
+SCORES = {
     "session_key": "string",
     "session_date": "date",
     "cluster_id": "int",
@@ -63,46 +65,53 @@ def action_lists(spark: SparkSession, folder: str) -> ActionLists:
 
 def stored_scores(spark: SparkSession, folder: str, days: DayRange) -> DataFrame:
     """The scores of ``days`` that scoring left in ``folder``."""
-    return filter_date_range(spark.read.schema(as_ddl(_SCORES)).parquet(f"{folder}/scores"), "session_date", days)
+    return filter_date_range(spark.read.schema(as_ddl(SCORES)).parquet(f"{folder}/scores"), "session_date", days)
 
 
-def write_audit_snapshot(
-    categories: DataFrame, features: Sequence[str], folder: str, days: DayRange | None = None
-) -> DataFrame:
-    """Store the commonest categories of each session-day in the keyed ``categories``, and read them back."""
-    modes = with_key_parts(consolidate_mode(categories, features)).drop("sessionid")
-    return replace_days(expand_array(modes, "categories", features), folder, "session_date", days)
+def audited_features(tables: Tables) -> list[str]:
+    """The categories that the audit snapshot keeps: all that the feed has, whether or not a model uses them."""
+    return [name for name in tables["category_feed"].columns if name not in FEED_KEYS]
 
 
-def _score_days(tables: Tables, model: Model, folder: str, days: DayRange) -> None:
-    feeds, layout = tables.feature_feeds(days), model.manifest.numeric_layout
-    require_columns(feeds.numeric, [*layout.scalars, layout.vector], "the numeric feed")
-    require_columns(feeds.categories, model.manifest.categories, "the category feed")
+def write_audit_snapshot(modes: DataFrame, folder: str, days: DayRange | None = None) -> DataFrame:
+    """Store each session-day's commonest categories, given as columns, by day, and read them back."""
+    day, features = key_day(F.col("session_key")).alias("session_date"), modes.drop("session_key").columns
+    return replace_days(modes.select("session_key", day, *map(quoted, features)), folder, "session_date", days)
+
+
+def list_candidates(tables: Tables, scored: DataFrame, days: DayRange) -> tuple[DataFrame, Reports]:
+    """The ``run_date`` and ``customerid`` rows to deliver, computed in full, and the counts behind each day's."""
     links, actions = event_links(tables["signup_events"], days), tables.actions(DayRange(days.first))
+    actioned = F.col("actioned")
+    tally = DailyTally("run_date", days, candidates=F.lit(True), already_actioned=actioned, listed=~actioned)
+    candidates = materialize(tally.watch(mark_actioned(candidates_by_day(links, scored), actions)))
+    return candidates.where(~actioned).drop("actioned"), tally.counts()
+
 
-    audited = [name for name in tables["category_feed"].columns if name not in FEED_KEYS]
-    snapshot = write_audit_snapshot(feeds.categories, audited, f"{folder}/audit", days)
-    modes = snapshot.select("session_key", category_array(audited).alias("categories"))
-    placed = assemble_inputs(feeds.numeric, modes, audited, [model.manifest], "left", placement_step(model))
-    decided = with_decision(placed, model.calibration).select(*_SCORES)
-    scored = replace_days(decided, f"{folder}/scores", "session_date", days)
-
-    # The lists are computed in full before any earlier ones are replaced.
-    candidates = materialize(mark_actioned(candidates_by_day(links, scored), actions))
-    reports = _reports(candidates, days)
-    action_lists(tables.spark, folder).deliver(candidates.where(~F.col("actioned")), reports)
+def _score_days(tables: Tables, model: Model, folder: str, days: DayRange) -> None:
+    feeds, audited = tables.feature_feeds(days), audited_features(tables)
+    feeds.require(model.manifest)
+    tables.require("signup_events", "detections", "risk_alerts", "enforcements")
+
+    if feeds.sessions:
+        write_audit_snapshot(feeds.sessions.modes, f"{folder}/audit", days)
+        decided = score_sessions(feeds, model)
+    else:
+        snapshot = write_audit_snapshot(mode_columns(feeds.categories, audited), f"{folder}/audit", days)
+        modes = snapshot.select("session_key", category_array(audited).alias("categories"))
+        placed = assemble_inputs(feeds.numeric, modes, audited, [model.manifest], "left", placement_step(model))
+        decided = with_decision(placed, model.calibration)
+    counted = {"numeric_rows": F.col("n_rows"), "session_days": F.lit(True), "flagged": F.col("flagged")}
+    tally = DailyTally("session_date", days, **counted)
+    scored = replace_days(tally.watch(decided).select(*SCORES), f"{folder}/scores", "session_date", days)
+
+    listed, of_customers = list_candidates(tables, scored, days)
+    reports = {day: of_sessions | of_customers[day] for day, of_sessions in tally.counts().items()}
+    action_lists(tables.spark, folder).deliver(listed, reports)
     for day, report in reports.items():
         log.info("action list of %s by model version %d: %s", day, model.version, report)
 
 
-def _reports(candidates: DataFrame, days: DayRange) -> dict[date, dict[str, int]]:
-    reports = {day: {"candidates": 0, "already_actioned": 0, "listed": 0} for day in days.days()}
-    for day, actioned, customers in candidates.groupBy("run_date", "actioned").count().collect():
-        reports[day]["candidates"] += customers
-        reports[day]["already_actioned" if actioned else "listed"] = customers
-    return reports
-
-
 def _spans(days: Sequence[date], max_length: int) -> Iterator[DayRange]:
     """Cover ascending ``days`` with ranges of consecutive ones."""
     span: list[date] = []

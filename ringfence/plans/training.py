@@ -81,36 +81,44 @@ def train_and_save(
     """Train a model on the training set ``rows``, whose inputs ``manifest`` describes, and save it as a new version.
 
     Scaler, network and centroids see only rows that are not held out; the held-out rows then choose the
-    risky clusters and the distance limit. Returns every tagged row as the reloaded model places it.
+    risky clusters and the distance limit. Returns every tagged row as the reloaded model places it. Run again after
+    a stop, it continues from the last finished epoch.
     """
     rows = materialize(rows)
     training, scaler = _training_side(rows)
-    encoder = train_encoder(training, scaler, encoder_settings)
+    encoder = train_encoder(training, scaler, encoder_settings, f"{model_folder}/_progress")
     centroids, held_out = _cluster(rows, scaler, encoder.layers, cluster_settings)
     purity = materialize(purity_by_cluster(held_out, cluster_settings))
 
     store = ModelStore(rows.sparkSession, model_folder)
-    model = Model(store.next_version(), manifest, scaler, encoder.layers, centroids, calibrate(purity))
+    model = Model(0, manifest, scaler, encoder.layers, centroids, calibrate(purity))
     report = {
         "held_out": [row.asDict() for row in sorted(confusion(purity).collect())],
         "epoch_losses": encoder.losses,
         "settings": {"encoder": asdict(encoder_settings), "clusters": asdict(cluster_settings)},
     }
-    store.save(model, report)
-    log.info("model version %d: %s; held-out rows: %s", model.version, model.calibration, report["held_out"])
+    version = store.add(model, report)
+    log.info("model version %d: %s; held-out rows: %s", version, model.calibration, report["held_out"])
 
-    saved = store.load(model.version)
+    saved = store.load(version)
     return embed_and_place(rows, saved.scaler, saved.layers, saved.centroids)
 
 
-def run_recalibration(tables: Tables, model_folder: str, settings: ClusterSettings = ClusterSettings()) -> Model:
-    """Save the newest model again as a new version, with clusters and limit chosen from the present tags."""
+def run_recalibration(tables: Tables, model_folder: str, settings: ClusterSettings | None = None) -> Model:
+    """Save the newest model again as a new version, with clusters and limit chosen from the present tags.
+
+    Unless ``settings`` are given, those that the model was made with apply.
+    """
     store = ModelStore(tables.spark, model_folder)
     model = store.load()
+    saved = store.settings(model.version)
+    settings = settings or saved.clusters
     purity = materialize(purity_by_cluster(held_out_scores(tables, model), settings))
-    held_out = [row.asDict() for row in sorted(confusion(purity).collect())]
-    store.save(replace(model, version=model.version + 1, calibration=calibrate(purity)), {"held_out": held_out})
-    return store.load()
+    report = {
+        "held_out": [row.asDict() for row in sorted(confusion(purity).collect())],
+        "settings": {"encoder": asdict(saved.encoder), "clusters": asdict(settings)},
+    }
+    return store.load(store.add(replace(model, calibration=calibrate(purity)), report))
 
 
 def search_encoders(
@@ -129,7 +137,7 @@ def search_encoders(
     with labelled_shards(training) as shards:
 
         def trial(candidate: EncoderSettings) -> dict:
-            encoder = train_on_shards(shards, scaler, candidate)
+            encoder = train_on_shards(shards, scaler, candidate, folder and f"{folder}/_progress")
             held_out = materialize(_cluster(rows, scaler, encoder.layers, settings)[1])
             totals = map(F.sum, ("caught", "false_alarms", "positives"))
             caught, false_alarms, positives = cross_validate(held_out, settings=settings).agg(*totals).fillna(0).first()

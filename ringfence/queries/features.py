@@ -10,12 +10,13 @@ from ringfence.operators.assembly import scoring_set
 from ringfence.operators.drift import fallback_use, join_coverage, range_drift
 from ringfence.operators.filters import key_rows, with_key_parts
 from ringfence.operators.means import consolidate_mean
+from ringfence.operators.modes import mode_columns
 from ringfence.operators.scaling import apply_minmax, fit_minmax
 from ringfence.plans.late_data import merge_numeric_files, store_on_time_means
 from ringfence.plans.scoring import write_audit_snapshot
 from ringfence.plans.training import tagged_inputs
 from ringfence.scratch import materialize, scratch_folder
-from ringfence.settings import CATEGORY_FEATURES, DayRange
+from ringfence.settings import DayRange
 from ringfence.sources.deliveries import NUMERIC_FILES, Delivery
 from ringfence.sources.files import write_json
 from ringfence.sources.stores import means_table
@@ -34,7 +35,7 @@ def consolidate_categories(
     """One row per session-day with its commonest categories, stored as the audit snapshot and read back."""
     folder = folder or scratch_folder(spark, "audit")
     rows = key_rows(Tables(spark, sf_dir)["category_feed"], days)
-    return write_audit_snapshot(rows, CATEGORY_FEATURES, folder, days)
+    return write_audit_snapshot(mode_columns(rows), folder, days)
 
 
 def merge_late_features(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ringfence.operators.category_stats import trailing_rates, value_statistics
 from ringfence.operators.columns import expand_array
 from ringfence.operators.drift import rate_auc, rate_changes
-from ringfence.operators.encoding import encode_categories
+from ringfence.operators.encoding import encode_categories, join_rates
 from ringfence.operators.filters import filter_date_range, key_rows
 from ringfence.operators.modes import consolidate_mode
 from ringfence.operators.sampling import SAMPLE_ROWS
-from ringfence.operators.vocabulary import SELECTION_RULES, ranked_vocabulary, risk_table
+from ringfence.operators.vocabulary import SELECTION_RULES, ranked_vocabulary, risk_table, smoothed_rates
 from ringfence.plans.risk_table import count_window, run_risk_table, screen_window, store_daily_counts
 from ringfence.queries.defaults import LABEL_WINDOW
 from ringfence.scratch import scratch_folder
@@ -86,6 +86,13 @@ def risk_encode(
     return expand_array(encoded, "rates", CATEGORY_FEATURES)
 
 
+def encode_all_categories(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
+    """Each session-day's categories as smoothed fraud rates, with a rate for every category that the window has."""
+    tables = Tables(spark, sf_dir)
+    modes = consolidate_mode(key_rows(tables["category_feed"]))
+    return join_rates(modes, CATEGORY_FEATURES, smoothed_rates(count_window(tables, window)))
+
+
 def risk_rate_drift(spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW) -> DataFrame:
     """How a fresh risk table differs from the one in the current model, entry by entry."""
     tables = Tables(spark, sf_dir)

@@ -112,3 +112,15 @@ SELECT feature, count(*) FILTER (tag = 1) AS positives, count(*) FILTER (tag = 0
 FROM (SELECT DISTINCT feature FROM model_rates) LEFT JOIN ranked USING (feature)
 GROUP BY feature
 """
+
+ENCODE_ALL_CATEGORIES = f"""
+WITH {_RISK_TABLE}, {session_modes()},
+smoothed AS (
+    SELECT feature, category, (bad_counts + 5 * (FROM fraud_prior)) / (counts + 5) AS r
+    FROM category_counts WHERE category <> 'unseen'
+),
+fallbacks AS (SELECT DISTINCT feature, (FROM fraud_prior) AS fallback FROM category_counts)
+SELECT session_key, {per_category_column("coalesce(r, fallback)")}
+FROM modes LEFT JOIN smoothed USING (feature, category) LEFT JOIN fallbacks USING (feature)
+GROUP BY session_key
+"""

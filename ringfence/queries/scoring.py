@@ -18,12 +18,15 @@ from ringfence.operators.actions import (
 from ringfence.operators.assembly import FeatureFeeds, scoring_set
 from ringfence.operators.reasons import flag_reasons
 from ringfence.operators.scoring import in_risky_cluster, score_sessions, session_embeddings
+from ringfence.operators.skew import shuffle_partitions
+from ringfence.plans.ingest import load_delivery
 from ringfence.plans.late_data import merge_actions, rescore_touched, store_on_time_scores
 from ringfence.plans.scoring import run_backfill, run_scoring
 from ringfence.queries.defaults import RUN_DAY, SCORED_DAYS
 from ringfence.scratch import materialize, scratch_folder
+from ringfence.session import run_concurrently
 from ringfence.settings import DayRange
-from ringfence.sources.deliveries import SCORING_FEEDS, Delivery, parse_delivery, restore_files
+from ringfence.sources.deliveries import SCORING_FEEDS, Delivery, Feed, parse_delivery, restore_files
 from ringfence.sources.stores import action_ledger, scores_table
 from ringfence.sources.tables import Tables
 
@@ -99,6 +102,22 @@ def score_delivered_files(
     return run_scoring(delivered, model, folder, day).select("customerid")
 
 
+def score_loaded_feeds(
+    spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY, folder: str | None = None
+) -> DataFrame:
+    """Load the day's archived files into tables with buckets by session, and score those without a shuffle."""
+    folder = folder or scratch_folder(spark, "loaded-feeds")
+    tables, files = Tables(spark, sf_dir), f"{folder}/files"
+
+    def load(feed: Feed) -> None:
+        restore_files(tables["feed_lines"], feed, day, files)
+        load_delivery(spark, files, feed, day, f"{folder}/{feed.table}.parquet", buckets=shuffle_partitions(spark))
+
+    run_concurrently(spark, load, SCORING_FEEDS)
+    feeds = Tables(spark, folder).feature_feeds(DayRange.single(day))
+    return score_sessions(feeds, tables.current_model()).select("session_key", "cluster_id", "distance", "flagged")
+
+
 def backfill_action_lists(
     spark: SparkSession, sf_dir: str, *, days: DayRange = SCORED_DAYS, folder: str | None = None
 ) -> DataFrame:
@@ -116,7 +135,7 @@ def rescore_late_rows(spark: SparkSession, sf_dir: str, *, day: date = RUN_DAY,
     feeds = (feed.for_model(model.manifest) for feed in SCORING_FEEDS)
     late = (parse_delivery(Delivery.from_archive(tables["feed_lines"], feed, day), feed) for feed in feeds)
     scores = scores_table(spark, folder)
-    store_on_time_scores(scores, on_time, model)
+    store_on_time_scores(scores, on_time, model, DayRange.single(day))
     rescore_touched(scores, on_time, FeatureFeeds(*late), model)
     return scores.read().where(F.col("session_date") == day).drop("session_date", "on_time_distance")
 

@@ -45,6 +45,11 @@ WITH {SPLIT_LINES}, numeric_feed AS ({late_numeric_rows("2023-04-09")}), categor
 FROM ({SCORE_DAY})
 """
 
+SCORE_LOADED_FEEDS = f"""
+WITH {SPLIT_LINES}, numeric_feed AS ({late_numeric_rows("2023-04-09")}), category_feed AS ({LATE_CATEGORY_ROWS})
+FROM (WITH RECURSIVE {SCORED} SELECT session_key, cluster_id, distance, flagged FROM scores)
+"""
+
 BACKFILL_ACTION_LISTS = f"""
 WITH RECURSIVE {CANDIDATES}
 SELECT run_date, customerid FROM candidates

@@ -33,7 +33,8 @@ from ringfence.plans.delivered_training import (
 from ringfence.plans.retraining import run_retraining
 from ringfence.plans.risk_table import count_window, screen_window
 from ringfence.plans.training import TRIAL_SCHEMA, NothingTaggedError, run_training, search_encoders, tagged_inputs
-from ringfence.queries.defaults import LABEL_WINDOW, RUN_DAY
+from ringfence.plans.training_export import run_export
+from ringfence.queries.defaults import LABEL_WINDOW, RUN_DAY, SCORED_DAYS
 from ringfence.scratch import materialize, scratch_folder
 from ringfence.settings import ClusterSettings, DayRange, JobSettings
 from ringfence.sources.choices import write_feature_list, write_settings
@@ -92,6 +93,13 @@ def train_delivered_files(
         return small_table(spark, [], _PLACED_ROWS)
 
 
+def export_training_files(
+    spark: SparkSession, sf_dir: str, *, window: DayRange = SCORED_DAYS, folder: str | None = None
+) -> DataFrame:
+    """Tag the window's session-days, keep one good one in six, deliver their rows as training files and count them."""
+    return run_export(Tables(spark, sf_dir), window, folder or scratch_folder(spark, "training-files"))
+
+
 def derive_feature_list(
     spark: SparkSession, sf_dir: str, *, window: DayRange = LABEL_WINDOW, folder: str | None = None
 ) -> DataFrame:
@@ -125,7 +133,7 @@ def fit_encoder(spark: SparkSession, sf_dir: str, *, folder: str | None = None)
     scaler = fit_minmax(training)
     if scaler is None:
         return small_table(spark, [], _ENCODED_ROWS)
-    encoder = train_encoder(training, scaler)
+    encoder = train_encoder(training, scaler, progress_folder=f"{folder}/_progress")
     layers = [{"weights": layer.weights.tolist(), "bias": layer.bias.tolist()} for layer in encoder.layers]
     write_json(spark, f"{folder}/encoder.json", {"layers": layers, "epoch_losses": encoder.losses})
     summary = {"epochs_run": len(encoder.losses), "first_loss": encoder.losses[0], "best_loss": encoder.best_loss}

@@ -1,6 +1,6 @@
 """DuckDB definitions of those queries in :mod:`ringfence.queries.training` that have one right answer."""
 
-from ringfence.queries.shared_sql import CATEGORY_COUNTS, SCORED, TAGGED, as_number, split_lines
+from ringfence.queries.shared_sql import CATEGORY_COUNTS, SCORED, TAGGED, as_number, keyed, split_lines
 
 _BATCH_PAIRS = f"""{SCORED}, {TAGGED},
 batched AS (
@@ -115,3 +115,24 @@ SELECT kind, feature, feature_index, n_files, first_day,
     (SELECT count(*) FROM kept WHERE kept.folder.prefix = features.prefix) AS n_rows, filled_rows
 FROM features LEFT JOIN inputs USING (kind, feature)
 """
+
+_EXPORTED_DAYS = "BETWEEN DATE '2023-04-01' AND DATE '2023-04-10'"
+
+EXPORT_TRAINING_FILES = f"""
+WITH risky_customers AS (
+    SELECT customer_id::VARCHAR FROM customer_reports WHERE report_date >= DATE '2023-04-01'
+    UNION SELECT customer_id::VARCHAR FROM customer_status WHERE status = 'Fraud'
+),
+risky_sessions AS (SELECT sessionid FROM session_reports WHERE feed IN ('a', 'b') AND report_ts::DATE {_EXPORTED_DAYS}),
+tags AS (
+    SELECT sessionid || '-' || strftime(event_ts, '%Y-%m-%d') AS session_key, event_ts::DATE AS session_date,
+        max(coalesce(customerid IN (FROM risky_customers) OR sessionid IN (FROM risky_sessions), false))::INT AS tag
+    FROM signup_events
+    WHERE event_ts::DATE {_EXPORTED_DAYS} AND challengetype = 'Pass' AND customerid <> 'NULL' AND sessionid <> ''
+    GROUP BY ALL
+)
+FROM tags
+JOIN (SELECT session_key, count(*) AS numeric_rows FROM ({keyed("numeric_feed")}) GROUP BY ALL) USING (session_key)
+JOIN (SELECT session_key, count(*) AS category_rows FROM ({keyed("category_feed")}) GROUP BY ALL) USING (session_key)
+WHERE tag = 1 OR ('0x' || left(md5('keep:' || session_key), 8))::BIGINT % 6 = 0
+"""

@@ -20,9 +20,9 @@ def write_settings(spark: SparkSession, folder: str, section: str, values: Mappi
     write_json(spark, f"{folder}/{section}_settings.json", {section: values})
 
 
-def read_settings(spark: SparkSession, *paths: str) -> JobSettings:
-    """The default settings, changed by each of the files in turn."""
-    return reduce(JobSettings.changed, (read_json(spark, path) for path in paths), JobSettings())
+def read_settings(spark: SparkSession, *paths: str, base: JobSettings = JobSettings()) -> JobSettings:
+    """The ``base`` settings, changed by each of the files in turn."""
+    return reduce(JobSettings.changed, (read_json(spark, path) for path in paths), base)
 
 
 def write_feature_list(spark: SparkSession, folder: str, features: Sequence[Feature]) -> None:

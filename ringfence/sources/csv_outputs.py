@@ -1,4 +1,4 @@
-"""Outputs that people and other systems read as CSV: value statistics and daily action lists."""
+"""Outputs that people and other systems read as CSV: value statistics, training files and daily action lists."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.functions.constants import small_table
 from ringfence.operators.category_stats import STATISTICS_SCHEMA
 from ringfence.sources.files import IncompleteOutputError, is_complete, mark_complete, write_json
 
@@ -22,6 +23,12 @@ _DIALECT = {
 }
 
 
+def deliver_csv(rows: DataFrame, folder: str) -> None:
+    """Replace ``folder`` by CSV files of ``rows``, each with a header, and mark it complete."""
+    rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    mark_complete(rows.sparkSession, folder)
+
+
 def write_value_stats(statistics: DataFrame, folder: str) -> None:
     """Write the statistics to ``<folder>/value_stats``, one subfolder per feature, in place of earlier ones."""
     writer = statistics.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT)
@@ -67,6 +74,8 @@ class ActionLists:
         missing = [str(day) for day in days if not self.is_complete(day)]
         if missing:
             raise IncompleteOutputError(f"no complete action list in {self.folder} for {', '.join(missing)}")
+        if not days:
+            return small_table(self.spark, [], "run_date date, customerid string")
         reader = self.spark.read.schema("customerid string, run_date date")
         reader = reader.options(multiLine=True, basePath=self.folder, **_DIALECT)
         lists = reader.csv([self._day_folder(day) for day in days])

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ringfence.operators.changes import differing_days
+from ringfence.operators.columns import quoted
 from ringfence.operators.filters import filter_date_range
-from ringfence.scratch import materialize
+from ringfence.scratch import measured
 from ringfence.settings import DayRange
-from ringfence.sources.files import child_names
+from ringfence.sources.files import child_names, exists
 
 
 def replace_days(rows: DataFrame, folder: str, day_column: str, days: DayRange | None = None) -> DataFrame:
@@ -16,15 +22,35 @@ def replace_days(rows: DataFrame, folder: str, day_column: str, days: DayRange |
     A stored day of the range for which there are no longer any rows is emptied. Without ``days``, the days
     that occur in ``rows`` are replaced and the whole table is read back.
     """
-    spark = rows.sparkSession
-    stored = set(child_names(spark, folder))
-    stale = {day for day in (days.days() if days else []) if f"{day_column}={day}" in stored}
+    _replace(rows, folder, day_column, days.days() if days else [])
+    return _read_like(rows, folder, day_column, days)
+
+
+def replace_differing_days(rows: DataFrame, folder: str, day_column: str, days: DayRange) -> None:
+    """Like :func:`replace_days`, but a day that already has the right rows is not written."""
+    if not exists(rows.sparkSession, folder):
+        _replace(rows, folder, day_column, [])
+    elif due := differing_days(_read_like(rows, folder, day_column, days), rows, day_column):
+        _replace(rows.where(F.col(day_column).isin(list(due))), folder, day_column, due)
+
+
+def _replace(rows: DataFrame, folder: str, day_column: str, days: Iterable[date]) -> None:
+    stored = set(child_names(rows.sparkSession, folder))
+    stale = {day for day in days if f"{day_column}={day}" in stored}
     if stale:
-        rows = materialize(rows)
-        stale -= {row[0] for row in rows.select(day_column).distinct().collect()}
+        rows, (present,) = measured(rows, F.collect_set(day_column))
+        stale -= set(present)
 
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_column).parquet(folder)
     for day in stale:
-        rows.drop(day_column).limit(0).write.mode("overwrite").parquet(f"{folder}/{day_column}={day}")
-    table = spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        empty_day(rows, folder, day_column, day)
+
+
+def empty_day(rows: DataFrame, folder: str, day_column: str, day: date) -> None:
+    """Store ``day`` as a file that has the columns of ``rows`` and no row."""
+    rows.drop(day_column).limit(0).write.mode("overwrite").parquet(f"{folder}/{day_column}={day}")
+
+
+def _read_like(rows: DataFrame, folder: str, day_column: str, days: DayRange | None) -> DataFrame:
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
     return filter_date_range(table, day_column, days)

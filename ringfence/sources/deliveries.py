@@ -25,6 +25,7 @@ from ringfence.operators.filters import key_rows
 from ringfence.operators.skew import broadcast_or_salted_join, spread_width
 from ringfence.session import run_concurrently
 from ringfence.settings import DayRange
+from ringfence.sources.csv_records import join_records
 from ringfence.sources.files import child_names
 from ringfence.sources.schemas import FEED_KEYS, SCHEMAS
 
@@ -36,11 +37,15 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 @dataclass(frozen=True)
 class Feed:
-    """A daily delivery: how its folders are named, and the table whose columns its files have, besides ``added``."""
+    """A daily delivery: how its folders are named, and the table whose columns its files have, besides ``added``.
+
+    A record is one line, unless the feed is ``multiline``: then a line break inside quotes is part of the value.
+    """
 
     prefix: str
     table: str
     added: tuple[tuple[str, str], ...] = ()
+    multiline: bool = False
 
     @property
     def schema(self) -> dict[str, str]:
@@ -102,11 +107,14 @@ class Delivery:
         if absent := sorted(set(folders) - set(delivered)):
             log.warning("nothing was delivered to %s", ", ".join(absent))
         relative = F.regexp_extract("_metadata.file_path", rf"^.*/({re.escape(feed.prefix)}{ISO_DAY}\.csv/.*)", 1)
-        lines = spark.read.text(delivered, recursiveFileLookup=True).select(
+        lines = spark.read.text(delivered, lineSep="\n" if feed.multiline else None, recursiveFileLookup=True).select(
             relative.alias("file_path"),
             F.col("value").alias("line_text"),
             F.col("_metadata.file_block_start").alias("block_start"),
         )
+        if feed.multiline:
+            records = join_records(lines)
+            return cls(records.where(F.col("place") == 0), records.where(F.col("place") != 0))
         # The id rises in reading order, so within a file's first block the header has the lowest.
         first_blocks = lines.where(F.col("block_start") == 0).withColumn("order", F.monotonically_increasing_id())
         headers = first_blocks.groupBy("file_path").agg(F.min_by("line_text", "order").alias("line_text"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -50,21 +52,54 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Store a model-sized value as one JSON document."""
-    write_bytes(spark, path, json.dumps(value, ensure_ascii=False, indent=1, default=str).encode())
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create the file at ``path`` so that it is never seen half written. One that is there already may stay."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    file_system, location = locate(spark, path)
+    if not file_system.rename(locate(spark, draft)[1], location) and not file_system.exists(location):
+        raise OSError(f"could not create {path}")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Load a document stored by :func:`write_json`."""
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless there is one. Of several processes that try at once, exactly one succeeds.
+
+    That holds on mounted folders, on HDFS, and on object stores whose connector creates files conditionally.
+    """
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.getUri().getScheme() == "file":
+        # For local files, Hadoop looks first and creates afterwards.
+        return spark._jvm.java.io.File(location.toUri().getPath()).createNewFile()
+    try:
+        file_system.create(location, False).close()
+    except Py4JJavaError:
+        if not file_system.exists(location):
+            raise
+        return False
+    return True
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a model-sized value as one JSON document."""
+    write_bytes(spark, path, json.dumps(value, ensure_ascii=False, indent=1, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Load a document stored by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     write_bytes(spark, f"{folder}/{COMPLETE_MARKER}", b"")

@@ -4,7 +4,7 @@ Rewriting a table for every batch of changes would cost as much as the table. In
 only its changed rows, to the next numbered folder, and reading takes the newest row of each key::
 
     <folder>/revision=0/    the first rows
-    <folder>/revision=1/    rows that were added or changed later
+    <folder>/revision=1/    rows that were added or changed later, and a mark for each key that was removed
     <folder>/folded=0-15/   the newest rows of sixteen revisions, read in their place
 
 Sixteen folds are folded again in turn, so a stream that runs for months still reads few folders. A folder
@@ -28,6 +28,7 @@ from ringfence.operators.skew import MAX_BROADCAST_ROWS
 from ringfence.sources.files import IncompleteOutputError, exists, is_complete, mark_complete
 
 FOLD_SIZE = 16
+_REMOVED = "_removed"
 
 
 class KeyedTable:
@@ -39,7 +40,8 @@ class KeyedTable:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self._stored = StructType.fromDDL(f"{schema}, {_REMOVED} boolean")
+        self.columns = self._stored.names[:-1]
         self._partitions = [day_column] if day_column else []
         self.keys = [*self._partitions, *keys]
 
@@ -55,34 +57,41 @@ class KeyedTable:
         return bisect_left(range(bound), True, bound // 2, bound - 1, key=lambda at: not self.has_revision(at))
 
     def upsert(
-        self, rows: DataFrame, revision: int | None = None, attachments: Mapping[str, DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        revision: int | None = None,
+        attachments: Mapping[str, DataFrame] | None = None,
+        removed: DataFrame | None = None,
     ) -> None:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys.
 
         Columns bind by name, and one that ``rows`` lacks is null. A stream passes its batch number as
         ``revision``, so that a replayed batch changes nothing. ``attachments`` are side tables that become
-        visible together with the rows.
+        visible together with the rows, and at that same moment the other keys in ``removed`` disappear.
         """
         due = self.next_revision()
         if revision is not None and revision < due:
             return
         if revision is not None and revision > due:
             raise ValueError(f"{self.folder} lacks revision {due}, so it cannot take revision {revision}")
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*self.keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         end = due + 1
         self._write(rows, self._folder_of(due, end), attachments or {})
         if (start := _fold_start(end)) < due:
-            self._write(self._newest_rows(start, end), self._folder_of(start, end), {})
+            # A mark is needed only as long as there is an older part in which to hide a row.
+            self._write(self._newest_rows(start, end) if start else self.read(), self._folder_of(start, end), {})
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the files."""
         end = self.next_revision()
-        return self._newest_rows(0, end) if end else small_table(self.spark, [], self.schema)
+        return _present(self._newest_rows(0, end)) if end else small_table(self.spark, [], self.schema)
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that the complete ``revision`` added or changed."""
         if not self.has_revision(revision):
             raise IncompleteOutputError(f"no complete revision {revision} in {self.folder}")
-        return self._scan(revision, revision + 1)
+        return _present(self._scan(revision, revision + 1))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the key columns it has. Only its days are read."""
@@ -106,10 +115,10 @@ class KeyedTable:
         return f"{self.folder}/revision={start}" if end - start == 1 else f"{self.folder}/folded={start}-{end - 1}"
 
     def _scan(self, start: int, end: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder_of(start, end)).select(*self.columns)
+        return self.spark.read.schema(self._stored).parquet(self._folder_of(start, end)).select(*self._stored.names)
 
     def _newest_rows(self, start: int, end: int) -> DataFrame:
-        """Each key's newest row among the revisions from ``start`` up to ``end``."""
+        """Each key's newest row or mark among the revisions from ``start`` up to ``end``."""
         parts = []
         while end > start:
             first = _fold_start(end)
@@ -120,21 +129,25 @@ class KeyedTable:
 
         *later, oldest = parts
         if not later:
-            return oldest.select(*self.columns)
+            return oldest.drop("_revision")
         # The oldest part is by far the largest, so it is only filtered, never ranked.
         changes = reduce(DataFrame.union, later)
         unchanged = oldest.join(changes.select(*self.keys), self.keys, "anti")
         changed = top_per_group(changes, self.keys, [F.desc("_revision")], 1, "_rank") if later[1:] else changes
-        return unchanged.select(*self.columns).union(changed.select(*self.columns))
+        return unchanged.select(*self._stored.names).union(changed.select(*self._stored.names))
 
     def _write(self, rows: DataFrame, folder: str, attachments: Mapping[str, DataFrame]) -> None:
-        writer = rows.to(StructType.fromDDL(self.schema)).write.option("partitionOverwriteMode", "static")
+        writer = rows.to(self._stored).write.option("partitionOverwriteMode", "static")
         writer.mode("overwrite").partitionBy(*self._partitions).parquet(folder)
         for name, attachment in attachments.items():
             attachment.write.parquet(f"{folder}/_attached/{name}")
         mark_complete(self.spark, folder)
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_REMOVED)).drop(_REMOVED)
+
+
 def _fold_start(end: int) -> int:
     """Where the widest run of revisions starts that is due to be folded once there are ``end`` of them."""
     span = 1

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+from dataclasses import replace
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -10,12 +14,16 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.constants import small_table
 from ringfence.model import Calibration, Layer, Manifest, Model, Scaler, flatten_rates, nest_rates
+from ringfence.settings import JobSettings
 from ringfence.sources.files import (
     IncompleteOutputError,
     child_names,
+    claim,
     is_complete,
     mark_complete,
+    read_bytes,
     read_json,
+    write_bytes,
     write_json,
 )
 from ringfence.sources.schemas import SCHEMAS, as_ddl
@@ -36,8 +44,17 @@ def newest_model(table: DataFrame) -> Model:
     return _from_row(row)
 
 
+def model_digest(model: Model) -> str:
+    """A hash of everything that the model consists of, its version included."""
+    return hashlib.sha256(json.dumps(_to_row(model), default=float).encode()).hexdigest()
+
+
 class ModelStore:
-    """A folder of model versions. A version is visible only once it is complete, and never changes after."""
+    """A folder of model versions. A version is visible only once it is complete, and never changes after.
+
+    A writer first claims its number with a file in ``_claims/``, so any number of jobs may save at once. A claim is
+    never given up, since nobody can tell a dead writer from a slow one; the numbers may therefore have gaps.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -45,22 +62,27 @@ class ModelStore:
 
     def versions(self) -> list[int]:
         """The complete versions, ascending."""
-        names = (name.partition("=") for name in child_names(self.spark, self.folder))
-        numbers = sorted(int(number) for prefix, _, number in names if prefix == "version")
+        numbers = self._numbers(self.folder)
         return [number for number in numbers if is_complete(self.spark, self._version_folder(number))]
 
     def next_version(self) -> int:
-        """The number for a new version. A half-written one does not count and will be written over."""
-        return max(self.versions(), default=0) + 1
+        """The first number above all that are complete or claimed."""
+        return max([*self.versions(), *self._numbers(f"{self.folder}/_claims")], default=0) + 1
+
+    def add(self, model: Model, report: dict[str, Any] | None = None) -> int:
+        """Store ``model`` under the next number that no other job takes first, and return that."""
+        version = next(number for number in count(self.next_version()) if claim(self.spark, self._claim_file(number)))
+        self._write(replace(model, version=version), report)
+        return version
 
     def save(self, model: Model, report: dict[str, Any] | None = None) -> None:
-        """Store ``model`` under its version, with a ``report`` on how it was made."""
-        folder = self._version_folder(model.version)
-        if is_complete(self.spark, folder):
-            raise FileExistsError(f"model version {model.version} already exists in {self.folder}")
-        small_table(self.spark, [_to_row(model)], MODEL_SCHEMA).write.mode("overwrite").parquet(folder)
-        write_json(self.spark, f"{folder}/_report.json", report or {})
-        mark_complete(self.spark, folder)
+        """Store ``model`` under its own version. Only the same model may finish a save of it that was stopped."""
+        claim_file, digest = self._claim_file(model.version), model_digest(model).encode()
+        if claim(self.spark, claim_file):
+            write_bytes(self.spark, claim_file, digest)
+        if is_complete(self.spark, self._version_folder(model.version)) or read_bytes(self.spark, claim_file) != digest:
+            raise FileExistsError(f"model version {model.version} is already taken in {self.folder}")
+        self._write(model, report)
 
     def load(self, version: int | None = None) -> Model:
         """The given version, or the newest complete one."""
@@ -76,6 +98,23 @@ class ModelStore:
         """The report that was saved with ``version``."""
         return read_json(self.spark, f"{self._version_folder(version)}/_report.json")
 
+    def settings(self, version: int) -> JobSettings:
+        """The settings that ``version`` was made with; the defaults where its report does not say."""
+        return JobSettings().changed(self.report(version).get("settings", {}))
+
+    def _write(self, model: Model, report: dict[str, Any] | None) -> None:
+        folder = self._version_folder(model.version)
+        small_table(self.spark, [_to_row(model)], MODEL_SCHEMA).write.mode("overwrite").parquet(folder)
+        write_json(self.spark, f"{folder}/_report.json", report or {})
+        mark_complete(self.spark, folder)
+
+    def _numbers(self, folder: str) -> list[int]:
+        names = (name.partition("=") for name in child_names(self.spark, folder))
+        return sorted(int(number) for prefix, _, number in names if prefix == "version")
+
+    def _claim_file(self, version: int) -> str:
+        return f"{self.folder}/_claims/version={version}"
+
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/version={version}"
 

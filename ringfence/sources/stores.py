@@ -17,9 +17,20 @@ def _per_session_day(spark: SparkSession, folder: str, columns: str) -> KeyedTab
 
 
 def means_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Each session-day's numeric means. Merges also keep the counts behind them, and the share of ``late`` rows."""
+    """Each session-day's numeric means and the counts behind them.
+
+    Merges also keep the share of ``late`` rows and a ``checksum`` of the others. A stream keeps the ``term`` of its
+    state, and the share of the rows whose state has ``expired``.
+    """
     parts = "n_rows bigint, features array<double>, value_counts array<bigint>"
-    return _per_session_day(spark, folder, f"{parts}, late_rows bigint, late struct<{parts}>")
+    merged = f"late_rows bigint, late struct<{parts}>, checksum bigint"
+    return _per_session_day(spark, folder, f"{parts}, {merged}, term bigint, expired struct<{parts}>")
+
+
+def sessions_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Each session-day's means, commonest categories and score, with a checksum of all that went into them."""
+    features = "checksum bigint, n_rows bigint, features array<double>, categories array<string>"
+    return _per_session_day(spark, folder, f"{features}, cluster_id int, distance double, flagged boolean")
 
 
 def modes_table(spark: SparkSession, folder: str, features: Sequence[str] = CATEGORY_FEATURES) -> KeyedTable:

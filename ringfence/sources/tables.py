@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.model import Model
 from ringfence.operators.actions import union_action_feeds
-from ringfence.operators.assembly import FeatureFeeds
+from ringfence.operators.assembly import FeatureFeeds, StoredSessions
 from ringfence.operators.columns import normalize_columns, quoted, require_columns
 from ringfence.operators.labels import LabelFeeds
 from ringfence.scratch import materialize
 from ringfence.session import run_concurrently
 from ringfence.settings import NUMERIC_LAYOUT, DayRange
+from ringfence.sources.bucketed import read_sessions
 from ringfence.sources.deliveries import Feed, read_dated_feed
 from ringfence.sources.files import is_folder
 from ringfence.sources.model_store import newest_model
@@ -33,6 +35,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, given: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self._given = set(given or ())
         self._opened: dict[str, DataFrame] = {}
         for name, table in (given or {}).items():
             types = _checked_types(name, table).items()
@@ -43,6 +46,10 @@ class Tables:
         """The table ``name``."""
         return self._with_stored_day(name).drop("session_date")
 
+    def require(self, *names: str) -> None:
+        """Fail before any work is done unless these tables can be opened."""
+        self._several(*names)
+
     def with_deliveries(self, root: str, feeds: Iterable[Feed], days: DayRange) -> Tables:
         """These tables with ``feeds`` taken straight from the CSV files below ``root``, parsed once."""
 
@@ -61,9 +68,11 @@ class Tables:
         return _as_delivered(reader.option("maxFilesPerTrigger", files_per_batch).parquet(watched)).drop("session_date")
 
     def feature_feeds(self, days: DayRange | None = None) -> FeatureFeeds:
-        """The keyed numeric and category rows of ``days``, or of every day."""
-        feeds = run_concurrently(self.spark, self._with_stored_day, ["numeric_feed", "category_feed"])
-        return FeatureFeeds.from_raw(*feeds, days)
+        """The keyed numeric and category rows of ``days``, or of every day, with their session-days if loaded so."""
+        names = "numeric_feed", "category_feed"
+        feeds = FeatureFeeds.from_raw(*run_concurrently(self.spark, self._with_stored_day, names), days)
+        means, modes = (self._stored_sessions(name, days) for name in names)
+        return feeds if means is None or modes is None else replace(feeds, sessions=StoredSessions(means, modes))
 
     def label_feeds(self) -> LabelFeeds:
         """The tables that report fraud."""
@@ -80,6 +89,10 @@ class Tables:
     def _several(self, *names: str) -> list[DataFrame]:
         return run_concurrently(self.spark, self.__getitem__, names)
 
+    def _stored_sessions(self, name: str, days: DayRange | None) -> DataFrame | None:
+        is_loaded = name not in self._given and "session_date" in self._opened[name].columns
+        return read_sessions(self.spark, self._path(name), days) if is_loaded else None
+
     def _with_stored_day(self, name: str) -> DataFrame:
         """The table, with the column ``session_date`` if it is stored by that, so that filters can skip days."""
         if name not in self._opened:

@@ -7,29 +7,57 @@ task adds up its rows before the shuffle, and categories are counted per value,
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringfence.model import Model
-from ringfence.operators.assembly import category_inputs, on_inputs
+from ringfence.operators.assembly import inputs_of_sessions
 from ringfence.operators.category_stats import commonest
 from ringfence.operators.columns import expand_array
 from ringfence.operators.filters import key_rows, with_key_parts
-from ringfence.operators.means import running_means
+from ringfence.operators.means import MEAN_PARTS, partial_totals, pooled_means, running_means
 from ringfence.operators.modes import category_rows, count_session_values
 from ringfence.operators.scoring import placement_step, with_decision
-from ringfence.operators.vectors import apply_step
-from ringfence.settings import CATEGORY_FEATURES
+from ringfence.settings import CATEGORY_FEATURES, NUMERIC_LAYOUT
+from ringfence.sources.keyed_table import KeyedTable
 from ringfence.sources.stores import means_table, modes_table, scores_table
+from ringfence.streaming.expiry import STATE_RETENTION, Expiry
 from ringfence.streaming.sinks import upsert_batches
 
 
-def start_means(numeric: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the means table at ``folder`` up to date."""
-    means = with_key_parts(running_means(key_rows(numeric)))
-    return upsert_batches(means, means_table(numeric.sparkSession, folder), interval)
+def start_means(
+    numeric: DataFrame, folder: str, interval: str | None = None, retention: timedelta = STATE_RETENTION
+) -> StreamingQuery:
+    """Keep the means table at ``folder`` up to date.
+
+    A session-day leaves the state ``retention`` after its day. Only a batch with rows that come later still reads the
+    table, and then only their days.
+    """
+    spark = numeric.sparkSession
+    table, expiry = means_table(spark, folder), Expiry.of_stream(spark, folder, retention)
+    partials = expiry.with_timers(partial_totals(key_rows(numeric), NUMERIC_LAYOUT, packed=False))
+    means = with_key_parts(running_means(partials).drop("expires"))
+    return upsert_batches(means, table, interval, partial(restore_expired, table), only_if=expiry.has_begun)
+
+
+def restore_expired(table: KeyedTable, changed: DataFrame) -> DataFrame:
+    """Pool the ``changed`` means of later terms with what their session-days had when their state ``expired``.
+
+    That is the stored row if it is of an earlier term. It is kept beside the result, for the term's further batches.
+    """
+    late, parts = changed.where(F.col("term") > 0), F.struct(*MEAN_PARTS)
+    if late.isEmpty():
+        return changed
+    stored = table.lookup(late).select("session_key", F.struct("term", "expired", parts.alias("whole")).alias("stored"))
+    expired = F.when(F.col("stored.term") == F.col("term"), F.col("stored.expired")).otherwise(F.col("stored.whole"))
+    beside = late.join(stored.hint("merge"), "session_key", "left").withColumn("expired", expired)
+    pooled = beside.withColumn("whole", pooled_means(parts, F.col("expired")))
+    restored = pooled.select(*table.keys, "term", "expired", "whole.*")
+    return changed.where(F.col("term") == 0).unionByName(restored, allowMissingColumns=True)
 
 
 def start_modes(
@@ -50,15 +78,14 @@ def start_scoring(
     """
     layout, features = model.manifest.numeric_layout, model.manifest.categories
     by_age = F.struct("n_rows", "features").alias("means")
-    means = running_means(key_rows(numeric), layout).select("session_key", by_age)
+    means = running_means(partial_totals(key_rows(numeric), layout, packed=False), layout).select("session_key", by_age)
     changes = means.unionByName(_running_counts(categories, features), allowMissingColumns=True)
     sessions = changes.groupBy("session_key").agg(F.max("means")["features"].alias("features"), _winners(features))
-    placement = on_inputs(placement_step(model), [model.manifest], layout, features)
 
     def score(changed: DataFrame) -> DataFrame:
-        rates = category_inputs(model.manifest, features).alias("rates")
-        inputs = changed.where(F.isnotnull("features")).select("session_key", "features", rates)
-        return with_decision(apply_step(inputs, ["features", "rates"], placement), model.calibration)
+        measured = changed.where(F.isnotnull("features"))
+        placed = inputs_of_sessions(measured, layout, features, model.manifest, placement_step(model))
+        return with_decision(placed, model.calibration)
 
     return upsert_batches(sessions, scores_table(numeric.sparkSession, folder), interval, score)
 

@@ -12,15 +12,17 @@ from ringfence.scratch import materialize
 from ringfence.sources.keyed_table import KeyedTable
 
 _STREAM_DEFAULTS = {
-    # State never expires, so it is kept on disk rather than on the heap.
+    # State holds days of keys, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # A batch then commits only the keys that it changed; whole snapshots are uploaded in the background.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark guards against chained state because a watermark could drop rows in between, and because a later step
-    # sees every revision of an earlier one's rows. There is no watermark here, and later steps keep only the greatest.
+    # sees every revision of an earlier one's rows. Chains here have no watermark and keep only the greatest.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # Expired state can wait for the next rows; a batch of its own would only add an empty revision.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _STARTING = threading.Lock()
 
@@ -48,18 +50,20 @@ def upsert_batches(
     table: KeyedTable,
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    only_if: Callable[[], bool] = lambda: True,
 ) -> StreamingQuery:
     """Upsert each batch of the stateful stream ``changes`` into ``table``, as the revision of the batch's number.
 
-    The stream must be the table's only writer, and does not read it. State is committed by running a batch, so each
-    one, even a replayed one, is run exactly once, however often ``finish`` reads it on the way to the table.
+    The stream must be the table's only writer. State is committed by running a batch, so each one, even a replayed
+    one, is run exactly once, however often ``finish`` reads it on the way to the table. That step is taken ``only_if``
+    the given test holds at the time.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         if table.has_revision(number):
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(finish(materialize(batch)) if finish else batch, number)
+            table.upsert(finish(materialize(batch)) if finish and only_if() else batch, number)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch)
     return start(changes.sparkSession, writer, table.folder, interval)

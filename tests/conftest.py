@@ -95,7 +95,7 @@ def folder(folders: dict[str, str], tables: str) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting for one test."""
-    earlier: dict[str, str] = {}
+    earlier: dict[str, str | None] = {}
 
     def change(name: str, value: str) -> None:
         earlier.setdefault(name, spark.conf.get(name))
@@ -103,7 +103,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -130,3 +130,17 @@ def final_plan(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         df.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df`` and return how many rows all its shuffles wrote."""
+
+    def below(node: Any) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())

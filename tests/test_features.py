@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringfence.model import Manifest, Rate
-from ringfence.operators import assembly, skew
+from ringfence.operators import bloom, skew
 from ringfence.operators.assembly import FeatureFeeds, scoring_set, training_set
 from ringfence.operators.columns import MissingColumnsError
 from ringfence.operators.means import MEAN_PARTS, consolidate_mean, pooled_means
@@ -117,7 +117,7 @@ def test_a_flood_of_one_tag_row_is_kept_whole_and_spread(spark, feeds, as_if_lar
 
 
 def test_the_training_set_is_the_same_when_tags_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch, as_if_large):
-    monkeypatch.setattr(assembly, "MAX_BROADCAST_KEY_HASHES", 0)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 0)
     assert_same_rows(assemble_training_set(spark, awkward_dir).toArrow(), run_sql(awkward_dir, ASSEMBLE_TRAINING_SET))
 
 

@@ -60,7 +60,8 @@ def test_scoring_delivers_a_sorted_list_with_report_and_snapshot(spark, awkward_
 
     (funnel,) = run_sql(awkward_dir, DEFINITIONS["scoring_funnel"]).to_pylist()
     report = json.loads((folder / "_report.json").read_text())
-    assert (report["already_actioned"], report["listed"]) == (funnel["suppressed"], funnel["listed"])
+    counts = {name: funnel[name] for name in ("numeric_rows", "session_days", "flagged", "candidates", "listed")}
+    assert report == counts | {"already_actioned": funnel["suppressed"]}
     snapshot = run_sql(awkward_dir, f"FROM ({DEFINITIONS['consolidate_categories']}) WHERE session_date = '{RUN_DAY}'")
     assert_same_rows(spark.read.parquet(str(tmp_path / "audit")).select(*snapshot.column_names).toArrow(), snapshot)
 
@@ -161,6 +162,17 @@ def test_recalibration_changes_only_the_calibration(spark, sample_dir, tmp_path)
     assert rows_of(spark.read.parquet(str(tmp_path / "version=3")), *parts) == rows_of(stored, *parts)
 
 
+def test_recalibration_keeps_the_models_own_settings_unless_told_otherwise(spark, sample_dir, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    store.add(Tables(spark, sample_dir).current_model(), {"settings": {"clusters": {"min_purity": 0.2}}})
+    purity = run_sql(sample_dir, DEFINITIONS["cluster_purity"]).to_pandas()
+    for weight, options in ((6, []), (1, ["--clusters-negative-weight", "1"])):
+        main(["recalibrate", "--tables", sample_dir, "--models", store.folder, *options])
+        model, is_pure = store.load(), purity.positives / (purity.positives + weight * purity.negatives) > 0.2
+        assert list(model.calibration.risky_clusters) == sorted(purity.cluster_id[is_pure])
+        assert store.settings(model.version).clusters == ClusterSettings(min_purity=0.2, negative_weight=weight)
+
+
 @pytest.fixture(scope="module")
 def second_merges(request, spark, awkward_dir, tmp_path_factory):
     def merge_twice(name):
@@ -181,24 +193,41 @@ def test_merging_the_same_data_again_changes_nothing(second_merges, awkward_dir,
     assert files_after == files_before
 
 
+def fewer(rows):
+    return rows[::4]
+
+
+def miswritten(rows):
+    return [row | {"num_feat2": 9.0} if at % 3 == 0 else row for at, row in enumerate(rows)]
+
+
+def surplus(rows):
+    """With two session-days that the feed does not really have; late files bring rows for the second."""
+    return [*rows, *({"sessionid": name, "event_time": "2023-04-09", "num_feat2": 9.0} for name in ("ghost", "late"))]
+
+
+# The query, the options of its first run, and the table that differed then.
 SECOND_RUNS = {
-    "another day": ("rescore_late_rows", {"day": date(2023, 4, 7)}, None),
-    "another window": ("merge_late_labels", {"window": DayRange(date(2023, 4, 1), date(2023, 4, 10))}, None),
-    "more rows to merge": ("merge_late_features", {}, "numeric_feed"),
-    "more rows to score": ("rescore_late_rows", {}, "numeric_feed"),
-    "more events to label": ("merge_late_labels", {}, "signup_events"),
+    "another day": ("rescore_late_rows", {"day": date(2023, 4, 7)}, {}),
+    "another window": ("merge_late_labels", {"window": DayRange(date(2023, 4, 1), date(2023, 4, 10))}, {}),
+    "more rows to merge": ("merge_late_features", {}, {"numeric_feed": fewer}),
+    "more rows to score": ("rescore_late_rows", {}, {"numeric_feed": fewer}),
+    "more events to label": ("merge_late_labels", {}, {"signup_events": fewer}),
+    "corrected values to merge": ("merge_late_features", {}, {"numeric_feed": miswritten}),
+    "withdrawn rows to merge": ("merge_late_features", {}, {"numeric_feed": surplus}),
+    "withdrawn rows to score": ("rescore_late_rows", {}, {"numeric_feed": surplus}),
 }
 
 
 @pytest.fixture(scope="module")
 def second_runs(request, spark, tmp_path_factory):
     def run_after_another(case):
-        name, first_options, growing = SECOND_RUNS[case]
+        name, first_options, earlier = SECOND_RUNS[case]
         tables, folder = awkward_tables(), tmp_path_factory.mktemp(name)
-        write_tables(folder, {table: rows[::4] if table == growing else rows for table, rows in tables.items()})
+        write_tables(folder, {table: earlier.get(table, list)(rows) for table, rows in tables.items()})
         assert not QUERIES[name](spark, str(folder), folder=str(folder / "out"), **first_options).isEmpty()
-        if growing:
-            write_table(folder / f"{growing}.parquet", growing, tables[growing])
+        for table in earlier:
+            write_table(folder / f"{table}.parquet", table, tables[table])
         return QUERIES[name](spark, str(folder), folder=str(folder / "out")).toArrow()
 
     return run_ahead(request, run_after_another, "case")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.network import flatten_layers, forward, npairs_loss
 from ringfence.model import Calibration
+from ringfence.operators import encoder as encoder_module
 from ringfence.operators import shards
 from ringfence.operators.calibration import calibrate, purity_by_cluster, radius_by_cluster
 from ringfence.operators.clustering import fit_centroids
@@ -248,3 +249,27 @@ def test_a_row_at_exactly_the_limit_is_flagged(spark):
     rows = held_out_rows(spark, {0: [(1, 2), (1, 3)], 1: [(1, 1)]})
     assert rows_of(rows.where(is_high_risk(Calibration((0,), 2.0))), "distance") == [(2.0,)]
     assert rows.where(is_high_risk(Calibration((0,), None)) | is_high_risk(Calibration((), 9.0))).isEmpty()
+
+
+def test_a_stopped_fit_resumes_with_the_same_weights_unless_its_rows_changed(planted, tmp_path, monkeypatch):
+    scaler, settings, passes = fit_minmax(planted), EncoderSettings(layer_sizes=(8, 4), max_epochs=4), []
+    unbroken = train_encoder(planted, scaler, settings)
+
+    def count_and_stop_once(progress, *others, next_pass=encoder_module._next_pass):
+        passes.append(int(progress.passes))
+        if passes == [0, 1, 2, 3]:
+            raise InterruptedError
+        return next_pass(progress, *others)
+
+    monkeypatch.setattr(encoder_module, "_next_pass", count_and_stop_once)
+    with pytest.raises(InterruptedError):
+        train_encoder(planted, scaler, settings, str(tmp_path))
+    # The half-written snapshot is made up for the test.
+    (next(tmp_path.iterdir()) / "step=4.npz.draft").write_bytes(b"PK")
+    resumed = train_encoder(planted.repartition(3), scaler, settings, str(tmp_path))
+    assert passes == [0, 1, 2, 3, 3, 4] and resumed.losses == unbroken.losses
+    np.testing.assert_array_equal(flatten_layers(resumed.layers), flatten_layers(unbroken.layers))
+
+    swapped_tags = planted.withColumn("tag", F.when(F.col("id") < 2, 1 - F.col("tag")).otherwise(F.col("tag")))
+    train_encoder(swapped_tags, scaler, settings, str(tmp_path))
+    assert passes[6:] == [0, 1, 2, 3, 4]

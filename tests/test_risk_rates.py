@@ -7,10 +7,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ringfence.functions.constants import small_table
 from ringfence.model import Rate
+from ringfence.operators import encoding, skew
 from ringfence.operators.category_stats import LabelProfile, count_categories, value_statistics
 from ringfence.operators.columns import MissingColumnsError, category_array
-from ringfence.operators.encoding import encode_categories
+from ringfence.operators.encoding import encode_categories, join_rates
 from ringfence.operators.vocabulary import RISK_TABLE_SCHEMA, build_vocabulary, feature_screen, risk_table
 from ringfence.plans.risk_table import count_window, run_risk_table, store_daily_counts
 from ringfence.queries import risk_rates
@@ -152,3 +154,28 @@ def test_a_day_run_again_keeps_its_labels_and_its_trailing_week(spark, sample_di
     expected = month.where(F.col("event_date") == last_day.first).toArrow()
     again = risk_rates.rolling_risk_rates(spark, sample_dir, window=last_day, folder=str(tmp_path))
     assert_same_rows(again.toArrow(), expected)
+
+
+@pytest.mark.parametrize("max_broadcast", [200_000, 100], ids=["broadcast", "shuffled"])
+def test_a_hundred_thousand_categories_are_encoded_without_being_collected(spark, monkeypatch, max_broadcast):
+    rates = {("x", f"c{at}"): (1 + 10**6 // (at + 1) ** 2, at / 100_000) for at in range(100_000)}
+    rates |= {("x", "unseen"): (0, 0.5), ("y", "c1"): (9, 0.125), ("y", "unseen"): (0, 0.25), ("other", "c1"): (1, 1.0)}
+    rows = [(f"s{at}", [f"c{at * 7 if at % 3 else 0}", f"c{at % 4}", "c1"]) for at in range(20_000)]
+    entries = [key + rate for key, rate in rates.items()]
+    table = small_table(spark, entries, "feature string, category string, f long, r double")
+    sessions, features = small_table(spark, rows, "session_key string, categories array<string>"), ["x", "y", "z.z"]
+
+    def collect_little(df, collect=type(table).collect):
+        assert len(collected := collect(df)) < 10
+        return collected
+
+    monkeypatch.setattr(type(table), "collect", collect_little)
+    for module in encoding, skew:
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", max_broadcast)
+    encoded = join_rates(sessions, features, table).toArrow().to_pylist()
+
+    def rate(feature, category):
+        return rates.get((feature, category), rates.get((feature, "unseen"), (0, None)))[1]
+
+    expected = sorted((key, *map(rate, features, categories)) for key, categories in rows)
+    assert sorted(tuple(row.values()) for row in encoded) == expected

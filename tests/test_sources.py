@@ -6,6 +6,7 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -17,8 +18,9 @@ from ringfence.operators.scoring import score_sessions
 from ringfence.plans.ingest import extract_links, load_delivery
 from ringfence.queries.ingest import audit_feed_files, validate_feeds
 from ringfence.scratch import checkpoint_folder
+from ringfence.session import run_concurrently
 from ringfence.settings import DayRange
-from ringfence.sources import keyed_table
+from ringfence.sources import keyed_table, model_store
 from ringfence.sources.day_tables import replace_days
 from ringfence.sources.deliveries import TAG_FILES
 from ringfence.sources.files import IncompleteOutputError
@@ -179,3 +181,46 @@ def test_only_complete_model_versions_are_loaded_and_none_is_overwritten(spark,
     store.save(replace(model, version=11, calibration=Calibration((1,), math.nan)))
     assert store.load().calibration == Calibration((1,), None)
     assert store.load(10).calibration == model.calibration
+
+
+def test_jobs_that_save_at_once_each_get_a_whole_version(spark, awkward_dir, tmp_path, monkeypatch):
+    model, store, together = Tables(spark, awkward_dir).current_model(), ModelStore(spark, str(tmp_path)), Barrier(4)
+
+    def look_together(own_store, next_version=ModelStore.next_version):
+        version = next_version(own_store)
+        together.wait(60)
+        return version
+
+    def add(cluster):
+        return store.add(replace(model, calibration=Calibration((cluster,), 1.0)), {"cluster": cluster})
+
+    monkeypatch.setattr(ModelStore, "next_version", look_together)
+    versions = run_concurrently(spark, add, range(4))
+    assert sorted(versions) == store.versions() == [1, 2, 3, 4]
+    for cluster, version in enumerate(versions):
+        saved = store.load(version)
+        assert (saved.version, saved.calibration.risky_clusters) == (version, (cluster,))
+        assert store.report(version) == {"cluster": cluster}
+
+
+def test_only_the_same_model_may_finish_a_stopped_save(spark, awkward_dir, tmp_path, monkeypatch):
+    model, store = Tables(spark, awkward_dir).current_model(), ModelStore(spark, str(tmp_path))
+    stop_once_before_completing(monkeypatch, model_store, "version=10")
+    with pytest.raises(InterruptedError):
+        store.save(model)
+    with pytest.raises(FileExistsError):
+        store.save(replace(model, calibration=Calibration((), None)))
+    assert store.add(model) == 11
+    store.save(model)
+    assert store.versions() == [10, 11]
+
+
+def test_a_removed_key_stays_away_through_folds_until_it_is_added_again(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_SIZE", 2)
+    nothing, current = table.read().limit(0), set(rows_of(table.read()))
+    for key, day, value in [("a", DAY_2, 2), ("a", DAY_1, 1), ("b", DAY_2, 1)]:
+        table.upsert(nothing, removed=spark.createDataFrame([(key, day)], "key string, day date"))
+        current.remove((key, day, value))
+        assert set(rows_of(table.read())) == current
+    upsert(table, [("a", DAY_1, 7)])
+    assert rows_of(table.read()) == [("a", DAY_1, 7), ("c", DAY_2, 2)] and table.changes(4).isEmpty()

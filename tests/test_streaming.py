@@ -1,10 +1,13 @@
 """Streams give the batch result when rows arrive in lots, in any order, with a crash in between."""
 
 import random
+import time
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringfence.functions.constants import small_table
 from ringfence.queries.catalog import QUERIES
 from ringfence.sources import keyed_table
 from ringfence.sources.stores import means_table
@@ -107,3 +110,35 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert means_table(spark, str(tmp_path / "out")).read().first().features[0] == 2.5
+
+
+def test_old_days_leave_the_state_and_a_late_row_restores_them(spark, tmp_path):
+    out, old = str(tmp_path / "out"), [(f"s{at}", "2023-04-09") for at in range(20)]
+
+    def state_size_after(lot, keys, retention=timedelta(seconds=1)):
+        values = {"num_feat1": lot**2, "vec": "1" * (lot % 2)}
+        rows = [{"sessionid": name, "event_time": day} | values for name, day in keys]
+        write_table(tmp_path / "numeric_feed.parquet" / f"lot{lot}.parquet", "numeric_feed", rows)
+        query = sessions.start_means(Tables(spark, str(tmp_path)).stream("numeric_feed"), out, retention=retention)
+        query.awaitTermination()
+        time.sleep(1)
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert state_size_after(0, [*old, *old[:3], ("s0", "9999-12-31")]) == 21
+    state_size_after(1, old[:1])
+    # Left are the entries of the last two batches, and the day that is still to come.
+    assert state_size_after(2, [*old[:2], ("s0", "9999-12-31")]) == 4
+    stored = means_table(spark, out).read().select("session_key", "n_rows", "features")
+    assert_same_rows(stored.toArrow(), run_sql(str(tmp_path), DEFINITIONS["stream_session_means"]))
+    with pytest.raises(ValueError, match="retention of 1 seconds"):
+        state_size_after(3, [], timedelta(days=1))
+
+
+def test_further_batches_of_a_later_term_add_the_expired_rows_only_once(spark, tmp_path):
+    table = means_table(spark, str(tmp_path))
+    parts = "n_rows long, features array<double>, value_counts array<long>"
+    schema = f"session_key string, session_date date, term long, {parts}"
+    for term, n_rows, mean in ((0, 2, 1.0), (3, 1, 9.0), (3, 2, 5.0)):
+        changed = small_table(spark, [("s", date(2023, 4, 9), term, n_rows, [mean], [n_rows])], schema)
+        table.upsert(sessions.restore_expired(table, changed))
+    assert rows_of(table.read(), "n_rows", "features") == [(4, [3.0])]
