@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from ringfence.llm.arrays import bounded_slices, run_offsets
 from ringfence.llm.texts import BLOCK_BYTES, text_blocks
+from ringfence.operators.skew import MAX_BROADCAST_ROWS
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 ROW_KEY = ("doc", "version")
@@ -62,13 +63,18 @@ def row_key() -> list[Column]:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``ROW_KEY``; null where it has none."""
+    """Add the columns of the materialized ``findings``, with at most one row per ``ROW_KEY``; null where it has none.
+
+    They are broadcast if their rows and the elements of their arrays are few, so that no text is shuffled.
+    """
+    elements = (F.zeroifnull(F.array_size(name)) for name, kind in findings.dtypes if kind.startswith("array"))
+    (weight,) = findings.agg(F.zeroifnull(F.sum(sum(elements, F.lit(1))))).first()
     *keys, holder = (unused_name(docs, name) for name in (*ROW_KEY, "finding"))
     keyed = docs.withColumns(dict(zip(keys, row_key())))
     packed = findings.select(*ROW_KEY, F.struct(*findings.drop(*ROW_KEY).columns)).toDF(*keys, holder)
     # A hash join spares the texts a sort. Only the findings are held in memory, and their keys are distinct.
-    joined = keyed.join(packed.hint("shuffle_hash"), keys, "left").drop(*keys)
-    return with_fields(joined, F.col(holder)).drop(holder)
+    joined = keyed.join(packed.hint("broadcast" if weight <= MAX_BROADCAST_ROWS else "shuffle_hash"), keys, "left")
+    return with_fields(joined.drop(*keys), F.col(holder)).drop(holder)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import regex
 
-IDENTIFIER, LOOKALIKE = "identifier", "lookalike"
-CONTEXT_CHARACTERS = 48
+from ringfence.llm.contexts import patterns_between
+
+IDENTIFIER, LOOKALIKE, SECRET = "identifier", "lookalike", "secret"
+IN_ANY_MENTION = "[0-9@]"
 
 # The formats of the seed entities. The look-behinds change no match; they keep a long run from being retried at
 # each of its characters.
@@ -28,26 +31,63 @@ _BACK_TO_TOKEN_START = regex.compile(r"(?r)(?:\p{L}++[-_./]?)*+")
 _CARD_LENGTH = regex.compile(r"[0-9](?:-?[0-9]){11,18}")
 # Decimals, version numbers, dates and ranges of years identify nobody.
 _IMPERSONAL = regex.compile(r"v?\d+(?:\.\d+)+|\d{4}[-/]\d\d?[-/]\d\d?(?:T\d\d)?|\d\d?[-/]\d\d?[-/]\d{2,4}|\d{4}-\d{4}")
-_CONTEXT_WORD = regex.compile(r"[\p{L}0-9]+")
+# A long key of letters and digits, and what stands before it where it is assigned in quotes.
+_KEY, _ASSIGNMENT = regex.compile(r"(?![0-9]++$)[A-Za-z0-9]{32,}+"), regex.compile(r"""(?r)[=:] *+["']""")
 
 
 class Mention(NamedTuple):
-    """A span in code points, its text, and the lexical patterns that its surroundings match."""
+    """A span in code points, what it says, and the lexical patterns that its surroundings match.
+
+    The ``value`` of a bare number includes those patterns, because the same digits elsewhere may be any quantity.
+    ``masked_bytes`` is the span in UTF-8, up to the end of those that overlap it; they have none themselves.
+    """
 
     kind: str
     start: int
     end: int
     value: str
     patterns: list[str]
+    masked_bytes: tuple[int, int] | None
 
 
 def find_mentions(text: str) -> Iterator[Mention]:
-    """The seed entities of ``text``, and the tokens clear of them that look like an identifier."""
-    seeds = sorted(_seed_spans(text))
+    """In order, the seed entities of ``text`` and the tokens clear of them that look like an identifier."""
+    runs = _overlapping_runs(text)
+    pieces = _pieces(text, runs)
+    byte_ends = list(accumulate(len(piece.encode()) for piece in pieces))
+    for at, run in enumerate(runs):
+        patterns, masked = patterns_between(pieces[2 * at], pieces[2 * at + 2]), tuple(byte_ends[2 * at : 2 * at + 2])
+        for start, end, kind in run:
+            value = text[start:end]
+            if kind == IDENTIFIER and value.isdigit():
+                value = "|".join([value, *patterns])
+            yield Mention(kind, start, end, value, patterns, masked)
+            masked = None
+
+
+def without_mentions(text: str) -> str:
+    """``text`` with a line break in place of each mention."""
+    return "\n".join(_pieces(text, _overlapping_runs(text))[::2])
+
+
+def _overlapping_runs(text: str) -> list[list[tuple[int, int, str]]]:
+    """The start, end and kind of every mention, in groups that overlap."""
+    seeds = sorted(_seed_spans(text), key=itemgetter(0))
     starts, reached = [start for start, _, _ in seeds], [0, *accumulate((end for _, end, _ in seeds), max)]
     others = (span for span in _identifier_spans(text) if reached[bisect_left(starts, span[1])] <= span[0])
-    for start, end, kind in (*seeds, *others):
-        yield Mention(kind, start, end, text[start:end], _patterns(text, start, end))
+    runs, run_end = [], 0
+    for span in sorted((*seeds, *others), key=itemgetter(0)):
+        if span[0] >= run_end:
+            runs.append([])
+        runs[-1].append(span)
+        run_end = max(run_end, span[1])
+    return runs
+
+
+def _pieces(text: str, runs: list[list[tuple[int, int, str]]]) -> list[str]:
+    """``text`` cut into plain stretches and ``runs`` by turns, beginning and ending with a plain one."""
+    edges = (edge for run in runs for edge in (run[0][0], max(end for _, end, _ in run)))
+    return [text[start:end] for start, end in pairwise([0, *edges, len(text)])]
 
 
 def _seed_spans(text: str) -> Iterator[tuple[int, int, str]]:
@@ -75,15 +115,6 @@ def _identifier_spans(text: str) -> Iterator[tuple[int, int, str]]:
         token = text[start : match.end()]
         is_long = len(token) >= (6 if sum(map(str.isdigit, token)) >= 4 else 12)
         if is_long and not _IMPERSONAL.fullmatch(token):
-            yield start, match.end(), LOOKALIKE if _CARD_LENGTH.fullmatch(token) else IDENTIFIER
-
-
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The one or two words before a span, the two after it, and one on each side, with ``_`` for the span."""
-    before = _CONTEXT_WORD.findall(text[max(0, start - CONTEXT_CHARACTERS) : start].rpartition("\n")[2].lower())
-    after = _CONTEXT_WORD.findall(text[end : end + CONTEXT_CHARACTERS].partition("\n")[0].lower())
-    return [
-        " ".join([*before[len(before) - left :], "_", *after[:right]])
-        for left, right in ((1, 0), (2, 0), (1, 1), (0, 2))
-        if left <= len(before) and right <= len(after)
-    ]
+            is_secret = _KEY.fullmatch(token) and _ASSIGNMENT.match(text, 0, start)
+            other_kind = LOOKALIKE if _CARD_LENGTH.fullmatch(token) else IDENTIFIER
+            yield start, match.end(), SECRET if is_secret else other_kind

@@ -1,42 +1,68 @@
 """Finding and masking personal data, by bootstrapping from entities with a known format (Agichtein and Gravano 2000).
 
-E-mail and IP addresses, card numbers and phone numbers are the seeds. The words around them give lexical patterns such
-as ``reach me at _``. Patterns and the identifier-like values that fill them form a bipartite graph, on which
-confidence flows back and forth: a pattern is as good as the values it finds, and a value is nearly as good as its best
-trusted pattern. Values found in one round vouch for further patterns in the next. A number that only looks like a
-card's is a negative example: it counts against its patterns and is never marked.
+E-mail and IP addresses, card numbers and phone numbers are the seeds, and long keys that are assigned in quotes are
+further examples to learn from. The words around them give lexical patterns (:mod:`ringfence.llm.contexts`).
 
-Only mentions are shuffled while learning. A pair of pattern and value counts once, so copies of a text prove nothing.
+1. Every occurrence of a pattern in the corpus is counted. One like ``of _``, which ordinary words mostly fill, says
+   nothing about its slot however many seeds it has had, and is set aside.
+2. The other patterns and the identifier-like values that fill them form a bipartite graph, on which confidence flows
+   back and forth until it no longer changes. A pattern is as good as the values it finds, and a value is nearly as good
+   as its best trusted pattern. A number that only looks like a card's counts against its patterns and is never marked.
+
+The texts are read twice but never shuffled. In the graph a pair counts once, so copies of a text prove nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.llm.classes import lookup_join
-from ringfence.llm.frames import ROW_KEY, Columns, attach, map_batches, row_key
-from ringfence.llm.mentions import KINDS, LOOKALIKE, SEED_FORMATS, find_mentions
+from ringfence.llm.contexts import hashes_around_words, pattern_hashes
+from ringfence.llm.frames import ROW_KEY, Columns, annotate, attach, bind, map_batches, row_key
+from ringfence.llm.mentions import (
+    IDENTIFIER,
+    IN_ANY_MENTION,
+    KINDS,
+    LOOKALIKE,
+    SECRET,
+    SEED_FORMATS,
+    find_mentions,
+    without_mentions,
+)
 from ringfence.llm.texts import text_blocks
-from ringfence.operators.skew import find_hot_keys, salted_join
-from ringfence.scratch import settle
+from ringfence.operators.skew import broadcast_or_salted_join, find_hot_keys, salted_join
+from ringfence.scratch import materialize, measured, settle
 
-MENTIONS = "doc long, version long, kind string, start int, end int, value string, patterns array<string>"
+MENTIONS = (
+    "doc long, version long, kind string, start int, end int, value string, patterns array<string>, "
+    "masked_bytes struct<start: int, end: int>"
+)
+CERTAIN = 100
+SIEVE_SIZE = 1 << 22
+COUNTING_BLOCK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern is trusted if it has found ``min_support`` known values and their mean confidence is high enough.
+    """When a pattern is trusted, and how far that trust reaches.
+
+    Identifier-like values must fill ``min_specificity`` of all its occurrences. It must also have found ``min_support``
+    known values, and reach ``min_confidence`` as the mean over all its values and one more, unknown ones counting 0.
+    A value gets ``decay`` times the confidence of its best trusted pattern, so trust fades with each step.
 
-    The mean is over all its values and one more, unknown ones counting 0. A value gets ``decay`` times the confidence
-    of its best trusted pattern, so trust fades with each step away from the seeds.
+    Confidences are rounded down to whole percents and never fall, so they come to rest. ``rounds`` stops them sooner.
     """
 
-    rounds: int = 3
+    rounds: int | None = None
+    min_specificity: float = 0.5
     min_support: int = 3
     min_confidence: float = 0.6
     decay: float = 0.95
@@ -46,27 +72,37 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """Add ``spans``: ``kind``, ``start`` and ``end`` in code points and ``confidence``, ordered by start and then kind.
 
     Seeds have their own kinds and confidence 1, and may overlap. A discovered value has the kind ``identifier`` and is
-    marked wherever it occurs. A null or empty text has no spans. Ids may be null or repeat, and a repeated row gets the
-    same spans. A column named ``spans`` is replaced.
+    marked wherever it occurs, but a bare number only between the same words. A null or empty text has no spans, and a
+    long one is read whole. Ids may be null or repeat, and a repeated row gets the same spans. A column named ``spans``
+    is replaced, and an empty table stays empty.
     """
     mentions = collect_mentions(docs)
-    values, _ = score_graph(mentions, bootstrap)
+    values, _ = score_graph(mentions, specific_patterns(docs, mentions, bootstrap), bootstrap)
     found = lookup_join(mentions.where(F.col("kind") != LOOKALIKE), values, "value", "version")
+    found = found.replace(SECRET, IDENTIFIER, "kind")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
-    span = F.struct("start", rank, "kind", "end", "confidence")
+    span = F.struct("start", rank, "kind", "end", "confidence", "masked_bytes")
     ordered = F.transform(F.sort_array(F.collect_set(span)), lambda one: one.dropFields("rank"))
-    spans = found.groupBy(*ROW_KEY).agg(ordered.alias("spans"))
+    spans = settle(found.groupBy(*ROW_KEY).agg(ordered.alias("spans")))
     return attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def masked_text(text: Column, spans: Column) -> Column:
-    """``text`` with each of ``spans`` replaced by its kind, as in ``[EMAIL]``; overlapping ones by the first's."""
+    """``text`` with each of its ``spans`` replaced by its kind, as in ``[EMAIL]``; overlapping ones by the first's.
+
+    A null text stays null, and a text with null or no spans stays as it is.
+    """
 
-    def mask(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        return pa.array(map(_mask, texts.to_pylist(), all_spans.to_pylist()), pa.string())
+    def splice(data: Column, masks: Column) -> Column:
+        starts = F.array_prepend(masks["masked_bytes"]["end"], 0)
+        ends = F.array_append(masks["masked_bytes"]["start"], F.length(data))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        names = F.transform(masks["kind"], lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
+        return F.array_join(F.zip_with(gaps, names, lambda gap, name: F.concat_ws("", gap, name)), "")
 
-    affected = F.when(F.size(spans) > 0, text)
-    return F.coalesce(F.arrow_udf(mask, "string")(affected, spans), text)
+    leading = F.filter(spans, lambda span: span["masked_bytes"].isNotNull())
+    masked = bind(text.cast("binary"), lambda data: splice(data, leading))
+    return F.when(text.isNotNull() & (F.array_size(spans) > 0), masked).otherwise(text)
 
 
 def collect_mentions(docs: DataFrame) -> DataFrame:
@@ -78,40 +114,73 @@ def collect_mentions(docs: DataFrame) -> DataFrame:
             if found := [(*key, *mention) for *key, text in rows for mention in find_mentions(text)]:
                 yield list(map(list, zip(*found)))
 
-    # Any mention holds a digit or an at sign, so other texts need not leave the JVM.
-    return settle(map_batches(docs.where(F.col("text").rlike("[0-9@]")).select(*row_key(), "text"), scan, MENTIONS))
+    hopeful = docs.where(F.col("text").rlike(IN_ANY_MENTION))
+    return settle(map_batches(hopeful.select(*row_key(), "text"), scan, MENTIONS))
 
 
-def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
-    """The known ``value`` and the trusted ``pattern`` rows after all rounds, each with its ``confidence``."""
-    if bootstrap.rounds < 1:
+def specific_patterns(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """Each ``pattern`` with enough different values whose occurrences in ``docs`` are often enough ``mentions``."""
+    pairs = mentions.select("value", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").count()
+    filled = pairs.groupBy("pattern").agg(F.count("*").alias("n_values"), F.sum("count").alias("n_mentions"))
+    candidates = filled.where(F.col("n_values") >= bootstrap.min_support)
+    candidates = materialize(annotate(candidates, lambda block: [pattern_hashes(block)], "hash long", "pattern"))
+    counted = candidates.join(_plain_occurrences(docs, candidates), "hash", "left")
+    occurrences = F.col("n_mentions") + F.zeroifnull("n_plain")
+    return counted.where(F.col("n_mentions") >= bootstrap.min_specificity * occurrences).select("pattern")
+
+
+def score_graph(
+    mentions: DataFrame, patterns: DataFrame, bootstrap: Bootstrap = Bootstrap()
+) -> tuple[DataFrame, DataFrame]:
+    """The seeds and discovered ``value`` rows, and the trusted ones of ``patterns``, each with its ``confidence``."""
+    if bootstrap.rounds is not None and bootstrap.rounds < 1:
         raise ValueError("rounds must be at least 1")
-    kind, pattern = F.col("kind"), F.explode("patterns").alias("pattern")
-    seeds = mentions.where(kind.isin(*SEED_FORMATS)).select("value", F.lit(1.0).alias("confidence")).distinct()
-    edges = settle(mentions.select("value", (kind == LOOKALIKE).alias("negative"), pattern).distinct())
+    kind, pattern, certain = F.col("kind"), F.explode("patterns").alias("pattern"), F.lit(CERTAIN).cast("long")
+    # What a value lends to its patterns is its trust. A secret is trusted from the start, but marked only when found.
+    examples = mentions.where(kind.isin(*SEED_FORMATS, SECRET))
+    seeds = examples.select("value", certain.alias("trust"), F.when(kind != SECRET, certain).alias("found"))
+    edges = mentions.select("value", (kind == LOOKALIKE).alias("negative"), pattern)
+    edges = settle(broadcast_or_salted_join(edges, patterns, "pattern", "semi", ["value"], distinct=True))
     hot = find_hot_keys(edges, "value", "pattern")
 
-    values = seeds = settle(seeds)
-    for _ in range(bootstrap.rounds):
-        # Decimals add up the same in any order, so a pattern at the limit is judged alike in every run.
-        total = F.sum(F.col("confidence").cast("decimal(13, 12)")).cast("double")
+    def best_per_value(offers: DataFrame) -> tuple[DataFrame, list]:
+        best = offers.groupBy("value").agg(F.max("trust").alias("trust"), F.max("found").alias("found"))
+        return measured(best, F.sum("trust"))
+
+    values, total_trust = best_per_value(seeds)
+    for done in count(1):
+        mean = F.call_function("div", F.sum("trust"), F.count("*") + 1).alias("percent")
         scored = salted_join(edges, values, "value", "left", hot, ["pattern"]).groupBy("pattern")
-        scored = scored.agg(F.count("confidence").alias("support"), (total / (F.count("*") + 1)).alias("confidence"))
-        trusted = (F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence)
-        patterns = scored.where(trusted)
-
-        offers = salted_join(edges.where(~F.col("negative")), patterns, "pattern", "inner", hot, ["value"])
-        offers = offers.select("value", F.col("confidence") * bootstrap.decay)
-        values = settle(seeds.union(offers).groupBy("value").agg(F.max("confidence").alias("confidence")))
-    return values, patterns
-
-
-def _mask(text: str | None, spans: list[dict]) -> str | None:
-    if text is None:
-        return None
-    pieces, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            pieces += text[done : span["start"]], f"[{span['kind'].upper()}]"
-        done = max(done, span["end"])
-    return "".join([*pieces, text[done:]])
+        trusted = scored.agg(F.count("trust").alias("support"), mean).where(
+            (F.col("support") >= bootstrap.min_support) & (F.col("percent") / CERTAIN >= bootstrap.min_confidence)
+        )
+        offer = F.call_function("div", F.col("percent") * round(CERTAIN * bootstrap.decay), certain)
+        offers = salted_join(edges.where(~F.col("negative")), trusted, "pattern", "inner", hot, ["value"])
+        earlier, (values, total_trust) = total_trust, best_per_value(values.union(offers.select("value", offer, offer)))
+        if total_trust == earlier or done == bootstrap.rounds:
+            break
+    return (
+        values.select("value", (F.col("found") / CERTAIN).alias("confidence")).dropna(),
+        trusted.select("pattern", (F.col("percent") / CERTAIN).alias("confidence")),
+    )
+
+
+def _plain_occurrences(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per ``hash`` of the ``candidates``, and a few other patterns: ``n_plain``, how often an ordinary word fills it.
+
+    Tasks drop most other patterns through a sieve of fixed size.
+    """
+    sieve = np.zeros(SIEVE_SIZE, bool)
+    sieve[candidates.select(F.pmod("hash", F.lit(SIEVE_SIZE))).distinct().toArrow()[0].to_numpy()] = True
+
+    def count_plain(batch: pa.RecordBatch) -> Iterator[Columns]:
+        passed = []
+        for texts in (batch["text"][block] for block in text_blocks(batch["text"], COUNTING_BLOCK_BYTES)):
+            hopeful = pc.match_substring_regex(texts, IN_ANY_MENTION)
+            blanked = pa.array(map(without_mentions, texts.filter(hopeful).to_pylist()), texts.type)
+            plain = pa.concat_arrays([texts.filter(pc.invert(hopeful)), blanked])
+            passed += (hashes[sieve[hashes & SIEVE_SIZE - 1]] for hashes in hashes_around_words(plain))
+        yield np.unique(np.concatenate(passed), return_counts=True)
+
+    counts = map_batches(docs.select("text"), count_plain, "hash long, n_plain long")
+    return counts.groupBy("hash").agg(F.sum("n_plain").alias("n_plain"))

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.functions.constants import small_table
+from ringfence.llm import frames
 from ringfence.operators import skew
 
 SYLLABLES = {
     "aa": ("ka", "ki", "ku", "ta", "to", "na", "mi", "ro"),
     "bb": ("sch", "ung", "ver", "ein", "pf", "ö", "keit"),
     "cc": ("да", "ни", "ко", "сть", "ря", "бы"),
+    "dd": ("ελ", "ος", "μα", "τη", "πρ", "ου"),
 }
 ODD_TEXTS = [
     None,
@@ -57,6 +59,8 @@ def treat_common_keys_as_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "_PROBE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 60)
+    for module in skew, frames:
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 0)
 
 
 def words(text: str | None, lower: bool = True) -> list[bytes]:

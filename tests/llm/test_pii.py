@@ -3,16 +3,27 @@
 Every address, number and key here is made up for the test.
 """
 
+import random
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ringfence.llm.mentions import SEED_FORMATS, find_mentions
-from ringfence.llm.pii import Bootstrap, find_personal_data, masked_text
+from ringfence.llm.contexts import hashes_around_words, pattern_hashes, patterns_between
+from ringfence.llm.mentions import SEED_FORMATS, find_mentions, without_mentions
+from ringfence.llm.pii import (
+    Bootstrap,
+    collect_mentions,
+    find_personal_data,
+    masked_text,
+    score_graph,
+    specific_patterns,
+)
 from tests.llm.corpus import documents, prose, treat_common_keys_as_hot, with_odd_rows
 
 PIECES = [*"a@.-_+ (é²٣\n07", "255", "256", "1.2.3", "x@y.z", "4111 1111 1111 1111", "+1 (555) 01", "000000"]
@@ -45,7 +56,7 @@ def test_seeds_are_the_valid_matches_of_the_plain_patterns(text):
 
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "1", "a.", "1.", "+1", "a@", "1 ", "a1-"):
+    for unit in ("a", "1", "a.", "1.", "+1", "a@", "1 ", "a1-", "1.1.1.1 é", "id123456 "):
         list(find_mentions(unit * 100_000 + "@ 7"))
     assert time.process_time() - started < 20
 
@@ -84,3 +95,79 @@ def test_patterns_find_new_values_which_teach_further_patterns(spark, monkeypatc
 
 def test_an_empty_table_stays_empty(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
+
+
+def plain_patterns(text):
+    """The patterns around every word of ``text``."""
+    for word in re.finditer(r"[A-Za-z0-9\x80-\U0010ffff]+|[=:]", text):
+        yield from patterns_between(text[: word.start()], text[word.end() :])
+
+
+def plain_graph(texts):
+    """The confidence in percent of each marked value and each trusted pattern."""
+    mentions = [mention for text in texts for mention in find_mentions(text)]
+    surplus, fillers = Counter(), defaultdict(set)
+    for mention in mentions:
+        for pattern in mention.patterns:
+            surplus[pattern] += 1
+            fillers[pattern].add(mention.value)
+    surplus.subtract(pattern for text in texts for pattern in plain_patterns(without_mentions(text)))
+    fillers = {pattern: values for pattern, values in fillers.items() if surplus[pattern] >= 0}
+
+    def of_kind(*kinds):
+        return {mention.value: 100 for mention in mentions if mention.kind in kinds}
+
+    found, earlier = of_kind(*SEED_FORMATS), None
+    while found != earlier:
+        earlier, trust, trusted = dict(found), found | of_kind("secret"), {}
+        for pattern, values in fillers.items():
+            percent = sum(trust.get(value, 0) for value in values) // (len(values) + 1)
+            if percent >= 60 and len(values & trust.keys()) >= 3:
+                trusted[pattern] = percent
+                for value in values - of_kind("lookalike").keys():
+                    found[value] = max(found.get(value, 0), percent * 95 // 100)
+    return found, trusted
+
+
+def test_a_context_is_whole_words_of_the_same_line_up_to_the_next_mention():
+    long = "É" * 100
+    first, second = find_mentions(f'above\n{long.lower()} API_Key = "KX-48210", {long}: KX-48211\nbelow')
+    assert first.patterns == ["= _", "key = _", f"= _ {long}", f"_ {long} :"]
+    assert second.patterns == [": _", f"{long} : _"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aAb7é😀_=:., \t\n\x00"), min_size=1, max_size=4))
+def test_counting_sees_the_same_patterns_as_a_mention_would(texts):
+    expected = pattern_hashes(pa.array([pattern for text in texts for pattern in plain_patterns(text)], pa.string()))
+    assert sorted(np.concatenate(list(hashes_around_words(pa.array(texts))))) == sorted(expected)
+
+
+def test_the_graph_comes_to_rest_where_plain_iteration_does(spark):
+    rng, steps = random.Random(0), 5
+    texts = [f"ring0 user{number}@example.org" for number in range(400)]
+    # Each ring's values are known only through the ring before it.
+    for step in range(steps):
+        keys = [f"K{step}-{4_000 + number}" for number in range(3 ** (steps - step) // 2)]
+        texts += [f"ring{ring} {key}" for key in keys for ring in (step, step + 1)]
+    fillers = ["a@example.org", "b@example.org", "10.0.0.1", "4111111111111112", "250000", "K0-4000", "word", "ZZ-1234"]
+    texts += [" ".join(rng.choices([*"abcdef", "=", *fillers], k=rng.randint(1, 6))) for _ in range(400)]
+    docs = documents(spark, enumerate(texts))
+    mentions = collect_mentions(docs)
+    scored = score_graph(mentions, specific_patterns(docs, mentions))
+    values, patterns = ({name: round(100 * confidence) for name, confidence in table.collect()} for table in scored)
+    assert (values, patterns) == plain_graph(texts)
+    # Trust carries through four rings, and has faded by the fifth.
+    assert [f"K{step}-4000" in values for step in range(steps)] == [True, True, True, True, False]
+
+
+def test_secrets_go_through_their_pattern_while_ordinary_numbers_stay(spark, large_dir):
+    digest = "0123456789abcdef" * 3
+    ordinary = ["A town of 250000 people.", "See the ISO-27001 standard.", "It rose to 1500000 in a week.", digest]
+    added = [*ordinary, 'token = "sk_live_51Hxq0"', "token = 250000"]
+    given = spark.read.parquet(f"{large_dir}/documents.parquet").select("doc_id", "text")
+    found = find_personal_data(given.union(documents(spark, enumerate(added, -len(added)))))
+    rows = sorted(found.select("doc_id", "text", masked_text(F.col("text"), F.col("spans")).alias("masked")).collect())
+    assert [row.masked for row in rows[: len(added)]] == [*ordinary, 'token = "[IDENTIFIER]"', "token = [IDENTIFIER]"]
+    before, after = (sum(bool(re.search('(?i)token = "[0-9a-f]{40}"', row[at])) for row in rows) for at in (1, 2))
+    assert before > 100 and after <= before / 50
