@@ -14,9 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.functions.constants import small_table
 from ringfence.llm.arrays import list_array, offsets_of
 from ringfence.llm.frames import Columns, annotate, map_tasks
 from ringfence.llm.language_mixture import BUCKET_BITS, cut_spans, infer_mixtures, ngram_buckets
@@ -37,6 +38,18 @@ class LanguageModel:
     languages: list[str]
     log_probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table with one row per language."""
+        rows = zip(self.languages, (row.astype("<f4").tobytes() for row in self.log_probabilities))
+        small_table(spark, rows, "lang string, log_probabilities binary").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that :meth:`save` stored."""
+        rows = sorted(spark.read.parquet(path).collect())
+        table = np.frombuffer(b"".join(row.log_probabilities for row in rows), "<f4")
+        return cls([row.lang for row in rows], table.reshape(len(rows), 1 << BUCKET_BITS))
+
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang`` other than null and ``und``.
@@ -64,12 +77,12 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     return _smooth(languages, counts.reshape(len(languages), 1 << BUCKET_BITS))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, max_languages: int = 3) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``languages`` with their shares, the largest as ``lang_pred``, and the confidence in it as ``score``.
 
-    Only ``text`` is read. If it is null or has no letter, or the model knows no language, the result is ``und`` with
-    score 0. Of languages that tie, the first in byte order wins. Rows are judged one by one, whatever their ids, and
-    columns named like the new ones are replaced.
+    Only ``text`` is read, and it may have any number of the model's languages. If it is null or has no letter, or the
+    model knows no language, the result is ``und`` with score 0. Of languages that tie, the first in byte order wins.
+    Rows are judged one by one, whatever their ids, and columns named like the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names = pa.array([*model.languages, UNDETERMINED])
@@ -78,7 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_languages: int
         shares, score = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         readable = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         if len(shared.value) and readable.any():
-            proportions, score[readable] = infer_mixtures(texts.filter(readable), shared.value, max_languages)
+            proportions, score[readable] = infer_mixtures(texts.filter(readable), shared.value)
             shares[readable, :-1] = proportions.T
         rows, found = np.nonzero(shares)
         entries = pa.StructArray.from_arrays([names.take(found), shares[rows, found]], ["lang", "share"])

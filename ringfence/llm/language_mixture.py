@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ringfence.llm.arrays import binary_values, mix, offsets_of, owners, ranges, segment_sums
+from ringfence.llm.arrays import binary_values, mix, offsets_of, ranges, segment_sums
 
 SPAN_BYTES = 32
 NGRAM_BYTES = (2, 4)
 BUCKET_BITS = 17
 SPANS_PER_STEP = 2048
-EM_STEPS = 12
+EM_TOLERANCE = 1e-3
 # What a further language must add to the log-likelihood, besides half the logarithm of the number of spans.
 LANGUAGE_PENALTY = 8.0
 
@@ -48,43 +48,52 @@ def ngram_buckets(padded: np.ndarray) -> Iterator[np.ndarray]:
         yield (np.hstack(hashed) >> 32 - BUCKET_BITS).astype(np.intp)
 
 
-def infer_mixtures(texts: pa.Array, log_probabilities: np.ndarray, max_languages: int) -> tuple[np.ndarray, np.ndarray]:
+def infer_mixtures(texts: pa.Array, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's proportions, as a column over all languages, and the confidence in the largest.
 
     The languages are ranked by their proportions in a mixture of all. The best single language and the mixtures of the
-    first two, three and so on then compete by penalised likelihood. Confidence is the largest proportion, or the
-    posterior probability of a language that stands alone.
+    first two, three and so on then compete by penalised likelihood, for as long as even the fit of all languages could
+    pay the penalty. Confidence is the largest proportion, or the posterior probability of a language that stands alone.
     """
     padded, spans = cut_spans(texts)
     steps = [[table.take(buckets).sum(axis=1) for table in log_probabilities] for buckets in ngram_buckets(padded)]
     # Each byte lies in several n-grams, but is only one piece of evidence.
     evidence = np.concatenate(steps, axis=1, dtype=np.float64) / sum(NGRAM_BYTES)
     evidence -= evidence.max(axis=0)
-    likelihoods, totals = np.exp(evidence), segment_sums(evidence, spans)
+    likelihoods, totals, n_spans = np.exp(evidence), segment_sums(evidence, spans), np.diff(spans)
 
     best_fit = totals.max(axis=0)
     chosen = (np.arange(len(totals))[:, None] == totals.argmax(axis=0)).astype(np.float64)
     confidence = 1 / np.exp(totals - best_fit).sum(axis=0)
-    ranking = np.argsort(-_maximise(likelihoods, spans)[0], axis=0, kind="stable")
-    penalty = LANGUAGE_PENALTY + np.log(np.diff(spans)) / 2
-    for size in range(2, min(max_languages, len(totals)) + 1):
-        shares, fit = _maximise(np.take_along_axis(likelihoods, ranking[:size, owners(spans)], axis=0), spans)
-        fit -= (size - 1) * penalty
-        better = np.flatnonzero(fit > best_fit)
+    shares_of_all, fit_of_all = _maximise(likelihoods, n_spans)
+    ranking, penalty = np.argsort(-shares_of_all, axis=0, kind="stable"), LANGUAGE_PENALTY + np.log(n_spans) / 2
+    for size in range(2, len(totals) + 1):
+        if not len(hopeful := np.flatnonzero(fit_of_all - (size - 1) * penalty > best_fit)):
+            break
+        languages, own = np.repeat(ranking[:size, hopeful], n_spans[hopeful], axis=1), n_spans[hopeful]
+        shares, fit = _maximise(likelihoods[languages, ranges(spans[hopeful], own)], own)
+        fit -= (size - 1) * penalty[hopeful]
+        wins = fit > best_fit[hopeful]
+        better = hopeful[wins]
         chosen[:, better] = 0
-        chosen[ranking[:size, better], better] = shares[:, better]
-        best_fit[better], confidence[better] = fit[better], shares[:, better].max(axis=0)
+        chosen[ranking[:size, better], better] = shares[:, wins]
+        best_fit[better], confidence[better] = fit[wins], shares[:, wins].max(axis=0)
     return chosen, np.minimum(confidence, 1)
 
 
-def _maximise(likelihoods: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The proportions of the rows of ``likelihoods`` that explain each text best, and its log-likelihood."""
-    n_spans = np.diff(spans)
+def _maximise(likelihoods: np.ndarray, n_spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The proportions of the rows of ``likelihoods`` that explain each text best, and their log-likelihood.
+
+    Each text takes steps until its own fit stops rising, so its result does not depend on the texts beside it.
+    """
     shares = np.full((len(likelihoods), len(n_spans)), 1 / len(likelihoods))
-    for _ in range(EM_STEPS):
-        joint = np.repeat(shares, n_spans, axis=1)
-        joint *= likelihoods
+    fits, active = np.full(len(n_spans), -np.inf), np.arange(len(n_spans))
+    while len(active):
+        joint, spans = np.repeat(shares[:, active], n_spans, axis=1) * likelihoods, offsets_of(n_spans)
         marginal = joint.sum(axis=0) + np.finfo(np.float64).tiny
-        joint *= 1 / marginal
-        shares = segment_sums(joint, spans) / n_spans
-    return shares, segment_sums(np.log(marginal), spans)
+        fit = segment_sums(np.log(marginal), spans)
+        rising, fits[active] = fit - fits[active] > EM_TOLERANCE, fit
+        shares[:, active[rising]] = (segment_sums(joint / marginal, spans) / n_spans)[:, rising]
+        likelihoods = likelihoods.compress(np.repeat(rising, n_spans), axis=1)
+        active, n_spans = active[rising], n_spans[rising]
+    return shares, fits

@@ -1,10 +1,14 @@
-"""Language mixtures on three made-up languages."""
+"""Language mixtures on made-up languages."""
 
+import math
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from ringfence.functions.constants import small_table
+from ringfence.llm.arrays import mix
 from ringfence.llm.language_id import MAX_MODEL_LANGUAGES, identify_languages, train_language_model
 from tests.llm.corpus import SYLLABLES, documents, prose, with_odd_rows
 
@@ -20,7 +24,7 @@ def model(spark):
 
 
 def test_new_texts_get_their_language_and_letterless_ones_none(spark, model):
-    languages = [*SYLLABLES] * 10
+    languages = model.languages * 10
     texts = [prose(500 + at, 3 + at**3, language) for at, language in enumerate(languages)]
     rows = with_odd_rows([*texts, *(text.upper() for text in texts[:6]), "12 34 !? €"])
     result = identify_languages(documents(spark, rows, ["lang", "score", "languages"]), model).collect()
@@ -61,3 +65,41 @@ def test_without_training_texts_every_language_is_undetermined(spark):
 def test_the_number_of_languages_is_bounded(spark):
     with pytest.raises(ValueError, match="more than"):
         train(spark, [(str(number), "text") for number in range(MAX_MODEL_LANGUAGES + 1)])
+
+
+def plain_spans(text):
+    """The buckets of the byte pairs and quadruples that start in each span of 32 bytes."""
+    data = bytes(3) + bytes(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in text.lower().encode())
+    multipliers = {size: int(mix(np.array([size]))[0]) | 1 for size in (2, 4)}
+
+    def bucket(at, size):
+        return int.from_bytes(data[at : at + size], "little") * multipliers[size] % 2**32 >> 15
+
+    return [[bucket(at + step, size) for step in range(32) for size in (2, 4)] for at in range(0, len(data), 32)]
+
+
+def plain_mixture(text, model):
+    """The shares of the best of all sets of languages by penalised likelihood."""
+    spans = [dict(zip(model.languages, model.log_probabilities[:, span].sum(axis=1))) for span in plain_spans(text)]
+    spans = [{lang: math.exp((own - max(span.values())) / 6) for lang, own in span.items()} for span in spans]
+
+    def fitted(languages):
+        shares = dict.fromkeys(languages, 1 / len(languages))
+        for _ in range(100):
+            totals = [sum(share * span[lang] for lang, share in shares.items()) for span in spans]
+            for lang in languages:
+                shares[lang] *= sum(span[lang] / total for span, total in zip(spans, totals)) / len(spans)
+        return sum(map(math.log, totals)) - (len(languages) - 1) * (8 + math.log(len(spans)) / 2), shares
+
+    sets = (languages for size in range(len(model.languages)) for languages in combinations(model.languages, size + 1))
+    return max(map(fitted, sets), key=lambda result: result[0])[1]
+
+
+def test_mixtures_of_up_to_all_languages_equal_the_best_of_all_sets(spark):
+    model = train(spark, [(language, prose(seed, 300, language)) for seed, language in enumerate(SYLLABLES)])
+    sizes = [(60, 40, 30, 30), (90, 0, 0, 0), (50, 1, 0, 30), (0, 80, 2, 1), (10, 10, 10, 0), (200, 8, 8, 8)]
+    texts = [" ".join(prose(9, size, language) for size, language in zip(own, SYLLABLES)) for own in sizes]
+    rows = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
+    for row in rows:
+        assert dict(row.languages) == pytest.approx(plain_mixture(row.text, model), abs=0.005)
+    assert len(rows[0].languages) == 4 and rows[0].score < 0.3
