@@ -6,7 +6,9 @@
    stay out of the prefixes, and most nodes are alone in so many lists that they drop out here.
 3. Each node is tried against the most central node of its prefix lists. That ties a large group of near copies
    together with one comparison per member.
-4. What is still apart within a list is compared in tiles of bounded size. Pairs exist only inside a task, and there
+4. Where many members of a list are still apart, as pages with a common template are, those leave it whose size and
+   number of shingles of their own rule out a link with any other.
+5. What is still apart within a list is compared in tiles of bounded size. Pairs exist only inside a task, and there
    is no limit on a list's length or a node's partners.
 
 Every link has enough collisions and is confirmed on the full sets. The classes are the links' components.
@@ -22,16 +24,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.matrices import from_matrix
-from ringfence.llm.arrays import binary_array
+from ringfence.llm.arrays import binary_array, binary_values, owners
 from ringfence.llm.classes import lookup_join, with_component_id
 from ringfence.llm.frames import ROW_KEY, Columns, annotate, map_batches, map_groups, row_key
 from ringfence.llm.signatures import Similarity, colliding_pairs, confirmed_links, set_digests, shingle_sets, signatures
-from ringfence.operators.skew import find_hot_keys, hot_keys_in_probe, probe, salted_join, with_frequency
-from ringfence.scratch import settle
+from ringfence.llm.texts import text_blocks
+from ringfence.operators.skew import (
+    broadcast_or_salted_join,
+    find_hot_keys,
+    hot_keys_in_probe,
+    probe,
+    salted_join,
+    with_frequency,
+)
+from ringfence.scratch import measured, settle
 
 TILE = ["posting", "low", "high"]
 BLOCK_NODES = 256
 SHINGLES_PER_NODE = 2_000
+# Up to this share of a block, comparing the members of a list costs less than finding out whether they need it.
+SMALL_LIST = 1 / 8
 
 
 def near_duplicate_classes(
@@ -64,7 +76,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     entries = settle(probes.select("node", "rarity", "n_shingles", prefix.alias("prefix")))
     entries = entries.select("node", "rarity", "n_shingles", F.posexplode("prefix").alias("rank", "posting"))
     stars = settle(_links_to_hubs(entries, probes, similarity))
-    rest = _links_in_tiles(_tiles(entries, stars, block_nodes), probes, similarity)
+    members = _without_hopeless(_members(entries, stars), probes, similarity, block_nodes)
+    rest = _links_in_tiles(_tiles(members, block_nodes), probes, similarity)
 
     classes = with_component_id(nodes.select("node", "first_id", "digest"), stars.union(rest))
     rows = lookup_join(signed.drop("signature"), classes, "digest", "version", "left")
@@ -136,27 +149,75 @@ def _links_to_hubs(entries: DataFrame, probes: DataFrame, similarity: Similarity
     return map_batches(colliding.select("node", "hub", "shingles", "hub_shingles"), confirm, "a long, b long")
 
 
-def _tiles(entries: DataFrame, stars: DataFrame, block_nodes: int) -> DataFrame:
-    """Deal each list's members to blocks, and copy each member to the tiles that pair its block with another.
-
-    Members with the same ``label`` are known to be linked. The largest such part of a list is its core, whose blocks
-    are not paired with each other, so a list that is all core gives no tile. Long documents take more of a block.
-    """
+def _members(entries: DataFrame, stars: DataFrame) -> DataFrame:
+    """Each list's members. Those with the same ``label`` are known to be linked; long ones have more ``weight``."""
     labelled = entries.join(stars.toDF("node", "hub"), "node", "left").select(
         "posting",
         "node",
+        "n_shingles",
         F.col("rank").cast("long").alias("rank"),
         F.coalesce("hub", "node").alias("label"),
         F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE).alias("weight"),
     )
-    labelled = settle(labelled)
-    parts = labelled.groupBy("posting", "label").agg(F.sum("weight").alias("weight"))
-    lists = parts.groupBy("posting").agg(
+    return settle(labelled)
+
+
+def _lists(members: DataFrame, block_nodes: int) -> DataFrame:
+    """Each list's ``core``, which is its heaviest label, and how many blocks that and the rest would fill."""
+    parts = members.groupBy("posting", "label").agg(F.sum("weight").alias("weight"))
+    return parts.groupBy("posting").agg(
         F.max(F.struct("weight", "label"))["label"].alias("core"),
-        F.ceil(F.max("weight") / block_nodes).alias("core_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_nodes).alias("rest_blocks"),
+        (F.max("weight") / block_nodes).alias("core_blocks"),
+        ((F.sum("weight") - F.max("weight")) / block_nodes).alias("rest_blocks"),
     )
-    members = lookup_join(labelled, lists.where("rest_blocks > 0"), "posting", "node")
+
+
+def _without_hopeless(members: DataFrame, probes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Take out of each long list the members that cannot be linked with any other label in it. No link is lost.
+
+    Two sets have at most those shingles in common that each has ``shared`` with another label, and their union holds
+    the ``own`` shingles of both. Each member is held against the most favourable figures of its list.
+    """
+    long_lists = _lists(members, block_nodes).where(F.col("rest_blocks") > SMALL_LIST)
+    long_lists, (n_long,) = measured(long_lists.select("posting", F.lit(True).alias("is_long")), F.count("*"))
+    if n_long == 0:
+        return members
+    marked = broadcast_or_salted_join(members, long_lists, "posting", "left", ["node"])
+    crowd = marked.where("is_long")
+    crowd = settle(crowd.join(_shared_shingles(crowd.select("node", "label").distinct(), probes), "node"))
+
+    percent, size, shared = similarity.percent, F.col("n_shingles"), F.col("shared")
+    # A link needs (100 + percent) * common >= percent * (size + other size), so this bounds percent * other size.
+    own, reach = size - shared, (100 + percent) * shared - percent * size
+    best = crowd.groupBy("posting").agg(F.min(own), F.min(size), F.max(reach)).toDF("posting", "own", "size", "reach")
+    sizes_fit = (reach >= percent * F.col("size")) & (F.col("reach") >= percent * size)
+    hopeful = sizes_fit & ((100 - percent) * shared >= percent * (own + F.col("own")))
+    staying = lookup_join(crowd, best, "posting", "node").where(hopeful).select(*members.columns)
+    return settle(marked.where(F.isnull("is_long")).select(*members.columns).union(staying))
+
+
+def _shared_shingles(nodes: DataFrame, probes: DataFrame) -> DataFrame:
+    """How many of each ``node``'s shingles are ``shared`` with one of ``nodes`` that has another label, if any are."""
+
+    def spread(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for block in text_blocks(batch["shingles"]):
+            shingles, offsets = binary_values(batch["shingles"][block], np.int64)
+            yield [shingles, *(batch[name][block].take(owners(offsets)) for name in ("node", "label"))]
+
+    sets = broadcast_or_salted_join(probes.select("node", "shingles"), nodes, "node", "inner", ["node"])
+    shingles = map_batches(sets, spread, "shingle long, node long, label long")
+    holders = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("several"))
+    shared = broadcast_or_salted_join(shingles, holders.where("several").select("shingle"), "shingle", "semi", ["node"])
+    return shared.groupBy("node").agg(F.count("*").alias("shared"))
+
+
+def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+    """Deal each list's members to blocks, and copy each member to the tiles that pair its block with another.
+
+    The blocks of the core are not paired with each other, so a list that is all core gives no tile.
+    """
+    lists = _lists(members, block_nodes).withColumns({name: F.ceil(name) for name in ("core_blocks", "rest_blocks")})
+    members = lookup_join(members, lists.where("rest_blocks > 0"), "posting", "node")
 
     in_core, draw, rest_blocks = F.col("label") == F.col("core"), F.xxhash64("node"), F.col("rest_blocks")
     block = F.when(in_core, rest_blocks + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, rest_blocks))

@@ -7,6 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from ringfence.llm import minhash
 from ringfence.llm.minhash import drop_near_duplicates, near_duplicate_classes
 from ringfence.llm.signatures import Similarity, shingle_sets, signatures
 from tests.llm.corpus import components, documents, prose, smallest_id, treat_common_keys_as_hot, with_odd_rows, words
@@ -35,6 +36,11 @@ ROWS = with_odd_rows(
         # Subsets of 100 shingles with exactly 85 and 84 of them.
         *(" ".join(NUMBERED[start:end]) for start, end in ((400, 504), (400, 489), (416, 504))),
         *(f"{prose(3, 90)} {prose(100 + seed, 15)}" for seed in range(15)),
+        # Pages of one template with more and more words of their own, some of which have a near copy.
+        *(f"{prose(5, 250)} {prose(200 + seed, 10 + seed)}" for seed in range(60)),
+        *(f"{prose(5, 250)} {prose(200 + seed, 10 + seed)} more" for seed in range(40, 60, 4)),
+        # Long texts that weigh several nodes each: a chain, and one that falls just short.
+        *(edited(prose(6, 20_000), seed, edits) for seed, edits in enumerate((90, 200, 210, 420))),
         *[prose(4, 40)] * 5,
         prose(4, 40).upper().replace(" ", "\t "),
     ]
@@ -82,3 +88,15 @@ def test_settings_that_would_miss_links_are_refused():
     assert Similarity(percent=100).min_collisions == 128
     with pytest.raises(ValueError, match="too few coordinates"):
         Similarity(percent=50, coordinates=8)
+
+
+def test_pages_of_one_template_stay_out_of_the_tiles_of_long_lists(spark, monkeypatch):
+    def count_members(tiles, *others, links_in_tiles=minhash._links_in_tiles):
+        dealt.append(tiles.count())
+        return links_in_tiles(tiles, *others)
+
+    dealt, template = [], " ".join(NUMBERED[:250])
+    pages = [" ".join([template, *(f"p{page}w{at}" for at in range(30 + page % 21))]) for page in range(600)]
+    monkeypatch.setattr(minhash, "_links_in_tiles", count_members)
+    found = near_duplicate_classes(documents(spark, enumerate(pages)), Similarity(percent=85))
+    assert found.where("kept").count() == len(pages) and sum(dealt) < len(pages) / 5
