@@ -4,11 +4,18 @@ This is the construction of Bauer, Cox, Rosone and Sciortino (2012). The strings
 inserts, for every string, the suffix of length ``j`` into the Burrows-Wheeler transform of all shorter suffixes, and
 mends the common prefixes on either side of it. No suffixes are ever compared. Each round reads the last round's file
 from front to back and writes the next one; between rounds, memory holds one row number per string.
+
+Many collections go through the rounds together and share each round's file. Files are thus few and large, while the
+arrays in memory at any time are one small collection's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 from ringfence.llm.arrays import ranges
@@ -17,53 +24,72 @@ TERMINATOR = 0
 
 
 def suffix_and_lcp_arrays(
-    data: np.ndarray, offsets: np.ndarray, files: FileSystem, folder: str
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the non-empty suffixes of the strings ``data[offsets[i]:offsets[i + 1]]``, working in ``folder``.
+    collections: Iterable[tuple[np.ndarray, np.ndarray]], files: FileSystem, folder: str
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sort the non-empty suffixes of each collection of strings ``data[offsets[i]:offsets[i + 1]]``, in ``folder``.
 
-    Symbols are non-negative integers. Returns where each suffix starts in ``data``, and how many symbols it shares with
+    Symbols are non-negative integers. Yields where each suffix starts in ``data``, and how many symbols it shares with
     the one before it. A suffix ends with its string, and equal suffixes are in the order of their strings.
     """
-    lengths, count = np.diff(offsets), len(offsets) - 1
-    longest = int(lengths.max(initial=0))
-    symbols = data.astype(np.min_scalar_type(int(data.max(initial=0)) + 1)) + 1
-    # Column j holds the symbol before each string's last j.
-    columns = np.full((longest + 1, count), TERMINATOR, symbols.dtype)
-    columns[-ranges(1 - lengths, lengths), np.repeat(np.arange(count), lengths)] = symbols
-
-    partial = _PartialArrays(files, folder, symbols.dtype, np.min_scalar_type(longest))
-    partial.write(columns[0], np.zeros(count))
-    strings = rows = np.arange(count)
-    for length in range(1, longest + 1):
-        unfinished = lengths[strings] >= length
-        strings, rows = strings[unfinished], rows[unfinished]
-        bwt, lcp, rows, moved = _insert_column(*partial.read(), rows, columns[length, strings], count)
-        partial.write(bwt, lcp)
-        strings = strings[moved]
-
-    bwt, lcp = partial.read()
-    return _suffix_starts(bwt, offsets)[count:], lcp[count:]
 
+    def writing(length: int) -> pa.NativeFile:
+        return files.open_output_stream(f"{folder}/round-{length}", compression=None)
 
-class _PartialArrays:
-    """The transform and the common prefixes so far, handed from round to round in a file that is read once."""
+    @contextmanager
+    def consuming(length: int) -> Iterator[pa.NativeFile]:
+        with files.open_input_stream(f"{folder}/round-{length}", compression=None) as stream:
+            yield stream
+        files.delete_file(f"{folder}/round-{length}")
 
-    def __init__(self, files: FileSystem, folder: str, symbol_type: np.dtype, length_type: np.dtype) -> None:
-        self._files, self._path = files, f"{folder}/partial"
-        self._types, self._size = (symbol_type, length_type), 0
-
-    def write(self, bwt: np.ndarray, lcp: np.ndarray) -> None:
+    builds = [_Build(*collection) for collection in collections]
+    longest = max(build.longest for build in builds)
+    with writing(0) as target:
+        for build in builds:
+            build.start(target)
+    for length in range(1, longest + 1):
+        with consuming(length - 1) as source, writing(length) as target:
+            for build in builds:
+                build.extend(length, source, target)
+    with consuming(longest) as source:
+        yield from (build.finish(source) for build in builds)
+
+
+class _Build:
+    """One collection's columns, and the row of each unfinished string. Its arrays so far lie in the round's file."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets, self._lengths, self._count = offsets, np.diff(offsets), len(offsets) - 1
+        self.longest = int(self._lengths.max(initial=0))
+        symbols = data.astype(np.min_scalar_type(int(data.max(initial=0)) + 1)) + 1
+        self._strings = self._rows = np.arange(self._count)
+        # Column j holds the symbol before each string's last j.
+        self._columns = np.full((self.longest + 1, self._count), TERMINATOR, symbols.dtype)
+        self._columns[-ranges(1 - self._lengths, self._lengths), np.repeat(self._strings, self._lengths)] = symbols
+        self._types, self._size = (symbols.dtype, np.min_scalar_type(self.longest)), 0
+
+    def start(self, target: pa.NativeFile) -> None:
+        self._write(target, self._columns[0], np.zeros(self._count))
+
+    def extend(self, length: int, source: pa.NativeFile, target: pa.NativeFile) -> None:
+        bwt, lcp = self._read(source)
+        if length <= self.longest:
+            unfinished = self._lengths[self._strings] >= length
+            strings, rows = self._strings[unfinished], self._rows[unfinished]
+            bwt, lcp, self._rows, moved = _insert_column(bwt, lcp, rows, self._columns[length, strings], self._count)
+            self._strings = strings[moved]
+        self._write(target, bwt, lcp)
+
+    def finish(self, source: pa.NativeFile) -> tuple[np.ndarray, np.ndarray]:
+        bwt, lcp = self._read(source)
+        return _suffix_starts(bwt, self._offsets)[self._count :], lcp[self._count :]
+
+    def _write(self, target: pa.NativeFile, bwt: np.ndarray, lcp: np.ndarray) -> None:
         self._size = len(bwt)
-        with self._files.open_output_stream(self._path, compression=None) as stream:
-            for array, dtype in zip((bwt, lcp), self._types):
-                stream.write(array.astype(dtype, copy=False))
-
-    def read(self) -> list[np.ndarray]:
-        with self._files.open_input_stream(self._path, compression=None) as stream:
-            arrays = [np.frombuffer(stream.read(self._size * dtype.itemsize), dtype) for dtype in self._types]
-        # Writing over a file, unlike writing a new one, makes common file systems flush it to the device.
-        self._files.delete_file(self._path)
-        return arrays
+        for array, dtype in zip((bwt, lcp), self._types):
+            target.write(array.astype(dtype, copy=False))
+
+    def _read(self, source: pa.NativeFile) -> list[np.ndarray]:
+        return [np.frombuffer(source.read(self._size * dtype.itemsize), dtype) for dtype in self._types]
 
 
 def _insert_column(

@@ -7,7 +7,7 @@ One suffix array of a whole corpus fits no task, so the corpus is split without
 2. Equal fragments are merged and counted, so a passage shared by a third of the corpus becomes a few rows.
 3. Tasks gather whole anchors into collections and build each one's suffix and common-prefix arrays
    (:mod:`ringfence.llm.window_matches`). Neighbours in them that share a whole window are the repeats.
-4. An anchor with too many different fragments for one collection goes through the same steps with a longer anchor.
+4. An anchor whose different fragments would fill half a collection goes through the same steps with a longer anchor.
 
 Hashes only decide where bytes go. Whether a window repeats is always decided on the bytes.
 """
@@ -23,17 +23,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringfence.llm.anchors import cut_fragments
-from ringfence.llm.arrays import binary_values
+from ringfence.llm.arrays import binary_values, bounded_slices, run_offsets
 from ringfence.llm.frames import ROW_KEY, Columns, attach, bind, map_batches, map_groups, row_key
 from ringfence.llm.texts import text_blocks
 from ringfence.llm.window_matches import unique_windows
-from ringfence.operators.ranking import top_per_group
-from ringfence.operators.skew import broadcast_or_salted_join, hot_keys_in_probe, probe, with_frequency
+from ringfence.operators.skew import CountedLookup, find_hot_keys, hot_keys_in_probe, probe, with_frequency
 from ringfence.scratch import scratch_folder, settle
 
 PIECE = [*ROW_KEY, "origin"]
 PIECE_BYTES = 1 << 16
 COLLECTION_FRAGMENTS = 999
+BYTES_PER_ROUND = 32 << 20
 
 
 def remove_repeats(
@@ -99,16 +99,16 @@ class _Search:
         suspected = suspects.select(*PIECE, F.inline("fragments"))
         marks = self._mark(suspected, F.col("origin") + F.col("start"), F.col("length"), 1)
         if anchor_length == self.window:
-            return marks.union(self._judge(fragments, np.inf).drop("crowded_anchor"))
-
-        # One row too many is enough to show that an anchor is crowded, so its other rows are not sent.
-        sent = top_per_group(fragments, ["anchor"], PIECE, self.collection_size + 1, "rank").drop("rank")
-        verdicts = settle(self._judge(sent, self.collection_size))
-        marks = marks.union(verdicts.where(F.isnull("crowded_anchor")).drop("crowded_anchor"))
-        anchors = verdicts.select(F.col("crowded_anchor").alias("anchor")).dropna()
-        if anchors.isEmpty():
-            return marks
-        crowded = settle(broadcast_or_salted_join(fragments, anchors, "anchor", "semi", PIECE).drop("anchor"))
+            return marks.union(self._judge(fragments))
+
+        # Counting adds up within each task, so a crowded anchor is known before any of its fragments is sent anywhere.
+        sizes = fragments.groupBy("anchor").count()
+        anchors = CountedLookup.of(sizes.where(2 * F.col("count") > self.collection_size).select("anchor"))
+        if anchors.n_rows == 0:
+            return marks.union(self._judge(fragments))
+        hot = find_hot_keys(fragments, "anchor")
+        marks = marks.union(settle(self._judge(anchors.join_to(fragments, "anchor", "anti", hot, PIECE))))
+        crowded = settle(anchors.join_to(fragments, "anchor", "semi", hot, PIECE).drop("anchor"))
         undecided = self._mark(crowded.where(F.col("copies") == 1), F.col("origin"), F.length("data"), -1)
         return marks.union(undecided).union(self.marks(crowded, self.window))
 
@@ -132,19 +132,22 @@ class _Search:
         fragment = F.struct("start", "length", "anchor_at", "anchor")
         return recurring.groupBy(*PIECE).agg(F.collect_set(fragment).alias("fragments"))
 
-    def _judge(self, fragments: DataFrame, max_per_anchor: float) -> DataFrame:
-        """Marks for the windows that occur once, and a row for each anchor that has too many fragments to tell."""
-
-        def judge(collection: pa.RecordBatch) -> Iterator[Columns]:
-            if len(collection) > max_per_anchor:
-                yield [*[[None]] * 5, collection["anchor"][:1]]
-                return
-            fragment, first, stop = unique_windows(collection, self.window, self.work_folder)
-            doc, version, origin = (collection[name].to_numpy()[fragment] for name in PIECE)
-            yield [doc, version, origin + first, origin + stop, np.full(len(doc), -1), pa.nulls(len(doc))]
-
-        schema = "doc long, version long, first int, stop int, weight int, crowded_anchor long"
-        return map_groups(fragments, ["anchor"], judge, schema, rows=self.collection_size)
+    def _judge(self, fragments: DataFrame) -> DataFrame:
+        """Marks for the windows that occur once."""
+
+        def judge(rows: pa.RecordBatch) -> Iterator[Columns]:
+            anchors = run_offsets(rows["anchor"].to_numpy())
+            runs = bounded_slices(anchors, self.collection_size)
+            collections = [rows[anchors[run.start] : anchors[run.stop]] for run in runs]
+            found = unique_windows(collections, self.window, self.work_folder)
+            for collection, (fragment, first, stop) in zip(collections, found, strict=True):
+                doc, version, origin = (collection[name].to_numpy()[fragment] for name in PIECE)
+                yield [doc, version, origin + first, origin + stop, np.full(len(doc), -1)]
+
+        # A fragment is shorter than two windows.
+        together = max(BYTES_PER_ROUND // (2 * self.window), 1)
+        schema = "doc long, version long, first int, stop int, weight int"
+        return map_groups(fragments, ["anchor"], judge, schema, rows=together)
 
 
 def _distinct_fragments(pieces: DataFrame, suspects: DataFrame) -> DataFrame:

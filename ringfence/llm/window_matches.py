@@ -7,6 +7,8 @@ suffix array groups the windows whose whole symbols agree, and the few bytes tha
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,15 +20,40 @@ from ringfence.llm.texts import LOW_BYTE_MASKS, eight_bytes
 SYMBOL_BYTES = 8
 
 
-def unique_windows(fragments: pa.RecordBatch, window: int, folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of windows that occur once in ``fragments``: the row of each, and where in it they begin and stop.
+def unique_windows(
+    collections: Sequence[pa.RecordBatch], window: int, folder: str
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each collection, the runs of windows that occur once in it: each one's row, and where it begins and stops.
 
-    A fragment is ``data`` with its anchor at ``anchor_at``, and counts ``copies`` times.
+    A row is a fragment: ``data`` with its anchor at ``anchor_at``, which counts ``copies`` times.
     """
+    width = min(SYMBOL_BYTES, (window + 1) // 2)
+    with private_folder(folder) as (files, own_folder):
+        arrays = suffix_and_lcp_arrays((_symbols(fragments, width) for fragments in collections), files, own_folder)
+        for fragments, (suffixes, shared) in zip(collections, arrays, strict=True):
+            yield _unique_runs(fragments, _matches(fragments, suffixes, shared, window, width), window)
+
+
+def _symbol_places(fragments: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the whole symbols start among the bytes of all ``fragments``, and their offsets by fragment."""
+    offsets, lead = binary_values(fragments["data"])[1], fragments["anchor_at"].to_numpy() % width
+    counts = (np.diff(offsets) - lead) // width
+    return np.repeat(offsets[:-1] + lead, counts) + width * ranges(0, counts), offsets_of(counts)
+
+
+def _symbols(fragments: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    positions, offsets = _symbol_places(fragments, width)
+    contents = eight_bytes(binary_values(fragments["data"])[0])[positions] & LOW_BYTE_MASKS[width]
+    return np.unique(contents, return_inverse=True)[1], offsets
+
+
+def _unique_runs(
+    fragments: pa.RecordBatch, matches: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = binary_values(fragments["data"])
     is_unique = np.zeros(len(data), bool)
     is_unique[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
-    is_unique[_matches(data, offsets, fragments["anchor_at"].to_numpy(), window, folder)] = False
+    is_unique[matches] = False
     is_unique &= np.repeat(fragments["copies"].to_numpy() == 1, np.diff(offsets))
 
     runs = run_offsets(is_unique)
@@ -35,16 +62,13 @@ def unique_windows(fragments: pa.RecordBatch, window: int, folder: str) -> tuple
     return rows, firsts - offsets[rows], stops - offsets[rows]
 
 
-def _matches(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, window: int, folder: str) -> np.ndarray:
-    """Where in ``data`` the windows start that equal another."""
-    width = min(SYMBOL_BYTES, (window + 1) // 2)
-    symbol_at = eight_bytes(data) & LOW_BYTE_MASKS[width]
-    counts = (np.diff(offsets) - anchors % width) // width
-    rows = owners(offsets_of(counts))
-    positions = (offsets[:-1] + anchors % width)[rows] + width * ranges(0, counts)
-    symbols = np.unique(symbol_at[positions], return_inverse=True)[1]
-    with private_folder(folder) as (files, own_folder):
-        suffixes, shared = suffix_and_lcp_arrays(symbols, offsets_of(counts), files, own_folder)
+def _matches(
+    fragments: pa.RecordBatch, suffixes: np.ndarray, shared: np.ndarray, window: int, width: int
+) -> np.ndarray:
+    """Where among the bytes of all ``fragments`` the windows start that equal another."""
+    data, offsets = binary_values(fragments["data"])
+    positions, symbol_offsets = _symbol_places(fragments, width)
+    symbol_at, rows = eight_bytes(data) & LOW_BYTE_MASKS[width], owners(symbol_offsets)
 
     # Wherever it starts, a window holds this many whole symbols. Suffixes that share them are neighbours.
     core = (window + 1) // width - 1

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -19,6 +20,8 @@ from ringfence.llm.task_files import private_folder
 from ringfence.llm.window_matches import unique_windows
 from tests.llm.corpus import documents, prose, treat_common_keys_as_hot, with_odd_rows
 
+COLLECTIONS = st.lists(st.lists(st.sampled_from([0, 97, 98, 255]), max_size=12).map(bytes), min_size=1, max_size=6)
+
 
 @pytest.fixture(scope="module")
 def work_folder(tmp_path_factory):
@@ -26,18 +29,27 @@ def work_folder(tmp_path_factory):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 97, 98, 255]), max_size=12).map(bytes), min_size=1, max_size=6))
-def test_the_arrays_equal_those_from_sorting_all_suffixes(work_folder, strings):
-    data, offsets = binary_values(pa.array(strings))
+@given(st.lists(COLLECTIONS, min_size=1, max_size=3))
+def test_the_arrays_equal_those_from_sorting_all_suffixes(work_folder, collections):
+    contents = [binary_values(pa.array(strings)) for strings in collections]
     with private_folder(work_folder) as (files, folder):
-        starts, shared = suffix_and_lcp_arrays(data, offsets, files, folder)
-    expected = sorted((one[at:], offset + at) for one, offset in zip(strings, offsets) for at in range(len(one)))
-    suffixes = [suffix for suffix, _ in expected]
-    assert starts.tolist() == [start for _, start in expected]
-    assert shared.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+        arrays = list(suffix_and_lcp_arrays(contents, files, folder))
+    for strings, (_, offsets), (starts, shared) in zip(collections, contents, arrays, strict=True):
+        expected = sorted((one[at:], offset + at) for one, offset in zip(strings, offsets) for at in range(len(one)))
+        suffixes = [suffix for suffix, _ in expected]
+        assert starts.tolist() == [start for _, start in expected]
+        assert shared.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
     assert not os.listdir(work_folder)
 
 
+def test_all_collections_share_one_file_per_column(work_folder):
+    with private_folder(work_folder) as (files, folder):
+        watched = Mock(wraps=files)
+        collections = [binary_values(pa.array(["banana", "nab"]))] * 50
+        assert len(list(suffix_and_lcp_arrays(collections, watched, folder))) == 50
+    assert watched.open_output_stream.call_count == len("banana") + 1
+
+
 @pytest.mark.parametrize("window", [*range(2, 42), 199, 200, 203])
 def test_a_collection_tells_exactly_which_windows_are_unique(work_folder, window):
     rng = random.Random(window)
@@ -50,7 +62,7 @@ def test_a_collection_tells_exactly_which_windows_are_unique(work_folder, window
     copies = Counter((texts[text][start : start + length], at) for text, start, length, at, _ in zip(*cut))
     data, anchors = zip(*copies)
     fragments = pa.record_batch({"data": list(data), "anchor_at": list(anchors), "copies": list(copies.values())})
-    runs = zip(*unique_windows(fragments, window, work_folder))
+    (runs,) = (zip(*own) for own in unique_windows([fragments], window, work_folder))
     found = [data[row][at : at + window] for row, first, stop in runs for at in range(first, stop)]
     assert sorted(found) == sorted(content for content, count in counts.items() if count == 1)
 
