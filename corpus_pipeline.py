@@ -7,51 +7,79 @@ Ids may be null or repeat, further columns may have any name, and no rows in mea
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.llm.language_id import identify_languages, train_language_model
+from ringfence.llm.language_id import LanguageModel, identify_languages, train_language_model
 from ringfence.llm.minhash import drop_near_duplicates
 from ringfence.llm.packing import pack_documents
 from ringfence.llm.pii import find_personal_data, masked_text
 from ringfence.llm.queries import BYTE_TOKENIZER, tokenizer_file
 from ringfence.llm.repeats import remove_repeats
 from ringfence.llm.signatures import Similarity
+from ringfence.operators.columns import require_columns
 from ringfence.scratch import scratch_table
+from ringfence.sources.files import exists
 
+log = logging.getLogger(__name__)
+
+LANGUAGE_MODEL = "language_model.parquet"
 MIN_LANGUAGE_SCORE = 0.4
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with no clear main language among those that ``lang`` labels, such as null or empty ones.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents with no clear main language among the known ones, such as null or empty ones.
 
-    A document needs no label of its own to stay. If none has a label, no language is known and none stays.
+    Without a ``model``, one saved in the folder as ``LANGUAGE_MODEL`` is used, or else one is learnt from the column
+    ``lang``, which must then be there. A document needs no label of its own to stay, and a long one is judged whole.
+    If no language is known, as when every label is null, that is logged and only texts without a letter go.
     """
-    identified = identify_languages(_wrapped(docs), train_language_model(docs))
+    saved = f"{sf_dir}/{LANGUAGE_MODEL}"
+    if model is None and exists(spark, saved):
+        model = LanguageModel.load(spark, saved)
+    elif model is None:
+        require_columns(docs, ["lang"], f"the documents, for which there is no language model at {saved}")
+        model = train_language_model(docs)
+    if not model.languages:
+        log.warning("no language is known, so none is rejected; label documents or save a model at %s", saved)
+        return docs.where(F.col("text").rlike(r"\pL"))
+    identified = identify_languages(_wrapped(docs), model)
     return _unwrapped(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE), F.col("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id, once, of each group linked by 80% of five-word shingles. Texts without words all stay."""
+    """Keep the smallest id, once, of each group linked by 80% of five-word shingles.
+
+    Null and empty texts, and others without words, all stay. Long texts are compared whole.
+    """
     return drop_near_duplicates(docs, Similarity(percent=80, shingle_words=5))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents that this empties."""
+    """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents that this empties.
+
+    A null or empty text stays as it is, and a long one is searched whole.
+    """
     cut = remove_repeats(_wrapped(docs), window=200)
     remaining = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
     return _unwrapped(remaining, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every document stays, and a null text stays null."""
+    """Replace personal data by the name of its kind, in texts of any length. Null and empty ones stay as they are."""
     return _unwrapped(find_personal_data(_wrapped(docs)), masked_text(F.col("text"), F.col("spans")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens.
+
+    A null or empty text is the end token alone, and a long one runs over as many sequences as it needs.
+    """
     return pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), sequence_length=1024)
 
 
