@@ -1,7 +1,8 @@
 """A shuffle for tables of counts, which travel packed into binary parcels so that Spark moves bytes instead of rows.
 
 A table is a matrix of integers with one column per record. It reaches its shards in two steps, first by volume and
-then, within the receiving task, by shard. Neither step has many destinations, so parcels stay large.
+then, within the receiving task, by shard. Up to some tens of GB of text, neither step has many destinations and parcels
+stay large. Beyond that the volumes grow in number with the text, and a task's parcels shrink accordingly.
 """
 
 from __future__ import annotations

@@ -74,7 +74,7 @@ def similar_pairs(
     """The links of :func:`embedding_classes` themselves, with copies left folded.
 
     Returns the linked pairs ``a`` < ``b`` of representatives, and each usable ``vec_id`` with its ``representative``,
-    the smallest id that has the same label and direction.
+    the smallest id that has the same label and direction. Without usable vectors both are empty.
     """
 
     def list_pairs(tile: pa.RecordBatch) -> Iterator[Columns]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,10 @@ class MergeTable:
             ids[starts[words, None] + np.arange(parts.shape[1])] = parts
         return ids, starts
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # A pair that is not found gets -1, which wraps around to NO_MERGE.
         return self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.uint32)
@@ -97,8 +102,8 @@ class MergeTable:
             parts[at], parts[gone], ranks[gone] = int(self._results[rank]), None, NO_MERGE
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at) if before[at] >= 0 else (at,):
-                ranks[left] = NO_MERGE
-                if after[left] < size and (pair := parts[left] << 32 | parts[after[left]]) in self._pairs:
-                    ranks[left] = self._pairs.get_loc(pair)
+                pair = parts[left] << 32 | parts[after[left]] if after[left] < size else None
+                ranks[left] = self._rank_of.get(pair, NO_MERGE)
+                if ranks[left] != NO_MERGE:
                     heapq.heappush(heap, (ranks[left], left))
         return np.array([part for part in parts if part is not None], np.uint32)

@@ -47,7 +47,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``token_ids``, how many of them are real, and where its pieces begin.
 
-    A short sequence is padded to ``sequence_length`` with ``pad_id``, unless its length is a power of two.
+    A short sequence is padded to ``sequence_length`` with ``pad_id``, unless its length is a power of two. No pieces
+    give no sequences.
     """
     gathered = pieces.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces"),

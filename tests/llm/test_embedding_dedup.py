@@ -99,3 +99,4 @@ def test_tiles_hold_each_pair_once_and_a_cell_travels_once_per_block(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert embedding_classes(table(spark, [])).isEmpty()
+    assert all(result.isEmpty() for result in similar_pairs(table(spark, [])))

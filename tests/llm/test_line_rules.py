@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from ringfence.llm.line_rules import clean_lines
+from ringfence.llm.line_rules import BOILERPLATE_PHRASES, RULES, clean_lines
 from tests.llm.corpus import documents, prose, with_odd_rows, words
 
 MENU = "Home | News | Shop | Contact"
@@ -59,6 +59,35 @@ def test_failing_lines_go_and_the_loss_decides(spark):
     assert (short.lost_share, short.kept) == (0, False)
 
 
+def failed_rule(line):
+    n_words = len(words(line))
+    separators = sum(line[at - 1 : at + 2] in (" | ", " > ", " › ", " · ", " • ") for at in range(1, len(line)))
+    noise = sum(map(line.count, "#*$%&|<>")) + sum(len(marks) // 2 for marks in re.findall("[!?]+", line))
+    endings = [word.decode().rstrip("\"'”’»)]")[-1:] for word in words(line)]
+    has_sentence = set(endings) & set(".!?…") or set(line) & set("。！？।؟۔")
+    failures = {
+        "navigation": 5 * separators > n_words,
+        "boilerplate": len(line.encode()) <= 200 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES),
+        "punctuation": n_words and (not has_sentence or 2 * noise > n_words),
+    }
+    return next((rule for rule, fails in failures.items() if fails), None)
+
+
+def test_line_verdicts_equal_plain_python(spark):
+    rng = random.Random(1)
+    pieces = [*"|›#.!?…。”)\t", "!!", " | ", "a.b", "Privacy POLICY", "x" * 90, *"\n\n", *[" ", "kaki "] * 9]
+    texts = [prose(seed, 60) + "\n" + "".join(rng.choices(pieces, k=seed)) for seed in range(300)]
+    result, seen = clean_lines(documents(spark, with_odd_rows(texts))).collect(), Counter()
+    for row in result:
+        lines = (row.text or "").split("\n")
+        verdicts, lost = Counter(map(failed_rule, lines)), "".join(filter(failed_rule, lines))
+        assert [row[f"n_{rule}_lines"] for rule in RULES] == [verdicts[rule] for rule in RULES]
+        assert row.clean_text == "\n".join(line for line in lines if not failed_rule(line))
+        assert row.kept == (not row.base_failed and 5 * len(lost.encode()) <= 2 * len(row.text.encode()))
+        seen += verdicts + Counter([row.kept])
+    assert min(seen[case] for case in (*RULES, True, False)) > 20
+
+
 def test_the_plan_has_no_python_and_no_shuffle(spark, sample_dir, capsys):
     clean_lines(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("kept").explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)

@@ -10,8 +10,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ringfence.functions.constants import small_table
 from ringfence.llm.bpe import TOKEN_ID
+from ringfence.llm.language_id import train_language_model
 from ringfence.llm.queries import BYTE_TOKENIZER, tokenizer_file
-from tests.llm.corpus import prose
+from ringfence.operators.columns import MissingColumnsError
+from tests.llm.corpus import SYLLABLES, documents, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ("row", "score", "spans", "kept", "n_bytes", "edited", "version", "odd.name")
@@ -70,3 +72,24 @@ def test_a_later_stage_passes_null_and_empty_texts_unchanged(spark, name):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_null_and_empty_texts_are_packed_as_the_end_token(spark):
+    pieces = corpus_pipeline.pack_sequences(spark, table(spark, [(1, None), (2, "")]), "").collect()
+    assert sorted((piece.doc_id, piece.token_ids) for piece in pieces) == [(1, bytes(4)), (2, bytes(4))]
+
+
+def test_unlabelled_documents_need_a_saved_model_to_be_rejected(spark, tmp_path, caplog):
+    def kept(docs):
+        return sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect())
+
+    in_equal_parts = " ".join(prose(1, size, language) for size, language in zip((60, 40, 30, 30), SYLLABLES))
+    docs = documents(spark, enumerate([prose(1, 50), prose(2, 20_000, "cc"), in_equal_parts, "123", "", None]))
+    with pytest.raises(MissingColumnsError, match="no language model"):
+        kept(docs)
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [0, 1, 2]
+    assert "no language is known" in caplog.text
+
+    labelled = small_table(spark, [(lang, prose(3, 300, lang)) for lang in SYLLABLES], "lang string, text string")
+    train_language_model(labelled).save(spark, str(tmp_path / corpus_pipeline.LANGUAGE_MODEL))
+    assert kept(docs) == [0, 1]

@@ -1,13 +1,16 @@
 """The pairwise ranker on made-up preferences, prose and junk."""
 
+import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from ringfence.functions.constants import small_table
+from ringfence.llm.quality_features import CHARACTER_CLASSES
 from ringfence.llm.quality_ranker import Ranking, minimise_logistic_loss, preference_pairs, score_quality
-from tests.llm.corpus import documents, prose, with_odd_rows
+from tests.llm.corpus import documents, prose, with_odd_rows, words
 
 # Ways to corrupt a text on purpose.
 SPOILERS = (
@@ -56,3 +59,33 @@ def test_a_given_quantile_of_all_documents_fails(spark):
 def test_without_both_labels_every_score_is_a_half(spark, rows):
     result = score_quality(documents(spark, rows), labels(spark, [(1, 1)])).collect()
     assert [(row.score, row.predicted) for row in result] == [(0.5, 1)] * len(rows)
+
+
+def plain_features(text):
+    data, tokens = text.encode(), words(text)
+    counts = [sum(map(data.count, characters.encode())) for characters in CHARACTER_CLASSES.values()]
+    shares = [math.sqrt(count / len(data)) for count in (*counts, len(data) - sum(counts))]
+    runs = [list(zip(*(tokens[step:] for step in range(width)))) for width in (1, 2, 5)]
+    sizes = [math.log1p(len(tokens)), (1 + len(tokens)) ** -0.5, math.log1p(sum(map(len, tokens)) / len(tokens))]
+    return [*shares, *(1 - len(set(own)) / len(own) for own in runs), *sizes]
+
+
+def test_strengths_and_threshold_equal_plain_descent_and_trying_every_cut(spark):
+    texts, ridge = [*TEXTS, prose(1, 20_000)], 5.0
+    noisy = [(doc_id, 1 - quality if doc_id % 17 == 0 else quality) for doc_id, quality in QUALITY[:100]]
+    features = np.array(list(map(plain_features, texts)))
+    pairs = preference_pairs(labels(spark, noisy), opponents=4).collect()
+    gaps, weights = np.array([features[better] - features[worse] for better, worse in pairs]), 0 * features[0]
+    rate = 1 / (np.square(gaps).sum() / 4 + ridge)
+    for _ in range(5_000):
+        weights += rate * (gaps.T @ (1 / (1 + np.exp(gaps @ weights))) - ridge * weights)
+    strengths = features @ weights
+
+    def judged(gap):
+        return sum((strengths[doc_id] * 64 > sum(gap) / 2) != quality for doc_id, quality in noisy), gap[0] - gap[1]
+
+    threshold = sum(min(pairwise(sorted(set(np.rint(strengths * 64)))), key=judged)) / 128
+    docs = documents(spark, enumerate(texts))
+    result = sorted(score_quality(docs, labels(spark, noisy), Ranking(ridge=ridge)).collect())
+    assert [row.strength for row in result] == pytest.approx(strengths, abs=1e-6)
+    assert [row.score for row in result] == pytest.approx(1 / (1 + np.exp(threshold - strengths)), abs=1e-6)

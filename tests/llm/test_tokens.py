@@ -1,6 +1,7 @@
 """Encoding, decoding and packing against the ``tokenizers`` library."""
 
 import json
+import math
 from collections import Counter, defaultdict
 from itertools import pairwise, product
 from pathlib import Path
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ringfence.functions.constants import small_table
+from ringfence.llm.arrays import mix
 from ringfence.llm.bpe import TOKEN_ID, BytePairCodec, decode_documents, encode_documents
 from ringfence.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from ringfence.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
@@ -97,6 +99,16 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_curve_key(ids):
+    def hashed(number):
+        return int(mix(np.array([number]))[0])
+
+    counts = Counter(hashed(token) % 512 for token in ids)
+    weights = {feature: round(math.sqrt(count / len(ids)) * 2**20) / 2**20 for feature, count in counts.items()}
+    point = (sum(own if hashed(4 * at + axis) >> 63 else -own for at, own in weights.items()) for axis in range(4))
+    return hilbert_keys(np.array([[int(32_767 / (1 + math.exp(-1.7 * x))) for x in point]]), 15)[0]
+
+
 def test_packing_places_every_token_once_and_like_with_like(spark):
     file, languages = tokenizer_file(BYTE_TOKENIZER), ["aa", "bb", "cc"] * 20
     library = Tokenizer.from_file(file)
@@ -117,12 +129,14 @@ def test_packing_places_every_token_once_and_like_with_like(spark):
     found = Counter((doc_id, size, tuple(ids)) for (_, doc_id, size), ids in restored.items())
     assert found == Counter((doc_id, len(ids), ids) for doc_id, ids in expected)
 
+    order = [(piece.curve_key, -1 if piece.doc_id is None else piece.doc_id) for piece in pieces if piece.start == 0]
+    assert order == sorted((plain_curve_key(ids_of(library, text)), -1 if at is None else at) for at, text in rows)
     along_curve = [languages[doc_id] for _, doc_id, _ in restored if doc_id in range(2, 60)]
     assert sum(one != other for one, other in pairwise(along_curve)) < 15
     sequences = sorted(assemble_sequences(packed, 256).collect())
     assert np.frombuffer(b"".join(row.token_ids for row in sequences), TOKEN_ID).tolist()[: len(stream)] == stream
     assert Counter(pack_documents(docs.repartition(5), file, sequence_length=256).collect()) == Counter(pieces)
-    assert pack_documents(documents(spark, []), file).isEmpty()
+    assert pack_documents(documents(spark, []), file).isEmpty() and assemble_sequences(packed.limit(0)).isEmpty()
 
 
 def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
