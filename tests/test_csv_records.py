@@ -39,7 +39,8 @@ def read(spark, tmp_path, configure):
 
 
 def test_every_record_that_a_csv_writer_wrote_comes_back_once(read):
-    rng, pieces = random.Random(0), ["\n", "\n\n", "\r\n", "\r", '"', ",", "é😀", " ", f"\nghost,{DAY},row\n", '",\n"']
+    rng = random.Random(0)
+    pieces = ["\n", "\n\n", "\r\n", "\r", '"', ",", "é😀", " ", f"\nghost,{DAY},row\n", '",\n"']
     values = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(600)]
     values[100:100] = [f"ghost,{DAY},row\n" * 100, "\n" * 1_000, *["plain"] * 100, "x" * 1_000 + "\n" + "y" * 1_000]
     rows = [(f"s{at % 500}", value) for at, value in enumerate(values)]
