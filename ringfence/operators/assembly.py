@@ -23,6 +23,8 @@ from ringfence.operators.vectors import MatrixStep, apply_step
 from ringfence.scratch import measured
 from ringfence.settings import MISSING_INPUT, NUMERIC_LAYOUT, DayRange, NumericLayout
 
+MAX_BROADCAST_KEY_HASHES = 1_000_000
+
 
 @dataclass(frozen=True)
 class StoredSessions:
@@ -67,14 +69,23 @@ class FeatureFeeds:
     def narrowed_to(self, wanted: DataFrame, extent: Sequence | None = None) -> FeatureFeeds:
         """Cheaply shed rows whose ``session_key`` is not in ``wanted``, before they are parsed or shuffled.
 
-        Other days are skipped, and other keys fail a Bloom filter. A few unwanted session-days remain, so an exact
-        join has to follow. ``extent`` is the result of :func:`key_extent` on ``wanted``, if that is known already.
+        Other days are skipped. Other keys are told by the wanted ones' hashes while those are few enough to broadcast,
+        and beyond that by a Bloom filter. Unwanted rows may remain, so an exact join has to follow. ``extent`` is the
+        result of :func:`key_extent` on ``wanted``, if that is known already.
         """
         n_keys, first, last = extent or wanted.agg(*key_extent()).first()
         if n_keys == 0:
             return self._each(lambda feed: feed.limit(0))
+        feeds = self._each(lambda feed: filter_event_days(feed, DayRange(first, last)))
+        if n_keys > MAX_BROADCAST_KEY_HASHES:
+            return feeds.sifted_by(wanted, n_keys)
+        hashes = F.broadcast(wanted.select(F.xxhash64("session_key").alias("_wanted")))
+        return feeds._each(lambda feed: feed.join(hashes, F.xxhash64("session_key") == F.col("_wanted"), "semi"))
+
+    def sifted_by(self, wanted: DataFrame, n_keys: int) -> FeatureFeeds:
+        """All rows of the ``n_keys`` session-days in ``wanted``, and of the few others that pass their Bloom filter."""
         keys = BloomFilter.of(wanted, "session_key", n_keys).computed()
-        return self._each(lambda feed: keys.sift(filter_event_days(feed, DayRange(first, last)), "session_key"))
+        return self._each(lambda feed: keys.sift(feed, "session_key"))
 
     def union(self, other: FeatureFeeds) -> FeatureFeeds:
         """The rows of both, matched by column name. Repeats stay, and a column that one lacks is null there."""

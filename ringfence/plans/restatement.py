@@ -85,7 +85,7 @@ def restate_sessions(
     changes = Changes.between(filter_date_range(table.read(), "session_date", days), current, "session_key")
     log.info("%d session-days are new or have changed, and %d have vanished", changes.n_changed, changes.n_vanished)
     if changes:
-        feeds = feeds.narrowed_to(changes.changed) if table.has_revision(0) else feeds
+        feeds = feeds.sifted_by(changes.changed, changes.n_changed) if table.has_revision(0) else feeds
         rows = _score(changes.changed, feeds, model, layout, categories)
         table.upsert(rows, removed=with_key_parts(changes.vanished))
 

@@ -15,7 +15,7 @@ from ringfence.operators.assembly import FeatureFeeds
 from ringfence.operators.filters import with_key_parts
 from ringfence.operators.labels import label_events
 from ringfence.operators.skew import broadcast_or_salted_join
-from ringfence.scratch import materialize, scratch_table
+from ringfence.scratch import materialize, measured, scratch_table
 from ringfence.session import run_concurrently
 from ringfence.settings import ClusterSettings, DayRange
 from ringfence.sources.csv_outputs import deliver_csv
@@ -31,8 +31,8 @@ def run_export(
     Every day of the window is replaced, by files with only a header if it has nothing; other days stay. A value with a
     line break is quoted, so such files have to be read as multi-line. Returns :func:`delivered_counts`.
     """
-    tags = materialize(tag_sessions(tables, window, good_one_in))
-    feeds = tables.feature_feeds(window).narrowed_to(tags)
+    tags, (n_tags,) = measured(tag_sessions(tables, window, good_one_in), F.count("*"))
+    feeds = tables.feature_feeds(window).sifted_by(tags, n_tags)
     tags = materialize(_in_both(tags, feeds))
 
     def of_tagged(feed: DataFrame) -> DataFrame:
