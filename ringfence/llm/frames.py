@@ -62,19 +62,18 @@ def row_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias(doc), F.xxhash64("doc_id", "text").alias(version)]
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of the materialized ``findings``, with at most one row per ``ROW_KEY``; null where it has none.
+def attach(docs: DataFrame, findings: DataFrame, usually_few: bool = False) -> DataFrame:
+    """Add the columns of ``findings``, which has at most one row per ``ROW_KEY``; null where it has none.
 
-    They are broadcast if their rows and the elements of their arrays are few, so that no text is shuffled.
+    Materialized findings that are ``usually_few`` are counted, and if they are few, broadcast so that no text moves.
     """
-    elements = (F.zeroifnull(F.array_size(name)) for name, kind in findings.dtypes if kind.startswith("array"))
-    (weight,) = findings.agg(F.zeroifnull(F.sum(sum(elements, F.lit(1))))).first()
     *keys, holder = (unused_name(docs, name) for name in (*ROW_KEY, "finding"))
     keyed = docs.withColumns(dict(zip(keys, row_key())))
     packed = findings.select(*ROW_KEY, F.struct(*findings.drop(*ROW_KEY).columns)).toDF(*keys, holder)
     # A hash join spares the texts a sort. Only the findings are held in memory, and their keys are distinct.
-    joined = keyed.join(packed.hint("broadcast" if weight <= MAX_BROADCAST_ROWS else "shuffle_hash"), keys, "left")
-    return with_fields(joined.drop(*keys), F.col(holder)).drop(holder)
+    strategy = "broadcast" if usually_few and _rows_and_elements(findings) <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    joined = keyed.join(packed.hint(strategy), keys, "left").drop(*keys)
+    return with_fields(joined, F.col(holder)).drop(holder)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -127,6 +126,11 @@ def map_tasks(
     return df.mapInArrow(in_batches, schema)
 
 
+def _rows_and_elements(df: DataFrame) -> int:
+    elements = (F.zeroifnull(F.array_size(name)) for name, kind in df.dtypes if kind.startswith("array"))
+    return df.agg(F.zeroifnull(F.sum(sum(elements, F.lit(1))))).first()[0]
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` that are sorted by ``keys`` anew, into as many whole groups at a time as fit in ``rows``."""
     unfinished = []

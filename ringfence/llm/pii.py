@@ -84,7 +84,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     span = F.struct("start", rank, "kind", "end", "confidence", "masked_bytes")
     ordered = F.transform(F.sort_array(F.collect_set(span)), lambda one: one.dropFields("rank"))
     spans = settle(found.groupBy(*ROW_KEY).agg(ordered.alias("spans")))
-    return attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
+    return attach(docs, spans, usually_few=True).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def masked_text(text: Column, spans: Column) -> Column:
