@@ -8,6 +8,7 @@ One suffix array of a whole corpus fits no task, so the corpus is split without
 3. Tasks gather whole anchors into collections and build each one's suffix and common-prefix arrays
    (:mod:`ringfence.llm.window_matches`). Neighbours in them that share a whole window are the repeats.
 4. An anchor whose different fragments would fill half a collection goes through the same steps with a longer anchor.
+   That cuts each into a few, of which most are settled. The last anchor is a whole window and has just one fragment.
 
 Hashes only decide where bytes go. Whether a window repeats is always decided on the bytes.
 """
@@ -34,6 +35,8 @@ PIECE = [*ROW_KEY, "origin"]
 PIECE_BYTES = 1 << 16
 COLLECTION_FRAGMENTS = 999
 BYTES_PER_ROUND = 32 << 20
+# Into about how many fragments a longer anchor cuts a crowded one.
+REFINEMENT = 5
 
 
 def remove_repeats(
@@ -110,7 +113,8 @@ class _Search:
         marks = marks.union(settle(self._judge(anchors.join_to(fragments, "anchor", "anti", hot, PIECE))))
         crowded = settle(anchors.join_to(fragments, "anchor", "semi", hot, PIECE).drop("anchor"))
         undecided = self._mark(crowded.where(F.col("copies") == 1), F.col("origin"), F.length("data"), -1)
-        return marks.union(undecided).union(self.marks(crowded, self.window))
+        longer = self.window - (self.window - anchor_length) // REFINEMENT
+        return marks.union(undecided).union(self.marks(crowded, longer))
 
     def _mark(self, rows: DataFrame, first: Column, length: Column, weight: int) -> DataFrame:
         stop = first + length - (self.window - 1)
