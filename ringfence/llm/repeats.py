@@ -91,13 +91,14 @@ class _Search:
     collection_size: int
     work_folder: str
 
-    def marks(self, pieces: DataFrame, anchor_length: int) -> DataFrame:
+    def marks(self, pieces: DataFrame, anchor_length: int, sift: bool = True) -> DataFrame:
         """Runs of windows from ``first`` up to ``stop`` with a ``weight``. A window repeats if its total is positive.
 
         Fragments with a recurring anchor are marked +1, and the windows that prove unique in them -1. A unique window
-        lies in a fragment with one copy, so no verdict has to be sent back to the many copies of a common one.
+        lies in a fragment with one copy, so no verdict has to be sent back to the many copies of a common one. Without
+        ``sift`` every anchor is taken to recur, as most do in the pieces of a crowded one.
         """
-        suspects = settle(self._suspects(pieces, anchor_length))
+        suspects = settle(self._suspects(pieces, anchor_length, sift))
         fragments = settle(_distinct_fragments(pieces, suspects))
         suspected = suspects.select(*PIECE, F.inline("fragments"))
         marks = self._mark(suspected, F.col("origin") + F.col("start"), F.col("length"), 1)
@@ -114,14 +115,14 @@ class _Search:
         crowded = settle(anchors.join_to(fragments, "anchor", "semi", hot, PIECE).drop("anchor"))
         undecided = self._mark(crowded.where(F.col("copies") == 1), F.col("origin"), F.length("data"), -1)
         longer = self.window - (self.window - anchor_length) // REFINEMENT
-        return marks.union(undecided).union(self.marks(crowded, longer))
+        return marks.union(undecided).union(self.marks(crowded, longer, sift=False))
 
     def _mark(self, rows: DataFrame, first: Column, length: Column, weight: int) -> DataFrame:
         stop = first + length - (self.window - 1)
         return rows.select(*ROW_KEY, first.alias("first"), stop.alias("stop"), F.lit(weight).alias("weight"))
 
-    def _suspects(self, pieces: DataFrame, anchor_length: int) -> DataFrame:
-        """For each piece, the ``fragments`` whose anchor occurs more than once in the corpus."""
+    def _suspects(self, pieces: DataFrame, anchor_length: int, sift: bool) -> DataFrame:
+        """For each piece, its ``fragments``; with ``sift`` only those whose anchor occurs more than once."""
 
         def find_anchors(batch: pa.RecordBatch) -> Iterator[Columns]:
             keys = [batch[name].to_numpy() for name in (*PIECE, "copies")]
@@ -130,11 +131,13 @@ class _Search:
                 yield [*(key[block][piece] for key in keys), *fragments]
 
         schema = "doc long, version long, origin int, copies int, start int, length int, anchor_at int, anchor long"
-        hot = hot_keys_in_probe(map_batches(probe(pieces), find_anchors, schema), "anchor")
-        anchors = with_frequency(map_batches(pieces, find_anchors, schema), "anchor", hot, [*PIECE, "start"])
-        recurring = anchors.where((F.col("frequency") > 1) | (F.col("copies") > 1))
+        anchors = map_batches(pieces, find_anchors, schema)
+        if sift:
+            hot = hot_keys_in_probe(map_batches(probe(pieces), find_anchors, schema), "anchor")
+            counted = with_frequency(anchors, "anchor", hot, [*PIECE, "start"])
+            anchors = counted.where((F.col("frequency") > 1) | (F.col("copies") > 1))
         fragment = F.struct("start", "length", "anchor_at", "anchor")
-        return recurring.groupBy(*PIECE).agg(F.collect_set(fragment).alias("fragments"))
+        return anchors.groupBy(*PIECE).agg(F.collect_set(fragment).alias("fragments"))
 
     def _judge(self, fragments: DataFrame) -> DataFrame:
         """Marks for the windows that occur once."""
