@@ -133,7 +133,7 @@ class _Page:
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_characters = self.shared_depth = 0
-        self.after_break = False
+        self.after_break = self.past_title = False
 
     def add_text(self, text: str) -> None:
         _, _, is_link, is_hidden = self.stack[-1]
@@ -189,7 +189,9 @@ class _Page:
         _, element, is_link, is_hidden = self.stack[-1]
         classes, region, is_main, hides = _read_tag(tag, attributes, self.open_tags["article"] > 0)
         if self._is_block(tag):
-            element = Element(tag, classes, element, element.depth + 1, region, is_main, tag == "h1")
+            is_title = tag == "h1" and not self.past_title
+            self.past_title |= is_title and self.open_tags["article"] + self.open_tags["main"] > 0
+            element = Element(tag, classes, element, element.depth + 1, region, is_main, is_title)
             self.elements.append(element)
         else:
             is_link |= region == FURNITURE

@@ -89,14 +89,17 @@ def label_blocks(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 def first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     """Each block's own label: ``GOOD`` or ``BAD``, or the undecided ``LIKELY`` or ``SHORT``.
 
-    If the page marks an article that has a title, prose elsewhere is bad. If no block is good, as in a brief news item,
-    the most promising undecided one is taken to be.
+    If the page marks an article that has the title or most of the prose, what lies elsewhere is bad. If no block is
+    good, as in a brief news item, the most promising undecided one is taken to be.
     """
-    has_article = any(block.element.region == ARTICLE and block.element.tag == "h1" for block in blocks)
-    labels = [
-        BAD if is_comment or (has_article and block.element.region != ARTICLE) else _own_label(block, rules)
-        for block, is_comment in zip(blocks, _under_comments_heading(blocks))
-    ]
+    comments = _under_comments_heading(blocks)
+    labels = [BAD if is_comment else _own_label(block, rules) for block, is_comment in zip(blocks, comments)]
+    good = [(block, block.element.region == ARTICLE) for block, label in zip(blocks, labels) if label == GOOD]
+    has_title = any(is_marked and block.element.tag == "h1" for block, is_marked in good)
+    if has_title or sum(len(block.text) * (1 if is_marked else -1) for block, is_marked in good) > 0:
+        for at, block in enumerate(blocks):
+            if block.element.region != ARTICLE and (has_title or block.element.tag != "h1"):
+                labels[at] = BAD
 
     def promise(at: int) -> tuple[bool, bool, bool]:
         return blocks[at].element.region == ARTICLE, blocks[at].element.tag == "h1", labels[at] == LIKELY

@@ -42,7 +42,7 @@ LAYOUTS = {
     "semantic": f"""
         <header><h1>Site</h1><p>{long("Motto")}</p></header><nav>{MENU}</nav>
         <main><article>{ARTICLE}<aside>{long("Aside")}</aside><footer>Filed under mills</footer></article>
-        <section id="comments"><article><p>{long("Comment")}</p></article></section></main>
+        <section id="comments"><article><h1>Re</h1><p>{long("Comment")}</p></article></section></main>
         <div>{long("Unnamed")}</div><form><label>{SENTENCE}</label><input></form><footer>{long("Footer")}</footer>""",
     "named": f"""
         <div id=topNav>{MENU}</div><div class='box cookie-notice'><p>{long("Cookies")}</p></div>
@@ -55,6 +55,7 @@ LAYOUTS = {
         <div><h3>2 Comments</h3><div><p>{long("Comment")}</p></div></div><div>© Mill. {SENTENCE}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Buy now<tr><td>© Mill</table>",
     "wrapped": f"<form><div class='content-sidebar-wrap'>{MENU}<main>{ARTICLE}</main></div></form>",
+    "titled outside": ARTICLE.replace("</h1>", "</h1><article>") + f"</article><div>{long('Unnamed')}</div>",
     "titled apart": "<article><header><h1><a href=/>The mill</a></h1></header>" + ARTICLE.partition("</h1>")[2],
 }
 
