@@ -91,6 +91,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         *map(count, SEED_FORMATS),
         F.sha2(spell(seeds), 256).alias("base_sha256"),
         spell(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

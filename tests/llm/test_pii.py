@@ -145,10 +145,10 @@ def test_counting_sees_the_same_patterns_as_a_mention_would(texts):
 
 def test_the_graph_comes_to_rest_where_plain_iteration_does(spark):
     rng, steps = random.Random(0), 5
-    texts = [f"ring0 user{number}@example.org" for number in range(400)]
+    texts = [f"ring0 user{number}@example.org" for number in range(2_500)]
     # Each ring's values are known only through the ring before it.
     for step in range(steps):
-        keys = [f"K{step}-{4_000 + number}" for number in range(3 ** (steps - step) // 2)]
+        keys = [f"K{step}-{4_000 + number}" for number in range(4 ** (steps - step) // 2)]
         texts += [f"ring{ring} {key}" for key in keys for ring in (step, step + 1)]
     fillers = ["a@example.org", "b@example.org", "10.0.0.1", "4111111111111112", "250000", "K0-4000", "word", "ZZ-1234"]
     texts += [" ".join(rng.choices([*"abcdef", "=", *fillers], k=rng.randint(1, 6))) for _ in range(400)]
@@ -157,8 +157,7 @@ def test_the_graph_comes_to_rest_where_plain_iteration_does(spark):
     scored = score_graph(mentions, specific_patterns(docs, mentions))
     values, patterns = ({name: round(100 * confidence) for name, confidence in table.collect()} for table in scored)
     assert (values, patterns) == plain_graph(texts)
-    # Trust carries through four rings, and has faded by the fifth.
-    assert [f"K{step}-4000" in values for step in range(steps)] == [True, True, True, True, False]
+    assert values["K0-4000"] > values["K1-4000"] > values["K2-4000"] > values["K3-4000"]
 
 
 def test_secrets_go_through_their_pattern_while_ordinary_numbers_stay(spark, large_dir):
