@@ -38,13 +38,13 @@ class StoredSessions:
         scalars, categories = set(manifest.numeric_layout.scalars), set(manifest.categories)
         return scalars.issubset(self.means.columns) and categories.issubset(self.modes.columns)
 
-    def joined(self, manifest: Manifest) -> DataFrame:
-        """Each session-day with means, as :func:`inputs_of_sessions` takes it. Equal buckets spare the shuffle."""
+    def joined(self, manifest: Manifest, how: str = "left") -> DataFrame:
+        """The means with the modes, as :func:`inputs_of_sessions` takes them. Equal buckets spare the shuffle."""
         layout = manifest.numeric_layout
         features = F.concat(F.array(*map(quoted, layout.scalars)).cast("array<double>"), layout.vector)
         means = self.means.select("session_key", "n_rows", features.alias("features"))
         modes = self.modes.select("session_key", category_array(manifest.categories).alias("categories"))
-        return means.join(modes.hint("merge"), "session_key", "left")
+        return means.join(modes.hint("merge"), "session_key", how)
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,8 @@ class FeatureFeeds:
         )
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> FeatureFeeds:
-        return FeatureFeeds(change(self.numeric), change(self.categories))
+        sessions = self.sessions and StoredSessions(change(self.sessions.means), change(self.sessions.modes))
+        return FeatureFeeds(change(self.numeric), change(self.categories), sessions)
 
 
 def key_extent() -> list[Column]:
@@ -192,8 +193,12 @@ def training_set(
     labels, (most, *extent) = measured(labels, F.max(F.array_max("tags.copies")), *key_extent())
 
     feeds = feeds.narrowed_to(labels, extent)
-    modes = consolidate_mode(feeds.categories, manifest.categories).join(labels.hint("merge"), "session_key")
-    inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, [manifest], "inner", step)
+    if feeds.sessions and feeds.sessions.covers(manifest):
+        in_both = feeds.sessions.joined(manifest, "inner").join(labels.hint("merge"), "session_key")
+        inputs = inputs_of_sessions(in_both, manifest.numeric_layout, manifest.categories, manifest, step)
+    else:
+        modes = consolidate_mode(feeds.categories, manifest.categories).join(labels.hint("merge"), "session_key")
+        inputs = assemble_inputs(feeds.numeric, modes, manifest.categories, [manifest], "inner", step)
     per_tag = inputs.select("session_key", F.inline("tags"), *inputs.drop("session_key", "tags", "n_rows").columns)
     rows = repeat_rows(per_tag, "copies", ["session_key"], most or 0)
     return rows.withColumn("row_id", F.xxhash64("session_key", "tag", "copy")).drop("copy")

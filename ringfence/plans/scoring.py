@@ -94,7 +94,7 @@ def _score_days(tables: Tables, model: Model, folder: str, days: DayRange) -> No
     tables.require("signup_events", "detections", "risk_alerts", "enforcements")
 
     if feeds.sessions:
-        write_audit_snapshot(feeds.sessions.modes, f"{folder}/audit", days)
+        write_audit_snapshot(feeds.sessions.modes.drop("event_time"), f"{folder}/audit", days)
         decided = score_sessions(feeds, model)
     else:
         snapshot = write_audit_snapshot(mode_columns(feeds.categories, audited), f"{folder}/audit", days)

@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringfence.settings import DayRange
 from ringfence.sources.files import child_names, is_complete, mark_complete, read_json, write_json
@@ -28,12 +29,16 @@ _DAY_PREFIX = "session_date="
 
 
 def write_sessions(sessions: DataFrame, feed_folder: str, day: date, buckets: int) -> None:
-    """Store one row per ``session_key`` of ``day`` in ``buckets`` files, each sorted by that key."""
+    """Store one row per ``session_key`` of ``day`` in ``buckets`` files, each sorted by that key.
+
+    The day becomes their ``event_time``, so that the filters on a feed's rows apply to them too.
+    """
     spark, folder = sessions.sparkSession, _folder(feed_folder, str(day))
-    writer = sessions.repartition(buckets, "session_key").write.bucketBy(buckets, "session_key").sortBy("session_key")
+    dated = sessions.withColumn("event_time", F.lit(str(day)))
+    writer = dated.repartition(buckets, "session_key").write.bucketBy(buckets, "session_key").sortBy("session_key")
     with _passing_table(spark) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=f"{folder}/rows")
-    write_json(spark, f"{folder}/layout.json", {"buckets": buckets, "schema": sessions.schema.toNullable().toDDL()})
+    write_json(spark, f"{folder}/layout.json", {"buckets": buckets, "schema": dated.schema.toNullable().toDDL()})
     mark_complete(spark, folder)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringfence.functions.constants import small_table
+from ringfence.operators.bloom import BloomFilter
 from ringfence.operators.ranking import top_per_group
 from ringfence.operators.skew import MAX_BROADCAST_ROWS
 from ringfence.sources.files import IncompleteOutputError, exists, is_complete, mark_complete
@@ -102,7 +103,9 @@ class KeyedTable:
         for column, days in zip(self._partitions, day_sets):
             rows = rows.where(F.col(column).isin([F.lit(day.isoformat()).cast("date") for day in days]))
         keys = wanted.select(*(key for key in self.keys if key in wanted.columns))
-        strategy = "broadcast" if n_keys <= MAX_BROADCAST_ROWS else "merge"
+        strategy = "broadcast"
+        if n_keys > MAX_BROADCAST_ROWS:
+            strategy, rows = "merge", BloomFilter.of(keys, keys.columns[-1], n_keys).sift(rows, keys.columns[-1])
         return rows.join(keys.hint(strategy), keys.columns, "semi").select(*self.columns)
 
     def attached(self, name: str, schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ringfence.operators import bloom, skew
+from ringfence.operators import assembly, bloom, skew
 from ringfence.operators.actions import earliest_action
 from ringfence.operators.assembly import FeatureFeeds
 from ringfence.operators.bloom import BloomFilter
@@ -47,7 +47,8 @@ def test_the_shuffled_history_follows_the_candidates(spark, monkeypatch, as_if_l
     assert rows_of(found) == [(customer, day) for (customer,) in rows_of(candidates, "customerid")]
 
 
-def test_feeds_are_narrowed_to_little_more_than_the_wanted_session_days(spark):
+def test_feeds_are_narrowed_to_little_more_than_the_wanted_session_days(spark, monkeypatch):
+    monkeypatch.setattr(assembly, "MAX_BROADCAST_KEY_HASHES", 100)
     rows = keys(spark, 100_000, name="sessionid").withColumn("event_time", F.lit("2023-04-09"))
     feeds = FeatureFeeds.from_raw(rows, rows)
     narrowed = feeds.narrowed_to(feeds.numeric.where("id % 100 = 0")).categories

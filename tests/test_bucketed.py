@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringfence.cli import main
 from ringfence.model import Manifest, Rate
-from ringfence.operators.assembly import FeatureFeeds, scoring_set
+from ringfence.operators.assembly import FeatureFeeds, scoring_set, training_set
 from ringfence.plans.ingest import load_delivery
 from ringfence.queries.catalog import QUERIES
 from ringfence.session import run_concurrently
@@ -45,10 +45,16 @@ def test_days_with_equal_buckets_need_no_shuffle_and_a_reloaded_day_drops_its_ow
     assert exchanges_of_checked_scoring(spark, tmp_path, None) == 0
     assert [table.name for table in spark.catalog.listTables() if not table.isTemporary] == []
 
-    sessions = Tables(spark, str(tmp_path)).feature_feeds().sessions.joined(MANIFEST)
-    sizes = [size for _, size in sessions.groupBy(F.spark_partition_id()).count().collect()]
+    feeds = Tables(spark, str(tmp_path)).feature_feeds()
+    sizes = [size for _, size in feeds.sessions.joined(MANIFEST).groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 1.2 * min(sizes)
 
+    tagged = [(name, str(DAYS.last), 1) for name in ("stuck", "7", "7", "2999", "absent")]
+    tags = spark.createDataFrame(tagged, "sessionid string, event_time string, tag int")
+    rows, plain = (training_set(one, tags, MANIFEST) for one in (feeds, FeatureFeeds(feeds.numeric, feeds.categories)))
+    assert_same_rows(rows.toArrow(), plain.toArrow())
+    assert final_plan(rows).count("Exchange hashpartitioning") == 1, "only the tags should move"
+
     load(tmp_path, "categories", DAYS.last)
     assert exchanges_of_checked_scoring(spark, tmp_path, DAYS) > 0
     assert exchanges_of_checked_scoring(spark, tmp_path, DayRange.single(DAYS.first)) == 0
