@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def running_means(partials: DataFrame, layout: NumericLayout = NUMERIC_LAYOUT) -
     The partials are added as vectors, so Spark's state holds one packed value per key.
     """
     keys, width = partials.drop("totals").columns, len(layout.features)
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("totals"))))
+    total = F.unwrap_udt(Summarizer.sum(array_to_vector(F.col("totals"))))["values"]
     # Each task has added up its rows already, so Spark's own partial aggregation is left until after the shuffle.
     totals = partials.repartition(*keys).groupBy(*keys).agg(total.alias("totals"))
     # The vectors are summed as running means, which can leave a count a hair off a whole number.

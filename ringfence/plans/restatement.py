@@ -23,7 +23,7 @@ from ringfence.operators.filters import filter_date_range, with_key_parts
 from ringfence.operators.means import consolidate_mean
 from ringfence.operators.modes import consolidate_mode
 from ringfence.operators.scoring import placement_step, with_decision
-from ringfence.plans.scoring import SCORES, action_lists, audited_features, list_candidates
+from ringfence.plans.scoring import LIST_INPUTS, SCORES, action_lists, audited_features, list_candidates
 from ringfence.session import run_together
 from ringfence.settings import NUMERIC_LAYOUT, DayRange, NumericLayout
 from ringfence.sources.csv_outputs import ActionLists
@@ -46,6 +46,7 @@ def run_restatement(tables: Tables, model: Model, folder: str, days: DayRange) -
     """
     spark, feeds, audited = tables.spark, tables.feature_feeds(days), audited_features(tables)
     feeds.require(model.manifest)
+    tables.require(*LIST_INPUTS)
     lists, run_folder = action_lists(spark, folder), _unfinished_run(spark, folder, days)
     before = _lists_before(lists, days, f"{run_folder}/before")
 

@@ -31,6 +31,7 @@ from ringfence.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+LIST_INPUTS = ("signup_events", "detections", "risk_alerts", "enforcements")
 SCORES = {
     "session_key": "string",
     "session_date": "date",
@@ -91,7 +92,7 @@ def list_candidates(tables: Tables, scored: DataFrame, days: DayRange) -> tuple[
 def _score_days(tables: Tables, model: Model, folder: str, days: DayRange) -> None:
     feeds, audited = tables.feature_feeds(days), audited_features(tables)
     feeds.require(model.manifest)
-    tables.require("signup_events", "detections", "risk_alerts", "enforcements")
+    tables.require(*LIST_INPUTS)
 
     if feeds.sessions:
         write_audit_snapshot(feeds.sessions.modes.drop("event_time"), f"{folder}/audit", days)

@@ -21,6 +21,8 @@ _STREAM_DEFAULTS = {
     # Spark guards against chained state because a watermark could drop rows in between, and because a later step
     # sees every revision of an earlier one's rows. Chains here have no watermark and keep only the greatest.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # A task's share of a batch is usually a few thousand keys, whose packed sums need not be sorted to fit in memory.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Expired state can wait for the next rows; a batch of its own would only add an empty revision.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
