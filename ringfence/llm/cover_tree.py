@@ -76,7 +76,7 @@ def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np.ndar
         nodes, opposite = pending.pop()
         ours, theirs = left.one_level_down(nodes), right.one_level_down(opposite)
         cosines = left.points[left.start[ours]] @ right.points[right.start[theirs]].T
-        rows, columns = np.nonzero(chord(cosines) - right.radius[theirs] <= reach + SLACK + left.radius[ours, None])
+        rows, columns = _touching(cosines, left.radius[ours], right.radius[theirs], reach + SLACK)
         ours, theirs, cosines = ours[rows], theirs[columns], cosines[rows, columns]
 
         both_points = (left.size[ours] == 1) & (right.size[theirs] == 1)
@@ -92,6 +92,17 @@ def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np.ndar
     return close
 
 
+def _touching(cosines: np.ndarray, ours: np.ndarray, theirs: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the pairs of balls, with the radii ``ours`` and ``theirs``, that come within ``reach``.
+
+    Taking the larger radius for both gives one least cosine per row and one per column, which spares most distances.
+    """
+    by_row, by_column = (1 - (reach + 2 * radii) ** 2 / 2 - SLACK for radii in (ours, theirs))
+    rows, columns = np.divmod(np.flatnonzero((cosines >= by_row[:, None]) | (cosines >= by_column)), len(theirs))
+    touch = chord(cosines[rows, columns]) <= reach + ours[rows] + theirs[columns]
+    return rows[touch], columns[touch]
+
+
 def _cover(members: np.ndarray, distances: np.ndarray, radius: float) -> Iterator[np.ndarray]:
     """Split ``members`` greedily into balls of the next power of two below ``radius``, each with its centre first."""
     half = 2.0 ** (math.ceil(math.log2(radius) - SLACK) - 1) if radius > SLACK else -1
