@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from ringfence.cli import main
 from ringfence.model import Calibration
