@@ -11,8 +11,10 @@ Pages are independent of each other, so nothing is shuffled, and a page takes ti
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -89,10 +91,11 @@ def label_blocks(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 def first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     """Each block's own label: ``GOOD`` or ``BAD``, or the undecided ``LIKELY`` or ``SHORT``.
 
-    If the page marks an article that has the title or most of the prose, what lies elsewhere is bad. If no block is
-    good, as in a brief news item, the most promising undecided one is taken to be.
+    If the page marks an article that has the title or most of the prose, what lies elsewhere is bad. Failing that, so
+    is what lies apart from the smallest element that has both. If no block is good, as in a brief news item, the most
+    promising undecided one is taken to be.
     """
-    comments = _under_comments_heading(blocks)
+    comments = list(_under_comments_heading(blocks))
     labels = [BAD if is_comment else _own_label(block, rules) for block, is_comment in zip(blocks, comments)]
     good = [(block, block.element.region == ARTICLE) for block, label in zip(blocks, labels) if label == GOOD]
     has_title = any(is_marked and block.element.tag == "h1" for block, is_marked in good)
@@ -100,6 +103,12 @@ def first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
         for at, block in enumerate(blocks):
             if block.element.region != ARTICLE and (has_title or block.element.tag != "h1"):
                 labels[at] = BAD
+    elif apart := _apart_from_titled_prose(blocks, labels):
+        for at, block in enumerate(blocks):
+            if at in apart:
+                labels[at] = BAD
+            elif labels[at] == BAD and not comments[at]:
+                labels[at] = _own_label(block, rules, with_title=True)
 
     def promise(at: int) -> tuple[bool, bool, bool]:
         return blocks[at].element.region == ARTICLE, blocks[at].element.tag == "h1", labels[at] == LIKELY
@@ -143,7 +152,7 @@ def second_pass(blocks: Sequence[Block], labels: Sequence[str]) -> list[bool]:
     return [label == GOOD or (label != BAD and inherits_good(at)) for at, label in enumerate(labels)]
 
 
-def _own_label(block: Block, rules: BlockRules) -> str:
+def _own_label(block: Block, rules: BlockRules, with_title: bool = False) -> str:
     text, in_article = block.text, block.element.region == ARTICLE
     if in_article and block.element.tag == "h1":
         return GOOD
@@ -156,11 +165,43 @@ def _own_label(block: Block, rules: BlockRules) -> str:
     words = _WORD.findall(text.lower())
     density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density < rules.some_stop_words:
-        # Code, tables and other languages lack stop words just as keyword lists do; only the markup tells them apart.
-        return BAD if len(text) >= rules.long and not in_article else SHORT
+        # Code, tables and other languages lack stop words just as keyword lists do; only their place tells them apart.
+        return BAD if len(text) >= rules.long and not (in_article or with_title) else SHORT
     return GOOD if len(text) >= rules.long and density >= rules.many_stop_words else LIKELY
 
 
+def _apart_from_titled_prose(blocks: Sequence[Block], labels: Sequence[str]) -> set[int]:
+    """The blocks outside the smallest element that holds the title and most of the prose; none if either is lacking.
+
+    Later siblings with that element's tag and classes may be further sections of the article, and are spared.
+    """
+    title = next((at for at, block in enumerate(blocks) if block.element.tag == "h1" and labels[at] != BAD), None)
+    if title is None:
+        return set()
+    steps = [block.shared_depth for block in blocks]
+    before, after = list(accumulate(steps[title:0:-1], min)), accumulate(steps[title + 1 :], min)
+    nearness = [*reversed(before), blocks[title].element.depth, *after]
+    prose: Counter[int] = Counter()
+    for at, label in enumerate(labels):
+        if label in (GOOD, LIKELY) and at != title:
+            prose[nearness[at]] += len(blocks[at].text)
+    depths, half = sorted(prose, reverse=True), prose.total() / 2
+    level = next((depth for depth, held in zip(depths, accumulate(map(prose.get, depths))) if held > half), 0)
+
+    def kind_at_level(element: Element) -> tuple[Element | None, str, str]:
+        while element.depth > level:
+            element = element.parent
+        return element.parent, element.tag, element.classes
+
+    own_kind, is_section, apart = kind_at_level(blocks[title].element), False, set()
+    for at, block in enumerate(blocks):
+        if at > title and block.shared_depth < level:
+            is_section = kind_at_level(block.element) == own_kind
+        if nearness[at] < level and not is_section:
+            apart.add(at)
+    return apart
+
+
 def _under_comments_heading(blocks: Iterable[Block]) -> Iterator[bool]:
     """Whether each block is in an unmarked section that is headed as comments, up to the next heading of its rank."""
     heading = None

@@ -53,6 +53,11 @@ LAYOUTS = {
         <div>{MENU}</div><div>{SENTENCE}</div><div>{ARTICLE}</div><div>Buy now</div>
         <div><h3>More</h3>{MENU}<p>{KEYWORDS}</p></div>
         <div><h3>2 Comments</h3><div><p>{long("Comment")}</p></div></div><div>© Mill. {SENTENCE}</div>""",
+    "meaningless names": f"""
+        <div class=x1>{long("Cookies")}</div><div class=x2><div class=x3>{ARTICLE}</div>
+        <div class=x4><b>Ann</b><p>{SENTENCE}</p></div></div>""",
+    "prose beside": f"<div class=x1>{ARTICLE}</div><div class=x2><h3>About</h3><p>{long('Side')}</p></div>",
+    "prose before": f"<div><p>{long('Notice')}</p></div><div>{ARTICLE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Buy now<tr><td>© Mill</table>",
     "wrapped": f"<form><div class='content-sidebar-wrap'>{MENU}<main>{ARTICLE}</main></div></form>",
     "titled outside": ARTICLE.replace("</h1>", "</h1><article>") + f"</article><div>{long('Unnamed')}</div>",
@@ -92,6 +97,20 @@ def test_a_brief_item_is_kept_and_a_page_of_furniture_is_empty():
     assert kept(f"<nav>{MENU}</nav><div>Not found</div><footer>{long('Footer')}</footer>") == []
 
 
+def test_an_unmarked_article_may_go_on_outside_the_element_of_its_title():
+    further = f"<section><h2>More</h2><p>{long('Three')}</p></section>"
+    sections = f"<section>{ARTICLE}</section><div>{MENU}</div>{further}"
+    assert kept(sections) == [*PARAGRAPHS, "More", long("Three")]
+    head, body = f"<h1>The mill</h1><p>{long('Lead')}", f"<p>{long('One')}<p>{long('Two')}"
+    split = f"<div class=x1><div class=x2>{head}</div><div class=x3>{body}</div></div><div>{long('Side')}</div>"
+    assert kept(split) == ["The mill", *map(long, ("Lead", "One", "Two"))]
+
+
+def test_an_unmarked_article_keeps_its_code_but_not_the_keywords_beside_it():
+    page = f"<div>{MENU}</div><div class=x1>{ARTICLE}<pre>{KEYWORDS}</pre></div><div><p>{KEYWORDS}</p></div>"
+    assert kept(page) == [*PARAGRAPHS, KEYWORDS]
+
+
 def test_a_marked_article_keeps_its_code_and_its_repeats():
     assert kept(f"<article><p>Same<p>Same<pre>{KEYWORDS}</pre></article>") == ["Same", "Same", KEYWORDS]
 
@@ -154,6 +173,7 @@ def test_hostile_pages_take_linear_time():
     started = time.process_time()
     for unit in ("<div>a", "<b>", "</b>", "<", "<a b='", "<!--", "<td>a", "&", "<p a a", "<script/>", "<p class=AAAA"):
         kept(unit * 30_000)
+    kept(f"<div>{ARTICLE}</div>" + "<div>a" * 30_000)
     assert time.process_time() - started < 20
 
 
