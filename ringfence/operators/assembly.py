@@ -67,20 +67,8 @@ class FeatureFeeds:
         require_columns(self.categories, manifest.categories, "the category feed")
 
     def narrowed_to(self, wanted: DataFrame, extent: Sequence | None = None) -> FeatureFeeds:
-        """Cheaply shed rows whose ``session_key`` is not in ``wanted``, before they are parsed or shuffled.
-
-        Other days are skipped. Other keys are told by the wanted ones' hashes while those are few enough to broadcast,
-        and beyond that by a Bloom filter. Unwanted rows may remain, so an exact join has to follow. ``extent`` is the
-        result of :func:`key_extent` on ``wanted``, if that is known already.
-        """
-        n_keys, first, last = extent or wanted.agg(*key_extent()).first()
-        if n_keys == 0:
-            return self._each(lambda feed: feed.limit(0))
-        feeds = self._each(lambda feed: filter_event_days(feed, DayRange(first, last)))
-        if n_keys > MAX_BROADCAST_KEY_HASHES:
-            return feeds.sifted_by(wanted, n_keys)
-        hashes = F.broadcast(wanted.select(F.xxhash64("session_key").alias("_wanted")))
-        return feeds._each(lambda feed: feed.join(hashes, F.xxhash64("session_key") == F.col("_wanted"), "semi"))
+        """Both feeds after :func:`narrowing` to the session-days in ``wanted``; an exact join has to follow."""
+        return self._each(narrowing(wanted, extent))
 
     def sifted_by(self, wanted: DataFrame, n_keys: int) -> FeatureFeeds:
         """All rows of the ``n_keys`` session-days in ``wanted``, and of the few others that pass their Bloom filter."""
@@ -105,6 +93,25 @@ def key_extent() -> list[Column]:
     return [F.count("*"), F.min(day), F.max(day)]
 
 
+def narrowing(wanted: DataFrame, extent: Sequence | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A step that cheaply sheds rows whose ``session_key`` is not in ``wanted``, before they are parsed or shuffled.
+
+    Other days are skipped. Other keys are told by the wanted ones' hashes while those are few enough to broadcast, and
+    beyond that by a Bloom filter. Unwanted rows may remain, so an exact join has to follow. ``extent`` is the result of
+    :func:`key_extent` on ``wanted``, if that is known already.
+    """
+    n_keys, first, last = extent or wanted.agg(*key_extent()).first()
+    if n_keys == 0:
+        return lambda feed: feed.limit(0)
+    days = DayRange(first, last)
+    if n_keys > MAX_BROADCAST_KEY_HASHES:
+        keys = BloomFilter.of(wanted, "session_key", n_keys).computed()
+        return lambda feed: keys.sift(filter_event_days(feed, days), "session_key")
+    hashed = F.xxhash64("session_key")
+    hashes = F.broadcast(wanted.select(hashed.alias("_wanted")))
+    return lambda feed: filter_event_days(feed, days).join(hashes, hashed == F.col("_wanted"), "semi")
+
+
 def assemble_inputs(
     numeric: DataFrame,
     modes: DataFrame,

@@ -72,10 +72,10 @@ def gathered_modes(rows: DataFrame) -> DataFrame:
     return gathered.withColumn("categories", F.expr(_COLUMN_MODES))
 
 
-def count_session_values(rows: DataFrame) -> DataFrame:
-    """How often each ``category`` occurs per ``session_key`` and ``position``."""
-    values = rows.select("session_key", F.posexplode("categories").alias("position", "category"))
-    return values.groupBy("session_key", "position", "category").agg(F.count("*").alias("counts"))
+def count_session_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How often each ``category`` occurs per ``session_key``, ``position`` and value of the columns ``by``."""
+    values = rows.select("session_key", *by, F.posexplode("categories").alias("position", "category"))
+    return values.groupBy(*values.columns).agg(F.count("*").alias("counts"))
 
 
 def counted_modes(counts: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ringfence.functions.constants import constant_maps
 from ringfence.operators.bloom import BloomFilter
 from ringfence.scratch import measured
+from ringfence.sources.bucketed import scratch_buckets
 
 HOT_KEY_ROWS = 4_000
 MAX_HOT_KEYS = 10_000
@@ -99,11 +100,18 @@ def salted_join(
     place, and its lookup rows are copied to every piece. ``how`` is inner, left, semi or anti.
     """
     if not hot.pieces:
-        return rows.join(lookup, key, how)
+        return _join(rows, lookup, [key], how)
     pieces = hot.pieces_of(key)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return _join(spread, copied, [key, "_salt"], how).drop("_salt")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A stream repeats its join in every batch, so for one the lookup is put in buckets now, and only batches move."""
+    if rows.isStreaming:
+        lookup = scratch_buckets(lookup, keys, shuffle_partitions(rows.sparkSession)).hint("merge")
+    return rows.join(lookup, keys, how)
 
 
 @dataclass(frozen=True)

@@ -45,16 +45,18 @@ def stream_session_means(spark: SparkSession, sf_dir: str, *, folder: str | None
 def stream_session_modes(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Each session-day's commonest categories, kept up to date from the category stream."""
     folder = folder or scratch_folder(spark, "modes")
-    start_modes(Tables(spark, sf_dir).stream("category_feed"), folder).awaitTermination()
-    return modes_table(spark, folder).read().drop("session_date", "rows")
+    tables, feed = Tables(spark, sf_dir), "category_feed"
+    start_modes(tables.stream(feed), folder, history=lambda: tables.refreshed()[feed]).awaitTermination()
+    return modes_table(spark, folder).read().drop("session_date")
 
 
 def stream_flag_sessions(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """The session-days that stand flagged after all rows of both feature streams."""
     folder = folder or scratch_folder(spark, "scores")
     tables = Tables(spark, sf_dir)
-    numeric, categories = tables.stream("numeric_feed"), tables.stream("category_feed")
-    start_scoring(numeric, categories, tables.current_model(), folder).awaitTermination()
+    numeric, categories, model = tables.stream("numeric_feed"), tables.stream("category_feed"), tables.current_model()
+    query = start_scoring(numeric, categories, model, folder, history=lambda: tables.refreshed().feature_feeds())
+    query.awaitTermination()
     flagged = scores_table(spark, folder).read().where("flagged")
     return flagged.select("session_key", "session_date", "cluster_id", "distance")
 

@@ -1,6 +1,6 @@
-"""Consolidated session-days that are stored in buckets by session, so that joining two feeds needs no shuffle.
+"""Tables that are stored in buckets by their join keys, so that a join need not shuffle them.
 
-They lie inside the day's folder of a loaded feed, where readers of its rows do not see them::
+Consolidated session-days lie inside the day's folder of a loaded feed, where readers of its rows do not see them::
 
     <feed>/session_date=<day>/_sessions/rows/         one file per bucket
     <feed>/session_date=<day>/_sessions/layout.json   their number and schema
@@ -15,13 +15,14 @@ written or opened, so no job depends on a metastore or leaves anything in one.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.scratch import scratch_folder
 from ringfence.settings import DayRange
 from ringfence.sources.files import child_names, is_complete, mark_complete, read_json, write_json
 
@@ -35,9 +36,7 @@ def write_sessions(sessions: DataFrame, feed_folder: str, day: date, buckets: in
     """
     spark, folder = sessions.sparkSession, _folder(feed_folder, str(day))
     dated = sessions.withColumn("event_time", F.lit(str(day)))
-    writer = dated.repartition(buckets, "session_key").write.bucketBy(buckets, "session_key").sortBy("session_key")
-    with _passing_table(spark) as name:
-        writer.saveAsTable(name, "parquet", "overwrite", path=f"{folder}/rows")
+    _write_buckets(dated, f"{folder}/rows", ["session_key"], buckets)
     write_json(spark, f"{folder}/layout.json", {"buckets": buckets, "schema": dated.schema.toNullable().toDDL()})
     mark_complete(spark, folder)
 
@@ -55,11 +54,31 @@ def read_sessions(spark: SparkSession, feed_folder: str, days: DayRange | None)
     layout, *others = (read_json(spark, f"{_folder(feed_folder, day)}/layout.json") for day in wanted)
     if any(other != layout for other in others):
         return None
+    folders = _folder(feed_folder, "{" + ",".join(wanted) + "}") + "/rows"
+    return _open_buckets(spark, folders, layout["schema"], ["session_key"], layout["buckets"])
+
+
+def scratch_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Store ``df`` in the shared scratch folder, from where any number of joins on ``keys`` read it in place."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "buckets")
+    _write_buckets(df, folder, keys, buckets)
+    return _open_buckets(spark, folder, df.schema.toNullable().toDDL(), keys, buckets)
+
+
+def _write_buckets(df: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    with _passing_table(df.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", "overwrite", path=folder)
+
+
+def _open_buckets(spark: SparkSession, folders: str, schema: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    columns = ", ".join(f"`{key}`" for key in keys)
     with _passing_table(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({layout['schema']}) USING parquet CLUSTERED BY (session_key) "
-            f"SORTED BY (session_key) INTO {layout['buckets']} BUCKETS LOCATION :folders",
-            {"folders": _folder(feed_folder, "{" + ",".join(wanted) + "}") + "/rows"},
+            f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({columns}) "
+            f"SORTED BY ({columns}) INTO {buckets} BUCKETS LOCATION :folders",
+            {"folders": folders},
         )
         return spark.table(name)
 

@@ -46,6 +46,10 @@ class Tables:
         """The table ``name``."""
         return self._with_stored_day(name).drop("session_date")
 
+    def refreshed(self) -> Tables:
+        """These tables with the files that they have by now. A table's files are listed only when it is first used."""
+        return Tables(self.spark, self.folder, {name: self._opened[name] for name in self._given})
+
     def require(self, *names: str) -> None:
         """Fail before any work is done unless these tables can be opened."""
         self._several(*names)

@@ -3,13 +3,15 @@
 A watermark on the rows' own times would drop late rows, and one row dated far ahead would make all others late. So the
 watermark follows the time of arrival, and each entry of the state carries the moment at which it expires. A day's first
 *term* ends one retention after the day does, or after the stream first started if that is later. Rows that come after
-that open an entry of a later term, and the sink adds back what the earlier terms had stored.
+that open an entry of a later term, and the sink either adds back what the earlier terms had stored or, where a stored
+result cannot be continued, works the session-day out anew from the feed.
 """
 
 from __future__ import annotations
 
 import math
 import time
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
@@ -20,6 +22,8 @@ from ringfence.functions.keys import key_day
 from ringfence.sources.files import exists, read_json, write_json
 
 STATE_RETENTION = timedelta(days=7)
+FOREVER = timedelta(days=365_000)
+TIMERS = ("term", "expires")
 _DAY_SECONDS = 86_400
 
 
@@ -57,3 +61,19 @@ class Expiry:
         # Spark evicts by whichever key has the watermarked column's metadata, as it does for the end of a window.
         timer = expires.alias("expires", metadata=timed.schema["arrival"].metadata)
         return timed.select(*rows.columns, term.alias("term"), timer)
+
+
+def redo_expired(
+    redo: Callable[[DataFrame], DataFrame],
+    changed: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda current: current,
+) -> DataFrame:
+    """The results for a batch of ``changed`` session-days: by ``finish`` in their first term, and by ``redo`` after it.
+
+    The state of a later term lacks the earlier rows, so ``redo`` gets only the keys. It may return others as well.
+    """
+    late = changed.where(F.col("term") > 0).select("session_key")
+    if late.isEmpty():
+        return finish(changed)
+    redone = redo(late).join(late.hint("merge"), "session_key", "semi")
+    return finish(changed.where(F.col("term") == 0)).unionByName(redone, allowMissingColumns=True)

@@ -6,7 +6,7 @@ task adds up its rows before the shuffle, and categories are counted per value,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringfence.model import Model
-from ringfence.operators.assembly import inputs_of_sessions
+from ringfence.operators.assembly import FeatureFeeds, inputs_of_sessions, narrowing
 from ringfence.operators.category_stats import commonest
 from ringfence.operators.columns import expand_array
 from ringfence.operators.filters import key_rows, with_key_parts
 from ringfence.operators.means import MEAN_PARTS, partial_totals, pooled_means, running_means
-from ringfence.operators.modes import category_rows, count_session_values
-from ringfence.operators.scoring import placement_step, with_decision
+from ringfence.operators.modes import category_rows, count_session_values, mode_columns
+from ringfence.operators.scoring import placement_step, score_sessions, with_decision
 from ringfence.settings import CATEGORY_FEATURES, NUMERIC_LAYOUT
 from ringfence.sources.keyed_table import KeyedTable
 from ringfence.sources.stores import means_table, modes_table, scores_table
-from ringfence.streaming.expiry import STATE_RETENTION, Expiry
+from ringfence.streaming.expiry import FOREVER, STATE_RETENTION, TIMERS, Expiry, redo_expired
 from ringfence.streaming.sinks import upsert_batches
 
 
@@ -61,39 +61,72 @@ def restore_expired(table: KeyedTable, changed: DataFrame) -> DataFrame:
 
 
 def start_modes(
-    categories: DataFrame, folder: str, features: Sequence[str] = CATEGORY_FEATURES, interval: str | None = None
+    categories: DataFrame,
+    folder: str,
+    features: Sequence[str] = CATEGORY_FEATURES,
+    interval: str | None = None,
+    history: Callable[[], DataFrame] | None = None,
+    retention: timedelta = STATE_RETENTION,
 ) -> StreamingQuery:
-    """Keep the modes table at ``folder`` up to date; a later row can overturn an earlier winner."""
-    sessions = _running_counts(categories, features).groupBy("session_key")
+    """Keep the modes table at ``folder`` up to date; a later row can overturn an earlier winner.
+
+    Each call of ``history`` must open the feed afresh, as a table with at least every row streamed so far. A
+    session-day then leaves the state ``retention`` after its day, and is worked out anew from that table if a row
+    still comes. Without ``history`` the state is kept.
+    """
+    spark = categories.sparkSession
+    expiry = Expiry.of_stream(spark, folder, retention if history else FOREVER)
+    sessions = _running_counts(categories, features, expiry).groupBy("session_key", *TIMERS)
     modes = expand_array(sessions.agg(F.max("counts").alias("n_rows"), _winners(features)), "categories", features)
-    return upsert_batches(with_key_parts(modes), modes_table(categories.sparkSession, folder, features), interval)
+
+    def recount(late: DataFrame) -> DataFrame:
+        rows = narrowing(late)(key_rows(history()))
+        sizes = rows.groupBy("session_key").agg(F.count("*").alias("n_rows"))
+        return with_key_parts(mode_columns(rows, features).join(sizes.hint("merge"), "session_key"))
+
+    changes, table = with_key_parts(modes.drop("expires")), modes_table(spark, folder, features)
+    return upsert_batches(changes, table, interval, partial(redo_expired, recount), only_if=expiry.has_begun)
 
 
 def start_scoring(
-    numeric: DataFrame, categories: DataFrame, model: Model, folder: str, interval: str | None = None
+    numeric: DataFrame,
+    categories: DataFrame,
+    model: Model,
+    folder: str,
+    interval: str | None = None,
+    history: Callable[[], FeatureFeeds] | None = None,
+    retention: timedelta = STATE_RETENTION,
 ) -> StreamingQuery:
     """Keep the scores table at ``folder`` up to date from both feeds, withdrawing flags that no longer hold.
 
     Both feeds' changes meet in one state per session-day, which holds its newest means and its winners so far.
+    ``history`` opens both feeds as tables, and lets the state expire as in :func:`start_modes`.
     """
-    layout, features = model.manifest.numeric_layout, model.manifest.categories
-    by_age = F.struct("n_rows", "features").alias("means")
-    means = running_means(partial_totals(key_rows(numeric), layout, packed=False), layout).select("session_key", by_age)
-    changes = means.unionByName(_running_counts(categories, features), allowMissingColumns=True)
-    sessions = changes.groupBy("session_key").agg(F.max("means")["features"].alias("features"), _winners(features))
+    spark, layout, features = numeric.sparkSession, model.manifest.numeric_layout, model.manifest.categories
+    expiry, keys = Expiry.of_stream(spark, folder, retention if history else FOREVER), ["session_key", *TIMERS]
+    partials = expiry.with_timers(partial_totals(key_rows(numeric), layout, packed=False))
+    means = running_means(partials, layout).select(*keys, F.struct("n_rows", "features").alias("means"))
+    changes = means.unionByName(_running_counts(categories, features, expiry), allowMissingColumns=True)
+    sessions = changes.groupBy(*keys).agg(F.max("means")["features"].alias("features"), _winners(features))
 
     def score(changed: DataFrame) -> DataFrame:
         measured = changed.where(F.isnotnull("features"))
         placed = inputs_of_sessions(measured, layout, features, model.manifest, placement_step(model))
         return with_decision(placed, model.calibration)
 
-    return upsert_batches(sessions, scores_table(numeric.sparkSession, folder), interval, score)
+    def rescore(late: DataFrame) -> DataFrame:
+        return score_sessions(history().narrowed_to(late), model)
+
+    def finish(changed: DataFrame) -> DataFrame:
+        return redo_expired(rescore, changed, score) if expiry.has_begun() else score(changed)
+
+    return upsert_batches(sessions.drop("expires"), scores_table(spark, folder), interval, finish)
 
 
-def _running_counts(categories: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each value's count so far. A constant in one more position counts the session-day's rows."""
-    rows = category_rows(key_rows(categories), features)
-    return count_session_values(rows.withColumn("categories", F.array_append("categories", "")))
+def _running_counts(categories: DataFrame, features: Sequence[str], expiry: Expiry) -> DataFrame:
+    """Each value's count so far in its term. A constant in one more position counts the session-day's rows."""
+    rows = expiry.with_timers(category_rows(key_rows(categories), features))
+    return count_session_values(rows.withColumn("categories", F.array_append("categories", "")), TIMERS)
 
 
 def _winners(features: Sequence[str]) -> Column:

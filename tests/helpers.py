@@ -134,13 +134,16 @@ def final_plan(df: DataFrame) -> str:
 
 def shuffled_rows(df: DataFrame) -> int:
     """Run ``df`` and return how many rows all its shuffles wrote."""
-
-    def below(node: Any) -> int:
-        if node.nodeName().endswith("QueryStage"):
-            return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = written.get().value() if written.isDefined() else 0
-        return own + sum(below(children.apply(at)) for at in range(children.size()))
-
     df.collect()
-    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+    return rows_shuffled_by(df._jdf.queryExecution().executedPlan())
+
+
+def rows_shuffled_by(node: Any) -> int:
+    """How many rows the shuffles of a physical plan wrote when it ran."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled_by(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled_by(node.plan())
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled_by(children.apply(at)) for at in range(children.size()))

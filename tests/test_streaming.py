@@ -6,15 +6,26 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ringfence.functions.constants import small_table
+from ringfence.operators import assembly, skew
+from ringfence.operators.scoring import score_sessions
 from ringfence.queries.catalog import QUERIES
 from ringfence.sources import keyed_table
-from ringfence.sources.stores import means_table
+from ringfence.sources.stores import means_table, modes_table, scores_table
 from ringfence.sources.tables import Tables
 from ringfence.streaming import sessions
 from tests.awkward import awkward_tables, write_table, write_tables
-from tests.helpers import DEFINITIONS, assert_same_rows, rows_of, run_ahead, run_sql, stop_once_before_completing
+from tests.helpers import (
+    DEFINITIONS,
+    assert_same_rows,
+    rows_of,
+    rows_shuffled_by,
+    run_ahead,
+    run_sql,
+    stop_once_before_completing,
+)
 
 STREAMED_TABLES = {
     "stream_feed_ingest": ["category_feed"],
@@ -37,8 +48,11 @@ def forget_last_commit(folder):
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, tmp_path_factory):
+    # Made up front, because the factory is not safe to use from several threads.
+    folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED_TABLES}
+
     def run_in_lots(name):
-        tables, streamed, folder = awkward_tables(), STREAMED_TABLES[name], tmp_path_factory.mktemp(name)
+        tables, streamed, folder = awkward_tables(), STREAMED_TABLES[name], folders[name]
         write_tables(folder, {table: rows for table, rows in tables.items() if table not in streamed})
         for table in streamed:
             random.Random(0).shuffle(tables[table])
@@ -142,3 +156,81 @@ def test_further_batches_of_a_later_term_add_the_expired_rows_only_once(spark, t
         changed = small_table(spark, [("s", date(2023, 4, 9), term, n_rows, [mean], [n_rows])], schema)
         table.upsert(sessions.restore_expired(table, changed))
     assert rows_of(table.read(), "n_rows", "features") == [(4, [3.0])]
+
+
+def deliver_late_lots(folder, feeds, start):
+    """Run a stream on most of the odd rows, then twice on a few more after they expired; the state's size each time."""
+    tables, sizes = awkward_tables(), []
+    write_tables(folder, {"model_store": tables["model_store"]})
+    for feed in feeds:
+        random.Random(0).shuffle(tables[feed])
+    for lot, part in enumerate((slice(16, None), slice(8), slice(8, 16))):
+        for feed in feeds:
+            current = tables[feed][lot] | {"sessionid": "current", "event_time": "9999-12-31"}
+            write_table(folder / f"{feed}.parquet" / f"lot{lot}.parquet", feed, [*tables[feed][part], current])
+        query = start(retention=timedelta(seconds=2))
+        query.awaitTermination()
+        sizes.append([operator.numRowsTotal for operator in query.lastProgress.stateOperators])
+        time.sleep(2 if lot == 0 else 0)
+    return sizes
+
+
+@pytest.mark.parametrize("max_hashes", [1_000, 0], ids=["hashes", "bloom filter"])
+def test_expired_modes_are_counted_anew_from_the_feed(spark, tmp_path, monkeypatch, max_hashes):
+    monkeypatch.setattr(assembly, "MAX_BROADCAST_KEY_HASHES", max_hashes)
+    tables, out, feed = Tables(spark, str(tmp_path)), str(tmp_path / "out"), "category_feed"
+
+    def start(retention):
+        stream = tables.stream(feed)
+        return sessions.start_modes(stream, out, history=lambda: tables.refreshed()[feed], retention=retention)
+
+    full, _, expired = deliver_late_lots(tmp_path, [feed], start)
+    stored = modes_table(spark, out).read()
+    assert all(after < before for before, after in zip(full, expired))
+    # Left are the session-days of the sixteen late rows, and those that are still to come.
+    assert min(expired) <= 16 + stored.where("session_date >= current_date()").count()
+    expected = run_sql(str(tmp_path), DEFINITIONS["stream_session_modes"])
+    assert_same_rows(stored.drop("session_date").toArrow(), expected)
+
+
+def test_expired_session_days_are_scored_anew_from_the_feeds(spark, tmp_path):
+    tables, out, feeds = Tables(spark, str(tmp_path)), str(tmp_path / "out"), ["numeric_feed", "category_feed"]
+
+    def history():
+        return tables.refreshed().feature_feeds()
+
+    def start(retention):
+        streams, model = map(tables.stream, feeds), tables.current_model()
+        return sessions.start_scoring(*streams, model, out, history=history, retention=retention)
+
+    full, _, expired = deliver_late_lots(tmp_path, feeds, start)
+    assert len(full) == 3 and all(after < before for before, after in zip(full, expired))
+    columns = ["session_key", "session_date", "cluster_id", "distance", "flagged"]
+    at_once = score_sessions(history(), tables.current_model())
+    assert_same_rows(scores_table(spark, out).read().select(columns).toArrow(), at_once.select(columns).toArrow())
+
+
+def test_without_a_history_no_state_expires(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for lot, values in enumerate(("bb", "a", "c")):
+        rows = [{"sessionid": "s", "event_time": "2023-04-09", "cat_feat1": value} for value in values]
+        write_table(tmp_path / "category_feed.parquet" / f"lot{lot}.parquet", "category_feed", rows)
+        stream = Tables(spark, str(tmp_path)).stream("category_feed")
+        sessions.start_modes(stream, out, ["cat_feat1"], retention=timedelta(seconds=1)).awaitTermination()
+    assert rows_of(modes_table(spark, out, ["cat_feat1"]).read(), "n_rows", "cat_feat1") == [(4, "b")]
+
+
+@pytest.mark.parametrize(("how", "salted"), [("left", True), ("left", False), ("semi", True)])
+def test_a_batch_does_not_shuffle_a_large_fixed_table(spark, tmp_path, monkeypatch, how, salted):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") * 300).cast("string").alias("key")
+    rows, lookup = spark.range(300).select(key, "id"), spark.range(50_000).selectExpr("string(id) AS key", "id AS flag")
+    hot = skew.find_hot_keys(spark.range(60_000).select(key), "key") if salted else skew.NO_HOT_KEYS
+    rows.write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "rows"))
+    writer = skew.CountedLookup.of(lookup).join_to(stream, "key", how, hot, ["id"]).writeStream
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state"))
+    query.awaitTermination()
+    assert bool(hot.pieces) == salted
+    assert 0 < rows_shuffled_by(query._jsq.streamingQuery().lastExecution().executedPlan()) <= 300
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(rows.join(lookup, "key", how))
