@@ -60,7 +60,11 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element, ``depth`` of them deep. Its ``region`` is ``ARTICLE``, ``FURNITURE`` or None."""
+    """A block element, ``depth`` of them deep. Its ``region`` is ``ARTICLE``, ``FURNITURE`` or None.
+
+    Furniture is so ``by_name`` if only its class or id says it. ``weight`` counts the unlinked characters within, and
+    ``article`` is the innermost element of that tag around it.
+    """
 
     tag: str
     classes: str
@@ -69,6 +73,9 @@ class Element:
     region: str | None
     holds_article: bool = False
     holds_title: bool = False
+    by_name: bool = False
+    weight: int = 0
+    article: Element | None = None
 
 
 class Block(NamedTuple):
@@ -123,6 +130,17 @@ class _Open(NamedTuple):
     is_hidden: bool
 
 
+class _Tag(NamedTuple):
+    """What a start tag says about its element. ``within_page`` is true of a link to a place on the same page."""
+
+    classes: str
+    region: str | None
+    by_name: bool
+    is_main: bool
+    hides: bool
+    within_page: bool
+
+
 class _Page:
     """The blocks of a page so far, and its open elements."""
 
@@ -170,6 +188,7 @@ class _Page:
     def finish(self) -> list[Block]:
         """Hand each element's region down. Furniture stays furniture inside, but what wraps the article is none."""
         self._end_block()
+        self._release_wrappers()
         for element in reversed(self.elements):
             element.holds_article |= element.region == ARTICLE and element.holds_title
             element.parent.holds_article |= element.holds_article
@@ -179,47 +198,71 @@ class _Page:
             is_wrapper = element.holds_article or element.holds_title and (element.tag == "form" or around == ARTICLE)
             if element.region is None or around == FURNITURE or (element.region == FURNITURE and is_wrapper):
                 element.region = around
+            element.article = element if element.tag == "article" else element.parent.article
         return self.blocks
 
+    def _release_wrappers(self) -> None:
+        """A name like ``sidebar-left`` only describes an element that holds the top heading and most of the text."""
+        for element in reversed(self.elements):
+            element.parent.weight += element.weight
+        root = self.stack[0].element
+        reachable, headings = {root}, []
+        for element in self.elements:
+            may_wrap = element.by_name and 2 * element.weight > root.weight
+            if element.parent in reachable and (element.region != FURNITURE or may_wrap):
+                reachable.add(element)
+                if element.tag in HEADINGS:
+                    headings.append(element)
+        element = min(headings, key=lambda heading: heading.tag, default=root)
+        while element is not root:
+            if element.region == FURNITURE:
+                element.region = ARTICLE if element.tag == "article" else None
+            element = element.parent
+
     def _is_block(self, tag: str) -> bool:
         """Within a button, a drawing or the like, no tag breaks the text around it."""
         return tag in _BLOCKS and not (self.stack[-1].is_hidden and any(self.open_tags[name] for name in _UNREAD))
 
     def _push(self, tag: str, attributes: str) -> None:
         _, element, is_link, is_hidden = self.stack[-1]
-        classes, region, is_main, hides = _read_tag(tag, attributes, self.open_tags["article"] > 0)
+        in_article = self.open_tags["article"] > 0 or not _ARTICLE_NAMES.isdisjoint(element.classes.split())
+        classes, region, by_name, is_main, hides, within_page = _read_tag(tag, attributes, in_article)
         if self._is_block(tag):
             is_title = tag == "h1" and not self.past_title
             self.past_title |= is_title and self.open_tags["article"] + self.open_tags["main"] > 0
-            element = Element(tag, classes, element, element.depth + 1, region, is_main, is_title)
+            element = Element(tag, classes, element, element.depth + 1, region, is_main, is_title, by_name)
             self.elements.append(element)
-        else:
-            is_link |= region == FURNITURE
+        elif region == FURNITURE:
+            # In code, classes such as "comment" only set colours, and a heading may link to itself.
+            is_colour = by_name and self.open_tags["pre"] + self.open_tags["code"] > 0
+            is_link |= not (is_colour or (within_page and element.tag in HEADINGS))
         self.stack.append(_Open(tag, element, is_link, is_hidden or hides))
         self.open_tags[tag] += 1
 
     def _end_block(self) -> None:
         if words := "".join(self.pieces).split():
             text, element = " ".join(words), self.stack[-1].element
-            link_density = self.link_characters / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, link_density, element, self.shared_depth))
+            visible = len(text) - len(words) + 1
+            self.blocks.append(Block(text, self.link_characters / visible, element, self.shared_depth))
+            element.weight += visible - self.link_characters
             self.shared_depth = element.depth
         self.pieces, self.link_characters, self.after_break = [], 0, False
 
 
-def _read_tag(tag: str, attributes: str, in_article: bool) -> tuple[str, str | None, bool, bool]:
-    """A start tag's classes, the region that it names, whether it is the main part, and whether it hides its text."""
+def _read_tag(tag: str, attributes: str, in_article: bool) -> _Tag:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "").lower()
     is_main = "main" in (tag, role) or values.get("itemprop") == "articleBody"
     # A heading's id repeats its words, whatever they are about.
-    names = (tag, role, "" if tag in HEADINGS else values.get("id", ""), *classes.split())
-    if not is_main and ("href" in values or any(_names_furniture(name, in_article) for name in names if name)):
+    names = ("" if tag in HEADINGS else values.get("id", ""), *classes.split())
+    by_kind = "href" in values or any(_names_furniture(kind, in_article) for kind in (tag, role) if kind)
+    by_name = not by_kind and any(_names_furniture(name, in_article) for name in names if name)
+    if not is_main and (by_kind or by_name):
         region = FURNITURE
     else:
         region = ARTICLE if is_main or "article" in (tag, role) else None
     hides = tag in _UNREAD or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return classes, region, is_main, hides
+    return _Tag(classes, region, by_name, is_main, hides, values.get("href", "").startswith("#"))
 
 
 def _names_furniture(name: str, in_article: bool) -> bool:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import pyarrow as pa
@@ -41,6 +41,10 @@ _COMMENTS_HEADING = re.compile(
     r"|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+# Those of them that may as well head a section of an article.
+_SECTION_NAMES = frozenset("comment replies response responses".split())
+# The labels above adverts.
+_ADVERT_LABELS = frozenset("advertisement anzeige publicidad publicité sponsored werbung".split())
 _WORD = re.compile(r"\w+")
 _BLOCKS = "blocks array<struct<text: string, first_label: string, kept: boolean>>"
 
@@ -53,7 +57,8 @@ class BlockRules:
     """The limits of the first pass; lengths are in code points.
 
     A block of ``long`` length is good with ``many_stop_words`` and bad without ``some_stop_words``. Any other is likely
-    if it has the latter and is not ``short``. Pages in further languages need their own ``stop_words``.
+    if it has the latter and is not ``short``. A titled page in a language that ``stop_words`` lacks is judged by length
+    and links alone.
     """
 
     short: int = 70
@@ -95,14 +100,27 @@ def first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     is what lies apart from the smallest element that has both. If no block is good, as in a brief news item, the most
     promising undecided one is taken to be.
     """
+
+    def own_labels(limits: BlockRules) -> list[str]:
+        return [BAD if is_comment else _own_label(block, limits) for block, is_comment in zip(blocks, comments)]
+
+    def weight_of(labels: Sequence[str]) -> int:
+        return sum(len(block.text) for block, label in zip(blocks, labels) if label in (GOOD, LIKELY))
+
     comments = list(_under_comments_heading(blocks))
-    labels = [BAD if is_comment else _own_label(block, rules) for block, is_comment in zip(blocks, comments)]
+    labels = own_labels(rules)
+    if GOOD not in labels and _title(blocks, labels) is not None:
+        in_any_language = own_labels(replace(rules, some_stop_words=0, many_stop_words=0))
+        if GOOD in in_any_language and weight_of(in_any_language) > 2 * weight_of(labels):
+            labels = in_any_language
     good = [(block, block.element.region == ARTICLE) for block, label in zip(blocks, labels) if label == GOOD]
     has_title = any(is_marked and block.element.tag == "h1" for block, is_marked in good)
     if has_title or sum(len(block.text) * (1 if is_marked else -1) for block, is_marked in good) > 0:
         for at, block in enumerate(blocks):
             if block.element.region != ARTICLE and (has_title or block.element.tag != "h1"):
                 labels[at] = BAD
+        for at in _beside_titled_article(blocks, labels):
+            labels[at] = BAD
     elif apart := _apart_from_titled_prose(blocks, labels):
         for at, block in enumerate(blocks):
             if at in apart:
@@ -161,7 +179,7 @@ def _own_label(block: Block, rules: BlockRules, with_title: bool = False) -> str
     if "©" in text and len(text) < rules.long and not in_article:
         return BAD
     if len(text) < rules.short:
-        return SHORT
+        return BAD if text.lower() in _ADVERT_LABELS and block.element.tag not in HEADINGS else SHORT
     words = _WORD.findall(text.lower())
     density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density < rules.some_stop_words:
@@ -170,12 +188,37 @@ def _own_label(block: Block, rules: BlockRules, with_title: bool = False) -> str
     return GOOD if len(text) >= rules.long and density >= rules.many_stop_words else LIKELY
 
 
+def _title(blocks: Sequence[Block], labels: Sequence[str]) -> int | None:
+    """The first ``h1`` that is not bad, or else the last heading of the highest rank before any good block."""
+    headings = [at for at, block in enumerate(blocks) if block.element.tag in HEADINGS and labels[at] != BAD]
+    first_good = labels.index(GOOD) if GOOD in labels else len(labels)
+    leading = (at for at in reversed(headings) if at < first_good)
+    lesser = min(leading, key=lambda at: blocks[at].element.tag, default=None)
+    return next((at for at in headings if blocks[at].element.tag == "h1"), lesser)
+
+
+def _beside_titled_article(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]:
+    """Where an ``article`` element has the title: the blocks around it, and those of untitled ones in or beside it.
+
+    They are teasers and comments, except that the part with the most text may be the article's body.
+    """
+    remaining = [block for block, label in zip(blocks, labels) if label != BAD]
+    titled = {block.element.article for block in remaining if block.element.tag == "h1"}
+    if not titled or None in titled:
+        return []
+    weights: Counter[Element | None] = Counter()
+    for block in remaining:
+        weights[block.element.article] += len(block.text)
+    own = titled | {max(weights, key=weights.get)}
+    return [at for at, block in enumerate(blocks) if block.element.article not in own]
+
+
 def _apart_from_titled_prose(blocks: Sequence[Block], labels: Sequence[str]) -> set[int]:
     """The blocks outside the smallest element that holds the title and most of the prose; none if either is lacking.
 
     Later siblings with that element's tag and classes may be further sections of the article, and are spared.
     """
-    title = next((at for at, block in enumerate(blocks) if block.element.tag == "h1" and labels[at] != BAD), None)
+    title = _title(blocks, labels)
     if title is None:
         return set()
     steps = [block.shared_depth for block in blocks]
@@ -209,8 +252,9 @@ def _under_comments_heading(blocks: Iterable[Block]) -> Iterator[bool]:
         is_heading = element.tag in HEADINGS
         if heading and (shared_depth < heading.depth - 1 or (is_heading and element.tag <= heading.tag)):
             heading = None
-        if is_heading and element.tag != "h1" and element.region is None and _COMMENTS_HEADING.fullmatch(text):
-            heading = heading or element
+        if is_heading and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+            if element.region is None or (element.region == ARTICLE and text.lower() not in _SECTION_NAMES):
+                heading = heading or element
         yield heading is not None
 
 

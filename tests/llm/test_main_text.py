@@ -62,6 +62,22 @@ LAYOUTS = {
     "wrapped": f"<form><div class='content-sidebar-wrap'>{MENU}<main>{ARTICLE}</main></div></form>",
     "titled outside": ARTICLE.replace("</h1>", "</h1><article>") + f"</article><div>{long('Unnamed')}</div>",
     "titled apart": "<article><header><h1><a href=/>The mill</a></h1></header>" + ARTICLE.partition("</h1>")[2],
+    "wrapper named after its sidebar": f"""
+        <div id=header><h1>Site</h1></div><div class=content-sidebar-wrap><div>{ARTICLE}</div>
+        <div class=sidebar><p>{long("Side")}</p></div></div>""",
+    "article named after its comments": f"<div>{MENU}</div><article class='post comments-open'>{ARTICLE}</article>",
+    "comments that outweigh it": f"<div>{ARTICLE}</div><div id=comments><h2>Your say</h2>{f'<p>{long("Re")}' * 9}",
+    "lesser title": f"""
+        <header><h1>Site</h1></header><div class='layout sidebar-left'><div class=x1>{ARTICLE.replace("h1", "h2")}</div>
+        <div class=x2><p>{long("Side")}</p></div></div>""",
+    "header of a post": f"<div class=post><header>{ARTICLE.replace('</h1>', '</h1></header>')}</div>",
+    "unnamed comments in main": f"<main><article>{ARTICLE}</article><div><b>Ann</b><p>{long('Re')}</div></main>",
+    "headed comments inside": f"<article>{ARTICLE}<section><h2>9 Comments</h2>{f'<p>{long("Re")}' * 9}</section>",
+    "nested comments": f"<article>{ARTICLE}<div>{f'<article><p>{long("Re")}</article>' * 9}</div></article>",
+    "teasers": f"<article>{ARTICLE}</article><article><h3><a href=/x>Next</a></h3><p>{long('Teaser')}</article>",
+    "nested body": f"<article>{ARTICLE.replace('lead.</p>', 'lead.</p><article>')}</article></article>",
+    "heading that links to itself": f"<article>{ARTICLE.replace('Later', '<a href=#later>Later</a>')}</article>",
+    "labelled advert": f"<article>{ARTICLE.replace('<h2>', '<div>Advertisement</div><h2>')}</article>",
 }
 
 
@@ -115,6 +131,18 @@ def test_a_marked_article_keeps_its_code_and_its_repeats():
     assert kept(f"<article><p>Same<p>Same<pre>{KEYWORDS}</pre></article>") == ["Same", "Same", KEYWORDS]
 
 
+def test_an_article_keeps_its_coloured_code_and_its_section_on_responses():
+    code = "<pre><span class='token comment'># grind the flour</span> go()</pre>"
+    page = f"<article>{ARTICLE}{code}<h2>Responses</h2><p>None came.</article>"
+    assert kept(page) == [*PARAGRAPHS, "# grind the flour go()", "Responses", "None came."]
+
+
+def test_a_titled_page_in_another_language_is_judged_without_stop_words():
+    paragraphs = ["春天河水很高，镇上的人们搬到山上。" * 15, "他们在那里住了一个星期。" * 20, "完。"]
+    article = "<h1>河</h1>" + "".join(f"<p>{paragraph}" for paragraph in paragraphs)
+    assert kept(f"<div>{MENU}</div><div class=x1>{article}</div><div>{SENTENCE}</div>") == ["河", *paragraphs]
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
