@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ringfence.llm.arrays import bounded_slices, run_offsets
 from ringfence.llm.texts import BLOCK_BYTES, text_blocks
-from ringfence.operators.skew import MAX_BROADCAST_ROWS
+from ringfence.operators.skew import MAX_BROADCAST_ROWS, NO_HOT_KEYS, HotKeys, find_hot_keys, hot_keys_in_probe, probe
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 ROW_KEY = ("doc", "version")
@@ -62,16 +62,40 @@ def row_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias(doc), F.xxhash64("doc_id", "text").alias(version)]
 
 
-def attach(docs: DataFrame, findings: DataFrame, usually_few: bool = False) -> DataFrame:
+def find_floods(docs: DataFrame) -> HotKeys:
+    """The ``version`` of each id and text that very many rows repeat. No text is read unless an id is that common."""
+    ids = find_hot_keys(docs, "doc_id")
+    if not ids.pieces:
+        return NO_HOT_KEYS
+    return hot_keys_in_probe(probe(docs.where(ids.contains("doc_id"))).select(*row_key()), "version")
+
+
+def fold_floods(keyed: DataFrame, floods: HotKeys) -> DataFrame:
+    """One row of each of the ``floods`` with its number of ``copies``, and all other rows, unmoved, with 1."""
+    if not floods.pieces:
+        return keyed.withColumn("copies", F.lit(1))
+    is_flood = floods.contains("version")
+    example = F.first(F.struct("*")).alias("example")
+    folded = keyed.where(is_flood).groupBy(*ROW_KEY).agg(example, F.count("*").alias("copies"))
+    return keyed.where(~is_flood).withColumn("copies", F.lit(1)).union(folded.select("example.*", "copies"))
+
+
+def attach(docs: DataFrame, findings: DataFrame, usually_few: bool = False, floods: HotKeys | None = None) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``ROW_KEY``; null where it has none.
 
     Materialized findings that are ``usually_few`` are counted, and if they are few, broadcast so that no text moves.
+    Otherwise the ``floods``, which are looked for unless given, are spread over the tasks.
     """
-    *keys, holder = (unused_name(docs, name) for name in (*ROW_KEY, "finding"))
+    *keys, holder, salt = (unused_name(docs, name) for name in (*ROW_KEY, "finding", "salt"))
     keyed = docs.withColumns(dict(zip(keys, row_key())))
     packed = findings.select(*ROW_KEY, F.struct(*findings.drop(*ROW_KEY).columns)).toDF(*keys, holder)
     # A hash join spares the texts a sort. Only the findings are held in memory, and their keys are distinct.
     strategy = "broadcast" if usually_few and _rows_and_elements(findings) <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    if strategy != "broadcast" and (floods := floods or find_floods(docs)).pieces:
+        # Nothing tells the rows of a flood apart but their partition, which a retried task reads again.
+        pieces, keys = floods.pieces_of(keys[-1]), [*keys, salt]
+        keyed = keyed.withColumn(salt, F.pmod(F.spark_partition_id(), pieces))
+        packed = packed.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
     joined = keyed.join(packed.hint(strategy), keys, "left").drop(*keys)
     return with_fields(joined, F.col(holder)).drop(holder)
 

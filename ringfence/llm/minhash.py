@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from ringfence.functions.matrices import from_matrix
 from ringfence.llm.arrays import binary_array, binary_values, owners
 from ringfence.llm.classes import lookup_join, with_component_id
-from ringfence.llm.frames import ROW_KEY, Columns, annotate, map_batches, map_groups, row_key
+from ringfence.llm.frames import ROW_KEY, Columns, annotate, find_floods, fold_floods, map_batches, map_groups, row_key
 from ringfence.llm.signatures import Similarity, colliding_pairs, confirmed_links, set_digests, shingle_sets, signatures
 from ringfence.llm.texts import text_blocks
 from ringfence.operators.skew import (
+    HotKeys,
     broadcast_or_salted_join,
     find_hot_keys,
     hot_keys_in_probe,
@@ -56,21 +57,22 @@ def near_duplicate_classes(
     repeated row comes back twice with the same result. A null id counts as larger than any other. Other columns are
     ignored, and an empty table gives an empty result. ``block_nodes`` sizes the tiles and changes no result.
     """
-    return _classes(docs, similarity, block_nodes).drop(*ROW_KEY)
+    return _classes(docs, similarity, block_nodes, find_floods(docs)).drop(*ROW_KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, with all their columns; one of any that share id and text."""
-    winners = settle(_classes(docs, similarity, BLOCK_NODES).where("kept").select(*ROW_KEY))
-    keyed = docs.select(*row_key(), F.struct("*").alias("row"))
+    floods = find_floods(docs)
+    winners = settle(_classes(docs, similarity, BLOCK_NODES, floods).where("kept").select(*ROW_KEY))
+    keyed = fold_floods(docs.select(*row_key(), F.struct("*").alias("row")), floods)
     return keyed.join(winners.hint("shuffle_hash"), list(ROW_KEY), "semi").dropDuplicates(list(ROW_KEY)).select("row.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int, floods: HotKeys) -> DataFrame:
     texts = docs.select("doc_id", *row_key(), "text")
-    signed = settle(_sign(texts, similarity))
+    signed = settle(_sign(texts, similarity).withColumn("place", F.monotonically_increasing_id()))
     nodes = settle(_distinct_sets(signed))
-    probes = settle(_with_shingles(settle(_shared_postings(nodes, similarity)), texts, similarity))
+    probes = settle(_with_shingles(settle(_shared_postings(nodes, similarity)), fold_floods(texts, floods), similarity))
 
     prefix = F.slice("postings", 1, F.size("postings") - similarity.min_collisions + 1)
     entries = settle(probes.select("node", "rarity", "n_shingles", prefix.alias("prefix")))
@@ -80,7 +82,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     rest = _links_in_tiles(_tiles(members, block_nodes), probes, similarity)
 
     classes = with_component_id(nodes.select("node", "first_id", "digest"), stars.union(rest))
-    rows = lookup_join(signed.drop("signature"), classes, "digest", "version", "left")
+    rows = lookup_join(signed.drop("signature"), classes, "digest", "place", "left")
     component_id = F.coalesce("component_id", "doc_id")
     kept = component_id.eqNullSafe(F.col("doc_id"))
     return rows.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"), *ROW_KEY)
@@ -126,7 +128,7 @@ def _with_shingles(probes: DataFrame, texts: DataFrame, similarity: Similarity)
         return [binary_array(*shingle_sets(block, similarity.shingle_words))]
 
     with_text = texts.drop("doc_id").join(probes.hint("shuffle_hash"), list(ROW_KEY)).dropDuplicates(list(ROW_KEY))
-    return annotate(with_text, shingle, "shingles binary").drop("text", *ROW_KEY)
+    return annotate(with_text, shingle, "shingles binary").drop("text", "copies", *ROW_KEY)
 
 
 def _links_to_hubs(entries: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:

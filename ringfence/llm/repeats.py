@@ -25,10 +25,20 @@ from pyspark.sql import functions as F
 
 from ringfence.llm.anchors import cut_fragments
 from ringfence.llm.arrays import binary_values, bounded_slices, run_offsets
-from ringfence.llm.frames import ROW_KEY, Columns, attach, bind, map_batches, map_groups, row_key
+from ringfence.llm.frames import (
+    ROW_KEY,
+    Columns,
+    attach,
+    bind,
+    find_floods,
+    fold_floods,
+    map_batches,
+    map_groups,
+    row_key,
+)
 from ringfence.llm.texts import text_blocks
 from ringfence.llm.window_matches import unique_windows
-from ringfence.operators.skew import CountedLookup, find_hot_keys, hot_keys_in_probe, probe, with_frequency
+from ringfence.operators.skew import CountedLookup, HotKeys, find_hot_keys, hot_keys_in_probe, probe, with_frequency
 from ringfence.scratch import scratch_folder, settle
 
 PIECE = [*ROW_KEY, "origin"]
@@ -58,8 +68,9 @@ def remove_repeats(
     if window < 2:
         raise ValueError("window must be at least 2")
     search = _Search(window, collection_size, work_folder or scratch_folder(docs.sparkSession, "suffix-arrays"))
-    marks = search.marks(_pieces(docs, window), anchor_length=(window + 1) // 2)
-    found = attach(docs, settle(_covered_spans(marks, window)))
+    floods = find_floods(docs)
+    marks = search.marks(_pieces(docs, window, floods), anchor_length=(window + 1) // 2)
+    found = attach(docs, settle(_covered_spans(marks, window)), floods=floods)
 
     spans, data = F.coalesce("removed_spans", F.array()), F.coalesce("text", F.lit("")).cast("binary")
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -75,12 +86,13 @@ def remove_repeats(
     )
 
 
-def _pieces(docs: DataFrame, window: int) -> DataFrame:
+def _pieces(docs: DataFrame, window: int, floods: HotKeys) -> DataFrame:
     """Texts in pieces of bounded size, which overlap so that each window lies in exactly one."""
     texts = docs.select(*row_key(), F.col("text").cast("binary").alias("data")).where(F.length("data") >= window)
     origins = F.explode(F.sequence(F.lit(0), F.length("data") - window, F.lit(PIECE_BYTES)))
     piece = F.substring("data", F.col("origin") + 1, PIECE_BYTES + window - 1)
-    return texts.withColumn("origin", origins).select(*PIECE, F.lit(1).alias("copies"), piece.alias("data"))
+    copies = F.least("copies", F.lit(2)).cast("int").alias("copies")
+    return fold_floods(texts, floods).withColumn("origin", origins).select(*PIECE, copies, piece.alias("data"))
 
 
 @dataclass(frozen=True)
