@@ -115,7 +115,7 @@ def radius_by_cluster(held_out: DataFrame, settings: ClusterSettings = ClusterSe
     """
     rows = materialize(held_out.select("cluster_id", "distance", "tag"))
     clusters = purity_by_cluster(rows, settings).withColumn("n_rows", F.col("positives") + F.col("negatives"))
-    distances = rows.groupBy("cluster_id", "distance").agg(F.count("*").alias("copies"))
+    distances = materialize(rows.groupBy("cluster_id", "distance").agg(F.count("*").alias("copies")))
     ranges = with_sort_range(distances, ["cluster_id", "distance"])
     ranked = running_total(ranges, ["cluster_id"], ["distance"], F.col("copies"), "rows_through")
 

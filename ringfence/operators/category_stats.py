@@ -102,7 +102,7 @@ def running_count(counts: DataFrame, weight: Column, name: str) -> DataFrame:
 
     A feature can have nearly one category per session, so it is never sorted in one task.
     """
-    ranges = with_sort_range(counts, ["feature", *count_order()])
+    ranges = with_sort_range(counts, ["feature", -F.col("counts"), "category"])
     return running_total(ranges, ["feature"], count_order(), weight, name)
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.constants import small_table
 from ringfence.operators.skew import shuffle_partitions, spread_width
-from ringfence.scratch import materialize
 
 Order = Sequence[Column | str]
 
+SAMPLE_PER_RANGE = 200
+MAX_SAMPLE = 1_000_000
+
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
@@ -25,14 +27,24 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Order, limit: int,
 
 
 def with_sort_range(df: DataFrame, order: Order) -> DataFrame:
-    """Cut ``df`` into ranges of similar size, numbered along ``order`` in the column ``sort_range``."""
-    ranges = df.repartitionByRange(*order).withColumn("sort_range", F.spark_partition_id())
-    # The range bounds come from a sample, so the numbers have to be fixed before they are used twice.
-    return materialize(ranges)
+    """Number ranges of similar size along the ascending ``order`` in the column ``sort_range``, moving no row.
+
+    A bounded sample places the bounds, and each row finds its range among them by bisection. The number then follows
+    from the row alone, so every reading gives the same. ``df`` is read several times and should be stored.
+    """
+    key = F.struct(*(_column(part).alias(f"part_{at}") for at, part in enumerate(order)))
+    n_ranges = shuffle_partitions(df.sparkSession)
+    bounds = _range_bounds(df.select(key.alias("key")), n_ranges)
+    steps = F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(key > F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
+
+    return df.withColumn("sort_range", F.aggregate(steps, F.lit(0), advance))
 
 
 def uniform_sort_range(df: DataFrame, fraction: Column) -> DataFrame:
-    """Like :func:`with_sort_range`, without a shuffle, for an order by a number uniform in [0, 1)."""
+    """Like :func:`with_sort_range`, without a sample, for an order by a number uniform in [0, 1)."""
     return df.withColumn("sort_range", (fraction * spread_width(df.sparkSession)).cast("int"))
 
 
@@ -57,3 +69,17 @@ def running_total(ranges: DataFrame, group: Sequence[str], order: Order, weight:
     dealt = ranges.repartitionById(shuffle_partitions(ranges.sparkSession), "sort_range")
     summed = dealt.withColumn(name, F.sum(weight).over(within)).join(before, cell)
     return summed.withColumn(name, F.col(name) + F.col("_before")).drop("_before", "sort_range")
+
+
+def _column(part: Column | str) -> Column:
+    return F.col(part) if isinstance(part, str) else part
+
+
+def _range_bounds(keys: DataFrame, n_ranges: int) -> Column:
+    """A sorted constant array of the ``key`` at which each range but the last ends."""
+    fraction = min(SAMPLE_PER_RANGE * n_ranges, MAX_SAMPLE) / max(keys.count(), 1)
+    sample = keys.sample(min(fraction, 1.0), seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    strides = F.array_repeat(F.size("keys") / n_ranges, n_ranges - 1)
+    ends = F.transform(strides, lambda stride, at: F.get("keys", ((at + 1) * stride).cast("int")))
+    as_json = sample.select(F.to_json(ends)).first()[0]
+    return F.sort_array(F.from_json(F.lit(as_json), sample.schema["keys"].dataType))

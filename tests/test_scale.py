@@ -25,7 +25,7 @@ from ringfence.queries.shared_sql import CATEGORY_COLUMNS, ELIGIBLE
 from ringfence.session import run_concurrently
 from ringfence.settings import NumericLayout
 from ringfence.sources import keyed_table
-from tests.helpers import DEFINITIONS, assert_same_rows, final_plan, rows_of, run_sql
+from tests.helpers import DEFINITIONS, assert_same_rows, final_plan, rows_of, run_sql, shuffled_rows
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -79,7 +79,7 @@ def test_each_task_sums_one_range(spark, as_if_large):
 
 def test_running_totals_continue_across_ranges(spark, as_if_large):
     rows = spark.range(2000).select((F.col("id") % 10 == 0).alias("group"), "id", (F.col("id") % 7).alias("weight"))
-    ranges = with_sort_range(rows, ["group", F.desc("id")])
+    ranges = with_sort_range(rows, ["group", -F.col("id")])
     assert ranges.select("sort_range").distinct().count() == 8
     summed = running_total(ranges, ["group"], [F.desc("id")], F.col("weight"), "total")
     totals = dict(summed.select("id", "total").collect())
@@ -87,6 +87,26 @@ def test_running_totals_continue_across_ranges(spark, as_if_large):
         assert [totals[at] for at in ids] == list(accumulate(at % 7 for at in ids))
 
 
+def test_a_running_total_moves_each_row_once_and_in_even_shares(spark, as_if_large):
+    rows = spark.range(40_000).select((F.col("id") % 3 == 0).alias("group"), F.md5(F.hex("id")).alias("name"))
+    ranges = with_sort_range(rows, ["group", "name"])
+    assert shuffled_rows(ranges) == 0
+    assert max(size for _, size in ranges.groupBy("sort_range").count().collect()) < 1.3 * 40_000 / 8
+    assert shuffled_rows(running_total(ranges, ["group"], ["name"], F.lit(1), "total")) == 40_000
+
+
+@pytest.mark.parametrize("n_ranges", [1, 5, 64])
+def test_ranges_never_fall_along_an_order_of_odd_values(spark, configure, n_ranges):
+    configure("spark.sql.shuffle.partitions", str(n_ranges))
+    texts = [None, "", "\x00", '"\\', "a", "é", "\uffff", "😀"]
+    numbers = [None, -math.inf, 0.0, 0.1, math.inf, math.nan]
+    rows = spark.createDataFrame([(text, x) for text in texts for x in numbers] * 2, "text string, x double")
+    along = [row.sort_range for row in with_sort_range(rows, ["text", "x"]).orderBy("text", "x").collect()]
+    assert along == sorted(along) and along[::2] == along[1::2]
+    assert len(set(along)) == min(n_ranges, len(texts) * len(numbers))
+    assert with_sort_range(rows.limit(0), ["text", "x"]).isEmpty()
+
+
 def test_a_run_of_repeats_is_cut_across_batches(spark):
     rows = [("hot", 1, [1.0])] * 23 + [(f"s{at}", at % 2, [1.0]) for at in range(9)]
     batches = form_batches(spark.createDataFrame(rows, "session_key string, tag int, embedding array<double>"), 5)
