@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,22 +12,41 @@ from pyspark.sql.streaming import StreamingQuery
 from ringfence.operators.actions import event_links, latest_actions, suppress_actioned
 from ringfence.operators.skew import CountedLookup, HotKeys
 from ringfence.scratch import materialize
+from ringfence.sources.keyed_table import KeyedTable
 from ringfence.sources.stores import emitted_actions_table
+from ringfence.streaming.expiry import STATE_RETENTION, Expiry
 from ringfence.streaming.repeats import first_sightings
 from ringfence.streaming.sinks import upsert_batches
 
 
 def start_action_list(
-    events: DataFrame, scored: DataFrame, actions: DataFrame, hot: HotKeys, folder: str, interval: str | None = None
+    events: DataFrame,
+    scored: DataFrame,
+    actions: DataFrame,
+    hot: HotKeys,
+    folder: str,
+    interval: str | None = None,
+    retention: timedelta = STATE_RETENTION,
 ) -> StreamingQuery:
     """Append each not yet actioned customer of a flagged session-day to ``folder``, once per day.
 
     ``scored`` and ``actions`` are fixed tables, folded once at the start. Who has been seen on which day is Spark's
-    state. If the flagged session-days are too many to broadcast, the ``hot`` ones among their keys are salted.
+    state until ``retention`` after that day; an event that comes later still is held against the day's stored rows.
+    If the flagged session-days are too many to broadcast, the ``hot`` ones among their keys are salted.
     """
+    spark = events.sparkSession
+    table, expiry = emitted_actions_table(spark, folder), Expiry.of_stream(spark, folder, retention)
     flagged = CountedLookup.of(scored.where("flagged").select("session_key"))
     latest = materialize(latest_actions(actions))
     links = flagged.join_to(event_links(events), "session_key", "semi", hot, ["customerid"])
-    candidates = first_sightings(links.select(F.col("session_date").alias("run_date"), "customerid"))
-    table = emitted_actions_table(events.sparkSession, folder)
-    return upsert_batches(candidates, table, interval, lambda new: suppress_actioned(new, latest))
+    seen = links.select(F.col("session_date").alias("run_date"), "customerid")
+    candidates = first_sightings(seen, partial(expiry.with_timers, day=F.col("run_date"))).drop("expires")
+    return upsert_batches(candidates, table, interval, lambda new: suppress_actioned(_not_emitted(table, new), latest))
+
+
+def _not_emitted(table: KeyedTable, candidates: DataFrame) -> DataFrame:
+    """The ``candidates`` of their day's first term, and those of later terms that ``table`` does not have yet."""
+    on_time, late = (candidates.where(term).drop("term") for term in ("term = 0", "term > 0"))
+    if late.isEmpty():
+        return on_time
+    return on_time.unionByName(late.join(table.lookup(late).hint("merge"), table.keys, "anti"))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.functions.keys import key_day
@@ -51,10 +51,11 @@ class Expiry:
         """Whether any term can have ended yet."""
         return time.time() >= self.started + self.retention
 
-    def with_timers(self, rows: DataFrame) -> DataFrame:
-        """Add the ``term`` of each row's ``session_key`` and when it ``expires``. Aggregate by both."""
+    def with_timers(self, rows: DataFrame, day: Column | None = None) -> DataFrame:
+        """Add the ``term`` of each row's ``day``, or ``session_key``, and when it ``expires``. Aggregate by both."""
+        day = key_day(F.col("session_key")) if day is None else day
         timed = rows.withColumn("arrival", F.current_timestamp()).withWatermark("arrival", "0 seconds")
-        day_end = (F.unix_date(key_day(F.col("session_key"))).cast("long") + 1) * _DAY_SECONDS
+        day_end = (F.unix_date(day).cast("long") + 1) * _DAY_SECONDS
         origin = F.greatest(day_end, F.lit(self.started))
         term = F.greatest(F.floor((F.unix_seconds("arrival") - origin) / self.retention), F.lit(0))
         expires = F.timestamp_seconds(origin + (term + 1) * self.retention)

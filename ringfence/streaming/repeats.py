@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ringfence.functions.keys import fingerprint
+from ringfence.streaming.expiry import TIMERS
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. The state holds only its fingerprint.
+def first_sightings(stream: DataFrame, with_timers: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Each distinct row once, or once in each term that ``with_timers`` adds. The state holds only its fingerprint.
 
     Streaming deduplication has no step before its shuffle, so each task first thins out the copies it
     holds; a flood of one row then does not land on a single task.
@@ -25,4 +26,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
             yield batch.take(firsts["index_min"].combine_chunks())
 
     marked = stream.withColumn("_row", fingerprint(stream.columns))
-    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["_row"]).drop("_row")
+    thinned = marked.mapInArrow(thin_out, marked.schema)
+    if with_timers is None:
+        return thinned.dropDuplicates(["_row"]).drop("_row")
+    return with_timers(thinned).dropDuplicates(["_row", *TIMERS]).drop("_row")

@@ -2,7 +2,7 @@
 
 import random
 import time
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +13,10 @@ from ringfence.operators import assembly, skew
 from ringfence.operators.scoring import score_sessions
 from ringfence.queries.catalog import QUERIES
 from ringfence.sources import keyed_table
-from ringfence.sources.stores import means_table, modes_table, scores_table
+from ringfence.sources.stores import emitted_actions_table, means_table, modes_table, scores_table
 from ringfence.sources.tables import Tables
 from ringfence.streaming import sessions
+from ringfence.streaming.actions import start_action_list
 from tests.awkward import awkward_tables, write_table, write_tables
 from tests.helpers import (
     DEFINITIONS,
@@ -210,6 +211,29 @@ def test_expired_session_days_are_scored_anew_from_the_feeds(spark, tmp_path):
     assert_same_rows(scores_table(spark, out).read().select(columns).toArrow(), at_once.select(columns).toArrow())
 
 
+def test_a_customer_is_not_put_forward_again_after_the_day_has_expired(spark, tmp_path):
+    out, day = str(tmp_path / "out"), date(2023, 4, 9)
+    scored = small_table(spark, [(f"s-{day}", True)], "session_key string, flagged boolean")
+    actions = small_table(spark, [("1", day)], "customerid string, action_date date")
+
+    def state_size_after(lot, customers):
+        rows = [{"sessionid": "s", "customerid": str(at), "event_ts": datetime(2023, 4, 9, 12)} for at in customers]
+        write_table(tmp_path / "signup_events.parquet" / f"lot{lot}.parquet", "signup_events", rows)
+        events = Tables(spark, str(tmp_path)).stream("signup_events")
+        query = start_action_list(events, scored, actions, skew.NO_HOT_KEYS, out, retention=timedelta(seconds=1))
+        query.awaitTermination()
+        time.sleep(1)
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert state_size_after(0, [*range(1, 21), 2]) == 20
+    state_size_after(1, [1, 2, 21])
+    # Left are the entries of the last two batches.
+    assert state_size_after(2, [21, 22]) == 5
+    table = emitted_actions_table(spark, out)
+    emitted = [sorted(int(row.customerid) for row in table.changes(lot).collect()) for lot in range(3)]
+    assert emitted == [list(range(2, 21)), [21], [22]]
+
+
 def test_without_a_history_no_state_expires(spark, tmp_path):
     out = str(tmp_path / "out")
     for lot, values in enumerate(("bb", "a", "c")):
