@@ -95,6 +95,13 @@ def test_a_running_total_moves_each_row_once_and_in_even_shares(spark, as_if_lar
     assert shuffled_rows(running_total(ranges, ["group"], ["name"], F.lit(1), "total")) == 40_000
 
 
+def test_the_bounds_of_many_ranges_are_parsed_once_and_not_for_each_row(spark, configure):
+    configure("spark.sql.shuffle.partitions", "500")
+    used = with_sort_range(spark.range(300_000), ["id"]).agg(F.min("sort_range"), F.max("sort_range"))
+    assert not re.search("from_json|sort_array", used._jdf.queryExecution().optimizedPlan().toString())
+    assert rows_of(used) == [(0, 499)]
+
+
 @pytest.mark.parametrize("n_ranges", [1, 5, 64])
 def test_ranges_never_fall_along_an_order_of_odd_values(spark, configure, n_ranges):
     configure("spark.sql.shuffle.partitions", str(n_ranges))
