@@ -137,10 +137,16 @@ def assemble_inputs(
 def inputs_of_sessions(
     sessions: DataFrame, layout: NumericLayout, categories: Sequence[str], manifest: Manifest, step: MatrixStep
 ) -> DataFrame:
-    """Replace the ``features`` and ``categories`` of session-days, either may be null, by the result of ``step``."""
-    no_means = F.array_repeat(F.lit(MISSING_INPUT), len(layout.features))
-    sources = {"features": F.coalesce("features", no_means), "categories": category_inputs(manifest, categories)}
-    return apply_step(sessions.withColumns(sources), list(sources), on_inputs(step, [manifest], layout, categories))
+    """Replace the ``features`` and ``categories`` of session-days, either may be null, by the result of ``step``.
+
+    In place of ``features``, the session-days may list their partial ``totals``; those that have none are dropped.
+    """
+    encoded = sessions.withColumn("categories", category_inputs(manifest, categories))
+    from_means = on_inputs(step, [manifest], layout, categories)
+    if "totals" in sessions.columns:
+        return finish_means(encoded, from_means, ["categories"])
+    means = F.coalesce("features", F.array_repeat(F.lit(MISSING_INPUT), len(layout.features)))
+    return apply_step(encoded.withColumn("features", means), ["features", "categories"], from_means)
 
 
 def category_inputs(manifest: Manifest, categories: Sequence[str]) -> Column:

@@ -104,7 +104,8 @@ def finish_means(
 
     Further columns must be constant per key and are kept. Joining them to the partials, rather than to
     the result, lets the join and the merge share one shuffle; passing a step spares the means a trip
-    through the JVM.
+    through the JVM. Where ``totals`` lists all of a key's partials in one row, nothing is shuffled, and a key
+    without any is dropped.
     """
     counted = StructType.fromDDL("n_rows bigint, value_counts array<bigint>" if with_counts else "n_rows bigint")
     output = step.output_schema(StructType([*partials.drop("totals", *sources).schema, *counted]))
@@ -120,11 +121,18 @@ def finish_means(
             results = step.columns(means, *(to_matrix(rows[source]) for source in sources))
             yield pa.record_batch(columns + results, output.names)
 
+    return _side_by_side(partials).mapInArrow(finish, output)
+
+
+def _side_by_side(partials: DataFrame) -> DataFrame:
+    """Each key's partials as consecutive rows, of which the first ``opens_key``."""
+    if ("totals", "array<binary>") in partials.dtypes:
+        listed = partials.select(*partials.drop("totals").columns, F.posexplode("totals").alias("place", "totals"))
+        return listed.withColumn("opens_key", F.col("place") == 0).drop("place")
     # The window obliges Spark to keep a key's partials together. A repartition would not: Spark drops it
     # as redundant after a join, and may then split that join's skewed partitions.
     so_far = Window.partitionBy("session_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    grouped = partials.withColumn("opens_key", F.count("*").over(so_far) == 1)
-    return grouped.mapInArrow(finish, output)
+    return partials.withColumn("opens_key", F.count("*").over(so_far) == 1)
 
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from ringfence.operators.columns import category_array, expand_array, require_co
 from ringfence.operators.skew import find_hot_keys
 from ringfence.settings import CATEGORY_FEATURES
 
+MAX_GATHERED_ROWS = 40
+_ROW_COUNTERS = 1 << 21
+
 # The mode at each position over `rows`, an array of equally long arrays. Two rows either agree or tie.
 # Among more, the first longest run of the sorted values wins.
 _COLUMN_MODES = """
@@ -35,6 +40,22 @@ CASE size(rows)
 END
 """
 
+# How often each value occurs at each position of `rows`, counted from 1: the lengths of the sorted values' runs.
+_COLUMN_COUNTS = """
+flatten(transform(
+    transform(rows[0], (initial, at) -> sort_array(transform(rows, row -> row[at]))),
+    (sorted, at) -> flatten(transform(
+        array(filter(sequence(1, size(sorted)), stop -> sorted[stop - 1] IS DISTINCT FROM get(sorted, stop))),
+        stops -> transform(stops, (stop, run) -> struct(
+            at + 1 AS position,
+            sorted[stop - 1] AS category,
+            0L AS counted,
+            stop - coalesce(get(stops, run - 1), 0) AS gathered
+        ))
+    ))
+))
+"""
+
 
 def consolidate_mode(keyed: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
     """Per ``session_key``: ``categories``, the commonest value of each of ``features``.
@@ -84,3 +105,46 @@ def counted_modes(counts: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "winner")))["winner"]
     winners = counts.groupBy("session_key", "position").agg(winner.alias("winner"))
     return winners.groupBy("session_key").agg(in_order.alias("categories"))
+
+
+def mark_heavy(rows: DataFrame) -> DataFrame:
+    """Add ``is_heavy``, which is false for at most ``MAX_GATHERED_ROWS`` rows of a ``session_key`` in each task.
+
+    It needs no probe, so it also catches a key that turns hot in a running stream. Keys share a fixed number of
+    counters, which can only mark a row too many.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(_ROW_COUNTERS, np.uint32)
+        for batch in batches:
+            counters = batch["_counter"].to_numpy()
+            np.add.at(seen, counters, 1)
+            yield batch.drop_columns("_counter").append_column("is_heavy", pa.array(seen[counters] > MAX_GATHERED_ROWS))
+
+    placed = rows.withColumn("_counter", F.pmod(F.xxhash64("session_key"), F.lit(_ROW_COUNTERS)))
+    return placed.mapInArrow(mark, rows.withColumn("is_heavy", F.lit(None).cast("boolean")).schema)
+
+
+def running_counts(marked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``counts`` so far of a stream after :func:`mark_heavy`, per ``session_key`` and value of the columns ``by``.
+
+    ``position`` 0 counts a session-day's rows. Until one of them is heavy, they are gathered in that one entry, which
+    then also has the winning ``categories``. From then on those are null, and each ``category`` is counted at its
+    position from 1, across the cluster and with the gathered rows included.
+    """
+    session = ["session_key", *by]
+    keys, heavy = [*session, "position", "category"], F.col("is_heavy")
+    values = F.when(heavy, F.array_prepend("categories", "")).otherwise(F.array(F.lit("")))
+    light = F.when(~heavy, F.col("categories")).alias("light")
+    entries = marked.select(*session, light, values.alias("values"))
+    entries = entries.select(*session, "light", F.posexplode("values").alias("position", "category"))
+    held = entries.groupBy(*keys).agg(F.count("*").alias("counted"), F.collect_list("light").alias("rows"))
+
+    n_gathered, own = F.size("rows"), F.array(F.struct("position", "category", "counted", F.lit(0).alias("gathered")))
+    modes = F.when(n_gathered == F.col("counted"), F.expr(_COLUMN_MODES))
+    shares = F.when(n_gathered.between(1, F.col("counted") - 1), F.concat(own, F.expr(_COLUMN_COUNTS))).otherwise(own)
+    decided = held.select(*session, modes.alias("categories"), shares.alias("shares"))
+    # Both shares of a count arrive as revisions that only rise, so the greatest of each is the current one.
+    counts = (F.max("counted") + F.max("gathered")).alias("counts")
+    revisions = decided.select(*session, "categories", F.inline("shares"))
+    return revisions.groupBy(*keys).agg(counts, F.max_by("categories", "counted").alias("categories"))

@@ -1,7 +1,8 @@
 """Session-day features and scores that are revised as more rows arrive.
 
 Running sums and counts live in Spark's state store, so a batch reads and writes only the keys that it brings. Each
-task adds up its rows before the shuffle, and categories are counted per value, which spreads a hot session-day.
+task adds up its numeric rows before the shuffle. The few category rows of an ordinary session-day share one entry;
+those of a hot one are counted per value, which spreads them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ringfence.operators.category_stats import commonest
 from ringfence.operators.columns import expand_array
 from ringfence.operators.filters import key_rows, with_key_parts
 from ringfence.operators.means import MEAN_PARTS, partial_totals, pooled_means, running_means
-from ringfence.operators.modes import category_rows, count_session_values, mode_columns
+from ringfence.operators.modes import category_rows, mark_heavy, mode_columns, running_counts
 from ringfence.operators.scoring import placement_step, score_sessions, with_decision
 from ringfence.settings import CATEGORY_FEATURES, NUMERIC_LAYOUT
 from ringfence.sources.keyed_table import KeyedTable
@@ -99,38 +100,36 @@ def start_scoring(
 ) -> StreamingQuery:
     """Keep the scores table at ``folder`` up to date from both feeds, withdrawing flags that no longer hold.
 
-    Both feeds' changes meet in one state per session-day, which holds its newest means and its winners so far.
+    Both feeds' changes meet in one state per session-day, which holds its winners so far and its packed numeric
+    totals, about one from each task that brought rows.
     ``history`` opens both feeds as tables, and lets the state expire as in :func:`start_modes`.
     """
     spark, layout, features = numeric.sparkSession, model.manifest.numeric_layout, model.manifest.categories
-    expiry, keys = Expiry.of_stream(spark, folder, retention if history else FOREVER), ["session_key", *TIMERS]
-    partials = expiry.with_timers(partial_totals(key_rows(numeric), layout, packed=False))
-    means = running_means(partials, layout).select(*keys, F.struct("n_rows", "features").alias("means"))
-    changes = means.unionByName(_running_counts(categories, features, expiry), allowMissingColumns=True)
-    sessions = changes.groupBy(*keys).agg(F.max("means")["features"].alias("features"), _winners(features))
+    expiry = Expiry.of_stream(spark, folder, retention if history else FOREVER)
+    partials = expiry.with_timers(partial_totals(key_rows(numeric), layout))
+    changes = partials.unionByName(_running_counts(categories, features, expiry), allowMissingColumns=True)
+    sessions = changes.groupBy("session_key", *TIMERS).agg(F.collect_list("totals").alias("totals"), _winners(features))
 
     def score(changed: DataFrame) -> DataFrame:
-        measured = changed.where(F.isnotnull("features"))
-        placed = inputs_of_sessions(measured, layout, features, model.manifest, placement_step(model))
+        placed = inputs_of_sessions(changed, layout, features, model.manifest, placement_step(model))
         return with_decision(placed, model.calibration)
 
     def rescore(late: DataFrame) -> DataFrame:
         return score_sessions(history().narrowed_to(late), model)
 
-    def finish(changed: DataFrame) -> DataFrame:
-        return redo_expired(rescore, changed, score) if expiry.has_begun() else score(changed)
-
-    return upsert_batches(sessions.drop("expires"), scores_table(spark, folder), interval, finish)
+    table, finish = scores_table(spark, folder), partial(redo_expired, rescore, finish=score)
+    return upsert_batches(sessions.drop("expires"), table, interval, finish, only_if=expiry.has_begun, otherwise=score)
 
 
 def _running_counts(categories: DataFrame, features: Sequence[str], expiry: Expiry) -> DataFrame:
-    """Each value's count so far in its term. A constant in one more position counts the session-day's rows."""
-    rows = expiry.with_timers(category_rows(key_rows(categories), features))
-    return count_session_values(rows.withColumn("categories", F.array_append("categories", "")), TIMERS)
+    """The :func:`~ringfence.operators.modes.running_counts` of each session-day in its term."""
+    return running_counts(expiry.with_timers(mark_heavy(category_rows(key_rows(categories), features))), TIMERS)
 
 
 def _winners(features: Sequence[str]) -> Column:
     """Aggregate: the commonest ``categories``. Counts only rise, so the best of all their revisions is the best now."""
-    at_position = (F.when(F.col("position") == position, F.col("category")) for position in range(len(features)))
-    winners = F.array(*(commonest(F.col("counts"), category)["category"] for category in at_position))
-    return F.when(F.isnotnull(F.max("counts")), winners.cast("array<string>")).alias("categories")
+    position, counts = F.col("position"), F.col("counts")
+    at_position = (F.when(position == at + 1, F.col("category")) for at in range(len(features)))
+    counted = F.array(*(commonest(counts, category)["category"] for category in at_position)).cast("array<string>")
+    gathered = F.max_by("categories", F.when(position == 0, counts))
+    return F.when(F.isnotnull(F.max(counts)), F.coalesce(gathered, counted)).alias("categories")

@@ -53,19 +53,20 @@ def upsert_batches(
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
     only_if: Callable[[], bool] = lambda: True,
+    otherwise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Upsert each batch of the stateful stream ``changes`` into ``table``, as the revision of the batch's number.
 
     The stream must be the table's only writer. State is committed by running a batch, so each one, even a replayed
     one, is run exactly once, however often ``finish`` reads it on the way to the table. That step is taken ``only_if``
-    the given test holds at the time.
+    the given test holds at the time. The step taken ``otherwise`` must read the whole batch once, so it needs no copy.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         if table.has_revision(number):
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(finish(materialize(batch)) if finish and only_if() else batch, number)
+            table.upsert(finish(materialize(batch)) if finish and only_if() else otherwise(batch), number)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch)
     return start(changes.sparkSession, writer, table.folder, interval)

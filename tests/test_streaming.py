@@ -109,6 +109,30 @@ def test_a_flag_is_withdrawn_when_later_rows_move_the_session(spark, tmp_path):
     assert flags_after(1, [row]) == []
 
 
+def test_the_scoring_state_has_one_entry_per_step_for_an_ordinary_session_day(spark, tmp_path):
+    out, feeds = str(tmp_path / "out"), ["numeric_feed", "category_feed"]
+    rows = [{"sessionid": f"s{at % 30}", "event_time": "2023-04-09"} for at in range(90)]
+    write_tables(tmp_path, {"model_store": awkward_tables()["model_store"], **dict.fromkeys(feeds, rows)})
+    tables = Tables(spark, str(tmp_path))
+    query = sessions.start_scoring(*map(tables.stream, feeds), tables.current_model(), out)
+    query.awaitTermination()
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [30, 30, 30]
+    assert scores_table(spark, out).read().count() == 30
+
+
+def test_gathered_rows_still_count_once_when_a_session_day_turns_hot(spark, tmp_path):
+    out, features, seen = str(tmp_path / "out"), ["cat_feat1", "cat_feat2"], []
+    lots = {"z": "zzzy", "y": "y" * 61 + "z" * 58, "b": "b" * 62, "z again": "zz", "b again": "b"}
+    for lot, (winner, values) in enumerate(lots.items()):
+        rows = [{"cat_feat1": value, "cat_feat2": f"{9 - lot}-{at}"} for at, value in enumerate(values)]
+        keyed = [row | {"sessionid": "s", "event_time": "2023-04-09"} for row in rows]
+        write_table(tmp_path / "category_feed.parquet" / f"lot{lot}.parquet", "category_feed", keyed)
+        sessions.start_modes(Tables(spark, str(tmp_path)).stream("category_feed"), out, features).awaitTermination()
+        seen += rows
+        stored = modes_table(spark, out, features).read()
+        assert rows_of(stored, "n_rows", *features) == [(len(seen), winner[0], f"{9 - lot}-0")]
+
+
 def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
     def deliver(value):
         row = {"sessionid": "s", "event_time": "2023-04-09", "num_feat1": value}
