@@ -152,13 +152,15 @@ def _train_shard(
     shard: int,
 ) -> np.ndarray:
     """The loss of ``state`` and the state after one more epoch, all times the shard's row count."""
-    # Gradients need only single precision; the weights that they move keep double.
-    tags, inputs = matrix[:, 0], scaler.apply(matrix[:, 1:]).astype(np.float32)
-    n_batches = math.ceil(len(matrix) / settings.batch_size)
+    tags, n_batches = matrix[:, 0], math.ceil(len(matrix) / settings.batch_size)
+
+    def inputs(batch: np.ndarray) -> np.ndarray:
+        # Gradients need only single precision; the weights that they move keep double.
+        return scaler.apply(matrix[batch, 1:]).astype(np.float32)
 
     layers = unflatten_layers(state.weights.astype(np.float32), widths)
     total_loss = sum(
-        network_loss(inputs[batch], tags[batch], layers, settings.temperature) * len(batch)
+        network_loss(inputs(batch), tags[batch], layers, settings.temperature) * len(batch)
         for batch in np.array_split(np.arange(len(matrix)), n_batches)
     )
 
@@ -166,7 +168,7 @@ def _train_shard(
     learning_rate = settings.learning_rate * settings.learning_rate_decay**epoch
     for step, batch in enumerate(np.array_split(order, n_batches), start=epoch * n_batches + 1):
         layers = unflatten_layers(state.weights.astype(np.float32), widths)
-        _, gradient = loss_gradient(inputs[batch], tags[batch], layers, settings.temperature)
+        _, gradient = loss_gradient(inputs(batch), tags[batch], layers, settings.temperature)
         state = _adam_step(state, flatten_layers(gradient), step, learning_rate)
     return np.concatenate([[total_loss], len(matrix) * np.concatenate(state)])
 

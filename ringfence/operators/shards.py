@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.matrices import to_matrix
+from ringfence.functions.matrices import in_slices, pack_rows, to_matrix
 from ringfence.operators.skew import spread_width
 
 MAX_SHARD_ROWS = 32_000
@@ -84,8 +84,13 @@ def sharded(rows: DataFrame, vector: Column) -> Iterator[Shards]:
 
 
 def _pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-    matrix = to_matrix(rows.sort_by("row_id")["vector"])
-    return pa.table({"shard": [key[0].as_py()], "n_rows": [len(matrix)], "values": [matrix.tobytes()]})
+    """The vectors in the order of ``row_id``. Each goes straight to its place, so the shard is copied only once."""
+    places = np.argsort(np.argsort(rows["row_id"].to_numpy(), kind="stable"))
+    matrix = np.empty((len(rows), len(rows["vector"][0])))
+    for batch in in_slices(rows.to_batches()):
+        own, places = np.split(places, [len(batch)])
+        matrix[own] = to_matrix(batch["vector"])
+    return pa.table({"shard": [key[0].as_py()], "n_rows": [len(matrix)], "values": pack_rows(matrix.reshape(1, -1))})
 
 
 def _add(results: pa.Table) -> np.ndarray:
