@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringfence.functions.matrices import from_matrix, group_sums, pack_rows, to_matrix, unpack_rows
+from ringfence.functions.matrices import from_matrix, group_sums, in_slices, pack_rows, to_matrix, unpack_rows
 from ringfence.functions.numbers import vector_matrix
 from ringfence.operators.columns import expand_array, quoted, require_columns
 from ringfence.operators.vectors import MatrixStep
@@ -111,7 +111,7 @@ def finish_means(
     output = step.output_schema(StructType([*partials.drop("totals", *sources).schema, *counted]))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, totals in _merge_sorted(batches):
+        for rows, totals in _merge_sorted(in_slices(batches)):
             sums, counts = np.hsplit(totals[:, 1:], 2)
             with np.errstate(invalid="ignore"):
                 means = sums / counts

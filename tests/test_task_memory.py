@@ -5,10 +5,14 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from ringfence.functions.matrices import from_matrix
+from ringfence.functions.matrices import SLICE_ROWS, from_matrix
 from ringfence.model import Scaler
 from ringfence.operators import encoder, shards
-from ringfence.settings import EncoderSettings
+from ringfence.operators.means import finish_means, partial_totals
+from ringfence.operators.vectors import MatrixStep
+from ringfence.settings import EncoderSettings, NumericLayout
+
+WITH_HEIGHT = MatrixStep(lambda matrix: [matrix[:, 0], np.full(len(matrix), len(matrix))], "value double, height long")
 
 
 def with_peak_bytes(job):
@@ -36,3 +40,10 @@ def test_an_epoch_makes_no_copy_of_its_shard():
     scaler = Scaler(np.zeros(100), np.ones(100))
     _, peak = with_peak_bytes(lambda: encoder._train_shard(state, 0, scaler, widths, EncoderSettings(), matrix, 0))
     assert peak < matrix.nbytes / 3
+
+
+def test_means_are_merged_a_slice_at_a_time(spark):
+    rows = spark.range(0, 30_000, numPartitions=3).selectExpr("string(id % 10000) AS session_key", "string(id) AS vec")
+    means = finish_means(partial_totals(rows, NumericLayout(scalars=(), vector_width=1)), WITH_HEIGHT).collect()
+    assert sorted((row.n_rows, row.value) for row in means) == [(3, 10_000 + at) for at in range(10_000)]
+    assert max(row.height for row in means) <= SLICE_ROWS
