@@ -1,4 +1,4 @@
-"""Matrix arithmetic on array columns, one Arrow batch at a time."""
+"""Matrix arithmetic on array columns, one slice of an Arrow batch at a time."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ringfence.functions.matrices import from_matrix, to_matrix
+from ringfence.functions.matrices import from_matrix, in_slices, to_matrix
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def apply_step(df: DataFrame, sources: Sequence[str], step: MatrixStep) -> DataF
     output = step.output_schema(df.drop(*sources).schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             results = step.columns(*(to_matrix(batch[source]) for source in sources))
             yield pa.record_batch(batch.drop_columns(sources).columns + results, output.names)
 

@@ -9,7 +9,7 @@ from ringfence.functions.matrices import SLICE_ROWS, from_matrix
 from ringfence.model import Scaler
 from ringfence.operators import encoder, shards
 from ringfence.operators.means import finish_means, partial_totals
-from ringfence.operators.vectors import MatrixStep
+from ringfence.operators.vectors import MatrixStep, apply_step
 from ringfence.settings import EncoderSettings, NumericLayout
 
 WITH_HEIGHT = MatrixStep(lambda matrix: [matrix[:, 0], np.full(len(matrix), len(matrix))], "value double, height long")
@@ -47,3 +47,10 @@ def test_means_are_merged_a_slice_at_a_time(spark):
     means = finish_means(partial_totals(rows, NumericLayout(scalars=(), vector_width=1)), WITH_HEIGHT).collect()
     assert sorted((row.n_rows, row.value) for row in means) == [(3, 10_000 + at) for at in range(10_000)]
     assert max(row.height for row in means) <= SLICE_ROWS
+
+
+def test_a_step_is_applied_a_slice_at_a_time(spark):
+    rows = spark.range(0, 5_000, numPartitions=1).selectExpr("id", "array(double(id)) AS features")
+    applied = apply_step(rows, ["features"], WITH_HEIGHT).collect()
+    assert [(row.id, row.value) for row in applied] == [(at, at) for at in range(5_000)]
+    assert max(row.height for row in applied) <= SLICE_ROWS
