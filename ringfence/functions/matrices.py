@@ -66,3 +66,10 @@ def group_sums(matrix: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndar
     width = matrix.shape[1]
     cells = groups.astype(np.intp)[:, None] * width + np.arange(width)
     return np.bincount(cells.ravel(), matrix.ravel(), n_groups * width).reshape(n_groups, width)
+
+
+def add_to_groups(sums: np.ndarray, groups: np.ndarray, matrix: np.ndarray) -> None:
+    """Add each matrix row, in order, to its group's row of the contiguous matrix ``sums``."""
+    width = matrix.shape[1]
+    cells = groups.astype(np.intp)[:, None] * width + np.arange(width)
+    np.add.at(sums.reshape(-1), cells.ravel(), matrix.ravel())

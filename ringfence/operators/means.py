@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringfence.functions.matrices import from_matrix, group_sums, in_slices, pack_rows, to_matrix, unpack_rows
+from ringfence.functions.matrices import (
+    add_to_groups,
+    from_matrix,
+    group_sums,
+    in_slices,
+    pack_rows,
+    to_matrix,
+    unpack_rows,
+)
 from ringfence.functions.numbers import vector_matrix
 from ringfence.operators.columns import expand_array, quoted, require_columns
 from ringfence.operators.vectors import MatrixStep
@@ -72,17 +80,22 @@ def partial_totals(keyed: DataFrame, layout: NumericLayout, packed: bool = True)
     width, as_column = layout.vector_width, pack_rows if packed else from_matrix
     is_parsed = (layout.vector, "array<double>") in keyed.dtypes
 
+    def row_totals(rows: pa.RecordBatch) -> np.ndarray:
+        vector = to_matrix(rows["vector"]) if is_parsed else vector_matrix(rows["vector"], width)
+        values = np.hstack([to_matrix(rows["scalars"]), vector])
+        present = np.isfinite(values)
+        values[~present] = 0.0
+        return np.hstack([np.ones((len(rows), 1)), values, present])
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_keys, held = pa.array([], pa.string()), np.empty((0, 1 + 2 * len(layout.features)))
         for batch in batches:
-            vector = to_matrix(batch["vector"]) if is_parsed else vector_matrix(batch["vector"], width)
-            values = np.hstack([to_matrix(batch["scalars"]), vector])
-            present = np.isfinite(values)
-            values[~present] = 0.0
             keys = pa.concat_arrays([held_keys, batch["session_key"]]).dictionary_encode()
             groups, n_groups = keys.indices.to_numpy()[len(held) :], len(keys.dictionary)
-            rows = np.bincount(groups, minlength=n_groups)[:, None]
-            totals = np.hstack([rows, group_sums(values, groups, n_groups), group_sums(present, groups, n_groups)])
+            totals = np.zeros((n_groups, held.shape[1]))
+            for rows in in_slices([batch]):
+                own, groups = np.split(groups, [len(rows)])
+                add_to_groups(totals, own, row_totals(rows))
             totals[: len(held)] += held
             heavy = np.flatnonzero(totals[:, 0] >= _HEAVY_ROWS)
             heavy = np.sort(heavy[np.argsort(-totals[heavy, 0], kind="stable")[:_MAX_HELD_KEYS]])

@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from ringfence.functions.matrices import SLICE_ROWS, from_matrix
+from ringfence.functions.matrices import SLICE_ROWS, from_matrix, unpack_rows
 from ringfence.model import Scaler
 from ringfence.operators import encoder, shards
 from ringfence.operators.means import finish_means, partial_totals
@@ -54,3 +54,14 @@ def test_a_step_is_applied_a_slice_at_a_time(spark):
     applied = apply_step(rows, ["features"], WITH_HEIGHT).collect()
     assert [(row.id, row.value) for row in applied] == [(at, at) for at in range(5_000)]
     assert max(row.height for row in applied) <= SLICE_ROWS
+
+
+def test_a_full_batch_of_vectors_is_never_parsed_at_once(spark, monkeypatch):
+    n_rows, width, rows = 10_000, 128, spark.range(0).selectExpr("'' AS session_key", "0d AS x", "'' AS vec")
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, function, schema: function)
+    add_up = partial_totals(rows, NumericLayout(scalars=("x",), vector_width=width))
+    row = {"scalars": [2.0], "vector": " ".join(["2"] * width)}
+    batch = pa.RecordBatch.from_pylist([row | {"session_key": str(at % 50)} for at in range(n_rows)])
+    (partials,), peak = with_peak_bytes(lambda: list(add_up(iter([batch]))))
+    assert unpack_rows(partials["totals"]).tolist() == [[200, *[400] * (width + 1), *[200] * (width + 1)]] * 50
+    assert peak < n_rows * width * 8 / 2
