@@ -133,6 +133,18 @@ def test_gathered_rows_still_count_once_when_a_session_day_turns_hot(spark, tmp_
         assert rows_of(stored, "n_rows", *features) == [(len(seen), winner[0], f"{9 - lot}-0")]
 
 
+def test_the_modes_stream_counts_per_value_only_for_a_hot_session_day(spark, tmp_path):
+    out, names = str(tmp_path / "out"), [f"s{at % 30}" for at in range(90)] + ["stuck"] * 200
+    rows = [{"sessionid": name, "event_time": "2023-04-09", "cat_feat1": str(at)} for at, name in enumerate(names)]
+    write_tables(tmp_path, {"category_feed": rows})
+    query = sessions.start_modes(Tables(spark, str(tmp_path)).stream("category_feed"), out)
+    query.awaitTermination()
+    # The stuck session has 200 values in one column, and one in each of the other 26.
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [31, 31 + 226, 31 + 226]
+    expected = run_sql(str(tmp_path), DEFINITIONS["stream_session_modes"])
+    assert_same_rows(modes_table(spark, out).read().drop("session_date").toArrow(), expected)
+
+
 def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
     def deliver(value):
         row = {"sessionid": "s", "event_time": "2023-04-09", "num_feat1": value}
