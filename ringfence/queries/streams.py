@@ -46,7 +46,7 @@ def stream_session_modes(spark: SparkSession, sf_dir: str, *, folder: str | None
     """Each session-day's commonest categories, kept up to date from the category stream."""
     folder = folder or scratch_folder(spark, "modes")
     tables, feed = Tables(spark, sf_dir), "category_feed"
-    start_modes(tables.stream(feed), folder, history=lambda: tables.refreshed()[feed]).awaitTermination()
+    start_modes(tables.paced_stream(feed), folder, history=lambda: tables.refreshed()[feed]).awaitTermination()
     return modes_table(spark, folder).read().drop("session_date")
 
 
@@ -54,7 +54,8 @@ def stream_flag_sessions(spark: SparkSession, sf_dir: str, *, folder: str | None
     """The session-days that stand flagged after all rows of both feature streams."""
     folder = folder or scratch_folder(spark, "scores")
     tables = Tables(spark, sf_dir)
-    numeric, categories, model = tables.stream("numeric_feed"), tables.stream("category_feed"), tables.current_model()
+    numeric = tables.paced_stream("numeric_feed", in_step_with="category_feed")
+    categories, model = tables.paced_stream("category_feed"), tables.current_model()
     query = start_scoring(numeric, categories, model, folder, history=lambda: tables.refreshed().feature_feeds())
     query.awaitTermination()
     flagged = scores_table(spark, folder).read().where("flagged")

@@ -34,6 +34,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file ``path``, or of all files below that folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -13,16 +13,19 @@ from ringfence.operators.actions import union_action_feeds
 from ringfence.operators.assembly import FeatureFeeds, StoredSessions
 from ringfence.operators.columns import normalize_columns, quoted, require_columns
 from ringfence.operators.labels import LabelFeeds
+from ringfence.operators.skew import shuffle_partitions
 from ringfence.scratch import materialize
 from ringfence.session import run_concurrently
 from ringfence.settings import NUMERIC_LAYOUT, DayRange
 from ringfence.sources.bucketed import read_sessions
 from ringfence.sources.deliveries import Feed, read_dated_feed
-from ringfence.sources.files import is_folder
+from ringfence.sources.files import is_folder, stored_bytes
 from ringfence.sources.model_store import newest_model
 from ringfence.sources.schemas import FEATURE_COLUMNS, SCHEMAS, as_ddl
 
 FILES_PER_BATCH = 10_000
+# Category rows take about fifty times their stored size in the sorts of a stateful step.
+BATCH_BYTES_PER_PARTITION = 4 << 20
 _LOADED_VECTOR = (NUMERIC_LAYOUT.vector, "array<double>")
 
 
@@ -65,11 +68,20 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it."""
-        path = self._path(name)
-        # A file stream watches a folder or a pattern, so a single file is named by a pattern.
-        watched = path if is_folder(self.spark, path) else f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(self._open(name).schema)
-        return _as_delivered(reader.option("maxFilesPerTrigger", files_per_batch).parquet(watched)).drop("session_date")
+        return self._stream(name, maxFilesPerTrigger=files_per_batch)
+
+    def paced_stream(self, name: str, in_step_with: str | None = None) -> DataFrame:
+        """Like :meth:`stream`, in batches of whole files of up to ``BATCH_BYTES_PER_PARTITION`` per shuffle partition.
+
+        A stateful step has a fixed number of tasks, and each holds its whole share of a batch. This way a longer
+        backlog makes more batches instead of larger ones. A table that outweighs the one it is ``in_step_with`` gets
+        batches that much larger, so that rows which arrived together mostly meet in one batch.
+        """
+        limit = BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+        if in_step_with:
+            own, other = (stored_bytes(self.spark, self._path(table)) for table in (name, in_step_with))
+            limit = max(limit, limit * own // max(other, limit))
+        return self._stream(name, maxBytesPerTrigger=limit)
 
     def feature_feeds(self, days: DayRange | None = None) -> FeatureFeeds:
         """The keyed numeric and category rows of ``days``, or of every day, with their session-days if loaded so."""
@@ -93,6 +105,13 @@ class Tables:
     def _several(self, *names: str) -> list[DataFrame]:
         return run_concurrently(self.spark, self.__getitem__, names)
 
+    def _stream(self, name: str, **batch_limit: int) -> DataFrame:
+        path = self._path(name)
+        # A file stream watches a folder or a pattern, so a single file is named by a pattern.
+        watched = path if is_folder(self.spark, path) else f"{self.folder}/{{{name}.parquet}}"
+        reader = self.spark.readStream.schema(self._open(name).schema)
+        return _as_delivered(reader.options(**batch_limit).parquet(watched)).drop("session_date")
+
     def _stored_sessions(self, name: str, days: DayRange | None) -> DataFrame | None:
         is_loaded = name not in self._given and "session_date" in self._opened[name].columns
         return read_sessions(self.spark, self._path(name), days) if is_loaded else None

@@ -1,5 +1,6 @@
 """Streams give the batch result when rows arrive in lots, in any order, with a crash in between."""
 
+import os
 import random
 import time
 from datetime import date, datetime, timedelta
@@ -145,6 +146,27 @@ def test_the_modes_stream_counts_per_value_only_for_a_hot_session_day(spark, tmp
     assert_same_rows(modes_table(spark, out).read().drop("session_date").toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "open_table"), [("stream_session_modes", modes_table), ("stream_flag_sessions", scores_table)]
+)
+def test_a_backlog_makes_more_batches_instead_of_larger_ones(spark, tmp_path, configure, name, open_table):
+    configure("spark.sql.shuffle.partitions", "1")
+    out, draw = str(tmp_path / "out"), random.Random(0)
+    write_tables(tmp_path, {"model_store": awkward_tables()["model_store"]})
+    for lot, value in enumerate("aabbb"):
+        names = ["in every lot", *(f"s{lot}-{at}" for at in range(10))]
+        rows = [{"sessionid": key, "event_time": "2023-04-09", "cat_feat1": value, "num_feat1": lot} for key in names]
+        for feed, n_bytes in (("category_feed", 1_500_000), ("numeric_feed", 3_000_000)):
+            # A row of noise, made up for the test, gives the file its size.
+            path, noise = tmp_path / f"{feed}.parquet" / f"lot{lot}.parquet", draw.randbytes(n_bytes // 2).hex()
+            write_table(path, feed, [*rows, {"event_time": noise}])
+            os.utime(path, (1_000 + lot, 1_000 + lot))
+    result = QUERIES[name](spark, str(tmp_path), folder=out)
+    table = open_table(spark, out)
+    assert [table.changes(batch).count() for batch in range(table.next_revision())] == [21, 21, 11]
+    assert_same_rows(result.toArrow(), run_sql(str(tmp_path), DEFINITIONS[name]))
+
+
 def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
     def deliver(value):
         row = {"sessionid": "s", "event_time": "2023-04-09", "num_feat1": value}
